@@ -1,0 +1,14 @@
+"""Repeatable input for MLlib, whose seeded draws depend on how the rows are partitioned."""
+
+from pyspark.sql import DataFrame
+
+from dyadlake.sources.scratch import materialize
+
+ROWS_PER_PARTITION = 25_000
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Distinct rows, partitioned and sorted by their contents alone."""
+    stored = materialize(rows)
+    n_partitions = stored.count() // ROWS_PER_PARTITION + 1
+    return stored.repartition(n_partitions, *rows.columns).sortWithinPartitions(*rows.columns)
