@@ -5,6 +5,8 @@ string where a string was declared. Validation has to tell all of these from a g
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,10 @@ def with_json_object(rows: DataFrame, text: str, fields: Mapping[str, str], name
     parsed = F.from_json(text, f"{schema}, _malformed STRING", _STRICT)
     # Exploding a one-element array keeps later filters from each parsing the text again.
     rows = rows.withColumn(name, F.explode(F.array(F.when(_stands_alone(text), parsed))))
-    return rows.withColumn(name, F.when(F.col(f"{name}._malformed").isNull(), F.col(name)))
+    # A sound text is also reported as malformed if a variant cannot hold one of its values.
+    syntax_error = F.from_json(text, "_none STRING, _malformed STRING", _STRICT)["_malformed"]
+    is_sound = F.col(f"{name}._malformed").isNull() | syntax_error.isNull()
+    return rows.withColumn(name, F.when(is_sound, F.col(name)))
 
 
 def _stands_alone(text: str) -> Column:
@@ -59,4 +64,4 @@ def is_json_type(field: str, sql_type: str) -> Column:
 def has_json_types(name: str, fields: Mapping[str, str]) -> Column:
     """Every variant field of the struct `name` fits its SQL type."""
     checks = [is_json_type(f"{name}.{field}", sql_type) for field, sql_type in fields.items()]
-    return F.array_min(F.array(*checks))
+    return reduce(and_, checks, F.col(f"{name}._malformed").isNull())

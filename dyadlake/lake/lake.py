@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from dyadlake.lake.bronze import Bronze
 from dyadlake.lake.gold import Gold
+from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
 from dyadlake.operators.aggregates import gold_tables
 from dyadlake.operators.history import BUCKET_SIZE, ROLLING_WINDOW
@@ -41,6 +42,7 @@ class Lake:
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.silver = Silver(spark, f"{root}/silver")
         self.gold = Gold(spark, f"{root}/gold")
+        self.replays = Replays(spark, f"{root}/replays")
 
     def refresh(
         self,

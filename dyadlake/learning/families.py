@@ -1,36 +1,28 @@
 """Behavioural families: k-means over the players' responses to the previous round."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import OUTCOMES
-from dyadlake.learning.layout import in_fixed_order
+from dyadlake.learning.kmeans import fit_clusters
 from dyadlake.sources.scratch import materialize
 
 RESPONSES = tuple(f"p_{outcome.lower()}" for outcome in OUTCOMES)
 
 
-def behaviour_clusters(profiles: DataFrame, n_clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Each row of `memory_one_profile` with its `cluster` and its `distance` to that cluster's mean.
+def behaviour_clusters(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
+    """Each row of `memory_one_profile` with its `cluster` and `distance` to that cluster's mean.
 
-    A response that was never observed counts as 0.5. Many players respond identically, so the
-    distinct profiles are clustered, each weighted by how often it occurs.
+    A response that was never observed counts as 0.5.
     """
-    points = materialize(profiles.select("run_id", "player", *RESPONSES).fillna(0.5))
-    if points.isEmpty():
-        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    features = array_to_vector(F.array(*RESPONSES))
-    distinct = in_fixed_order(points.groupBy(*RESPONSES).count())
-    model = KMeans(
-        k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster", initSteps=5, maxIter=100
-    ).fit(distinct.withColumn("features", features))
+    filled = materialize(profiles.select("run_id", "player", *RESPONSES).fillna(0.5))
+    points = filled.withColumn("features", array_to_vector(F.array(*RESPONSES)))
+    assigned = fit_clusters(points, F.lit(1), n_clusters, tolerance=1e-4).assign(points)
 
-    assigned = model.transform(points.withColumn("features", features))
-    centres = assigned.groupBy("cluster").agg(*(F.avg(p).alias(f"mean_{p}") for p in RESPONSES))
+    clusters = assigned.groupBy("cluster")
+    one_row_per_cluster = clusters.agg(*(F.avg(p).alias(f"mean_{p}") for p in RESPONSES))
     distance = F.sqrt(F.expr(" + ".join(f"pow({p} - mean_{p}, 2)" for p in RESPONSES)))
-    one_row_per_cluster = F.broadcast(centres)
-    return assigned.join(one_row_per_cluster, "cluster").select(
-        *points.columns, "cluster", distance.alias("distance")
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(
+        *filled.columns, "cluster", distance.alias("distance")
     )

@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     CountVectorizerModel,
     ElementwiseProduct,
@@ -19,7 +18,7 @@ from dyadlake.functions.literals import string_array
 from dyadlake.functions.measures import sums
 from dyadlake.functions.text import terms
 from dyadlake.learning.holdout import is_held_out
-from dyadlake.learning.layout import in_fixed_order
+from dyadlake.learning.kmeans import fit_clusters
 from dyadlake.operators.calls import distinct_calls
 from dyadlake.schemas import conform, no_rows
 from dyadlake.sources.scratch import materialize
@@ -82,13 +81,12 @@ def reason_topics(
         weigh = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="tfidf")
         return Normalizer(inputCol="tfidf", outputCol="features").transform(weigh.transform(rows))
 
-    bags = in_fixed_order(reasons.groupBy("terms").agg(F.sum("n_reasons").alias("n_reasons")))
-    clusters = KMeans(k=n_topics, seed=0, weightCol="n_reasons", tol=0.01).fit(embed(bags))
-    centres = np.array(clusters.clusterCenters())
+    points = embed(reasons)
+    centres, assign = fit_clusters(points, F.col("n_reasons"), n_topics, tolerance=0.01)
     salient = np.argsort(centres.mean(axis=0) - centres, kind="stable")[:, :n_top_terms]
     descriptions = string_array(" ".join(vocabulary[i] for i in best) for best in salient)
 
-    topic = F.when(F.size("terms") > 0, F.col("prediction")).alias("topic")
-    mix = clusters.transform(embed(reasons)).groupBy(*speaker, topic).agg(*sums("n_reasons"))
+    topic = F.when(F.size("terms") > 0, F.col("cluster")).alias("topic")
+    mix = assign(points).groupBy(*speaker, topic).agg(*sums("n_reasons"))
     share = F.col("n_reasons") / F.sum("n_reasons").over(Window.partitionBy(*speaker))
     return conform(mix.withColumns({"top_terms": descriptions[F.col("topic")], "share": share}), TOPICS)

@@ -3,9 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import cache
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +17,7 @@ from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import join_lookup
 from dyadlake.schemas import MATCH, RUN, SIDE
 from dyadlake.settings import require_positive
+from dyadlake.sources.model_server import ModelClient, ModelRequest
 from dyadlake.sources.scratch import materialize
 
 MOVE = (*MATCH, "slot", "round")
@@ -41,21 +40,6 @@ REPLY_SCHEMA = {
 }
 
 
-@dataclass(frozen=True)
-class ModelRequest:
-    """Everything that is sent to a model for one move."""
-
-    model: str | None
-    system_text: str
-    prompt: str
-    reply_schema: dict[str, Any]
-    temperature: float
-    seed: int
-
-
-ModelClient = Callable[[ModelRequest], str | None]
-
-
 def _percent(rate: str) -> Column:
     return F.bround(F.col(rate) * 100).cast("int")
 

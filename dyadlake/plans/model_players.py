@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.functions.game import is_model_player
+from dyadlake.lake import Lake
 from dyadlake.operators import calls, prompts, replies
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.history import enrich_rounds
 from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.sources.model_server import ChatClient
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +17,16 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.render_prompts(*inputs).select(*prompts.MOVE, "persona", "system_text", "prompt")
 
 
+def live_model_replay(
+    spark: SparkSession, data_dir: str, root: str, url: str, model: str
+) -> DataFrame:
+    """Ask the server at `url` what `model` would have played, and compare all models so far."""
+    inputs = read_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
+    replays = Lake(spark, root).replays
+    replays.ask(prompts.render_prompts(*inputs), model, lambda: ChatClient(url))
+    return replays.compare()
+
+
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial reply as an action and a reason, or as a fallback."""
     return replies.parse_model_replies(*read_tables(spark, data_dir, "model_replies", "move_log"))

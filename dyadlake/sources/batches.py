@@ -125,9 +125,11 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of `keys`, from only the folders that hold them.
 
-        With `before`, only batches with a lower number are considered.
+        `keys` may give just the leading columns of the key. With `before`, only batches with a
+        lower number are considered.
         """
-        found = self.current_commits().join(keys, list(self.key), "left_semi")
+        given = [name for name in self.key if name in keys.columns]
+        found = self.current_commits().join(keys, given, "left_semi")
         if before is not None:
             found = found.where(F.col(BATCH) < before)
         lead = self.key[0]

@@ -78,15 +78,18 @@ def _pair(events: DataFrame, wait_minutes: int) -> DataFrame:
     """
     is_reply = F.col("kind") == _REPLY
     kinds = F.expr(f"IF(kind = {_PLAYED}, array({_DEADLINE}, {_PLAYED}), array(kind))")
-    countdown = F.expr(f"-(at + IF(kind = {_DEADLINE}, {wait_minutes * 60_000_000:d}, 0))")
-    marks = events.withColumn("kind", F.explode(kinds)).withColumn("countdown", countdown)
+    backwards = {
+        "at_reversed": F.expr(f"-(at + IF(kind = {_DEADLINE}, {wait_minutes * 60_000_000:d}, 0))"),
+        "seq_reversed": F.bitwise_not("seq"),
+    }
+    marks = events.withColumn("kind", F.explode(kinds)).withColumns(backwards)
     passed = Scan(
         sums={"n_passed": is_reply.cast("int")},
         latest={"last_passed": F.when(is_reply, F.struct("seq", "at"))},
     )
 
     def sweep(part: DataFrame, split: bool) -> DataFrame:
-        timeline = Sequences(_MOVE, ["countdown", "kind", "seq"], split)
+        timeline = Sequences(_MOVE, ["at_reversed", "kind", "seq_reversed"], split)
         return timeline.scan(timeline.keep_first(part, "at"), passed)
 
     swept = route_by_size(marks, _MOVE, sweep).where(~is_reply)
