@@ -14,6 +14,7 @@ from dyadlake.operators.schedule import review_requests
 from dyadlake.operators.scoring import score_moves
 from dyadlake.operators.skew import join_lookup
 from dyadlake.schemas import MATCH, RUN
+from dyadlake.settings import max_group_rows
 from dyadlake.sources.batches import BATCH, SHARD, BatchTable, KeyedTable, with_shard
 from dyadlake.sources.scratch import materialize
 
@@ -195,5 +196,11 @@ class Bronze:
 
 
 def _in_storage_order(rows: DataFrame, name: str) -> DataFrame:
-    """Gather each shard into few sorted files. Rebalancing splits the shard of a huge run."""
-    return rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD, *_STORAGE_ORDER[name])
+    """Gather each shard into few sorted files.
+
+    An ordinary run stays in one piece. A league or a very long match is spread over tasks, and
+    rebalancing splits whatever is still too large.
+    """
+    piece = F.expr(f"hash(match_id div 64, zeroifnull(round) div {max_group_rows(rows.sparkSession)})")
+    spread = rows.withColumn("piece", piece).hint("rebalance", SHARD, "piece")
+    return spread.sortWithinPartitions(SHARD, *_STORAGE_ORDER[name])

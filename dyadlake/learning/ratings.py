@@ -18,7 +18,9 @@ from dyadlake.settings import max_broadcast_rows
 from dyadlake.sources.scratch import materialize
 
 RATINGS = "player STRING, n_games BIGINT, points DOUBLE, strength DOUBLE"
-TOLERANCE = 1e-9
+
+# Convergence is quadratic, so after a step this short only rounding error is left.
+TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 200
 
 # Given each pair's two player indices, a term returns what one game of the pair contributes.
@@ -117,7 +119,7 @@ def _conjugate_gradients(
     direction = residual / diagonal
     error = initial_error = residual @ direction
     for _ in range(10 * len(target)):
-        if error <= 1e-12 * initial_error:
+        if error <= 1e-20 * initial_error:
             break
         image = times(direction)
         length = error / (direction @ image)

@@ -4,6 +4,8 @@ Silver is read once, by `side_totals`. That table is smaller by about the bucket
 Gold table that needs rounds is an aggregate of it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,22 +15,30 @@ from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import GOLD, MATCH, SIDE, column_types
 from dyadlake.sources.scratch import materialize
 
+NAMED_SIDE = (*SIDE, "player", "opponent")
 
-def side_totals(silver: DataFrame) -> DataFrame:
-    """Counts, sums and scores per side, pair of names and bucket of rounds."""
-    scored_round = "IF(cumulative_score IS NULL, NULL, round)"
-    return silver.groupBy(*SIDE, "player", "opponent", "round_bucket").agg(
-        F.min("round").alias("first_round"),
-        F.count("*").alias("n_rounds"),
-        F.count_if("cooperated").alias("n_cooperated"),
-        F.count_if("mutual_cooperation").alias("n_mutual_cooperation"),
-        F.count_if("forgave").alias("n_forgave"),
-        F.count_if("retaliated").alias("n_retaliated"),
-        F.sum("payoff").alias("points"),
-        F.max("cumulative_score").alias("greatest_score"),
-        F.expr(f"max({scored_round}) AS last_scored_round"),
-        F.expr(f"max_by(cumulative_score, {scored_round}) AS last_score"),
-    )
+_SCORED_ROUND = "IF(cumulative_score IS NULL, NULL, round)"
+_MEASURES = (
+    "min(round) AS first_round",
+    "count(*) AS n_rounds",
+    "count_if(action = 'C') AS n_cooperated",
+    "count_if(action = 'C' AND opponent_action = 'C') AS n_mutual_cooperation",
+    "sum(payoff) AS points",
+    "max(cumulative_score) AS greatest_score",
+    f"max({_SCORED_ROUND}) AS last_scored_round",
+    f"max_by(cumulative_score, {_SCORED_ROUND}) AS last_score",
+)
+_REACTIONS = ("count_if(forgave) AS n_forgave", "count_if(retaliated) AS n_retaliated")
+
+
+def side_totals(silver: DataFrame, by: Sequence[str] = (*NAMED_SIDE, "round_bucket")) -> DataFrame:
+    """Counts, sums and scores of Silver rows. For one Gold table, its own keys will do as `by`."""
+    return silver.groupBy(*by).agg(*map(F.expr, _MEASURES + _REACTIONS))
+
+
+def clean_totals(clean: DataFrame, by: Sequence[str] = NAMED_SIDE) -> DataFrame:
+    """`side_totals` of rows that are only cleaned: enough for every table but forgiveness."""
+    return clean.groupBy(*by).agg(*map(F.expr, _MEASURES))
 
 
 def match_finals(totals: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from dyadlake.functions.game import OUTCOMES, outcome_code
 from dyadlake.functions.measures import pooled, share
 from dyadlake.operators.cleaning import map_sides
 from dyadlake.operators.history import Past, with_past
+from dyadlake.operators.schedule import expected_pairings
 from dyadlake.operators.sequences import Scan, Sequences
+from dyadlake.operators.skew import join_lookup
 from dyadlake.schemas import MATCH, SIDE
 from dyadlake.settings import require_positive
+from dyadlake.sources.scratch import materialize
 
 
 def _first(column: str) -> Column:
@@ -148,6 +151,50 @@ def defection_lock_in(rounds: DataFrame, min_rounds: int = 10) -> DataFrame:
     return tails.where(F.col("n_locked") >= min_rounds)
 
 
+def betrayal_recovery(rounds: DataFrame) -> DataFrame:
+    """How often, and how soon, mutual cooperation returns after a player is betrayed out of it.
+
+    A breach is a row on which the player cooperates and the opponent defects, right after both
+    cooperated. The next row of mutual cooperation repairs it; the side may end first.
+    """
+    moves = F.concat("action", "opponent_action")
+    counted = Scan(sums={"position": F.lit(1)}, lags={"prev_moves": ("moves", 1)})
+    next_change = Scan(lags={"repaired_at": ("position", -1)})
+
+    def breaches(clean: DataFrame, sides: Sequences) -> DataFrame:
+        rows = sides.scan(clean.withColumn("moves", moves), counted)
+        changes = rows.where("(moves = 'CC') != (prev_moves = 'CC')")
+        return sides.scan(changes, next_change).where("moves = 'CD'")
+
+    players = map_sides(rounds, breaches).groupBy("player")
+    return players.agg(
+        F.count("*").alias("n_breaches"),
+        F.count("repaired_at").alias("n_repaired"),
+        share(F.col("repaired_at").isNotNull()).alias("repair_rate"),
+        F.expr("avg(repaired_at - position) AS mean_rounds_to_repair"),
+    )
+
+
+def endgame_effect(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Each player's cooperation in the last tenth of its planned matches and in the tenth before.
+
+    Players are not told the planned length. A clear drop suggests that one counts on it anyway.
+    """
+    planned = expected_pairings(manifests).where("planned_rounds >= 10")
+    timed = join_lookup(rounds, materialize(planned.select(*MATCH, "planned_rounds")), MATCH)
+    tenths_left = F.expr("floor(try_divide(planned_rounds - round, planned_rounds div 10))")
+    closing = timed.where(tenths_left.isin(0, 1)).withColumn("final", tenths_left == 0)
+    moves = map_sides(closing, lambda clean, _: clean)
+    cooperated, final = F.col("action") == "C", F.col("final")
+    players = moves.groupBy("player").agg(
+        F.count_if(~final).alias("n_before"),
+        F.count_if(final).alias("n_final"),
+        share(cooperated, ~final).alias("coop_before"),
+        share(cooperated, final).alias("coop_final"),
+    )
+    return players.withColumn("coop_drop", F.col("coop_before") - F.col("coop_final"))
+
+
 def drift_change_points(rounds: DataFrame, min_rounds: int = 20) -> DataFrame:
     """The round at which each side's cooperation shifts most, by the cumulative-sum statistic.
 

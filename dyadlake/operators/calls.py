@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import FALLBACK_TAG, is_model_player
+from dyadlake.functions.game import FALLBACK_TAG, MODEL_PLAYER_PREFIX, is_model_player
 from dyadlake.functions.measures import finite, pooled, share, sums
 from dyadlake.functions.strict_json import has_json_types, with_json_object
 from dyadlake.functions.text import terms
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import join_lookup, route_by_size
 from dyadlake.schemas import DECISION_FIELDS, MATCH, RUN, column_types
+from dyadlake.sources.scratch import materialize
 
 
 def distinct_calls(calls: DataFrame, *columns: str) -> DataFrame:
@@ -107,6 +108,26 @@ def latency_quantiles(calls: DataFrame, percents: Sequence[int] = (50, 90, 99))
     return groups.selectExpr("model", "persona", "n_calls", *columns, "max_ms")
 
 
+def model_time_budget(manifests: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each run with model players, the calls it plans and how long they should take.
+
+    The estimate uses the mean latency of the run's model over all logged calls, failed ones too.
+    It is null for a model that has never been called.
+    """
+    timed = distinct_calls(calls, "model", "latency_ms").groupBy("model")
+    latencies = timed.agg(F.avg(finite("latency_ms")).alias("avg_latency_ms"))
+    n_models = F.size(F.filter("strategies", lambda name: name.startswith(MODEL_PLAYER_PREFIX)))
+    n_sides_each = F.expr("size(strategies) + IF(include_self_play, 1L, -1L)")
+    planned = manifests.where(n_models > 0).select(
+        "run_id",
+        F.col("ollama_model").alias("model"),
+        (n_models * n_sides_each * F.col("llm_n_rounds")).alias("planned_calls"),
+    )
+    return join_lookup(planned, materialize(latencies), ["model"], "left").selectExpr(
+        *planned.columns, "avg_latency_ms", "planned_calls * avg_latency_ms / 60000 AS minutes"
+    )
+
+
 def persona_behaviour(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cooperation and forgiveness per model and persona, judged on the moves the model chose."""
     models = catalog.selectExpr("run_id", "ollama_model AS model").where("model IS NOT NULL")

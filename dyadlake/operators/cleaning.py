@@ -6,7 +6,7 @@ that dropping copies and the windows after it share one shuffle.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import SLOTS, is_played
@@ -67,14 +67,15 @@ def map_sides(rounds: DataFrame, step: Step, stored_by: Sequence[str] = ()) -> D
 
 def _first_scored_views(played: DataFrame, match: Sequence[str]) -> DataFrame:
     """Find each slot's first row before the slots are separated, which halves shuffle and sort."""
-    arrival = Window.partitionBy(*match).orderBy("round", "row_seq")
-    earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
-    is_first = {}
-    for slot in SLOTS:
-        scored_round = F.when(F.col(f"payoff_{slot}").isNotNull(), F.col("round"))
-        seen = F.max(scored_round).over(earlier).eqNullSafe(scored_round)
-        is_first[f"is_first_{slot}"] = scored_round.isNotNull() & ~seen
-    return player_views(played.withColumns(is_first)).where("is_first").drop("is_first", "row_seq")
+    earlier = f"""PARTITION BY {", ".join(match)} ORDER BY round, row_seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    is_first = (
+        f"""payoff_{slot} IS NOT NULL AND round IS DISTINCT FROM
+            max(IF(payoff_{slot} IS NULL, NULL, round)) OVER ({earlier}) AS is_first_{slot}"""
+        for slot in SLOTS
+    )
+    views = player_views(played.selectExpr("*", *is_first))
+    return views.where("is_first").drop("is_first", "row_seq")
 
 
 def clean_moves(moves: DataFrame) -> DataFrame:

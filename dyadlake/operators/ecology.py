@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 from dyadlake.operators.skew import route_by_size
 from dyadlake.schemas import RUN
-from dyadlake.settings import max_group_rows, require_positive
+from dyadlake.settings import max_broadcast_rows, max_group_rows, require_positive
 from dyadlake.sources.scratch import materialize
 
 _ENDS = ("player", "opponent")
 
 
 def pair_totals(clean: DataFrame) -> DataFrame:
-    """Per run, player and opponent: the rounds, the mean payoff and counts of cooperation."""
+    """Per run, player and opponent: the rounds, the mean payoff and the mutual cooperation."""
     return clean.groupBy("run_id", "player", "opponent").agg(
         F.count("*").alias("n_rounds"),
         F.expr("sum(payoff) / count(*) AS mean_payoff"),
-        F.expr("count_if(action = 'C') AS n_cooperated"),
         F.expr("count_if(action = 'C' AND opponent_action = 'C') AS n_mutual_cooperation"),
     )
 
@@ -41,14 +40,21 @@ def best_responses(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _in_bundles(
-    pairs: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+def _solve_runs(
+    pairs: DataFrame,
+    in_memory: Callable[[pd.DataFrame], pd.DataFrame],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
 ) -> DataFrame:
-    """Apply `solve` to bundles of whole runs, each bundle about as large as one task should get."""
+    """Solve bundles of whole runs `in_memory`, and the runs too large for that `by_joins`."""
     spark = pairs.sparkSession
     n_bundles = pairs.count() // max_group_rows(spark) + spark.sparkContext.defaultParallelism
     bundle = F.pmod(F.xxhash64("run_id"), F.lit(n_bundles))
-    return pairs.groupBy(bundle).applyInPandas(solve, schema)
+
+    def plan(part: DataFrame, split: bool) -> DataFrame:
+        return by_joins(part) if split else part.groupBy(bundle).applyInPandas(in_memory, schema)
+
+    return route_by_size(pairs, RUN, plan, max_rows=max_broadcast_rows(spark))
 
 
 def _index_players(pairs: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -72,14 +78,12 @@ def population_shares(pairs: DataFrame, generations: int = 50, every: int = 10)
     pairing = Window.partitionBy("run_id", F.least(*_ENDS), F.greatest(*_ENDS))
     mutual = (F.col("player") == F.col("opponent")) | (F.count("*").over(pairing) == 2)
     counted = pairs.select("run_id", *_ENDS, "mean_payoff", mutual.alias("mutual")).where("mutual")
-
-    def plan(part: DataFrame, split: bool) -> DataFrame:
-        if split:
-            return _evolve_by_joins(part, reported)
-        schema = "run_id STRING, player STRING, generation INT, share DOUBLE"
-        return _in_bundles(part, lambda bundle: _evolve_bundle(bundle, reported), schema)
-
-    return route_by_size(materialize(counted.drop("mutual")), RUN, plan)
+    return _solve_runs(
+        materialize(counted.drop("mutual")),
+        in_memory=lambda bundle: _evolve_bundle(bundle, reported),
+        by_joins=lambda part: _evolve_by_joins(part, reported),
+        schema="run_id STRING, player STRING, generation INT, share DOUBLE",
+    )
 
 
 def _evolve_bundle(pairs: pd.DataFrame, reported: range) -> pd.DataFrame:
@@ -136,13 +140,10 @@ def cooperation_clubs(pairs: DataFrame, min_percent: int = 90) -> DataFrame:
     links = pairings.agg(close).selectExpr("run_id", neighbours).where("close").drop("close")
     links = materialize(links.distinct())
 
-    def plan(part: DataFrame, split: bool) -> DataFrame:
-        if split:
-            return _clubs_by_joins(part)
-        return _in_bundles(part, _clubs_of_bundle, "run_id STRING, player STRING, club STRING")
-
+    schema = "run_id STRING, player STRING, club STRING"
+    clubs = _solve_runs(links, _clubs_of_bundle, _clubs_by_joins, schema)
     degrees = links.groupBy("run_id", "player").agg(F.expr("count(*) - 1 AS n_links"))
-    members = route_by_size(links, RUN, plan).join(degrees, ["run_id", "player"])
+    members = clubs.join(degrees, ["run_id", "player"])
     size = F.count("*").over(Window.partitionBy("run_id", "club")).alias("club_size")
     return members.select("run_id", "player", "club", size, "n_links")
 

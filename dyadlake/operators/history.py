@@ -1,7 +1,6 @@
 """What a side knew before each of its moves, and the enriched rounds built from that."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ class Past:
     @property
     def n_moves(self) -> Column:
         """How many moves each player has made."""
-        return F.col("_n_moves") - 1
+        return F.expr("_n_moves - 1")
 
     def own(self, back: int = 1) -> Column:
         """The player's action `back` moves ago."""
@@ -86,7 +85,7 @@ def add_features(views: DataFrame, sides: Sequences, features: Features) -> Data
     }
     coded = views.withColumn("_outcome", outcome_code())
     scanned = sides.scan(coded, Scan(sums=counters, lags=past.lags))
-    return scanned.withColumns(columns).select(*views.columns, *columns)
+    return scanned.withColumns(columns).selectExpr(*views.columns, *columns)
 
 
 def with_past(rounds: DataFrame, features: Features, stored_by: Sequence[str] = ()) -> DataFrame:
@@ -133,19 +132,6 @@ def cooperation_rates(past: Past, rolling_window: int) -> dict[str, Column]:
     }
 
 
-def silver_features(
-    past: Past, rolling_window: int = ROLLING_WINDOW, bucket_size: int = BUCKET_SIZE
-) -> dict[str, Column]:
-    """Every column that Silver adds to a clean row."""
-    return {
-        **outcome_flags(),
-        "round_bucket": round_bucket(bucket_size),
-        **previous_actions(past),
-        **cooperation_rates(past, rolling_window),
-        **reaction_flags(past),
-    }
-
-
 def enrich_rounds(
     rounds: DataFrame,
     rolling_window: int = ROLLING_WINDOW,
@@ -154,8 +140,18 @@ def enrich_rounds(
 ) -> DataFrame:
     """The Silver rows of raw rounds: clean, with outcomes, memory, rates, reactions and buckets."""
     require_positive(rolling_window=rolling_window, bucket_size=bucket_size)
-    features = partial(silver_features, rolling_window=rolling_window, bucket_size=bucket_size)
-    return with_past(rounds, features, stored_by).select(*stored_by, *column_types(SILVER_ROUNDS))
+
+    def features(past: Past) -> dict[str, Column]:
+        return {
+            **outcome_flags(),
+            "round_bucket": round_bucket(bucket_size),
+            **previous_actions(past),
+            **cooperation_rates(past, rolling_window),
+            **reaction_flags(past),
+        }
+
+    enriched = with_past(rounds, features, stored_by)
+    return enriched.selectExpr(*stored_by, *column_types(SILVER_ROUNDS))
 
 
 def known_before_move(past: Past, recent_moves: int = RECENT_MOVES) -> dict[str, Column]:

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dyadlake.functions.literals import string_array
+
 NOT_NULL, IS_RATE, UNIQUE = "not_null", "is_rate", "unique"
 
 
@@ -69,15 +71,11 @@ def failing_rows(table: DataFrame, check: Check) -> DataFrame:
 
 
 def _report(rows: DataFrame, n_rows: Column, failures: Mapping[Check, Column]) -> DataFrame:
-    lines = [
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in check._asdict().items()),
-            n_rows.alias("n_rows"),
-            F.count_if(fails).alias("n_failures"),
-        )
-        for check, fails in failures.items()
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    counts = F.array(*map(F.count_if, failures.values()))
+    names = (string_array(values) for values in zip(*failures))
+    lines = rows.agg(n_rows.alias("n_rows"), F.arrays_zip(*names, counts).alias("lines"))
+    found = lines.select(F.inline("lines").alias(*Check._fields, "n_failures"), "n_rows")
+    return found.selectExpr(*Check._fields, "n_rows", "n_failures", "n_failures = 0 AS passed")
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = GOLD_CHECKS) -> DataFrame:
@@ -95,4 +93,4 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = GOLD_C
         else:
             row_checks[check.table_name][check] = _row_fails(check)
     reports += [_report(tables[name], F.count("*"), fails) for name, fails in row_checks.items()]
-    return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("n_failures") == 0)
+    return reduce(DataFrame.unionByName, reports)

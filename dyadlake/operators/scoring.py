@@ -16,7 +16,6 @@ from dyadlake.functions.game import (
 from dyadlake.functions.measures import rank_by
 from dyadlake.operators import aggregates
 from dyadlake.operators.cleaning import map_matches, map_sides, player_views
-from dyadlake.operators.history import add_features, silver_features
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import join_lookup, route_by_size
 from dyadlake.schemas import MATCH, ROUNDS, RUN, SIDE, conform
@@ -69,11 +68,10 @@ def score_moves(moves: DataFrame, manifests: DataFrame) -> DataFrame:
 def leaderboard_from_moves(moves: DataFrame, manifests: DataFrame) -> DataFrame:
     """Each run's leaderboard straight from an unscored log, with one shuffle of the moves."""
 
-    def to_silver(kept: DataFrame, matches: Sequences) -> DataFrame:
-        views = player_views(running_scores(with_points(kept, manifests), matches))
-        return add_features(views, Sequences(SIDE, ["round"], matches.split), silver_features)
+    def scored_views(kept: DataFrame, matches: Sequences) -> DataFrame:
+        return player_views(running_scores(with_points(kept, manifests), matches))
 
-    totals = aggregates.side_totals(map_matches(moves, to_silver))
+    totals = aggregates.clean_totals(map_matches(moves, scored_views))
     return aggregates.tournament_summary(aggregates.match_results(totals))
 
 

@@ -56,13 +56,11 @@ class Sequences:
     def scan(self, rows: DataFrame, scan: Scan) -> DataFrame:
         """Add the scan's columns. No two rows may share a place in a sequence."""
         if self.split:
-            scanned = self._scan_blocks(rows, scan)
-        else:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            totals = {n: F.sum(value).over(_whole(window)) for n, value in scan.totals.items()}
-            scanned = rows.withColumns(_running(scan, window) | totals)
-            scanned = scanned.withColumns(_lags(scan, window))
-        return scanned.select(*rows.columns, *scan.sums, *scan.totals, *scan.latest, *scan.lags)
+            added = [*scan.sums, *scan.latest, *scan.totals, *scan.lags]
+            return self._scan_blocks(rows, scan).select(*rows.columns, *added)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        totals = {name: F.sum(value).over(_whole(window)) for name, value in scan.totals.items()}
+        return rows.withColumns(_running(scan, window) | totals).withColumns(_lags(scan, window))
 
     def _scan_blocks(self, rows: DataFrame, scan: Scan) -> DataFrame:
         """Scan blocks of consecutive rows side by side.

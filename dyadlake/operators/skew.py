@@ -14,10 +14,10 @@ from dyadlake.settings import MAX_BROADCAST_ROWS, max_broadcast_rows, max_group_
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> list[int]:
     """Hashes of the keys with too many rows for one task: the `MAX_HOT_KEYS` largest at most."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+    oversized = sizes.where(F.col("count") > (max_rows or max_group_rows(rows.sparkSession)))
     return [row.key_hash for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
@@ -26,14 +26,17 @@ def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
 
 
 def route_by_size(
-    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    plan: Callable[[DataFrame, bool], DataFrame],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Apply `plan(rows, split)` to every group, with `split` true for the oversized ones.
 
     With `split` false the plan may bring a group together in one task, which is cheapest. With
     `split` true it must spread each group over tasks. Only oversized groups pay for that.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, max_rows)
     if not hot:
         return plan(rows, False)
     if len(hot) == MAX_HOT_KEYS:

@@ -5,9 +5,9 @@ state for each possible entry state. Chaining those small maps gives each block
 state, and then all blocks are traced side by side.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +33,17 @@ def machines_in(registry: DataFrame) -> DataFrame:
     )
 
 
-def _states_before(transitions: pd.Series, moves: pd.Series, entry: pd.Series) -> pd.Series:
-    def trace(table: list[int], outcomes: list[int], start: int) -> list[int]:
-        return list(accumulate(outcomes[:-1], lambda at, code: table[4 * at + code], initial=start))
-
-    return pd.Series(
-        [trace(t.tolist(), (m & 3).tolist(), int(e)) for t, m, e in zip(transitions, moves, entry)]
-    )
+def _states_before(transitions: pa.Array, moves: pa.Array, entry: pa.Array) -> pa.Array:
+    """For each block, the states that the machine is in before each of its moves."""
+    outcomes = (moves.flatten().to_numpy() & 3).tolist()
+    ends = [0, *accumulate(moves.value_lengths().to_pylist())]
+    states: list[int] = []
+    for table, state, (start, end) in zip(transitions, entry.to_pylist(), pairwise(ends)):
+        next_state = table.values.to_numpy().tolist()
+        for outcome in outcomes[start:end]:
+            states.append(state)
+            state = next_state[4 * state + outcome]
+    return pa.ListArray.from_arrays(ends, pa.array(states, pa.int32()))
 
 
 def trace_states(clean: DataFrame, machines: DataFrame, rule: str | None = None) -> DataFrame:
@@ -64,7 +68,7 @@ def trace_states(clean: DataFrame, machines: DataFrame, rule: str | None = None)
         entry -> aggregate(moves, entry, (at, move) -> transitions[4 * at + int(move & 3)])))""")
     earlier_exits = F.collect_list("exits").over(side.rowsBetween(Window.unboundedPreceding, -1))
     entry = F.expr("aggregate(earlier_exits, 0, (at, exits) -> exits[at])")
-    states = F.pandas_udf(_states_before, "array<int>")("transitions", "moves", entry)
+    states = F.arrow_udf(_states_before, "array<int>")("transitions", "moves", entry)
     return (
         join_lookup(blocks, machines, ["rule"])
         .withColumn("exits", exits)

@@ -40,6 +40,17 @@ def defection_lock_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.defection_lock_in(_rounds(spark, data_dir))
 
 
+def betrayal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon each player gets back to mutual cooperation after a betrayal."""
+    return behaviour.betrayal_recovery(_rounds(spark, data_dir))
+
+
+def endgame_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a player cooperates less as the planned end of a match comes near."""
+    manifests = read_table(spark, data_dir, "run_manifests")
+    return behaviour.endgame_effect(_rounds(spark, data_dir), manifests)
+
+
 def drift_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round at which each side's cooperation shifts most."""
     return behaviour.drift_change_points(_rounds(spark, data_dir))

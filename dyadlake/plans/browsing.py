@@ -41,7 +41,7 @@ def runs_matching(
     """The leaderboard rows of the runs whose settings meet a condition, by player and time."""
     gold = RawGold.read(spark, data_dir)
     rounds = browsing.runs_matching(gold.rounds, gold.catalog, condition)
-    shown = RawGold(rounds, gold.catalog).cross.select(
+    shown = RawGold(rounds, gold.catalog).cross().select(
         "run_id",
         "player",
         "created_at",
@@ -82,7 +82,7 @@ def latest_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = RawGold.read(spark, data_dir)
     played = aggregates.runs_with_results(gold.catalog, gold.rounds)
     picks = materialize(browsing.latest_runs(played, {"any": "true", "classic": CLASSIC_TEMPTATION}))
-    summary = gold.of_runs(picks.select("run_id").distinct()).summary
+    summary = gold.of_runs(picks.select("run_id").distinct()).summary()
     standing = ["rank", "total_score", "avg_score_per_round", "coop_rate", "wins", "losses", "draws"]
     return summary.join(picks, "run_id").select(*picks.columns, "player", *standing)
 
@@ -94,46 +94,46 @@ def slice_gold(
     players: tuple[str, ...] = ("grim_trigger", "joss", "tit_for_tat"),
 ) -> DataFrame:
     """The behavioural drift of a few players in the runs whose settings meet a condition."""
-    drift = aggregates.behavioral_drift(RawGold.read(spark, data_dir).where(condition).totals)
+    drift = RawGold.read(spark, data_dir).where(condition).drift()
     return browsing.slice_gold(drift, players=players)
 
 
 def forgiveness_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's forgiveness beside its score and rank."""
-    gold = RawGold.read(spark, data_dir, shared=True)
-    return browsing.forgiveness_vs_score(gold.forgiveness, gold.summary)
+    gold = RawGold.read(spark, data_dir).tables()
+    return browsing.forgiveness_vs_score(gold["forgiveness_index"], gold["tournament_summary"])
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's rank, scores and cooperation from run to run."""
     gold = RawGold.read(spark, data_dir)
-    return browsing.compare_runs(gold.cross, gold.catalog)
+    return browsing.compare_runs(gold.cross(), gold.catalog)
 
 
 def ranked_matchup_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's full grid of head-to-head scores in leaderboard order."""
-    gold = RawGold.read(spark, data_dir, shared=True)
-    return browsing.ranked_matchup_grid(aggregates.matchup_matrix(gold.results), gold.summary)
+    results = materialize(RawGold.read(spark, data_dir).results())
+    matchups, summary = aggregates.matchup_matrix(results), aggregates.tournament_summary(results)
+    return browsing.ranked_matchup_grid(matchups, summary)
 
 
 def matchup_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and cooperation against each coded strategy, one column per opponent."""
-    matchups = aggregates.matchup_matrix(RawGold.read(spark, data_dir).results)
-    return browsing.matchup_pivot(matchups, list(CODED_RULES))
+    return browsing.matchup_pivot(RawGold.read(spark, data_dir).matchups(), list(CODED_RULES))
 
 
 def rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's ranks in the runs it entered, beside those runs' labels."""
-    return browsing.rank_lists(RawGold.read(spark, data_dir).cross)
+    return browsing.rank_lists(RawGold.read(spark, data_dir).cross())
 
 
 def mean_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players in order of their mean rank."""
-    return browsing.mean_rank_order(RawGold.read(spark, data_dir).cross)
+    return browsing.mean_rank_order(RawGold.read(spark, data_dir).cross())
 
 
 def podium(
     spark: SparkSession, data_dir: str, places: int = 3, condition: str = "n_rounds = 2000 AND seed = 42"
 ) -> DataFrame:
     """The top places of comparable runs, ordered by temptation."""
-    return browsing.podium(RawGold.read(spark, data_dir).where(condition).cross, places)
+    return browsing.podium(RawGold.read(spark, data_dir).where(condition).cross(), places)

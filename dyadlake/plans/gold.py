@@ -14,32 +14,32 @@ def clean_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's final score, cooperation and outcome."""
-    return RawGold.read(spark, data_dir).results
+    return RawGold.read(spark, data_dir).results()
 
 
 def tournament_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's leaderboard."""
-    return RawGold.read(spark, data_dir).summary
+    return RawGold.read(spark, data_dir).summary()
 
 
 def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's head-to-head scores and cooperation."""
-    return aggregates.matchup_matrix(RawGold.read(spark, data_dir).results)
+    return RawGold.read(spark, data_dir).matchups()
 
 
 def behavioral_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's cooperation and payoff per hundred rounds."""
-    return aggregates.behavioral_drift(RawGold.read(spark, data_dir).totals)
+    return RawGold.read(spark, data_dir).drift()
 
 
 def forgiveness_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player forgave or struck back after a defection."""
-    return RawGold.read(spark, data_dir).forgiveness
+    return RawGold.read(spark, data_dir).forgiveness()
 
 
 def cross_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaderboard row beside its run's settings."""
-    return RawGold.read(spark, data_dir).cross
+    return RawGold.read(spark, data_dir).cross()
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_by_last_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ranking by last instead of greatest running score changes a leaderboard."""
-    return aggregates.leaderboard_by_last_score(RawGold.read(spark, data_dir).totals)
+    totals = aggregates.clean_totals(clean_rounds(spark, data_dir))
+    return aggregates.leaderboard_by_last_score(totals)
 
 
 def moves_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

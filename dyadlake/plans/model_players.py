@@ -52,6 +52,11 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.latency_quantiles(read_table(spark, data_dir, "llm_decisions"))
 
 
+def model_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model calls that each run plans and the minutes that they should take."""
+    return calls.model_time_budget(*read_tables(spark, data_dir, "run_manifests", "llm_decisions"))
+
+
 def reason_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that go with defection in each persona's reasons."""
     return calls.reason_terms(read_table(spark, data_dir, "llm_decisions"))

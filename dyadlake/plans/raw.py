@@ -1,68 +1,69 @@
 """Gold as unstored plans over the raw inputs, for jobs that run without a lake."""
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from dyadlake.functions.game import round_bucket
 from dyadlake.operators import aggregates
-from dyadlake.operators.history import enrich_rounds
+from dyadlake.operators.cleaning import clean_rounds
+from dyadlake.operators.history import BUCKET_SIZE, enrich_rounds
 from dyadlake.operators.skew import of_runs
+from dyadlake.schemas import GOLD_KEYS
 from dyadlake.sources.inputs import read_tables
-from dyadlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RawGold:
-    """The chain from raw rounds to each Gold table. Enrichment that a table ignores is pruned.
+    """The shortest way from raw rounds to each Gold table.
 
-    A job that uses several tables sets `shared`, so that the rounds are still processed only once.
+    Every method is a pass over the rounds. A job that needs several tables takes `tables()`.
     """
 
     rounds: DataFrame
     catalog: DataFrame
-    shared: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, *, shared: bool = False) -> "RawGold":
+    def read(cls, spark: SparkSession, data_dir: str) -> "RawGold":
         """Gold over all runs of the input tables."""
-        rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-        return cls(rounds, aggregates.run_catalog(manifests), shared)
+        return cls(*read_tables(spark, data_dir, "match_rounds", "run_manifests"))
 
     def of_runs(self, runs: DataFrame) -> "RawGold":
         """Gold of some runs. Runs never affect each other, so the rest need not be processed."""
-        return replace(self, rounds=of_runs(self.rounds, runs))
+        return RawGold(of_runs(self.rounds, runs), self.catalog)
 
     def where(self, condition: Column | str) -> "RawGold":
         """Gold of the runs whose settings meet `condition`."""
         return self.of_runs(self.catalog.where(condition))
 
-    @cached_property
-    def totals(self) -> DataFrame:
-        """See `aggregates.side_totals`."""
-        totals = aggregates.side_totals(enrich_rounds(self.rounds))
-        return materialize(totals) if self.shared else totals
-
-    @cached_property
     def results(self) -> DataFrame:
-        """See `aggregates.match_results`."""
-        return aggregates.match_results(self.totals)
+        """Each side's result; see `aggregates.match_results`."""
+        return aggregates.match_results(aggregates.clean_totals(clean_rounds(self.rounds)))
 
-    @property
     def summary(self) -> DataFrame:
-        """See `aggregates.tournament_summary`."""
-        return aggregates.tournament_summary(self.results)
+        """The table `tournament_summary`."""
+        return aggregates.tournament_summary(self.results())
 
-    @property
-    def forgiveness(self) -> DataFrame:
-        """See `aggregates.forgiveness_index`."""
-        return aggregates.forgiveness_index(self.totals)
+    def matchups(self) -> DataFrame:
+        """The table `matchup_matrix`."""
+        return aggregates.matchup_matrix(self.results())
 
-    @property
     def cross(self) -> DataFrame:
-        """See `aggregates.cross_run_summary`."""
-        return aggregates.cross_run_summary(self.summary, self.catalog)
+        """The table `cross_run_summary`."""
+        return aggregates.cross_run_summary(self.summary(), self.catalog)
+
+    def drift(self) -> DataFrame:
+        """The table `behavioral_drift`."""
+        rows = clean_rounds(self.rounds).withColumn("round_bucket", round_bucket(BUCKET_SIZE))
+        totals = aggregates.clean_totals(rows, by=GOLD_KEYS["behavioral_drift"])
+        return aggregates.behavioral_drift(totals)
+
+    def forgiveness(self) -> DataFrame:
+        """The table `forgiveness_index`."""
+        silver = enrich_rounds(self.rounds)
+        totals = aggregates.side_totals(silver, by=GOLD_KEYS["forgiveness_index"])
+        return aggregates.forgiveness_index(totals)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All six tables by name."""
+        """All six tables by name, from one pass."""
         return aggregates.gold_tables(enrich_rounds(self.rounds), self.catalog)

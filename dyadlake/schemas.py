@@ -1,5 +1,8 @@
 """Keys and declared schemas (Spark DDL) of every table that is read or stored."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -94,7 +97,8 @@ GOLD_KEYS = {
 }
 
 
-def column_types(schema: str) -> dict[str, str]:
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
     """The schema's column names, in order, each with its SQL type."""
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 

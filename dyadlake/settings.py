@@ -12,7 +12,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
-    """Rows of a narrow table that may be copied to every executor."""
+    """Rows of a narrow table that one process may hold in memory, as it does a broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from dyadlake.operators import ecology
 from dyadlake.operators.cleaning import clean_rounds
 from dyadlake.plans import behaviour
-from dyadlake.settings import MAX_GROUP_ROWS
+from dyadlake.settings import MAX_BROADCAST_ROWS
 from dyadlake.sources.inputs import read_table
 from tests.support import (
     assert_same_rows,
@@ -63,14 +63,16 @@ def clubs_by_hand(data_dir):
             yield {"run_id": run_id, "player": name, **found}
 
 
-def test_population_shares_follow_replicator_dynamics(spark, any_dir):
-    expected = list(shares_by_hand(any_dir, 50, 10))
-    assert_same_rows(records(behaviour.population_shares(spark, any_dir)), expected)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_population_shares_follow_replicator_dynamics(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = list(shares_by_hand(data_dir, 50, 10))
+    assert_same_rows(records(behaviour.population_shares(spark, data_dir)), expected)
 
 
 def test_an_oversized_population_evolves_the_same_through_joins(spark, odd_dir):
     pairs = ecology.pair_totals(clean_rounds(read_table(spark, odd_dir, "match_rounds")))
-    with session_settings(spark, {MAX_GROUP_ROWS: 8}):
+    with session_settings(spark, {MAX_BROADCAST_ROWS: 8}):
         shares = ecology.population_shares(pairs, generations=4, every=2)
     assert_same_rows(records(shares), list(shares_by_hand(odd_dir, 4, 2)))
 
@@ -79,15 +81,15 @@ def test_clubs_are_the_connected_groups(spark, any_dir):
     assert_same_rows(records(behaviour.cooperation_clubs(spark, any_dir)), list(clubs_by_hand(any_dir)))
 
 
-@pytest.mark.parametrize("max_group_rows", [1000, 20], ids=["bundled", "through_joins"])
-def test_a_long_chain_is_one_club_up_to_its_weak_link(spark, tmp_path, max_group_rows):
+@pytest.mark.parametrize("max_rows", [1000, 20], ids=["bundled", "through_joins"])
+def test_a_long_chain_is_one_club_up_to_its_weak_link(spark, tmp_path, max_rows):
     names = random.Random(1).sample([f"p{n:02}" for n in range(40)], 40)
     rounds = []
     for number, pair in enumerate(pairwise(names)):
         slips = 2 if number == 30 else 1
         rounds += match("C" * 10, "C" * (10 - slips) + "D" * slips, *pair, match_id=number)
     data_dir = write_tables(tmp_path, {"match_rounds": rounds})
-    with session_settings(spark, {MAX_GROUP_ROWS: max_group_rows}):
+    with session_settings(spark, {MAX_BROADCAST_ROWS: max_rows}):
         clubs = records(behaviour.cooperation_clubs(spark, data_dir))
     assert {row["club_size"] for row in clubs} == {31, 9}
     assert_same_rows(clubs, list(clubs_by_hand(data_dir)))

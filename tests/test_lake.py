@@ -208,7 +208,7 @@ def test_an_unknown_table_is_refused_with_the_valid_names(lake):
 
 def test_an_upsert_changes_only_its_runs_and_survives_a_stop(spark, lake):
     def leaderboard(*rows):
-        return RawGold(frame(spark, "match_rounds", list(rows)), runs(spark)[0]).summary
+        return RawGold(frame(spark, "match_rounds", list(rows)), runs(spark)[0]).summary()
 
     name, redone = "tournament_summary", runs(spark, "b")[0]
     earlier = leaderboard(*match("C", "C", run_id="a"), *match("C", "C", "x", "gone", run_id="b"))
