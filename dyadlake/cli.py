@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.lake import Lake
-from dyadlake.operators.history import BUCKET_SIZE, ROLLING_WINDOW
+from dyadlake.operators.history import DEFAULT_SIZES, Sizes
 from dyadlake.plans.catalog import JOBS
 from dyadlake.session import get_session
 from dyadlake.sources.inputs import read_tables
@@ -42,8 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source", choices=["rounds", "moves", "run-folders"], default="rounds")
 
     refresh = add(_refresh, "root")
-    refresh.add_argument("--rolling-window", type=int, default=ROLLING_WINDOW)
-    refresh.add_argument("--bucket-size", type=int, default=BUCKET_SIZE)
+    refresh.add_argument("--rolling-window", type=int, default=DEFAULT_SIZES.rolling_window)
+    refresh.add_argument("--bucket-size", type=int, default=DEFAULT_SIZES.bucket_size)
     refresh.add_argument("--skip-gold", action="store_true", help="stop after Silver")
     refresh.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
@@ -70,8 +70,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Enrich the pending runs, rebuild Gold and run the data checks."""
-    lake = Lake(spark, args.root)
-    refresh = lake.refresh(args.rolling_window, args.bucket_size, skip_gold=args.skip_gold)
+    sizes = Sizes(args.rolling_window, args.bucket_size)
+    refresh = Lake(spark, args.root).refresh(sizes, skip_gold=args.skip_gold)
     print(f"Enriched {refresh.n_enriched_runs} runs and ran {len(refresh.checks)} checks.")
     for check in refresh.failed_checks:
         print("FAILED {table_name}.{column_name} {check_name}: {n_failures}".format_map(check))

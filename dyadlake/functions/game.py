@@ -43,6 +43,12 @@ def is_model_player(name: str) -> Column:
     return F.coalesce(F.col(name).startswith(MODEL_PLAYER_PREFIX), F.lit(False))
 
 
+def planned_rounds(player: str, opponent: str) -> Column:
+    """The manifest's match length for two name columns: the shorter one if either is a model."""
+    has_model = is_model_player(player) | is_model_player(opponent)
+    return F.when(has_model, F.col("llm_n_rounds")).otherwise(F.col("n_rounds"))
+
+
 def outcome_code() -> Column:
     """Position in `OUTCOMES` of a clean row's two actions."""
     return F.expr("IF(action = 'D', 2, 0) + IF(opponent_action = 'D', 1, 0)")

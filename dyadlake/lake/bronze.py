@@ -12,12 +12,14 @@ from dyadlake.concurrency import run_together
 from dyadlake.operators.calls import parse_decision_lines
 from dyadlake.operators.schedule import review_requests
 from dyadlake.operators.scoring import score_moves
-from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.skew import where_run
 from dyadlake.schemas import MATCH, RUN
 from dyadlake.settings import max_group_rows
-from dyadlake.sources.batches import BATCH, SHARD, BatchTable, KeyedTable, with_shard
+from dyadlake.sources.batches import BATCH, SHARD, BatchTable, KeyedTable, shard_of_run
 from dyadlake.sources.scratch import materialize
 
+MATCHES_PER_PIECE = 64
+
 _TABLES = {
     "manifests": schemas.MANIFESTS,
     "rounds": f"{schemas.ROUNDS}, {SHARD} INT",
@@ -37,12 +39,17 @@ _COMMITS = f"run_id STRING, stored BOOLEAN, {SHARD} INT"
 
 
 class Delivery(NamedTuple):
-    """What one delivery added. `batch` is the last finished batch afterwards, 0 if there is none."""
+    """What one delivery added, and the last finished `batch` afterwards (0 if there is none)."""
 
     batch: int
     n_stored_runs: int
     n_quarantined_runs: int
 
+    @property
+    def has_news(self) -> bool:
+        """Whether any run was stored or set aside."""
+        return self.n_stored_runs + self.n_quarantined_runs > 0
+
 
 class Bronze:
     """The raw layer under `root`.
@@ -91,19 +98,22 @@ class Bronze:
         """
         if manifests is None:
             manifests = schemas.no_rows(self._spark, schemas.MANIFESTS)
-        logs = {name: log for name, log in (("rounds", rounds), ("llm_raw", calls)) if log is not None}
+        given = {"rounds": rounds, "llm_raw": calls}
+        logs = {name: log for name, log in given.items() if log is not None}
         sightings = [manifests.selectExpr("run_id", "true AS stored")]
         sightings += [log.select("run_id", F.lit(not require_manifest)) for log in logs.values()]
         offered = reduce(DataFrame.union, sightings).groupBy("run_id")
         runs, delivery = self._admit(offered.agg(F.max("stored").alias("stored")))
+        if not delivery.has_news:
+            return delivery
 
         contents = {"manifests": self._new_manifests(manifests, runs)}
         for name, log in logs.items():
-            placed = join_lookup(log, runs, RUN)
-            contents[name] = _in_storage_order(placed.where("stored"), name)
+            contents[name] = _arranged(where_run(log, runs, "is_new AND stored"), name, delivery)
             if delivery.n_quarantined_runs:
-                contents[f"quarantine/{name}"] = placed.where("NOT stored")
-        return self._deliver(delivery, contents, runs)
+                contents[f"quarantine/{name}"] = where_run(log, runs, "is_new AND NOT stored")
+        self._store(contents, runs.where("is_new"))
+        return delivery
 
     def ingest_moves(self, manifests: DataFrame, moves: DataFrame) -> Delivery:
         """Score and store the runs of an unscored log that are not stored yet.
@@ -113,16 +123,19 @@ class Bronze:
         known = manifests.selectExpr("run_id", "true AS stored")
         offered = moves.select("run_id").distinct().join(known, "run_id", "left").fillna(False)
         runs, delivery = self._admit(offered)
+        if not delivery.has_news:
+            return delivery
 
-        new_moves = join_lookup(moves, runs, RUN)
-        scored = join_lookup(score_moves(new_moves, manifests), runs, RUN)
-        reason = F.expr("IF(stored, 'no_round', 'no_manifest') AS reason")
+        new_moves = where_run(moves, runs, "is_new AND stored")
+        orphans = where_run(moves, runs, "is_new AND NOT stored")
+        unnumbered = new_moves.where("round IS NULL").withColumn("reason", F.lit("no_round"))
         contents = {
             "manifests": self._new_manifests(manifests, runs),
-            "rounds": _in_storage_order(scored, "rounds"),
-            "quarantine/moves": new_moves.where("NOT stored OR round IS NULL").select("*", reason),
+            "rounds": _arranged(score_moves(new_moves, manifests), "rounds", delivery),
+            "quarantine/moves": unnumbered.union(orphans.select("*", F.lit("no_manifest"))),
         }
-        return self._deliver(delivery, contents, runs)
+        self._store(contents, runs.where("is_new"))
+        return delivery
 
     def register_manifests(self, manifests: DataFrame) -> None:
         """Store manifests ahead of their rounds, each with only its engine version's columns."""
@@ -158,23 +171,21 @@ class Bronze:
         return rows.join(seen, key, "left_anti")
 
     def _new_manifests(self, manifests: DataFrame, runs: DataFrame) -> DataFrame:
-        return self._unseen(manifests.join(runs, "run_id", "left_semi"), "run_id", "manifests")
+        delivered = manifests.join(runs.where("is_new"), "run_id", "left_semi")
+        return self._unseen(delivered, "run_id", "manifests")
 
     def _admit(self, offered: DataFrame) -> tuple[DataFrame, Delivery]:
-        """Commit records for the offered runs that are new, or were set aside and can be stored."""
-        known = self._commits.read().selectExpr("run_id AS known_id", "stored AS was_stored")
-        settled = F.expr("run_id = known_id AND (was_stored OR NOT stored)")
-        runs = materialize(offered.join(known, settled, "left_anti"))
-        n_runs, n_stored = runs.agg(F.count("*"), F.count_if("stored")).first()
-        batch = self._commits.next_batch() - (n_runs == 0)
-        return with_shard(runs, n_stored), Delivery(batch, n_stored, n_runs - n_stored)
-
-    def _deliver(
-        self, delivery: Delivery, contents: Mapping[str, DataFrame], runs: DataFrame
-    ) -> Delivery:
-        if delivery.n_stored_runs or delivery.n_quarantined_runs:
-            self._store(contents, runs)
-        return delivery
+        """The offered runs as commit records, with `is_new` on those that this delivery is to take.
+
+        A run is new if it has never been seen, or if it was set aside and can now be stored.
+        """
+        known = self._commits.read().groupBy("run_id").agg(F.max("stored").alias("was_stored"))
+        is_new = "was_stored IS NULL OR (stored AND NOT was_stored) AS is_new"
+        runs = materialize(offered.join(known, "run_id", "left").selectExpr("*", is_new))
+        n_new, n_stored = runs.where("is_new").agg(F.count("*"), F.count_if("stored")).first()
+        batch = self._commits.next_batch() if n_new else self._commits.next_batch() - 1
+        delivery = Delivery(batch, n_stored, n_new - n_stored)
+        return runs.withColumn(SHARD, shard_of_run(n_stored)), delivery
 
     def _store(self, contents: Mapping[str, DataFrame], runs: DataFrame | None = None) -> None:
         batch = self._commits.next_batch()
@@ -195,12 +206,16 @@ class Bronze:
         self._commits.write(batch, schemas.no_rows(self._spark, _COMMITS) if runs is None else runs)
 
 
-def _in_storage_order(rows: DataFrame, name: str) -> DataFrame:
-    """Gather each shard into few sorted files.
+def _arranged(rows: DataFrame, name: str, delivery: Delivery) -> DataFrame:
+    """Add the shard, and gather each shard into few sorted files.
 
     An ordinary run stays in one piece. A league or a very long match is spread over tasks, and
     rebalancing splits whatever is still too large.
     """
-    piece = F.expr(f"hash(match_id div 64, zeroifnull(round) div {max_group_rows(rows.sparkSession)})")
-    spread = rows.withColumn("piece", piece).hint("rebalance", SHARD, "piece")
+    block = f"zeroifnull(round) div {max_group_rows(rows.sparkSession)}"
+    placement = {
+        SHARD: shard_of_run(delivery.n_stored_runs),
+        "piece": F.expr(f"hash(match_id div {MATCHES_PER_PIECE}, {block})"),
+    }
+    spread = rows.withColumns(placement).hint("rebalance", *placement)
     return spread.sortWithinPartitions(SHARD, *_STORAGE_ORDER[name])

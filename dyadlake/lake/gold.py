@@ -25,6 +25,11 @@ class Gold:
         """The names of the tables that have not been published."""
         return [name for name, table in self._tables.items() if not table.batches()]
 
+    def require_published(self) -> None:
+        """Fail with the names of the missing tables, if there are any."""
+        if missing := self.missing():
+            raise LookupError(f"Gold is missing {', '.join(missing)}; refresh the lake.")
+
     def location(self, name: str) -> str:
         """The folder of plain Parquet files that holds the table now, for other tools."""
         return self._tables[name].folder(self._edition(name))
@@ -61,15 +66,16 @@ class Gold:
 
         existed = earlier.selectExpr(*key, "true AS existed")
         stored = join_lookup(self.read(name), merged_runs, RUN, "left").join(existed, key, "left")
-        change = "CASE WHEN merged IS NULL THEN 'kept' WHEN existed THEN 'updated' ELSE 'inserted' END"
-        return stored.selectExpr(*earlier.columns, f"{change} AS change")
+        change = "IF(merged, IF(existed, 'updated', 'inserted'), 'kept') AS change"
+        return stored.selectExpr(*earlier.columns, change)
 
     def expired_folders(self) -> list[str]:
         """The editions that newer ones have replaced."""
-        return [table.folder(old) for table in self._tables.values() for old in table.batches()[:-1]]
+        tables = self._tables.values()
+        return [table.folder(old) for table in tables for old in table.batches()[:-1]]
 
     def _edition(self, name: str) -> int:
         batches = self._tables[name].batches()
         if not batches:
-            raise LookupError(f"Gold is missing {', '.join(self.missing())}; refresh the lake.")
+            self.require_published()
         return batches[-1]

@@ -11,7 +11,7 @@ from dyadlake.lake.gold import Gold
 from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
 from dyadlake.operators.aggregates import gold_tables
-from dyadlake.operators.history import BUCKET_SIZE, ROLLING_WINDOW
+from dyadlake.operators.history import DEFAULT_SIZES, Sizes
 from dyadlake.operators.quality import run_checks
 from dyadlake.schemas import GOLD
 
@@ -44,21 +44,14 @@ class Lake:
         self.gold = Gold(spark, f"{root}/gold")
         self.replays = Replays(spark, f"{root}/replays")
 
-    def refresh(
-        self,
-        rolling_window: int = ROLLING_WINDOW,
-        bucket_size: int = BUCKET_SIZE,
-        *,
-        skip_gold: bool = False,
-    ) -> Refresh:
+    def refresh(self, sizes: Sizes = DEFAULT_SIZES, *, skip_gold: bool = False) -> Refresh:
         """Enrich the runs missing from Silver, rebuild Gold and check it.
 
         The sizes apply to newly enriched runs only. A failed check is logged and returned, and
         stops nothing. After an interruption at any point, call this again.
         """
         pending = self.silver.pending(self.bronze.runs())
-        rounds = self.bronze.read_runs("rounds", pending)
-        n_runs = self.silver.enrich(rounds, pending, rolling_window, bucket_size)
+        n_runs = self.silver.put(self.bronze.read_runs("rounds", pending), pending, sizes)
         if skip_gold:
             return Refresh(n_runs, self.silver.last_batch(), [])
         self.publish_gold()
@@ -100,9 +93,8 @@ class Lake:
         try:
             return self._spark.sql(text)
         except AnalysisException as error:
-            missing = self.gold.missing()
-            if missing and error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-                raise LookupError(f"Gold is missing {', '.join(missing)}; refresh the lake.") from error
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                self.gold.require_published()
             raise
 
     def expired_folders(self) -> list[str]:

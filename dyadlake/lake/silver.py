@@ -1,14 +1,15 @@
 """Silver: clean, enriched, player-centric rounds, kept up to date run by run."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.operators.history import BUCKET_SIZE, ROLLING_WINDOW, enrich_rounds
+from dyadlake.operators.history import DEFAULT_SIZES, Sizes, enrich_rounds
 from dyadlake.operators.reconciliation import pending_runs
-from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.skew import of_runs, where_run
 from dyadlake.schemas import RUN, SIDE, SILVER_ROUNDS
-from dyadlake.settings import require_positive
-from dyadlake.sources.batches import SHARD, BatchTable, KeyedTable, with_shard
+from dyadlake.sources.batches import SHARD, BatchTable, KeyedTable, shard_of_run
 from dyadlake.sources.scratch import materialize
 
 _COMMITS = f"run_id STRING, {SHARD} INT, rolling_window INT, bucket_size INT"
@@ -30,7 +31,7 @@ class Silver:
         return self._table.read() if runs is None else self._table.lookup(runs)
 
     def runs(self) -> DataFrame:
-        """The finished runs, each with the sizes it was built with and the `batch` that holds it."""
+        """The finished runs, each with the sizes it was built with and its `batch`."""
         return self._table.current_commits().drop(SHARD)
 
     def last_batch(self) -> int:
@@ -41,37 +42,34 @@ class Silver:
         """The run ids in `available` that are not finished, as of now."""
         return materialize(pending_runs(available, self._table.commits.read()))
 
-    def enrich(
-        self,
-        rounds: DataFrame,
-        runs: DataFrame,
-        rolling_window: int = ROLLING_WINDOW,
-        bucket_size: int = BUCKET_SIZE,
-    ) -> int:
-        """Build `runs` from raw `rounds`, replacing their earlier rows. Returns how many they are.
+    def enrich_pending(self, rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
+        """Build the runs in `rounds` that are not finished. Returns how many they are."""
+        finished = self.runs().selectExpr("run_id", "true AS finished")
+        runs = materialize(rounds.select("run_id").distinct().join(finished, "run_id", "left"))
+        is_pending = "finished IS NULL"
+        return self.put(where_run(rounds, runs, is_pending), runs.where(is_pending), sizes)
+
+    def enrich(self, rounds: DataFrame, runs: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
+        """Build `runs`, finished or not, from their part of `rounds`. Returns how many they are."""
+        return self.put(of_runs(rounds, runs), runs, sizes)
+
+    def put(self, rounds: DataFrame, runs: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
+        """`enrich` for raw `rounds` that are known to hold no other runs.
 
         `runs` has one row per run. One without a clean row is recorded as finished all the same.
         """
-        require_positive(rolling_window=rolling_window, bucket_size=bucket_size)
         n_runs = runs.count()
         if n_runs:
-            placed = with_shard(runs.select("run_id"), n_runs)
-            chosen = join_lookup(rounds, placed, RUN)
-            rows = enrich_rounds(chosen, rolling_window, bucket_size, stored_by=[SHARD])
-            sizes = {"rolling_window": F.lit(rolling_window), "bucket_size": F.lit(bucket_size)}
+            shard = shard_of_run(n_runs)
+            rows = enrich_rounds(rounds.withColumn(SHARD, shard), sizes, stored_by=[SHARD])
+            built_with = {name: F.lit(size) for name, size in asdict(sizes).items()}
             self._table.put(
                 self._table.commits.next_batch(),
                 rows.sortWithinPartitions(SHARD, *SIDE, "round"),
-                placed.withColumns(sizes),
+                runs.select("run_id").withColumns({SHARD: shard, **built_with}),
             )
         return n_runs
 
-    def enrich_pending(
-        self, rounds: DataFrame, rolling_window: int = ROLLING_WINDOW, bucket_size: int = BUCKET_SIZE
-    ) -> int:
-        """Build the runs in `rounds` that are not finished. Returns how many they are."""
-        return self.enrich(rounds, self.pending(rounds), rolling_window, bucket_size)
-
     def expired_folders(self) -> list[str]:
         """The batches all of whose runs have been built again since."""
         return self._table.expired_folders()

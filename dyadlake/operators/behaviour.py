@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import OUTCOMES, outcome_code
+from dyadlake.functions.game import OUTCOMES, outcome_code, planned_rounds
 from dyadlake.functions.measures import pooled, share
-from dyadlake.operators.cleaning import map_sides
+from dyadlake.operators.cleaning import clean_rounds, map_sides
 from dyadlake.operators.history import Past, with_past
-from dyadlake.operators.schedule import expected_pairings
 from dyadlake.operators.sequences import Scan, Sequences
-from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.skew import join_runs
 from dyadlake.schemas import MATCH, SIDE
 from dyadlake.settings import require_positive
-from dyadlake.sources.scratch import materialize
 
 
 def _first(column: str) -> Column:
@@ -180,12 +178,12 @@ def endgame_effect(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
 
     Players are not told the planned length. A clear drop suggests that one counts on it anyway.
     """
-    planned = expected_pairings(manifests).where("planned_rounds >= 10")
-    timed = join_lookup(rounds, materialize(planned.select(*MATCH, "planned_rounds")), MATCH)
-    tenths_left = F.expr("floor(try_divide(planned_rounds - round, planned_rounds div 10))")
-    closing = timed.where(tenths_left.isin(0, 1)).withColumn("final", tenths_left == 0)
-    moves = map_sides(closing, lambda clean, _: clean)
-    cooperated, final = F.col("action") == "C", F.col("final")
+    lengths = manifests.select("run_id", "n_rounds", "llm_n_rounds")
+    planned = planned_rounds("player", "opponent")
+    tenths_left = F.floor(F.try_divide(planned - F.col("round"), F.floor(planned / 10)))
+    timed = join_runs(clean_rounds(rounds), lengths, log=rounds)
+    moves = timed.where((planned >= 10) & tenths_left.isin(0, 1))
+    cooperated, final = F.col("action") == "C", tenths_left == 0
     players = moves.groupBy("player").agg(
         F.count_if(~final).alias("n_before"),
         F.count_if(final).alias("n_final"),

@@ -133,14 +133,25 @@ def persona_behaviour(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     models = catalog.selectExpr("run_id", "ollama_model AS model").where("model IS NOT NULL")
     fell_back = F.col("reasoning").startswith(FALLBACK_TAG).eqNullSafe(True)
     responded = ~fell_back & (F.col("forgave") | F.col("retaliated"))
-    moves = join_lookup(silver.where(is_model_player("player")), models, RUN)
-    return moves.groupBy("model", "player").agg(
-        F.count_distinct("run_id").alias("n_runs"),
-        F.count("*").alias("n_moves"),
-        F.count_if(fell_back).alias("n_fallbacks"),
-        share(F.col("cooperated"), ~fell_back).alias("coop_rate"),
-        F.count_if(responded).alias("betrayal_responses"),
-        share(F.col("forgave"), responded).alias("forgiveness_rate"),
+    runs = (
+        silver.where(is_model_player("player"))
+        .groupBy("run_id", "player")
+        .agg(
+            F.count("*").alias("n_moves"),
+            F.count_if(~fell_back).alias("n_chosen"),
+            F.count_if(~fell_back & F.col("cooperated")).alias("n_cooperated"),
+            F.count_if(responded).alias("n_responses"),
+            F.count_if(responded & F.col("forgave")).alias("n_forgave"),
+        )
+    )
+    personas = runs.join(models, "run_id").groupBy("model", "player")
+    return personas.agg(
+        F.count("*").alias("n_runs"),
+        F.sum("n_moves").alias("n_moves"),
+        F.expr("sum(n_moves - n_chosen) AS n_fallbacks"),
+        pooled("n_cooperated", "n_chosen").alias("coop_rate"),
+        F.sum("n_responses").alias("betrayal_responses"),
+        pooled("n_forgave", "n_responses").alias("forgiveness_rate"),
     )
 
 

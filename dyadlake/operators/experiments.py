@@ -17,7 +17,6 @@ from dyadlake.functions.game import (
     payoff_regime,
 )
 from dyadlake.functions.measures import means, pooled, share
-from dyadlake.operators.scoring import with_payoffs
 
 SETTINGS = (
     "seed",
@@ -166,7 +165,8 @@ def matchup_flips(
     A pairing pays off if it earns at least what steady cooperation would.
     """
     pools = (
-        with_payoffs(results.where("final_score IS NOT NULL"), catalog)
+        results.where("final_score IS NOT NULL")
+        .join(catalog.select("run_id", *PAYOFF_COLUMNS), "run_id")
         .groupBy("player", "opponent", *PAYOFF_COLUMNS)
         .agg(
             F.count("*").alias("n_sides"),

@@ -1,6 +1,7 @@
 """What a side knew before each of its moves, and the enriched rounds built from that."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,23 @@ from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.schemas import SIDE, SILVER_ROUNDS, column_types
 from dyadlake.settings import require_positive
 
-ROLLING_WINDOW = 50
-BUCKET_SIZE = 100
 RECENT_MOVES = 10
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """How many rows the rolling rate covers, and how many rounds a bucket."""
+
+    rolling_window: int = 50
+    bucket_size: int = 100
+
+    def __post_init__(self) -> None:
+        require_positive(**asdict(self))
+
+
+DEFAULT_SIZES = Sizes()
+
+
 class Past:
     """Column expressions over both players' earlier moves in one side.
 
@@ -133,20 +146,16 @@ def cooperation_rates(past: Past, rolling_window: int) -> dict[str, Column]:
 
 
 def enrich_rounds(
-    rounds: DataFrame,
-    rolling_window: int = ROLLING_WINDOW,
-    bucket_size: int = BUCKET_SIZE,
-    stored_by: Sequence[str] = (),
+    rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES, stored_by: Sequence[str] = ()
 ) -> DataFrame:
     """The Silver rows of raw rounds: clean, with outcomes, memory, rates, reactions and buckets."""
-    require_positive(rolling_window=rolling_window, bucket_size=bucket_size)
 
     def features(past: Past) -> dict[str, Column]:
         return {
             **outcome_flags(),
-            "round_bucket": round_bucket(bucket_size),
+            "round_bucket": round_bucket(sizes.bucket_size),
             **previous_actions(past),
-            **cooperation_rates(past, rolling_window),
+            **cooperation_rates(past, sizes.rolling_window),
             **reaction_flags(past),
         }
 

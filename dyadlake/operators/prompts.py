@@ -14,8 +14,8 @@ from dyadlake.operators.cleaning import map_matches, matches_with, player_views
 from dyadlake.operators.history import RECENT_MOVES, Past, add_features, known_before_move
 from dyadlake.operators.replies import with_decision, with_verdict
 from dyadlake.operators.sequences import Sequences
-from dyadlake.operators.skew import join_lookup
-from dyadlake.schemas import MATCH, RUN, SIDE
+from dyadlake.operators.skew import join_lookup, join_runs
+from dyadlake.schemas import MATCH, SIDE
 from dyadlake.settings import require_positive
 from dyadlake.sources.model_server import ModelClient, ModelRequest
 from dyadlake.sources.scratch import materialize
@@ -76,7 +76,7 @@ def render_prompts(
     )
     opening = F.format_string(OPENING_PROMPT, "round")
     return (
-        join_lookup(views, settings, RUN)
+        join_runs(views, settings, log=moves)
         .withColumnsRenamed({"player_slot": "slot", "player": "persona", "ollama_model": "model"})
         .select(
             *MOVE,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import CLASSIC_PAYOFFS, is_model_player
+from dyadlake.functions.game import CLASSIC_PAYOFFS, is_model_player, planned_rounds
 from dyadlake.functions.literals import string_array
 from dyadlake.functions.strict_json import has_json_types, with_json_object
 from dyadlake.operators.skew import collect_bounded
@@ -89,12 +89,11 @@ def expected_pairings(manifests: DataFrame) -> DataFrame:
     pairs = seats.repartition("run_id", "first_match_id").select(
         "*", F.posexplode("opponents").alias("turn", "player_b")
     )
-    is_llm = is_model_player("player_a") | is_model_player("player_b")
     return pairs.select(
         "run_id",
         F.expr("first_match_id + turn AS match_id"),
         "player_a",
         "player_b",
-        is_llm.alias("is_llm"),
-        F.when(is_llm, F.col("llm_n_rounds")).otherwise(F.col("n_rounds")).alias("planned_rounds"),
+        (is_model_player("player_a") | is_model_player("player_b")).alias("is_llm"),
+        planned_rounds("player_a", "player_b").alias("planned_rounds"),
     )

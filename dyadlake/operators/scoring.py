@@ -17,8 +17,8 @@ from dyadlake.functions.measures import rank_by
 from dyadlake.operators import aggregates
 from dyadlake.operators.cleaning import map_matches, map_sides, player_views
 from dyadlake.operators.sequences import Scan, Sequences
-from dyadlake.operators.skew import join_lookup, route_by_size
-from dyadlake.schemas import MATCH, ROUNDS, RUN, SIDE, conform
+from dyadlake.operators.skew import join_runs, route_by_size
+from dyadlake.schemas import MATCH, ROUNDS, SIDE, conform
 
 # Payoffs worth comparing: reward, temptation, sucker, punishment.
 SCENARIOS = {
@@ -31,15 +31,18 @@ SCENARIOS = {
 }
 
 
-def with_payoffs(rows: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Add the run's four payoffs to each row, leaving out runs without a manifest."""
-    return join_lookup(rows, manifests.select("run_id", *PAYOFF_COLUMNS), RUN)
+def with_payoffs(rows: DataFrame, manifests: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Add the run's four payoffs to rows of the `log`, leaving out runs without a manifest."""
+    return join_runs(rows, manifests.select("run_id", *PAYOFF_COLUMNS), log=log)
 
 
-def with_points(moves: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Add `payoff_a` and `payoff_b` by the run's payoffs; both are null if an action is invalid."""
-    points = {"payoff_a": payoff("action_a", "action_b"), "payoff_b": payoff("action_b", "action_a")}
-    return with_payoffs(moves, manifests).withColumns(points).drop(*PAYOFF_COLUMNS)
+def with_points(moves: DataFrame) -> DataFrame:
+    """Replace the four payoffs by each slot's points; both are null if an action is invalid."""
+    points = {
+        "payoff_a": payoff("action_a", "action_b"),
+        "payoff_b": payoff("action_b", "action_a"),
+    }
+    return moves.withColumns(points).drop(*PAYOFF_COLUMNS)
 
 
 def running_scores(scored: DataFrame, matches: Sequences) -> DataFrame:
@@ -58,18 +61,19 @@ def score_moves(moves: DataFrame, manifests: DataFrame) -> DataFrame:
     def plan(part: DataFrame, split: bool) -> DataFrame:
         matches = Sequences(MATCH, ["round"], split)
         numbered = part.where("round IS NOT NULL").withColumn("garbled", ~has_valid_actions())
-        kept = matches.keep_first(with_points(numbered, manifests), "garbled", "move_seq")
-        return running_scores(kept, matches)
+        scored = with_points(with_payoffs(numbered, manifests))
+        return running_scores(matches.keep_first(scored, "garbled", "move_seq"), matches)
 
-    scored = route_by_size(moves, MATCH, plan)
-    return conform(scored.withColumnRenamed("move_seq", "row_seq"), ROUNDS)
+    rounds = route_by_size(moves, MATCH, plan)
+    return conform(rounds.withColumnRenamed("move_seq", "row_seq"), ROUNDS)
 
 
 def leaderboard_from_moves(moves: DataFrame, manifests: DataFrame) -> DataFrame:
     """Each run's leaderboard straight from an unscored log, with one shuffle of the moves."""
 
     def scored_views(kept: DataFrame, matches: Sequences) -> DataFrame:
-        return player_views(running_scores(with_points(kept, manifests), matches))
+        scored = with_points(with_payoffs(kept, manifests, log=moves))
+        return player_views(running_scores(scored, matches))
 
     totals = aggregates.clean_totals(map_matches(moves, scored_views))
     return aggregates.tournament_summary(aggregates.match_results(totals))
@@ -82,7 +86,7 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
     it happened and not on every later row. After a gap there is nothing to check it against.
     """
     before = Scan(lags={"prev_round": ("round", 1), "prev_total": ("cumulative_score", 1)})
-    moves = with_payoffs(map_sides(rounds, lambda clean, sides: sides.scan(clean, before)), manifests)
+    moves = map_sides(rounds, lambda clean, sides: sides.scan(clean, before))
     due_total = F.expr("""
         payoff + CASE WHEN round = 1 THEN 0L WHEN round = prev_round + 1L THEN prev_total END""")
     findings = """inline(array(
@@ -93,7 +97,8 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
         named_struct('problem', 'no_total', 'found', cumulative_score IS NULL,
                      'logged', bigint(NULL), 'expected', bigint(NULL))))"""
     return (
-        moves.withColumn("due_payoff", payoff("action", "opponent_action"))
+        with_payoffs(moves, manifests, log=rounds)
+        .withColumn("due_payoff", payoff("action", "opponent_action"))
         .withColumn("due_total", due_total)
         .where("payoff != due_payoff OR cumulative_score != due_total OR cumulative_score IS NULL")
         .selectExpr(*SIDE, "round", findings)

@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from dyadlake.schemas import MATCH, RUN
 from dyadlake.settings import MAX_BROADCAST_ROWS, max_broadcast_rows, max_group_rows
+from dyadlake.sources.scratch import materialize
 
 MAX_HOT_KEYS = 10_000
 
@@ -53,20 +55,61 @@ def join_lookup(
     A lookup within the broadcast limit is broadcast. Of a larger one, only the rows for hot keys
     are; every other key is small enough for a shuffle join.
     """
-    keys = list(keys)
-    if lookup.count() <= max_broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows, keys)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _join_around(hot_keys(rows, keys), rows, lookup, keys, how)
+
+
+def join_runs(
+    rows: DataFrame, runs: DataFrame, how: str = "inner", log: DataFrame | None = None
+) -> DataFrame:
+    """`join_lookup` for a table `runs` with one row per `run_id`.
+
+    If there are too many runs to broadcast, each is first spelled out per match. The join then
+    shuffles by match, as cleaning does, and the two share that shuffle. Where `rows` are costly
+    to compute, pass the raw `log` that they come from to be measured in their place.
+    """
+    if _fits_broadcast(runs):
+        return rows.join(F.broadcast(runs), "run_id", how)
+    log, keys = rows if log is None else log, RUN
+    if "match_id" in rows.columns:
+        runs, keys = materialize(log.select(*MATCH).distinct().join(runs, "run_id")), MATCH
+    return _join_around(hot_keys(log, keys), rows, runs, keys, how)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    return lookup.count() <= max_broadcast_rows(lookup.sparkSession)
+
+
+def _join_around(
+    hot: Sequence[int], rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffle join that the rows of the at most `MAX_HOT_KEYS` hot keys bypass."""
     if not hot:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup, list(keys), how)
     is_hot = _is_among(keys, hot)
-    unshuffled = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(lookup, keys, how).unionByName(unshuffled)
+    unshuffled = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(unshuffled)
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to one of `runs`, a table with one row per `run_id`."""
-    return join_lookup(rows, runs.select("run_id"), ["run_id"], "left_semi").select(*rows.columns)
+    return join_runs(rows, runs.select("run_id"), "left_semi").select(*rows.columns)
+
+
+def where_run(rows: DataFrame, runs: DataFrame, condition: str) -> DataFrame:
+    """The rows whose run meets `condition` in `runs`, which must list every run of `rows` once.
+
+    The join is with the wanted or the unwanted runs, whichever are fewer. A backfill that wants
+    all runs but a few therefore needs no shuffle, however many they are.
+    """
+    wanted = F.expr(f"({condition}) IS TRUE")
+    n_wanted, n_unwanted = runs.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    if n_unwanted == 0:
+        return rows
+    if n_wanted <= n_unwanted:
+        return of_runs(rows, runs.where(wanted))
+    return join_runs(rows, runs.where(~wanted).select("run_id"), "left_anti").select(*rows.columns)
 
 
 def collect_bounded(rows: DataFrame, what: str) -> list[Row]:

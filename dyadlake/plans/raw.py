@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from dyadlake.functions.game import round_bucket
 from dyadlake.operators import aggregates
 from dyadlake.operators.cleaning import clean_rounds
-from dyadlake.operators.history import BUCKET_SIZE, enrich_rounds
+from dyadlake.operators.history import DEFAULT_SIZES, enrich_rounds
 from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import GOLD_KEYS
 from dyadlake.sources.inputs import read_tables
@@ -54,7 +54,8 @@ class RawGold:
 
     def drift(self) -> DataFrame:
         """The table `behavioral_drift`."""
-        rows = clean_rounds(self.rounds).withColumn("round_bucket", round_bucket(BUCKET_SIZE))
+        bucket = round_bucket(DEFAULT_SIZES.bucket_size)
+        rows = clean_rounds(self.rounds).withColumn("round_bucket", bucket)
         totals = aggregates.clean_totals(rows, by=GOLD_KEYS["behavioral_drift"])
         return aggregates.behavioral_drift(totals)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dyadlake.functions.measures import share
 from dyadlake.lake import Lake
 from dyadlake.operators.calls import with_line_numbers
+from dyadlake.operators.history import Sizes
 from dyadlake.operators.positions import with_position
 from dyadlake.operators.reconciliation import finished_runs, pending_runs
 from dyadlake.operators.skew import of_runs
@@ -170,7 +171,8 @@ def silver_rebuild_short_runs(
     rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
     silver = _lake(spark, root).silver
     silver.enrich_pending(rounds)
-    silver.enrich(rounds, manifests.where(F.col("n_rounds") <= max_rounds), bucket_size=bucket_size)
+    short_runs = manifests.where(F.col("n_rounds") <= max_rounds)
+    silver.enrich(rounds, short_runs, Sizes(bucket_size=bucket_size))
 
     buckets = silver.read().groupBy("run_id", "round_bucket")
     rates = buckets.agg(F.count("*").alias("n_rows"), share(F.col("cooperated")).alias("coop_rate"))

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadlake.operators.skew import join_lookup
@@ -28,13 +28,13 @@ _FORMAT_OPTIONS = {
 }
 
 
-def with_shard(runs: DataFrame, n_runs: int) -> DataFrame:
-    """Assign each of a batch's runs to one of about the square root of `n_runs` folders.
+def shard_of_run(n_runs: int) -> Column:
+    """The folder of a row's run in a batch of `n_runs` runs: one of about their square root.
 
     One folder per run would mean millions of tiny files, and one for all would make every lookup
     a full scan. The square root keeps both the number of folders and their size small.
     """
-    return runs.withColumn(SHARD, F.expr(f"int(pmod(xxhash64(run_id), {isqrt(n_runs) + 1}))"))
+    return F.expr(f"int(pmod(xxhash64(run_id), {isqrt(n_runs) + 1}))")
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class BatchTable:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.format])
-        return reader.load(folders, self.format, schema).select(*column_types(schema))
+        return reader.load(folders, self.format, schema).selectExpr(*column_types(schema))
 
 
 @dataclass(frozen=True)
@@ -107,20 +107,15 @@ class KeyedTable:
 
     def current_commits(self) -> DataFrame:
         """The commit records that are in force, with their `batch`."""
-        commits = self.commits.read()
-        if self.append_only or len(self.commits.batches()) < 2:
-            return commits
-        return self._with_latest(commits).where("is_latest").drop("is_latest")
+        return self._history(self.commits.batches()).where("in_force").drop("in_force")
 
     def read(self) -> DataFrame:
         """All current rows."""
         committed = set(self.commits.batches())
         rows = self.rows.read(committed)
-        if len(committed) > 1 and not self.append_only:
-            replaced = self._with_latest(self.commits.read(committed)).where("NOT is_latest")
-            version = [*self.key, BATCH]
-            rows = join_lookup(rows, replaced.select(*version), version, "left_anti")
-        return self._data_columns(rows)
+        if self._can_replace(committed):
+            rows = self._join(rows, self._history(committed).where("NOT in_force"), "left_anti")
+        return rows.drop(BATCH, SHARD)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of `keys`, from only the folders that hold them.
@@ -129,31 +124,46 @@ class KeyedTable:
         lower number are considered.
         """
         given = [name for name in self.key if name in keys.columns]
-        found = self.current_commits().join(keys, given, "left_semi")
-        if before is not None:
-            found = found.where(F.col(BATCH) < before)
-        lead = self.key[0]
-        folder = [BATCH, SHARD] if self.rows.sharded else [BATCH]
-        folders = found.groupBy(*folder).agg(F.min(lead), F.max(lead)).collect()
-
-        rows = self.rows.read({place[BATCH] for place in folders})
+        asked = keys.selectExpr(*given, "true AS asked").distinct()
+        in_time = "true" if before is None else f"{BATCH} < {before:d}"
+        records = self._history(self.commits.batches()).join(asked, given, "left")
+        wanted = F.expr(f"(asked AND in_force AND {in_time}) IS TRUE")
+
+        lead = F.col(self.key[0])
+        per_folder = records.groupBy([BATCH, SHARD] if self.rows.sharded else [BATCH]).agg(
+            F.min(F.when(wanted, lead)).alias("lowest"),
+            F.max(F.when(wanted, lead)).alias("highest"),
+            F.every(wanted).alias("all_wanted"),
+        )
+        folders = per_folder.where("lowest IS NOT NULL").collect()
+
+        rows = self.rows.read({folder[BATCH] for folder in folders})
         if folders:
-            lowest, highest = min(place[-2] for place in folders), max(place[-1] for place in folders)
-            rows = rows.where(F.col(lead).between(lowest, highest))
-            if self.rows.sharded:
-                rows = rows.where(F.col(SHARD).isin({place[SHARD] for place in folders}))
-            version = [*self.key, BATCH]
-            rows = join_lookup(rows, found.select(*version), version, "left_semi")
-        return self._data_columns(rows)
+            span = min(f.lowest for f in folders), max(f.highest for f in folders)
+            rows = rows.where(lead.between(*span))
+        if folders and self.rows.sharded:
+            places = ", ".join(f"'{folder[BATCH]}/{folder[SHARD]}'" for folder in folders)
+            rows = rows.where(f"concat({BATCH}, '/', {SHARD}) IN ({places})")
+        if not all(folder.all_wanted for folder in folders):
+            rows = self._join(rows, records.where(wanted), "left_semi")
+        return rows.drop(BATCH, SHARD)
 
     def expired_folders(self) -> list[str]:
         """The batches whose rows have all been replaced, which a retention job may remove."""
-        in_force = {row[BATCH] for row in self.current_commits().select(BATCH).distinct().collect()}
-        return [self.rows.folder(b) for b in self.commits.batches() if b not in in_force]
-
-    def _with_latest(self, commits: DataFrame) -> DataFrame:
-        latest = F.max(BATCH).over(Window.partitionBy(*self.key))
-        return commits.withColumn("is_latest", F.col(BATCH) == latest)
-
-    def _data_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(name for name in column_types(self.rows.schema) if name != SHARD))
+        committed = self.commits.batches()
+        in_force = self._history(committed).where("in_force").select(BATCH).distinct()
+        expired = set(committed) - {row[BATCH] for row in in_force.collect()}
+        return [self.rows.folder(batch) for batch in self.rows.batches() if batch in expired]
+
+    def _can_replace(self, batches: Collection[int]) -> bool:
+        return len(batches) > 1 and not self.append_only
+
+    def _history(self, batches: Collection[int]) -> DataFrame:
+        """The batches' commit records, with `in_force` false on those that were replaced."""
+        is_latest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
+        in_force = is_latest if self._can_replace(batches) else F.lit(True)
+        return self.commits.read(set(batches)).withColumn("in_force", in_force)
+
+    def _join(self, rows: DataFrame, records: DataFrame, how: str) -> DataFrame:
+        version = [*self.key, BATCH]
+        return join_lookup(rows, records.select(*version), version, how).select(*rows.columns)

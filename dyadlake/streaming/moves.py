@@ -12,7 +12,7 @@ from dyadlake.functions.measures import pooled, rank_by, sums
 from dyadlake.operators import round_masks
 from dyadlake.operators.cleaning import clean_moves, map_matches, player_views
 from dyadlake.operators.schedule import expected_pairings
-from dyadlake.operators.scoring import with_points
+from dyadlake.operators.scoring import with_payoffs, with_points
 from dyadlake.operators.sequences import Scan
 from dyadlake.schemas import MATCH, RUN
 from dyadlake.settings import require_positive
@@ -30,7 +30,8 @@ def live_leaderboard(moves: DataFrame, manifests: DataFrame, folder: str) -> Liv
     """Each run's standings by plain points. Runs without a manifest are left out."""
 
     def match_points(journal: DataFrame) -> DataFrame:
-        views = player_views(with_points(clean_moves(journal), manifests))
+        scored = with_points(with_payoffs(clean_moves(journal), manifests, log=journal))
+        views = player_views(scored)
         return views.groupBy(*MATCH, "player").agg(
             F.count("*").alias("n_moves"),
             F.sum("payoff").alias("points"),

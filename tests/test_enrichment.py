@@ -3,7 +3,7 @@
 import pytest
 
 from dyadlake.operators.cleaning import clean_moves, clean_rounds
-from dyadlake.operators.history import enrich_rounds, history_features, with_past
+from dyadlake.operators.history import Sizes, enrich_rounds, history_features, with_past
 from tests.support import column, frame, match, records, rewritten
 
 
@@ -13,7 +13,7 @@ def side(table, slot="a"):
 
 
 def enriched(spark, rows, **sizes):
-    return enrich_rounds(frame(spark, "match_rounds", rows), **sizes)
+    return enrich_rounds(frame(spark, "match_rounds", rows), Sizes(**sizes))
 
 
 def test_a_side_remembers_and_counts_its_own_moves(spark):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.lake import Lake
-from dyadlake.operators.history import enrich_rounds
+from dyadlake.operators.history import Sizes, enrich_rounds
 from dyadlake.plans.raw import RawGold
 from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.inputs import read_tables
@@ -141,7 +141,7 @@ def test_silver_builds_only_pending_runs_and_then_nothing(spark, lake, tmp_path)
     assert lake.silver.enrich_pending(runs(spark, "a")[1]) == 1
     first = files(tmp_path)
     rounds = runs(spark, "a", "b")[1].union(runs(spark, "garbled", moves="X")[1])
-    assert lake.silver.enrich_pending(rounds, rolling_window=7, bucket_size=3) == 2
+    assert lake.silver.enrich_pending(rounds, Sizes(rolling_window=7, bucket_size=3)) == 2
     second = files(tmp_path)
     assert lake.silver.enrich_pending(rounds) == 0
     assert first.items() < second.items() == files(tmp_path).items()
@@ -173,14 +173,20 @@ def test_one_run_is_replaced_alone(spark, lake, tmp_path):
 def test_one_run_is_read_from_its_own_folder_in_stored_order(spark, lake, tmp_path):
     lake.bronze.ingest(*runs(spark, *"abcdefghi", moves="CDDCDCCD"))
     lake.refresh(skip_gold=True)
+    for path in files(tmp_path / "silver/rounds"):
+        keys = [(r["run_id"], r["match_id"], r["player_slot"], r["round"]) for r in rows_in(path)]
+        assert keys == sorted(keys)
+
+    for layer in ("bronze", "silver"):
+        stored = files(tmp_path / layer / "rounds")
+        others = [path for path in stored if all(row["run_id"] != "e" for row in rows_in(path))]
+        assert others
+        for path in others:
+            path.write_text("Deliberately corrupted, so that opening this file fails the test.")
     wanted, _ = runs(spark, "e")
     for table in (lake.silver.read(wanted), lake.bronze.read_runs("rounds", wanted)):
         assert set(column(table, "run_id")) == {"e"}
-        assert "PartitionFilters: [isnotnull(shard" in plan_of(table)
         assert "GreaterThanOrEqual(run_id,e), LessThanOrEqual(run_id,e)" in plan_of(table)
-    for path in files(tmp_path / "silver/rounds"):
-        keys = [(r["run_id"], r["match_id"], r["player_slot"], r["round"]) for r in rows_in(path)]
-        assert keys == sorted(keys)
 
 
 def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):

@@ -6,8 +6,9 @@ import pytest
 
 from dyadlake.operators.history import enrich_rounds
 from dyadlake.plans.catalog import JOBS
+from dyadlake.settings import MAX_BROADCAST_ROWS
 from dyadlake.sources.inputs import read_table
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 
 def operators(plan, name):
@@ -41,6 +42,14 @@ def test_per_match_jobs_shuffle_once_and_stay_in_the_jvm(spark, small_dir, name)
     assert "Python" not in plan
 
 
+def test_runs_too_many_to_broadcast_are_joined_within_the_cleaning_shuffle(spark, small_dir):
+    no_broadcasts = {MAX_BROADCAST_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, no_broadcasts):
+        plan = plan_of(JOBS["score_audit"](spark, small_dir))
+    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (2, 2)
+    assert "Broadcast" not in plan
+
+
 def test_row_accounts_need_no_sort(spark, small_dir):
     assert operators(plan_of(JOBS["load_summary"](spark, small_dir)), "Sort") == 0
 
