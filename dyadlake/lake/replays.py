@@ -48,7 +48,7 @@ class Replays:
         return self._table.read()
 
     def compare(self) -> DataFrame:
-        """Per model and persona: calls, fallbacks, latency, and cooperation where the model chose."""
+        """Per model and persona: calls, fallbacks, latency, and cooperation without fallbacks."""
         chose = ~F.col("fallback")
         personas = self.read().groupBy("model", "persona")
         return personas.agg(

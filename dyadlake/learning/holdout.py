@@ -1,4 +1,4 @@
-"""The split into training and held-out data. Whole matches are held out, so no side straddles it."""
+"""The split into training and held-out data, by whole matches so that no side straddles it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -38,9 +38,9 @@ def score_confidence_intervals(
         piece = piece.sort_values("score")
         random = np.random.default_rng(int(piece_seed) % 2**64)
         drawn = random.poisson(piece["count"].to_numpy(), (resamples, len(piece)))
-        totals = (drawn * piece["score"].to_numpy()).sum(axis=1)
+        totals, sizes = (drawn * piece["score"].to_numpy()).sum(axis=1), drawn.sum(axis=1)
         return pd.DataFrame(
-            {"player": player, "resample": range(resamples), "total": totals, "n": drawn.sum(axis=1)}
+            {"player": player, "resample": range(resamples), "total": totals, "n": sizes}
         )
 
     piece_seed = F.expr(f"xxhash64({seed:d}, player, pmod(xxhash64(score), n_pieces))")

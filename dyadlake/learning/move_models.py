@@ -86,37 +86,37 @@ def identify_strategy(rounds: DataFrame, registry: DataFrame) -> DataFrame:
     examples = materialize(
         join_lookup(tallies.withColumn("player", first_player), labels, ["player"], "left_semi")
     )
+    return _most_probable(examples.where(is_held_out()), _evidence(examples.where(~is_held_out())))
 
-    # Evidence is measured against a coin toss, so a situation new to a strategy adds none. Every
-    # side is in situation 0 exactly once, which is where the strategy's prior is counted.
+
+def _evidence(training: DataFrame) -> DataFrame:
+    """Per situation, how much a C and a D speak for each strategy, as log-odds.
+
+    Evidence is measured against a coin toss, so a situation new to a strategy adds none. Every
+    side is in situation 0 exactly once, which is where the strategy's prior is counted.
+    """
     chance = "(sum(n_cooperated) + 0.5D) / (sum(n_moves) + 1)"
-    model = (
-        examples.where(~is_held_out())
-        .groupBy(F.col("player").alias("label"), "situation")
-        .agg(
-            F.expr(f"ln(2 * {chance}) AS per_c"),
-            F.expr(f"ln(2 - 2 * {chance}) AS per_d"),
-            F.expr("IF(situation = 0, ln(sum(n_moves)), 0) AS prior"),
-        )
-        .groupBy("situation")
-        .agg(F.collect_list(F.struct("label", "per_c", "per_d", "prior")).alias("strategies"))
+    weights = training.groupBy(F.col("player").alias("label"), "situation").agg(
+        F.expr(f"ln(2 * {chance}) AS per_c"),
+        F.expr(f"ln(2 - 2 * {chance}) AS per_d"),
+        F.expr("IF(situation = 0, ln(sum(n_moves)), 0) AS prior"),
     )
-    # Whole millionths add up to the same value in any order, so equal sides get equal answers.
-    evidence = "sum(bigint(1e6 * (prior + per_c * n_cooperated + per_d * (n_moves - n_cooperated))))"
-    held_out = examples.where(is_held_out())
-    held_out = held_out.withColumn("n_rounds", F.sum("n_moves").over(Window.partitionBy(*SIDE)))
+    strategies = F.collect_list(F.struct("label", "per_c", "per_d", "prior"))
+    return weights.groupBy("situation").agg(strategies.alias("strategies"))
+
+
+def _most_probable(sides: DataFrame, evidence: DataFrame) -> DataFrame:
+    example = [*SIDE, "player", "n_rounds"]
+    sized = sides.withColumn("n_rounds", F.sum("n_moves").over(Window.partitionBy(*SIDE)))
+    support = "prior + per_c * n_cooperated + per_d * (n_moves - n_cooperated)"
     ranked = (
-        join_lookup(held_out, model, ["situation"])
+        join_lookup(sized, evidence, ["situation"])
         .select("*", F.inline("strategies"))
-        .groupBy(*SIDE, "player", "n_rounds", "label")
-        .agg(F.expr(f"-{evidence} / 1e6 AS cost"))
-        .groupBy(*SIDE, "player", "n_rounds")
+        .groupBy(*example, "label")
+        # Whole millionths add up to the same value in any order, so equal sides get equal answers.
+        .agg(F.expr(f"-sum(bigint(1e6 * ({support}))) / 1e6 AS cost"))
+        .groupBy(*example)
         .agg(F.sort_array(F.collect_list(F.struct("cost", "label"))).alias("ranking"))
     )
-    return ranked.selectExpr(
-        *SIDE,
-        "player",
-        "n_rounds",
-        "ranking[0].label AS predicted",
-        "1 / aggregate(ranking, 0D, (odds, x) -> odds + exp(ranking[0].cost - x.cost)) AS confidence",
-    )
+    odds = "aggregate(ranking, 0D, (odds, other) -> odds + exp(ranking[0].cost - other.cost))"
+    return ranked.selectExpr(*example, "ranking[0].label AS predicted", f"1 / {odds} AS confidence")

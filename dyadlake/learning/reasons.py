@@ -1,6 +1,7 @@
 """What the personas' stated reasons reveal: who is speaking, and about what."""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -73,15 +74,8 @@ def reason_topics(
     commonest = usage.toDF("term", "n").orderBy(F.desc("n"), "term").take(vocabulary_size)
     if not commonest:
         return no_rows(calls.sparkSession, TOPICS)
-    vocabulary, frequencies = map(list, zip(*commonest))
-    rarity = np.log1p(frequencies[0] / np.array(frequencies))
-
-    def embed(rows: DataFrame) -> DataFrame:
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(rows)
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="tfidf")
-        return Normalizer(inputCol="tfidf", outputCol="features").transform(weigh.transform(rows))
-
-    points = embed(reasons)
+    vocabulary = [row.term for row in commonest]
+    points = _with_tf_idf(reasons, vocabulary, np.array([row.n for row in commonest]))
     centres, assign = fit_clusters(points, F.col("n_reasons"), n_topics, tolerance=0.01)
     salient = np.argsort(centres.mean(axis=0) - centres, kind="stable")[:, :n_top_terms]
     descriptions = string_array(" ".join(vocabulary[i] for i in best) for best in salient)
@@ -89,4 +83,16 @@ def reason_topics(
     topic = F.when(F.size("terms") > 0, F.col("cluster")).alias("topic")
     mix = assign(points).groupBy(*speaker, topic).agg(*sums("n_reasons"))
     share = F.col("n_reasons") / F.sum("n_reasons").over(Window.partitionBy(*speaker))
-    return conform(mix.withColumns({"top_terms": descriptions[F.col("topic")], "share": share}), TOPICS)
+    described = mix.withColumns({"top_terms": descriptions[F.col("topic")], "share": share})
+    return conform(described, TOPICS)
+
+
+def _with_tf_idf(rows: DataFrame, vocabulary: list[str], frequencies: np.ndarray) -> DataFrame:
+    """Add `features`: the unit vector of the row's `terms`, in which rare terms weigh more."""
+    rarity = Vectors.dense(np.log1p(frequencies.max() / frequencies))
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(rows)

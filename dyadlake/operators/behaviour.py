@@ -18,6 +18,11 @@ def _first(column: str) -> Column:
     return F.min_by(column, "round").alias(column)
 
 
+def _with_moves(clean: DataFrame) -> DataFrame:
+    """Add `moves`: the row's own action and then the opponent's, such as 'CD'."""
+    return clean.withColumn("moves", F.concat("action", "opponent_action"))
+
+
 def strategy_traits(rounds: DataFrame) -> DataFrame:
     """How nice, retaliatory and ready for peace each player is, over all its sides.
 
@@ -90,11 +95,10 @@ def echo_feuds(rounds: DataFrame, min_rounds: int = 4) -> DataFrame:
     )
 
     def stretch_ends(clean: DataFrame, sides: Sequences) -> DataFrame:
-        slot_a = clean.where("player_slot = 'a'")
-        rows = sides.scan(slot_a.withColumn("moves", F.concat("action", "opponent_action")), neighbours)
+        rows = sides.scan(_with_moves(clean.where("player_slot = 'a'")), neighbours)
         echoes = {
-            "continues": F.expr("(prev_round + 1L = round AND prev_moves = reverse(moves)) IS TRUE"),
-            "goes_on": F.expr("(next_round - 1L = round AND next_moves = reverse(moves)) IS TRUE"),
+            "continues": F.expr("prev_round + 1L <=> round AND prev_moves = reverse(moves)"),
+            "goes_on": F.expr("next_round - 1L <=> round AND next_moves = reverse(moves)"),
         }
         edges = rows.withColumns(echoes).where("moves IN ('CD', 'DC') AND continues != goes_on")
         return sides.scan(edges, from_start).where("continues")
@@ -113,7 +117,7 @@ def echo_feuds(rounds: DataFrame, min_rounds: int = 4) -> DataFrame:
 
 
 def defection_lock_in(rounds: DataFrame, min_rounds: int = 10) -> DataFrame:
-    """Sides that cooperated at some point and then defected through their last `min_rounds` rows."""
+    """Sides that once cooperated but end in at least `min_rounds` rows of defection."""
     require_positive(min_rounds=min_rounds)
 
     def progress(past: Past) -> dict[str, Column]:
@@ -155,12 +159,11 @@ def betrayal_recovery(rounds: DataFrame) -> DataFrame:
     A breach is a row on which the player cooperates and the opponent defects, right after both
     cooperated. The next row of mutual cooperation repairs it; the side may end first.
     """
-    moves = F.concat("action", "opponent_action")
     counted = Scan(sums={"position": F.lit(1)}, lags={"prev_moves": ("moves", 1)})
     next_change = Scan(lags={"repaired_at": ("position", -1)})
 
     def breaches(clean: DataFrame, sides: Sequences) -> DataFrame:
-        rows = sides.scan(clean.withColumn("moves", moves), counted)
+        rows = sides.scan(_with_moves(clean), counted)
         changes = rows.where("(moves = 'CC') != (prev_moves = 'CC')")
         return sides.scan(changes, next_change).where("moves = 'CD'")
 
@@ -228,16 +231,19 @@ def distinct_histories(rounds: DataFrame, length: int = 10) -> DataFrame:
     the bitmap takes 128 KB, so it serves as a sketch that happens to have no error.
     """
     faced = with_past(rounds, lambda past: {"history": past.outcomes(length)})
+    bitmap_word = F.expr("bit_or(shiftleft(1L, int(history & 63)))")
     return (
         faced.where("history IS NOT NULL")
         .groupBy("player", F.shiftright("history", 6))
-        .agg(F.count("*").alias("n_moves"), F.expr("bit_or(shiftleft(1L, int(history & 63))) AS seen"))
+        .agg(F.count("*").alias("n_moves"), bitmap_word.alias("seen"))
         .groupBy("player")
         .agg(F.sum("n_moves").alias("n_moves"), F.sum(F.bit_count("seen")).alias("n_histories"))
     )
 
 
-def frequent_move_patterns(rounds: DataFrame, length: int = 6, min_share: float = 0.02) -> DataFrame:
+def frequent_move_patterns(
+    rounds: DataFrame, length: int = 6, min_share: float = 0.02
+) -> DataFrame:
     """Each player's `length`-round patterns of play that make up at least `min_share` of all.
 
     There are only 4^length patterns, so they are counted exactly, as integers, on the map side.
@@ -254,7 +260,7 @@ def frequent_move_patterns(rounds: DataFrame, length: int = 6, min_share: float
         .withColumn("n_total", F.sum("n_estimated").over(Window.partitionBy("player")))
     )
     names = F.lit(list(OUTCOMES))
-    steps = (names[F.expr(f"int(shiftright(code, {2 * back}) & 3)")] for back in range(length)[::-1])
+    steps = (names[F.expr(f"int(code div {4**back} % 4)")] for back in reversed(range(length)))
     return counts.where(F.col("n_estimated") / F.col("n_total") >= min_share).select(
         "player", F.concat_ws(" ", *steps).alias("pattern"), "n_estimated", "n_total"
     )

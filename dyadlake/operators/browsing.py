@@ -172,7 +172,8 @@ def rank_pivot(cross: DataFrame, run_ids: Sequence[str]) -> DataFrame:
         label_of[run_id] if taken.count(label_of[run_id]) == 1 else f"{label_of[run_id]} {run_id}"
         for run_id in ranked
     ]
-    return chosen.groupBy("player").pivot("run_id", ranked).agg(F.min("rank")).toDF("player", *names)
+    by_run_id = chosen.groupBy("player").pivot("run_id", ranked).agg(F.min("rank"))
+    return by_run_id.toDF("player", *names)
 
 
 def mean_rank_order(cross: DataFrame) -> DataFrame:

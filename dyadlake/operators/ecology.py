@@ -5,6 +5,7 @@ bundle iterates in one task. A run with too many pairs for that iterates through
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -103,23 +104,22 @@ def _evolve_bundle(pairs: pd.DataFrame, reported: range) -> pd.DataFrame:
 
 
 def _evolve_by_joins(pairs: DataFrame, reported: range) -> DataFrame:
+    member = ["run_id", "player"]
     lowest = pairs.groupBy("run_id").agg(F.min("mean_payoff").alias("lowest"))
-    gains = materialize(
-        pairs.join(lowest, "run_id").selectExpr("run_id", *_ENDS, "mean_payoff - lowest + 1 AS gain")
-    )
+    gain = F.expr("mean_payoff - lowest + 1 AS gain")
+    gains = materialize(pairs.join(lowest, "run_id").select(*member, "opponent", gain))
     normalised = F.expr("grown / sum(grown) OVER (PARTITION BY run_id) AS share")
-    players = gains.select("run_id", "player").distinct().withColumn("grown", F.lit(1))
+    players = gains.select(*member).distinct().withColumn("grown", F.lit(1))
 
-    shares, history = players.select("run_id", "player", normalised), None
+    shares, snapshots = players.select(*member, normalised), []
     for generation in range(1, reported[-1] + 1):
         met = gains.join(shares.withColumnRenamed("player", "opponent"), ["run_id", "opponent"])
-        fitness = met.groupBy("run_id", "player").agg(F.expr("sum(gain * share) / sum(share) AS fit"))
-        grown = fitness.join(shares, ["run_id", "player"]).withColumn("grown", F.expr("share * fit"))
-        shares = materialize(grown.select("run_id", "player", normalised))
+        fitness = met.groupBy(*member).agg(F.expr("sum(gain * share) / sum(share) AS fitness"))
+        grown = fitness.join(shares, member).withColumn("grown", F.expr("share * fitness"))
+        shares = materialize(grown.select(*member, normalised))
         if generation in reported:
-            snapshot = shares.selectExpr("run_id", "player", f"{generation} AS generation", "share")
-            history = snapshot if history is None else history.union(snapshot)
-    return history
+            snapshots.append(shares.selectExpr(*member, f"{generation} AS generation", "share"))
+    return reduce(DataFrame.union, snapshots)
 
 
 def cooperation_clubs(pairs: DataFrame, min_percent: int = 90) -> DataFrame:
@@ -159,7 +159,7 @@ def _clubs_of_bundle(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _clubs_by_joins(links: DataFrame) -> DataFrame:
-    """Hook each club under its least neighbouring club and halve the chains, until nothing moves."""
+    """Hook each club under its least neighbour and halve the chains, until nothing moves."""
     clubs = links.where("player = opponent").selectExpr("run_id", "player", "player AS club")
     while True:
         theirs = clubs.toDF("run_id", "opponent", "their_club")

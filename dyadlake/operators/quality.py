@@ -23,9 +23,7 @@ class Check(NamedTuple):
 
 def declare(table: str, **columns_by_kind: Sequence[str]) -> list[Check]:
     """A table's checks, written like `declare("runs", not_null=["seed"], unique=["run_id"])`."""
-    return [
-        Check(table, column, kind) for kind, columns in columns_by_kind.items() for column in columns
-    ]
+    return [Check(table, name, kind) for kind, names in columns_by_kind.items() for name in names]
 
 
 GOLD_CHECKS = (

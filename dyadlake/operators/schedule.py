@@ -55,7 +55,9 @@ def review_requests(requests: DataFrame, registry: DataFrame) -> DataFrame:
             "size(strategies) * (size(strategies) + IF(include_self_play, 1L, -1L)) div 2"
         ),
     }
-    if_accepted = {name: F.expr(f"IF(status = 'accepted', {name}, NULL)") for name in manifest_types}
+    if_accepted = {
+        name: F.expr(f"IF(status = 'accepted', {name}, NULL)") for name in manifest_types
+    }
     reviewed = parsed.withColumns(settings).withColumns(stamps).withColumns(if_accepted)
     return conform(reviewed, REVIEWED_REQUESTS)
 

@@ -81,10 +81,11 @@ def latest_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest leaderboard of all, and the newest with the classic temptation."""
     gold = RawGold.read(spark, data_dir)
     played = aggregates.runs_with_results(gold.catalog, gold.rounds)
-    picks = materialize(browsing.latest_runs(played, {"any": "true", "classic": CLASSIC_TEMPTATION}))
+    scopes = {"any": "true", "classic": CLASSIC_TEMPTATION}
+    picks = materialize(browsing.latest_runs(played, scopes))
     summary = gold.of_runs(picks.select("run_id").distinct()).summary()
-    standing = ["rank", "total_score", "avg_score_per_round", "coop_rate", "wins", "losses", "draws"]
-    return summary.join(picks, "run_id").select(*picks.columns, "player", *standing)
+    scores = ["total_score", "avg_score_per_round", "coop_rate", "wins", "losses", "draws"]
+    return summary.join(picks, "run_id").select(*picks.columns, "player", "rank", *scores)
 
 
 def slice_gold(
@@ -133,7 +134,10 @@ def mean_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def podium(
-    spark: SparkSession, data_dir: str, places: int = 3, condition: str = "n_rounds = 2000 AND seed = 42"
+    spark: SparkSession,
+    data_dir: str,
+    places: int = 3,
+    condition: str = "n_rounds = 2000 AND seed = 42",
 ) -> DataFrame:
     """The top places of comparable runs, ordered by temptation."""
     return browsing.podium(RawGold.read(spark, data_dir).where(condition).cross(), places)

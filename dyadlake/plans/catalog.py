@@ -19,7 +19,17 @@ from dyadlake.plans import (
     streams,
 )
 
-_MODULES = (storage, gold, browsing, experiments, behaviour, audits, model_players, streams, learning)
+_MODULES = (
+    storage,
+    gold,
+    browsing,
+    experiments,
+    behaviour,
+    audits,
+    model_players,
+    streams,
+    learning,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -55,4 +55,5 @@ def leaderboard_by_last_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moves_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live run's leaderboard, straight from its unscored moves."""
-    return scoring.leaderboard_from_moves(*read_tables(spark, data_dir, "move_log", "run_manifests"))
+    moves, manifests = read_tables(spark, data_dir, "move_log", "run_manifests")
+    return scoring.leaderboard_from_moves(moves, manifests)

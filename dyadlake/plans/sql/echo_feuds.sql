@@ -1,7 +1,8 @@
 -- Stretches of at least four rounds of alternating one-sided defection.
 WITH one_sided AS (
     SELECT *, (round % 2 = 0) = (action = 'D') AS phase,
-           round - row_number() OVER (PARTITION BY run_id, match_id, phase ORDER BY round) AS stretch
+           round - row_number() OVER (
+               PARTITION BY run_id, match_id, phase ORDER BY round) AS stretch
     FROM clean_rounds WHERE player_slot = 'a' AND action <> opponent_action
 ), feuds AS (
     SELECT run_id, match_id, min(round) AS start_round, max(round) AS end_round,

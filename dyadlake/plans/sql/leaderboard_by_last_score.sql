@@ -4,7 +4,8 @@ WITH ends AS (
     FROM clean_rounds WHERE cumulative_score IS NOT NULL GROUP BY ALL
 ), totals AS (
     SELECT run_id, player, sum(last_score)::BIGINT AS total_by_last,
-           rank() OVER (PARTITION BY run_id ORDER BY sum(last_score) DESC NULLS LAST) AS rank_by_last
+           rank() OVER (
+               PARTITION BY run_id ORDER BY sum(last_score) DESC NULLS LAST) AS rank_by_last
     FROM match_results LEFT JOIN ends USING (run_id, match_id, player_slot)
     GROUP BY run_id, player
 )

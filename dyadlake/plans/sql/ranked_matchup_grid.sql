@@ -1,6 +1,7 @@
 -- Every ordered pair of a run's players, played or not.
 WITH places AS (
-    SELECT run_id, player, row_number() OVER (PARTITION BY run_id ORDER BY rank, player)::INT AS place
+    SELECT run_id, player,
+           row_number() OVER (PARTITION BY run_id ORDER BY rank, player)::INT AS place
     FROM tournament_summary
 )
 SELECT p.run_id, p.player, o.player AS opponent, p.place AS row_position,

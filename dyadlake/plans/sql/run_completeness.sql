@@ -6,7 +6,8 @@ WITH matches AS (
     FULL JOIN (SELECT DISTINCT run_id, match_id, true AS logged FROM match_rounds)
     USING (run_id, match_id)
 ), present AS (
-    SELECT run_id, match_id, round, count(*) AS slots FROM clean_rounds GROUP BY ALL HAVING slots = 2
+    SELECT run_id, match_id, round, count(*) AS slots
+    FROM clean_rounds GROUP BY ALL HAVING slots = 2
 ), progress AS (
     SELECT run_id, match_id, count(slots) AS n, min(round) FILTER (slots IS NULL) AS first_missing
     FROM (SELECT run_id, match_id, unnest(range(1, planned_rounds + 1)) AS round FROM matches)

@@ -1,6 +1,7 @@
 -- One scored row per live match and round.
 WITH coded AS (
-    SELECT *, if(action_a IN ('C', 'D') AND action_b IN ('C', 'D'), action_a || action_b, NULL) AS moves
+    SELECT *, if(action_a IN ('C', 'D') AND action_b IN ('C', 'D'),
+                 action_a || action_b, NULL) AS moves
     FROM move_log JOIN run_manifests USING (run_id) WHERE round IS NOT NULL
 ), scored AS (
     SELECT *,

@@ -88,7 +88,8 @@ def bronze_ingest(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = FIRST_DELIVERY_ENDS
 ) -> DataFrame:
     """Deliver the early runs to Bronze, then all runs, and account for what each run stored."""
-    manifests, *logs = read_tables(spark, data_dir, "run_manifests", "match_rounds", "llm_decisions")
+    manifests = read_table(spark, data_dir, "run_manifests")
+    logs = read_tables(spark, data_dir, "match_rounds", "llm_decisions")
     bronze = _lake(spark, root).bronze
     early = _first_delivery(manifests, cutoff)
     first = bronze.ingest(early, *(of_runs(log, early) for log in logs))

@@ -34,7 +34,9 @@ def stream_silver(spark: SparkSession, data_dir: str, root: str | None = None) -
     )
 
 
-def stream_live_leaderboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_live_leaderboard(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each live run's standings."""
     feed = stream_table(spark, data_dir, "move_log")
     manifests = read_table(spark, data_dir, "run_manifests")
@@ -60,7 +62,9 @@ def stream_run_sessions(spark: SparkSession, data_dir: str, root: str | None = N
     return moves.live_run_sessions(feed, _folder(spark, root, "sessions")).catch_up()
 
 
-def stream_fallback_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_fallback_monitor(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each model's calls per ten minutes, with an alert when most fall back."""
     feed = stream_table(spark, data_dir, "llm_decisions")
     monitor = model_calls.live_fallback_monitor(feed, _folder(spark, root, "fallbacks"))

@@ -27,10 +27,10 @@ class Archive(NamedTuple):
 
 def read_run_folders(spark: SparkSession, root: str) -> Archive:
     """The archive under `root`. Its calls have no `called_at` and are numbered in playing order."""
-    manifests = spark.read.schema(MANIFESTS).parquet(f"{root}/manifests")
+    manifests = conform(spark.read.schema(MANIFESTS).parquet(f"{root}/manifests"), MANIFESTS)
     rounds = spark.read.schema(ROUNDS).parquet(f"{root}/rounds")
     in_file_order = rounds.withColumn("row_seq", F.col("_metadata.row_index"))
-    return Archive(conform(manifests, MANIFESTS), conform(in_file_order, ROUNDS), _calls(spark, root))
+    return Archive(manifests, conform(in_file_order, ROUNDS), _calls(spark, root))
 
 
 def _calls(spark: SparkSession, root: str) -> DataFrame | None:

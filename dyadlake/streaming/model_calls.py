@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import is_model_player
 from dyadlake.functions.measures import finite, share
+from dyadlake.functions.periods import MINUTE, period_start
 from dyadlake.operators.cleaning import player_views
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import route_by_size
@@ -26,9 +27,8 @@ def live_fallback_monitor(
     Windows are keyed by `window_key`, their start in microseconds since the epoch.
     """
     require_positive(window_minutes=window_minutes)
-    width = window_minutes * 60_000_000
     feed = calls.select(
-        F.expr(f"unix_micros(called_at) - pmod(unix_micros(called_at), {width}) AS window_key"),
+        period_start("called_at", window_minutes).alias("window_key"),
         "model",
         "call_seq",
         "fallback",
@@ -44,7 +44,8 @@ def live_fallback_monitor(
             F.avg("latency_ms").alias("avg_latency_ms"),
         )
         alert = F.expr(f"n_calls >= {min_calls:d} AND 2 * n_fallbacks > n_calls")
-        return counted.withColumns({"window_start": F.timestamp_micros("window_key"), "alert": alert})
+        start = F.timestamp_micros("window_key")
+        return counted.withColumns({"window_start": start, "alert": alert})
 
     schema = """window_key BIGINT, model STRING, window_start TIMESTAMP, n_calls BIGINT,
         n_fallbacks BIGINT, fallback_rate DOUBLE, avg_latency_ms DOUBLE, alert BOOLEAN"""
@@ -79,7 +80,7 @@ def _pair(events: DataFrame, wait_minutes: int) -> DataFrame:
     is_reply = F.col("kind") == _REPLY
     kinds = F.expr(f"IF(kind = {_PLAYED}, array({_DEADLINE}, {_PLAYED}), array(kind))")
     backwards = {
-        "at_reversed": F.expr(f"-(at + IF(kind = {_DEADLINE}, {wait_minutes * 60_000_000:d}, 0))"),
+        "at_reversed": F.expr(f"-(at + IF(kind = {_DEADLINE}, {wait_minutes * MINUTE:d}, 0))"),
         "seq_reversed": F.bitwise_not("seq"),
     }
     marks = events.withColumn("kind", F.explode(kinds)).withColumns(backwards)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import is_played
 from dyadlake.functions.measures import pooled, rank_by, sums
+from dyadlake.functions.periods import MINUTE, period_start
 from dyadlake.operators import round_masks
 from dyadlake.operators.cleaning import clean_moves, map_matches, player_views
 from dyadlake.operators.schedule import expected_pairings
@@ -23,7 +24,9 @@ _MATCH_PLAYER = "run_id STRING, match_id BIGINT, player STRING"
 
 
 def _played(moves: DataFrame, *columns: str) -> DataFrame:
-    return moves.where(is_played()).select("move_seq", *MATCH, "round", "action_a", "action_b", *columns)
+    """The valid moves, with what cleaning needs and `columns`. Only these go into a journal."""
+    valid = moves.where(is_played())
+    return valid.select("move_seq", *MATCH, "round", "action_a", "action_b", *columns)
 
 
 def live_leaderboard(moves: DataFrame, manifests: DataFrame, folder: str) -> LiveTable:
@@ -104,7 +107,8 @@ def live_match_progress(moves: DataFrame, manifests: DataFrame, folder: str) ->
 
     schema = """run_id STRING, match_id BIGINT, planned_rounds BIGINT, n_received BIGINT,
         unbroken_to BIGINT, complete BOOLEAN, last_played_at TIMESTAMP"""
-    return LiveTable(_played(moves, "played_at"), folder, Stage("progress", MATCH, schema, progress))
+    stage = Stage("progress", MATCH, schema, progress)
+    return LiveTable(_played(moves, "played_at"), folder, stage)
 
 
 def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> LiveTable:
@@ -114,10 +118,9 @@ def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> Li
     sessions are found among a run's few slices and never among its moves.
     """
     require_positive(gap_minutes=gap_minutes)
-    gap = gap_minutes * 60_000_000
 
     def activity(journal: DataFrame) -> DataFrame:
-        time_slice = F.expr(f"unix_micros(played_at) - pmod(unix_micros(played_at), {gap}) AS slice")
+        time_slice = period_start("played_at", gap_minutes).alias("slice")
         slices = journal.distinct().groupBy(*MATCH, time_slice)
         return slices.agg(
             F.min("played_at").alias("first_at"),
@@ -131,7 +134,7 @@ def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> Li
         numbered = (
             slices.groupBy("run_id", "slice")
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .withColumn("stalled", silence > gap)
+            .withColumn("stalled", silence > gap_minutes * MINUTE)
             .select("run_id", "slice", F.count_if("stalled").over(timeline).alias("session"))
         )
         bursts = slices.join(numbered, ["run_id", "slice"]).groupBy("run_id", "session")

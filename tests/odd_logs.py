@@ -12,6 +12,7 @@ CODED = ["tit_for_tat", "joss", "grim_trigger"]
 # The last two names sort differently by code point than by UTF-16 unit.
 EXOTIC = ["Zed", "llmish", "Ａ wide", "\U0001f98a fox"]
 PERSONAS = ["llm_kind", "pavlov", "llm_sly"]
+VERSION_1 = {"engine_version": 1, "llm_n_rounds": None, "ollama_model": None}
 
 RUNS = {
     "001": {"strategies": CODED, "n_rounds": 2000},
@@ -25,7 +26,7 @@ RUNS = {
     "greedy": {"strategies": ["joss", "joss", "random"], "n_rounds": 33, "payoff_temptation": 6},
     "exotic": {"strategies": EXOTIC, "n_rounds": 12},
     "models": {"strategies": PERSONAS, "n_rounds": 20, "llm_n_rounds": 26},
-    "old": {"strategies": PERSONAS[:2], "engine_version": 1, "llm_n_rounds": None, "ollama_model": None},
+    "old": {"strategies": PERSONAS[:2], **VERSION_1},
     "garbled": {"strategies": ["pavlov"], "n_rounds": -3},
 }
 UNPLAYED = {
@@ -36,7 +37,7 @@ UNPLAYED = {
 REASONS = [
     "They won't share, so I DEFECT.",
     "they shared 2 times: déjà vu",
-    'Line one\nline "two" \\ \t  信頼 🤝',
+    'Line one\nline "two" \\ \t\u2028 信頼 🤝',
     "[fallback:tit_for_tat] no_reply",
     " ",
     "",
@@ -139,7 +140,7 @@ def _corrupted(chance, logged):
     flaws = [
         {"action_a": "c"},
         {"action_b": " C"},
-        {"action_a": "С"},
+        {"action_a": "\N{CYRILLIC CAPITAL LETTER ES}"},
         {"action_a": "CC", "action_b": ""},
         {"action_b": None},
         {"round": None},
@@ -157,12 +158,13 @@ def _corrupted(chance, logged):
     for row in logged:
         fate = chance.choices(["fine", "lost", "flawed", "copied", "redone"], [40, 1, 3, 1, 3])[0]
         flawed = {**row, **chance.choice(flaws)}
+        flawed_again = rewritten(row, **chance.choice(flaws))
         rows += {
             "fine": [row],
             "lost": [],
             "flawed": [flawed],
             "copied": [row, row],
-            "redone": [flawed, rewritten(row, **chance.choice(flaws)), rewritten(row, action_b="D")],
+            "redone": [flawed, flawed_again, rewritten(row, action_b="D")],
         }[fate]
     if (logged[0]["run_id"], logged[0]["match_id"]) == ("greedy", 2):
         rows += [logged[3]] * 200
@@ -219,8 +221,8 @@ def _attempts():
         ("garbled", None),
         ("unknown", START),
     ]
-    sizes = {"rolling_window": 50, "bucket_size": 100}
-    return [{"run_id": run, "started_at": START, "finished_at": end, **sizes} for run, end in history]
+    attempt = {"started_at": START, "rolling_window": 50, "bucket_size": 100}
+    return [{**attempt, "run_id": run_id, "finished_at": end} for run_id, end in history]
 
 
 def _registry():

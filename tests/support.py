@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from dyadlake.functions.game import CLASSIC_PAYOFFS
 from dyadlake.plans.catalog import definition
+from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.inputs import INPUT_SCHEMAS
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
@@ -173,6 +174,10 @@ def _plain(rows, names):
     )
 
 
+def _nearly(value):
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
+
+
 def assert_same_rows(actual, expected):
     """Two lists of dicts hold the same rows in any order, floats up to rounding."""
     assert len(actual) == len(expected)
@@ -180,8 +185,21 @@ def assert_same_rows(actual, expected):
     assert all(row.keys() == set(names) for row in actual)
     for found, due in zip(_plain(actual, names), _plain(expected, names)):
         if found != due:
-            close = [pytest.approx(v, 1e-9, nan_ok=True) if isinstance(v, float) else v for v in due]
-            assert dict(zip(names, found)) == dict(zip(names, close))
+            assert dict(zip(names, found)) == dict(zip(names, map(_nearly, due)))
+
+
+def stopped_before(table, action, *arguments):
+    """Run an action that is cut off just before it would write the named table."""
+    write = BatchTable.write
+
+    def write_or_stop(self, batch, rows):
+        if self.path.endswith(table):
+            raise InterruptedError("stopped on purpose")
+        write(self, batch, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(BatchTable, "write", write_or_stop)
+        action(*arguments)
 
 
 @contextmanager

@@ -61,12 +61,13 @@ def test_only_pavlov_forgives(gold):
 def test_the_matchup_matrix_mirrors_itself(gold):
     cells = {(row["player"], row["opponent"]): row for row in records(gold["matchup_matrix"])}
     assert len(cells) == 16
-    assert all(cell["player_score"] == cells[o, p]["opponent_score"] for (p, o), cell in cells.items())
+    for (player, opponent), cell in cells.items():
+        assert cell["player_score"] == cells[opponent, player]["opponent_score"]
 
 
 def test_drift_has_one_row_per_hundred_rounds(gold):
-    pavlov = gold["behavioral_drift"].where("player = 'pavlov'")
-    buckets = [(row["round_bucket"], row["n_observations"]) for row in records(pavlov, "round_bucket")]
+    pavlov = records(gold["behavioral_drift"].where("player = 'pavlov'"), "round_bucket")
+    buckets = [(row["round_bucket"], row["n_observations"]) for row in pavlov]
     assert buckets == [(1, 500), (101, 100)]
 
 

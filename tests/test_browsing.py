@@ -46,7 +46,8 @@ def test_a_slice_takes_runs_as_ids_or_as_catalog_rows(gold):
 
 
 def test_any_table_can_be_filtered_by_any_setting(gold):
-    kept = browsing.runs_matching(gold["matchup_matrix"], gold["run_catalog"], "payoff_temptation > 5")
+    matchups, catalog = gold["matchup_matrix"], gold["run_catalog"]
+    kept = browsing.runs_matching(matchups, catalog, "payoff_temptation > 5")
     assert column(kept, "run_id") == [GREEDY] * 2
 
 
@@ -75,7 +76,10 @@ def test_the_podium_keeps_ties(gold):
 
 def test_four_names_make_ten_matches_or_six_without_self_play(spark):
     roster = ["a", "b", "c", "llm_d"]
-    manifests = [manifest(str(own), strategies=roster, include_self_play=own) for own in (True, False)]
+    manifests = [
+        manifest("apart", strategies=roster, include_self_play=False),
+        manifest("mirrored", strategies=roster),
+    ]
     schedule = expected_pairings(frame(spark, "run_manifests", manifests))
     assert column(schedule, "match_id", "run_id", "match_id") == [*range(6), *range(10)]
-    assert column(schedule.where("run_id = 'False'"), "planned_rounds", "match_id") == [8, 8, 5, 8, 5, 5]
+    assert column(schedule, "planned_rounds", "run_id", "match_id")[:6] == [8, 8, 5, 8, 5, 5]

@@ -32,7 +32,8 @@ def rows_by_pair(data_dir):
 
 def shares_by_hand(data_dir, generations, every):
     for run_id, pairs in rows_by_pair(data_dir).items():
-        payoff = {p: fmean(r["payoff"] for r in rows) for p, rows in pairs.items() if p[::-1] in pairs}
+        both_ways = [pair for pair in pairs if pair[::-1] in pairs]
+        payoff = {pair: fmean(row["payoff"] for row in pairs[pair]) for pair in both_ways}
         names = {player for player, _ in payoff}
         share = {name: 1 / len(names) for name in names}
         for generation in range(1, generations + 1):
@@ -42,8 +43,9 @@ def shares_by_hand(data_dir, generations, every):
                 gains = [payoff[name, other] - min(payoff.values()) + 1 for other in met]
                 grown[name] = share[name] * fmean(gains, [share[other] for other in met])
             share = {name: grown[name] / sum(grown.values()) for name in names}
-            for name in names if generation % every == 0 else []:
-                yield {"run_id": run_id, "player": name, "generation": generation, "share": share[name]}
+            if generation % every == 0:
+                moment = {"run_id": run_id, "generation": generation}
+                yield from (moment | {"player": name, "share": share[name]} for name in names)
 
 
 def clubs_by_hand(data_dir):
@@ -78,7 +80,8 @@ def test_an_oversized_population_evolves_the_same_through_joins(spark, odd_dir):
 
 
 def test_clubs_are_the_connected_groups(spark, any_dir):
-    assert_same_rows(records(behaviour.cooperation_clubs(spark, any_dir)), list(clubs_by_hand(any_dir)))
+    clubs = records(behaviour.cooperation_clubs(spark, any_dir))
+    assert_same_rows(clubs, list(clubs_by_hand(any_dir)))
 
 
 @pytest.mark.parametrize("max_rows", [1000, 20], ids=["bundled", "through_joins"])

@@ -42,7 +42,8 @@ def test_the_rolling_rate_starts_with_partial_windows(spark, window, rates):
 
 def test_buckets_round_down_below_round_one_too(spark):
     rows = [{**row, "round": row["round"] - 4} for row in match("C" * 8, "C" * 8)]
-    assert side(enriched(spark, rows, bucket_size=3))["round_bucket"] == [-5, -2, -2, -2, 1, 1, 1, 4]
+    a = side(enriched(spark, rows, bucket_size=3))
+    assert a["round_bucket"] == [-5, -2, -2, -2, 1, 1, 1, 4]
 
 
 @pytest.mark.parametrize("size", ["rolling_window", "bucket_size"])

@@ -26,7 +26,7 @@ from tests.support import (
     strict_object,
 )
 
-PIECES = [*'{}[],:"\\\' \n\t\x00\x0c﻿0-.eE+/#é', "NaN", "01", "true", "nul", "//", '"k":', "\\u12"]
+PIECES = [*'{}[],:"\\\' \n\t\x00\x0c\ufeff0-.eE+/#é', *"NaN 01 true nul // \\u12".split(), '"k":']
 
 
 @st.composite
@@ -34,7 +34,8 @@ def damaged_json(draw):
     text = draw(st.sampled_from([reply for reply in REPLIES if reply and len(reply) < 99]))
     for _ in range(draw(st.integers(0, 2))):
         at = draw(st.integers(0, len(text)))
-        text = text[:at] + draw(st.sampled_from(["", *PIECES])) + text[at + draw(st.integers(0, 1)) :]
+        piece, replaced = draw(st.sampled_from(["", *PIECES])), draw(st.integers(0, 1))
+        text = text[:at] + piece + text[at + replaced :]
     return text
 
 
@@ -75,12 +76,11 @@ REQUESTS = {
 
 
 def reviewed(spark, odd, configs, submitted_at=START):
-    requests = [
-        {"request_id": n, "submitted_at": submitted_at, "run_suffix": "00ff00ff", "config_json": text}
-        for n, text in enumerate(configs)
-    ]
+    stamp = {"submitted_at": submitted_at, "run_suffix": "00ff00ff"}
+    rows = [{"request_id": n, "config_json": text, **stamp} for n, text in enumerate(configs)]
+    requests = frame(spark, "run_requests", rows * 2)
     registry = frame(spark, "strategy_registry", odd["strategy_registry"])
-    return records(review_requests(frame(spark, "run_requests", requests * 2), registry), "request_id")
+    return records(review_requests(requests, registry), "request_id")
 
 
 def test_requests_get_the_first_status_that_applies(spark, odd):
@@ -90,7 +90,8 @@ def test_requests_get_the_first_status_that_applies(spark, odd):
 
 
 def test_an_accepted_request_overrides_only_what_it_names(spark, odd):
-    custom = '{"strategies": ["Zed", "Zed", "joss", "pavlov"], "include_self_play": false, "seed": 7}'
+    roster = ["Zed", "Zed", "joss", "pavlov"]
+    custom = json.dumps({"strategies": roster, "include_self_play": False, "seed": 7})
     plain, changed = reviewed(spark, odd, ["{}", custom])
     shown = ("seed", "n_rounds", "ollama_model", "payoff_temptation", "n_matches")
     assert plain["strategies"] == ["joss", "pavlov", "tit_for_tat"]
@@ -115,7 +116,7 @@ LINES = {
     line(latency_ms=10**40): "ok",
     "": "blank",
     " \t\r\n": "blank",
-    " ": "bad_json",
+    "\N{NO-BREAK SPACE}": "bad_json",
     line()[:-1]: "bad_json",
     line() + line(): "bad_json",
     line(latency_ms=float("nan")): "bad_json",
@@ -146,8 +147,8 @@ def test_good_sample_lines_decode_as_in_the_standard_library(spark, medium_dir):
         record = strict_object(row["line"])
         assert (record is None) == (row["status"] in ("blank", "bad_json"))
         if row["status"] == "ok":
-            fields = row.keys() - {"line_seq", "run_id", "match_id", "line", "status"}
-            assert {name: row[name] for name in fields} == {name: record.get(name) for name in fields}
+            for field in row.keys() - {"line_seq", "run_id", "match_id", "line", "status"}:
+                assert row[field] == record.get(field)
 
 
 def decided_by_hand(data_dir):
@@ -171,7 +172,8 @@ def decided_by_hand(data_dir):
             before = max((number for number in moves if number < row["round"]), default=None)
             theirs = "action_b" if row["slot"] == "a" else "action_a"
             action = "C" if before is None else moves[before][theirs]
-            row |= {"error": error, "action": action, "reasoning": f"[fallback:tit_for_tat] {error}"}
+            excuse = f"[fallback:tit_for_tat] {error}"
+            row |= {"error": error, "action": action, "reasoning": excuse}
         decisions.append(row | {"fallback": row["error"] is not None})
     return decisions, matches
 

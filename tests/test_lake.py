@@ -9,13 +9,18 @@ import pytest
 from dyadlake.lake import Lake
 from dyadlake.operators.history import Sizes, enrich_rounds
 from dyadlake.plans.raw import RawGold
-from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.inputs import read_tables
-from tests.support import assert_same_rows, call, column, frame, manifest, match, plan_of, records
-
-
-class Stopped(Exception):
-    pass
+from tests.support import (
+    assert_same_rows,
+    call,
+    column,
+    frame,
+    manifest,
+    match,
+    plan_of,
+    records,
+    stopped_before,
+)
 
 
 @pytest.fixture
@@ -23,20 +28,6 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path))
 
 
-def stopped_before(table, action, *arguments):
-    """Run an action that is cut off just before it would write the named table."""
-    write = BatchTable.write
-
-    def write_or_stop(self, batch, rows):
-        if self.path.endswith(table):
-            raise Stopped
-        write(self, batch, rows)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(BatchTable, "write", write_or_stop)
-        action(*arguments)
-
-
 def files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
@@ -92,12 +83,14 @@ def test_calls_are_json_lines_in_slot_and_round_order_with_explicit_nulls(spark,
 
 def test_unscorable_moves_are_quarantined_and_no_run_is_scored_twice(spark, lake):
     first, second = match("CD", "CC", run_id="a")
-    moves = frame(spark, "move_log", [first, {**second, "round": None}, *match("C", "C", run_id="b")])
+    (orphan,) = match("C", "C", run_id="b")
+    moves = frame(spark, "move_log", [first, {**second, "round": None}, orphan])
     for _ in range(2):
         lake.bronze.ingest_moves(runs(spark, "a", "unplayed")[0], moves)
     assert column(lake.bronze.read("rounds"), "cumulative_a") == [3]
     assert column(lake.bronze.read("manifests"), "run_id") == ["a"]
-    assert column(lake.bronze.read("quarantine/moves"), "reason", "run_id") == ["no_round", "no_manifest"]
+    set_aside = lake.bronze.read("quarantine/moves")
+    assert column(set_aside, "reason", "run_id") == ["no_round", "no_manifest"]
 
 
 def test_requests_are_registered_once_and_rejections_kept(spark, lake, small_dir, tmp_path):
@@ -145,7 +138,8 @@ def test_silver_builds_only_pending_runs_and_then_nothing(spark, lake, tmp_path)
     second = files(tmp_path)
     assert lake.silver.enrich_pending(rounds) == 0
     assert first.items() < second.items() == files(tmp_path).items()
-    sizes = [(row["rolling_window"], row["bucket_size"]) for row in records(lake.silver.runs(), "run_id")]
+    commits = records(lake.silver.runs(), "run_id")
+    sizes = [(commit["rolling_window"], commit["bucket_size"]) for commit in commits]
     assert sizes == [(50, 100), (7, 3), (7, 3)]
 
 
@@ -200,7 +194,8 @@ def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):
     assert (refresh.n_enriched_runs, len(refresh.checks), refresh.failed_checks) == (0, 24, [])
     assert column(lake.sql(question), "run_id") == ["a"]
 
-    lake.bronze.ingest(frame(spark, "run_manifests", [manifest("b", seed=None)]), runs(spark, "b")[1])
+    unseeded = frame(spark, "run_manifests", [manifest("b", seed=None)])
+    lake.bronze.ingest(unseeded, runs(spark, "b")[1])
     assert [check.column_name for check in lake.refresh().failed_checks] == ["seed"]
     assert column(lake.sql(question), "run_id", "run_id") == ["a", "b"]
     assert spark.table("run_catalog").count() == 2
@@ -224,7 +219,8 @@ def test_an_upsert_changes_only_its_runs_and_survives_a_stop(spark, lake):
     assert_same_rows(records(lake.table(name)), records(earlier))
 
     merged = lake.gold.upsert_runs(name, fresh, redone)
-    assert [(r["player"], r["total_score"], r["change"]) for r in records(merged, "run_id", "player")] == [
+    rows = records(merged, "run_id", "player")
+    assert [(row["player"], row["total_score"], row["change"]) for row in rows] == [
         ("x", 3, "kept"),
         ("y", 3, "kept"),
         ("new", 0, "inserted"),

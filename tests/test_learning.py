@@ -82,7 +82,8 @@ def test_intervals_agree_with_the_normal_approximation(spark, any_dir):
         any_dir,
         """SELECT player, final_score / r.n_rounds AS score
            FROM match_results r JOIN run_manifests USING (run_id) WHERE score IS NOT NULL
-           AND (payoff_reward, payoff_temptation, payoff_sucker, payoff_punishment) = (3, 5, 0, 1)""",
+           AND (payoff_reward, payoff_temptation, payoff_sucker, payoff_punishment) = (3, 5, 0, 1)
+        """,
     ).groupby("player")["score"]
     rows = records(learning.score_confidence_intervals(spark, any_dir))
     assert {row["player"] for row in rows} == set(scores.groups)
@@ -109,7 +110,8 @@ def test_next_moves_are_predicted_better_than_from_the_last_outcome_alone(spark,
     silver = sql_frame(medium_dir, "SELECT * FROM silver_rounds")
     silver["context"] = (silver.prev_action + silver.prev_opponent_action).fillna("first")
     held_out = silver[silver.match_id % 5 == 4]
-    baseline = held_out.context.map(silver.drop(held_out.index).groupby("context").cooperated.mean())
+    training = silver.drop(held_out.index)
+    baseline = held_out.context.map(training.groupby("context").cooperated.mean())
 
     predicted = learning.next_move_model(spark, medium_dir).toPandas()
     assert len(predicted) == len(held_out) == len(predicted.merge(held_out))
@@ -120,7 +122,8 @@ def test_next_moves_are_predicted_better_than_from_the_last_outcome_alone(spark,
 
 def test_a_predicted_move_depends_on_no_held_out_move_from_its_round_on(spark, tight_limits):
     def first_three(ending):
-        rows = match("CDCDCD", "DDDCCC") + match("CD" + ending, "DD" + ending, "x", "new", match_id=4)
+        rows = match("CDCDCD", "DDDCCC")
+        rows += match("CD" + ending, "DD" + ending, "x", "new", match_id=4)
         predicted = move_models.next_move_model(frame(spark, "match_rounds", rows))
         return column(predicted.where("round <= 3"), "p_cooperate", "player_slot", "round")
 
@@ -180,6 +183,7 @@ def test_few_distinct_profiles_each_get_a_family(spark, n_points):
 
 
 def test_payoff_sensitivity_equals_ridge_regression(spark, any_dir):
+    names = ["intercept", "per_reward", "per_temptation", "per_sucker", "per_punishment", "rmse"]
     expected = []
     cross = pd.DataFrame(duckdb_rows(any_dir, definition("cross_run_summary")))
     for player, runs in cross.dropna(subset="avg_score_per_round").groupby("player"):
@@ -187,24 +191,25 @@ def test_payoff_sensitivity_equals_ridge_regression(spark, any_dir):
         y = runs.avg_score_per_round.to_numpy()
         fit = np.linalg.lstsq(np.vstack([x, np.eye(5)[1:]]), np.append(y, np.zeros(4)))[0]
         values = [*fit, math.sqrt(np.mean((x @ fit - y) ** 2))]
-        names = ["intercept", "per_reward", "per_temptation", "per_sucker", "per_punishment", "rmse"]
         shown = {name: float(v) if abs(v) >= 1e-6 else 0.0 for name, v in zip(names, values)}
-        expected += [{"player": player, "n_runs": len(runs), **shown}] * (len(runs) >= 5)
+        if len(runs) >= 5:
+            expected.append({"player": player, "n_runs": len(runs), **shown})
     assert expected
     assert_same_rows(records(learning.payoff_sensitivity(spark, any_dir)), expected)
 
 
 def test_matchup_predictions_fill_the_grid_and_beat_the_mean(spark, medium_dir):
     grid = learning.predict_unplayed_matchups(spark, medium_dir).toPandas()
-    select = "SELECT player, opponent, avg((action = 'C')::INT) AS observed FROM clean_rounds GROUP BY ALL"
+    select = """SELECT player, opponent, avg((action = 'C')::INT) AS observed
+                FROM clean_rounds GROUP BY ALL"""
     met = sql_frame(medium_dir, select)
     assert_same_rows(grid.dropna()[met.columns].to_dict("records"), met.to_dict("records"))
     assert len(grid.groupby(["player", "opponent"])) == len({*met.player, *met.opponent}) ** 2
     assert grid.predicted.between(0, 1).all()
 
     held_out, mean = grid[grid.held_out], grid[~grid.held_out].observed.mean()
-    error, baseline = (np.linalg.norm(held_out.observed - guess) for guess in (held_out.predicted, mean))
-    assert error <= 0.9 * baseline
+    error = np.linalg.norm(held_out.observed - held_out.predicted)
+    assert error <= 0.9 * np.linalg.norm(held_out.observed - mean)
 
 
 def test_matchup_predictions_ignore_the_held_out_pairs(spark):
@@ -218,7 +223,8 @@ def test_matchup_predictions_ignore_the_held_out_pairs(spark):
 
 def test_personas_are_recognised_by_their_reasons(spark, medium_dir):
     guesses = learning.persona_from_reason(spark, medium_dir).toPandas()
-    select = "SELECT DISTINCT * FROM llm_decisions WHERE NOT fallback AND reasoning <> '' AND match_id % 5 = 4"
+    select = """SELECT DISTINCT call_seq FROM llm_decisions
+                WHERE NOT fallback AND reasoning <> '' AND match_id % 5 = 4"""
     assert sorted(guesses.call_seq) == sorted(sql_frame(medium_dir, select).call_seq)
     assert guesses.confidence.between(0, 1).all()
     assert (guesses.predicted == guesses.persona).mean() >= 0.55
@@ -248,12 +254,15 @@ def test_a_single_training_persona_is_always_the_guess(spark):
 
 def test_topics_recover_planted_themes(spark):
     chance = random.Random(3)
-    themes = {"kind": "trust heal share friend warm".split(), "sly": "grab profit prey loot trick".split()}
+    themes = {
+        "kind": ["friend", "heal", "share", "trust", "warm"],
+        "sly": ["grab", "loot", "prey", "profit", "trick"],
+    }
     given = [(0, who, " ".join(chance.sample(themes[who], 4))) for who in [*themes] * 30]
     calls = made_up_calls(spark, *given, *[(0, "sly", "123")] * 10)
     mix = records(reasons.reason_topics(calls, n_topics=2, n_top_terms=5))
-    found = {(row["persona"], row["share"]): sorted((row["top_terms"] or "").split()) for row in mix}
-    assert found == {("kind", 1): sorted(themes["kind"]), ("sly", 0.75): sorted(themes["sly"]), ("sly", 0.25): []}
+    found = {(r["persona"], r["share"]): sorted((r["top_terms"] or "").split()) for r in mix}
+    assert found == {("kind", 1): themes["kind"], ("sly", 0.75): themes["sly"], ("sly", 0.25): []}
 
 
 def test_topic_mixes_account_for_every_reason(spark, any_dir):

@@ -16,7 +16,8 @@ from tests.support import column, duckdb_rows, frame, manifest, match, records
 
 @pytest.fixture(scope="module")
 def prompts(spark, odd):
-    moves = match("CCCDDDDDC", "CDDDDDDDC", "llm_kind") + match("DC", "CC", "x", "llm_kind", match_id=1)
+    moves = match("CCCDDDDDC", "CDDDDDDDC", "llm_kind")
+    moves += match("DC", "CC", "x", "llm_kind", match_id=1)
     rendered = render_prompts(
         frame(spark, "move_log", moves),
         frame(spark, "run_manifests", [manifest(payoff_sucker=-2, n_rounds=777, llm_n_rounds=777)]),
@@ -69,7 +70,8 @@ def test_every_request_carries_both_texts_the_schema_and_its_sides_seed(prompts,
 def test_a_failed_call_copies_the_opponents_last_move(prompts, client_factory, error):
     rows = records(batch_decisions(prompts.where("match_id = 1"), client_factory), "round")
     assert [row["action"] for row in rows] == ["C", "D"]
-    assert {(r["fallback"], r["reasoning"]) for r in rows} == {(True, f"[fallback:tit_for_tat] {error}")}
+    assert all(row["fallback"] for row in rows)
+    assert {row["reasoning"] for row in rows} == {f"[fallback:tit_for_tat] {error}"}
 
 
 def test_a_replay_asks_again_only_where_no_reply_came(spark, prompts, tmp_path):
@@ -79,7 +81,8 @@ def test_a_replay_asks_again_only_where_no_reply_came(spark, prompts, tmp_path):
     for model, action in [("flaky", "C"), ("flaky", "D"), ("harsh", "D")]:
         reply = json.dumps({"action": action})
         replays.ask(prompts, model, lambda reply=reply: lambda request: reply)
-    compared = [(r["model"], r["n_calls"], r["coop_rate"]) for r in records(replays.compare(), "model")]
+    rows = records(replays.compare(), "model")
+    compared = [(row["model"], row["n_calls"], row["coop_rate"]) for row in rows]
     assert compared == [("flaky", 11, 1), ("harsh", 11, 0)]
 
 

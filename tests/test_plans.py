@@ -62,7 +62,8 @@ def test_each_reply_is_parsed_once_and_in_the_jvm(spark, small_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["expected_pairings", "ranked_matchup_grid", "predict_unplayed_matchups", "compare_runs"]
+    "name",
+    ["expected_pairings", "ranked_matchup_grid", "predict_unplayed_matchups", "compare_runs"],
 )
 def test_grids_and_series_use_no_product_and_no_single_task(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))

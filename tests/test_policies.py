@@ -55,9 +55,12 @@ def test_a_registry_machine_can_judge_any_player(spark, rounds, odd):
 
 
 def test_own_rules_in_columns_and_in_python_agree(rounds):
+    def get_even(past):
+        return F.when(past.own_defections() < past.their_defections(), 0).otherwise(1)
+
     book = RuleBook()
-    book.register("even", lambda past: F.least(F.lit(1), 1 + past.own_defections() - past.their_defections()))
-    book.register_function("even_py", lambda own, theirs: min(1, 1 + own.count("D") - theirs.count("D")))
+    book.register("even", get_even)
+    book.register_function("even_py", lambda own, theirs: own.count("D") >= theirs.count("D"))
     assert slot_a(book.audit(rounds, "even"), "p_cooperate") == [1, 1, 0, 0, 1, 1]
     assert_same_rows(records(book.audit(rounds, "even_py")), records(book.audit(rounds, "even")))
 
@@ -69,20 +72,29 @@ def test_a_python_rule_is_not_handed_an_oversized_side(spark, tight_limits):
         book.audit(frame(spark, "match_rounds", match("C" * 99, "C" * 99)), "kind")
 
 
+def traced_by_hand(rows, states):
+    position = 0
+    for row in rows:
+        state = states[position] or {}
+        chance = state.get("p_cooperate")
+        impossible_at = 0 if row["action"] == "C" else 1
+        yield {
+            **{key: row[key] for key in ("run_id", "match_id", "player_slot", "round", "action")},
+            "rule": rows[0]["player"],
+            "state": position,
+            "p_cooperate": chance,
+            "conforms": None if chance is None else chance != impossible_at,
+        }
+        target = state.get(f"next_{row['action']}{row['opponent_action']}".lower())
+        position = target if target in range(len(states)) else position
+
+
 def test_state_machines_are_traced_as_by_a_plain_loop(spark, any_dir):
-    machines = {row["strategy"]: row["states"] for row in duckdb_rows(any_dir, "FROM strategy_registry")}
+    registry = duckdb_rows(any_dir, "FROM strategy_registry")
+    machines = {row["strategy"]: row["states"] for row in registry if row["states"]}
     expected = []
     for rows in clean_sides(any_dir).values():
-        rule, position = rows[0]["player"], 0
-        for row in rows if machines.get(rule) else []:
-            state = machines[rule][position] or {}
-            chance = state.get("p_cooperate")
-            possible = None if chance is None else chance > 0 if row["action"] == "C" else chance < 1
-            move = {name: row[name] for name in ("run_id", "match_id", "player_slot", "round", "action")}
-            expected.append(
-                move | {"rule": rule, "state": position, "p_cooperate": chance, "conforms": possible}
-            )
-            target = state.get(f"next_{row['action']}{row['opponent_action']}".lower())
-            position = target if target in range(len(machines[rule])) else position
+        if rows[0]["player"] in machines:
+            expected += traced_by_hand(rows, machines[rows[0]["player"]])
     assert expected
     assert_same_rows(records(audits.custom_policy_audit(spark, any_dir)), expected)

@@ -17,7 +17,7 @@ def things(spark):
 
 def test_the_report_counts_failures(things):
     report = records(run_checks({"things": things}, CHECKS))
-    counts = {row["check_name"]: (row["n_rows"], row["n_failures"], row["passed"]) for row in report}
+    counts = {r["check_name"]: (r["n_rows"], r["n_failures"], r["passed"]) for r in report}
     assert counts == {"not_null": (6, 2, False), "is_rate": (6, 3, False), "unique": (6, 1, False)}
 
 

@@ -13,7 +13,8 @@ from tests.support import arrow_table, column, manifest, match, records
 
 
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialize(spark.range(3)).inputFiles())
+    (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert spark.conf.get(CHECKPOINT_DIR) in path
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -64,5 +65,6 @@ def test_the_command_line_takes_an_archive_to_an_answer(spark, archive, tmp_path
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     assert main(["jobs"]) == 0
     assert "tournament_summary          Each run's leaderboard." in capsys.readouterr().out
-    assert main(["run", "podium", small_dir, "--options", '{"places": 1, "condition": "true"}']) == 0
+    options = '{"places": 1, "condition": "true"}'
+    assert main(["run", "podium", small_dir, "--options", options]) == 0
     assert "avg_score_per_round" in capsys.readouterr().out

@@ -3,11 +3,17 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from dyadlake.plans.catalog import JOBS, definition
-from dyadlake.sources.batches import BatchTable
-from tests.support import assert_same_rows, duckdb_rows, manifest, match, records, write_tables
+from tests.support import (
+    assert_same_rows,
+    duckdb_rows,
+    manifest,
+    match,
+    records,
+    stopped_before,
+    write_tables,
+)
 
 FEEDS = {
     "stream_silver": ["run_manifests"],
@@ -27,10 +33,11 @@ def deliveries(rows, seed):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_restarts_over_shuffled_deliveries_give_the_batch_result(spark, odd, odd_dir, tmp_path, name):
+def test_restarts_over_shuffled_deliveries_end_up_exact(spark, odd, odd_dir, tmp_path, name):
     data_dir = write_tables(tmp_path, {table: odd[table] for table in odd.keys() - FEEDS[name]})
     for part in range(3):
-        write_tables(tmp_path, {feed: deliveries(odd[feed], feed)[part] for feed in FEEDS[name]}, part)
+        arrived = {feed: deliveries(odd[feed], feed)[part] for feed in FEEDS[name]}
+        write_tables(tmp_path, arrived, part)
         table = JOBS[name](spark, data_dir, root=str(tmp_path / "lake"))
     assert_same_rows(records(table), duckdb_rows(odd_dir, definition(name)))
 
@@ -38,20 +45,15 @@ def test_restarts_over_shuffled_deliveries_give_the_batch_result(spark, odd, odd
 @pytest.mark.parametrize("table", ["journal/commits", "match_points/commits", "standings/commits"])
 def test_a_stop_within_a_micro_batch_loses_and_repeats_nothing(spark, tmp_path, table):
     def standings():
-        rows = records(JOBS["stream_live_leaderboard"](spark, str(tmp_path), str(tmp_path / "lake")))
-        return {row["player"]: row["points"] for row in rows}
+        stored = JOBS["stream_live_leaderboard"](spark, str(tmp_path), str(tmp_path / "lake"))
+        return {row["player"]: row["points"] for row in records(stored)}
 
     original, rewrite = match("DC", "CC", "first"), match("C", "C", "second")
     write_tables(tmp_path, {"run_manifests": [manifest()], "move_log": rewrite})
     assert standings() == {"second": 3, "y": 3}
 
     write_tables(tmp_path, {"move_log": original}, part=1)
-    write = BatchTable.write
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(
-            BatchTable, "write", lambda t, *batch: 1 / 0 if t.path.endswith(table) else write(t, *batch)
-        )
-        standings()
+    stopped_before(table, standings)
     assert standings() == {"first": 8, "y": 3}
 
 
