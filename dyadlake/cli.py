@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.lake import Lake
-from dyadlake.operators.history import DEFAULT_SIZES, Sizes
+from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.plans.catalog import JOBS
 from dyadlake.session import get_session
 from dyadlake.sources.inputs import read_tables

@@ -82,6 +82,6 @@ def payoff_regime() -> Column:
              ELSE 'greed_trap' END""")
 
 
-def round_bucket(size: int) -> Column:
-    """First round of the row's bucket: 1, 101, 201 for size 100, and -99 for round 0."""
-    return F.expr(f"try_cast(round - pmod(round - 1L, {size:d}) AS INT)")
+def round_bucket(column: str, size: int) -> Column:
+    """First round of the bucket of a round: 1, 101, 201 for size 100, and -99 for round 0."""
+    return F.expr(f"try_cast({column} - pmod({column} - 1L, {size:d}) AS INT)")

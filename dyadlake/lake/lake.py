@@ -11,8 +11,9 @@ from dyadlake.lake.gold import Gold
 from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
 from dyadlake.operators.aggregates import gold_tables
-from dyadlake.operators.history import DEFAULT_SIZES, Sizes
+from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.quality import run_checks
+from dyadlake.operators.totals import silver_totals
 from dyadlake.schemas import GOLD
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ class Lake:
 
     def publish_gold(self) -> None:
         """Rebuild the six Gold tables from the stored Silver and manifests."""
-        self.gold.publish(gold_tables(self.silver.read(), self.bronze.read("manifests")))
+        totals = silver_totals(self.silver.read())
+        self.gold.publish(gold_tables(totals, self.bronze.read("manifests")))
 
     def check_gold(self) -> DataFrame:
         """Run the declared data checks on the stored Gold tables."""

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.operators.history import DEFAULT_SIZES, Sizes, enrich_rounds
+from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes, enrich_rounds
 from dyadlake.operators.reconciliation import pending_runs
 from dyadlake.operators.skew import of_runs, where_run
 from dyadlake.schemas import RUN, SIDE, SILVER_ROUNDS

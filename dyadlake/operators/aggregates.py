@@ -1,10 +1,4 @@
-"""The Gold tables.
-
-Silver is read once, by `side_totals`. That table is smaller by about the bucket size, and every
-Gold table that needs rounds is an aggregate of it.
-"""
-
-from collections.abc import Sequence
+"""The Gold tables. Those that need rounds are aggregates of the table in `totals`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,31 +9,6 @@ from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import GOLD, MATCH, SIDE, column_types
 from dyadlake.sources.scratch import materialize
 
-NAMED_SIDE = (*SIDE, "player", "opponent")
-
-_SCORED_ROUND = "IF(cumulative_score IS NULL, NULL, round)"
-_MEASURES = (
-    "min(round) AS first_round",
-    "count(*) AS n_rounds",
-    "count_if(action = 'C') AS n_cooperated",
-    "count_if(action = 'C' AND opponent_action = 'C') AS n_mutual_cooperation",
-    "sum(payoff) AS points",
-    "max(cumulative_score) AS greatest_score",
-    f"max({_SCORED_ROUND}) AS last_scored_round",
-    f"max_by(cumulative_score, {_SCORED_ROUND}) AS last_score",
-)
-_REACTIONS = ("count_if(forgave) AS n_forgave", "count_if(retaliated) AS n_retaliated")
-
-
-def side_totals(silver: DataFrame, by: Sequence[str] = (*NAMED_SIDE, "round_bucket")) -> DataFrame:
-    """Counts, sums and scores of Silver rows. For one Gold table, its own keys will do as `by`."""
-    return silver.groupBy(*by).agg(*map(F.expr, _MEASURES + _REACTIONS))
-
-
-def clean_totals(clean: DataFrame, by: Sequence[str] = NAMED_SIDE) -> DataFrame:
-    """`side_totals` of rows that are only cleaned: enough for every table but forgiveness."""
-    return clean.groupBy(*by).agg(*map(F.expr, _MEASURES))
-
 
 def match_finals(totals: DataFrame) -> DataFrame:
     """One row per side of the matches that have both, under the names of the side's first round."""
@@ -142,9 +111,9 @@ def cross_run_summary(summary: DataFrame, catalog: DataFrame) -> DataFrame:
     return summary.join(settings, "run_id").select(*column_types(GOLD["cross_run_summary"]))
 
 
-def gold_tables(silver: DataFrame, manifests: DataFrame) -> dict[str, DataFrame]:
-    """All six Gold tables by name, from one pass over Silver."""
-    totals = materialize(side_totals(silver))
+def gold_tables(totals: DataFrame, manifests: DataFrame) -> dict[str, DataFrame]:
+    """All six Gold tables by name. `totals` are computed once for all of them."""
+    totals = materialize(totals)
     results = match_results(totals)
     summary = tournament_summary(results)
     catalog = run_catalog(manifests)

@@ -5,17 +5,28 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import OUTCOMES, outcome_code, planned_rounds
 from dyadlake.functions.measures import pooled, share
-from dyadlake.operators.cleaning import clean_rounds, map_sides
-from dyadlake.operators.history import Past, with_past
+from dyadlake.operators.cleaning import map_sides
+from dyadlake.operators.history import Past, clean_actions, with_past
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import join_runs
 from dyadlake.schemas import MATCH, SIDE
 from dyadlake.settings import require_positive
 
 
-def _first(column: str) -> Column:
-    """Aggregate: the column's value on a side's first row."""
-    return F.min_by(column, "round").alias(column)
+def _per_side(moves: DataFrame, **measures: tuple[str, str]) -> DataFrame:
+    """One row per side under its first row's names. A measure is 'sum' or 'max' of an expression.
+
+    Picking a name would make Spark sort the moves, so they are first totalled per pair of names.
+    """
+    named = moves.groupBy(*SIDE, "player", "opponent").agg(
+        F.min("round").alias("round"),
+        *(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in measures.items()),
+    )
+    return named.groupBy(*SIDE).agg(
+        F.expr("min_by(player, round) AS player"),
+        F.expr("min_by(opponent, round) AS opponent"),
+        *(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in measures.items()),
+    )
 
 
 def _with_moves(clean: DataFrame) -> DataFrame:
@@ -32,41 +43,38 @@ def strategy_traits(rounds: DataFrame) -> DataFrame:
 
     def situations(past: Past) -> dict[str, Column]:
         return {
+            "opening": past.n_moves == 0,
             "unprovoked": past.their_defections() == 0,
             "provoked": past.theirs() == "D",
             "offered_peace": (past.theirs() == "C") & (past.theirs(2) == "D"),
         }
 
-    moves = with_past(rounds, situations)
-    sides = moves.groupBy(*SIDE).agg(
-        _first("player"),
-        _first("action"),
-        F.expr("count_if(unprovoked AND action = 'D') = 0 AS nice"),
-        F.expr("count_if(provoked) AS n_provoked"),
-        F.expr("count_if(provoked AND action = 'D') AS n_retaliated"),
-        F.expr("count_if(offered_peace) AS n_offers"),
-        F.expr("count_if(offered_peace AND action = 'C') AS n_accepted"),
+    sides = _per_side(
+        with_past(rounds, situations),
+        opened_kindly=("max", "opening AND action = 'C'"),
+        struck_first=("max", "unprovoked AND action = 'D'"),
+        n_provoked=("sum", "IF(provoked, 1, 0)"),
+        n_retaliated=("sum", "IF(provoked AND action = 'D', 1, 0)"),
+        n_offers=("sum", "IF(offered_peace, 1, 0)"),
+        n_accepted=("sum", "IF(offered_peace AND action = 'C', 1, 0)"),
     )
     return sides.groupBy("player").agg(
         F.count("*").alias("n_sides"),
-        share(F.col("action") == "C").alias("opening_coop_rate"),
-        share(F.col("nice")).alias("nice_rate"),
+        share(F.col("opened_kindly")).alias("opening_coop_rate"),
+        share(~F.col("struck_first")).alias("nice_rate"),
         pooled("n_retaliated", "n_provoked").alias("retaliation_rate"),
         pooled("n_accepted", "n_offers").alias("peace_rate"),
     )
 
 
-def memory_one_profile(silver: DataFrame) -> DataFrame:
+def memory_one_profile(rounds: DataFrame) -> DataFrame:
     """Per run and player, how often each previous outcome arose and the share of C after it."""
-    contexts = {
-        f"{own}{theirs}".lower(): F.expr(
-            f"prev_action = '{own}' AND prev_opponent_action = '{theirs}'"
-        )
-        for own, theirs in OUTCOMES
-    }
-    return silver.groupBy("run_id", "player").agg(
+    moves = with_past(rounds, lambda past: {"previous": past.outcomes(1)})
+    contexts = {name.lower(): F.col("previous") == code for code, name in enumerate(OUTCOMES)}
+    cooperated = F.col("action") == "C"
+    return moves.groupBy("run_id", "player").agg(
         *(F.count_if(arose).alias(f"n_{name}") for name, arose in contexts.items()),
-        *(share(F.col("cooperated"), arose).alias(f"p_{name}") for name, arose in contexts.items()),
+        *(share(cooperated, arose).alias(f"p_{name}") for name, arose in contexts.items()),
     )
 
 
@@ -128,27 +136,25 @@ def defection_lock_in(rounds: DataFrame, min_rounds: int = 10) -> DataFrame:
             "provoked": past.theirs() == "D",
         }
 
-    turn = F.when(F.col("turns"), F.struct("round", "n_before", "n_offers_before", "provoked"))
-    sides = (
-        with_past(rounds, progress)
-        .groupBy(*SIDE)
-        .agg(
-            _first("player"),
-            _first("opponent"),
-            F.max(turn).alias("last_turn"),
-            F.max_by("action", "round").alias("last_action"),
-            F.count("*").alias("n_rounds"),
-            F.expr("count_if(opponent_action = 'C') AS n_offers"),
-        )
+    # Rounds and counts only grow along a side, so their maxima belong to its last turn to D.
+    sides = _per_side(
+        with_past(rounds, progress),
+        lock_round=("max", "IF(turns, round, NULL)"),
+        last_provoked_turn=("max", "IF(turns AND provoked, round, NULL)"),
+        last_cooperation=("max", "IF(action = 'C', round, NULL)"),
+        n_before=("max", "IF(turns, n_before, NULL)"),
+        n_offers_before=("max", "IF(turns, n_offers_before, NULL)"),
+        n_rounds=("sum", "1"),
+        n_offers=("sum", "int(opponent_action = 'C')"),
     )
-    tails = sides.where("last_action = 'D'").selectExpr(
+    tails = sides.where("lock_round > last_cooperation").selectExpr(
         *SIDE,
         "player",
         "opponent",
-        "last_turn.round AS lock_round",
-        "n_rounds - last_turn.n_before AS n_locked",
-        "last_turn.provoked",
-        "n_offers - last_turn.n_offers_before AS n_offers_refused",
+        "lock_round",
+        "n_rounds - n_before AS n_locked",
+        "lock_round <=> last_provoked_turn AS provoked",
+        "n_offers - n_offers_before AS n_offers_refused",
     )
     return tails.where(F.col("n_locked") >= min_rounds)
 
@@ -184,7 +190,7 @@ def endgame_effect(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
     lengths = manifests.select("run_id", "n_rounds", "llm_n_rounds")
     planned = planned_rounds("player", "opponent")
     tenths_left = F.floor(F.try_divide(planned - F.col("round"), F.floor(planned / 10)))
-    timed = join_runs(clean_rounds(rounds), lengths, log=rounds)
+    timed = join_runs(clean_actions(rounds), lengths, log=rounds)
     moves = timed.where((planned >= 10) & tenths_left.isin(0, 1))
     cooperated, final = F.col("action") == "C", tenths_left == 0
     players = moves.groupBy("player").agg(
@@ -212,7 +218,8 @@ def drift_change_points(rounds: DataFrame, min_rounds: int = 20) -> DataFrame:
         .withColumns({"k": F.col("k_so_far") - 1, "c": F.col("c_so_far") - cooperated})
     )
     sharpest = F.expr("max_by(struct(round, k, c, n, c_all), struct(abs(n * c - k * c_all), -k))")
-    sides = splits.groupBy(*SIDE).agg(_first("player"), sharpest.alias("split"))
+    first_player = F.min_by("player", "round").alias("player")
+    sides = splits.groupBy(*SIDE).agg(first_player, sharpest.alias("split"))
     return sides.selectExpr(
         *SIDE,
         "player",

@@ -1,7 +1,7 @@
 """From raw rounds and moves to one trusted row per player and round.
 
-A side is one slot of one match. Everything that looks along a side goes through `map_sides`, so
-that dropping copies and the windows after it share one shuffle.
+A side is one slot of one match. `map_sides` lets dropping copies and the windows after it share one
+shuffle. Jobs that do not need whole rows get the same rounds more cheaply from `spans`.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,10 +18,10 @@ from dyadlake.sources.scratch import materialize
 Step = Callable[[DataFrame, Sequences], DataFrame]
 
 
-def player_views(rounds: DataFrame) -> DataFrame:
+def player_views(rounds: DataFrame, theirs: str = "action") -> DataFrame:
     """See each round from both slots: every `x_a`, `x_b` pair of columns becomes the slot's `x`.
 
-    `opponent` and `opponent_action` come from the other slot; unpaired columns are kept.
+    `opponent` and `opponent_<theirs>` come from the other slot; unpaired columns are kept.
     """
     paired = [name.removesuffix("_a") for name in rounds.columns if name.endswith("_a")]
     shared = [name for name in rounds.columns if not name.endswith(("_a", "_b"))]
@@ -30,7 +30,7 @@ def player_views(rounds: DataFrame) -> DataFrame:
         "player_slot",
         *(f"IF(player_slot = 'a', {name}_a, {name}_b) AS {name}" for name in paired),
         "IF(player_slot = 'a', player_b, player_a) AS opponent",
-        "IF(player_slot = 'a', action_b, action_a) AS opponent_action",
+        f"IF(player_slot = 'a', {theirs}_b, {theirs}_a) AS opponent_{theirs}",
     )
     return views.withColumnRenamed("cumulative", "cumulative_score")
 

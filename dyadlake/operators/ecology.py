@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dyadlake.functions.measures import pooled
 from dyadlake.operators.skew import route_by_size
 from dyadlake.schemas import RUN
 from dyadlake.settings import max_broadcast_rows, max_group_rows, require_positive
@@ -20,13 +21,9 @@ from dyadlake.sources.scratch import materialize
 _ENDS = ("player", "opponent")
 
 
-def pair_totals(clean: DataFrame) -> DataFrame:
-    """Per run, player and opponent: the rounds, the mean payoff and the mutual cooperation."""
-    return clean.groupBy("run_id", "player", "opponent").agg(
-        F.count("*").alias("n_rounds"),
-        F.expr("sum(payoff) / count(*) AS mean_payoff"),
-        F.expr("count_if(action = 'C' AND opponent_action = 'C') AS n_mutual_cooperation"),
-    )
+def pair_payoffs(totals: DataFrame) -> DataFrame:
+    """The mean payoff per round of each player against each opponent in a run."""
+    return totals.groupBy("run_id", *_ENDS).agg(pooled("points", "n_rounds").alias("mean_payoff"))
 
 
 def best_responses(pairs: DataFrame) -> DataFrame:
@@ -122,12 +119,12 @@ def _evolve_by_joins(pairs: DataFrame, reported: range) -> DataFrame:
     return reduce(DataFrame.union, snapshots)
 
 
-def cooperation_clubs(pairs: DataFrame, min_percent: int = 90) -> DataFrame:
+def cooperation_clubs(totals: DataFrame, min_percent: int = 90) -> DataFrame:
     """The connected groups of players that cooperate mutually in `min_percent` of their rounds.
 
     A club is named after its least member; a player without links is a club of one.
     """
-    pairings = pairs.groupBy(
+    pairings = totals.groupBy(
         "run_id", F.least(*_ENDS).alias("player"), F.greatest(*_ENDS).alias("opponent")
     )
     close = F.expr(f"100 * sum(n_mutual_cooperation) >= {min_percent:d} * sum(n_rounds) AS close")

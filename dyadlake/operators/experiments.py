@@ -16,7 +16,7 @@ from dyadlake.functions.game import (
     has_payoffs,
     payoff_regime,
 )
-from dyadlake.functions.measures import means, pooled, share
+from dyadlake.functions.measures import means, pooled
 
 SETTINGS = (
     "seed",
@@ -138,17 +138,17 @@ def roster_composition(
     )
 
 
-def cooperation_surplus(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+def cooperation_surplus(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """How much of the gain from cooperating each run's players realised together.
 
     `surplus` is 0 if they earned what mutual defection pays, the equilibrium of a single round,
     and 1 if they earned what mutual cooperation pays. It is null unless cooperation pays more.
     """
-    runs = clean.groupBy("run_id").agg(
-        F.count("*").alias("n_moves"),
-        share(F.expr("action = 'C' AND opponent_action = 'C'")).alias("mutual_coop_rate"),
-        share(F.expr("action = 'D' AND opponent_action = 'D'")).alias("mutual_defection_rate"),
-        F.avg("payoff").alias("avg_payoff"),
+    runs = totals.groupBy("run_id").agg(
+        F.sum("n_rounds").alias("n_moves"),
+        pooled("n_mutual_cooperation", "n_rounds").alias("mutual_coop_rate"),
+        pooled("n_mutual_defection", "n_rounds").alias("mutual_defection_rate"),
+        pooled("points", "n_rounds").alias("avg_payoff"),
     )
     surplus = F.expr("""IF(payoff_reward > payoff_punishment,
         (avg_payoff - payoff_punishment) / (payoff_reward - payoff_punishment), NULL)""")

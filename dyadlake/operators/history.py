@@ -1,32 +1,20 @@
-"""What a side knew before each of its moves, and the enriched rounds built from that."""
+"""What a side knew before each of its moves."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import outcome_code, round_bucket
-from dyadlake.operators.cleaning import map_sides
 from dyadlake.operators.sequences import Scan, Sequences
-from dyadlake.schemas import SIDE, SILVER_ROUNDS, column_types
-from dyadlake.settings import require_positive
+from dyadlake.operators.spans import map_spans
+from dyadlake.schemas import SIDE
 
 RECENT_MOVES = 10
 
+# How many single moves can be looked back on. Counts of defections cover the whole side.
+MEMORY = 32
 
-@dataclass(frozen=True)
-class Sizes:
-    """How many rows the rolling rate covers, and how many rounds a bucket."""
-
-    rolling_window: int = 50
-    bucket_size: int = 100
-
-    def __post_init__(self) -> None:
-        require_positive(**asdict(self))
-
-
-DEFAULT_SIZES = Sizes()
+_MASKS = {"own": "defected", "their": "opponent_defected"}
 
 
 class Past:
@@ -37,135 +25,124 @@ class Past:
     """
 
     def __init__(self) -> None:
-        self.lags: dict[str, tuple[str, int]] = {}
+        self.reach = 0
 
     @property
     def n_moves(self) -> Column:
         """How many moves each player has made."""
-        return F.expr("_n_moves - 1")
+        return F.col("_n_moves")
 
     def own(self, back: int = 1) -> Column:
         """The player's action `back` moves ago."""
-        return self._earlier("action", back)
+        return F.expr(self._action("own", back))
 
     def theirs(self, back: int = 1) -> Column:
         """The opponent's action `back` moves ago."""
-        return self._earlier("opponent_action", back)
+        return F.expr(self._action("their", back))
 
     def own_defections(self, last: int | None = None) -> Column:
         """How often the player defected, over all earlier moves or the `last` few."""
-        count = F.expr("_n_own_defections - int(action = 'D')")
-        if last is None:
-            return count
-        return count - F.zeroifnull(self._earlier("_n_own_defections", last + 1))
+        return self._defections("own", last)
 
     def their_defections(self, last: int | None = None) -> Column:
         """How often the opponent defected, over all earlier moves or the `last` few."""
-        count = F.expr("_n_their_defections - int(opponent_action = 'D')")
-        if last is None:
-            return count
-        return count - F.zeroifnull(self._earlier("_n_their_defections", last + 1))
+        return self._defections("their", last)
 
     def their_recent(self, length: int) -> Column:
         """The opponent's last `length` actions or fewer, oldest first, as one string."""
-        return F.concat_ws("", *(self.theirs(back) for back in range(length, 0, -1)))
+        self._look_back(length)
+        actions = (self._action("their", back) for back in range(length, 0, -1))
+        return F.expr(f"concat_ws('', {', '.join(actions)})")
 
     def outcomes(self, length: int) -> Column:
         """The last `length` outcome codes as base-4 digits, oldest first; null if fewer exist."""
-        digits = F.lit(0).cast("bigint")
+        digits = "0L"
         for back in range(length, 0, -1):
-            digits = digits * 4 + self._earlier("_outcome", back)
-        return digits
+            own, their = self._latest("own", back), self._latest("their", back)
+            digits = f"4 * ({digits}) + 2 * ({own} & 1) + ({their} & 1)"
+        return F.expr(f"IF(_n_moves < {length:d}, NULL, {digits})")
+
+    def _action(self, whose: str, back: int) -> str:
+        action = f"IF(({self._latest(whose, back)} & 1) = 1, 'D', 'C')"
+        return f"IF(_n_moves < {back:d}, NULL, {action})"
 
-    def _earlier(self, column: str, back: int) -> Column:
-        require_positive(back=back)
-        name = f"_{column}_{back}_back"
-        self.lags[name] = (column, back)
-        return F.col(name)
+    def _defections(self, whose: str, last: int | None) -> Column:
+        if last is None:
+            return F.col(f"_{whose}_defections")
+        return F.expr(f"bigint(bit_count({self._latest(whose, last)}))")
 
+    def _latest(self, whose: str, count: int) -> str:
+        """The last `count` moves as bits, the oldest lowest, set for a D."""
+        self._look_back(count)
+        return f"shiftright(_{whose}_memory, {MEMORY - count:d})"
 
-Features = Callable[[Past], Mapping[str, Column]]
+    def _look_back(self, count: int) -> None:
+        if not 1 <= count <= MEMORY:
+            raise ValueError(f"Can look back 1 to {MEMORY} moves, not {count}")
+        self.reach = max(self.reach, count)
 
 
-def add_features(views: DataFrame, sides: Sequences, features: Features) -> DataFrame:
-    """Add the columns that `features` builds from each row's past to clean player views."""
+def with_past(rounds: DataFrame, features: Callable[[Past], Mapping[str, Column]]) -> DataFrame:
+    """The clean moves of raw rounds, without scores or reasons, plus `features` of their past."""
     past = Past()
     columns = dict(features(past))
-    counters = {
-        "_n_moves": F.lit(1),
-        "_n_own_defections": F.expr("int(action = 'D')"),
-        "_n_their_defections": F.expr("int(opponent_action = 'D')"),
-    }
-    coded = views.withColumn("_outcome", outcome_code())
-    scanned = sides.scan(coded, Scan(sums=counters, lags=past.lags))
-    return scanned.withColumns(columns).selectExpr(*views.columns, *columns)
-
-
-def with_past(rounds: DataFrame, features: Features, stored_by: Sequence[str] = ()) -> DataFrame:
-    """Clean raw rounds and add `features`. The optimizer drops those that end up unused."""
-    return map_sides(rounds, lambda clean, sides: add_features(clean, sides, features), stored_by)
-
-
-def outcome_flags() -> dict[str, Column]:
-    """What happened in this round. `betrayed` holds whatever the player itself did."""
-    return {
-        "cooperated": F.expr("action = 'C'"),
-        "betrayed": F.expr("opponent_action = 'D'"),
-        "mutual_cooperation": F.expr("action = 'C' AND opponent_action = 'C'"),
-        "mutual_defection": F.expr("action = 'D' AND opponent_action = 'D'"),
-    }
-
+    moves = map_spans(rounds, lambda spans, sides: _moves(_remembering(spans, sides, past.reach)))
+    shown = (*SIDE, "round", "player", "opponent", "action", "opponent_action", *columns)
+    return moves.withColumns(columns).selectExpr(*shown)
 
-def previous_actions(past: Past) -> dict[str, Column]:
-    """Both actions of the side's previous row."""
-    return {"prev_action": past.own(), "prev_opponent_action": past.theirs()}
 
+def clean_actions(rounds: DataFrame) -> DataFrame:
+    """`cleaning.clean_rounds` without scores or reasons, which is several times cheaper."""
+    return with_past(rounds, lambda past: {})
 
-def reaction_flags(past: Past) -> dict[str, Column]:
-    """How the player answered a defection on the previous row; both false if there was none."""
-    provoked = past.theirs().eqNullSafe("D")
-    cooperated = F.col("action") == "C"
-    return {"forgave": provoked & cooperated, "retaliated": provoked & ~cooperated}
 
+def _remembering(spans: DataFrame, sides: Sequences, reach: int) -> DataFrame:
+    """Give each span the counts before it, and masks extended downwards by `MEMORY` earlier moves.
 
-def cooperation_rates(past: Past, rolling_window: int) -> dict[str, Column]:
-    """The player's running and rolling cooperation, the current move included.
-
-    The rolling rate is a difference of running counts, so its cost does not grow with the window.
+    A span has at least one move, so `reach` spans are enough to fill in `reach` moves.
     """
-    defected = F.expr("int(action = 'D')")
-    n_moves = past.n_moves + 1
-    defections = past.own_defections() + defected
-    n_recent = F.least(n_moves, F.lit(rolling_window))
-    recent_defections = past.own_defections(last=rolling_window - 1) + defected
-    return {
-        "coop_rate_so_far": (n_moves - defections) / n_moves,
-        "rolling_coop_rate": (n_recent - recent_defections) / n_recent,
-        "defections_so_far": defections,
+    counts = {f"{mask}_so_far": F.bit_count(mask) for mask in _MASKS.values()}
+    lags = {
+        f"{name}_{back}": (name, back)
+        for name in ("n_rounds", *_MASKS.values())
+        for back in range(1, reach + 1)
     }
-
-
-def enrich_rounds(
-    rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES, stored_by: Sequence[str] = ()
-) -> DataFrame:
-    """The Silver rows of raw rounds: clean, with outcomes, memory, rates, reactions and buckets."""
-
-    def features(past: Past) -> dict[str, Column]:
-        return {
-            **outcome_flags(),
-            "round_bucket": round_bucket(sizes.bucket_size),
-            **previous_actions(past),
-            **cooperation_rates(past, sizes.rolling_window),
-            **reaction_flags(past),
-        }
-
-    enriched = with_past(rounds, features, stored_by)
-    return enriched.selectExpr(*stored_by, *column_types(SILVER_ROUNDS))
+    scanned = sides.scan(spans, Scan(sums={"n_so_far": F.col("n_rounds"), **counts}, lags=lags))
+
+    carried = ["n_so_far - n_rounds AS n_before"]
+    for mask in _MASKS.values():
+        earlier = "0L"
+        for back in range(reach, 0, -1):
+            joined = f"shiftleft({mask}_{back}, {MEMORY}) | {earlier}"
+            earlier = f"coalesce(shiftright({joined}, n_rounds_{back}), 0)"
+        carried += [
+            f"shiftleft({mask}, {MEMORY}) | {earlier} AS {mask}_extended",
+            f"{mask}_so_far - bit_count({mask}) AS {mask}_before",
+        ]
+    return scanned.selectExpr(*spans.columns, *carried)
+
+
+def _moves(spans: DataFrame) -> DataFrame:
+    """One row per round of each span, with the columns that `Past` reads."""
+    known = ["n_before + i AS _n_moves"]
+    for whose, mask in _MASKS.items():
+        known += [
+            f"shiftright({mask}_extended, i) & {2**MEMORY - 1} AS _{whose}_memory",
+            f"{mask}_before + bit_count({mask} & (shiftleft(1L, i) - 1)) AS _{whose}_defections",
+        ]
+    return spans.selectExpr("*", "explode(sequence(0, n_rounds - 1)) AS i").selectExpr(
+        *SIDE,
+        "first_round + i AS round",
+        "player",
+        "opponent",
+        "IF(getbit(defected, i) = 1, 'D', 'C') AS action",
+        "IF(getbit(opponent_defected, i) = 1, 'D', 'C') AS opponent_action",
+        *known,
+    )
 
 
 def known_before_move(past: Past, recent_moves: int = RECENT_MOVES) -> dict[str, Column]:
     """The compact summary of a match so far that a model player is shown."""
-    require_positive(recent_moves=recent_moves)
     return {
         "n_prior": past.n_moves,
         "opponent_recent": past.their_recent(recent_moves),
@@ -177,14 +154,5 @@ def known_before_move(past: Past, recent_moves: int = RECENT_MOVES) -> dict[str,
 
 def history_features(rounds: DataFrame, recent_moves: int = RECENT_MOVES) -> DataFrame:
     """Each clean move beside what its player knew before making it."""
-    return with_past(rounds, lambda past: known_before_move(past, recent_moves)).select(
-        *SIDE,
-        "round",
-        "player",
-        "action",
-        "n_prior",
-        "opponent_recent",
-        "own_coop_rate",
-        "opponent_coop_rate",
-        "prev_action",
-    )
+    known = with_past(rounds, lambda past: known_before_move(past, recent_moves))
+    return known.drop("opponent", "opponent_action")

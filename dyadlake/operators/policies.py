@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.measures import pooled
-from dyadlake.operators.cleaning import clean_rounds, map_sides, matches_with
-from dyadlake.operators.history import Past, with_past
+from dyadlake.operators.cleaning import map_sides, matches_with
+from dyadlake.operators.history import Past, clean_actions, with_past
 from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.operators.state_machines import machines_in, trace_states
@@ -87,7 +87,7 @@ def custom_policy_audit(rounds: DataFrame, registry: DataFrame) -> DataFrame:
     relevant = matches_with(
         rounds, lambda named: named.join(machines, F.col("player") == F.col("rule"), "left_semi")
     )
-    traced = trace_states(clean_rounds(relevant), machines)
+    traced = trace_states(clean_actions(relevant), machines)
     return traced.select(*SIDE, "round", "rule", "action", "state", "p_cooperate", conforms())
 
 
@@ -131,7 +131,7 @@ def _chances_by_rule(rule: Rule, rounds: DataFrame) -> DataFrame:
 
 
 def _chances_by_machine(machines: DataFrame, name: str, rounds: DataFrame) -> DataFrame:
-    return trace_states(clean_rounds(rounds), machines, name)
+    return trace_states(clean_actions(rounds), machines, name)
 
 
 def _chances_by_function(decide: HistoryFunction, rounds: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import ACTIONS, PAYOFF_COLUMNS
-from dyadlake.operators.cleaning import map_matches, matches_with, player_views
-from dyadlake.operators.history import RECENT_MOVES, Past, add_features, known_before_move
+from dyadlake.operators.cleaning import matches_with
+from dyadlake.operators.history import RECENT_MOVES, Past, known_before_move, with_past
 from dyadlake.operators.replies import with_decision, with_verdict
-from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import join_lookup, join_runs
-from dyadlake.schemas import MATCH, SIDE
+from dyadlake.schemas import MATCH
 from dyadlake.settings import require_positive
 from dyadlake.sources.model_server import ModelClient, ModelRequest
 from dyadlake.sources.scratch import materialize
@@ -59,12 +58,11 @@ def render_prompts(
     def features(past: Past) -> dict[str, Column]:
         return {**known_before_move(past, recent_moves), "prev_opponent_action": past.theirs()}
 
-    def with_history(kept: DataFrame, matches: Sequences) -> DataFrame:
-        return add_features(player_views(kept), Sequences(SIDE, ["round"], matches.split), features)
-
     relevant = matches_with(moves, lambda named: named.join(personas, "player", "left_semi"))
+    # Moves have no payoffs that could be missing, so every valid one counts.
+    as_rounds = relevant.selectExpr("*", "move_seq AS row_seq", "0 AS payoff_a", "0 AS payoff_b")
+    views = join_lookup(with_past(as_rounds, features), personas, ["player"])
     settings = manifests.select("run_id", "seed", "ollama_model", *PAYOFF_COLUMNS)
-    views = join_lookup(map_matches(relevant, with_history), personas, ["player"])
     history = F.format_string(
         PROMPT,
         "round",

@@ -1,6 +1,6 @@
 """Sets of round numbers as bit masks.
 
-Rounds 1 to 32 are the bits of word 0, rounds 33 to 64 those of word 1, and so on in both
+Rounds 1 to 25 are the bits of word 0, rounds 26 to 50 those of word 1, and so on in both
 directions. `bit_or` ignores copies and combines on the map side, so questions about which rounds
 exist need neither a sort nor a shuffle of the rounds themselves.
 """
@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_SIZE = 32
+WORD_SIZE = 25
 FULL_WORD = (1 << WORD_SIZE) - 1
 
+# The bit of the row's round within its word.
+PLACE = f"int(pmod(round - 1L, {WORD_SIZE}))"
+
 
 def word() -> Column:
     """The grouping column `word` of the row's round."""
@@ -21,7 +24,7 @@ def word() -> Column:
 
 def mask_of(condition: str = "true") -> Column:
     """Aggregate: the mask of a word's rounds on which the SQL `condition` holds."""
-    return F.expr(f"bit_or(IF({condition}, shiftleft(1L, int(pmod(round - 1L, {WORD_SIZE}))), 0))")
+    return F.expr(f"bit_or(IF({condition}, shiftleft(1L, {PLACE}), 0))")
 
 
 def mask_up_to(last_round: str) -> Column:

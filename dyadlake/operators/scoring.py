@@ -75,7 +75,15 @@ def leaderboard_from_moves(moves: DataFrame, manifests: DataFrame) -> DataFrame:
         scored = with_points(with_payoffs(kept, manifests, log=moves))
         return player_views(running_scores(scored, matches))
 
-    totals = aggregates.clean_totals(map_matches(moves, scored_views))
+    sides = map_matches(moves, scored_views).groupBy(*SIDE, "player", "opponent")
+    totals = sides.agg(
+        F.min("round").alias("first_round"),
+        F.count("*").alias("n_rounds"),
+        F.expr("count_if(action = 'C') AS n_cooperated"),
+        F.max("cumulative_score").alias("greatest_score"),
+        F.max("round").alias("last_scored_round"),
+        F.max_by("cumulative_score", "round").alias("last_score"),
+    )
     return aggregates.tournament_summary(aggregates.match_results(totals))
 
 
@@ -108,10 +116,15 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def rescore(
-    clean: DataFrame, scenarios: Mapping[str, Payoffs] = SCENARIOS, baseline: str = "baseline"
+    totals: DataFrame, scenarios: Mapping[str, Payoffs] = SCENARIOS, baseline: str = "baseline"
 ) -> DataFrame:
     """Rank each run's players as if the same moves had been paid by each scenario's payoffs."""
-    outcomes = clean.groupBy("run_id", "player", "action", "opponent_action").count()
+    outcomes = totals.groupBy("run_id", "player").agg(
+        F.expr("sum(n_mutual_cooperation) AS n_reward"),
+        F.expr("sum(n_rounds - n_cooperated - n_mutual_defection) AS n_temptation"),
+        F.expr("sum(n_cooperated - n_mutual_cooperation) AS n_sucker"),
+        F.expr("sum(n_mutual_defection) AS n_punishment"),
+    )
     choices = [
         F.struct(
             F.lit(name).alias("scenario"),
@@ -119,14 +132,14 @@ def rescore(
         )
         for name, payoffs in scenarios.items()
     ]
-    points = F.col("count") * payoff("action", "opponent_action")
+    points = F.expr("""n_reward * payoff_reward + n_temptation * payoff_temptation
+        + n_sucker * payoff_sucker + n_punishment * payoff_punishment AS total_score""")
     baseline_rank = F.max(F.when(F.col("scenario") == baseline, F.col("rank")))
     gained = baseline_rank.over(Window.partitionBy("run_id", "player")) - F.col("rank")
     return (
         outcomes.repartition("run_id")
         .select("*", F.inline(F.array(*choices)))
-        .groupBy("run_id", "scenario", "player")
-        .agg(F.sum(points).alias("total_score"))
+        .select("run_id", "scenario", "player", points)
         .withColumn("rank", rank_by("total_score", "run_id", "scenario"))
         .withColumn("places_gained", gained)
     )

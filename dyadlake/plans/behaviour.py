@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import behaviour, ecology, history
-from dyadlake.operators.cleaning import clean_rounds
+from dyadlake.operators.totals import raw_totals
 from dyadlake.sources.inputs import read_table
 
 
@@ -12,7 +12,7 @@ def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ecology.pair_totals(clean_rounds(_rounds(spark, data_dir)))
+    return ecology.pair_payoffs(raw_totals(_rounds(spark, data_dir), ["payoff"]))
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def strategy_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_one_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's cooperation after each outcome of the previous round."""
-    return behaviour.memory_one_profile(history.enrich_rounds(_rounds(spark, data_dir)))
+    return behaviour.memory_one_profile(_rounds(spark, data_dir))
 
 
 def echo_feuds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def population_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooperation_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's groups of players that are linked by steady mutual cooperation."""
-    return ecology.cooperation_clubs(_pairs(spark, data_dir))
+    return ecology.cooperation_clubs(raw_totals(_rounds(spark, data_dir), []))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from dyadlake.concurrency import run_together
 from dyadlake.functions import game
 from dyadlake.operators import aggregates, browsing, schedule
-from dyadlake.operators.cleaning import clean_rounds
 from dyadlake.operators.policies import CODED_RULES
 from dyadlake.operators.positions import with_position
+from dyadlake.operators.totals import raw_totals
 from dyadlake.plans.raw import RawGold
 from dyadlake.schemas import no_rows
 from dyadlake.sources.inputs import read_table
@@ -74,7 +74,7 @@ def ordered_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players that really appear in each run."""
-    return browsing.distinct_players(clean_rounds(read_table(spark, data_dir, "match_rounds")))
+    return browsing.distinct_players(raw_totals(read_table(spark, data_dir, "match_rounds"), []))
 
 
 def latest_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

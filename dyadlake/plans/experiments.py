@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.functions.game import CLASSIC_PAYOFFS, has_payoffs
 from dyadlake.operators import experiments, scoring
-from dyadlake.operators.cleaning import clean_rounds
+from dyadlake.operators.totals import raw_totals
 from dyadlake.plans.raw import RawGold
 from dyadlake.sources.inputs import read_table, read_tables
 
@@ -44,7 +44,7 @@ def roster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooperation_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run ended up between mutual defection and mutual cooperation."""
     rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-    return experiments.cooperation_surplus(clean_rounds(rounds), manifests)
+    return experiments.cooperation_surplus(raw_totals(rounds, ["payoff"]), manifests)
 
 
 def matchup_flips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +55,4 @@ def matchup_flips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_payoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking had the same moves been paid differently."""
-    return scoring.rescore(clean_rounds(read_table(spark, data_dir, "match_rounds")))
+    return scoring.rescore(raw_totals(read_table(spark, data_dir, "match_rounds"), []))

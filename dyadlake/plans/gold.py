@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import aggregates, cleaning, quality, scoring
+from dyadlake.operators.totals import raw_totals
 from dyadlake.plans.raw import RawGold
 from dyadlake.sources.inputs import read_table, read_tables
 
@@ -49,7 +50,7 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_by_last_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ranking by last instead of greatest running score changes a leaderboard."""
-    totals = aggregates.clean_totals(clean_rounds(spark, data_dir))
+    totals = raw_totals(read_table(spark, data_dir, "match_rounds"), ["cumulative"])
     return aggregates.leaderboard_by_last_score(totals)
 
 

@@ -6,7 +6,7 @@ from dyadlake.functions.game import is_model_player
 from dyadlake.lake import Lake
 from dyadlake.operators import calls, prompts, replies
 from dyadlake.operators.cleaning import matches_with
-from dyadlake.operators.history import enrich_rounds
+from dyadlake.operators.enrichment import enrich_rounds
 from dyadlake.sources.inputs import read_table, read_tables
 from dyadlake.sources.model_server import ChatClient
 

@@ -4,12 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dyadlake.functions.game import round_bucket
 from dyadlake.operators import aggregates
-from dyadlake.operators.cleaning import clean_rounds
-from dyadlake.operators.history import DEFAULT_SIZES, enrich_rounds
 from dyadlake.operators.skew import of_runs
-from dyadlake.schemas import GOLD_KEYS
+from dyadlake.operators.totals import raw_totals
 from dyadlake.sources.inputs import read_tables
 
 
@@ -38,7 +35,7 @@ class RawGold:
 
     def results(self) -> DataFrame:
         """Each side's result; see `aggregates.match_results`."""
-        return aggregates.match_results(aggregates.clean_totals(clean_rounds(self.rounds)))
+        return aggregates.match_results(raw_totals(self.rounds, ["cumulative"]))
 
     def summary(self) -> DataFrame:
         """The table `tournament_summary`."""
@@ -54,17 +51,12 @@ class RawGold:
 
     def drift(self) -> DataFrame:
         """The table `behavioral_drift`."""
-        bucket = round_bucket(DEFAULT_SIZES.bucket_size)
-        rows = clean_rounds(self.rounds).withColumn("round_bucket", bucket)
-        totals = aggregates.clean_totals(rows, by=GOLD_KEYS["behavioral_drift"])
-        return aggregates.behavioral_drift(totals)
+        return aggregates.behavioral_drift(raw_totals(self.rounds, ["payoff"]))
 
     def forgiveness(self) -> DataFrame:
         """The table `forgiveness_index`."""
-        silver = enrich_rounds(self.rounds)
-        totals = aggregates.side_totals(silver, by=GOLD_KEYS["forgiveness_index"])
-        return aggregates.forgiveness_index(totals)
+        return aggregates.forgiveness_index(raw_totals(self.rounds, []))
 
     def tables(self) -> dict[str, DataFrame]:
         """All six tables by name, from one pass."""
-        return aggregates.gold_tables(enrich_rounds(self.rounds), self.catalog)
+        return aggregates.gold_tables(raw_totals(self.rounds), self.catalog)

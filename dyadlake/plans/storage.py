@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dyadlake.functions.measures import share
 from dyadlake.lake import Lake
 from dyadlake.operators.calls import with_line_numbers
-from dyadlake.operators.history import Sizes
+from dyadlake.operators.enrichment import Sizes
 from dyadlake.operators.positions import with_position
 from dyadlake.operators.reconciliation import finished_runs, pending_runs
 from dyadlake.operators.skew import of_runs

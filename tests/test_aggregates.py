@@ -6,9 +6,9 @@ import pytest
 
 from dyadlake.functions.game import Payoffs
 from dyadlake.operators import aggregates
-from dyadlake.operators.history import enrich_rounds
 from dyadlake.operators.quality import run_checks
 from dyadlake.operators.scoring import score_audit, score_moves
+from dyadlake.operators.totals import raw_totals
 from tests.support import column, frame, manifest, match, records, rewritten
 
 ROSTER = ["tit_for_tat", "always_defect", "pavlov", "grim_trigger"]
@@ -23,7 +23,7 @@ def actions(player, opponent):
 
 
 def totals(spark, rows):
-    return aggregates.side_totals(enrich_rounds(frame(spark, "match_rounds", rows)))
+    return raw_totals(frame(spark, "match_rounds", rows))
 
 
 def by_player(table, *names):
@@ -35,8 +35,7 @@ def gold(spark):
     rows = []
     for number, (a, b) in enumerate(combinations_with_replacement(ROSTER, 2)):
         rows += match(actions(a, b), actions(b, a), a, b, match_id=number)
-    silver = enrich_rounds(frame(spark, "match_rounds", rows))
-    return aggregates.gold_tables(silver, frame(spark, "run_manifests", [manifest()]))
+    return aggregates.gold_tables(totals(spark, rows), frame(spark, "run_manifests", [manifest()]))
 
 
 def test_the_leaderboard_shares_tied_ranks_and_counts_self_play_twice(gold):

@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 
 from dyadlake.operators import aggregates, browsing
-from dyadlake.operators.history import enrich_rounds
 from dyadlake.operators.schedule import expected_pairings
+from dyadlake.operators.totals import raw_totals
 from dyadlake.sources.scratch import materialize
 from tests.support import START, column, frame, manifest, match, records
 
@@ -22,8 +22,8 @@ def gold(spark):
     ]
     rounds = match("D", "C", run_id=FIRST) + match("C", "D", run_id=TWIN)
     rounds += match("C", "C", "x", "z", run_id=GREEDY)
-    silver = enrich_rounds(frame(spark, "match_rounds", rounds))
-    tables = aggregates.gold_tables(silver, frame(spark, "run_manifests", manifests))
+    totals = raw_totals(frame(spark, "match_rounds", rounds))
+    tables = aggregates.gold_tables(totals, frame(spark, "run_manifests", manifests))
     return {name: materialize(table) for name, table in tables.items()}
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from dyadlake.operators.cleaning import clean_moves, clean_rounds
-from dyadlake.operators.history import Sizes, enrich_rounds, history_features, with_past
+from dyadlake.operators.enrichment import Sizes, enrich_rounds
+from dyadlake.operators.history import history_features, with_past
 from tests.support import column, frame, match, records, rewritten
 
 

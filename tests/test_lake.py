@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.lake import Lake
-from dyadlake.operators.history import Sizes, enrich_rounds
+from dyadlake.operators.enrichment import Sizes, enrich_rounds
 from dyadlake.plans.raw import RawGold
 from dyadlake.sources.inputs import read_tables
 from tests.support import (

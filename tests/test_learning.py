@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from dyadlake.learning import families, intervals, move_models, ratings, reasons, regressions
-from dyadlake.operators.cleaning import clean_rounds
+from dyadlake.operators.totals import raw_totals
 from dyadlake.plans import learning
 from dyadlake.plans.catalog import definition, with_definitions
 from dyadlake.settings import MAX_BROADCAST_ROWS
@@ -215,7 +215,7 @@ def test_matchup_predictions_fill_the_grid_and_beat_the_mean(spark, medium_dir):
 def test_matchup_predictions_ignore_the_held_out_pairs(spark):
     def predictions(held_out_moves):
         rows = match("CD", "CC", "aa", "b") + match(held_out_moves, "CC", "aa", "ccc", match_id=1)
-        grid = regressions.predict_matchups(clean_rounds(frame(spark, "match_rounds", rows)))
+        grid = regressions.predict_matchups(raw_totals(frame(spark, "match_rounds", rows)))
         return column(grid, "predicted", "player", "opponent")
 
     assert predictions("CC") == predictions("DD")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dyadlake.operators.history import enrich_rounds
+from dyadlake.operators.enrichment import enrich_rounds
 from dyadlake.plans.catalog import JOBS
 from dyadlake.settings import MAX_BROADCAST_ROWS
 from dyadlake.sources.inputs import read_table
