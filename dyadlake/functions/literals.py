@@ -1,5 +1,6 @@
 """Array constants. `F.lit` calls the JVM once per element; these send the whole array at once."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -8,5 +9,4 @@ from pyspark.sql import functions as F
 
 def string_array(values: Iterable[str]) -> Column:
     """A constant array of any strings."""
-    encoded = ",".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return F.expr(f"CAST(array({encoded}) AS ARRAY<STRING>)")
+    return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<STRING>")

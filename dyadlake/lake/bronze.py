@@ -60,7 +60,7 @@ class Bronze:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._commits = BatchTable(spark, f"{root}/commits", _COMMITS, sharded=False)
+        self._commits = BatchTable(spark, f"{root}/commits", _COMMITS)
         self._tables = {
             name: BatchTable(
                 spark,
@@ -84,6 +84,10 @@ class Bronze:
         """The stored runs, each with the `batch` that brought it."""
         return self._commits.read().where("stored").select("run_id", BATCH)
 
+    def last_batch(self) -> int:
+        """The number of the newest finished batch, 0 if there is none."""
+        return self._commits.next_batch() - 1
+
     def ingest(
         self,
         manifests: DataFrame | None = None,
@@ -183,7 +187,7 @@ class Bronze:
         is_new = "was_stored IS NULL OR (stored AND NOT was_stored) AS is_new"
         runs = materialize(offered.join(known, "run_id", "left").selectExpr("*", is_new))
         n_new, n_stored = runs.where("is_new").agg(F.count("*"), F.count_if("stored")).first()
-        batch = self._commits.next_batch() if n_new else self._commits.next_batch() - 1
+        batch = self._commits.next_batch() if n_new else self.last_batch()
         delivery = Delivery(batch, n_stored, n_new - n_stored)
         return runs.withColumn(SHARD, shard_of_run(n_stored)), delivery
 

@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.concurrency import run_together
-from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.aggregates import leaderboard
+from dyadlake.operators.reconciliation import pending_runs
+from dyadlake.operators.skew import join_lookup, of_runs
 from dyadlake.schemas import GOLD, GOLD_KEYS, RUN
 from dyadlake.sources.batches import BATCH, BatchTable
+from dyadlake.sources.scratch import materialize
 
 
 class Gold:
@@ -69,6 +72,11 @@ class Gold:
         change = "IF(merged, IF(existed, 'updated', 'inserted'), 'kept') AS change"
         return stored.selectExpr(*earlier.columns, change)
 
+    def update_leaderboard(self, rounds: DataFrame, finished: DataFrame) -> DataFrame:
+        """`upsert_runs` for the leaderboards of the runs in `rounds` that are not `finished`."""
+        due = materialize(pending_runs(rounds, finished))
+        return self.upsert_runs("tournament_summary", leaderboard(of_runs(rounds, due)), due)
+
     def expired_folders(self) -> list[str]:
         """The editions that newer ones have replaced."""
         tables = self._tables.values()

@@ -10,16 +10,15 @@ from dyadlake.lake.bronze import Bronze
 from dyadlake.lake.gold import Gold
 from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
-from dyadlake.operators.aggregates import gold_tables
+from dyadlake.operators.aggregates import gold_tables, match_results
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
-from dyadlake.operators.quality import run_checks
-from dyadlake.operators.totals import silver_totals
+from dyadlake.operators.quality import Check, failing_rows, run_checks
 from dyadlake.schemas import GOLD
 
 log = logging.getLogger(__name__)
 
 BRONZE_VIEWS = ("bronze_manifests", "bronze_rounds", "bronze_llm_raw", "bronze_decisions")
-TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", *GOLD)
+TABLE_NAMES = (*BRONZE_VIEWS, "match_results", "silver_rounds", *GOLD)
 
 
 class Refresh(NamedTuple):
@@ -63,19 +62,25 @@ class Lake:
 
     def publish_gold(self) -> None:
         """Rebuild the six Gold tables from the stored Silver and manifests."""
-        totals = silver_totals(self.silver.read())
-        self.gold.publish(gold_tables(totals, self.bronze.read("manifests")))
+        self.silver.sum_up()
+        self.gold.publish(gold_tables(self.silver.totals(), self.bronze.read("manifests")))
 
     def check_gold(self) -> DataFrame:
         """Run the declared data checks on the stored Gold tables."""
         return run_checks(self.gold.read_all())
 
+    def failing_rows(self, check: Check | Row) -> DataFrame:
+        """The Gold rows behind a check, given as declared or as a row of `check_gold`."""
+        return failing_rows(self.gold.read(check.table_name), check)
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a stored table; see `TABLE_NAMES`."""
         if name in BRONZE_VIEWS:
             return self.bronze.read(name.removeprefix("bronze_"))
         if name == "silver_rounds":
             return self.silver.read()
+        if name == "match_results":
+            return match_results(self.silver.totals())
         if name in GOLD:
             return self.gold.read(name)
         raise LookupError(f"Unknown table {name!r}. Valid names: {', '.join(TABLE_NAMES)}")

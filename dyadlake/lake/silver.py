@@ -5,10 +5,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadlake.concurrency import run_together
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes, enrich_rounds
 from dyadlake.operators.reconciliation import pending_runs
 from dyadlake.operators.skew import of_runs, where_run
-from dyadlake.schemas import RUN, SIDE, SILVER_ROUNDS
+from dyadlake.operators.totals import silver_totals
+from dyadlake.schemas import RUN, SIDE, SIDE_TOTALS, SILVER_ROUNDS
 from dyadlake.sources.batches import SHARD, BatchTable, KeyedTable, shard_of_run
 from dyadlake.sources.scratch import materialize
 
@@ -24,12 +26,30 @@ class Silver:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         rows = BatchTable(spark, f"{root}/rounds", f"{SILVER_ROUNDS}, {SHARD} INT", sharded=True)
-        self._table = KeyedTable(rows, BatchTable(spark, f"{root}/commits", _COMMITS), RUN)
+        commits = BatchTable(spark, f"{root}/commits", _COMMITS)
+        self._spark = spark
+        self._table = KeyedTable(rows, commits, RUN)
+        self._totals = KeyedTable(BatchTable(spark, f"{root}/totals", SIDE_TOTALS), commits, RUN)
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """The rows of all runs, or of `runs` from only the folders that hold them."""
         return self._table.read() if runs is None else self._table.lookup(runs)
 
+    def totals(self) -> DataFrame:
+        """The table that Gold is built from. It reads rounds only where `sum_up` is behind."""
+        summed, unsummed = self._batches_by_totals()
+        return self._totals.read(summed).unionByName(silver_totals(self._table.read(unsummed)))
+
+    def sum_up(self) -> None:
+        """Store the totals of new batches, so that their rounds are read once and never again."""
+        rounds, totals = self._table.rows, self._totals.rows
+
+        def store(batch: int) -> None:
+            totals.write(batch, silver_totals(rounds.read([batch])))
+
+        _, unsummed = self._batches_by_totals()
+        run_together(self._spark, store, unsummed)
+
     def runs(self) -> DataFrame:
         """The finished runs, each with the sizes it was built with and its `batch`."""
         return self._table.current_commits().drop(SHARD)
@@ -72,4 +92,9 @@ class Silver:
 
     def expired_folders(self) -> list[str]:
         """The batches all of whose runs have been built again since."""
-        return self._table.expired_folders()
+        return self._table.expired_folders() + self._totals.expired_folders()
+
+    def _batches_by_totals(self) -> tuple[set[int], set[int]]:
+        """The finished batches whose totals are stored, and the others."""
+        finished, summed = set(self._table.commits.batches()), set(self._totals.rows.batches())
+        return finished & summed, finished - summed

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dyadlake.functions.game import is_played
 from dyadlake.functions.measures import pooled, rank_by
 from dyadlake.operators.skew import of_runs
+from dyadlake.operators.totals import SCORES, raw_totals
 from dyadlake.schemas import GOLD, MATCH, SIDE, column_types
 from dyadlake.sources.scratch import materialize
 
@@ -70,6 +71,11 @@ def tournament_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def leaderboard(rounds: DataFrame) -> DataFrame:
+    """`tournament_summary` straight from raw rounds."""
+    return tournament_summary(match_results(raw_totals(rounds, [SCORES])))
+
+
 def matchup_matrix(results: DataFrame) -> DataFrame:
     """Mean scores and cooperation of each pairing in a run, in both orientations."""
     return results.groupBy("run_id", "player", "opponent").agg(
@@ -112,8 +118,7 @@ def cross_run_summary(summary: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def gold_tables(totals: DataFrame, manifests: DataFrame) -> dict[str, DataFrame]:
-    """All six Gold tables by name. `totals` are computed once for all of them."""
-    totals = materialize(totals)
+    """All six Gold tables by name. Five of them read `totals`, so pass a stored table."""
     results = match_results(totals)
     summary = tournament_summary(results)
     catalog = run_catalog(manifests)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import OUTCOMES, outcome_code, planned_rounds
 from dyadlake.functions.measures import pooled, share
-from dyadlake.operators.cleaning import map_sides
-from dyadlake.operators.history import Past, clean_actions, with_past
+from dyadlake.operators.history import Past, hindsight, map_moves, with_past
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import join_runs
+from dyadlake.operators.spans import clean_actions
 from dyadlake.schemas import MATCH, SIDE
 from dyadlake.settings import require_positive
 
@@ -29,9 +29,9 @@ def _per_side(moves: DataFrame, **measures: tuple[str, str]) -> DataFrame:
     )
 
 
-def _with_moves(clean: DataFrame) -> DataFrame:
-    """Add `moves`: the row's own action and then the opponent's, such as 'CD'."""
-    return clean.withColumn("moves", F.concat("action", "opponent_action"))
+def _both_moves() -> Column:
+    """The row's own action and then the opponent's, such as 'CD'."""
+    return F.concat("action", "opponent_action")
 
 
 def strategy_traits(rounds: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def memory_one_profile(rounds: DataFrame) -> DataFrame:
 def echo_feuds(rounds: DataFrame, min_rounds: int = 4) -> DataFrame:
     """Unbroken stretches in which the two slots take turns at being the only defector.
 
-    Each row is compared with its neighbours to find where stretches start and end. Among those
-    few rows, an end directly follows its start.
+    Only rounds with a lone defector matter, and the rounds after them. Each is compared with its
+    neighbours to find where stretches start and end. Among those, an end follows its start.
     """
     require_positive(rounds_after_the_first=min_rounds - 1)
     neighbours = Scan(
@@ -102,8 +102,12 @@ def echo_feuds(rounds: DataFrame, min_rounds: int = 4) -> DataFrame:
         }
     )
 
-    def stretch_ends(clean: DataFrame, sides: Sequences) -> DataFrame:
-        rows = sides.scan(_with_moves(clean.where("player_slot = 'a'")), neighbours)
+    def features(past: Past) -> dict[str, Column]:
+        return {"moves": _both_moves(), "after_lone_defection": past.own() != past.theirs()}
+
+    def stretch_ends(moves: DataFrame, sides: Sequences) -> DataFrame:
+        matters = "player_slot = 'a' AND (action != opponent_action OR after_lone_defection)"
+        rows = sides.scan(moves.where(matters), neighbours)
         echoes = {
             "continues": F.expr("prev_round + 1L <=> round AND prev_moves = reverse(moves)"),
             "goes_on": F.expr("next_round - 1L <=> round AND next_moves = reverse(moves)"),
@@ -111,7 +115,7 @@ def echo_feuds(rounds: DataFrame, min_rounds: int = 4) -> DataFrame:
         edges = rows.withColumns(echoes).where("moves IN ('CD', 'DC') AND continues != goes_on")
         return sides.scan(edges, from_start).where("continues")
 
-    feuds = map_sides(rounds, stretch_ends).selectExpr(
+    feuds = map_moves(rounds, features, stretch_ends).selectExpr(
         *MATCH,
         "start_round",
         "round AS end_round",
@@ -165,15 +169,17 @@ def betrayal_recovery(rounds: DataFrame) -> DataFrame:
     A breach is a row on which the player cooperates and the opponent defects, right after both
     cooperated. The next row of mutual cooperation repairs it; the side may end first.
     """
-    counted = Scan(sums={"position": F.lit(1)}, lags={"prev_moves": ("moves", 1)})
     next_change = Scan(lags={"repaired_at": ("position", -1)})
 
-    def breaches(clean: DataFrame, sides: Sequences) -> DataFrame:
-        rows = sides.scan(_with_moves(clean), counted)
-        changes = rows.where("(moves = 'CC') != (prev_moves = 'CC')")
+    def features(past: Past) -> dict[str, Column]:
+        at_peace = past.outcomes(1) == OUTCOMES.index("CC")
+        return {"moves": _both_moves(), "position": past.n_moves, "was_at_peace": at_peace}
+
+    def breaches(moves: DataFrame, sides: Sequences) -> DataFrame:
+        changes = moves.where("(action = 'C' AND opponent_action = 'C') != was_at_peace")
         return sides.scan(changes, next_change).where("moves = 'CD'")
 
-    players = map_sides(rounds, breaches).groupBy("player")
+    players = map_moves(rounds, features, breaches).groupBy("player")
     return players.agg(
         F.count("*").alias("n_breaches"),
         F.count("repaired_at").alias("n_repaired"),
@@ -205,17 +211,23 @@ def endgame_effect(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
 def drift_change_points(rounds: DataFrame, min_rounds: int = 20) -> DataFrame:
     """The round at which each side's cooperation shifts most, by the cumulative-sum statistic.
 
-    Sides shorter than `min_rounds`, or that only ever play one action, have no such round.
+    With c of the first k moves cooperative, and c_all of all n, that is where n * c - k * c_all
+    is furthest from 0. It peaks only where the player changes its action. Sides shorter than
+    `min_rounds`, or that never change, have no such round.
     """
-    cooperated = F.expr("int(action = 'C')")
-    counts = Scan(
-        sums={"k_so_far": F.lit(1), "c_so_far": cooperated},
-        totals={"n": F.lit(1), "c_all": cooperated},
-    )
-    splits = (
-        map_sides(rounds, lambda clean, sides: sides.scan(clean, counts))
-        .where(f"n >= {min_rounds:d} AND c_all > 0 AND c_all < n")
-        .withColumns({"k": F.col("k_so_far") - 1, "c": F.col("c_so_far") - cooperated})
+
+    def counts(past: Past) -> dict[str, Column]:
+        side = hindsight()
+        return {
+            "k": past.n_moves,
+            "c": past.n_moves - past.own_defections(),
+            "n": side["side_moves"],
+            "c_all": side["side_moves"] - side["side_defections"],
+            "repeats": past.own().eqNullSafe(F.col("action")),
+        }
+
+    splits = with_past(rounds, counts).where(
+        f"n >= {min_rounds:d} AND c_all > 0 AND c_all < n AND NOT repeats"
     )
     sharpest = F.expr("max_by(struct(round, k, c, n, c_all), struct(abs(n * c - k * c_all), -k))")
     first_player = F.min_by("player", "round").alias("player")
@@ -255,19 +267,18 @@ def frequent_move_patterns(
 
     There are only 4^length patterns, so they are counted exactly, as integers, on the map side.
     """
-
-    def pattern_code(past: Past) -> dict[str, Column]:
-        return {"code": past.outcomes(length - 1) * 4 + outcome_code()}
-
+    depth = length - 1
+    coded = with_past(
+        rounds, lambda past: {"earlier": past.outcomes(depth), "latest": outcome_code()}
+    )
     counts = (
-        with_past(rounds, pattern_code)
-        .where("code IS NOT NULL")
-        .groupBy("player", "code")
+        coded.where("earlier IS NOT NULL")
+        .groupBy("player", "earlier", "latest")
         .agg(F.count("*").alias("n_estimated"))
         .withColumn("n_total", F.sum("n_estimated").over(Window.partitionBy("player")))
     )
-    names = F.lit(list(OUTCOMES))
-    steps = (names[F.expr(f"int(code div {4**back} % 4)")] for back in reversed(range(length)))
+    codes = [f"2 * getbit(earlier, {depth + i}) + getbit(earlier, {i})" for i in range(depth)]
+    steps = (F.lit(list(OUTCOMES))[F.expr(code)] for code in (*codes, "latest"))
     return counts.where(F.col("n_estimated") / F.col("n_total") >= min_share).select(
         "player", F.concat_ws(" ", *steps).alias("pattern"), "n_estimated", "n_total"
     )

@@ -6,8 +6,7 @@ shuffle. Jobs that do not need whole rows get the same rounds more cheaply from
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from dyadlake.functions.game import SLOTS, is_played
 from dyadlake.operators.sequences import Sequences
@@ -93,13 +92,11 @@ def map_matches(moves: DataFrame, step: Step) -> DataFrame:
     return route_by_size(moves, MATCH, plan)
 
 
-def matches_with(rounds: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def matches_with(rounds: DataFrame, is_chosen: Callable[[str], Column]) -> DataFrame:
     """All rows of the matches in which a chosen player is named at least once.
 
-    `choose` filters a table with a `player` column. Matches never affect each other, so a job
-    about a few players can leave the other matches out before its shuffle.
+    `is_chosen` tests a column of names. Matches never affect each other, so a job about a few
+    players can leave the other matches out before its shuffle.
     """
-    pairings = rounds.select(*MATCH, "player_a", "player_b").distinct()
-    named = pairings.select(*MATCH, F.explode(F.array("player_a", "player_b")).alias("player"))
-    chosen = materialize(choose(named).select(*MATCH).distinct())
-    return join_lookup(rounds, chosen, MATCH, "left_semi")
+    naming = rounds.where(is_chosen("player_a") | is_chosen("player_b"))
+    return join_lookup(rounds, materialize(naming.select(*MATCH).distinct()), MATCH, "left_semi")

@@ -5,9 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dyadlake.operators.cleaning import Step
 from dyadlake.operators.sequences import Scan, Sequences
-from dyadlake.operators.spans import map_spans
+from dyadlake.operators.spans import MOVE_COLUMNS, map_spans, span_moves
 from dyadlake.schemas import SIDE
+from dyadlake.settings import require_positive
 
 RECENT_MOVES = 10
 
@@ -50,19 +52,21 @@ class Past:
 
     def their_recent(self, length: int) -> Column:
         """The opponent's last `length` actions or fewer, oldest first, as one string."""
-        self._look_back(length)
+        require_positive(length=length)
         actions = (self._action("their", back) for back in range(length, 0, -1))
         return F.expr(f"concat_ws('', {', '.join(actions)})")
 
     def outcomes(self, length: int) -> Column:
-        """The last `length` outcome codes as base-4 digits, oldest first; null if fewer exist."""
-        digits = "0L"
-        for back in range(length, 0, -1):
-            own, their = self._latest("own", back), self._latest("their", back)
-            digits = f"4 * ({digits}) + 2 * ({own} & 1) + ({their} & 1)"
-        return F.expr(f"IF(_n_moves < {length:d}, NULL, {digits})")
+        """A number below 4^length for the last `length` rounds; null if there were fewer.
+
+        Its binary digits are 1 for a D: the player's moves, newest first, then the opponent's.
+        For one round, that is the position in `OUTCOMES`.
+        """
+        own, their = self._latest("own", length), self._latest("their", length)
+        return F.expr(f"IF(_n_moves < {length:d}, NULL, shiftleft({own}, {length:d}) | {their})")
 
     def _action(self, whose: str, back: int) -> str:
+        require_positive(back=back)
         action = f"IF(({self._latest(whose, back)} & 1) = 1, 'D', 'C')"
         return f"IF(_n_moves < {back:d}, NULL, {action})"
 
@@ -73,27 +77,39 @@ class Past:
 
     def _latest(self, whose: str, count: int) -> str:
         """The last `count` moves as bits, the oldest lowest, set for a D."""
-        self._look_back(count)
+        if not 0 <= count <= MEMORY:
+            raise ValueError(f"Can look back up to {MEMORY} moves, not {count}")
+        self.reach = max(self.reach, count)
         return f"shiftright(_{whose}_memory, {MEMORY - count:d})"
 
-    def _look_back(self, count: int) -> None:
-        if not 1 <= count <= MEMORY:
-            raise ValueError(f"Can look back 1 to {MEMORY} moves, not {count}")
-        self.reach = max(self.reach, count)
+
+Features = Callable[[Past], Mapping[str, Column]]
 
 
-def with_past(rounds: DataFrame, features: Callable[[Past], Mapping[str, Column]]) -> DataFrame:
+def hindsight() -> dict[str, Column]:
+    """Features that no player could know: the whole side's moves and own defections."""
+    return {name: F.col(f"_{name}") for name in ("side_moves", "side_defections")}
+
+
+def with_past(rounds: DataFrame, features: Features) -> DataFrame:
     """The clean moves of raw rounds, without scores or reasons, plus `features` of their past."""
+    return map_moves(rounds, features, lambda moves, _: moves)
+
+
+def map_moves(rounds: DataFrame, features: Features, step: Step) -> DataFrame:
+    """Apply `step(moves, sides)` to the rows of `with_past`.
+
+    The step may pick out the few moves that matter and scan along those, without another shuffle.
+    """
     past = Past()
     columns = dict(features(past))
-    moves = map_spans(rounds, lambda spans, sides: _moves(_remembering(spans, sides, past.reach)))
-    shown = (*SIDE, "round", "player", "opponent", "action", "opponent_action", *columns)
-    return moves.withColumns(columns).selectExpr(*shown)
 
+    def of_spans(spans: DataFrame, sides: Sequences) -> DataFrame:
+        moves = _with_memory(_remembering(spans, sides, past.reach))
+        shown = moves.select(*MOVE_COLUMNS, *(value.alias(name) for name, value in columns.items()))
+        return step(shown, Sequences(SIDE, ["round"], sides.split))
 
-def clean_actions(rounds: DataFrame) -> DataFrame:
-    """`cleaning.clean_rounds` without scores or reasons, which is several times cheaper."""
-    return with_past(rounds, lambda past: {})
+    return map_spans(rounds, of_spans)
 
 
 def _remembering(spans: DataFrame, sides: Sequences, reach: int) -> DataFrame:
@@ -101,44 +117,35 @@ def _remembering(spans: DataFrame, sides: Sequences, reach: int) -> DataFrame:
 
     A span has at least one move, so `reach` spans are enough to fill in `reach` moves.
     """
-    counts = {f"{mask}_so_far": F.bit_count(mask) for mask in _MASKS.values()}
-    lags = {
-        f"{name}_{back}": (name, back)
-        for name in ("n_rounds", *_MASKS.values())
-        for back in range(1, reach + 1)
-    }
-    scanned = sides.scan(spans, Scan(sums={"n_so_far": F.col("n_rounds"), **counts}, lags=lags))
-
+    history = Scan(
+        sums={"n_so_far": F.col("n_rounds")}
+        | {f"{mask}_so_far": F.bit_count(mask) for mask in _MASKS.values()},
+        totals={"_side_moves": F.col("n_rounds"), "_side_defections": F.bit_count("defected")},
+        lags={f"back_{back}": ("moves", back) for back in range(reach, 0, -1)},
+    )
     carried = ["n_so_far - n_rounds AS n_before"]
     for mask in _MASKS.values():
-        earlier = "0L"
-        for back in range(reach, 0, -1):
-            joined = f"shiftleft({mask}_{back}, {MEMORY}) | {earlier}"
-            earlier = f"coalesce(shiftright({joined}, n_rounds_{back}), 0)"
+        pushed = f"shiftright(shiftleft(span.{mask}, {MEMORY}) | memory, span.n_rounds)"
+        earlier_spans = f"array({', '.join(history.lags)})"
+        memory = f"aggregate({earlier_spans}, 0L, (memory, span) -> coalesce({pushed}, 0L))"
         carried += [
-            f"shiftleft({mask}, {MEMORY}) | {earlier} AS {mask}_extended",
+            f"shiftleft({mask}, {MEMORY}) | {memory if reach else 0} AS {mask}_extended",
             f"{mask}_so_far - bit_count({mask}) AS {mask}_before",
         ]
-    return scanned.selectExpr(*spans.columns, *carried)
+    packed = spans.withColumn("moves", F.struct("n_rounds", *_MASKS.values()))
+    return sides.scan(packed, history).selectExpr(*spans.columns, *history.totals, *carried)
 
 
-def _moves(spans: DataFrame) -> DataFrame:
-    """One row per round of each span, with the columns that `Past` reads."""
-    known = ["n_before + i AS _n_moves"]
+def _with_memory(spans: DataFrame) -> DataFrame:
+    """The moves of each span, with the columns that `Past` reads."""
+    known = ["n_before + offset AS _n_moves"]
     for whose, mask in _MASKS.items():
+        earlier_in_span = f"{mask} & (shiftleft(1L, offset) - 1)"
         known += [
-            f"shiftright({mask}_extended, i) & {2**MEMORY - 1} AS _{whose}_memory",
-            f"{mask}_before + bit_count({mask} & (shiftleft(1L, i) - 1)) AS _{whose}_defections",
+            f"shiftright({mask}_extended, offset) & {2**MEMORY - 1} AS _{whose}_memory",
+            f"{mask}_before + bit_count({earlier_in_span}) AS _{whose}_defections",
         ]
-    return spans.selectExpr("*", "explode(sequence(0, n_rounds - 1)) AS i").selectExpr(
-        *SIDE,
-        "first_round + i AS round",
-        "player",
-        "opponent",
-        "IF(getbit(defected, i) = 1, 'D', 'C') AS action",
-        "IF(getbit(opponent_defected, i) = 1, 'D', 'C') AS opponent_action",
-        *known,
-    )
+    return span_moves(spans).selectExpr("*", *known)
 
 
 def known_before_move(past: Past, recent_moves: int = RECENT_MOVES) -> dict[str, Column]:

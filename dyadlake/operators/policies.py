@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.measures import pooled
-from dyadlake.operators.cleaning import map_sides, matches_with
-from dyadlake.operators.history import Past, clean_actions, with_past
+from dyadlake.operators.cleaning import map_sides
+from dyadlake.operators.history import Past, with_past
 from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.operators.state_machines import machines_in, trace_states
@@ -83,11 +83,7 @@ def policy_cross_audit(rounds: DataFrame, rules: Mapping[str, Rule] = CODED_RULE
 
 def custom_policy_audit(rounds: DataFrame, registry: DataFrame) -> DataFrame:
     """Judge each side that is named after a state machine in the registry by that machine."""
-    machines = machines_in(registry)
-    relevant = matches_with(
-        rounds, lambda named: named.join(machines, F.col("player") == F.col("rule"), "left_semi")
-    )
-    traced = trace_states(clean_actions(relevant), machines)
+    traced = trace_states(rounds, machines_in(registry))
     return traced.select(*SIDE, "round", "rule", "action", "state", "p_cooperate", conforms())
 
 
@@ -101,7 +97,7 @@ class RuleBook:
         if registry is not None:
             machines = machines_in(registry)
             for (name,) in collect_bounded(machines.select("rule"), "The registry"):
-                self._chances[name] = partial(_chances_by_machine, machines, name)
+                self._chances[name] = partial(trace_states, machines=machines, rule=name)
 
     @property
     def names(self) -> list[str]:
@@ -130,10 +126,6 @@ def _chances_by_rule(rule: Rule, rounds: DataFrame) -> DataFrame:
     return with_past(rounds, lambda past: {"p_cooperate": rule(past).cast("double")})
 
 
-def _chances_by_machine(machines: DataFrame, name: str, rounds: DataFrame) -> DataFrame:
-    return trace_states(clean_actions(rounds), machines, name)
-
-
 def _chances_by_function(decide: HistoryFunction, rounds: DataFrame) -> DataFrame:
     def replay(side: pd.DataFrame) -> pd.DataFrame:
         side = side.sort_values("round")

@@ -13,7 +13,7 @@ from dyadlake.functions.game import ACTIONS, PAYOFF_COLUMNS
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.history import RECENT_MOVES, Past, known_before_move, with_past
 from dyadlake.operators.replies import with_decision, with_verdict
-from dyadlake.operators.skew import join_lookup, join_runs
+from dyadlake.operators.skew import collect_bounded, join_lookup, join_runs
 from dyadlake.schemas import MATCH
 from dyadlake.settings import require_positive
 from dyadlake.sources.model_server import ModelClient, ModelRequest
@@ -43,6 +43,21 @@ def _percent(rate: str) -> Column:
     return F.bround(F.col(rate) * 100).cast("int")
 
 
+def _persona_moves(moves: DataFrame, registry: DataFrame, recent_moves: int) -> DataFrame:
+    """The clean moves of personas, each with its `persona_text` and what was known before it."""
+    described = registry.where("persona_text IS NOT NULL")
+    personas = described.selectExpr("strategy AS player", "persona_text")
+    names = [name for (name,) in collect_bounded(personas.select("player"), "The registry")]
+
+    def features(past: Past) -> dict[str, Column]:
+        return {**known_before_move(past, recent_moves), "prev_opponent_action": past.theirs()}
+
+    relevant = matches_with(moves, lambda player: F.col(player).isin(names))
+    # Moves have no payoffs that could be missing, so every valid one counts.
+    as_rounds = relevant.selectExpr("*", "move_seq AS row_seq", "0 AS payoff_a", "0 AS payoff_b")
+    return join_lookup(with_past(as_rounds, features), personas, ["player"])
+
+
 def render_prompts(
     moves: DataFrame, manifests: DataFrame, registry: DataFrame, recent_moves: int = RECENT_MOVES
 ) -> DataFrame:
@@ -51,17 +66,6 @@ def render_prompts(
     Beside both texts, a row has what `batch_decisions` needs: the run's `model`, a `request_seed`
     that is the same throughout a side, and the opponent's previous action to fall back on.
     """
-    personas = registry.where("persona_text IS NOT NULL").selectExpr(
-        "strategy AS player", "persona_text"
-    )
-
-    def features(past: Past) -> dict[str, Column]:
-        return {**known_before_move(past, recent_moves), "prev_opponent_action": past.theirs()}
-
-    relevant = matches_with(moves, lambda named: named.join(personas, "player", "left_semi"))
-    # Moves have no payoffs that could be missing, so every valid one counts.
-    as_rounds = relevant.selectExpr("*", "move_seq AS row_seq", "0 AS payoff_a", "0 AS payoff_b")
-    views = join_lookup(with_past(as_rounds, features), personas, ["player"])
     settings = manifests.select("run_id", "seed", "ollama_model", *PAYOFF_COLUMNS)
     history = F.format_string(
         PROMPT,
@@ -74,7 +78,7 @@ def render_prompts(
     )
     opening = F.format_string(OPENING_PROMPT, "round")
     return (
-        join_runs(views, settings, log=moves)
+        join_runs(_persona_moves(moves, registry, recent_moves), settings, log=moves)
         .withColumnsRenamed({"player_slot": "slot", "player": "persona", "ollama_model": "model"})
         .select(
             *MOVE,

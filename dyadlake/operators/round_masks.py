@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 WORD_SIZE = 25
 FULL_WORD = (1 << WORD_SIZE) - 1
 
-# The bit of the row's round within its word.
-PLACE = f"int(pmod(round - 1L, {WORD_SIZE}))"
 
-
-def word() -> Column:
-    """The grouping column `word` of the row's round."""
-    return F.expr(f"floor((round - 1L) / {WORD_SIZE}) AS word")
+def with_word(rows: DataFrame) -> DataFrame:
+    """Add the `word` of each row's round, to group by, and the round's `place` in it."""
+    return rows.selectExpr(
+        "*",
+        f"floor((round - 1L) / {WORD_SIZE}) AS word",
+        f"int(pmod(round - 1L, {WORD_SIZE})) AS place",
+    )
 
 
 def mask_of(condition: str = "true") -> Column:
     """Aggregate: the mask of a word's rounds on which the SQL `condition` holds."""
-    return F.expr(f"bit_or(IF({condition}, shiftleft(1L, {PLACE}), 0))")
+    return F.expr(f"bit_or(IF({condition}, shiftleft(1L, place), 0L))")
 
 
 def mask_up_to(last_round: str) -> Column:

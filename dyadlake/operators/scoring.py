@@ -15,9 +15,10 @@ from dyadlake.functions.game import (
 )
 from dyadlake.functions.measures import rank_by
 from dyadlake.operators import aggregates
-from dyadlake.operators.cleaning import map_matches, map_sides, player_views
+from dyadlake.operators.cleaning import map_matches, player_views
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.skew import join_runs, route_by_size
+from dyadlake.operators.spans import MOVE_COLUMNS, map_spans, span_moves
 from dyadlake.schemas import MATCH, ROUNDS, SIDE, conform
 
 # Payoffs worth comparing: reward, temptation, sucker, punishment.
@@ -93,13 +94,10 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
     A total is checked against the total of the round just before, so one slip is reported where
     it happened and not on every later row. After a gap there is nothing to check it against.
     """
-    before = Scan(lags={"prev_round": ("round", 1), "prev_total": ("cumulative_score", 1)})
-    moves = map_sides(rounds, lambda clean, sides: sides.scan(clean, before))
-    due_total = F.expr("""
-        payoff + CASE WHEN round = 1 THEN 0L WHEN round = prev_round + 1L THEN prev_total END""")
+    moves = map_spans(rounds, _with_totals_before, ["payoff", "cumulative"])
     findings = """inline(array(
         named_struct('problem', 'payoff', 'found', payoff != due_payoff,
-                     'logged', bigint(payoff), 'expected', due_payoff),
+                     'logged', payoff, 'expected', due_payoff),
         named_struct('problem', 'total', 'found', cumulative_score != due_total,
                      'logged', cumulative_score, 'expected', due_total),
         named_struct('problem', 'no_total', 'found', cumulative_score IS NULL,
@@ -107,7 +105,7 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
     return (
         with_payoffs(moves, manifests, log=rounds)
         .withColumn("due_payoff", payoff("action", "opponent_action"))
-        .withColumn("due_total", due_total)
+        .withColumn("due_total", F.col("total_before") + F.col("payoff"))
         .where("payoff != due_payoff OR cumulative_score != due_total OR cumulative_score IS NULL")
         .selectExpr(*SIDE, "round", findings)
         .where("found")
@@ -115,6 +113,23 @@ def score_audit(rounds: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals_before(spans: DataFrame, sides: Sequences) -> DataFrame:
+    """Each move with its logged numbers and the running total of the round just before it."""
+    ending = F.struct(
+        F.expr("first_round + (n_rounds - 1) AS round"),
+        F.expr("cumulative_by_round[n_rounds - 1] AS total"),
+    )
+    linked = sides.scan(spans.withColumn("ending", ending), Scan(lags={"prev": ("ending", 1)}))
+    return span_moves(linked).selectExpr(
+        *MOVE_COLUMNS,
+        "payoff_by_round[offset] AS payoff",
+        "cumulative_by_round[offset] AS cumulative_score",
+        """CASE WHEN round = 1 THEN 0L
+                WHEN offset > 0 THEN get(cumulative_by_round, offset - 1)
+                WHEN round = prev.round + 1L THEN prev.total END AS total_before""",
+    )
+
+
 def rescore(
     totals: DataFrame, scenarios: Mapping[str, Payoffs] = SCENARIOS, baseline: str = "baseline"
 ) -> DataFrame:

@@ -18,8 +18,8 @@ class Scan:
         sums: Running sum of a non-null value, the current row included.
         totals: Sum of a non-null value over the whole sequence.
         latest: Latest non-null value so far, the current row included.
-        lags: A column, possibly one of the above, as it was some rows earlier. A negative
-            distance looks ahead.
+        lags: A column of the rows, or one of the `sums`, as it was some rows earlier. For a
+            column of the rows, a negative distance looks ahead.
     """
 
     sums: Mapping[str, Column] = field(default_factory=dict)
@@ -60,7 +60,7 @@ class Sequences:
             return self._scan_blocks(rows, scan).select(*rows.columns, *added)
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         totals = {name: F.sum(value).over(_whole(window)) for name, value in scan.totals.items()}
-        return rows.withColumns(_running(scan, window) | totals).withColumns(_lags(scan, window))
+        return rows.withColumns(_running(scan, window) | totals | _one_pass_lags(scan, window))
 
     def _scan_blocks(self, rows: DataFrame, scan: Scan) -> DataFrame:
         """Scan blocks of consecutive rows side by side.
@@ -121,3 +121,13 @@ def _running(scan: Scan, window: WindowSpec) -> dict[str, Column]:
 
 def _lags(scan: Scan, window: WindowSpec) -> dict[str, Column]:
     return {name: F.lag(*source).over(window) for name, source in scan.lags.items()}
+
+
+def _one_pass_lags(scan: Scan, window: WindowSpec) -> dict[str, Column]:
+    """An earlier running sum is a sum over a shorter frame, which spares a second window pass."""
+    return {
+        name: F.sum(scan.sums[source]).over(window.rowsBetween(Window.unboundedPreceding, -back))
+        if source in scan.sums
+        else F.lag(source, back).over(window)
+        for name, (source, back) in scan.lags.items()
+    }

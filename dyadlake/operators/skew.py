@@ -55,7 +55,7 @@ def join_lookup(
     A lookup within the broadcast limit is broadcast. Of a larger one, only the rows for hot keys
     are; every other key is small enough for a shuffle join.
     """
-    if _fits_broadcast(lookup):
+    if lookup.count() <= max_broadcast_rows(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _join_around(hot_keys(rows, keys), rows, lookup, keys, how)
 
@@ -69,7 +69,11 @@ def join_runs(
     shuffles by match, as cleaning does, and the two share that shuffle. Where `rows` are costly
     to compute, pass the raw `log` that they come from to be measured in their place.
     """
-    if _fits_broadcast(runs):
+    n_runs, lowest, highest = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
+    if how in ("inner", "left_semi"):
+        # Unlike a join, a range reaches the scan. Ids sort by time, so it skips most older files.
+        rows = rows.where(F.col("run_id").between(lowest, highest))
+    if n_runs <= max_broadcast_rows(runs.sparkSession):
         return rows.join(F.broadcast(runs), "run_id", how)
     log, keys = rows if log is None else log, RUN
     if "match_id" in rows.columns:
@@ -77,10 +81,6 @@ def join_runs(
     return _join_around(hot_keys(log, keys), rows, runs, keys, how)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    return lookup.count() <= max_broadcast_rows(lookup.sparkSession)
-
-
 def _join_around(
     hot: Sequence[int], rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Clean sides as spans of consecutive rounds, packed before the shuffle.
+"""Clean sides as spans of consecutive rounds, pre-aggregated before the shuffle.
 
 Dropping copies normally means shuffling and sorting every round. But an engine logs a match round
 after round, so a row's delay, `row_seq - round`, stays the same over long stretches. A stretch
-holds each round at most once, exact copies aside, so it can be merged into bit masks on the map
-side. Of two stretches that hold the same round, the one with the lower delay arrived first.
+holds each round at most once, exact copies aside, so it can be merged into `round_masks` on the
+map side. Of two stretches that hold the same round, the one with the lower delay arrived first.
 
-The result has exactly the rounds of `cleaning.clean_rounds`, for any input. On a log in playing
-order it takes a shuffle of about a tenth as many rows. It has no `reasoning`.
+    row_seq  11 12 13 14 15      stretch  delay  rounds  kept
+    round     1  2  3  2  4      first       10   1 2 3  1 2 3
+                                 second      11   4      4
+                                 third       12   2      none
+
+The spans hold exactly the rounds of `cleaning.clean_rounds`, for any input, but no `reasoning`.
+A log in playing order gives about a tenth as many stretches as rounds.
 """
 
 from collections.abc import Sequence
@@ -16,23 +21,27 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import SLOTS, is_played
 from dyadlake.operators.cleaning import Step, player_views
-from dyadlake.operators.round_masks import PLACE, WORD_SIZE, word
+from dyadlake.operators.round_masks import WORD_SIZE, mask_of, with_word
 from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import route_by_size
 from dyadlake.schemas import MATCH, SIDE
 
-# A number is kept as a base that a stretch's rounds share, and one mask of rounds for each bit of
-# the remainder: a bit-sliced index (O'Neil and Quass, 1997). A new base starts a new stretch.
-_REMAINDER_BITS = {"payoff": 5, "cumulative": 9}
+MOVE_COLUMNS = (*SIDE, "round", "player", "opponent", "action", "opponent_action")
+
+# A stretch can carry a number per round, such as the payoff. Its rounds then share all but the
+# number's lowest 9 bits. Those lie side by side in 4 longs, the lanes, and merge as masks do.
+_LOW_BITS, _LANES = 9, 4
+_LOW_MASK = (1 << _LOW_BITS) - 1
+_LANE = f"place % {_LANES}"
+_SHIFT = f"{_LOW_BITS} * (place div {_LANES})"
 
 
 def map_spans(rounds: DataFrame, step: Step, numbers: Sequence[str] = ()) -> DataFrame:
     """Clean `rounds` and apply `step(spans, sides)`, which may scan along the sides.
 
-    A span has its side, `player`, `opponent`, `first_round` and `n_rounds`, and lies within one
-    word of `round_masks`. Bit i of `defected` and `opponent_defected` is set for a D in its i-th
-    round. With 'payoff' in `numbers` it also has `points`, and with 'cumulative' it has
-    `greatest_score` and `last_score`.
+    A span has its side, `player`, `opponent`, `word`, `first_round` and `n_rounds`. Bit i of
+    `defected` and `opponent_defected` is set for a D in its i-th round. With 'payoff' or
+    'cumulative' in `numbers`, it also has the array `payoff_by_round` or `cumulative_by_round`.
     """
 
     def plan(part: DataFrame, split: bool) -> DataFrame:
@@ -49,24 +58,52 @@ def map_spans(rounds: DataFrame, step: Step, numbers: Sequence[str] = ()) -> Dat
     return route_by_size(rounds, MATCH, plan)
 
 
+def clean_spans(rounds: DataFrame) -> DataFrame:
+    """The spans of `map_spans`, for a job that does not scan along the sides."""
+    return map_spans(rounds, lambda spans, _: spans)
+
+
+def span_moves(spans: DataFrame) -> DataFrame:
+    """Repeat each span for each of its rounds, adding `round`, its `offset` and both actions."""
+    return spans.selectExpr("*", "explode(sequence(0, n_rounds - 1)) AS offset").selectExpr(
+        "*",
+        "first_round + offset AS round",
+        "IF(getbit(defected, offset) = 1, 'D', 'C') AS action",
+        "IF(getbit(opponent_defected, offset) = 1, 'D', 'C') AS opponent_action",
+    )
+
+
+def clean_actions(rounds: DataFrame) -> DataFrame:
+    """`cleaning.clean_rounds` without scores or reasons, which is several times cheaper."""
+    return span_moves(clean_spans(rounds)).selectExpr(*MOVE_COLUMNS)
+
+
+def side_words(rounds: DataFrame) -> DataFrame:
+    """Per side and word, the masks of the clean rounds: all `present`, and those `defected` on."""
+    start = f"int(first_round - 1L - word * {WORD_SIZE})"
+    words = clean_spans(rounds).groupBy(*SIDE, "word")
+    return words.agg(
+        F.expr(f"bit_or(shiftleft(shiftleft(1L, n_rounds) - 1, {start})) AS present"),
+        F.expr(f"bit_or(shiftleft(defected, {start})) AS defected"),
+    )
+
+
 def _stretches(played: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Merge the rows of a word that agree in delay, names and bases."""
-    keys = [*MATCH, "player_a", "player_b", word(), F.expr("row_seq - round AS delay")]
-    masks = []
+    """Merge the rows of a word that agree in delay, names and the high bits of the numbers."""
+    keys = [*MATCH, "player_a", "player_b", "word", "row_seq - round AS delay"]
+    placed, merged = [f"{_LANE} AS lane"], []
     for slot in SLOTS:
-        masks += [
-            f"bit_or(IF(payoff_{slot} IS NULL, 0, bit)) AS scored_{slot}",
-            f"bit_or(IF(action_{slot} = 'D', bit, 0)) AS defected_{slot}",
+        merged += [
+            mask_of(f"payoff_{slot} IS NOT NULL").alias(f"scored_{slot}"),
+            mask_of(f"action_{slot} = 'D'").alias(f"defected_{slot}"),
         ]
         for name in numbers:
-            n_bits = _REMAINDER_BITS[name]
-            # Flipping the top bit centres the bases, so that small values of either sign share one.
-            remainder = f"((bigint({name}_{slot}) ^ {2 ** (n_bits - 1)}) & {2**n_bits - 1})"
-            slices = (f"bit_or(IF(({remainder} & {2**b}) > 0, bit, 0))" for b in range(n_bits))
-            keys.append(F.expr(f"{name}_{slot} - {remainder} AS {name}_base_{slot}"))
-            masks.append(f"array({', '.join(slices)}) AS {name}_slices_{slot}")
-    rows = played.selectExpr("*", f"shiftleft(1L, {PLACE}) AS bit")
-    return rows.groupBy(*keys).agg(*map(F.expr, masks))
+            low = f"{name}_low_{slot}"
+            keys.append(f"{name}_{slot} & ~{_LOW_MASK}L AS {name}_high_{slot}")
+            placed.append(f"shiftleft({name}_{slot} & {_LOW_MASK}L, {_SHIFT}) AS {low}")
+            lanes = ", ".join(f"bit_or(IF(lane = {lane}, {low}, 0L))" for lane in range(_LANES))
+            merged.append(F.expr(f"array({lanes}) AS {low}"))
+    return with_word(played).selectExpr("*", *placed).groupBy(*map(F.expr, keys)).agg(*merged)
 
 
 def _with_first_arrivals(stretches: DataFrame) -> DataFrame:
@@ -82,36 +119,27 @@ def _with_first_arrivals(stretches: DataFrame) -> DataFrame:
 
 def _cut_at_gaps(stretches: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """One span for each slot and unbroken series of kept rounds."""
-    spans = (
+    series = (
         player_views(stretches, theirs="defected")
         .selectExpr("*", f"explode(sequence(0, {WORD_SIZE - 1})) AS start")
         .where("getbit(kept & ~shiftleft(kept, 1), start) = 1")
         # Adding a series' lowest bit carries through the series and clears it.
         .selectExpr("*", "kept & ~(kept + shiftleft(1L, start)) AS span")
     )
-    columns = [
+    by_round = (
+        f"""transform(sequence(start, start + bit_count(span) - 1), place ->
+                {name}_high | (shiftright({name}_low[{_LANE}], {_SHIFT}) & {_LOW_MASK}L)
+            ) AS {name}_by_round"""
+        for name in numbers
+    )
+    return series.selectExpr(
+        *SIDE,
+        "player",
+        "opponent",
+        "word",
         f"int(word * {WORD_SIZE} + start + 1) AS first_round",
         "bit_count(span) AS n_rounds",
         "shiftright(defected & span, start) AS defected",
         "shiftright(opponent_defected & span, start) AS opponent_defected",
-    ]
-    if "payoff" in numbers:
-        columns.append(f"{_total('payoff', 'span')} AS points")
-    if "cumulative" in numbers:
-        # From the top bit down, keep the rounds that have the bit, if any of those left do.
-        spans = spans.withColumn("best", F.col("span"))
-        for b in reversed(range(_REMAINDER_BITS["cumulative"])):
-            narrowed = f"(best & cumulative_slices[{b}])"
-            spans = spans.withColumn("best", F.expr(f"IF({narrowed} = 0, best, {narrowed})"))
-        columns += [
-            f"{_total('cumulative', 'best & -best')} AS greatest_score",
-            f"{_total('cumulative', 'span & ~shiftright(span, 1)')} AS last_score",
-        ]
-    return spans.selectExpr(*SIDE, "player", "opponent", *columns)
-
-
-def _total(name: str, mask: str) -> str:
-    """SQL for the sum of a number over the rounds in `mask`."""
-    bits = range(_REMAINDER_BITS[name])
-    remainders = (f"{2**b} * bit_count({name}_slices[{b}] & {mask})" for b in bits)
-    return " + ".join([f"{name}_base * bit_count({mask})", *remainders])
+        *by_round,
+    )

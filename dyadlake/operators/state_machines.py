@@ -11,11 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import outcome_code
 from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.spans import clean_spans
 from dyadlake.schemas import SIDE
 from dyadlake.settings import max_group_rows
 
+# Each move of a block's `spans` as one number: four times its round plus its outcome code.
+_PACKED_MOVES = """flatten(transform(spans, span -> transform(
+    sequence(0, span.n_rounds - 1),
+    i -> 4L * (span.first_round + i)
+         + 2 * getbit(span.defected, i) + getbit(span.opponent_defected, i))))"""
+
 
 def machines_in(registry: DataFrame) -> DataFrame:
     """The registry's state machines as `rule`, `chances` by state and the table `transitions`.
@@ -33,35 +39,17 @@ def machines_in(registry: DataFrame) -> DataFrame:
     )
 
 
-def _states_before(transitions: pa.Array, moves: pa.Array, entry: pa.Array) -> pa.Array:
-    """For each block, the states that the machine is in before each of its moves."""
-    outcomes = (moves.flatten().to_numpy() & 3).tolist()
-    ends = [0, *accumulate(moves.value_lengths().to_pylist())]
-    states: list[int] = []
-    for table, state, (start, end) in zip(transitions, entry.to_pylist(), pairwise(ends)):
-        next_state = table.values.to_numpy().tolist()
-        for outcome in outcomes[start:end]:
-            states.append(state)
-            state = next_state[4 * state + outcome]
-    return pa.ListArray.from_arrays(ends, pa.array(states, pa.int32()))
-
-
-def trace_states(clean: DataFrame, machines: DataFrame, rule: str | None = None) -> DataFrame:
-    """Each move with the machine's `state` before it and that state's `p_cooperate`.
+def trace_states(rounds: DataFrame, machines: DataFrame, rule: str | None = None) -> DataFrame:
+    """Each clean move with the machine's `state` before it and that state's `p_cooperate`.
 
     A side is traced through the machine `rule`, or by default through the one that its first row's
     player names. Sides without a machine give no rows.
     """
-    block = F.expr(f"round div {max_group_rows(clean.sparkSession)} AS block")
-    packed_move = F.col("round").cast("bigint") * 4 + outcome_code()
-    blocks = clean.groupBy(*SIDE, block).agg(
-        F.min_by("player", "round").alias("player"),
-        F.sort_array(F.collect_list(packed_move)).alias("moves"),
-    )
     side = Window.partitionBy(*SIDE).orderBy("block")
-    blocks = blocks.withColumns(
+    blocks = _blocks(clean_spans(rounds)).withColumns(
         {"player": F.first("player").over(side), "is_last": F.lead("block").over(side).isNull()}
-    ).withColumn("rule", F.col("player") if rule is None else F.lit(rule))
+    )
+    named = blocks.withColumn("rule", F.col("player") if rule is None else F.lit(rule))
 
     exits = F.expr("""IF(is_last, NULL, transform(
         sequence(0, size(chances) - 1),
@@ -70,7 +58,8 @@ def trace_states(clean: DataFrame, machines: DataFrame, rule: str | None = None)
     entry = F.expr("aggregate(earlier_exits, 0, (at, exits) -> exits[at])")
     states = F.arrow_udf(_states_before, "array<int>")("transitions", "moves", entry)
     return (
-        join_lookup(blocks, machines, ["rule"])
+        join_lookup(named, machines, ["rule"])
+        .withColumn("moves", F.expr(_PACKED_MOVES))
         .withColumn("exits", exits)
         .withColumn("earlier_exits", earlier_exits)
         .withColumn("states", states)
@@ -85,3 +74,26 @@ def trace_states(clean: DataFrame, machines: DataFrame, rule: str | None = None)
             "chances[states] AS p_cooperate",
         )
     )
+
+
+def _blocks(spans: DataFrame) -> DataFrame:
+    """Per side and bounded range of rounds, the `spans` in order and the first one's `player`."""
+    block = F.expr(f"first_round div {max_group_rows(spans.sparkSession)} AS block")
+    span = F.struct("first_round", "n_rounds", "defected", "opponent_defected")
+    return spans.groupBy(*SIDE, block).agg(
+        F.min_by("player", "first_round").alias("player"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
+    )
+
+
+def _states_before(transitions: pa.Array, moves: pa.Array, entry: pa.Array) -> pa.Array:
+    """For each block, the states that the machine is in before each of its moves."""
+    outcomes = (moves.flatten().to_numpy() & 3).tolist()
+    ends = [0, *accumulate(moves.value_lengths().to_pylist())]
+    states: list[int] = []
+    for table, state, (start, end) in zip(transitions, entry.to_pylist(), pairwise(ends)):
+        next_state = table.values.to_numpy().tolist()
+        for outcome in outcomes[start:end]:
+            states.append(state)
+            state = next_state[4 * state + outcome]
+    return pa.ListArray.from_arrays(ends, pa.array(states, pa.int32()))

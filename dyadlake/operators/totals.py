@@ -4,7 +4,7 @@ It is smaller than the rounds by about the bucket size. It can be had from store
 enriching anything, straight from raw rounds; both give the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,61 +17,69 @@ from dyadlake.schemas import SIDE
 
 GRAIN = (*SIDE, "player", "opponent", "round_bucket")
 
-_LAST_ROUND = "IF(last_score IS NULL, NULL, first_round + (n_rounds - 1))"
-_FROM_NUMBERS = {
-    "payoff": ["sum(points) AS points"],
-    "cumulative": [
-        "max(greatest_score) AS greatest_score",
-        f"max({_LAST_ROUND}) AS last_scored_round",
-        f"max_by(last_score, {_LAST_ROUND}) AS last_score",
+# Groups of columns that take extra work on raw rounds, so a job names those it needs.
+POINTS, SCORES, REACTIONS = EXTRAS = ("points", "scores", "reactions")
+
+_SCORED_ROUND = "IF(cumulative_score IS NULL, NULL, round)"
+_OF_ROWS = [
+    "min(round) AS first_round",
+    "count(*) AS n_rounds",
+    "count_if(cooperated) AS n_cooperated",
+    "count_if(mutual_cooperation) AS n_mutual_cooperation",
+    "count_if(mutual_defection) AS n_mutual_defection",
+    "sum(payoff) AS points",
+    "max(cumulative_score) AS greatest_score",
+    f"max({_SCORED_ROUND}) AS last_scored_round",
+    f"max_by(cumulative_score, {_SCORED_ROUND}) AS last_score",
+    "count_if(forgave) AS n_forgave",
+    "count_if(retaliated) AS n_retaliated",
+]
+
+# Within a span, either every running score is null or none is.
+_SCORED_END = "IF(cumulative_by_round[0] IS NULL, NULL, first_round + (n_rounds - 1))"
+_OF_SPANS = [
+    "min(first_round) AS first_round",
+    "sum(n_rounds) AS n_rounds",
+    "sum(n_rounds - bit_count(defected)) AS n_cooperated",
+    "sum(n_rounds - bit_count(defected | opponent_defected)) AS n_mutual_cooperation",
+    "sum(bit_count(defected & opponent_defected)) AS n_mutual_defection",
+]
+_NUMBERS = {POINTS: "payoff", SCORES: "cumulative"}
+_EXTRAS_OF_SPANS = {
+    POINTS: ["sum(aggregate(payoff_by_round, 0L, (sum, payoff) -> sum + payoff)) AS points"],
+    SCORES: [
+        "max(array_max(cumulative_by_round)) AS greatest_score",
+        f"max({_SCORED_END}) AS last_scored_round",
+        f"max_by(cumulative_by_round[n_rounds - 1], {_SCORED_END}) AS last_score",
+    ],
+    REACTIONS: [
+        "sum(bit_count(provoked & ~defected)) AS n_forgave",
+        "sum(bit_count(provoked & defected)) AS n_retaliated",
     ],
 }
 
 
 def silver_totals(silver: DataFrame) -> DataFrame:
     """The totals of Silver rows."""
-    scored_round = "IF(cumulative_score IS NULL, NULL, round)"
-    measures = [
-        "min(round) AS first_round",
-        "count(*) AS n_rounds",
-        "count_if(cooperated) AS n_cooperated",
-        "count_if(mutual_cooperation) AS n_mutual_cooperation",
-        "count_if(mutual_defection) AS n_mutual_defection",
-        "count_if(forgave) AS n_forgave",
-        "count_if(retaliated) AS n_retaliated",
-        "sum(payoff) AS points",
-        "max(cumulative_score) AS greatest_score",
-        f"max({scored_round}) AS last_scored_round",
-        f"max_by(cumulative_score, {scored_round}) AS last_score",
-    ]
-    return silver.groupBy(*GRAIN).agg(*map(F.expr, measures))
-
-
-def raw_totals(rounds: DataFrame, numbers: Sequence[str] = ("payoff", "cumulative")) -> DataFrame:
-    """The totals of raw rounds, in buckets of the default size.
-
-    Without 'payoff' in `numbers` they lack `points`, and without 'cumulative' the scores, and those
-    columns are not carried through the shuffle.
-    """
-    after_previous = Scan(lags={"starts_provoked": ("ends_provoked", 1)})
-
-    def with_provocations(spans: DataFrame, sides: Sequences) -> DataFrame:
-        ends = spans.selectExpr("*", "shiftright(opponent_defected, n_rounds - 1) AS ends_provoked")
-        provoked = "shiftleft(opponent_defected, 1) | zeroifnull(starts_provoked)"
-        in_span = f"({provoked}) & (shiftleft(1L, n_rounds) - 1) AS provoked"
-        return sides.scan(ends, after_previous).selectExpr("*", in_span)
-
-    measures = [
-        "min(first_round) AS first_round",
-        "sum(n_rounds) AS n_rounds",
-        "sum(n_rounds - bit_count(defected)) AS n_cooperated",
-        "sum(n_rounds - bit_count(defected | opponent_defected)) AS n_mutual_cooperation",
-        "sum(bit_count(defected & opponent_defected)) AS n_mutual_defection",
-        "sum(bit_count(provoked & ~defected)) AS n_forgave",
-        "sum(bit_count(provoked & defected)) AS n_retaliated",
-        *(measure for name in numbers for measure in _FROM_NUMBERS[name]),
-    ]
+    return silver.groupBy(*GRAIN).agg(*map(F.expr, _OF_ROWS))
+
+
+def raw_totals(rounds: DataFrame, extras: Collection[str] = EXTRAS) -> DataFrame:
+    """The totals of raw rounds in buckets of the default size: counts of moves, and `extras`."""
+
+    def step(spans: DataFrame, sides: Sequences) -> DataFrame:
+        return _with_provocations(spans, sides) if REACTIONS in extras else spans
+
+    spans = map_spans(rounds, step, [_NUMBERS[extra] for extra in extras if extra in _NUMBERS])
     # A default bucket is a whole number of words, so no span straddles two.
     bucket = round_bucket("first_round", DEFAULT_SIZES.bucket_size)
-    spans = map_spans(rounds, with_provocations, numbers).withColumn("round_bucket", bucket)
-    return spans.groupBy(*GRAIN).agg(*map(F.expr, measures))
+    measures = _OF_SPANS + [measure for extra in extras for measure in _EXTRAS_OF_SPANS[extra]]
+    return spans.withColumn("round_bucket", bucket).groupBy(*GRAIN).agg(*map(F.expr, measures))
+
+
+def _with_provocations(spans: DataFrame, sides: Sequences) -> DataFrame:
+    """Add the mask `provoked` of a span's rounds that directly follow a D of the opponent."""
+    ends = spans.selectExpr("*", "shiftright(opponent_defected, n_rounds - 1) AS ends_provoked")
+    starts = sides.scan(ends, Scan(lags={"starts_provoked": ("ends_provoked", 1)}))
+    provoked = "shiftleft(opponent_defected, 1) | zeroifnull(starts_provoked)"
+    return starts.selectExpr("*", f"({provoked}) & (shiftleft(1L, n_rounds) - 1) AS provoked")

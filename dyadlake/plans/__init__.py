@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-A job wires operators to the input tables and fixes their parameters. Jobs that store tables take
-an optional `root`; without one they use a new folder in the session's checkpoint directory.
+A job wires operators to its tables and sets their parameters. Jobs that only read also accept the
+root of a lake as their folder. Jobs that store tables take an optional `root`; without one they use
+a new folder in the session's checkpoint directory.
 """

@@ -3,49 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import policies, reconciliation, scoring
-from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.plans.tables import open_table, open_tables
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rows as they arrived, were kept and were dropped, and whether it awaits Silver."""
     names = ("run_manifests", "match_rounds", "llm_decisions", "silver_attempts")
-    return reconciliation.load_summary(*read_tables(spark, data_dir, *names))
+    return reconciliation.load_summary(*open_tables(spark, data_dir, *names))
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged or planned match, with how much of it is there."""
-    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
+    rounds, manifests = open_tables(spark, data_dir, "match_rounds", "run_manifests")
     return reconciliation.run_completeness(rounds, manifests)
 
 
 def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether reruns logged the same moves, and where they first differ."""
-    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
+    rounds, manifests = open_tables(spark, data_dir, "match_rounds", "run_manifests")
     return reconciliation.reproducibility_check(rounds, manifests)
 
 
 def decision_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model moves and model calls that do not agree with each other."""
-    rounds, calls = read_tables(spark, data_dir, "match_rounds", "llm_decisions")
+    rounds, calls = open_tables(spark, data_dir, "match_rounds", "llm_decisions")
     return reconciliation.decision_reconciliation(rounds, calls)
 
 
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged payoffs and running totals that cannot be right."""
-    return scoring.score_audit(*read_tables(spark, data_dir, "match_rounds", "run_manifests"))
+    return scoring.score_audit(*open_tables(spark, data_dir, "match_rounds", "run_manifests"))
 
 
 def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move judged by the coded rule that its player is named after."""
-    return policies.policy_audit(read_table(spark, data_dir, "match_rounds"))
+    return policies.policy_audit(open_table(spark, data_dir, "match_rounds"))
 
 
 def custom_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves of users' own players judged by their state machines."""
-    rounds, registry = read_tables(spark, data_dir, "match_rounds", "strategy_registry")
+    rounds, registry = open_tables(spark, data_dir, "match_rounds", "strategy_registry")
     return policies.custom_policy_audit(rounds, registry)
 
 
 def policy_cross_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each coded rule explains each player."""
-    return policies.policy_cross_audit(read_table(spark, data_dir, "match_rounds"))
+    return policies.policy_cross_audit(open_table(spark, data_dir, "match_rounds"))

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import behaviour, ecology, history
-from dyadlake.operators.totals import raw_totals
-from dyadlake.sources.inputs import read_table
+from dyadlake.operators.totals import POINTS
+from dyadlake.plans.tables import open_gold, open_table
 
 
 def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_rounds")
+    return open_table(spark, data_dir, "match_rounds")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ecology.pair_payoffs(raw_totals(_rounds(spark, data_dir), ["payoff"]))
+    return ecology.pair_payoffs(open_gold(spark, data_dir).totals([POINTS]))
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def betrayal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endgame_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a player cooperates less as the planned end of a match comes near."""
-    manifests = read_table(spark, data_dir, "run_manifests")
+    manifests = open_table(spark, data_dir, "run_manifests")
     return behaviour.endgame_effect(_rounds(spark, data_dir), manifests)
 
 
@@ -78,4 +78,4 @@ def population_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooperation_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's groups of players that are linked by steady mutual cooperation."""
-    return ecology.cooperation_clubs(raw_totals(_rounds(spark, data_dir), []))
+    return ecology.cooperation_clubs(open_gold(spark, data_dir).totals())

@@ -1,5 +1,7 @@
 """Finding runs and looking at their results, as a dashboard would."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,57 +9,48 @@ from dyadlake.concurrency import run_together
 from dyadlake.functions import game
 from dyadlake.operators import aggregates, browsing, schedule
 from dyadlake.operators.policies import CODED_RULES
-from dyadlake.operators.positions import with_position
-from dyadlake.operators.totals import raw_totals
-from dyadlake.plans.raw import RawGold
+from dyadlake.plans.tables import open_gold, open_table
 from dyadlake.schemas import no_rows
-from dyadlake.sources.inputs import read_table
 from dyadlake.sources.scratch import materialize
 
 CLASSIC_TEMPTATION = "payoff_temptation = 5"
 
+_SCORES = ("total_score", "avg_score_per_round", "coop_rate")
+
 
 def expected_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that each run should contain."""
-    return schedule.expected_pairings(read_table(spark, data_dir, "run_manifests"))
+    return schedule.expected_pairings(open_table(spark, data_dir, "run_manifests"))
 
 
 def payoff_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's payoffs make a repeated dilemma."""
-    manifests = read_table(spark, data_dir, "run_manifests")
+    manifests = open_table(spark, data_dir, "run_manifests")
     return manifests.select("run_id", *game.PAYOFF_COLUMNS, game.payoff_regime().alias("regime"))
 
 
 def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable labels for every run."""
-    return browsing.run_labels(read_table(spark, data_dir, "run_manifests"))
+    return browsing.run_labels(open_table(spark, data_dir, "run_manifests"))
 
 
 def runs_matching(
     spark: SparkSession,
     data_dir: str,
     condition: str = "payoff_temptation IN (5, 10) AND n_rounds = 2000",
+    table: str = "cross_run_summary",
 ) -> DataFrame:
-    """The leaderboard rows of the runs whose settings meet a condition, by player and time."""
-    gold = RawGold.read(spark, data_dir)
-    rounds = browsing.runs_matching(gold.rounds, gold.catalog, condition)
-    shown = RawGold(rounds, gold.catalog).cross().select(
-        "run_id",
-        "player",
-        "created_at",
-        "seed",
-        "payoff_temptation",
-        "rank",
-        "total_score",
-        "avg_score_per_round",
-        "coop_rate",
-    )
-    return with_position(shown, browsing.presentation_order("cross_run_summary"))
+    """A Gold table's rows for the runs whose settings meet a condition, in presentation order."""
+    rows = open_gold(spark, data_dir).where(condition)[table]
+    if table == "cross_run_summary":
+        settings = ["created_at", "seed", "payoff_temptation"]
+        rows = rows.select("run_id", "player", *settings, "rank", *_SCORES)
+    return browsing.ordered_gold(rows, table)
 
 
 def ordered_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of every Gold row with its position in its table's presentation order."""
-    tables = RawGold.read(spark, data_dir).tables()
+    tables = open_gold(spark, data_dir).tables()
 
     def in_order(name: str) -> DataFrame:
         return browsing.ordered_gold(tables[name], name).withColumn("table_name", F.lit(name))
@@ -74,63 +67,72 @@ def ordered_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players that really appear in each run."""
-    return browsing.distinct_players(raw_totals(read_table(spark, data_dir, "match_rounds"), []))
+    return browsing.distinct_players(open_gold(spark, data_dir).totals())
 
 
 def latest_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest leaderboard of all, and the newest with the classic temptation."""
-    gold = RawGold.read(spark, data_dir)
-    played = aggregates.runs_with_results(gold.catalog, gold.rounds)
+    gold = open_gold(spark, data_dir)
     scopes = {"any": "true", "classic": CLASSIC_TEMPTATION}
-    picks = materialize(browsing.latest_runs(played, scopes))
-    summary = gold.of_runs(picks.select("run_id").distinct()).summary()
-    scores = ["total_score", "avg_score_per_round", "coop_rate", "wins", "losses", "draws"]
-    return summary.join(picks, "run_id").select(*picks.columns, "player", "rank", *scores)
+    picks = materialize(browsing.latest_runs(gold.runs_with_results(), scopes))
+    summary = gold.of_runs(picks.select("run_id").distinct())["tournament_summary"]
+    shown = [*picks.columns, "player", "rank", *_SCORES, "wins", "losses", "draws"]
+    return summary.join(picks, "run_id").select(*shown)
 
 
 def slice_gold(
     spark: SparkSession,
     data_dir: str,
     condition: str = CLASSIC_TEMPTATION,
-    players: tuple[str, ...] = ("grim_trigger", "joss", "tit_for_tat"),
+    players: Sequence[str] | None = ("grim_trigger", "joss", "tit_for_tat"),
+    table: str = "behavioral_drift",
 ) -> DataFrame:
-    """The behavioural drift of a few players in the runs whose settings meet a condition."""
-    drift = RawGold.read(spark, data_dir).where(condition).drift()
-    return browsing.slice_gold(drift, players=players)
+    """A Gold table's rows for a few players in the runs whose settings meet a condition."""
+    return browsing.slice_gold(open_gold(spark, data_dir).where(condition)[table], players=players)
 
 
 def forgiveness_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's forgiveness beside its score and rank."""
-    gold = RawGold.read(spark, data_dir).tables()
+    gold = open_gold(spark, data_dir).tables()
     return browsing.forgiveness_vs_score(gold["forgiveness_index"], gold["tournament_summary"])
 
 
-def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_ids: Sequence[str] | None = None,
+    metrics: Sequence[str] = browsing.RUN_METRICS,
+) -> DataFrame:
     """Each player's rank, scores and cooperation from run to run."""
-    gold = RawGold.read(spark, data_dir)
-    return browsing.compare_runs(gold.cross(), gold.catalog)
+    gold = open_gold(spark, data_dir)
+    return browsing.compare_runs(gold["cross_run_summary"], gold["run_catalog"], run_ids, metrics)
 
 
 def ranked_matchup_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's full grid of head-to-head scores in leaderboard order."""
-    results = materialize(RawGold.read(spark, data_dir).results())
+    results = materialize(open_gold(spark, data_dir).results())
     matchups, summary = aggregates.matchup_matrix(results), aggregates.tournament_summary(results)
     return browsing.ranked_matchup_grid(matchups, summary)
 
 
-def matchup_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and cooperation against each coded strategy, one column per opponent."""
-    return browsing.matchup_pivot(RawGold.read(spark, data_dir).matchups(), list(CODED_RULES))
+def matchup_pivot(
+    spark: SparkSession, data_dir: str, opponents: Sequence[str] = tuple(CODED_RULES)
+) -> DataFrame:
+    """Score and cooperation with one column per opponent, by default the coded strategies."""
+    return browsing.matchup_pivot(open_gold(spark, data_dir)["matchup_matrix"], opponents)
 
 
-def rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's ranks in the runs it entered, beside those runs' labels."""
-    return browsing.rank_lists(RawGold.read(spark, data_dir).cross())
+def rank_pivot(
+    spark: SparkSession, data_dir: str, run_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Each player's ranks: as labelled lists over all runs, or with a column per listed run."""
+    cross = open_gold(spark, data_dir)["cross_run_summary"]
+    return browsing.rank_lists(cross) if run_ids is None else browsing.rank_pivot(cross, run_ids)
 
 
 def mean_rank_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players in order of their mean rank."""
-    return browsing.mean_rank_order(RawGold.read(spark, data_dir).cross())
+    return browsing.mean_rank_order(open_gold(spark, data_dir)["cross_run_summary"])
 
 
 def podium(
@@ -140,4 +142,5 @@ def podium(
     condition: str = "n_rounds = 2000 AND seed = 42",
 ) -> DataFrame:
     """The top places of comparable runs, ordered by temptation."""
-    return browsing.podium(RawGold.read(spark, data_dir).where(condition).cross(), places)
+    comparable = open_gold(spark, data_dir).where(condition)
+    return browsing.podium(comparable["cross_run_summary"], places)

@@ -4,38 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.functions.game import CLASSIC_PAYOFFS, has_payoffs
 from dyadlake.operators import experiments, scoring
-from dyadlake.operators.totals import raw_totals
-from dyadlake.plans.raw import RawGold
-from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.operators.totals import POINTS
+from dyadlake.plans.tables import open_gold
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ranks move between runs that differ only by seed."""
-    gold = RawGold.read(spark, data_dir)
-    return experiments.seed_stability(gold.cross(), gold.catalog)
+    gold = open_gold(spark, data_dir)
+    return experiments.seed_stability(gold["cross_run_summary"], gold["run_catalog"])
 
 
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks in runs that differ only in match length."""
-    gold = RawGold.read(spark, data_dir)
-    return experiments.horizon_sweep(gold.cross(), gold.catalog)
+    gold = open_gold(spark, data_dir)
+    return experiments.horizon_sweep(gold["cross_run_summary"], gold["run_catalog"])
 
 
 def self_play_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks in runs that differ only in whether players meet themselves."""
-    gold = RawGold.read(spark, data_dir)
-    return experiments.self_play_effect(gold.cross(), gold.catalog)
+    gold = open_gold(spark, data_dir)
+    return experiments.self_play_effect(gold["cross_run_summary"], gold["run_catalog"])
 
 
 def payoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's results and behaviour under every set of payoffs that was played."""
-    gold = RawGold.read(spark, data_dir).tables()
+    gold = open_gold(spark, data_dir).tables()
     return experiments.payoff_sweep(gold["cross_run_summary"], gold["forgiveness_index"])
 
 
 def roster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's behaviour among nice, mixed and hostile company."""
-    gold = RawGold.read(spark, data_dir).where(has_payoffs(CLASSIC_PAYOFFS)).tables()
+    gold = open_gold(spark, data_dir).where(has_payoffs(CLASSIC_PAYOFFS)).tables()
     return experiments.roster_composition(
         gold["cross_run_summary"], gold["forgiveness_index"], gold["run_catalog"]
     )
@@ -43,16 +42,16 @@ def roster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooperation_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run ended up between mutual defection and mutual cooperation."""
-    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-    return experiments.cooperation_surplus(raw_totals(rounds, ["payoff"]), manifests)
+    gold = open_gold(spark, data_dir)
+    return experiments.cooperation_surplus(gold.totals([POINTS]), gold["run_catalog"])
 
 
 def matchup_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairings that start or stop paying off under other payoffs."""
-    gold = RawGold.read(spark, data_dir)
-    return experiments.matchup_flips(gold.results(), gold.catalog)
+    gold = open_gold(spark, data_dir)
+    return experiments.matchup_flips(gold.results(), gold["run_catalog"])
 
 
 def rescore_payoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking had the same moves been paid differently."""
-    return scoring.rescore(raw_totals(read_table(spark, data_dir, "match_rounds"), []))
+    return scoring.rescore(open_gold(spark, data_dir).totals())

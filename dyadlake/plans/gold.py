@@ -1,60 +1,58 @@
-"""The clean rounds and the aggregate tables, computed straight from the raw inputs."""
+"""The clean rounds, the aggregate tables and their checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import aggregates, cleaning, quality, scoring
-from dyadlake.operators.totals import raw_totals
-from dyadlake.plans.raw import RawGold
-from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.operators.totals import SCORES
+from dyadlake.plans.tables import open_gold, open_table, open_tables
 
 
 def clean_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player and round, without garbled rows and later copies."""
-    return cleaning.clean_rounds(read_table(spark, data_dir, "match_rounds"))
+    return cleaning.clean_rounds(open_table(spark, data_dir, "match_rounds"))
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's final score, cooperation and outcome."""
-    return RawGold.read(spark, data_dir).results()
+    return open_gold(spark, data_dir).results()
 
 
 def tournament_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's leaderboard."""
-    return RawGold.read(spark, data_dir).summary()
+    return open_gold(spark, data_dir)["tournament_summary"]
 
 
 def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's head-to-head scores and cooperation."""
-    return RawGold.read(spark, data_dir).matchups()
+    return open_gold(spark, data_dir)["matchup_matrix"]
 
 
 def behavioral_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's cooperation and payoff per hundred rounds."""
-    return RawGold.read(spark, data_dir).drift()
+    return open_gold(spark, data_dir)["behavioral_drift"]
 
 
 def forgiveness_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player forgave or struck back after a defection."""
-    return RawGold.read(spark, data_dir).forgiveness()
+    return open_gold(spark, data_dir)["forgiveness_index"]
 
 
 def cross_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaderboard row beside its run's settings."""
-    return RawGold.read(spark, data_dir).cross()
+    return open_gold(spark, data_dir)["cross_run_summary"]
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data check on the six aggregate tables."""
-    return quality.run_checks(RawGold.read(spark, data_dir).tables())
+    return quality.run_checks(open_gold(spark, data_dir).tables())
 
 
 def leaderboard_by_last_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ranking by last instead of greatest running score changes a leaderboard."""
-    totals = raw_totals(read_table(spark, data_dir, "match_rounds"), ["cumulative"])
-    return aggregates.leaderboard_by_last_score(totals)
+    return aggregates.leaderboard_by_last_score(open_gold(spark, data_dir).totals([SCORES]))
 
 
 def moves_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live run's leaderboard, straight from its unscored moves."""
-    moves, manifests = read_tables(spark, data_dir, "move_log", "run_manifests")
+    moves, manifests = open_tables(spark, data_dir, "move_log", "run_manifests")
     return scoring.leaderboard_from_moves(moves, manifests)

@@ -7,13 +7,13 @@ from dyadlake.lake import Lake
 from dyadlake.operators import calls, prompts, replies
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.enrichment import enrich_rounds
-from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.plans.tables import open_table, open_tables
 from dyadlake.sources.model_server import ChatClient
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The system text and prompt behind every live move of a persona."""
-    inputs = read_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
+    inputs = open_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
     return prompts.render_prompts(*inputs).select(*prompts.MOVE, "persona", "system_text", "prompt")
 
 
@@ -21,7 +21,7 @@ def live_model_replay(
     spark: SparkSession, data_dir: str, root: str, url: str, model: str
 ) -> DataFrame:
     """Ask the server at `url` what `model` would have played, and compare all models so far."""
-    inputs = read_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
+    inputs = open_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
     replays = Lake(spark, root).replays
     replays.ask(prompts.render_prompts(*inputs), model, lambda: ChatClient(url))
     return replays.compare()
@@ -29,41 +29,40 @@ def live_model_replay(
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial reply as an action and a reason, or as a fallback."""
-    return replies.parse_model_replies(*read_tables(spark, data_dir, "model_replies", "move_log"))
+    return replies.parse_model_replies(*open_tables(spark, data_dir, "model_replies", "move_log"))
 
 
 def replay_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each trial model would have played as the persona did."""
-    return replies.replay_agreement(*read_tables(spark, data_dir, "model_replies", "move_log"))
+    return replies.replay_agreement(*open_tables(spark, data_dir, "model_replies", "move_log"))
 
 
 def fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's model calls and the share that fell back."""
-    return calls.fallback_stats(read_table(spark, data_dir, "llm_decisions"))
+    return calls.fallback_stats(open_table(spark, data_dir, "llm_decisions"))
 
 
 def fallback_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a run's model calls kept failing."""
-    return calls.fallback_outages(read_table(spark, data_dir, "llm_decisions"))
+    return calls.fallback_outages(open_table(spark, data_dir, "llm_decisions"))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail latency per model and persona."""
-    return calls.latency_quantiles(read_table(spark, data_dir, "llm_decisions"))
+    return calls.latency_quantiles(open_table(spark, data_dir, "llm_decisions"))
 
 
 def model_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model calls that each run plans and the minutes that they should take."""
-    return calls.model_time_budget(*read_tables(spark, data_dir, "run_manifests", "llm_decisions"))
+    return calls.model_time_budget(*open_tables(spark, data_dir, "run_manifests", "llm_decisions"))
 
 
 def reason_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that go with defection in each persona's reasons."""
-    return calls.reason_terms(read_table(spark, data_dir, "llm_decisions"))
+    return calls.reason_terms(open_table(spark, data_dir, "llm_decisions"))
 
 
 def persona_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cooperation and forgiveness per model and persona, fallback moves set apart."""
-    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-    with_models = matches_with(rounds, lambda named: named.where(is_model_player("player")))
-    return calls.persona_behaviour(enrich_rounds(with_models), manifests)
+    rounds, manifests = open_tables(spark, data_dir, "match_rounds", "run_manifests")
+    return calls.persona_behaviour(enrich_rounds(matches_with(rounds, is_model_player)), manifests)

@@ -1,5 +1,6 @@
 """Jobs that write a lake and report on what they read back from it."""
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.measures import share
 from dyadlake.lake import Lake
+from dyadlake.operators.aggregates import gold_tables
 from dyadlake.operators.calls import with_line_numbers
-from dyadlake.operators.enrichment import Sizes
+from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.positions import with_position
 from dyadlake.operators.reconciliation import finished_runs, pending_runs
 from dyadlake.operators.skew import of_runs
-from dyadlake.plans.raw import RawGold
+from dyadlake.operators.totals import raw_totals
 from dyadlake.schemas import DECISION_FIELDS, MATCH, column_types
 from dyadlake.sources.inputs import read_table, read_tables
-from dyadlake.sources.scratch import new_folder
+from dyadlake.sources.scratch import materialize, new_folder
 
-# Jobs that land runs in two deliveries bring those created before this instant first.
-FIRST_DELIVERY_ENDS = "2025-03-17T00:00:00Z"
+# A backfill lands in instalments, so that a stop costs at most one. Each brings the runs created
+# before its cutoff, and a last one brings the rest.
+DEFAULT_CUTOFFS = ("2025-03-17T00:00:00Z",)
 
 # The column of each Gold table whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -54,12 +57,18 @@ def _lake(spark: SparkSession, root: str | None) -> Lake:
     return Lake(spark, root or new_folder(spark, "lake"))
 
 
-def _first_delivery(manifests: DataFrame, cutoff: str) -> DataFrame:
-    return manifests.where(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
+def _instalments(
+    cutoffs: Sequence[str], manifests: DataFrame, *logs: DataFrame
+) -> Iterator[tuple[DataFrame, ...]]:
+    for cutoff in cutoffs:
+        early = manifests.where(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
+        yield early, *(of_runs(log, early) for log in logs)
+    yield manifests, *logs
 
 
-def _turn(first_batch: int) -> Column:
-    return F.when(F.col("batch") <= first_batch, 1).otherwise(2)
+def _instalment_number(last_batches: Sequence[int]) -> Column:
+    """Which instalment, from 1, wrote the row's `batch`, given the last batch after each."""
+    return sum(((F.col("batch") > last).cast("int") for last in last_batches), F.lit(1))
 
 
 def _with_run_facts(runs: DataFrame, *facts: DataFrame) -> DataFrame:
@@ -85,20 +94,20 @@ def run_catalog(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def bronze_ingest(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = FIRST_DELIVERY_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Deliver the early runs to Bronze, then all runs, and account for what each run stored."""
-    manifests = read_table(spark, data_dir, "run_manifests")
-    logs = read_tables(spark, data_dir, "match_rounds", "llm_decisions")
+    """Deliver the runs to Bronze in instalments, and account for what each run stored."""
+    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds", "llm_decisions")
     bronze = _lake(spark, root).bronze
-    early = _first_delivery(manifests, cutoff)
-    first = bronze.ingest(early, *(of_runs(log, early) for log in logs))
-    bronze.ingest(manifests, *logs)
+    batches = [bronze.ingest(*instalment).batch for instalment in _instalments(cutoffs, *tables)]
 
     points = F.expr("sum(bigint(zeroifnull(payoff_a)) + zeroifnull(payoff_b)) AS payoff_total")
     stored_rounds = bronze.read("rounds").groupBy("run_id")
     accounts = _with_run_facts(
-        bronze.runs().select("run_id", _turn(first.batch).alias("delivery")),
+        bronze.runs().select("run_id", _instalment_number(batches).alias("delivery")),
         stored_rounds.agg(
             F.count_distinct("match_id").alias("n_matches"), F.count("*").alias("n_rows"), points
         ),
@@ -134,10 +143,16 @@ def decision_log_load(spark: SparkSession, data_dir: str, root: str | None = Non
     return lines.select("line_seq", *MATCH, "status", *column_types(DECISION_FIELDS))
 
 
-def silver_rounds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    rolling_window: int = DEFAULT_SIZES.rolling_window,
+    bucket_size: int = DEFAULT_SIZES.bucket_size,
+) -> DataFrame:
     """Enrich and store all runs, and return the stored Silver rows."""
-    silver = _lake(spark, root).silver
-    silver.enrich_pending(read_table(spark, data_dir, "match_rounds"))
+    silver, sizes = _lake(spark, root).silver, Sizes(rolling_window, bucket_size)
+    silver.enrich_pending(read_table(spark, data_dir, "match_rounds"), sizes)
     return silver.read()
 
 
@@ -183,8 +198,9 @@ def silver_rebuild_short_runs(
 
 def gold_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build, store and expose the six Gold tables, and give control totals for each."""
+    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
     gold = _lake(spark, root).gold
-    gold.publish(RawGold.read(spark, data_dir).tables())
+    gold.publish(gold_tables(materialize(raw_totals(rounds)), manifests))
 
     def control_totals(name: str, table: DataFrame) -> DataFrame:
         n_players = "count(DISTINCT player)" if "player" in table.columns else "bigint(NULL)"
@@ -200,21 +216,22 @@ def gold_publish(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def refresh_lake(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = FIRST_DELIVERY_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Land the early runs and refresh, land the rest and refresh again, and trace each run."""
-    rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-    lake = _lake(spark, root)
-    early = _first_delivery(manifests, cutoff)
-    lake.bronze.ingest(early, of_runs(rounds, early))
-    first = lake.refresh()
-    lake.bronze.ingest(manifests, rounds)
-    lake.refresh()
+    """Land the runs in instalments, refresh the lake after each, and trace each run through it."""
+    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds")
+    lake, batches = _lake(spark, root), []
+    for instalment in _instalments(cutoffs, *tables):
+        lake.bronze.ingest(*instalment)
+        batches.append(lake.refresh().silver_batch)
 
     leaderboards = lake.table("tournament_summary").groupBy("run_id")
     counts = ["silver_rows", "n_players", "n_matchups", "n_drift_rows"]
     traced = _with_run_facts(
-        lake.silver.runs().select("run_id", _turn(first.silver_batch).alias("enriched_in")),
+        lake.silver.runs().select("run_id", _instalment_number(batches).alias("enriched_in")),
         _rows_per_run(lake.table("silver_rounds"), "silver_rows"),
         _rows_per_run(lake.table("matchup_matrix"), "n_matchups"),
         _rows_per_run(lake.table("behavioral_drift"), "n_drift_rows"),

@@ -65,6 +65,12 @@ SILVER_ROUNDS = f"""{CLEAN_ROUNDS},
     round_bucket INT, prev_action STRING, prev_opponent_action STRING, coop_rate_so_far DOUBLE,
     rolling_coop_rate DOUBLE, defections_so_far BIGINT, forgave BOOLEAN, retaliated BOOLEAN"""
 
+SIDE_TOTALS = """
+    run_id STRING, match_id BIGINT, player_slot STRING, player STRING, opponent STRING,
+    round_bucket INT, first_round INT, n_rounds BIGINT, n_cooperated BIGINT,
+    n_mutual_cooperation BIGINT, n_mutual_defection BIGINT, points BIGINT, greatest_score BIGINT,
+    last_scored_round INT, last_score BIGINT, n_forgave BIGINT, n_retaliated BIGINT"""
+
 GOLD = {
     "tournament_summary": """
         run_id STRING, player STRING, n_matches BIGINT, total_score BIGINT,

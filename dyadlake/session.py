@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Move logs compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Likewise a megabyte of shuffled spans unpacks into over half a million moves.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A refresh runs more distinct stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -109,10 +109,10 @@ class KeyedTable:
         """The commit records that are in force, with their `batch`."""
         return self._history(self.commits.batches()).where("in_force").drop("in_force")
 
-    def read(self) -> DataFrame:
-        """All current rows."""
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
+        """All current rows, or those of them that lie in `batches`."""
         committed = set(self.commits.batches())
-        rows = self.rows.read(committed)
+        rows = self.rows.read(committed if batches is None else committed.intersection(batches))
         if self._can_replace(committed):
             rows = self._join(rows, self._history(committed).where("NOT in_force"), "left_anti")
         return rows.drop(BATCH, SHARD)
@@ -121,26 +121,22 @@ class KeyedTable:
         """The current rows of `keys`, from only the folders that hold them.
 
         `keys` may give just the leading columns of the key. With `before`, only batches with a
-        lower number are considered.
+        lower number are considered. The range of the first column reaches both scans, so asking
+        for recent runs reads neither the rows nor the commit records of older ones.
         """
         given = [name for name in self.key if name in keys.columns]
+        in_range = F.col(given[0]).between(*keys.agg(F.min(given[0]), F.max(given[0])).first())
         asked = keys.selectExpr(*given, "true AS asked").distinct()
+        records = self._history(self.commits.batches()).where(in_range).join(asked, given, "left")
         in_time = "true" if before is None else f"{BATCH} < {before:d}"
-        records = self._history(self.commits.batches()).join(asked, given, "left")
         wanted = F.expr(f"(asked AND in_force AND {in_time}) IS TRUE")
 
-        lead = F.col(self.key[0])
         per_folder = records.groupBy([BATCH, SHARD] if self.rows.sharded else [BATCH]).agg(
-            F.min(F.when(wanted, lead)).alias("lowest"),
-            F.max(F.when(wanted, lead)).alias("highest"),
-            F.every(wanted).alias("all_wanted"),
+            F.some(wanted).alias("some_wanted"), F.every(wanted).alias("all_wanted")
         )
-        folders = per_folder.where("lowest IS NOT NULL").collect()
+        folders = per_folder.where("some_wanted").collect()
 
-        rows = self.rows.read({folder[BATCH] for folder in folders})
-        if folders:
-            span = min(f.lowest for f in folders), max(f.highest for f in folders)
-            rows = rows.where(lead.between(*span))
+        rows = self.rows.read({folder[BATCH] for folder in folders}).where(in_range)
         if folders and self.rows.sharded:
             places = ", ".join(f"'{folder[BATCH]}/{folder[SHARD]}'" for folder in folders)
             rows = rows.where(f"concat({BATCH}, '/', {SHARD}) IN ({places})")

@@ -91,8 +91,8 @@ def live_match_progress(moves: DataFrame, manifests: DataFrame, folder: str) ->
 
     def progress(journal: DataFrame) -> DataFrame:
         words = materialize(
-            clean_moves(journal)
-            .groupBy(*MATCH, round_masks.word())
+            round_masks.with_word(clean_moves(journal))
+            .groupBy(*MATCH, "word")
             .agg(round_masks.mask_of().alias("mask"), F.max("played_at").alias("played_at"))
         )
         matches = words.groupBy(*MATCH).agg(F.max("played_at").alias("last_played_at"))

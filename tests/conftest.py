@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 
 from dyadlake.session import get_session
-from dyadlake.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.odd_logs import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import TIGHT_LIMITS, session_settings, write_tables
 
 # Tests are many short queries, which finish sooner on quickly compiled code.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -54,8 +56,7 @@ def odd_dir(spark, odd, tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the plans meant for hot keys and large lookups."""
-    with session_settings(spark, {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 8}):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -4,6 +4,7 @@ import io
 import json
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from itertools import count
@@ -18,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from dyadlake.functions.game import CLASSIC_PAYOFFS
 from dyadlake.plans.catalog import definition
+from dyadlake.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.inputs import INPUT_SCHEMAS
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
+# Limits so low that small tables take the plans meant for hot keys and large lookups.
+TIGHT_LIMITS = {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 8}
+
 _arrivals = count(1)
 
 
@@ -202,6 +207,26 @@ def stopped_before(table, action, *arguments):
         action(*arguments)
 
 
+def spoil(paths):
+    for path in paths:
+        path.write_text("Deliberately corrupted, so that opening this file fails the test.")
+
+
+def side_by_side(spark, action, names, settings=None):
+    """Run `action(session, name)` for all names at once, each in a session of its own.
+
+    Jobs on small tables mostly wait for Spark to plan them. Returns a finished future per name.
+    """
+
+    def run(name):
+        session = spark.newSession()
+        with session_settings(session, settings or {}):
+            return action(session, name)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

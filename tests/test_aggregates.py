@@ -9,6 +9,7 @@ from dyadlake.operators import aggregates
 from dyadlake.operators.quality import run_checks
 from dyadlake.operators.scoring import score_audit, score_moves
 from dyadlake.operators.totals import raw_totals
+from dyadlake.sources.scratch import materialize
 from tests.support import column, frame, manifest, match, records, rewritten
 
 ROSTER = ["tit_for_tat", "always_defect", "pavlov", "grim_trigger"]
@@ -35,7 +36,8 @@ def gold(spark):
     rows = []
     for number, (a, b) in enumerate(combinations_with_replacement(ROSTER, 2)):
         rows += match(actions(a, b), actions(b, a), a, b, match_id=number)
-    return aggregates.gold_tables(totals(spark, rows), frame(spark, "run_manifests", [manifest()]))
+    manifests = frame(spark, "run_manifests", [manifest()])
+    return aggregates.gold_tables(materialize(totals(spark, rows)), manifests)
 
 
 def test_the_leaderboard_shares_tied_ranks_and_counts_self_play_twice(gold):

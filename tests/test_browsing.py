@@ -22,7 +22,7 @@ def gold(spark):
     ]
     rounds = match("D", "C", run_id=FIRST) + match("C", "D", run_id=TWIN)
     rounds += match("C", "C", "x", "z", run_id=GREEDY)
-    totals = raw_totals(frame(spark, "match_rounds", rounds))
+    totals = materialize(raw_totals(frame(spark, "match_rounds", rounds)))
     tables = aggregates.gold_tables(totals, frame(spark, "run_manifests", manifests))
     return {name: materialize(table) for name, table in tables.items()}
 

@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 
 from dyadlake.operators import ecology
-from dyadlake.operators.cleaning import clean_rounds
+from dyadlake.operators.totals import raw_totals
 from dyadlake.plans import behaviour
 from dyadlake.settings import MAX_BROADCAST_ROWS
 from dyadlake.sources.inputs import read_table
@@ -73,7 +73,7 @@ def test_population_shares_follow_replicator_dynamics(spark, request, tables):
 
 
 def test_an_oversized_population_evolves_the_same_through_joins(spark, odd_dir):
-    pairs = ecology.pair_totals(clean_rounds(read_table(spark, odd_dir, "match_rounds")))
+    pairs = ecology.pair_payoffs(raw_totals(read_table(spark, odd_dir, "match_rounds")))
     with session_settings(spark, {MAX_BROADCAST_ROWS: 8}):
         shares = ecology.population_shares(pairs, generations=4, every=2)
     assert_same_rows(records(shares), list(shares_by_hand(odd_dir, 4, 2)))

@@ -2,18 +2,63 @@
 
 import pytest
 
+from dyadlake.lake import Lake
+from dyadlake.plans import browsing, experiments
 from dyadlake.plans.catalog import JOBS, JOBS_WITH_SQL, definition
-from tests.support import assert_same_rows, duckdb_rows, records
+from dyadlake.sources.inputs import read_tables
+from tests.support import TIGHT_LIMITS, assert_same_rows, duckdb_rows, records, side_by_side, spoil
+
+REPORTS = (browsing.__name__, experiments.__name__)
+WITHOUT_ROUNDS = [
+    *(name for name in JOBS_WITH_SQL if JOBS[name].__module__ in REPORTS),
+    "match_results",
+    "gold_checks",
+    "leaderboard_by_last_score",
+    "best_responses",
+    "fallback_outages",
+]
+
+
+def run_jobs(spark, data_dir, names=JOBS_WITH_SQL, settings=None):
+    def run(session, name):
+        return records(JOBS[name](session, data_dir))
+
+    return side_by_side(spark, run, names, settings)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    return run_jobs(spark, odd_dir, settings=TIGHT_LIMITS)
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, small_dir):
+    return run_jobs(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_a_lake(spark, odd_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("lake")
+    lake = Lake(spark, str(root))
+    tables = read_tables(spark, odd_dir, "run_manifests", "match_rounds", "llm_decisions")
+    lake.bronze.ingest(*tables, require_manifest=False)
+    lake.refresh()
+    spoil(root.glob("*/rounds/**/part-*"))
+    return run_jobs(spark, str(root), WITHOUT_ROUNDS)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, tight_limits, name):
+def test_on_odd_rows_with_hot_keys_split(on_odd_rows, odd_dir, name):
     expected = duckdb_rows(odd_dir, definition(name))
     assert expected
-    assert_same_rows(records(JOBS[name](spark, odd_dir)), expected)
+    assert_same_rows(on_odd_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    expected = duckdb_rows(small_dir, definition(name))
-    assert_same_rows(records(JOBS[name](spark, small_dir)), expected)
+def test_on_the_sample_tables(on_samples, small_dir, name):
+    assert_same_rows(on_samples[name].result(), duckdb_rows(small_dir, definition(name)))
+
+
+@pytest.mark.parametrize("name", WITHOUT_ROUNDS)
+def test_on_a_lake_without_reading_any_round(on_a_lake, odd_dir, name):
+    assert_same_rows(on_a_lake[name].result(), duckdb_rows(odd_dir, definition(name)))

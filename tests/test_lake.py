@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.lake import Lake
+from dyadlake.operators import aggregates
 from dyadlake.operators.enrichment import Sizes, enrich_rounds
-from dyadlake.plans.raw import RawGold
 from dyadlake.sources.inputs import read_tables
 from tests.support import (
     assert_same_rows,
@@ -19,6 +19,7 @@ from tests.support import (
     match,
     plan_of,
     records,
+    spoil,
     stopped_before,
 )
 
@@ -175,8 +176,7 @@ def test_one_run_is_read_from_its_own_folder_in_stored_order(spark, lake, tmp_pa
         stored = files(tmp_path / layer / "rounds")
         others = [path for path in stored if all(row["run_id"] != "e" for row in rows_in(path))]
         assert others
-        for path in others:
-            path.write_text("Deliberately corrupted, so that opening this file fails the test.")
+        spoil(others)
     wanted, _ = runs(spark, "e")
     for table in (lake.silver.read(wanted), lake.bronze.read_runs("rounds", wanted)):
         assert set(column(table, "run_id")) == {"e"}
@@ -196,22 +196,35 @@ def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):
 
     unseeded = frame(spark, "run_manifests", [manifest("b", seed=None)])
     lake.bronze.ingest(unseeded, runs(spark, "b")[1])
-    assert [check.column_name for check in lake.refresh().failed_checks] == ["seed"]
+    failed = lake.refresh().failed_checks
+    assert [check.column_name for check in failed] == ["seed"]
+    assert column(lake.failing_rows(failed[0]), "run_id") == ["b"]
     assert column(lake.sql(question), "run_id", "run_id") == ["a", "b"]
     assert spark.table("run_catalog").count() == 2
     assert pq.read_table(lake.gold.location("run_catalog")).num_rows == 2
 
 
+def test_gold_follows_rebuilt_runs_without_reading_older_rounds_again(spark, lake, tmp_path):
+    lake.silver.enrich_pending(runs(spark, "a", "b")[1])
+    lake.silver.sum_up()
+    spoil(files(tmp_path / "silver/rounds"))
+    lake.silver.enrich(runs(spark, "b", moves="CCC")[1], runs(spark, "b")[0])
+    assert column(lake.table("match_results"), "final_score", "run_id") == [5, 5, 9, 9]
+    lake.publish_gold()
+    assert column(lake.table("tournament_summary"), "total_score", "run_id") == [5, 5, 9, 9]
+
+
 def test_an_unknown_table_is_refused_with_the_valid_names(lake):
     with pytest.raises(LookupError, match="silver_rounds, tournament_summary"):
         lake.table("rounds")
 
 
 def test_an_upsert_changes_only_its_runs_and_survives_a_stop(spark, lake):
+    name, redone = "tournament_summary", runs(spark, "b")[0]
+
     def leaderboard(*rows):
-        return RawGold(frame(spark, "match_rounds", list(rows)), runs(spark)[0]).summary()
+        return aggregates.leaderboard(frame(spark, "match_rounds", list(rows)))
 
-    name, redone = "tournament_summary", runs(spark, "b")[0]
     earlier = leaderboard(*match("C", "C", run_id="a"), *match("C", "C", "x", "gone", run_id="b"))
     lake.gold.publish({name: earlier})
     fresh = leaderboard(*match("D", "C", "x", "new", run_id="b"))

@@ -5,11 +5,16 @@ import re
 import pytest
 
 from dyadlake.operators.enrichment import enrich_rounds
+from dyadlake.operators.scoring import score_audit, score_moves
+from dyadlake.operators.skew import of_runs
 from dyadlake.plans.catalog import JOBS
 from dyadlake.settings import MAX_BROADCAST_ROWS
-from dyadlake.sources.inputs import read_table
+from dyadlake.sources.inputs import read_table, read_tables
 from tests.support import plan_of, session_settings
 
+# One shuffle merges the stretches of the map side, and one brings each match's together.
+SPAN_SHUFFLES = 2
+
 
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
@@ -36,20 +41,38 @@ def test_the_leaderboard_skips_the_columns_and_windows_it_does_not_need(spark, s
     "name",
     ["match_results", "policy_audit", "echo_feuds", "defection_lock_in", "drift_change_points"],
 )
-def test_per_match_jobs_shuffle_once_and_stay_in_the_jvm(spark, small_dir, name):
-    plan = plan_of(JOBS[name](spark, small_dir))
-    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 1)
+def test_per_match_jobs_shuffle_far_fewer_rows_than_they_read(spark, medium_dir, name):
+    result = JOBS[name](spark, medium_dir)
+    plan = plan_of(result)
+    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, SPAN_SHUFFLES)
     assert "Python" not in plan
 
+    result.toArrow()
+    stages = re.findall(r"ShuffleQueryStage \(\d+\).*rowCount=([\d.E+]+)", plan_of(result))
+    assert len(stages) == SPAN_SHUFFLES
+    assert sum(map(float, stages)) < read_table(spark, medium_dir, "match_rounds").count() / 4
+
 
-def test_runs_too_many_to_broadcast_are_joined_within_the_cleaning_shuffle(spark, small_dir):
+@pytest.mark.parametrize(
+    ("operator", "log", "cleaning_shuffles"),
+    [(score_moves, "move_log", 1), (score_audit, "match_rounds", SPAN_SHUFFLES)],
+)
+def test_runs_too_many_to_broadcast_are_joined_within_the_cleaning_shuffle(
+    spark, small_dir, operator, log, cleaning_shuffles
+):
     no_broadcasts = {MAX_BROADCAST_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
     with session_settings(spark, no_broadcasts):
-        plan = plan_of(JOBS["score_audit"](spark, small_dir))
-    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (2, 2)
+        plan = plan_of(operator(*read_tables(spark, small_dir, log, "run_manifests")))
+    assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (2, cleaning_shuffles + 1)
     assert "Broadcast" not in plan
 
 
+def test_the_range_of_chosen_runs_reaches_the_scan(spark, small_dir):
+    runs = spark.createDataFrame([("b",), ("d",)], "run_id STRING")
+    plan = plan_of(of_runs(read_table(spark, small_dir, "match_rounds"), runs))
+    assert "GreaterThanOrEqual(run_id,b), LessThanOrEqual(run_id,d)" in plan
+
+
 def test_row_accounts_need_no_sort(spark, small_dir):
     assert operators(plan_of(JOBS["load_summary"](spark, small_dir)), "Sort") == 0
 

@@ -11,6 +11,7 @@ from tests.support import (
     manifest,
     match,
     records,
+    side_by_side,
     stopped_before,
     write_tables,
 )
@@ -32,14 +33,25 @@ def deliveries(rows, seed):
     return [rows[: len(rows) // 2], rows[len(rows) // 2 : -3], rows[-3:] + rows[:2]]
 
 
+@pytest.fixture(scope="module")
+def after_three_deliveries(spark, odd, tmp_path_factory):
+    base = tmp_path_factory.mktemp("feeds")
+
+    def follow(session, name):
+        static = {table: odd[table] for table in odd.keys() - FEEDS[name]}
+        data_dir = write_tables(base / name, static)
+        for part in range(3):
+            arrived = {feed: deliveries(odd[feed], feed)[part] for feed in FEEDS[name]}
+            write_tables(data_dir, arrived, part)
+            table = JOBS[name](session, data_dir, root=f"{data_dir}/lake")
+        return records(table)
+
+    return side_by_side(spark, follow, FEEDS)
+
+
 @pytest.mark.parametrize("name", FEEDS)
-def test_restarts_over_shuffled_deliveries_end_up_exact(spark, odd, odd_dir, tmp_path, name):
-    data_dir = write_tables(tmp_path, {table: odd[table] for table in odd.keys() - FEEDS[name]})
-    for part in range(3):
-        arrived = {feed: deliveries(odd[feed], feed)[part] for feed in FEEDS[name]}
-        write_tables(tmp_path, arrived, part)
-        table = JOBS[name](spark, data_dir, root=str(tmp_path / "lake"))
-    assert_same_rows(records(table), duckdb_rows(odd_dir, definition(name)))
+def test_restarts_over_shuffled_deliveries_end_up_exact(after_three_deliveries, odd_dir, name):
+    assert_same_rows(after_three_deliveries[name].result(), duckdb_rows(odd_dir, definition(name)))
 
 
 @pytest.mark.parametrize("table", ["journal/commits", "match_points/commits", "standings/commits"])
