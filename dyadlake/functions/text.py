@@ -1,9 +1,24 @@
-"""Splitting stated reasons into terms."""
+"""Filling in text templates, and splitting stated reasons into terms."""
+
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def fill(template: str) -> Column:
+    """The template with each `{name}` replaced by that column; null if one of them is.
+
+    Unlike `format_string`, this does not parse the template again for every row.
+    """
+    pieces = []
+    for text, name, _, _ in Formatter().parse(template):
+        pieces.append(F.lit(text))
+        if name:
+            pieces.append(F.col(name).cast("string"))
+    return F.concat(*pieces)
+
+
 def terms(text: str) -> Column:
     """The text's maximal runs of letters, in any script, lower-cased and in order."""
     spaced = F.lower(F.regexp_replace(text, r"\P{L}+", " "))

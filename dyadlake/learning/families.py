@@ -18,7 +18,7 @@ def behaviour_clusters(profiles: DataFrame, n_clusters: int = 6) -> DataFrame:
     """
     filled = materialize(profiles.select("run_id", "player", *RESPONSES).fillna(0.5))
     points = filled.withColumn("features", array_to_vector(F.array(*RESPONSES)))
-    assigned = fit_clusters(points, F.lit(1), n_clusters, tolerance=1e-4).assign(points)
+    assigned = points.transform(fit_clusters(points, F.lit(1), n_clusters, tolerance=1e-4))
 
     clusters = assigned.groupBy("cluster")
     one_row_per_cluster = clusters.agg(*(F.avg(p).alias(f"mean_{p}") for p in RESPONSES))

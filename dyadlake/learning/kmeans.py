@@ -1,9 +1,7 @@
 """Repeatable k-means with MLlib, for points that occur many times."""
 
 from collections.abc import Callable
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +11,19 @@ from dyadlake.sources.scratch import materialize
 POINTS_PER_PARTITION = 25_000
 
 
-class Clusters(NamedTuple):
-    """The centres, and a function that adds the `cluster` nearest to each row's `features`."""
-
-    centres: np.ndarray
-    assign: Callable[[DataFrame], DataFrame]
-
-
-def fit_clusters(points: DataFrame, weight: Column, k: int, tolerance: float) -> Clusters:
-    """Cluster the vectors in `features` into `k` groups, or one per distinct vector if fewer.
+def fit_clusters(
+    points: DataFrame, weight: Column, k: int, tolerance: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the `cluster` nearest to each row's vector in `features`.
 
+    There are `k` clusters of the `points`, or one per distinct vector if those are fewer.
     Equal vectors are merged into one weighted point. MLlib's seeded draws depend on how rows are
     partitioned, so the points are laid out by their contents alone.
     """
     distinct = materialize(points.groupBy("features").agg(F.sum(weight).alias("weight")))
     n_points = distinct.count()
     if n_points < 2:
-        centres = np.array([row.features.toArray() for row in distinct.take(1)])
-        return Clusters(centres, lambda rows: rows.withColumn("cluster", F.lit(0)))
+        return lambda rows: rows.withColumn("cluster", F.lit(0))
 
     laid_out = distinct.repartition(n_points // POINTS_PER_PARTITION + 1, "features")
     k = min(k, n_points)
@@ -44,4 +37,4 @@ def fit_clusters(points: DataFrame, weight: Column, k: int, tolerance: float) ->
         weightCol="weight",
         predictionCol="cluster",
     ).fit(laid_out.sortWithinPartitions("features"))
-    return Clusters(np.array(model.clusterCenters()), model.transform)
+    return model.transform

@@ -70,11 +70,12 @@ def _game_sums(pairs: DataFrame, names: pd.Index) -> SumOverGames:
     def on_executors(term: Term) -> np.ndarray:
         def partial_sums(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = sum((indexed(block)(term) for block in blocks), np.zeros(len(names)))
-            yield pd.DataFrame({"index": np.arange(len(names)), "total": total})
+            touched = np.flatnonzero(total)
+            yield pd.DataFrame({"index": touched, "total": total[touched]})
 
         parts = pairs.mapInPandas(partial_sums, "index BIGINT, total DOUBLE")
         totals = parts.groupBy("index").agg(F.sum("total").alias("total")).toArrow()
-        return totals.sort_by("index")["total"].to_numpy()
+        return np.bincount(totals["index"].to_numpy(), totals["total"].to_numpy(), len(names))
 
     return on_executors
 

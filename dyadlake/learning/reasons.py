@@ -1,17 +1,9 @@
 """What the personas' stated reasons reveal: who is speaking, and about what."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    HashingTF,
-    Normalizer,
-    StringIndexer,
-)
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,42 +49,49 @@ def persona_from_reason(calls: DataFrame) -> DataFrame:
     )
 
 
-def reason_topics(
-    calls: DataFrame, n_topics: int = 8, vocabulary_size: int = 20_000, n_top_terms: int = 6
-) -> DataFrame:
+def reason_topics(calls: DataFrame, n_topics: int = 8, n_top_terms: int = 6) -> DataFrame:
     """Cluster the reasons by their TF-IDF vectors; give each persona, model and move its topic mix.
 
-    A topic is described by the terms that set its centre apart from the others. Reasons without
-    a single term are counted under a null topic, so each mix adds up to 1.
+    Reasons without a single term are counted under a null topic, so each mix adds up to 1.
     """
     speaker = ["persona", "model", "action"]
     stated = _stated_reasons(calls, *speaker).groupBy(*speaker, "reasoning").count()
     bag = F.array_sort(F.array_distinct(terms("reasoning"))).alias("terms")
     reasons = materialize(stated.groupBy(*speaker, bag).agg(F.sum("count").alias("n_reasons")))
-
-    usage = reasons.select(F.explode("terms").alias("term"), "n_reasons").groupBy("term").sum()
-    commonest = usage.toDF("term", "n").orderBy(F.desc("n"), "term").take(vocabulary_size)
-    if not commonest:
+    if reasons.isEmpty():
         return no_rows(calls.sparkSession, TOPICS)
-    vocabulary = [row.term for row in commonest]
-    points = _with_tf_idf(reasons, vocabulary, np.array([row.n for row in commonest]))
-    centres, assign = fit_clusters(points, F.col("n_reasons"), n_topics, tolerance=0.01)
-    salient = np.argsort(centres.mean(axis=0) - centres, kind="stable")[:, :n_top_terms]
-    descriptions = string_array(" ".join(vocabulary[i] for i in best) for best in salient)
-
-    topic = F.when(F.size("terms") > 0, F.col("cluster")).alias("topic")
-    mix = assign(points).groupBy(*speaker, topic).agg(*sums("n_reasons"))
+
+    themed = materialize(_with_topic(reasons, n_topics))
+    mix = themed.groupBy(*speaker, "topic").agg(*sums("n_reasons"))
     share = F.col("n_reasons") / F.sum("n_reasons").over(Window.partitionBy(*speaker))
-    described = mix.withColumns({"top_terms": descriptions[F.col("topic")], "share": share})
-    return conform(described, TOPICS)
+    described = mix.join(_top_terms(themed, n_top_terms), "topic", "left")
+    return conform(described.withColumn("share", share), TOPICS)
 
 
-def _with_tf_idf(rows: DataFrame, vocabulary: list[str], frequencies: np.ndarray) -> DataFrame:
-    """Add `features`: the unit vector of the row's `terms`, in which rare terms weigh more."""
-    rarity = Vectors.dense(np.log1p(frequencies.max() / frequencies))
+def _with_topic(reasons: DataFrame, n_topics: int) -> DataFrame:
+    """Terms are hashed, so a vocabulary of any size counts in full and stays on the executors."""
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighted"),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 13, binary=True),
+        IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(rows)
+    points, has_terms = Pipeline(stages=stages).fit(reasons).transform(reasons), F.size("terms") > 0
+    assign = fit_clusters(points.where(has_terms), F.col("n_reasons"), n_topics, tolerance=0.01)
+    topic = F.when(has_terms, F.col("cluster")).alias("topic")
+    return assign(points).select(*reasons.columns, topic)
+
+
+def _top_terms(themed: DataFrame, n_terms: int) -> DataFrame:
+    """Each topic's most telling terms: those that it uses often, and other topics seldom."""
+    uses = themed.withColumn("term", F.explode("terms")).groupBy("topic", "term")
+    own_share = F.col("n_reasons") / F.sum("n_reasons").over(Window.partitionBy("term"))
+    ranking = Window.partitionBy("topic").orderBy(F.desc("salience"), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return (
+        uses.agg(*sums("n_reasons"))
+        .withColumn("salience", F.col("n_reasons") * own_share**2)
+        .withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= n_terms)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_terms"))
+    )

@@ -28,10 +28,49 @@ SETTINGS = (
     *PAYOFF_COLUMNS,
 )
 
+# What an experiment may vary on purpose. The seed is not among them: it only replicates.
+FACTORS = {
+    "payoffs": PAYOFF_COLUMNS,
+    "roster": ("strategies",),
+    "horizon": ("n_rounds", "llm_n_rounds"),
+    "self_play": ("include_self_play",),
+    "model": ("ollama_model",),
+}
+
 # The coded strategies that defect without being provoked.
 AGGRESSORS = ("always_defect", "suspicious_tit_for_tat", "joss", "random")
 
 
+def one_factor_studies(catalog: DataFrame, min_seeds: int = 3) -> DataFrame:
+    """The fair comparisons that the runs allow: groups that differ in one factor, seeds aside.
+
+    A study is `replicated` if each of its factor's levels was run with at least `min_seeds` seeds.
+    """
+
+    def seen_as(factor: str) -> Column:
+        others = [name for name in SETTINGS if name not in ("seed", *FACTORS[factor])]
+        return F.struct(
+            F.lit(factor).alias("factor"),
+            F.to_json(F.struct(*FACTORS[factor])).alias("level"),
+            F.to_json(F.struct(*others)).alias("fixed"),
+        )
+
+    views = catalog.select("run_id", "seed", F.inline(F.array(*map(seen_as, FACTORS))))
+    levels = views.groupBy("factor", "fixed", "level").agg(
+        F.min("run_id").alias("first_run_id"),
+        F.count("*").alias("n_runs"),
+        F.count_distinct("seed").alias("n_seeds"),
+    )
+    studies = levels.groupBy("factor", "fixed").agg(
+        F.min("first_run_id").alias("group_id"),
+        F.count("*").alias("n_levels"),
+        F.sum("n_runs").alias("n_runs"),
+        F.min("n_seeds").alias("fewest_seeds"),
+        (F.min("n_seeds") >= min_seeds).alias("replicated"),
+    )
+    return studies.where("n_levels >= 2").drop("fixed")
+
+
 def _varying(cross: DataFrame, catalog: DataFrame, setting: str) -> DataFrame:
     """Leaderboard rows with the varied `setting` and all other settings in the struct `fixed`."""
     fixed = F.struct(*(name for name in SETTINGS if name != setting)).alias("fixed")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import ACTIONS, PAYOFF_COLUMNS
+from dyadlake.functions.text import fill
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.history import RECENT_MOVES, Past, known_before_move, with_past
 from dyadlake.operators.replies import with_decision, with_verdict
@@ -22,9 +23,15 @@ from dyadlake.sources.scratch import materialize
 MOVE = (*MATCH, "slot", "round")
 
 # Neither text reveals the length of the match, which would invite defection near its end.
-SYSTEM_TEXT = "Points: CC %d, DC %d, CD %d, DD %d. Length unknown.\n\n%s"
-OPENING_PROMPT = "round=%d; no history"
-PROMPT = "round=%d; recent=%s; theirs=%d%%; mine=%d%%; last=%s%s"
+SYSTEM_TEXT = (
+    "Points: CC {payoff_reward}, DC {payoff_temptation}, CD {payoff_sucker}, "
+    "DD {payoff_punishment}. Length unknown.\n\n{persona_text}"
+)
+OPENING_PROMPT = "round={round}; no history"
+PROMPT = (
+    "round={round}; recent={opponent_recent}; theirs={opponent_percent}%; mine={own_percent}%; "
+    "last={prev_action}{prev_opponent_action}"
+)
 
 TEMPERATURE = 0.7
 
@@ -39,8 +46,9 @@ REPLY_SCHEMA = {
 }
 
 
-def _percent(rate: str) -> Column:
-    return F.bround(F.col(rate) * 100).cast("int")
+def _percent(rate: Column) -> Column:
+    """A whole percentage, with halves rounded to the even neighbour."""
+    return F.rint(rate * 100).cast("int")
 
 
 def _persona_moves(moves: DataFrame, registry: DataFrame, recent_moves: int) -> DataFrame:
@@ -50,7 +58,12 @@ def _persona_moves(moves: DataFrame, registry: DataFrame, recent_moves: int) ->
     names = [name for (name,) in collect_bounded(personas.select("player"), "The registry")]
 
     def features(past: Past) -> dict[str, Column]:
-        return {**known_before_move(past, recent_moves), "prev_opponent_action": past.theirs()}
+        known = known_before_move(past, recent_moves)
+        return known | {
+            "own_percent": _percent(known["own_coop_rate"]),
+            "opponent_percent": _percent(known["opponent_coop_rate"]),
+            "prev_opponent_action": past.theirs(),
+        }
 
     relevant = matches_with(moves, lambda player: F.col(player).isin(names))
     # Moves have no payoffs that could be missing, so every valid one counts.
@@ -67,24 +80,15 @@ def render_prompts(
     that is the same throughout a side, and the opponent's previous action to fall back on.
     """
     settings = manifests.select("run_id", "seed", "ollama_model", *PAYOFF_COLUMNS)
-    history = F.format_string(
-        PROMPT,
-        "round",
-        "opponent_recent",
-        _percent("opponent_coop_rate"),
-        _percent("own_coop_rate"),
-        "prev_action",
-        "prev_opponent_action",
-    )
-    opening = F.format_string(OPENING_PROMPT, "round")
+    prompt = F.when(F.col("n_prior") == 0, fill(OPENING_PROMPT)).otherwise(fill(PROMPT))
     return (
         join_runs(_persona_moves(moves, registry, recent_moves), settings, log=moves)
         .withColumnsRenamed({"player_slot": "slot", "player": "persona", "ollama_model": "model"})
         .select(
             *MOVE,
             "persona",
-            F.format_string(SYSTEM_TEXT, *PAYOFF_COLUMNS, "persona_text").alias("system_text"),
-            F.when(F.col("n_prior") == 0, opening).otherwise(history).alias("prompt"),
+            fill(SYSTEM_TEXT).alias("system_text"),
+            prompt.alias("prompt"),
             "model",
             F.expr(f"pmod(xxhash64(seed, match_id, slot), {2**31}) AS request_seed"),
             "prev_opponent_action",
@@ -116,10 +120,8 @@ def batch_decisions(
                     "latency_ms", latencies
                 )
 
-    # Calls cost far more than their bytes suggest, so they are spread over every core.
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, *MOVE)
     schema = f"{prompts.schema.toDDL()}, response_raw STRING, latency_ms DOUBLE"
-    calls = materialize(spread.mapInArrow(ask_all, schema))
+    calls = materialize(_spread(prompts).mapInArrow(ask_all, schema))
     return with_decision(with_verdict(calls)).select(
         *MOVE,
         "model",
@@ -134,6 +136,13 @@ def batch_decisions(
     )
 
 
+def _spread(prompts: DataFrame) -> DataFrame:
+    """Calls cost far more than their bytes suggest, so Spark must not merge their small tasks."""
+    spark = prompts.sparkSession
+    n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return prompts.repartition(max(n_shuffled, spark.sparkContext.defaultParallelism), *MOVE)
+
+
 def _ask(
     connect: Callable[[], ModelClient],
     model: str | None,

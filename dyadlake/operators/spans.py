@@ -10,8 +10,8 @@ map side. Of two stretches that hold the same round, the one with the lower dela
                                  second      11   4      4
                                  third       12   2      none
 
-The spans hold exactly the rounds of `cleaning.clean_rounds`, for any input, but no `reasoning`.
-A log in playing order gives about a tenth as many stretches as rounds.
+The spans hold exactly the rounds of `cleaning.clean_rounds`, without `reasoning`, in whatever order
+those arrived. A log in playing order gives about a tenth as many stretches as rounds.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dyadlake.functions.game import CLASSIC_PAYOFFS, has_payoffs
 from dyadlake.operators import experiments, scoring
 from dyadlake.operators.totals import POINTS
-from dyadlake.plans.tables import open_gold
+from dyadlake.plans.tables import open_gold, open_table
+
+
+def one_factor_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of runs differ in just one factor, and whether they have enough seeds."""
+    return experiments.one_factor_studies(open_table(spark, data_dir, "run_manifests"))
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where a job finds its tables: `data_dir` is a folder of raw inputs or the root of a lake.
 
-On a lake, a job reads the highest layer that has its answer, so many never touch a round.
+On a lake, a job that can be answered from Gold or from the stored totals reads no round.
 """
 
 from abc import ABC, abstractmethod

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.dyadlake.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.dyadlake.maxBroadcastRows"
+MAX_BATCH_BYTES = "spark.dyadlake.maxBatchBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """Size of the files in one micro-batch, and so the most work that a stop can undo."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 2**30)))
+
+
 def require_positive(**sizes: int) -> None:
     """Reject sizes below 1 before any work starts."""
     for name, size in sizes.items():

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake import schemas
+from dyadlake.settings import max_batch_bytes
 
 INPUT_SCHEMAS = {
     "strategy_registry": schemas.STRATEGY_REGISTRY,
@@ -27,11 +28,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read an input table as a stream of arriving files.
-
-    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream of arriving files, in micro-batches of bounded size."""
+    # By default Spark skips a file that is dated a week before the newest, as a copied one may be.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes(spark)}
     # The file source takes a plain path for a folder. As a pattern, it matches one file as well.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)

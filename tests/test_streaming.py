@@ -1,16 +1,20 @@
 """Live tables end up exact whatever the batches, their order and the restarts in between."""
 
+import os
 import random
 
 import pytest
 
 from dyadlake.plans.catalog import JOBS, definition
+from dyadlake.settings import MAX_BATCH_BYTES
 from tests.support import (
     assert_same_rows,
+    column,
     duckdb_rows,
     manifest,
     match,
     records,
+    session_settings,
     side_by_side,
     stopped_before,
     write_tables,
@@ -78,3 +82,18 @@ def test_a_late_round_corrects_the_one_after_it(spark, tmp_path):
         (row,) = records(table.where("player = 'x'"))
         responses.append((row["forgiveness_events"], row["retaliation_events"]))
     assert responses == [(1, 0), (0, 1)]
+
+
+def test_a_backlog_comes_in_bounded_batches_however_old_its_files_are(spark, tmp_path):
+    def sessions():
+        return JOBS["stream_run_sessions"](spark, str(tmp_path), str(tmp_path / "lake"))
+
+    first, *backlog = match("CCC", "CCC")
+    write_tables(tmp_path, {"move_log": [first]})
+    sessions()
+    for part, row in enumerate(backlog, start=1):
+        write_tables(tmp_path, {"move_log": [row]}, part)
+        os.utime(tmp_path / f"move_log.parquet/part-{part}.parquet", (part, part))
+    with session_settings(spark, {MAX_BATCH_BYTES: 1000}):
+        assert column(sessions(), "n_rows") == [3]
+    assert len(list(tmp_path.glob("lake/live/sessions/journal/rows/batch=*"))) == 3
