@@ -79,7 +79,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made job over a data folder."""
+    """Run a ready-made job over a data folder or a lake."""
     _deliver(JOBS[args.job](spark, args.data_dir, **args.options), args.output)
 
 

@@ -18,7 +18,7 @@ from dyadlake.schemas import GOLD
 log = logging.getLogger(__name__)
 
 BRONZE_VIEWS = ("bronze_manifests", "bronze_rounds", "bronze_llm_raw", "bronze_decisions")
-TABLE_NAMES = (*BRONZE_VIEWS, "match_results", "silver_rounds", *GOLD)
+TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", "match_results", *GOLD)
 
 
 class Refresh(NamedTuple):
@@ -61,7 +61,7 @@ class Lake:
         return refresh
 
     def publish_gold(self) -> None:
-        """Rebuild the six Gold tables from the stored Silver and manifests."""
+        """Rebuild the six Gold tables from the manifests and Silver, reading only new rounds."""
         self.silver.sum_up()
         self.gold.publish(gold_tables(self.silver.totals(), self.bronze.read("manifests")))
 

@@ -1,7 +1,7 @@
 """From raw rounds and moves to one trusted row per player and round.
 
 A side is one slot of one match. `map_sides` lets dropping copies and the windows after it share one
-shuffle. Jobs that do not need whole rows get the same rounds more cheaply from `spans`.
+shuffle. Jobs that need no reasons get the same rounds more cheaply from `spans`.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,6 +1,10 @@
-"""What a side knew before each of its moves."""
+"""What a side knew before each of its moves.
 
-from collections.abc import Callable, Mapping
+The windows run over `spans`, not over moves. Each span is handed the counts and the last few moves
+of the spans before it. A move then reads its past off its own span, so moves are never sorted.
+"""
+
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,17 +129,22 @@ def _remembering(spans: DataFrame, sides: Sequences, reach: int) -> DataFrame:
     )
     carried = ["n_so_far - n_rounds AS n_before"]
     for mask in _MASKS.values():
-        pushed = f"shiftright(shiftleft(span.{mask}, {MEMORY}) | memory, span.n_rounds)"
-        earlier_spans = f"array({', '.join(history.lags)})"
-        memory = f"aggregate({earlier_spans}, 0L, (memory, span) -> coalesce({pushed}, 0L))"
         carried += [
-            f"shiftleft({mask}, {MEMORY}) | {memory if reach else 0} AS {mask}_extended",
+            f"shiftleft({mask}, {MEMORY}) | {_last_moves(history.lags, mask)} AS {mask}_extended",
             f"{mask}_so_far - bit_count({mask}) AS {mask}_before",
         ]
     packed = spans.withColumn("moves", F.struct("n_rounds", *_MASKS.values()))
     return sides.scan(packed, history).selectExpr(*spans.columns, *history.totals, *carried)
 
 
+def _last_moves(spans: Collection[str], mask: str) -> str:
+    """SQL for the last `MEMORY` bits of spans given oldest first. Each pushes older ones down."""
+    if not spans:
+        return "0L"
+    pushed = f"shiftright(shiftleft(span.{mask}, {MEMORY}) | memory, span.n_rounds)"
+    return f"aggregate(array({', '.join(spans)}), 0L, (memory, span) -> coalesce({pushed}, 0L))"
+
+
 def _with_memory(spans: DataFrame) -> DataFrame:
     """The moves of each span, with the columns that `Past` reads."""
     known = ["n_before + offset AS _n_moves"]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.literals import string_array
+from dyadlake.operators.skew import join_lookup
 
 NOT_NULL, IS_RATE, UNIQUE = "not_null", "is_rate", "unique"
 
@@ -65,7 +66,7 @@ def failing_rows(table: DataFrame, check: Check) -> DataFrame:
     if check.check_name != UNIQUE:
         return table.where(_row_fails(check))
     repeated = _value_counts(table, check.column_name).where("_repeated")
-    return table.join(repeated, check.column_name, "left_semi").select(*table.columns)
+    return join_lookup(table, repeated, [check.column_name], "left_semi").select(*table.columns)
 
 
 def _report(rows: DataFrame, n_rows: Column, failures: Mapping[Check, Column]) -> DataFrame:

@@ -99,3 +99,9 @@ def expected_pairings(manifests: DataFrame) -> DataFrame:
         (is_model_player("player_a") | is_model_player("player_b")).alias("is_llm"),
         planned_rounds("player_a", "player_b").alias("planned_rounds"),
     )
+
+
+def pairings_of_started_runs(manifests: DataFrame, log: DataFrame) -> DataFrame:
+    """`expected_pairings` of the runs that have a row in `log`."""
+    started = log.select("run_id").distinct()
+    return expected_pairings(manifests.join(started, "run_id", "left_semi"))

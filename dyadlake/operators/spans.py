@@ -74,7 +74,7 @@ def span_moves(spans: DataFrame) -> DataFrame:
 
 
 def clean_actions(rounds: DataFrame) -> DataFrame:
-    """`cleaning.clean_rounds` without scores or reasons, which is several times cheaper."""
+    """`cleaning.clean_rounds` without scores or reasons, for a far smaller shuffle."""
     return span_moves(clean_spans(rounds)).selectExpr(*MOVE_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from dyadlake.functions.measures import pooled, rank_by, sums
 from dyadlake.functions.periods import MINUTE, period_start
 from dyadlake.operators import round_masks
 from dyadlake.operators.cleaning import clean_moves, map_matches, player_views
-from dyadlake.operators.schedule import expected_pairings
+from dyadlake.operators.schedule import pairings_of_started_runs
 from dyadlake.operators.scoring import with_payoffs, with_points
 from dyadlake.operators.sequences import Scan
 from dyadlake.schemas import MATCH, RUN
@@ -96,7 +96,7 @@ def live_match_progress(moves: DataFrame, manifests: DataFrame, folder: str) ->
             .agg(round_masks.mask_of().alias("mask"), F.max("played_at").alias("played_at"))
         )
         matches = words.groupBy(*MATCH).agg(F.max("played_at").alias("last_played_at"))
-        plan = expected_pairings(manifests.join(matches, "run_id", "left_semi"))
+        plan = pairings_of_started_runs(manifests, words)
         return (
             matches.join(round_masks.first_gaps(words, MATCH), list(MATCH))
             .join(plan, list(MATCH), "left")

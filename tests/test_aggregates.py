@@ -1,6 +1,6 @@
 """Gold tables and scoring on tournaments small enough to work out by hand."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 
@@ -50,6 +50,18 @@ def test_the_leaderboard_shares_tied_ranks_and_counts_self_play_twice(gold):
     }
 
 
+def test_defection_wins_a_short_tournament_without_self_play(spark):
+    rows = []
+    for number, (a, b) in enumerate(combinations(ROSTER[:3], 2)):
+        rows += match(actions(a, b)[:8], actions(b, a)[:8], a, b, match_id=number)
+    summary = aggregates.leaderboard(frame(spark, "match_rounds", rows))
+    assert by_player(summary, "rank", "total_score", "avg_score_per_round", "coop_rate") == {
+        "always_defect": (1, 36, 2.25, 0),
+        "tit_for_tat": (2, 31, 1.9375, 0.5625),
+        "pavlov": (3, 28, 1.75, 0.75),
+    }
+
+
 def test_only_pavlov_forgives(gold):
     assert by_player(gold["forgiveness_index"], "forgiveness_events", "retaliation_events") == {
         "tit_for_tat": (0, 119),
