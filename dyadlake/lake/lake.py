@@ -18,7 +18,7 @@ from dyadlake.schemas import GOLD
 log = logging.getLogger(__name__)
 
 BRONZE_VIEWS = ("bronze_manifests", "bronze_rounds", "bronze_llm_raw", "bronze_decisions")
-TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", "match_results", *GOLD)
+TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", *GOLD, "match_results")
 
 
 class Refresh(NamedTuple):
