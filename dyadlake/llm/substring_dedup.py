@@ -47,7 +47,7 @@ def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
     word = max(size for size in (1, 2, 4, 8) if size <= gram)
     words = np.ndarray(len(data) - word + 1, f"<u{word}", data, strides=1).astype(np.uint64)
     grams = _sliding(words, word, gram, lambda left, right: mix(left) + right)
-    return _sliding((grams * GOLDEN).view(np.int64), gram, length, np.minimum)
+    return _sliding((grams * GOLDEN).view(np.int64), 1, length - gram + 1, np.minimum)
 
 
 def cut_pieces(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
