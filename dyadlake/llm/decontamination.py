@@ -13,6 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dyadlake.llm.bit_filter import BitFilter, without
 from dyadlake.llm.columns import per_text
 from dyadlake.llm.hashing import gram_hashes, word_hashes
 from dyadlake.llm.rows import KEY, attach, pack, row_key, unpack
@@ -21,7 +22,6 @@ from dyadlake.settings import require_positive
 
 GRAM_WORDS = 6
 FILTER_BITS_PER_FINGERPRINT = 1024
-MAX_FILTER_BITS = 2**27
 
 # Lower-cases A-Z and turns every other ASCII byte that is not a letter or digit into a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
@@ -63,26 +63,6 @@ def _probes(
     ]
 
 
-class _BitFilter:
-    """Says whether a fingerprint may be the benchmark's, in at most `MAX_FILTER_BITS` bits.
-
-    It never rules out a true one. A benchmark that crowds it only sends more rows to the join.
-    """
-
-    def __init__(self, probes: DataFrame, n_probes: int):
-        wanted = (n_probes + 1) * FILTER_BITS_PER_FINGERPRINT
-        self.mask = min(1 << wanted.bit_length(), MAX_FILTER_BITS) - 1
-        bits = probes.select(F.col("fingerprint").bitwiseAND(self.mask).alias("bit"))
-        cells = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit)))"))
-        places, values = (column.to_numpy() for column in cells.toArrow().columns)
-        self.cells = np.zeros(self.mask // 64 + 1, np.int64)
-        self.cells[places] = values
-
-    def may_hold(self, fingerprints: np.ndarray) -> np.ndarray:
-        bits = fingerprints & self.mask
-        return (self.cells[bits >> 6] >> (bits & 63) & 1).astype(bool)
-
-
 def _item_probes(benchmark: DataFrame, window: int) -> DataFrame:
     def of_item(data: bytes) -> list[tuple]:
         words = _words(data)
@@ -95,8 +75,8 @@ def _item_probes(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _scan(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: `KEY`, `n_words`, and those of its `probes` that may match an item's."""
-    n_probes, windows = items.agg(F.count("*"), F.collect_set("window")).first()
-    known = _BitFilter(items, n_probes)
+    (windows,) = items.agg(F.collect_set("window")).first()
+    known = BitFilter(items.select("fingerprint"), FILTER_BITS_PER_FINGERPRINT)
 
     def of_document(data: bytes) -> tuple[int, list[tuple]]:
         words, probes = _words(data), []
@@ -168,4 +148,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """The rows in which `find_contamination` finds nothing, unchanged."""
     _, hits = _search(docs, benchmark, window)
     contaminated = store(hits.select(*KEY).distinct())
-    return unpack(pack(docs, *row_key()).join(contaminated, KEY, "left_anti"))
+    return unpack(without(pack(docs, *row_key()), contaminated, KEY))
