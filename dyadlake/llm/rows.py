@@ -38,8 +38,9 @@ def unpack(packed: DataFrame, added: Mapping[str, Column] | None = None) -> Data
     """The columns that `pack` folded away, then `added`, which replace any of the same name."""
     added = added or {}
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    columns = {name: F.col("row")[name] for name in names} | dict(added)
-    return packed.select(*(column.alias(name) for name, column in columns.items()))
+    # In one projection, an unpacked column could be taken for a working one of the same name.
+    computed = packed.select("row", *(column.alias(name) for name, column in added.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
 def attach(docs: DataFrame, results: DataFrame, added: Mapping[str, Column]) -> DataFrame:
