@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dyadlake.llm.bit_filter import may_match
 from dyadlake.llm.columns import per_text
 from dyadlake.llm.components import connected_components
 from dyadlake.llm.hashing import gram_hashes, mix, word_hashes
@@ -80,9 +81,10 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Per `digest` of a set that is not empty: the `KEY`, `doc_id` and `node` of its first row."""
-    first = F.min(F.struct(*KEY, "doc_id", "node")).alias("first")
-    return sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*")
+    """Per `digest` of a set that is not empty: its least `node`, `size`, and first row's ids."""
+    first = F.min(F.struct(*KEY, "doc_id", "size")).alias("first")
+    sets = sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), first)
+    return sets.select("digest", "node", "first.*")
 
 
 def _screen(sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -91,15 +93,15 @@ def _screen(sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     Partners whose prefixes are each `s` shingles longer than needed share more than `s` of them.
     That takes only a count per shingle to test, and a chance phrase or a footer does not pass.
     """
-    own = sketches.join(sets.select("node"), "node", "left_semi")
-    tokens = own.select("node", F.explode("prefix").alias("token"))
-    owners = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    private = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("n_private"))
-    sized = own.select(*KEY, "node", "size", F.size("prefix").alias("length"))
-    shared = F.col("length") - F.coalesce("n_private", F.lit(0))
-    partner = similarity.least_overlap("size")
+    tokens = sketches.select("node", F.xxhash64("digest").alias("set"), "prefix")
+    owners = tokens.select("node", "set", F.explode("prefix").alias("token")).groupBy("token")
+    owners = owners.agg(F.min("node").alias("node"), F.expr("min(set) = max(set) AS is_private"))
+    private = owners.where("is_private").groupBy("node").agg(F.count("*").alias("n_private"))
+    size, partner = F.col("size"), similarity.least_overlap("size")
+    length = F.least(size, size - partner + 1 + F.floor(size / SPARE_EVERY))
     needed = F.least(F.floor(partner / SPARE_EVERY) + 1, partner)
-    return sized.join(private, "node", "left").where(shared >= needed).select(*KEY, "node")
+    passed = sets.join(private, "node", "left").where(length - F.zeroifnull("n_private") >= needed)
+    return passed.select(*KEY, "node")
 
 
 def _full_sets(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,7 +114,8 @@ def _full_sets(docs: DataFrame, screened: DataFrame, similarity: Similarity) ->
         return shingles, [shingles[:length], reordered[:length].copy()]
 
     full = per_text(of_text, "shingles array<long>, prefixes array<array<long>>")(F.col("text"))
-    texts = docs.select(*row_key(), "text").join(screened, KEY).dropDuplicates(KEY)
+    texts = docs.select(*row_key(), "text").where(may_match(screened, KEY))
+    texts = texts.join(screened, KEY).dropDuplicates(KEY)
     return texts.select("node", full.alias("full")).select("node", "full.*")
 
 
@@ -152,12 +155,13 @@ def _verify(pairs: DataFrame, full: DataFrame, similarity: Similarity) -> DataFr
     """The pairs that link. Whole sets are fetched only if the prefixes meet under every order."""
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
+        needed = full.where(may_match(rows.selectExpr("explode(array(a, b)) AS node"), ["node"]))
         for side in ("b", "a"):
-            rows = rows.join(full.selectExpr(f"node AS {side}", f"{column} AS of_{side}"), side)
+            rows = rows.join(needed.selectExpr(f"node AS {side}", f"{column} AS of_{side}"), side)
         return rows
 
     meet = F.zip_with("of_a", "of_b", lambda ours, theirs: F.arrays_overlap(ours, theirs))
-    filtered = with_both(pairs, "prefixes").where(F.array_min(meet)).select("a", "b")
+    filtered = store(with_both(pairs, "prefixes").where(F.array_min(meet)).select("a", "b"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     sizes = F.size("of_a").cast("long") + F.size("of_b")
     return with_both(filtered, "shingles").where(similarity.reached(overlap, sizes)).select("a", "b")
@@ -188,7 +192,7 @@ def _link(full: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `KEY` of a text with words: its set's `size` and the `first` row of its component."""
+    """Per `KEY` of a text with words: its `count` of rows, `size`, and its component's `first` row."""
     sketches = store(_sketch(docs, similarity))
     sets = store(_distinct_sets(sketches))
     screened = store(_screen(sketches, sets, similarity))
@@ -196,8 +200,8 @@ def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rooted = _with_roots(sets, _link(full, similarity))
     firsts = store(rooted.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     by_digest = rooted.select("digest", "root").join(firsts, "root")
-    members = sketches.select(*KEY, "size", "digest").distinct()
-    return store(members.join(by_digest, "digest").select(*KEY, "size", "first"))
+    members = sketches.groupBy(*KEY, "size", "digest").count()
+    return store(members.join(by_digest, "digest").select(*KEY, "count", "size", "first"))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -217,7 +221,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, the one with the smallest `doc_id`, and all rows without words."""
-    judged = pack(docs, *row_key()).join(_cluster(docs, similarity), KEY, "left")
-    firsts = judged.where("size IS NULL OR (first.key_id = key_id AND first.key_hash = key_hash)")
+    is_first = F.expr("first.key_id = key_id AND first.key_hash = key_hash")
+    affected = _cluster(docs, similarity).where(~is_first | (F.col("count") > 1))
+    rows, doubtful = pack(docs, *row_key()), may_match(affected, KEY)
+    judged = rows.where(doubtful).join(affected, KEY, "left").where(F.isnull("first") | is_first)
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
-    return unpack(firsts.withColumn("copy", copy).where("size IS NULL OR copy = 1"))
+    cleared = judged.withColumn("copy", copy).where("first IS NULL OR copy = 1")
+    return unpack(rows.where(~doubtful).select("row").union(cleared.select("row")))
