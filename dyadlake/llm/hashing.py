@@ -14,6 +14,8 @@ SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 SLICE_CHARS = 2**16
 CHUNK_BYTES = 2**22
 
+_IS_WORD_CHAR = np.array([chr(code).isalpha() for code in range(128)] + [True])
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values."""
@@ -37,25 +39,26 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     return grams
 
 
-def char_slices(data: bytes, overlap: int) -> Iterator[np.ndarray]:
-    """The code points of a text, lower-cased and between two spaces, in slices of bounded size.
+def subword_buckets(data: bytes, sizes: range, bits: int) -> Iterator[np.ndarray]:
+    """Buckets below `2**bits` of the character n-grams inside each word, its two ends included.
 
-    Each slice ends with the first `overlap` characters of the next, so no n-gram is lost.
+    Words are lower-cased runs of ASCII letters and non-ASCII characters, and `sizes` start at 2
+    or more. A long text comes in slices, which overlap just so far that no n-gram is lost.
     """
     text = f" {data.decode(errors='replace').lower()} "
     for start in range(0, len(text), SLICE_CHARS):
-        piece = text[start : start + SLICE_CHARS + overlap]
-        yield np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64)
-
-
-def char_gram_buckets(chars: np.ndarray, sizes: range, bits: int) -> Iterator[np.ndarray]:
-    """For each n of `sizes`, the bucket below `2**bits` of every n-gram that starts in a slice."""
-    grams = np.zeros(min(len(chars), SLICE_CHARS), np.uint64)
-    for size in range(1, sizes.stop):
-        last = chars[size - 1 : size - 1 + len(grams)]
-        grams = (grams[: len(last)] + last) * GOLDEN
-        if size in sizes:
-            yield (grams >> np.uint64(64 - bits)).view(np.int64)
+        piece = text[start : start + SLICE_CHARS + sizes[-1] - 1]
+        codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
+        in_word = _IS_WORD_CHAR.take(codes, mode="clip")
+        chars = np.where(in_word, codes, ord(" ")).view(np.uint64)
+        grams, inside, found = chars[:SLICE_CHARS] * GOLDEN, in_word[:-1] | in_word[1:], []
+        for size in range(2, sizes.stop):
+            last = chars[size - 1 : size - 1 + len(grams)]
+            grams, inside = (grams[: len(last)] + last) * GOLDEN, inside[: len(last)]
+            if size in sizes:
+                found.append(grams.compress(inside))
+            inside = inside & in_word[size - 1 : size - 1 + len(last)]
+        yield (np.concatenate(found) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:

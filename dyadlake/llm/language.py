@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import constant, per_text
-from dyadlake.llm.hashing import char_gram_buckets, char_slices
+from dyadlake.llm.hashing import subword_buckets
 from dyadlake.llm.rows import pack, unpack
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.settings import require_positive
@@ -29,16 +29,10 @@ LEARNING_RATE = 2.0
 SNIPPET_BYTES = (12, 1200)
 CALIBRATION_SNIPPETS = 2000
 
-_IS_WORD_CHAR = np.array([chr(code).isalpha() for code in range(128)] + [True])
-
 
 def subwords(data: bytes) -> Iterator[np.ndarray]:
-    """Buckets of the character n-grams inside each word, its two ends included, slice by slice."""
-    for chars in char_slices(data, overlap=SUBWORD_SIZES[-1] - 1):
-        in_word = _IS_WORD_CHAR.take(chars.view(np.int64), mode="clip")
-        grams = char_gram_buckets(np.where(in_word, chars, ord(" ")), SUBWORD_SIZES, BUCKET_BITS)
-        inside = (in_word[:-1] | in_word[1:], in_word[1:-1], in_word[1:-2] & in_word[2:-1])
-        yield np.concatenate([found[keep[: len(found)]] for found, keep in zip(grams, inside)])
+    """The embedding rows of a text's subwords, slice by slice."""
+    return subword_buckets(data, SUBWORD_SIZES, BUCKET_BITS)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

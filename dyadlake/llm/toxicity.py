@@ -1,8 +1,8 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-Spark counts in how many toxic and clean texts each hashed n-gram occurs. The n-grams that tell
-the two apart become features worth their log-count ratio when present, and a logistic regression
-weighs them. The method follows Wang and Manning, "Baselines and Bigrams" (2012).
+Spark counts in how many toxic and clean texts each hashed n-gram of a word occurs. The n-grams that
+tell the two apart become features worth their log-count ratio when present, and a logistic
+regression weighs them. The method follows Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
 from collections.abc import Iterator
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import per_text
-from dyadlake.llm.hashing import char_gram_buckets, char_slices
+from dyadlake.llm.hashing import subword_buckets
 from dyadlake.llm.rows import pack, text_bytes, unpack
 from dyadlake.llm.steps import store
 from dyadlake.settings import require_positive
 
-GRAM_SIZES = range(3, 6)
+GRAM_SIZES = range(3, 9)
 BUCKET_BITS = 22
 SMOOTHING = 1.0
 RIDGE = 1.0
@@ -27,8 +27,7 @@ BLOCK_ROWS = 2048
 
 
 def _buckets(data: bytes) -> Iterator[np.ndarray]:
-    for chars in char_slices(data, overlap=GRAM_SIZES[-1] - 1):
-        yield from char_gram_buckets(chars, GRAM_SIZES, BUCKET_BITS)
+    return subword_buckets(data, GRAM_SIZES, BUCKET_BITS)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -142,14 +141,15 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = 50_000,
     max_features: int = 2048,
-    min_evidence: float = 20.0,
+    min_evidence: float = 10.8,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` covers.
 
     `labels` has `doc_id` and `toxic`. Null labels are skipped, and an id that is labelled both
     ways is toxic. Equal texts count once. Features are the `max_features` n-grams with the
-    largest G statistic, if it reaches `min_evidence`. That bar keeps the many chance
-    associations in a long clean text from adding up. Without examples, nothing is toxic.
+    largest G statistic, if it reaches `min_evidence`; the default is a p-value of 0.001. That bar
+    keeps the many chance associations in a long clean text from adding up. Without examples,
+    nothing is toxic.
     """
     require_positive(max_rows=max_rows, max_features=max_features)
     sample = store(_labelled_sample(docs, labels, max_rows))
