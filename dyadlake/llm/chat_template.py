@@ -45,8 +45,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     length = F.octet_length("body")
     end = F.sum(F.octet_length("head") + length + len(TURN_END)).over(so_far)
+    start = end - len(TURN_END) - length
     placed = F.struct(
-        F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length")).alias("span"),
+        F.struct(start.alias("start"), length.alias("length")).alias("span"),
         (F.col("role") == trained_role).alias("trained"),
         F.concat("head", "body", F.lit(TURN_END)).alias("written"),
     )
@@ -77,4 +78,5 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
         piece = F.substring(data, span["start"].cast("int") + 1, span["length"])
         return unescape(piece.cast("string"))
 
-    return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda s: cut(data, s)))
+    encoded = formatted.cast("binary")
+    return let(encoded, lambda data: F.transform(loss_spans, lambda span: cut(data, span)))

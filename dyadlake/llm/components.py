@@ -30,7 +30,8 @@ def _flaws(edges: DataFrame) -> tuple[int, int]:
     """How many nodes have several parents, and how many have both a parent and a child."""
     ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, parents)")
     degrees = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("n"))
-    return degrees.selectExpr("count_if(parents > 1)", "count_if(parents BETWEEN 1 AND n - 1)").first()
+    flaws = ("count_if(parents > 1)", "count_if(parents BETWEEN 1 AND n - 1)")
+    return degrees.selectExpr(*flaws).first()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

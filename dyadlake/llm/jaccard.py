@@ -141,7 +141,9 @@ def _hubs(postings: DataFrame) -> DataFrame:
     return hubs.where("n > 1").select("token", "hub.node", "hub.size", "hub.rest")
 
 
-def _candidates(ours: DataFrame, theirs: DataFrame, apart: str, similarity: Similarity) -> DataFrame:
+def _candidates(
+    ours: DataFrame, theirs: DataFrame, apart: str, similarity: Similarity
+) -> DataFrame:
     """Distinct pairs `a` < `b` of nodes that share a prefix token, where they are `apart`.
 
     From their first common token on, two sets can share no more than the shorter rest.
@@ -164,7 +166,8 @@ def _verify(pairs: DataFrame, full: DataFrame, similarity: Similarity) -> DataFr
     filtered = store(with_both(pairs, "prefixes").where(F.array_min(meet)).select("a", "b"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     sizes = F.size("of_a").cast("long") + F.size("of_b")
-    return with_both(filtered, "shingles").where(similarity.reached(overlap, sizes)).select("a", "b")
+    linked = with_both(filtered, "shingles").where(similarity.reached(overlap, sizes))
+    return linked.select("a", "b")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -192,7 +195,7 @@ def _link(full: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `KEY` of a text with words: its `count` of rows, `size`, and its component's `first` row."""
+    """Per `KEY` of a text with words: its row `count`, `size` and component's `first` row."""
     sketches = store(_sketch(docs, similarity))
     sets = store(_distinct_sets(sketches))
     screened = store(_screen(sketches, sets, similarity))

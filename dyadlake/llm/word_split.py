@@ -53,7 +53,7 @@ def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of non-null, valid UTF-8 texts as one binary array, and each text's offset in it."""
+    """The words of non-null, valid UTF-8 texts as one array, and each text's offset in it."""
     data = b"".join(texts.cast(pa.large_binary()).to_pylist())
     text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
     starts = _word_starts(data, text_starts)
