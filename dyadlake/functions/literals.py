@@ -10,3 +10,9 @@ from pyspark.sql import functions as F
 def string_array(values: Iterable[str]) -> Column:
     """A constant array of any strings."""
     return F.from_json(F.lit(json.dumps(list(values))), "ARRAY<STRING>")
+
+
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """`isin` for a long list of any strings. Like it, this reaches a Parquet scan."""
+    listed = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")

@@ -2,6 +2,7 @@
 
 The windows run over `spans`, not over moves. Each span is handed the counts and the last few moves
 of the spans before it. A move then reads its past off its own span, so moves are never sorted.
+A live log interleaves its matches and would hardly shrink to spans, so it is scanned row by row.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -9,7 +10,8 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dyadlake.operators.cleaning import Step
+from dyadlake.functions.game import SLOTS
+from dyadlake.operators.cleaning import Step, map_matches, player_views
 from dyadlake.operators.sequences import Scan, Sequences
 from dyadlake.operators.spans import MOVE_COLUMNS, map_spans, span_moves
 from dyadlake.schemas import SIDE
@@ -17,7 +19,7 @@ from dyadlake.settings import require_positive
 
 RECENT_MOVES = 10
 
-# How many single moves can be looked back on. Counts of defections cover the whole side.
+# Earlier moves are packed into words of this many. Looking further back takes more words.
 MEMORY = 32
 
 _MASKS = {"own": "defected", "their": "opponent_defected"}
@@ -57,34 +59,41 @@ class Past:
     def their_recent(self, length: int) -> Column:
         """The opponent's last `length` actions or fewer, oldest first, as one string."""
         require_positive(length=length)
-        actions = (self._action("their", back) for back in range(length, 0, -1))
-        return F.expr(f"concat_ws('', {', '.join(actions)})")
+        widths = (min(MEMORY, length - newer) for newer in range(0, length, MEMORY))
+        words = (f"lpad(bin({w}), {n}, '0')" for w, n in zip(self._words("their", length), widths))
+        digits = f"reverse(left(concat({', '.join(words)}), int(least(_n_moves, {length:d}))))"
+        return F.expr(f"replace(replace({digits}, '0', 'C'), '1', 'D')")
 
     def outcomes(self, length: int) -> Column:
         """A number below 4^length for the last `length` rounds; null if there were fewer.
 
         Its binary digits are 1 for a D: the player's moves, newest first, then the opponent's.
-        For one round, that is the position in `OUTCOMES`.
+        For one round, that is the position in `OUTCOMES`. It must fit in a long.
         """
-        own, their = self._latest("own", length), self._latest("their", length)
+        if not 0 < length < MEMORY:
+            raise ValueError(f"The outcomes of {length} rounds do not fit in one number.")
+        (own,), (their,) = self._words("own", length), self._words("their", length)
         return F.expr(f"IF(_n_moves < {length:d}, NULL, shiftleft({own}, {length:d}) | {their})")
 
     def _action(self, whose: str, back: int) -> str:
         require_positive(back=back)
-        action = f"IF(({self._latest(whose, back)} & 1) = 1, 'D', 'C')"
+        action = f"IF(({self._words(whose, back)[-1]} & 1) = 1, 'D', 'C')"
         return f"IF(_n_moves < {back:d}, NULL, {action})"
 
     def _defections(self, whose: str, last: int | None) -> Column:
         if last is None:
             return F.col(f"_{whose}_defections")
-        return F.expr(f"bigint(bit_count({self._latest(whose, last)}))")
+        return F.expr(" + ".join(["0L", *(f"bit_count({w})" for w in self._words(whose, last))]))
 
-    def _latest(self, whose: str, count: int) -> str:
-        """The last `count` moves as bits, the oldest lowest, set for a D."""
-        if not 0 <= count <= MEMORY:
-            raise ValueError(f"Can look back up to {MEMORY} moves, not {count}")
+    def _words(self, whose: str, count: int) -> list[str]:
+        """The last `count` moves, newest word first. Bits are set for a D, the oldest lowest."""
+        if count < 0:
+            raise ValueError(f"Cannot look back {count} moves.")
         self.reach = max(self.reach, count)
-        return f"shiftright(_{whose}_memory, {MEMORY - count:d})"
+        return [
+            f"shiftright(zeroifnull(_{whose}_memory_{newer}), {max(newer + MEMORY - count, 0)})"
+            for newer in range(0, count, MEMORY)
+        ]
 
 
 Features = Callable[[Past], Mapping[str, Column]]
@@ -109,13 +118,55 @@ def map_moves(rounds: DataFrame, features: Features, step: Step) -> DataFrame:
     columns = dict(features(past))
 
     def of_spans(spans: DataFrame, sides: Sequences) -> DataFrame:
-        moves = _with_memory(_remembering(spans, sides, past.reach))
-        shown = moves.select(*MOVE_COLUMNS, *(value.alias(name) for name, value in columns.items()))
-        return step(shown, Sequences(SIDE, ["round"], sides.split))
+        moves = _with_memory(_remembering(spans, sides, min(past.reach, MEMORY)))
+        sides = Sequences(SIDE, ["round"], sides.split)
+        return step(_shown(moves, sides, past, columns), sides)
 
     return map_spans(rounds, of_spans)
 
 
+def live_moves_with_past(moves: DataFrame, features: Features) -> DataFrame:
+    """`with_past` for an unscored log, in one shuffle."""
+    past = Past()
+    columns = dict(features(past))
+    reach = range(1, min(past.reach, MEMORY) + 1)
+    history = Scan(
+        sums={"n_so_far": F.lit(1)}
+        | {f"defections_{bit}": F.expr(f"getbit(defected, {bit})") for bit in range(len(SLOTS))},
+        lags={f"back_{back}": ("defected", back) for back in reach},
+    )
+    known = ["n_so_far - 1 AS _n_moves"]
+    for whose, slot in (("own", "b"), ("their", "a")):
+        bit = f"int(player_slot = '{slot}')"
+        bits = (f"shiftleft(zeroifnull(back_{b} >> {bit}) & 1L, {MEMORY - b})" for b in reach)
+        known += [
+            f"{' | '.join(['0L', *bits])} AS _{whose}_memory_0",
+            f"IF({bit} = 1, defections_1, defections_0) - getbit(defected, {bit}) "
+            f"AS _{whose}_defections",
+        ]
+
+    def of_matches(kept: DataFrame, matches: Sequences) -> DataFrame:
+        coded = kept.selectExpr("*", "int(action_a = 'D') + 2 * int(action_b = 'D') AS defected")
+        views = player_views(matches.scan(coded, history)).selectExpr("*", *known)
+        return _shown(views, Sequences(SIDE, ["round"], matches.split), past, columns)
+
+    return map_matches(moves, of_matches)
+
+
+def _shown(
+    moves: DataFrame, sides: Sequences, past: Past, columns: Mapping[str, Column]
+) -> DataFrame:
+    """Compute `columns` from each move's newest word. An older word is that of an earlier move."""
+    older = {
+        f"_{whose}_memory_{back}": (f"_{whose}_memory_0", back)
+        for whose in _MASKS
+        for back in range(MEMORY, past.reach, MEMORY)
+    }
+    if older:
+        moves = sides.scan(moves, Scan(lags=older))
+    return moves.select(*MOVE_COLUMNS, *(value.alias(name) for name, value in columns.items()))
+
+
 def _remembering(spans: DataFrame, sides: Sequences, reach: int) -> DataFrame:
     """Give each span the counts before it, and masks extended downwards by `MEMORY` earlier moves.
 
@@ -151,7 +202,7 @@ def _with_memory(spans: DataFrame) -> DataFrame:
     for whose, mask in _MASKS.items():
         earlier_in_span = f"{mask} & (shiftleft(1L, offset) - 1)"
         known += [
-            f"shiftright({mask}_extended, offset) & {2**MEMORY - 1} AS _{whose}_memory",
+            f"shiftright({mask}_extended, offset) & {2**MEMORY - 1} AS _{whose}_memory_0",
             f"{mask}_before + bit_count({earlier_in_span}) AS _{whose}_defections",
         ]
     return span_moves(spans).selectExpr("*", *known)

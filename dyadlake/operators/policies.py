@@ -4,44 +4,65 @@ A rule gives the chance that a player cooperates, given both players' earlier mo
 conforms if its chance was above zero. Nothing is played and nothing is drawn at random.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dyadlake.functions.literals import is_one_of
 from dyadlake.functions.measures import pooled
-from dyadlake.operators.cleaning import map_sides
+from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.history import Past, with_past
-from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import collect_bounded
+from dyadlake.operators.spans import clean_spans, span_moves
 from dyadlake.operators.state_machines import machines_in, trace_states
 from dyadlake.schemas import SIDE
 
 Rule = Callable[[Past], Column]
 HistoryFunction = Callable[[Sequence[str], Sequence[str]], float]
 
-GENEROSITY = 0.1
-SNEAK_RATE = 0.1
+# Standard deviations on either side of an estimate: a confidence of 99.9%.
+WILSON_Z = 3.29
+
+
+@dataclass(frozen=True)
+class RuleChances:
+    """How often generous tit for tat forgives, Joss sneaks in a defection, and `random` plays C."""
+
+    generosity: float = 0.1
+    sneak_rate: float = 0.1
+    p_cooperate: float = 0.5
+
+    def __post_init__(self) -> None:
+        for name, chance in asdict(self).items():
+            if not 0 <= chance <= 1:
+                raise ValueError(f"{name} must be from 0 to 1, got {chance}")
 
 
 def _chance(condition: Column, then: float, otherwise: float) -> Column:
     return F.when(condition, float(then)).otherwise(float(otherwise))
 
 
-CODED_RULES: Mapping[str, Rule] = {
-    "always_cooperate": lambda past: F.lit(1.0),
-    "always_defect": lambda past: F.lit(0.0),
-    "tit_for_tat": lambda past: _chance(past.theirs() == "D", 0, 1),
-    "suspicious_tit_for_tat": lambda past: _chance(past.theirs() == "C", 1, 0),
-    "generous_tit_for_tat": lambda past: _chance(past.theirs() == "D", GENEROSITY, 1),
-    "tit_for_two_tats": lambda past: _chance(past.their_recent(2) == "DD", 0, 1),
-    "grim_trigger": lambda past: _chance(past.their_defections() > 0, 0, 1),
-    "pavlov": lambda past: _chance(past.own() != past.theirs(), 0, 1),
-    "joss": lambda past: _chance(past.theirs() == "D", 0, 1 - SNEAK_RATE),
-    "random": lambda past: F.lit(0.5),
-}
+def coded_rules(chances: RuleChances) -> Mapping[str, Rule]:
+    """The ten built-in rules by name."""
+    return {
+        "always_cooperate": lambda past: F.lit(1.0),
+        "always_defect": lambda past: F.lit(0.0),
+        "tit_for_tat": lambda past: _chance(past.theirs() == "D", 0, 1),
+        "suspicious_tit_for_tat": lambda past: _chance(past.theirs() == "C", 1, 0),
+        "generous_tit_for_tat": lambda past: _chance(past.theirs() == "D", chances.generosity, 1),
+        "tit_for_two_tats": lambda past: _chance(past.their_defections(2) == 2, 0, 1),
+        "grim_trigger": lambda past: _chance(past.their_defections() > 0, 0, 1),
+        "pavlov": lambda past: _chance(past.own() != past.theirs(), 0, 1),
+        "joss": lambda past: _chance(past.theirs() == "D", 0, 1 - chances.sneak_rate),
+        "random": lambda past: F.lit(float(chances.p_cooperate)),
+    }
+
+
+CODED_RULES = coded_rules(RuleChances())
 
 _MOVE = (*SIDE, "round", "player", "action")
 
@@ -83,10 +104,53 @@ def policy_cross_audit(rounds: DataFrame, rules: Mapping[str, Rule] = CODED_RULE
 
 def custom_policy_audit(rounds: DataFrame, registry: DataFrame) -> DataFrame:
     """Judge each side that is named after a state machine in the registry by that machine."""
-    traced = trace_states(rounds, machines_in(registry))
+    machines = machines_in(registry)
+    names = [name for (name,) in collect_bounded(machines.select("rule"), "The registry")]
+    traced = trace_states(matches_with(rounds, lambda player: is_one_of(player, names)), machines)
     return traced.select(*SIDE, "round", "rule", "action", "state", "p_cooperate", conforms())
 
 
+def rule_parameter_estimates(rounds: DataFrame, stated: RuleChances = RuleChances()) -> DataFrame:
+    """Per run, how often each rule with a chance took it, and whether the `stated` one fits.
+
+    `low` and `high` bound the Wilson score interval; `plausible` means that `stated` is inside.
+    """
+
+    def trials(past: Past) -> dict[str, Column]:
+        provoked = past.theirs().eqNullSafe("D")
+        cases = {
+            "generous_tit_for_tat": ("generosity", provoked, "C"),
+            "joss": ("sneak_rate", ~provoked, "D"),
+            "random": ("p_cooperate", F.lit(True), "C"),
+        }
+        found = (
+            F.when(
+                (F.col("player") == player) & is_trial,
+                F.struct(
+                    F.lit(parameter).alias("parameter"),
+                    F.lit(float(getattr(stated, parameter))).alias("stated"),
+                    (F.col("action") == event).alias("is_event"),
+                ),
+            )
+            for player, (parameter, is_trial, event) in cases.items()
+        )
+        return {"trial": F.coalesce(*found)}
+
+    moves = with_past(rounds, trials).where("trial IS NOT NULL")
+    counts = moves.groupBy("run_id", "player", "trial.parameter", "trial.stated").agg(
+        F.count("*").alias("n_trials"), F.count_if("trial.is_event").alias("n_events")
+    )
+    n, events, z2 = F.col("n_trials"), F.col("n_events"), WILSON_Z**2
+    centre = (events + z2 / 2) / (n + z2)
+    margin = WILSON_Z * F.sqrt(events * (1 - events / n) + z2 / 4) / (n + z2)
+    interval = {
+        "estimate": events / n,
+        "low": F.when(events == 0, 0.0).otherwise(centre - margin),
+        "high": F.when(events == n, 1.0).otherwise(centre + margin),
+    }
+    return counts.withColumns(interval).selectExpr("*", "stated BETWEEN low AND high AS plausible")
+
+
 class RuleBook:
     """Rules by name: the coded ones, the registry's state machines and any that a caller adds."""
 
@@ -111,7 +175,8 @@ class RuleBook:
     def register_function(self, name: str, decide: HistoryFunction) -> None:
         """Add a rule written in Python as `decide(own_actions, their_actions) -> chance of C`.
 
-        It is shown whole histories, so each side has to fit into one task; `audit` checks that.
+        It is shown both whole histories as read-only sequences. A side of any length streams
+        through one task, which keeps two bytes per move; a rule over `Past` can use many tasks.
         """
         self._chances[name] = partial(_chances_by_function, decide)
 
@@ -126,21 +191,42 @@ def _chances_by_rule(rule: Rule, rounds: DataFrame) -> DataFrame:
     return with_past(rounds, lambda past: {"p_cooperate": rule(past).cast("double")})
 
 
+class _History(Sequence[str]):
+    """A read-only view of the actions that were in a growing log when the view was made."""
+
+    def __init__(self, log: bytearray) -> None:
+        self._log, self._length = log, len(log)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int | slice) -> str | list[str]:
+        places = range(self._length)[index]
+        if isinstance(places, int):
+            return chr(self._log[places])
+        return [chr(self._log[place]) for place in places]
+
+    def __contains__(self, action: object) -> bool:
+        return self.count(action) > 0
+
+    def count(self, action: object) -> int:
+        return self._log.count(action.encode(), 0, self._length) if action in ("C", "D") else 0
+
+
 def _chances_by_function(decide: HistoryFunction, rounds: DataFrame) -> DataFrame:
-    def replay(side: pd.DataFrame) -> pd.DataFrame:
-        side = side.sort_values("round")
-        own, theirs, chances = [], [], []
-        for action, opponent_action in zip(side["action"], side["opponent_action"]):
-            chances.append(float(decide(own, theirs)))
-            own.append(action)
-            theirs.append(opponent_action)
-        return side.assign(p_cooperate=chances)
-
-    def each_side(clean: DataFrame, sides: Sequences) -> DataFrame:
-        if sides.split:
-            raise ValueError("A match is too long for a Python rule; write the rule over Past.")
-        moves = clean.select(*_MOVE, "opponent_action")
-        schema = f"{moves.schema.toDDL()}, p_cooperate DOUBLE"
-        return moves.groupBy(*SIDE).applyInPandas(replay, schema)
-
-    return map_sides(rounds, each_side)
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, own, theirs = None, bytearray(), bytearray()
+        for batch in batches:
+            chances = []
+            columns = (batch[name].to_pylist() for name in ("action", "opponent_action", *SIDE))
+            for action, opponent_action, *side in zip(*columns):
+                if side != current:
+                    current, own, theirs = side, bytearray(), bytearray()
+                chances.append(float(decide(_History(own), _History(theirs))))
+                own.append(ord(action))
+                theirs.append(ord(opponent_action))
+            yield batch.append_column("p_cooperate", pa.array(chances, pa.float64()))
+
+    spans = clean_spans(rounds).repartition(*SIDE).sortWithinPartitions(*SIDE, "first_round")
+    moves = span_moves(spans).select(*_MOVE, "opponent_action")
+    return moves.mapInArrow(replay, f"{moves.schema.toDDL()}, p_cooperate DOUBLE")

@@ -1,7 +1,7 @@
 """Prompts for the logged moves of personas, and batch inference over them."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import ACTIONS, PAYOFF_COLUMNS
+from dyadlake.functions.literals import is_one_of
 from dyadlake.functions.text import fill
 from dyadlake.operators.cleaning import matches_with
-from dyadlake.operators.history import RECENT_MOVES, Past, known_before_move, with_past
+from dyadlake.operators.history import RECENT_MOVES, Past, known_before_move, live_moves_with_past
 from dyadlake.operators.replies import with_decision, with_verdict
 from dyadlake.operators.skew import collect_bounded, join_lookup, join_runs
 from dyadlake.schemas import MATCH
 from dyadlake.settings import require_positive
+from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.model_server import ModelClient, ModelRequest
-from dyadlake.sources.scratch import materialize
+from dyadlake.sources.scratch import materialize, new_folder
 
 MOVE = (*MATCH, "slot", "round")
 
@@ -34,6 +36,7 @@ PROMPT = (
 )
 
 TEMPERATURE = 0.7
+CALLS_PER_CHUNK = 100_000
 
 # The JSON Schema that a model is asked to reply in.
 REPLY_SCHEMA = {
@@ -51,8 +54,10 @@ def _percent(rate: Column) -> Column:
     return F.rint(rate * 100).cast("int")
 
 
-def _persona_moves(moves: DataFrame, registry: DataFrame, recent_moves: int) -> DataFrame:
-    """The clean moves of personas, each with its `persona_text` and what was known before it."""
+def _persona_moves(
+    moves: DataFrame, manifests: DataFrame, registry: DataFrame, recent_moves: int
+) -> DataFrame:
+    """The clean moves of personas, with their run's settings and what was known before each."""
     described = registry.where("persona_text IS NOT NULL")
     personas = described.selectExpr("strategy AS player", "persona_text")
     names = [name for (name,) in collect_bounded(personas.select("player"), "The registry")]
@@ -62,13 +67,20 @@ def _persona_moves(moves: DataFrame, registry: DataFrame, recent_moves: int) ->
         return known | {
             "own_percent": _percent(known["own_coop_rate"]),
             "opponent_percent": _percent(known["opponent_coop_rate"]),
+            "opponent_defections": past.their_defections(),
             "prev_opponent_action": past.theirs(),
         }
 
-    relevant = matches_with(moves, lambda player: F.col(player).isin(names))
-    # Moves have no payoffs that could be missing, so every valid one counts.
-    as_rounds = relevant.selectExpr("*", "move_seq AS row_seq", "0 AS payoff_a", "0 AS payoff_b")
-    return join_lookup(with_past(as_rounds, features), personas, ["player"])
+    relevant = matches_with(moves, lambda player: is_one_of(player, names))
+    known = join_lookup(live_moves_with_past(relevant, features), personas, ["player"])
+    settings = manifests.select("run_id", "seed", "ollama_model", *PAYOFF_COLUMNS)
+    renamed = {"player_slot": "slot", "player": "persona", "ollama_model": "model"}
+    return join_runs(known, settings, log=moves).withColumnsRenamed(renamed)
+
+
+def _texts() -> dict[str, Column]:
+    prompt = F.when(F.col("n_prior") == 0, fill(OPENING_PROMPT)).otherwise(fill(PROMPT))
+    return {"system_text": fill(SYSTEM_TEXT), "prompt": prompt}
 
 
 def render_prompts(
@@ -79,33 +91,51 @@ def render_prompts(
     Beside both texts, a row has what `batch_decisions` needs: the run's `model`, a `request_seed`
     that is the same throughout a side, and the opponent's previous action to fall back on.
     """
-    settings = manifests.select("run_id", "seed", "ollama_model", *PAYOFF_COLUMNS)
-    prompt = F.when(F.col("n_prior") == 0, fill(OPENING_PROMPT)).otherwise(fill(PROMPT))
-    return (
-        join_runs(_persona_moves(moves, registry, recent_moves), settings, log=moves)
-        .withColumnsRenamed({"player_slot": "slot", "player": "persona", "ollama_model": "model"})
-        .select(
-            *MOVE,
-            "persona",
-            fill(SYSTEM_TEXT).alias("system_text"),
-            prompt.alias("prompt"),
-            "model",
-            F.expr(f"pmod(xxhash64(seed, match_id, slot), {2**31}) AS request_seed"),
-            "prev_opponent_action",
-        )
+    rendered = _persona_moves(moves, manifests, registry, recent_moves).withColumns(_texts())
+    seed = F.expr(f"pmod(xxhash64(seed, match_id, slot), {2**31}) AS request_seed")
+    return rendered.select(*MOVE, "persona", *_texts(), "model", seed, "prev_opponent_action")
+
+
+def history_window_tradeoff(
+    moves: DataFrame, manifests: DataFrame, registry: DataFrame, windows: Sequence[int]
+) -> DataFrame:
+    """Per run, persona and number of recent moves shown: the requests' size, and what they hide.
+
+    `n_cut` prompts have a longer history than they show, and `n_hidden_defections` show no
+    defection of an opponent that has defected. All windows share one pass over the moves.
+    """
+    require_positive(history_window=min(windows))
+    window = F.explode(F.lit(sorted(set(windows)))).alias("history_window")
+    shown = _persona_moves(moves, manifests, registry, max(windows)).select("*", window)
+    shown = shown.withColumn("opponent_recent", F.right("opponent_recent", "history_window"))
+    size = (F.length("system_text") + F.length("prompt")).cast("bigint")
+    hides_defection = ~F.col("opponent_recent").contains("D") & (F.col("opponent_defections") > 0)
+    groups = shown.withColumns(_texts()).groupBy("run_id", "persona", "history_window")
+    return groups.agg(
+        F.count("*").alias("n_prompts"),
+        F.count_distinct("prompt").alias("n_distinct"),
+        F.sum(size).alias("total_chars"),
+        F.max(size).alias("max_chars"),
+        F.count_if(F.col("n_prior") > F.col("history_window")).alias("n_cut"),
+        F.count_if(hides_defection).alias("n_hidden_defections"),
     )
 
 
 def batch_decisions(
-    prompts: DataFrame, client_factory: Callable[[], ModelClient], calls_per_task: int = 1
+    prompts: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    calls_per_task: int = 1,
+    folder: str | None = None,
+    calls_per_chunk: int = CALLS_PER_CHUNK,
 ) -> DataFrame:
     """Send each row of `render_prompts` to a model and record the call and its decision.
 
     Each task makes one client and keeps `calls_per_task` requests in flight. A call that raises or
-    replies badly becomes a fallback. The calls are made once, now, and kept in the shared folder:
-    reading the result again does not ask the model again.
+    replies badly becomes a fallback. The calls are made now, and stored in `folder` in chunks of
+    about `calls_per_chunk`. A request that is stored there is not sent again, so a restart with the
+    same folder repeats only the unfinished chunk. By default the folder is a new one.
     """
-    require_positive(calls_per_task=calls_per_task)
+    require_positive(calls_per_task=calls_per_task, calls_per_chunk=calls_per_chunk)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connect = cache(client_factory)
@@ -120,8 +150,14 @@ def batch_decisions(
                     "latency_ms", latencies
                 )
 
-    schema = f"{prompts.schema.toDDL()}, response_raw STRING, latency_ms DOUBLE"
-    calls = materialize(_spread(prompts).mapInArrow(ask_all, schema))
+    schema = f"{prompts.schema.toNullable().toDDL()}, response_raw STRING, latency_ms DOUBLE"
+    spark = prompts.sparkSession
+    stored = BatchTable(spark, f"{folder or new_folder(spark, 'decisions')}/calls", schema)
+    asked, earlier = materialize(prompts), stored.batches()
+    due = _same_requests(asked, stored.read(), "left_anti") if earlier else asked
+    for chunk in _chunks(due, calls_per_chunk):
+        stored.write(stored.next_batch(), _spread(chunk).mapInArrow(ask_all, schema))
+    calls = _same_requests(stored.read(), asked, "left_semi") if earlier else stored.read()
     return with_decision(with_verdict(calls)).select(
         *MOVE,
         "model",
@@ -136,6 +172,22 @@ def batch_decisions(
     )
 
 
+def _same_requests(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the move and everything that is sent for it."""
+    request = F.struct(*MOVE, "model", "system_text", "prompt", "request_seed").alias("request")
+    return rows.select("*", request).join(others.select(request), "request", how).drop("request")
+
+
+def _chunks(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Parts of about `size` rows. They are stored in order, so each reads only its own rows."""
+    n_chunks = -(-prompts.count() // size)
+    numbered = prompts.withColumn("chunk", F.pmod(F.xxhash64(*MOVE), F.lit(max(n_chunks, 1))))
+    if n_chunks > 1:
+        numbered = materialize(numbered.orderBy("chunk"))
+    for chunk in range(n_chunks):
+        yield numbered.where(F.col("chunk") == chunk).drop("chunk")
+
+
 def _spread(prompts: DataFrame) -> DataFrame:
     """Calls cost far more than their bytes suggest, so Spark must not merge their small tasks."""
     spark = prompts.sparkSession

@@ -5,8 +5,7 @@ state for each possible entry state. Chaining those small maps gives each block
 state, and then all blocks are traced side by side.
 """
 
-from itertools import accumulate, pairwise
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,13 +86,19 @@ def _blocks(spans: DataFrame) -> DataFrame:
 
 
 def _states_before(transitions: pa.Array, moves: pa.Array, entry: pa.Array) -> pa.Array:
-    """For each block, the states that the machine is in before each of its moves."""
-    outcomes = (moves.flatten().to_numpy() & 3).tolist()
-    ends = [0, *accumulate(moves.value_lengths().to_pylist())]
-    states: list[int] = []
-    for table, state, (start, end) in zip(transitions, entry.to_pylist(), pairwise(ends)):
-        next_state = table.values.to_numpy().tolist()
-        for outcome in outcomes[start:end]:
-            states.append(state)
-            state = next_state[4 * state + outcome]
-    return pa.ListArray.from_arrays(ends, pa.array(states, pa.int32()))
+    """For each block, the states that the machine is in before each of its moves.
+
+    All blocks take their n-th step together. With the longest first, those still going lead.
+    """
+    outcomes, targets = moves.flatten().to_numpy() & 3, transitions.flatten().to_numpy()
+    ends, table_ends = (np.cumsum(a.value_lengths().to_numpy()) for a in (moves, transitions))
+    starts, table_starts = np.append(0, ends), np.append(0, table_ends)
+    longest_first = np.argsort(starts[:-1] - ends)
+    lengths = (ends - starts[:-1])[longest_first]
+    start, table = starts[longest_first], table_starts[longest_first]
+    state, states = entry.to_numpy()[longest_first], np.empty(len(outcomes), np.int32)
+    for step, going in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+        at = start[:going] + step
+        states[at] = state = state[:going]
+        state = targets[table[:going] + 4 * state + outcomes[at]]
+    return pa.ListArray.from_arrays(starts.astype(np.int32), states)

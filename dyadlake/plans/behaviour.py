@@ -15,9 +15,11 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ecology.pair_payoffs(open_gold(spark, data_dir).totals([POINTS]))
 
 
-def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_features(
+    spark: SparkSession, data_dir: str, recent_moves: int = history.RECENT_MOVES
+) -> DataFrame:
     """What each player knew before each of its moves."""
-    return history.history_features(_rounds(spark, data_dir))
+    return history.history_features(_rounds(spark, data_dir), recent_moves)
 
 
 def strategy_traits(spark: SparkSession, data_dir: str) -> DataFrame:

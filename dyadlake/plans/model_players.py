@@ -1,5 +1,7 @@
 """The language-model players: their prompts, replies, failures and reasons."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.functions.game import is_model_player
@@ -7,23 +9,42 @@ from dyadlake.lake import Lake
 from dyadlake.operators import calls, prompts, replies
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.enrichment import enrich_rounds
+from dyadlake.operators.history import RECENT_MOVES
 from dyadlake.plans.tables import open_table, open_tables
 from dyadlake.sources.model_server import ChatClient
 
 
-def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _prompt_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return open_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
+
+
+def render_prompts(
+    spark: SparkSession, data_dir: str, recent_moves: int = RECENT_MOVES
+) -> DataFrame:
     """The system text and prompt behind every live move of a persona."""
-    inputs = open_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
-    return prompts.render_prompts(*inputs).select(*prompts.MOVE, "persona", "system_text", "prompt")
+    rendered = prompts.render_prompts(*_prompt_inputs(spark, data_dir), recent_moves)
+    return rendered.select(*prompts.MOVE, "persona", "system_text", "prompt")
+
+
+def history_window_tradeoff(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = (3, 10, 40, 100)
+) -> DataFrame:
+    """The text sent to a model against the history hidden from it, by number of recent moves."""
+    return prompts.history_window_tradeoff(*_prompt_inputs(spark, data_dir), windows)
 
 
 def live_model_replay(
-    spark: SparkSession, data_dir: str, root: str, url: str, model: str
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    url: str,
+    model: str,
+    recent_moves: int = RECENT_MOVES,
 ) -> DataFrame:
     """Ask the server at `url` what `model` would have played, and compare all models so far."""
-    inputs = open_tables(spark, data_dir, "move_log", "run_manifests", "strategy_registry")
+    rendered = prompts.render_prompts(*_prompt_inputs(spark, data_dir), recent_moves)
     replays = Lake(spark, root).replays
-    replays.ask(prompts.render_prompts(*inputs), model, lambda: ChatClient(url))
+    replays.ask(rendered, model, lambda: ChatClient(url))
     return replays.compare()
 
 

@@ -10,6 +10,7 @@ from dyadlake.lake import Lake
 from dyadlake.operators.prompts import REPLY_SCHEMA, batch_decisions, render_prompts
 from dyadlake.plans import model_players
 from dyadlake.sources import model_server
+from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.scratch import materialize
 from tests.support import column, duckdb_rows, frame, manifest, match, records
 
@@ -74,6 +75,26 @@ def test_a_failed_call_copies_the_opponents_last_move(prompts, client_factory, e
     assert {row["reasoning"] for row in rows} == {f"[fallback:tit_for_tat] {error}"}
 
 
+def test_a_restart_repeats_no_call_of_a_stored_chunk(prompts, tmp_path, monkeypatch):
+    tally, write = tmp_path / "calls.txt", BatchTable.write
+
+    def counting(request):
+        with tally.open("a") as lines:
+            print(request.seed, request.prompt, file=lines)
+        return '{"action": "C"}'
+
+    def decide(asked):
+        return batch_decisions(asked, lambda: counting, folder=str(tmp_path), calls_per_chunk=4)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchTable, "write", lambda *call: write(*call) if call[1] < 3 else 1 / 0)
+        decide(prompts)
+    assert 0 < len(tally.read_text().splitlines()) < 11
+    assert column(decide(prompts), "fallback") == [False] * 11
+    assert decide(prompts.where("match_id = 1")).count() == 2
+    assert len(tally.read_text().splitlines()) == 11
+
+
 def test_a_replay_asks_again_only_where_no_reply_came(spark, prompts, tmp_path):
     replays = Lake(spark, str(tmp_path)).replays
     replays.ask(prompts, "flaky", lambda: 1 / 0)

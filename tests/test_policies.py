@@ -3,9 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dyadlake.operators.policies import RuleBook, policy_audit
+from dyadlake.operators.policies import (
+    RuleBook,
+    RuleChances,
+    coded_rules,
+    policy_audit,
+    rule_parameter_estimates,
+)
 from dyadlake.plans import audits
-from tests.support import assert_same_rows, clean_sides, column, duckdb_rows, frame, match, records
+from tests.support import (
+    assert_same_rows,
+    clean_sides,
+    column,
+    duckdb_rows,
+    frame,
+    match,
+    records,
+    session_settings,
+)
 
 OWN, THEIRS = "CCDDCC", "CDDCCC"
 CHANCES = {
@@ -65,11 +80,46 @@ def test_own_rules_in_columns_and_in_python_agree(rounds):
     assert_same_rows(records(book.audit(rounds, "even_py")), records(book.audit(rounds, "even")))
 
 
-def test_a_python_rule_is_not_handed_an_oversized_side(spark, tight_limits):
+def test_a_python_rule_sees_whole_histories_of_an_oversized_match(spark, tight_limits):
+    def decide(own, theirs):
+        return (theirs.count("D") + own[-70:].count("C") + ("D" in own)) / (2 * len(own) + 1)
+
+    own, theirs = "CCD" * 50, "DCCCC" * 30
+    rows = match(own, theirs)
+    book = RuleBook()
+    book.register_function("long", decide)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        audit = book.audit(frame(spark, "match_rounds", rows + rows[:1] * 200), "long")
+        assert slot_a(audit, "p_cooperate") == [decide(own[:n], theirs[:n]) for n in range(150)]
+
+
+def test_a_python_rule_cannot_change_the_histories(rounds):
+    def meddle(own, theirs):
+        theirs[:].clear()
+        return len(theirs) / 10 + hasattr(theirs, "append")
+
     book = RuleBook()
-    book.register_function("kind", lambda own, theirs: 1)
-    with pytest.raises(ValueError, match="too long"):
-        book.audit(frame(spark, "match_rounds", match("C" * 99, "C" * 99)), "kind")
+    book.register_function("meddle", meddle)
+    assert slot_a(book.audit(rounds, "meddle"), "p_cooperate") == [n / 10 for n in range(6)]
+
+
+def test_the_coded_rules_take_their_chances_as_parameters(spark):
+    names = ["generous_tit_for_tat", "joss", "random"]
+    rows = [row for n, name in enumerate(names) for row in match("CC", "DC", name, match_id=n)]
+    audit = policy_audit(frame(spark, "match_rounds", rows), coded_rules(RuleChances(0.3, 0.25, 1)))
+    assert slot_a(audit, "p_cooperate") == [1, 0.3, 0.75, 0, 1, 1]
+    with pytest.raises(ValueError, match="sneak_rate"):
+        RuleChances(sneak_rate=1.5)
+
+
+def test_chances_are_estimated_from_the_moves_where_they_apply(spark):
+    rows = match("CDDD", "DDCC", "generous_tit_for_tat") + match("DCDC", "CDCC", "joss", match_id=1)
+    estimates = rule_parameter_estimates(frame(spark, "match_rounds", rows), RuleChances(0.9))
+    generous, joss = records(estimates, "player")
+    assert (generous["n_trials"], generous["n_events"], generous["low"]) == (2, 0, 0)
+    assert generous["high"] == pytest.approx(3.29**2 / (2 + 3.29**2))
+    assert (joss["n_trials"], joss["n_events"]) == (3, 1)
+    assert (generous["plausible"], joss["plausible"]) == (False, True)
 
 
 def traced_by_hand(rows, states):

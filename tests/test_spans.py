@@ -6,7 +6,7 @@ import pytest
 
 from dyadlake.operators.cleaning import clean_rounds
 from dyadlake.operators.enrichment import enrich_rounds
-from dyadlake.operators.history import MEMORY, with_past
+from dyadlake.operators.history import MEMORY, live_moves_with_past, with_past
 from dyadlake.operators.spans import MOVE_COLUMNS, clean_actions, map_spans
 from dyadlake.operators.totals import raw_totals, silver_totals
 from dyadlake.settings import MAX_GROUP_ROWS
@@ -72,21 +72,34 @@ def test_totals_of_raw_rounds_equal_those_of_silver(tangled):
     assert_same_rows(records(raw_totals(tangled)), records(silver_totals(enrich_rounds(tangled))))
 
 
-def test_the_longest_memory_reaches_across_spans_of_any_length(tangled, tangled_dir):
+@pytest.mark.parametrize("length", [MEMORY, 100])
+def test_memory_reaches_across_spans_of_any_length(tangled, tangled_dir, length):
     expected = []
     for rows in clean_sides(tangled_dir).values():
         theirs = "".join(row["opponent_action"] for row in rows)
         expected += [
-            {name: row[name] for name in MOVE_COLUMNS} | {"recent": theirs[:n][-MEMORY:]}
+            {name: row[name] for name in MOVE_COLUMNS} | {"recent": theirs[:n][-length:]}
             for n, row in enumerate(rows)
         ]
-    remembered = with_past(tangled, lambda past: {"recent": past.their_recent(MEMORY)})
+    remembered = with_past(tangled, lambda past: {"recent": past.their_recent(length)})
     assert_same_rows(records(remembered), expected)
 
 
-def test_a_longer_memory_is_refused(spark):
-    with pytest.raises(ValueError, match=f"up to {MEMORY} moves"):
-        with_past(frame(spark, "match_rounds", []), lambda past: {"old": past.own(MEMORY + 1)})
+@pytest.mark.parametrize(
+    ("table", "operator"), [("match_rounds", with_past), ("move_log", live_moves_with_past)]
+)
+def test_single_moves_and_counts_can_be_had_from_any_distance(spark, tight_limits, table, operator):
+    chance = random.Random(5)
+    own, theirs = ("".join(chance.choices("CD", k=150)) for _ in range(2))
+
+    def features(past):
+        return {"old": past.own(65), "n": past.their_defections(70), "last": past.their_recent(33)}
+
+    known = operator(frame(spark, table, match(own, theirs)), features).where("player_slot = 'a'")
+    assert [(row["old"], row["n"], row["last"]) for row in records(known, "round")] == [
+        (own[n - 65] if n >= 65 else None, theirs[:n][-70:].count("D"), theirs[:n][-33:])
+        for n in range(150)
+    ]
 
 
 def test_a_match_in_playing_order_shrinks_to_one_span_per_word_despite_copies(spark):
