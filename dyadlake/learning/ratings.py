@@ -1,31 +1,28 @@
 """Bradley-Terry strengths: one scale for all players that allows for whom each of them met.
 
-Games are reduced to one row per pair of names, and the likelihood is maximised by Newton's method
-with conjugate gradients. As in MLlib's linear models, only vectors with one number per player
-leave the executors, unless the pair table is itself within the broadcast limit.
+Games are reduced to one row per pair of names, and the strengths stay in a DataFrame. Players are
+hashed into blocks of bounded size. In each pass, a task maximises the likelihood for one block,
+with the games against outsiders summed up beforehand. Conjugate gradients then combine the blocks'
+moves, by joins and aggregates. Only a few sums per pass reach the driver.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from math import ceil, log1p, sqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dyadlake.operators.skew import collect_bounded
-from dyadlake.schemas import no_rows
+from dyadlake.functions.measures import sums
 from dyadlake.settings import max_broadcast_rows
 from dyadlake.sources.scratch import materialize
 
-RATINGS = "player STRING, n_games BIGINT, points DOUBLE, strength DOUBLE"
+TOLERANCE = 1e-10
+MAX_STEPS = 500
 
-# Convergence is quadratic, so after a step this short only rounding error is left.
-TOLERANCE = 1e-6
-MAX_NEWTON_STEPS = 200
-
-# Given each pair's two player indices, a term returns what one game of the pair contributes.
-Term = Callable[[np.ndarray, np.ndarray], np.ndarray]
-SumOverGames = Callable[[Term], np.ndarray]
+_WIN_CHANCE = "(0.5 + 0.5 * tanh(({}) / 2))"
+_VARIANCE = "(0.25 / pow(cosh(({}) / 2), 2))"
 
 
 def strategy_ratings(results: DataFrame) -> DataFrame:
@@ -45,39 +42,70 @@ def strategy_ratings(results: DataFrame) -> DataFrame:
         .groupBy("player", "opponent")
         .agg(F.count("*").alias("n_games"), F.sum("points").alias("points"))
     )
-    records = pairs.groupBy("player").agg(F.sum("n_games"), F.sum("points"))
-    players = pd.DataFrame(
-        sorted(collect_bounded(records, "The list of players")),
-        columns=["player", "n_games", "points"],
-    )
-    if players.empty:
-        return no_rows(results.sparkSession, RATINGS)
-    skill = _fit(_game_sums(pairs, pd.Index(players["player"])), players["points"].to_numpy())
-    return results.sparkSession.createDataFrame(players.assign(strength=np.exp(skill)), RATINGS)
-
-
-def _game_sums(pairs: DataFrame, names: pd.Index) -> SumOverGames:
-    """A function that sums a term over each player's games."""
+    records = pairs.groupBy("player").agg(*sums("n_games", "points"))
+    return records.join(_skills(pairs).selectExpr("player", "exp(skill) AS strength"), "player")
 
-    def indexed(block: pd.DataFrame) -> SumOverGames:
-        player, opponent = names.get_indexer(block["player"]), names.get_indexer(block["opponent"])
-        n_games = block["n_games"].to_numpy()
-        return lambda term: np.bincount(player, n_games * term(player, opponent), len(names))
 
-    if pairs.count() <= max_broadcast_rows(pairs.sparkSession):
-        return indexed(pairs.toArrow().to_pandas())
-
-    def on_executors(term: Term) -> np.ndarray:
-        def partial_sums(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = sum((indexed(block)(term) for block in blocks), np.zeros(len(names)))
-            touched = np.flatnonzero(total)
-            yield pd.DataFrame({"index": touched, "total": total[touched]})
-
-        parts = pairs.mapInPandas(partial_sums, "index BIGINT, total DOUBLE")
-        totals = parts.groupBy("index").agg(F.sum("total").alias("total")).toArrow()
-        return np.bincount(totals["index"].to_numpy(), totals["total"].to_numpy(), len(names))
-
-    return on_executors
+def _skills(pairs: DataFrame) -> DataFrame:
+    """Log-strengths at which every player's expected points equal its real ones."""
+    n_players, n_pairs = pairs.agg(F.count_distinct("player"), F.count("*")).first()
+    limit = max_broadcast_rows(pairs.sparkSession)
+    n_blocks = ceil(max(1, n_players / limit, sqrt(n_pairs / limit)))
+    unknowns = dict.fromkeys(["skill", "direction", "last_gradient"], F.lit(0.0))
+    state, last_gain = pairs.select("player").distinct().withColumns(unknowns), None
+    for _ in range(MAX_STEPS):
+        state = materialize(state.join(_block_moves(pairs, state, n_blocks), "player"))
+        longest, gain, overlap = state.selectExpr(
+            "max(abs(move))", "sum(move * gradient)", "sum(move * last_gradient)"
+        ).first()
+        # A single block has no outsiders, so its move is exact.
+        if n_blocks == 1 or longest < TOLERANCE:
+            return state.selectExpr("player", "skill + move AS skill")
+        momentum = max(0, (gain - overlap) / last_gain) if last_gain else 0
+        state = state.withColumn("direction", F.col("move") + momentum * F.col("direction"))
+        skill = F.col("skill") + _step_length(pairs, state) * F.col("direction")
+        state = state.withColumns({"skill": skill, "last_gradient": F.col("gradient")})
+        state, last_gain = state.drop("move", "gradient"), gain
+    raise ArithmeticError(f"The ratings did not converge in {MAX_STEPS} passes.")
+
+
+def _with_both(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """Add the player's `skill`, its `lead` over the opponent, and how `direction` changes that."""
+    theirs = state.selectExpr("player AS opponent", "skill AS rival", "direction AS turn")
+    both = pairs.join(state, "player").join(theirs, "opponent")
+    return both.selectExpr("*", "skill - rival AS lead", "direction - turn AS change")
+
+
+def _step_length(pairs: DataFrame, state: DataFrame) -> float:
+    """How far to go along `direction`: one damped Newton step on that line."""
+    slope, from_draws, longest = state.selectExpr(
+        "sum(gradient * direction)",
+        f"sum({_VARIANCE.format('skill')} * direction * direction)",
+        "max(abs(direction))",
+    ).first()
+    bend = f"sum(n_games * {_VARIANCE.format('lead')} * change * change) / 2"
+    (from_games,) = _with_both(pairs, state).selectExpr(bend).first()
+    length = slope / (from_games + from_draws)
+    return length * _damping(abs(length) * longest)
+
+
+def _damping(longest_step: float) -> float:
+    """A factor that makes Newton's method converge on a logistic likelihood from any start."""
+    return log1p(2 * longest_step) / (2 * longest_step) if longest_step else 1.0
+
+
+def _block_moves(pairs: DataFrame, state: DataFrame, n_blocks: int) -> DataFrame:
+    """Per player: the `gradient` now, and the `move` that is best for its block as a whole."""
+    own, theirs = (F.pmod(F.xxhash64(name), F.lit(n_blocks)) for name in ("player", "opponent"))
+    insider = F.when(own == theirs, F.col("opponent")).alias("insider")
+    links = _with_both(pairs, state).groupBy(own.alias("block"), "player", "skill", insider)
+    links = links.agg(
+        *sums("n_games", "points"),
+        F.expr(f"sum(n_games * {_WIN_CHANCE.format('lead')}) AS expected"),
+        F.expr(f"sum(n_games * {_VARIANCE.format('lead')}) AS variance"),
+    )
+    schema = "player STRING, gradient DOUBLE, move DOUBLE"
+    return links.groupBy("block").applyInPandas(_solve_block, schema)
 
 
 def _win_chance(lead: np.ndarray) -> np.ndarray:
@@ -88,28 +116,39 @@ def _variance(lead: np.ndarray) -> np.ndarray:
     return 0.25 / np.cosh(lead / 2) ** 2
 
 
-def _fit(game_sums: SumOverGames, points: np.ndarray) -> np.ndarray:
-    """Log-strengths at which every player's expected points equal its real ones."""
-    skill = np.zeros(len(points))
-    for _ in range(MAX_NEWTON_STEPS):
-        step = _newton_step(game_sums, points, skill)
+def _solve_block(links: pd.DataFrame) -> pd.DataFrame:
+    """Newton's method for one block. Points against outsiders are taken as linear in the skill."""
+    players = links.groupby("player")
+    start, points = players["skill"].first(), players["points"].sum().to_numpy() + 0.5
+    names, start, outside = start.index, start.to_numpy(), links["insider"].isna()
+    away = links[outside].set_index("player").reindex(names, fill_value=0)
+    away_expected, away_variance = away["expected"].to_numpy(), away["variance"].to_numpy()
+    i, j = (names.get_indexer(links[side][~outside]) for side in ("player", "insider"))
+    n_games = links["n_games"][~outside].to_numpy()
+
+    def over_games(term: np.ndarray) -> np.ndarray:
+        return np.bincount(i, n_games * term, len(names))
+
+    def newton_step(skill: np.ndarray) -> np.ndarray:
+        lead, alone = skill[i] - skill[j], _variance(skill) + away_variance
+        expected = over_games(_win_chance(lead)) + _win_chance(skill)
+        expected += away_expected + away_variance * (skill - start)
+        spread = _variance(lead)
+        return _conjugate_gradients(
+            lambda v: over_games(spread * (v[i] - v[j])) + alone * v,
+            points - expected,
+            over_games(spread) + alone,
+        )
+
+    skill = start
+    for _ in range(MAX_STEPS):
+        step = newton_step(skill)
         longest = np.abs(step).max()
+        skill = skill + step * _damping(longest)
         if longest < TOLERANCE:
-            return skill + step
-        # This damping makes Newton's method converge on a logistic likelihood from any start.
-        skill = skill + step * np.log1p(2 * longest) / (2 * longest)
-    raise ArithmeticError(f"The ratings did not converge in {MAX_NEWTON_STEPS} steps.")
-
-
-def _newton_step(game_sums: SumOverGames, points: np.ndarray, skill: np.ndarray) -> np.ndarray:
-    expected = game_sums(lambda i, j: _win_chance(skill[i] - skill[j])) + _win_chance(skill)
-    diagonal = game_sums(lambda i, j: _variance(skill[i] - skill[j])) + _variance(skill)
-
-    def curvature(v: np.ndarray) -> np.ndarray:
-        games = game_sums(lambda i, j: _variance(skill[i] - skill[j]) * (v[i] - v[j]))
-        return games + _variance(skill) * v
-
-    return _conjugate_gradients(curvature, points + 0.5 - expected, diagonal)
+            break
+    gradient = points - players["expected"].sum().to_numpy() - _win_chance(start)
+    return pd.DataFrame({"player": names, "gradient": gradient, "move": skill - start})
 
 
 def _conjugate_gradients(

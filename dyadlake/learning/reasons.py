@@ -16,6 +16,10 @@ from dyadlake.operators.calls import distinct_calls
 from dyadlake.schemas import conform, no_rows
 from dyadlake.sources.scratch import materialize
 
+# Terms are hashed into this many features. Allow several times the size of the vocabulary.
+PERSONA_FEATURES = 2**18
+TOPIC_FEATURES = 2**15
+
 TOPICS = """
     persona STRING, model STRING, action STRING, topic INT, top_terms STRING, n_reasons BIGINT,
     share DOUBLE"""
@@ -25,13 +29,13 @@ def _stated_reasons(calls: DataFrame, *columns: str) -> DataFrame:
     return distinct_calls(calls.where("NOT fallback AND reasoning != ''"), "reasoning", *columns)
 
 
-def persona_from_reason(calls: DataFrame) -> DataFrame:
+def persona_from_reason(calls: DataFrame, n_features: int = PERSONA_FEATURES) -> DataFrame:
     """Guess the persona behind each held-out reason with naive Bayes over its terms.
 
     Without a single training example there is nothing to guess from, and the guess is null.
     """
     examples = materialize(_stated_reasons(calls, "match_id", "model", "persona"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     features = hashing.transform(examples.withColumn("terms", terms("reasoning")))
     training, held_out = features.where(~is_held_out()), features.where(is_held_out())
 
@@ -49,7 +53,9 @@ def persona_from_reason(calls: DataFrame) -> DataFrame:
     )
 
 
-def reason_topics(calls: DataFrame, n_topics: int = 8, n_top_terms: int = 6) -> DataFrame:
+def reason_topics(
+    calls: DataFrame, n_topics: int = 8, n_top_terms: int = 6, n_features: int = TOPIC_FEATURES
+) -> DataFrame:
     """Cluster the reasons by their TF-IDF vectors; give each persona, model and move its topic mix.
 
     Reasons without a single term are counted under a null topic, so each mix adds up to 1.
@@ -61,17 +67,17 @@ def reason_topics(calls: DataFrame, n_topics: int = 8, n_top_terms: int = 6) ->
     if reasons.isEmpty():
         return no_rows(calls.sparkSession, TOPICS)
 
-    themed = materialize(_with_topic(reasons, n_topics))
+    themed = materialize(_with_topic(reasons, n_topics, n_features))
     mix = themed.groupBy(*speaker, "topic").agg(*sums("n_reasons"))
     share = F.col("n_reasons") / F.sum("n_reasons").over(Window.partitionBy(*speaker))
     described = mix.join(_top_terms(themed, n_top_terms), "topic", "left")
     return conform(described.withColumn("share", share), TOPICS)
 
 
-def _with_topic(reasons: DataFrame, n_topics: int) -> DataFrame:
+def _with_topic(reasons: DataFrame, n_topics: int, n_features: int) -> DataFrame:
     """Terms are hashed, so a vocabulary of any size counts in full and stays on the executors."""
     stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 13, binary=True),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features, binary=True),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]

@@ -70,9 +70,9 @@ def test_ratings_stay_finite_for_a_ladder_of_unbeaten_players_and_an_island(spar
     assert_ratings_explain(games, records(rated))
 
 
-def test_ratings_are_the_same_when_the_pairs_stay_on_the_executors(spark):
+def test_ratings_are_solved_for_more_names_than_one_task_may_hold(spark):
     games = games_of(("x", "y", "win", 1), ("x", "z", "win", 1), ("y", "z", "draw", 1))
-    with session_settings(spark, {MAX_BROADCAST_ROWS: 3}):
+    with session_settings(spark, {MAX_BROADCAST_ROWS: 2}):
         rated = ratings.strategy_ratings(spark.createDataFrame(pd.DataFrame(games)))
     assert_ratings_explain(games, records(rated))
 
