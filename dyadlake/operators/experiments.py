@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dyadlake.functions.game import (
     CLASSIC_PAYOFFS,
+    MODEL_PLAYER_PREFIX,
     PAYOFF_COLUMNS,
     Payoffs,
     has_payoffs,
@@ -45,7 +46,11 @@ def one_factor_studies(catalog: DataFrame, min_seeds: int = 3) -> DataFrame:
     """The fair comparisons that the runs allow: groups that differ in one factor, seeds aside.
 
     A study is `replicated` if each of its factor's levels was run with at least `min_seeds` seeds.
+    The two model settings mean nothing to a run without a model player, and count as null there.
     """
+    has_model = F.exists("strategies", lambda name: name.startswith(MODEL_PLAYER_PREFIX))
+    in_effect = {name: F.when(has_model, F.col(name)) for name in ("llm_n_rounds", "ollama_model")}
+    catalog = catalog.withColumns(in_effect)
 
     def seen_as(factor: str) -> Column:
         others = [name for name in SETTINGS if name not in ("seed", *FACTORS[factor])]
@@ -71,11 +76,21 @@ def one_factor_studies(catalog: DataFrame, min_seeds: int = 3) -> DataFrame:
     return studies.where("n_levels >= 2").drop("fixed")
 
 
+def _fixed(setting: str) -> Column:
+    return F.struct(*(name for name in SETTINGS if name != setting)).alias("fixed")
+
+
+def runs_varying(catalog: DataFrame, setting: str) -> DataFrame:
+    """The catalog rows of the runs that some other run differs from in `setting` alone."""
+    runs = catalog.select("*", _fixed(setting))
+    groups = runs.groupBy("fixed").agg((F.min(setting) < F.max(setting)).alias("varies"))
+    return runs.join(groups.where("varies"), "fixed", "left_semi").drop("fixed")
+
+
 def _varying(cross: DataFrame, catalog: DataFrame, setting: str) -> DataFrame:
     """Leaderboard rows with the varied `setting` and all other settings in the struct `fixed`."""
-    fixed = F.struct(*(name for name in SETTINGS if name != setting)).alias("fixed")
     standings = cross.select("run_id", "player", "rank", "avg_score_per_round")
-    return standings.join(catalog.select("run_id", setting, fixed), "run_id")
+    return standings.join(catalog.select("run_id", setting, _fixed(setting)), "run_id")
 
 
 def _per_study(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

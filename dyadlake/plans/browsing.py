@@ -9,7 +9,7 @@ from dyadlake.concurrency import run_together
 from dyadlake.functions import game
 from dyadlake.operators import aggregates, browsing, schedule
 from dyadlake.operators.policies import CODED_RULES
-from dyadlake.plans.tables import open_gold, open_table
+from dyadlake.plans.tables import GoldSource, open_gold, open_table
 from dyadlake.schemas import no_rows
 from dyadlake.sources.scratch import materialize
 
@@ -18,6 +18,11 @@ CLASSIC_TEMPTATION = "payoff_temptation = 5"
 _SCORES = ("total_score", "avg_score_per_round", "coop_rate")
 
 
+def _listed_runs(spark: SparkSession, data_dir: str, run_ids: Sequence[str] | None) -> GoldSource:
+    gold = open_gold(spark, data_dir)
+    return gold if run_ids is None else gold.where(F.col("run_id").isin(list(run_ids)))
+
+
 def expected_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that each run should contain."""
     return schedule.expected_pairings(open_table(spark, data_dir, "run_manifests"))
@@ -104,7 +109,7 @@ def compare_runs(
     metrics: Sequence[str] = browsing.RUN_METRICS,
 ) -> DataFrame:
     """Each player's rank, scores and cooperation from run to run."""
-    gold = open_gold(spark, data_dir)
+    gold = _listed_runs(spark, data_dir, run_ids)
     return browsing.compare_runs(gold["cross_run_summary"], gold["run_catalog"], run_ids, metrics)
 
 
@@ -126,7 +131,7 @@ def rank_pivot(
     spark: SparkSession, data_dir: str, run_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Each player's ranks: as labelled lists over all runs, or with a column per listed run."""
-    cross = open_gold(spark, data_dir)["cross_run_summary"]
+    cross = _listed_runs(spark, data_dir, run_ids)["cross_run_summary"]
     return browsing.rank_lists(cross) if run_ids is None else browsing.rank_pivot(cross, run_ids)
 
 

@@ -6,6 +6,14 @@ from dyadlake.functions.game import CLASSIC_PAYOFFS, has_payoffs
 from dyadlake.operators import experiments, scoring
 from dyadlake.operators.totals import POINTS
 from dyadlake.plans.tables import open_gold, open_table
+from dyadlake.sources.scratch import materialize
+
+
+def _studies_of(spark: SparkSession, data_dir: str, setting: str) -> tuple[DataFrame, DataFrame]:
+    """Leaderboards and catalog of only those runs whose group varies `setting`."""
+    gold = open_gold(spark, data_dir)
+    catalog = materialize(experiments.runs_varying(gold["run_catalog"], setting))
+    return gold.of_runs(catalog)["cross_run_summary"], catalog
 
 
 def one_factor_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,20 +23,17 @@ def one_factor_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ranks move between runs that differ only by seed."""
-    gold = open_gold(spark, data_dir)
-    return experiments.seed_stability(gold["cross_run_summary"], gold["run_catalog"])
+    return experiments.seed_stability(*_studies_of(spark, data_dir, "seed"))
 
 
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks in runs that differ only in match length."""
-    gold = open_gold(spark, data_dir)
-    return experiments.horizon_sweep(gold["cross_run_summary"], gold["run_catalog"])
+    return experiments.horizon_sweep(*_studies_of(spark, data_dir, "n_rounds"))
 
 
 def self_play_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks in runs that differ only in whether players meet themselves."""
-    gold = open_gold(spark, data_dir)
-    return experiments.self_play_effect(gold["cross_run_summary"], gold["run_catalog"])
+    return experiments.self_play_effect(*_studies_of(spark, data_dir, "include_self_play"))
 
 
 def payoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

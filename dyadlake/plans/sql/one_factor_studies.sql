@@ -2,9 +2,10 @@
 WITH settings AS (
     SELECT run_id, seed,
            [to_json([payoff_reward, payoff_temptation, payoff_sucker, payoff_punishment]),
-            to_json(strategies), to_json([n_rounds, llm_n_rounds]), to_json([include_self_play]),
-            to_json([ollama_model])] AS choices
-    FROM run_manifests
+            to_json(strategies), to_json([n_rounds, if(has_model, llm_n_rounds, NULL)]),
+            to_json([include_self_play]), to_json([if(has_model, ollama_model, NULL)])] AS choices
+    FROM (SELECT *, list_bool_or([starts_with(name, 'llm_') FOR name IN strategies]) AS has_model
+          FROM run_manifests)
 ), levels AS (
     SELECT i, choices[:i - 1] || choices[i + 1:] AS fixed, choices[i] AS level,
            min(run_id) AS first_run_id, count(*) AS n, count(DISTINCT seed) AS n_seeds
