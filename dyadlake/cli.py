@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "job", "data_dir")
     run.add_argument("--options", type=json.loads, default={}, help="job parameters, as JSON")
-    for sub in (run, add(_sql, "root", "text")):
+    for sub in (run, add(_sql, "root", "text"), add(_report, "root")):
         sub.add_argument("--output", help="new Parquet folder for the result; else show 20 rows")
     add(_expired, "root")
     return parser
@@ -61,7 +61,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.source == "moves":
         delivery = bronze.ingest_moves(*read_tables(spark, folder, "run_manifests", "move_log"))
     elif args.source == "run-folders":
-        delivery = bronze.ingest(*read_run_folders(spark, folder))
+        delivery = bronze.import_archive(read_run_folders(spark, folder))
     else:
         names = ("run_manifests", "match_rounds", "llm_decisions")
         delivery = bronze.ingest(*read_tables(spark, folder, *names))
@@ -69,7 +69,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Enrich the pending runs, rebuild Gold and run the data checks."""
+    """Enrich the pending runs, update Gold and run the data checks."""
     sizes = Sizes(args.rolling_window, args.bucket_size)
     refresh = Lake(spark, args.root).refresh(sizes, skip_gold=args.skip_gold)
     print(f"Enriched {refresh.n_enriched_runs} runs and ran {len(refresh.checks)} checks.")
@@ -88,6 +88,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Lake(spark, args.root).sql(args.text), args.output)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what a lake holds for each run, and which runs await enrichment."""
+    _deliver(Lake(spark, args.root).load_report(), args.output)
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a lake's folders that newer batches have replaced."""
     for folder in Lake(spark, args.root).expired_folders():

@@ -1,10 +1,12 @@
-"""Bronze: what arrived, unchanged. Runs are added whole and never written again."""
+"""Bronze: what arrived, unchanged. A run's part of a table is added whole and never rewritten."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadlake import schemas
@@ -12,30 +14,34 @@ from dyadlake.concurrency import run_together
 from dyadlake.operators.calls import parse_decision_lines
 from dyadlake.operators.schedule import review_requests
 from dyadlake.operators.scoring import score_moves
-from dyadlake.operators.skew import where_run
-from dyadlake.schemas import MATCH, RUN
+from dyadlake.operators.skew import run_sizes, where_run
+from dyadlake.schemas import MATCH
 from dyadlake.settings import max_group_rows
-from dyadlake.sources.batches import BATCH, SHARD, BatchTable, KeyedTable, shard_of_run
+from dyadlake.sources.batches import BATCH, SHARD, BatchTable, shard_count, shard_of_run
+from dyadlake.sources.run_folders import Archive
 from dyadlake.sources.scratch import materialize
 
 MATCHES_PER_PIECE = 64
 
+# A JSON line starts with its match, so that a reader can pass over it without parsing the rest.
+_LINE_HEAD = "run_id STRING, match_id BIGINT"
+_CALL_LINE = f"{_LINE_HEAD}, call_seq BIGINT, {schemas.DECISION_FIELDS}, called_at TIMESTAMP"
+
 _TABLES = {
     "manifests": schemas.MANIFESTS,
     "rounds": f"{schemas.ROUNDS}, {SHARD} INT",
-    "llm_raw": f"{schemas.CALLS}, {SHARD} INT",
+    "llm_raw": f"{_CALL_LINE}, {SHARD} INT",
     "requests": schemas.REVIEWED_REQUESTS,
     "decisions": schemas.DECISIONS,
     "quarantine/rounds": schemas.ROUNDS,
     "quarantine/llm_raw": schemas.CALLS,
     "quarantine/moves": f"{schemas.MOVES}, reason STRING",
     "quarantine/decision_lines": f"{schemas.DECISION_LINES}, status STRING",
+    "quarantine/files": "path STRING, reason STRING",
 }
-_STORAGE_ORDER = {
-    "rounds": (*MATCH, "round", "row_seq"),
-    "llm_raw": (*MATCH, "slot", "round", "call_seq"),
-}
-_COMMITS = f"run_id STRING, stored BOOLEAN, {SHARD} INT"
+_COMMITS = f"""
+    run_id STRING, table_name STRING, delivery INT, {SHARD} INT, n_rows BIGINT,
+    largest_match BIGINT"""
 
 
 class Delivery(NamedTuple):
@@ -45,17 +51,22 @@ class Delivery(NamedTuple):
     n_stored_runs: int
     n_quarantined_runs: int
 
-    @property
-    def has_news(self) -> bool:
-        """Whether any run was stored or set aside."""
-        return self.n_stored_runs + self.n_quarantined_runs > 0
+
+class _Offer(NamedTuple):
+    """Rows that go to `table` by way of `prepare`, or for want of a manifest to `quarantine`."""
+
+    rows: DataFrame
+    table: str
+    quarantine: str
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class Bronze:
     """The raw layer under `root`.
 
     All tables of a delivery share a batch number and appear together, when that batch is written
-    to `commits`. A commit record says whether its run was stored or set aside, and in which shard.
+    to `commits`. There is one commit record per run and table that got rows, so a run's manifest,
+    rounds and calls may come in different deliveries.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -67,22 +78,53 @@ class Bronze:
                 f"{root}/{name}",
                 schema,
                 format="json" if name == "llm_raw" else "parquet",
-                sharded=name in _STORAGE_ORDER,
+                sharded=name in ("rounds", "llm_raw"),
             )
             for name, schema in _TABLES.items()
         }
 
     def read(self, name: str) -> DataFrame:
         """A table by its folder name, such as 'manifests' or 'quarantine/moves'."""
-        return self._tables[name].read(set(self._commits.batches())).drop(BATCH, SHARD)
+        table, last = self._tables[name], self.last_batch()
+        return table.read([batch for batch in table.batches() if batch <= last]).drop(BATCH, SHARD)
 
     def read_runs(self, name: str, runs: DataFrame) -> DataFrame:
         """The 'rounds' or 'llm_raw' rows of some runs, from only the folders that hold them."""
-        return KeyedTable(self._tables[name], self._commits, RUN, append_only=True).lookup(runs)
+        return self._tables[name].read_runs(self.runs(name), runs)
+
+    def read_matches(
+        self,
+        name: str,
+        run_ids: Sequence[str] | None = None,
+        match_ids: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The 'rounds' or 'llm_raw' rows of the listed runs and matches; by default, of all.
 
-    def runs(self) -> DataFrame:
-        """The stored runs, each with the `batch` that brought it."""
-        return self._commits.read().where("stored").select("run_id", BATCH)
+        Only the runs' folders are opened, and only the matches' own JSON lines are parsed.
+        """
+        if run_ids is None and match_ids is None:
+            return self.read(name)
+        of_runs, of_matches = (
+            F.lit(True) if ids is None else F.col(key).isin(list(ids))
+            for key, ids in zip(MATCH, (run_ids, match_ids))
+        )
+        table, wanted = self._tables[name], of_runs & of_matches
+        places = self.runs(name).where(of_runs).select(BATCH, SHARD).distinct().collect()
+        if table.format != "json":
+            return table.read_places(places).where(wanted).drop(BATCH, SHARD)
+        as_text = replace(table, schema=f"value STRING, {SHARD} INT", format="text")
+        opening = F.substring_index("value", ',"call_seq":', 1)
+        head = F.from_json(F.concat(opening, F.lit("}")), _LINE_HEAD)
+        lines = as_text.read_places(places).select("value", *(head[k].alias(k) for k in MATCH))
+        call = F.from_json("value", _CALL_LINE, table.options).alias("call")
+        return lines.where(wanted).select(call).select("call.*")
+
+    def runs(self, name: str = "manifests") -> DataFrame:
+        """The runs with rows in a table, each with the `delivery` and `batch` that brought them.
+
+        `n_rows` and `largest_match` count the rows as they were delivered.
+        """
+        return self._commits.read().where(F.col("table_name") == name).drop("table_name")
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, 0 if there is none."""
@@ -95,50 +137,61 @@ class Bronze:
         calls: DataFrame | None = None,
         *,
         require_manifest: bool = True,
+        delivery: int | None = None,
     ) -> Delivery:
-        """Store the runs that are not stored yet, with dirty and repeated rows as they are.
+        """Store whichever of each run's three parts is not stored yet, with its rows as they are.
 
-        Rows of runs without a manifest go to the quarantine unless `require_manifest` is false.
+        Rows of runs without a manifest, here or in the lake, go to the quarantine unless
+        `require_manifest` is false. `delivery` is a number to record; by default the batch's.
         """
-        if manifests is None:
-            manifests = schemas.no_rows(self._spark, schemas.MANIFESTS)
         given = {"rounds": rounds, "llm_raw": calls}
-        logs = {name: log for name, log in given.items() if log is not None}
-        sightings = [manifests.selectExpr("run_id", "true AS stored")]
-        sightings += [log.select("run_id", F.lit(not require_manifest)) for log in logs.values()]
-        offered = reduce(DataFrame.union, sightings).groupBy("run_id")
-        runs, delivery = self._admit(offered.agg(F.max("stored").alias("stored")))
-        if not delivery.has_news:
-            return delivery
-
-        contents = {"manifests": self._new_manifests(manifests, runs)}
-        for name, log in logs.items():
-            contents[name] = _arranged(where_run(log, runs, "is_new AND stored"), name, delivery)
-            if delivery.n_quarantined_runs:
-                contents[f"quarantine/{name}"] = where_run(log, runs, "is_new AND NOT stored")
-        self._store(contents, runs.where("is_new"))
-        return delivery
-
-    def ingest_moves(self, manifests: DataFrame, moves: DataFrame) -> Delivery:
-        """Score and store the runs of an unscored log that are not stored yet.
+        offers = [
+            _Offer(log, name, f"quarantine/{name}")
+            for name, log in given.items()
+            if log is not None
+        ]
+        if manifests is not None:
+            offers.append(_offer_manifests(manifests))
+        return self._deliver(offers, require_manifest, delivery)
+
+    def ingest_moves(
+        self,
+        manifests: DataFrame,
+        moves: DataFrame,
+        calls: DataFrame | None = None,
+        *,
+        delivery: int | None = None,
+    ) -> Delivery:
+        """`ingest` for an unscored log: score the runs that have no rounds yet, and store those.
 
         Moves without a round number or without a manifest go to the quarantine with that reason.
         """
-        known = manifests.selectExpr("run_id", "true AS stored")
-        offered = moves.select("run_id").distinct().join(known, "run_id", "left").fillna(False)
-        runs, delivery = self._admit(offered)
-        if not delivery.has_news:
-            return delivery
-
-        new_moves = where_run(moves, runs, "is_new AND stored")
-        orphans = where_run(moves, runs, "is_new AND NOT stored")
-        unnumbered = new_moves.where("round IS NULL").withColumn("reason", F.lit("no_round"))
-        contents = {
-            "manifests": self._new_manifests(manifests, runs),
-            "rounds": _arranged(score_moves(new_moves, manifests), "rounds", delivery),
-            "quarantine/moves": unnumbered.union(orphans.select("*", F.lit("no_manifest"))),
+        unseen = self._unseen(schemas.conform(manifests, schemas.MANIFESTS), "run_id", "manifests")
+        settings = self.read("manifests").unionByName(unseen)
+        labelled, quarantine = moves.withColumn("reason", F.lit("no_manifest")), "quarantine/moves"
+        numbered, unnumbered = labelled.where("round IS NOT NULL"), labelled.where("round IS NULL")
+        no_round = {"reason": F.lit("no_round")}
+        offers = [
+            _Offer(numbered, "rounds", quarantine, lambda rows: score_moves(rows, settings)),
+            _Offer(unnumbered, quarantine, quarantine, lambda rows: rows.withColumns(no_round)),
+        ]
+        logged = moves.select("run_id")
+        if calls is not None:
+            offers.append(_Offer(calls, "llm_raw", "quarantine/llm_raw"))
+            logged = logged.union(calls.select("run_id"))
+        offers.append(_offer_manifests(manifests.join(logged.distinct(), "run_id", "left_semi")))
+        return self._deliver(offers, True, delivery)
+
+    def import_archive(self, archive: Archive) -> Delivery:
+        """`ingest` an archive's tables, and quarantine its bad lines and the files left out."""
+        delivery = self.ingest(archive.manifests, archive.rounds, archive.calls)
+        rejects = {
+            "quarantine/decision_lines": (archive.bad_lines, ["run_id", "line_seq"]),
+            "quarantine/files": (archive.stray_files, "path"),
         }
-        self._store(contents, runs.where("is_new"))
+        unseen = {name: self._unseen(rows, key, name) for name, (rows, key) in rejects.items()}
+        if not all(rows.isEmpty() for rows in unseen.values()):
+            self._store(unseen)
         return delivery
 
     def register_manifests(self, manifests: DataFrame) -> None:
@@ -149,7 +202,7 @@ class Bronze:
         table, batch = self._tables["manifests"], self._commits.next_batch()
         self._write(batch, {"manifests": new.where("engine_version != 1")})
         table.extend(batch, new.where("engine_version = 1").drop(*schemas.ADDED_IN_VERSION_2))
-        self._commit(batch)
+        self._commit_manifests(batch)
 
     def register_requests(self, requests: DataFrame, registry: DataFrame) -> None:
         """Review the requests not seen before. Keep each verdict, and a manifest if accepted."""
@@ -170,56 +223,100 @@ class Bronze:
             good, bad = parsed.where("status = 'ok'"), parsed.where("status != 'ok'")
             self._store({"decisions": good, "quarantine/decision_lines": bad})
 
-    def _unseen(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
+    def _unseen(self, rows: DataFrame, key: str | list[str], *names: str) -> DataFrame:
         seen = reduce(DataFrame.union, (self.read(name).select(key) for name in names))
         return rows.join(seen, key, "left_anti")
 
-    def _new_manifests(self, manifests: DataFrame, runs: DataFrame) -> DataFrame:
-        delivered = manifests.join(runs.where("is_new"), "run_id", "left_semi")
-        return self._unseen(delivered, "run_id", "manifests")
-
-    def _admit(self, offered: DataFrame) -> tuple[DataFrame, Delivery]:
-        """The offered runs as commit records, with `is_new` on those that this delivery is to take.
-
-        A run is new if it has never been seen, or if it was set aside and can now be stored.
+    def _deliver(
+        self, offers: list[_Offer], require_manifest: bool, number: int | None
+    ) -> Delivery:
+        fates = materialize(self._fates(offers, require_manifest))
+        tally = fates.groupingSets([["fate"], ["fate", "offer"]], "fate", "offer")
+        tally = tally.agg(F.count_distinct("run_id")).collect()
+        n_runs = defaultdict(int, {(fate, offer): count for fate, offer, count in tally})
+        n_stored, n_set_aside = n_runs["stored", None], n_runs["set_aside", None]
+        if n_stored + n_set_aside == 0:
+            return Delivery(self.last_batch(), 0, 0)
+
+        def rows_with(fate: str, index: int) -> DataFrame:
+            if sum(offer == index for _, offer, _ in tally) == 1:
+                return offers[index].rows
+            runs = fates.where(F.col("offer") == index)
+            return where_run(offers[index].rows, runs, f"fate = '{fate}'")
+
+        parts = defaultdict(list)
+        for index, offer in enumerate(offers):
+            if n_runs["stored", index]:
+                parts[offer.table].append(offer.prepare(rows_with("stored", index)))
+            if n_runs["set_aside", index]:
+                parts[offer.quarantine].append(rows_with("set_aside", index))
+
+        batch, shard = self._commits.next_batch(), shard_of_run(shard_count(n_stored))
+        contents = {name: reduce(DataFrame.unionByName, rows) for name, rows in parts.items()}
+        self._write(batch, {name: _arranged(name, rows, shard) for name, rows in contents.items()})
+        stamps = {SHARD: shard, "delivery": F.lit(batch if number is None else number)}
+        self._commits.write(batch, fates.where("fate != 'known'").withColumns(stamps))
+        return Delivery(batch, n_stored, n_set_aside)
+
+    def _fates(self, offers: list[_Offer], require_manifest: bool) -> DataFrame:
+        """Per `offer` and run: its sizes, its `table_name`, and its `fate` there.
+
+        That is 'known' if the lake has these rows already, and otherwise 'stored' or 'set_aside'.
         """
-        known = self._commits.read().groupBy("run_id").agg(F.max("stored").alias("was_stored"))
-        is_new = "was_stored IS NULL OR (stored AND NOT was_stored) AS is_new"
-        runs = materialize(offered.join(known, "run_id", "left").selectExpr("*", is_new))
-        n_new, n_stored = runs.where("is_new").agg(F.count("*"), F.count_if("stored")).first()
-        batch = self._commits.next_batch() if n_new else self.last_batch()
-        delivery = Delivery(batch, n_stored, n_new - n_stored)
-        return runs.withColumn(SHARD, shard_of_run(n_stored)), delivery
-
-    def _store(self, contents: Mapping[str, DataFrame], runs: DataFrame | None = None) -> None:
+        rows = self._commits.read().select("run_id", "table_name")
+        for index, offer in enumerate(offers):
+            labels = {"offer": index, "table_name": offer.table, "quarantine": offer.quarantine}
+            sizes = run_sizes(offer.rows).withColumns({k: F.lit(v) for k, v in labels.items()})
+            rows = rows.unionByName(sizes, allowMissingColumns=True)
+        run, table = Window.partitionBy("run_id"), F.col("table_name")
+        held = F.collect_set(F.when(F.col("offer").isNull(), table)).over(run)
+        admitted = F.max(table == "manifests").over(run) | F.lit(not require_manifest)
+        target = F.when(admitted, table).otherwise(F.col("quarantine"))
+        fate = F.when(F.arrays_overlap(held, F.array(table, target)), "known")
+        fate = fate.when(admitted, "stored").otherwise("set_aside")
+        return rows.withColumns({"fate": fate, "table_name": target}).where("offer IS NOT NULL")
+
+    def _store(self, contents: Mapping[str, DataFrame]) -> None:
         batch = self._commits.next_batch()
         self._write(batch, contents)
-        self._commit(batch, runs)
+        self._commit_manifests(batch)
 
     def _write(self, batch: int, contents: Mapping[str, DataFrame]) -> None:
-        """Write a batch's tables, and empty any other that an unfinished attempt at it wrote."""
-        leftovers = {
-            name: schemas.no_rows(self._spark, table.schema)
-            for name, table in self._tables.items()
-            if batch in table.batches()
-        }
-        due = {**leftovers, **contents}
-        run_together(self._spark, lambda name: self._tables[name].write(batch, due[name]), due)
+        """Write a batch's tables, and retire any other that an unfinished attempt at it wrote."""
+        for name in self._tables.keys() - contents.keys():
+            self._tables[name].retire(batch)
+        tables = self._tables
+        run_together(self._spark, lambda name: tables[name].write(batch, contents[name]), contents)
+
+    def _commit_manifests(self, batch: int) -> None:
+        """Commit a batch that has no rounds or calls, with a record for each manifest in it."""
+        table = self._tables["manifests"]
+        manifests = table.read([batch] if table.has(batch) else [])
+        records = manifests.selectExpr("run_id", "'manifests' AS table_name", "batch AS delivery")
+        blank = schemas.no_rows(self._spark, _COMMITS)
+        self._commits.write(batch, blank.unionByName(records, allowMissingColumns=True))
+
 
-    def _commit(self, batch: int, runs: DataFrame | None = None) -> None:
-        self._commits.write(batch, schemas.no_rows(self._spark, _COMMITS) if runs is None else runs)
+def _offer_manifests(manifests: DataFrame) -> _Offer:
+    """A manifest is sized like a log of one row that belongs to no match."""
+    return _Offer(manifests.withColumn("match_id", F.lit(None)), "manifests", "manifests")
 
 
-def _arranged(rows: DataFrame, name: str, delivery: Delivery) -> DataFrame:
-    """Add the shard, and gather each shard into few sorted files.
+def _arranged(name: str, rows: DataFrame, shard: Column) -> DataFrame:
+    """Gather each `shard` into few sorted files.
 
-    An ordinary run stays in one piece. A league or a very long match is spread over tasks, and
-    rebalancing splits whatever is still too large.
+    An ordinary run's rounds stay in one piece. A league or a very long match is spread over tasks,
+    and rebalancing splits whatever is still too large. Calls are sorted across tasks, so a match's
+    log reads in slot and round order even where it runs on into the next file.
     """
-    block = f"zeroifnull(round) div {max_group_rows(rows.sparkSession)}"
-    placement = {
-        SHARD: shard_of_run(delivery.n_stored_runs),
-        "piece": F.expr(f"hash(match_id div {MATCHES_PER_PIECE}, {block})"),
-    }
-    spread = rows.withColumns(placement).hint("rebalance", *placement)
-    return spread.sortWithinPartitions(SHARD, *_STORAGE_ORDER[name])
+    rows = rows.withColumn(SHARD, shard)
+    if name == "llm_raw":
+        # The last key only parts the copies of one call, in case they are very many.
+        copies = rows.withColumn("source", F.spark_partition_id())
+        return copies.orderBy(SHARD, *MATCH, "slot", "round", "call_seq", "source")
+    if name == "rounds":
+        block = f"zeroifnull(round) div {max_group_rows(rows.sparkSession)}"
+        piece = F.expr(f"hash(match_id div {MATCHES_PER_PIECE}, {block})")
+        spread = rows.withColumn("piece", piece).hint("rebalance", SHARD, "piece")
+        return spread.sortWithinPartitions(SHARD, *MATCH, "round", "row_seq")
+    return rows

@@ -1,32 +1,44 @@
-"""Gold: the six aggregate tables that analysts read."""
+"""Gold: the six aggregate tables that analysts read, and the totals that they are built from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dyadlake.concurrency import run_together
 from dyadlake.operators.aggregates import leaderboard
 from dyadlake.operators.reconciliation import pending_runs
 from dyadlake.operators.skew import join_lookup, of_runs
-from dyadlake.schemas import GOLD, GOLD_KEYS, RUN
-from dyadlake.sources.batches import BATCH, BatchTable
+from dyadlake.operators.totals import GRAIN
+from dyadlake.schemas import GOLD, GOLD_KEYS, RUN, SIDE_TOTALS
+from dyadlake.sources.batches import SHARD, shard_of_run
+from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
+TOTALS = "side_totals"
+LEADERBOARD = "tournament_summary"
+RUNS_PER_SHARD = 100_000
+
+_SCHEMAS = {**GOLD, TOTALS: SIDE_TOTALS}
+_KEYS = {**GOLD_KEYS, TOTALS: GRAIN}
+
 
 class Gold:
-    """The aggregate layer under `root`.
+    """The aggregate layer under `root`, with each table as plain Parquet below its name.
 
-    Each batch of a table is a full edition, and only the newest finished one counts. Readers keep
-    seeing the previous edition until the next is complete, so a stop loses nothing.
+    Every row belongs to one run, so only changed runs are written. One commit covers all tables:
+    readers see them change together, and a stop loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._tables = {name: BatchTable(spark, f"{root}/{name}", GOLD[name]) for name in GOLD}
+    def __init__(
+        self, spark: SparkSession, root: str, names: Sequence[str] = tuple(_SCHEMAS)
+    ) -> None:
+        self._names = [name for name in names if name in GOLD]
+        schemas = {name: _SCHEMAS[name] for name in names}
+        self._store = RunTables(spark, root, schemas, _KEYS, "version BIGINT")
 
     def missing(self) -> list[str]:
         """The names of the tables that have not been published."""
-        return [name for name, table in self._tables.items() if not table.batches()]
+        return [] if self._store.last_batch() else self._names
 
     def require_published(self) -> None:
         """Fail with the names of the missing tables, if there are any."""
@@ -34,56 +46,67 @@ class Gold:
             raise LookupError(f"Gold is missing {', '.join(missing)}; refresh the lake.")
 
     def location(self, name: str) -> str:
-        """The folder of plain Parquet files that holds the table now, for other tools."""
-        return self._tables[name].folder(self._edition(name))
+        """The folder below which other tools find exactly the table's current rows."""
+        return self._store.path(name)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        return self._tables[name].read([self._edition(name)]).drop(BATCH)
+        self.require_published()
+        return self._store.read(name)
 
     def read_all(self) -> dict[str, DataFrame]:
         """All six tables by name."""
-        return {name: self.read(name) for name in self._tables}
+        return {name: self.read(name) for name in self._names}
+
+    def runs(self) -> DataFrame:
+        """The published runs, each with the `version` of its inputs."""
+        return self._store.runs().select("run_id", "version")
+
+    def publish(self, tables: Mapping[str, DataFrame], runs: DataFrame) -> None:
+        """Replace all rows of `runs`, which have a `version`, in every table, and expose those."""
+        shard = shard_of_run(runs.count() // RUNS_PER_SHARD + 1)
+
+        def arranged(name: str) -> DataFrame:
+            rows = tables[name].withColumn(SHARD, shard).hint("rebalance", SHARD)
+            return rows.sortWithinPartitions(SHARD, *_KEYS[name])
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the named tables in full and expose each as a view under its name."""
+        self._store.put({name: arranged(name) for name in tables}, runs.withColumn(SHARD, shard))
+        self.expose()
 
-        def replace(name: str) -> None:
-            table = self._tables[name]
-            table.write(table.next_batch(), tables[name])
-            self.read(name).createOrReplaceTempView(name)
+    def expose(self) -> None:
+        """Clear away what a stopped writer left, and point a view at each table."""
+        self._store.tidy()
+        for name, table in self.read_all().items():
+            table.createOrReplaceTempView(name)
 
-        run_together(self._spark, replace, tables)
 
-    def upsert_runs(self, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
-        """Merge the freshly built `rows` of `runs` into a table without recomputing other runs.
+class Leaderboards:
+    """`tournament_summary` alone, for those who keep no lake: stored under `root`, run by run."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._gold = Gold(spark, root, [LEADERBOARD])
+
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return self._gold.read(LEADERBOARD)
+
+    def upsert(self, rows: DataFrame, runs: DataFrame) -> DataFrame:
+        """Merge the freshly built `rows` of `runs` into the table without recomputing other runs.
 
         Stored rows of those runs are updated by key, or removed if they no longer exist. Returns
         the table afterwards with `change`: 'kept', 'updated' or 'inserted'.
         """
-        table, key = self._tables[name], list(GOLD_KEYS[name])
-        earlier = table.read(table.batches()[-1:]).drop(BATCH)
-        merged_runs = runs.selectExpr("run_id", "true AS merged")
-        kept = join_lookup(earlier, merged_runs, RUN, "left_anti")
-        self.publish({name: kept.unionByName(rows)})
-
-        existed = earlier.selectExpr(*key, "true AS existed")
-        stored = join_lookup(self.read(name), merged_runs, RUN, "left").join(existed, key, "left")
+        key, merged = list(GOLD_KEYS[LEADERBOARD]), runs.selectExpr("run_id", "true AS merged")
+        earlier = rows.limit(0) if self._gold.missing() else of_runs(self.read(), runs)
+        existed = materialize(earlier.selectExpr(*key, "true AS existed"))
+        self._gold.publish({LEADERBOARD: rows}, runs.withColumn("version", F.lit(0)))
+
+        stored = self.read()
+        marked = join_lookup(stored, merged, RUN, "left").join(existed, key, "left")
         change = "IF(merged, IF(existed, 'updated', 'inserted'), 'kept') AS change"
-        return stored.selectExpr(*earlier.columns, change)
+        return marked.selectExpr(*stored.columns, change)
 
-    def update_leaderboard(self, rounds: DataFrame, finished: DataFrame) -> DataFrame:
-        """`upsert_runs` for the leaderboards of the runs in `rounds` that are not `finished`."""
+    def update(self, rounds: DataFrame, finished: DataFrame) -> DataFrame:
+        """`upsert` the leaderboards of the runs in `rounds` that are not `finished`."""
         due = materialize(pending_runs(rounds, finished))
-        return self.upsert_runs("tournament_summary", leaderboard(of_runs(rounds, due)), due)
-
-    def expired_folders(self) -> list[str]:
-        """The editions that newer ones have replaced."""
-        tables = self._tables.values()
-        return [table.folder(old) for table in tables for old in table.batches()[:-1]]
-
-    def _edition(self, name: str) -> int:
-        batches = self._tables[name].batches()
-        if not batches:
-            self.require_published()
-        return batches[-1]
+        return self.upsert(leaderboard(of_runs(rounds, due)), due)

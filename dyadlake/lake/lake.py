@@ -5,15 +5,21 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from dyadlake.lake.bronze import Bronze
-from dyadlake.lake.gold import Gold
+from dyadlake.lake.gold import TOTALS, Gold
 from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
 from dyadlake.operators.aggregates import gold_tables, match_results
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.quality import Check, failing_rows, run_checks
+from dyadlake.operators.reconciliation import with_run_facts
+from dyadlake.operators.totals import silver_totals
 from dyadlake.schemas import GOLD
+from dyadlake.sources import folders
+from dyadlake.sources.batches import RETIRED
+from dyadlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +28,10 @@ TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", *GOLD, "match_results")
 
 
 class Refresh(NamedTuple):
-    """What a refresh did: the runs it enriched, Silver's last batch after it, and its checks."""
+    """What a refresh did: how many runs it enriched and published, and its checks."""
 
     n_enriched_runs: int
-    silver_batch: int
+    n_published_runs: int
     checks: list[Row]
 
     @property
@@ -38,32 +44,83 @@ class Lake:
     """Bronze, Silver and Gold under `root`, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
+        self._spark, self._root = spark, root
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.silver = Silver(spark, f"{root}/silver")
         self.gold = Gold(spark, f"{root}/gold")
         self.replays = Replays(spark, f"{root}/replays")
 
     def refresh(self, sizes: Sizes = DEFAULT_SIZES, *, skip_gold: bool = False) -> Refresh:
-        """Enrich the runs missing from Silver, rebuild Gold and check it.
+        """Enrich the runs missing from Silver, bring Gold up to date and check it.
 
         The sizes apply to newly enriched runs only. A failed check is logged and returned, and
         stops nothing. After an interruption at any point, call this again.
         """
-        pending = self.silver.pending(self.bronze.runs())
-        n_runs = self.silver.put(self.bronze.read_runs("rounds", pending), pending, sizes)
+        n_runs = self._enrich(self.silver.pending(self.bronze.runs("rounds")), sizes)
         if skip_gold:
-            return Refresh(n_runs, self.silver.last_batch(), [])
-        self.publish_gold()
-        refresh = Refresh(n_runs, self.silver.last_batch(), self.check_gold().collect())
+            return Refresh(n_runs, 0, [])
+        refresh = Refresh(n_runs, self.publish_gold(), self.check_gold().collect())
         for check in refresh.failed_checks:
             log.warning("Data check failed: %s", check.asDict())
         return refresh
 
-    def publish_gold(self) -> None:
-        """Rebuild the six Gold tables from the manifests and Silver, reading only new rounds."""
-        self.silver.sum_up()
-        self.gold.publish(gold_tables(self.silver.totals(), self.bronze.read("manifests")))
+    def rebuild(self, runs: DataFrame, sizes: Sizes) -> int:
+        """Enrich from Bronze those of `runs` that Silver does not yet have with these `sizes`."""
+        same_sizes = (F.col("rolling_window") == sizes.rolling_window) & (
+            F.col("bucket_size") == sizes.bucket_size
+        )
+        chosen = self.bronze.runs("rounds").join(runs, "run_id", "left_semi")
+        due = chosen.join(self.silver.runs().where(same_sizes), "run_id", "left_anti")
+        return self._enrich(materialize(due), sizes)
+
+    def _enrich(self, runs: DataFrame, sizes: Sizes) -> int:
+        return self.silver.put(self.bronze.read_runs("rounds", runs), runs, sizes)
+
+    def publish_gold(self, *, in_full: bool = False) -> int:
+        """Build Gold from Silver and the manifests for the runs that changed, or for all.
+
+        Returns how many runs that was. If there are none, nothing is written.
+        """
+        runs = materialize(self._versions() if in_full else self._unpublished())
+        n_runs = runs.count()
+        if n_runs == 0 and not self.gold.missing():
+            self.gold.expose()
+            return 0
+        totals = materialize(silver_totals(self.silver.read(runs)))
+        manifests = self.bronze.read("manifests").join(runs, "run_id", "left_semi")
+        self.gold.publish({**gold_tables(totals, manifests), TOTALS: totals}, runs)
+        return n_runs
+
+    def is_current(self) -> bool:
+        """Whether Gold shows everything that Bronze and Silver hold."""
+        unenriched = self.bronze.runs("rounds").join(self.silver.runs(), "run_id", "left_anti")
+        return unenriched.select("run_id").union(self._unpublished().select("run_id")).isEmpty()
+
+    def _versions(self) -> DataFrame:
+        """A `version` per run that rises when its manifest comes or its Silver rows are written."""
+        records = (layer.runs().select("run_id", "batch") for layer in (self.bronze, self.silver))
+        return DataFrame.union(*records).groupBy("run_id").agg(F.sum("batch").alias("version"))
+
+    def _unpublished(self) -> DataFrame:
+        return self._versions().join(self.gold.runs(), ["run_id", "version"], "left_anti")
+
+    def load_report(self) -> DataFrame:
+        """Per manifest: the load that brought its rounds, what is stored, and if Silver is due."""
+        rounds = self.bronze.read("rounds").groupBy("run_id")
+        calls = self.bronze.read("llm_raw").groupBy("run_id")
+        facts = [
+            self.bronze.runs("rounds").selectExpr("run_id", "delivery AS rounds_load"),
+            rounds.agg(
+                F.count_distinct("match_id").alias("n_matches"), F.count("*").alias("bronze_rows")
+            ),
+            calls.agg(F.count("*").alias("n_llm_decisions")),
+            self.silver.read().groupBy("run_id").agg(F.count("*").alias("silver_rows")),
+            self.silver.runs().selectExpr("run_id", "true AS enriched"),
+        ]
+        report = with_run_facts(self.bronze.runs().select("run_id"), *facts)
+        report = report.fillna(0, ["n_matches", "bronze_rows", "n_llm_decisions", "silver_rows"])
+        pending = F.expr("bronze_rows > 0 AND enriched IS NULL")
+        return report.withColumn("pending", pending).drop("enriched")
 
     def check_gold(self) -> DataFrame:
         """Run the declared data checks on the stored Gold tables."""
@@ -80,7 +137,7 @@ class Lake:
         if name == "silver_rounds":
             return self.silver.read()
         if name == "match_results":
-            return match_results(self.silver.totals())
+            return match_results(self.gold.read(TOTALS))
         if name in GOLD:
             return self.gold.read(name)
         raise LookupError(f"Unknown table {name!r}. Valid names: {', '.join(TABLE_NAMES)}")
@@ -89,7 +146,7 @@ class Lake:
         """Point a view at the current contents of each stored table."""
         missing = self.gold.missing()
         for name in TABLE_NAMES:
-            if name in missing:
+            if missing and name in (*missing, "match_results"):
                 self._spark.catalog.dropTempView(name)
             else:
                 self.table(name).createOrReplaceTempView(name)
@@ -106,4 +163,5 @@ class Lake:
 
     def expired_folders(self) -> list[str]:
         """Folders that no new reader needs. The library leaves removing them to a retention job."""
-        return self.silver.expired_folders() + self.gold.expired_folders()
+        parents = (f"{self._root}/*", f"{self._root}/*/*")
+        return [old for at in parents for old in folders.matching(self._spark, f"{at}/{RETIRED}/*")]

@@ -9,20 +9,20 @@ from dyadlake.functions.measures import share
 from dyadlake.operators.prompts import batch_decisions
 from dyadlake.operators.skew import join_lookup
 from dyadlake.schemas import DECISION_FIELDS
-from dyadlake.sources.batches import BatchTable, KeyedTable
+from dyadlake.sources.batches import BATCH, BatchTable
 from dyadlake.sources.model_server import ModelClient
+from dyadlake.sources.scratch import materialize
 
 _KEY = ("run_id", "model")
 _ROWS = f"run_id STRING, match_id BIGINT, {DECISION_FIELDS}, request_seed BIGINT"
-_COMMITS = "run_id STRING, model STRING, answered BOOLEAN"
 
 
 class Replays:
     """One set of decisions per run and model, under `root`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        rows = BatchTable(spark, f"{root}/decisions", _ROWS)
-        self._table = KeyedTable(rows, BatchTable(spark, f"{root}/commits", _COMMITS), _KEY)
+        self._root = root
+        self._table = BatchTable(spark, f"{root}/decisions", _ROWS)
 
     def ask(
         self,
@@ -34,18 +34,22 @@ class Replays:
         """Put the rendered `prompts` to `model` and store its decisions.
 
         Calls are costly, so runs that the model has answered are skipped. A run for which no reply
-        came at all, as when the server was down, is asked again.
+        came at all, as when the server was down, is asked again. After a stop, only the calls of
+        the unfinished chunk are repeated.
         """
-        answered = self._table.current_commits().where("answered").select(*_KEY)
+        stored, batch = self._table.read(), self._table.next_batch()
+        answered = materialize(stored.where("response_raw IS NOT NULL").select(*_KEY).distinct())
         due = join_lookup(prompts.withColumn("model", F.lit(model)), answered, _KEY, "left_anti")
-        decisions = batch_decisions(due, client_factory, calls_per_task)
+        folder = f"{self._root}/attempts/{batch}"
+        decisions = batch_decisions(due, client_factory, calls_per_task, folder)
         if not decisions.isEmpty():
-            runs = decisions.groupBy(*_KEY).agg(F.expr("count(response_raw) > 0 AS answered"))
-            self._table.put(self._table.commits.next_batch(), decisions, runs)
+            self._table.write(batch, decisions)
 
     def read(self) -> DataFrame:
-        """Every stored call with its prompt, raw reply, latency and decision."""
-        return self._table.read()
+        """The calls of each run's last attempt, with prompt, raw reply, latency and decision."""
+        stored = self._table.read()
+        last = materialize(stored.groupBy(*_KEY).agg(F.max(BATCH).alias(BATCH)))
+        return join_lookup(stored, last, [*_KEY, BATCH], "left_semi").drop(BATCH)
 
     def compare(self) -> DataFrame:
         """Per model and persona: calls, fallbacks, latency, and cooperation without fallbacks."""

@@ -1,100 +1,99 @@
 """Silver: clean, enriched, player-centric rounds, kept up to date run by run."""
 
 from dataclasses import asdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.concurrency import run_together
+from dyadlake.operators.cleaning import Placement
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes, enrich_rounds
-from dyadlake.operators.reconciliation import pending_runs
-from dyadlake.operators.skew import of_runs, where_run
-from dyadlake.operators.totals import silver_totals
-from dyadlake.schemas import RUN, SIDE, SIDE_TOTALS, SILVER_ROUNDS
-from dyadlake.sources.batches import SHARD, BatchTable, KeyedTable, shard_of_run
+from dyadlake.operators.skew import of_runs, run_sizes, where_run
+from dyadlake.schemas import SIDE, SILVER_ROUNDS
+from dyadlake.sources.batches import SHARD, shard_count, shard_of_run
+from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
-_COMMITS = f"run_id STRING, {SHARD} INT, rolling_window INT, bucket_size INT"
+FEWEST_ROWS_PER_TASK = 10_000
+
+_ORDER = (*SIDE, "round")
 
 
 class Silver:
-    """The enriched layer under `root`.
+    """The enriched layer under `root`, with its rows as plain Parquet below `rounds/`.
 
-    A run is finished once `commits` has a record of it, which is written after its rows. Enriching
-    it again writes a new batch whose record replaces the old one; no other run's files are touched.
+    A run is finished once `commits` has a record of it, which is written after its rows. A run
+    without any raw round is never finished, so it is enriched when its rounds come.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        rows = BatchTable(spark, f"{root}/rounds", f"{SILVER_ROUNDS}, {SHARD} INT", sharded=True)
-        commits = BatchTable(spark, f"{root}/commits", _COMMITS)
-        self._spark = spark
-        self._table = KeyedTable(rows, commits, RUN)
-        self._totals = KeyedTable(BatchTable(spark, f"{root}/totals", SIDE_TOTALS), commits, RUN)
+        facts = "rolling_window INT, bucket_size INT"
+        self._store = RunTables(spark, root, {"rounds": SILVER_ROUNDS}, {"rounds": _ORDER}, facts)
+
+    def location(self) -> str:
+        """The folder below which other tools find exactly the current rows."""
+        return self._store.path("rounds")
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """The rows of all runs, or of `runs` from only the folders that hold them."""
-        return self._table.read() if runs is None else self._table.lookup(runs)
-
-    def totals(self) -> DataFrame:
-        """The table that Gold is built from. It reads rounds only where `sum_up` is behind."""
-        summed, unsummed = self._batches_by_totals()
-        return self._totals.read(summed).unionByName(silver_totals(self._table.read(unsummed)))
-
-    def sum_up(self) -> None:
-        """Store the totals of new batches, so that their rounds are read once and never again."""
-        rounds, totals = self._table.rows, self._totals.rows
-
-        def store(batch: int) -> None:
-            totals.write(batch, silver_totals(rounds.read([batch])))
-
-        _, unsummed = self._batches_by_totals()
-        run_together(self._spark, store, unsummed)
+        return self._store.read("rounds", runs)
 
     def runs(self) -> DataFrame:
         """The finished runs, each with the sizes it was built with and its `batch`."""
-        return self._table.current_commits().drop(SHARD)
+        return self._store.runs().drop(SHARD)
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, 0 if there is none."""
-        return self._table.commits.next_batch() - 1
+        return self._store.last_batch()
 
     def pending(self, available: DataFrame) -> DataFrame:
-        """The run ids in `available` that are not finished, as of now."""
-        return materialize(pending_runs(available, self._table.commits.read()))
+        """The rows of `available`, which has one per run, whose run is not finished as of now."""
+        return materialize(available.join(self.runs(), "run_id", "left_anti"))
 
     def enrich_pending(self, rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
         """Build the runs in `rounds` that are not finished. Returns how many they are."""
         finished = self.runs().selectExpr("run_id", "true AS finished")
-        runs = materialize(rounds.select("run_id").distinct().join(finished, "run_id", "left"))
+        runs = materialize(run_sizes(rounds).join(finished, "run_id", "left"))
         is_pending = "finished IS NULL"
         return self.put(where_run(rounds, runs, is_pending), runs.where(is_pending), sizes)
 
     def enrich(self, rounds: DataFrame, runs: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
-        """Build `runs`, finished or not, from their part of `rounds`. Returns how many they are."""
-        return self.put(of_runs(rounds, runs), runs, sizes)
+        """Build `runs`, finished or not, from their part of `rounds`. Returns how many had any."""
+        chosen = of_runs(rounds, runs)
+        return self.put(chosen, materialize(run_sizes(chosen)), sizes)
 
     def put(self, rounds: DataFrame, runs: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
-        """`enrich` for raw `rounds` that are known to hold no other runs.
+        """`enrich`, in one scan, for raw `rounds` whose `skew.run_sizes` are known as `runs`.
 
-        `runs` has one row per run. One without a clean row is recorded as finished all the same.
+        A run without a clean row is recorded as finished all the same.
         """
         n_runs = runs.count()
-        if n_runs:
-            shard = shard_of_run(n_runs)
-            rows = enrich_rounds(rounds.withColumn(SHARD, shard), sizes, stored_by=[SHARD])
-            built_with = {name: F.lit(size) for name, size in asdict(sizes).items()}
-            self._table.put(
-                self._table.commits.next_batch(),
-                rows.sortWithinPartitions(SHARD, *SIDE, "round"),
-                runs.select("run_id").withColumns({SHARD: shard, **built_with}),
-            )
+        if n_runs == 0:
+            self._store.tidy()
+            return 0
+        shard = shard_of_run(shard_count(n_runs))
+        built_with = {name: F.lit(size) for name, size in asdict(sizes).items()}
+        records = runs.withColumns({SHARD: shard, **built_with})
+        placement = _in_storage_order(records)
+        rows = enrich_rounds(rounds.withColumn(SHARD, shard), sizes, placement)
+        self._store.put({"rounds": rows.sortWithinPartitions(*placement.columns, *_ORDER)}, records)
         return n_runs
 
-    def expired_folders(self) -> list[str]:
-        """The batches all of whose runs have been built again since."""
-        return self._table.expired_folders() + self._totals.expired_folders()
 
-    def _batches_by_totals(self) -> tuple[set[int], set[int]]:
-        """The finished batches whose totals are stored, and the others."""
-        finished, summed = set(self._table.commits.batches()), set(self._totals.rows.batches())
-        return finished & summed, finished - summed
+def _in_storage_order(records: DataFrame) -> Placement:
+    """Equal tasks that each write few shards, worked out from the runs' sizes without a sample.
+
+    Lay the shards end to end, each as long as its rows, and cut the line into tasks. A match falls
+    on a random point of its shard, so a shard with a huge run is shared by many tasks.
+    """
+    shards = records.groupBy(SHARD).agg(F.sum("n_rows"), F.max("largest_match")).collect()
+    lengths = [0] * (max(shard for shard, _, _ in shards) + 1)
+    for shard, n_rows, _ in shards:
+        lengths[shard] = n_rows
+    *starts, total = accumulate(lengths, initial=0)
+    most_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, total // FEWEST_ROWS_PER_TASK + 1)
+    start, length = (f"array({', '.join(map(str, own))})[{SHARD}]" for own in (starts, lengths))
+    point = f"{start} + pmod(xxhash64(run_id, match_id), {length})"
+    task = F.expr(f"int(({point}) div {total // n_tasks + 1})")
+    return Placement(SHARD, task, n_tasks, largest_match=max(most for _, _, most in shards))

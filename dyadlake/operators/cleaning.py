@@ -5,6 +5,7 @@ shuffle. Jobs that need no reasons get the same rounds more cheaply from `spans`
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,6 +18,24 @@ from dyadlake.sources.scratch import materialize
 Step = Callable[[DataFrame, Sequences], DataFrame]
 
 
+class Placement(NamedTuple):
+    """How to deal matches to tasks so that the one shuffle also puts them in storage order.
+
+    `folder` is a column that is constant within a run. `task` is constant within a match and
+    below `n_tasks`. `largest_match` is the most raw rows that any match has.
+    """
+
+    folder: str
+    task: Column
+    n_tasks: int
+    largest_match: int
+
+    @property
+    def columns(self) -> tuple[str, str]:
+        """What placed rows are sorted by, ahead of their side."""
+        return self.folder, "task"
+
+
 def player_views(rounds: DataFrame, theirs: str = "action") -> DataFrame:
     """See each round from both slots: every `x_a`, `x_b` pair of columns becomes the slot's `x`.
 
@@ -43,25 +62,23 @@ def clean_rounds(rounds: DataFrame) -> DataFrame:
     return map_sides(rounds, lambda clean, _: clean.select(*column_types(CLEAN_ROUNDS)))
 
 
-def map_sides(rounds: DataFrame, step: Step, stored_by: Sequence[str] = ()) -> DataFrame:
-    """Clean `rounds` and apply `step(clean_rows, sides)`, which may scan along the sides.
-
-    `stored_by` names folder columns, constant within a run, of a table that the result is going
-    to be written to. The one shuffle then also puts the rows in storage order.
-    """
+def map_sides(rounds: DataFrame, step: Step, placement: Placement | None = None) -> DataFrame:
+    """Clean `rounds` and apply `step(clean_rows, sides)`, which may scan along the sides."""
+    stored_by = placement.columns if placement else ()
 
     def plan(part: DataFrame, split: bool) -> DataFrame:
         sides = Sequences((*stored_by, *SIDE), ["round"], split)
         played = part.where(is_played())
+        if placement:
+            played = played.withColumn("task", placement.task)
         if split:
             scored = player_views(played).where("payoff IS NOT NULL")
             return step(sides.keep_first(scored, "row_seq").drop("row_seq"), sides)
-        match = (*stored_by, *MATCH)
-        if stored_by:
-            played = played.repartitionByRange(*match)
-        return step(_first_scored_views(played, match), sides)
+        if placement:
+            played = played.repartitionById(placement.n_tasks, "task")
+        return step(_first_scored_views(played, (*stored_by, *MATCH)), sides)
 
-    return route_by_size(rounds, MATCH, plan)
+    return route_by_size(rounds, MATCH, plan, largest=placement and placement.largest_match)
 
 
 def _first_scored_views(played: DataFrame, match: Sequence[str]) -> DataFrame:

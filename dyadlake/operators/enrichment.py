@@ -1,13 +1,12 @@
 """The Silver rows: clean rounds with outcomes, memory, rates, reactions and buckets."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import round_bucket
-from dyadlake.operators.cleaning import map_sides
+from dyadlake.operators.cleaning import Placement, map_sides
 from dyadlake.operators.sequences import Scan
 from dyadlake.schemas import SILVER_ROUNDS, column_types
 from dyadlake.settings import require_positive
@@ -28,9 +27,9 @@ DEFAULT_SIZES = Sizes()
 
 
 def enrich_rounds(
-    rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES, stored_by: Sequence[str] = ()
+    rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES, placement: Placement | None = None
 ) -> DataFrame:
-    """The Silver rows of raw rounds. See `map_sides` for `stored_by`."""
+    """The Silver rows of raw rounds, with the columns of the `placement` if there is one."""
     history = Scan(
         sums={"n_moves": F.lit(1), "defections_so_far": F.expr("int(action = 'D')")},
         lags={
@@ -39,7 +38,8 @@ def enrich_rounds(
             "defections_before_window": ("defections_so_far", sizes.rolling_window),
         },
     )
-    scanned = map_sides(rounds, lambda clean, sides: sides.scan(clean, history), stored_by)
+    scanned = map_sides(rounds, lambda clean, sides: sides.scan(clean, history), placement)
+    stored_by = placement.columns if placement else ()
     derived = {
         **_outcome_flags(),
         **_reaction_flags(),

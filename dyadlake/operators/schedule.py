@@ -101,6 +101,31 @@ def expected_pairings(manifests: DataFrame) -> DataFrame:
     )
 
 
+def with_planned_rounds(matches: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Add `planned_rounds` as in `expected_pairings`, null for a match that it does not list.
+
+    The two seats are worked out from the match id, so no schedule is laid out.
+    """
+    settings = manifests.selectExpr(
+        "run_id", "n_rounds", "llm_n_rounds", "strategies", "IF(include_self_play, 0, 1) AS skip"
+    )
+    first_ids = """transform(strategies, (name, seat) ->
+        seat * (2L * (size(strategies) - skip) - seat + 1) div 2)"""
+    seated = (
+        matches.join(settings, "run_id", "left")
+        .selectExpr("*", f"filter({first_ids}, first -> first <= match_id) AS begun")
+        .selectExpr("*", "size(begun) - 1 AS seat", "match_id - array_max(begun) AS turn")
+        .selectExpr(
+            "*",
+            "get(strategies, seat) AS player_a",
+            "IF(turn < size(strategies) - seat - skip, int(seat + skip + turn), NULL) AS seat_b",
+        )
+        .withColumn("player_b", F.get("strategies", F.col("seat_b")))
+    )
+    planned = F.when(F.col("seat_b").isNotNull(), planned_rounds("player_a", "player_b"))
+    return seated.select(*matches.columns, planned.alias("planned_rounds"))
+
+
 def pairings_of_started_runs(manifests: DataFrame, log: DataFrame) -> DataFrame:
     """`expected_pairings` of the runs that have a row in `log`."""
     started = log.select("run_id").distinct()

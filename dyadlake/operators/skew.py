@@ -23,6 +23,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None)
     return [row.key_hash for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def run_sizes(log: DataFrame) -> DataFrame:
+    """Per run, its `n_rows` and those of its `largest_match`: enough to plan any work on it."""
+    runs = log.groupBy(*MATCH).count().groupBy("run_id")
+    return runs.agg(F.sum("count").alias("n_rows"), F.max("count").alias("largest_match"))
+
+
 def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
@@ -32,13 +38,16 @@ def route_by_size(
     keys: Sequence[str],
     plan: Callable[[DataFrame, bool], DataFrame],
     max_rows: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Apply `plan(rows, split)` to every group, with `split` true for the oversized ones.
 
     With `split` false the plan may bring a group together in one task, which is cheapest. With
-    `split` true it must spread each group over tasks. Only oversized groups pay for that.
+    `split` true it must spread each group over tasks. Only oversized groups pay for that. If the
+    `largest` group is known to be small enough, nothing is measured.
     """
-    hot = hot_keys(rows, keys, max_rows)
+    max_rows = max_rows or max_group_rows(rows.sparkSession)
+    hot = [] if largest is not None and largest <= max_rows else hot_keys(rows, keys, max_rows)
     if not hot:
         return plan(rows, False)
     if len(hot) == MAX_HOT_KEYS:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.operators import policies, reconciliation, scoring
-from dyadlake.plans.tables import open_table, open_tables
+from dyadlake.plans.tables import enriched_runs, open_table, open_tables
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rows as they arrived, were kept and were dropped, and whether it awaits Silver."""
-    names = ("run_manifests", "match_rounds", "llm_decisions", "silver_attempts")
-    return reconciliation.load_summary(*open_tables(spark, data_dir, *names))
+    tables = open_tables(spark, data_dir, "run_manifests", "match_rounds", "llm_decisions")
+    return reconciliation.load_summary(*tables, enriched_runs(spark, data_dir))
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_audit(*open_tables(spark, data_dir, "match_rounds", "run_manifests"))
 
 
-def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every move judged by the coded rule that its player is named after."""
-    return policies.policy_audit(open_table(spark, data_dir, "match_rounds"))
+def policy_audit(spark: SparkSession, data_dir: str, **chances: float) -> DataFrame:
+    """Every move judged by the coded rule that its player is named after; see `RuleChances`."""
+    rules = policies.coded_rules(policies.RuleChances(**chances))
+    return policies.policy_audit(open_table(spark, data_dir, "match_rounds"), rules)
 
 
 def custom_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,13 @@ def custom_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.custom_policy_audit(rounds, registry)
 
 
-def policy_cross_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each coded rule explains each player."""
-    return policies.policy_cross_audit(open_table(spark, data_dir, "match_rounds"))
+def policy_cross_audit(spark: SparkSession, data_dir: str, **chances: float) -> DataFrame:
+    """How well each coded rule explains each player; see `RuleChances`."""
+    rules = policies.coded_rules(policies.RuleChances(**chances))
+    return policies.policy_cross_audit(open_table(spark, data_dir, "match_rounds"), rules)
+
+
+def rule_parameter_estimates(spark: SparkSession, data_dir: str, **chances: float) -> DataFrame:
+    """Whether each run's moves fit the stated `generosity`, `sneak_rate` and `p_cooperate`."""
+    rounds = open_table(spark, data_dir, "match_rounds")
+    return policies.rule_parameter_estimates(rounds, policies.RuleChances(**chances))

@@ -2,21 +2,23 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.functions.measures import share
+from dyadlake.functions.measures import share, sums
 from dyadlake.lake import Lake
-from dyadlake.operators.aggregates import gold_tables
+from dyadlake.operators import reconciliation
 from dyadlake.operators.calls import with_line_numbers
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.positions import with_position
-from dyadlake.operators.reconciliation import finished_runs, pending_runs
+from dyadlake.operators.reconciliation import finished_runs, pending_runs, with_run_facts
 from dyadlake.operators.skew import of_runs
-from dyadlake.operators.totals import raw_totals
-from dyadlake.schemas import DECISION_FIELDS, MATCH, column_types
+from dyadlake.schemas import DECISION_FIELDS, GOLD, MATCH, SILVER_ROUNDS, column_types
+from dyadlake.sources import folders
 from dyadlake.sources.inputs import read_table, read_tables
+from dyadlake.sources.run_folders import archive_of_table, read_run_folders
 from dyadlake.sources.scratch import materialize, new_folder
 
 # A backfill lands in instalments, so that a stop costs at most one. Each brings the runs created
@@ -66,19 +68,14 @@ def _instalments(
     yield manifests, *logs
 
 
-def _instalment_number(last_batches: Sequence[int]) -> Column:
-    """Which instalment, from 1, wrote the row's `batch`, given the last batch after each."""
-    return sum(((F.col("batch") > last).cast("int") for last in last_batches), F.lit(1))
-
-
-def _with_run_facts(runs: DataFrame, *facts: DataFrame) -> DataFrame:
-    return reduce(lambda joined, fact: joined.join(fact, "run_id", "left"), facts, runs)
-
-
 def _rows_per_run(table: DataFrame, name: str) -> DataFrame:
     return table.groupBy("run_id").agg(F.count("*").alias(name))
 
 
+def _runs_in(log: DataFrame) -> DataFrame:
+    return log.select("run_id").distinct()
+
+
 def register_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Review the submitted configurations and store a manifest for each accepted one."""
     bronze = _lake(spark, root).bronze
@@ -102,12 +99,13 @@ def bronze_ingest(
     """Deliver the runs to Bronze in instalments, and account for what each run stored."""
     tables = read_tables(spark, data_dir, "run_manifests", "match_rounds", "llm_decisions")
     bronze = _lake(spark, root).bronze
-    batches = [bronze.ingest(*instalment).batch for instalment in _instalments(cutoffs, *tables)]
+    for number, instalment in enumerate(_instalments(cutoffs, *tables), start=1):
+        bronze.ingest(*instalment, delivery=number)
 
     points = F.expr("sum(bigint(zeroifnull(payoff_a)) + zeroifnull(payoff_b)) AS payoff_total")
     stored_rounds = bronze.read("rounds").groupBy("run_id")
-    accounts = _with_run_facts(
-        bronze.runs().select("run_id", _instalment_number(batches).alias("delivery")),
+    accounts = with_run_facts(
+        bronze.runs().select("run_id", "delivery"),
         stored_rounds.agg(
             F.count_distinct("match_id").alias("n_matches"), F.count("*").alias("n_rows"), points
         ),
@@ -121,8 +119,9 @@ def bronze_ingest(
 def score_moves_to_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the live moves, add running totals and store them as Bronze rounds."""
     bronze = _lake(spark, root).bronze
-    bronze.ingest_moves(*read_tables(spark, data_dir, "run_manifests", "move_log"))
-    return bronze.read("rounds").drop("row_seq")
+    manifests, moves = read_tables(spark, data_dir, "run_manifests", "move_log")
+    bronze.ingest_moves(manifests, moves)
+    return bronze.read_runs("rounds", _runs_in(moves)).drop("row_seq")
 
 
 def decision_log_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -130,7 +129,7 @@ def decision_log_export(spark: SparkSession, data_dir: str, root: str | None = N
     bronze = _lake(spark, root).bronze
     calls = read_table(spark, data_dir, "llm_decisions")
     bronze.ingest(calls=calls.distinct(), require_manifest=False)
-    logs = with_line_numbers(bronze.read("llm_raw"))
+    logs = with_line_numbers(materialize(bronze.read_runs("llm_raw", _runs_in(calls)).distinct()))
     return logs.select("call_seq", *MATCH, "line_no", *column_types(DECISION_FIELDS))
 
 
@@ -164,7 +163,7 @@ def silver_incremental(spark: SparkSession, data_dir: str, root: str | None = No
     silver.enrich(rounds, pending)
 
     stored = silver.read(pending).groupBy("run_id")
-    return _with_run_facts(
+    return with_run_facts(
         with_position(pending, ["run_id"]),
         attempts.selectExpr("run_id", "true AS redone").distinct(),
         stored.agg(
@@ -197,10 +196,12 @@ def silver_rebuild_short_runs(
 
 
 def gold_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build, store and expose the six Gold tables, and give control totals for each."""
+    """Enrich what is pending, rebuild all of Gold from Silver, and give its control totals."""
     rounds, manifests = read_tables(spark, data_dir, "match_rounds", "run_manifests")
-    gold = _lake(spark, root).gold
-    gold.publish(gold_tables(materialize(raw_totals(rounds)), manifests))
+    lake = _lake(spark, root)
+    lake.bronze.register_manifests(manifests)
+    lake.silver.enrich_pending(rounds)
+    lake.publish_gold(in_full=True)
 
     def control_totals(name: str, table: DataFrame) -> DataFrame:
         n_players = "count(DISTINCT player)" if "player" in table.columns else "bigint(NULL)"
@@ -212,7 +213,7 @@ def gold_publish(spark: SparkSession, data_dir: str, root: str | None = None) ->
             f"zeroifnull(sum({CONTROL_COLUMNS[name]})) AS control_total",
         )
 
-    return reduce(DataFrame.union, (control_totals(*stored) for stored in gold.read_all().items()))
+    return reduce(DataFrame.union, starmap(control_totals, lake.gold.read_all().items()))
 
 
 def refresh_lake(
@@ -223,18 +224,18 @@ def refresh_lake(
 ) -> DataFrame:
     """Land the runs in instalments, refresh the lake after each, and trace each run through it."""
     tables = read_tables(spark, data_dir, "run_manifests", "match_rounds")
-    lake, batches = _lake(spark, root), []
-    for instalment in _instalments(cutoffs, *tables):
-        lake.bronze.ingest(*instalment)
-        batches.append(lake.refresh().silver_batch)
+    lake = _lake(spark, root)
+    for number, instalment in enumerate(_instalments(cutoffs, *tables), start=1):
+        lake.bronze.ingest(*instalment, delivery=number)
+        lake.refresh()
 
     leaderboards = lake.table("tournament_summary").groupBy("run_id")
+    drift = lake.table("behavioral_drift").groupBy("run_id")
     counts = ["silver_rows", "n_players", "n_matchups", "n_drift_rows"]
-    traced = _with_run_facts(
-        lake.silver.runs().select("run_id", _instalment_number(batches).alias("enriched_in")),
-        _rows_per_run(lake.table("silver_rounds"), "silver_rows"),
+    traced = with_run_facts(
+        lake.bronze.runs().selectExpr("run_id", "delivery AS enriched_in"),
         _rows_per_run(lake.table("matchup_matrix"), "n_matchups"),
-        _rows_per_run(lake.table("behavioral_drift"), "n_drift_rows"),
+        drift.agg(F.sum("n_observations").alias("silver_rows"), F.count("*").alias("n_drift_rows")),
         leaderboards.agg(
             F.count("*").alias("n_players"),
             F.expr("sort_array(collect_list(IF(rank = 1, player, NULL))) AS winners"),
@@ -256,3 +257,96 @@ def lake_sql(
     lake.refresh(skip_gold=True)
     lake.publish_gold()
     return lake.sql(text)
+
+
+def lake_load_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load scored rounds, then live moves and calls, and report before and after enriching those.
+
+    For the report alone, on any lake, see `Lake.load_report`.
+    """
+    names = ("run_manifests", "match_rounds", "move_log", "llm_decisions")
+    manifests, rounds, moves, calls = read_tables(spark, data_dir, *names)
+    lake = _lake(spark, root)
+    lake.bronze.ingest(manifests, rounds, delivery=1)
+    lake.refresh(skip_gold=True)
+    lake.bronze.ingest_moves(manifests, moves, calls.distinct(), delivery=2)
+    before = materialize(lake.load_report().selectExpr("1 AS report", "*"))
+    lake.refresh(skip_gold=True)
+    return before.union(lake.load_report().selectExpr("2 AS report", "*"))
+
+
+def import_run_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take over an archive with one folder per run and match, and account for each match.
+
+    `data_dir` is the archive itself, or holds it as the table `archive_files`.
+    """
+    if folders.exists(spark, f"{data_dir}/archive_files.parquet"):
+        archive = archive_of_table(read_table(spark, data_dir, "archive_files"))
+    else:
+        archive = read_run_folders(spark, data_dir)
+    bronze = _lake(spark, root).bronze
+    bronze.import_archive(archive)
+    imported = materialize(bronze.read("manifests").join(archive.manifests, "run_id", "left_semi"))
+    logs = (bronze.read_runs(name, imported) for name in ("rounds", "llm_raw"))
+    return reconciliation.match_accounts(imported, *logs)
+
+
+def match_transcripts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_ids: Sequence[str] | None = None,
+    match_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Model matches round by round, with the prompts, replies and reasons behind both moves.
+
+    They are read from the lake `data_dir`. Raw tables are first stored in the lake `root`.
+    """
+    bronze = Lake(spark, data_dir).bronze
+    if not bronze.last_batch():
+        bronze = _lake(spark, root).bronze
+        logs = read_tables(spark, data_dir, "match_rounds", "llm_decisions")
+        bronze.ingest(None, *logs, require_manifest=False)
+    logs = (bronze.read_matches(name, run_ids, match_ids) for name in ("rounds", "llm_raw"))
+    return reconciliation.match_transcripts(*logs)
+
+
+def serve_plain_tables(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    max_rounds: int = 100,
+    bucket_size: int = 10,
+) -> DataFrame:
+    """What a tool that knows only the files finds in Silver and Gold, before and after a rebuild.
+
+    Stage 1 lands the first instalment. Stage 2 lands the rest and gives short runs finer buckets.
+    """
+    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds")
+    lake, (early, everything) = _lake(spark, root), _instalments(DEFAULT_CUTOFFS, *tables)
+    lake.bronze.ingest(*early, delivery=1)
+    lake.refresh()
+    before = materialize(_found_in_files(spark, lake, stage=1))
+
+    lake.bronze.ingest(*everything, delivery=2)
+    lake.refresh(skip_gold=True)
+    short_runs = lake.bronze.read("manifests").where(F.col("n_rounds") <= max_rounds)
+    lake.rebuild(short_runs, Sizes(bucket_size=bucket_size))
+    lake.publish_gold()
+    return before.union(_found_in_files(spark, lake, stage=2))
+
+
+def _found_in_files(spark: SparkSession, lake: Lake, stage: int) -> DataFrame:
+    """Rows and control totals per table and run, from every Parquet file below the table's path."""
+    bucketed = dict.fromkeys(["silver_rounds", "behavioral_drift"], "round_bucket")
+    controls = CONTROL_COLUMNS | bucketed
+
+    def found(name: str) -> DataFrame:
+        path = lake.gold.location(name) if name in GOLD else lake.silver.location()
+        reader = spark.read.schema(GOLD.get(name, SILVER_ROUNDS))
+        rows = reader.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return rows.selectExpr(f"'{name}' table_name", "run_id", f"{controls[name]} control_total")
+
+    rows = reduce(DataFrame.union, map(found, controls)).withColumn("stage", F.lit(stage))
+    runs = rows.groupBy("stage", "table_name", "run_id")
+    return runs.agg(F.count("*").alias("n_rows"), *sums("control_total"))

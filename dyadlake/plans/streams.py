@@ -40,13 +40,15 @@ def stream_live_leaderboard(
     """Each live run's standings."""
     feed = stream_table(spark, data_dir, "move_log")
     manifests = read_table(spark, data_dir, "run_manifests")
-    return moves.live_leaderboard(feed, manifests, _folder(spark, root, "leaderboard")).catch_up()
+    standings = moves.live_leaderboard(feed, manifests, _folder(spark, root, "leaderboard"))
+    return standings.catch_up().drop("n_cooperated")
 
 
 def stream_forgiveness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each live player's forgiveness and retaliation."""
     feed = stream_table(spark, data_dir, "move_log")
-    return moves.live_forgiveness(feed, _folder(spark, root, "forgiveness")).catch_up()
+    responses = moves.live_forgiveness(feed, _folder(spark, root, "forgiveness"))
+    return responses.catch_up().drop("n_moves")
 
 
 def stream_match_progress(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -74,4 +76,5 @@ def stream_fallback_monitor(
 def stream_reply_matching(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each live model move with the trial replies that came within ten minutes."""
     feeds = (stream_table(spark, data_dir, name) for name in ("move_log", "model_replies"))
-    return model_calls.live_reply_matching(*feeds, _folder(spark, root, "replies")).catch_up()
+    paired = model_calls.live_reply_matching(*feeds, _folder(spark, root, "replies"))
+    return paired.catch_up().drop("block")

@@ -3,6 +3,7 @@
 On a lake, a job that can be answered from Gold or from the stored totals reads no round.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -11,13 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dyadlake.lake import Lake
+from dyadlake.lake.gold import TOTALS
 from dyadlake.operators import aggregates
+from dyadlake.operators.reconciliation import finished_runs
 from dyadlake.operators.skew import of_runs
 from dyadlake.operators.totals import EXTRAS, POINTS, REACTIONS, SCORES, raw_totals
 from dyadlake.schemas import GOLD
 from dyadlake.sources import inputs
 from dyadlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _IN_BRONZE = {"run_manifests": "manifests", "match_rounds": "rounds", "llm_decisions": "llm_raw"}
 
 
@@ -34,12 +39,22 @@ def open_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [open_table(spark, data_dir, name) for name in names]
 
 
+def enriched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that Silver has finished: by a lake's own commits, or else by `silver_attempts`."""
+    lake = Lake(spark, data_dir)
+    if lake.bronze.last_batch():
+        return lake.silver.runs()
+    return finished_runs(inputs.read_table(spark, data_dir, "silver_attempts"))
+
+
 def open_gold(spark: SparkSession, data_dir: str) -> "GoldSource":
     """The published Gold under `data_dir`, or else plans that compute it from the raw rounds."""
     lake = Lake(spark, data_dir)
     if lake.gold.missing():
         rounds = open_table(spark, data_dir, "match_rounds")
         return RawGold(rounds, lambda: open_table(spark, data_dir, "run_manifests"))
+    if not lake.is_current():
+        log.warning("Gold under %s is behind what has arrived; refresh the lake.", data_dir)
     return StoredGold(lake)
 
 
@@ -129,7 +144,7 @@ class StoredGold(GoldSource):
         return {name: self[name] for name in GOLD}
 
     def totals(self, extras: Collection[str] = ()) -> DataFrame:
-        return reduce(of_runs, self.selections, self.lake.silver.totals())
+        return reduce(of_runs, self.selections, self.lake.gold.read(TOTALS))
 
     def runs_with_results(self) -> DataFrame:
         return self["run_catalog"].join(self["tournament_summary"], "run_id", "left_semi")

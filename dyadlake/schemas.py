@@ -17,21 +17,30 @@ STRATEGY_REGISTRY = """
 
 RUN_REQUESTS = "request_id BIGINT, submitted_at TIMESTAMP, run_suffix STRING, config_json STRING"
 
-MANIFESTS = """
-    run_id STRING, created_at TIMESTAMP, engine_version BIGINT, seed BIGINT, n_rounds BIGINT,
+# In an archive, the ids of runs and matches stand in folder names and not in the files.
+ARCHIVED_MANIFEST = """
+    created_at TIMESTAMP, engine_version BIGINT, seed BIGINT, n_rounds BIGINT,
     llm_n_rounds BIGINT, ollama_model STRING, n_matches BIGINT, strategies ARRAY<STRING>,
     include_self_play BOOLEAN, payoff_reward BIGINT, payoff_temptation BIGINT,
     payoff_sucker BIGINT, payoff_punishment BIGINT"""
 
+MANIFESTS = f"run_id STRING, {ARCHIVED_MANIFEST}"
+
 ENGINE_VERSION = 2
 ADDED_IN_VERSION_2 = ("llm_n_rounds", "ollama_model")
 
 REVIEWED_REQUESTS = f"request_id BIGINT, status STRING, {MANIFESTS}, config_json STRING"
 
-ROUNDS = """
-    row_seq BIGINT, run_id STRING, match_id BIGINT, player_a STRING, player_b STRING, round INT,
-    action_a STRING, action_b STRING, payoff_a INT, payoff_b INT, cumulative_a BIGINT,
-    cumulative_b BIGINT, reasoning_a STRING, reasoning_b STRING"""
+ARCHIVED_ROUND = """
+    player_a STRING, player_b STRING, round INT, action_a STRING, action_b STRING, payoff_a INT,
+    payoff_b INT, cumulative_a BIGINT, cumulative_b BIGINT, reasoning_a STRING,
+    reasoning_b STRING"""
+
+ROUNDS = f"row_seq BIGINT, run_id STRING, match_id BIGINT, {ARCHIVED_ROUND}"
+
+ARCHIVE_FILES = f"""
+    path STRING, manifest STRUCT<{ARCHIVED_MANIFEST}>, rounds ARRAY<STRUCT<{ARCHIVED_ROUND}>>,
+    lines ARRAY<STRING>"""
 
 MOVES = """
     move_seq BIGINT, run_id STRING, match_id BIGINT, player_a STRING, player_b STRING, round INT,

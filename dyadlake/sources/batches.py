@@ -1,40 +1,60 @@
 """Tables stored as numbered batches: `<table>/batch=<n>/[shard=<k>/]part-*`.
 
 A batch is one ordinary Spark write, and counts only once Spark has marked it as successful. So a
-reader never sees half a batch, and a restart simply writes the same number again. Finished
-batches are never changed. Each table expects one writer at a time.
+reader never sees half a batch, and a restart simply writes the same number again. Files are never
+changed or removed: a folder that no longer counts moves to `retired/` beside its table. Each table
+expects one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.operators.skew import join_lookup
+from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import column_types, conform, no_rows
+from dyadlake.sources import folders
 
 BATCH = "batch"
 SHARD = "shard"
+RETIRED = "retired"
 
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-}
+# A folder of a sharded table: its batch and its shard.
+Place = tuple[int, int]
 
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-def shard_of_run(n_runs: int) -> Column:
-    """The folder of a row's run in a batch of `n_runs` runs: one of about their square root.
+
+def shard_count(n_runs: int) -> int:
+    """Folders for the rounds of `n_runs` runs: about their square root.
 
     One folder per run would mean millions of tiny files, and one for all would make every lookup
     a full scan. The square root keeps both the number of folders and their size small.
     """
-    return F.expr(f"int(pmod(xxhash64(run_id), {isqrt(n_runs) + 1}))")
+    return isqrt(n_runs) + 1
+
+
+def shard_of_run(n_shards: int) -> Column:
+    """The folder of a row's run."""
+    return F.expr(f"int(pmod(xxhash64(run_id), {n_shards:d}))")
+
+
+def lies_in(places: Collection[Place]) -> Column:
+    """Whether a row's batch and shard are among `places`. On a table, it prunes whole folders."""
+    listed = ", ".join(f"'{batch}/{shard}'" for batch, shard in places)
+    return F.expr(f"concat({BATCH}, '/', {SHARD}) IN ({listed})" if places else "false")
+
+
+def places_of_runs(records: DataFrame, runs: DataFrame) -> dict[Place, bool]:
+    """Where `records` of run, batch and shard put `runs`, and whether those are alone there."""
+    marked = records.join(runs.selectExpr("run_id", "true AS asked"), "run_id", "left")
+    counts = marked.groupBy(BATCH, SHARD).agg(F.count("asked").alias("n_asked"), F.count("*"))
+    found = counts.where("n_asked > 0").collect()
+    return {(batch, shard): n_asked == n_runs for batch, shard, n_asked, n_runs in found}
 
 
 @dataclass(frozen=True)
@@ -51,115 +71,59 @@ class BatchTable:
         """Where a batch's files are."""
         return f"{self.path}/{BATCH}={batch}"
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch is finished. Unlike `batches`, this lists nothing."""
+        return folders.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
+
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending; none if the table does not exist."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}=*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = file_system.globStatus(markers) or []
-        return sorted(int(m.getPath().getParent().getName().partition("=")[2]) for m in found)
+        markers = folders.matching(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+        return sorted(int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers)
 
     def next_batch(self) -> int:
         """The number after the last finished batch, from 1."""
         return max(self.batches(), default=0) + 1
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store `rows` as a batch, in place of anything that an unfinished attempt left there."""
-        self._save(batch, conform(rows, self.schema), "overwrite")
+        """Store `rows` as a batch, after retiring anything that an unfinished attempt left."""
+        self.retire(batch)
+        self.extend(batch, conform(rows, self.schema))
 
     def extend(self, batch: int, rows: DataFrame) -> None:
         """Add rows to an uncommitted batch as they are. Columns they lack read back as null."""
-        self._save(batch, rows, "append")
-
-    def _save(self, batch: int, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(**_WRITE_OPTIONS, **_FORMAT_OPTIONS[self.format])
+        writer = rows.write.options(**_WRITE_OPTIONS, **self.options)
         if self.sharded:
             writer = writer.partitionBy(SHARD)
-        writer.save(self.folder(batch), self.format, mode)
+        writer.save(self.folder(batch), self.format, "append")
 
-    def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those among `batches`, with a `batch` column."""
-        schema = f"{self.schema}, {BATCH} BIGINT"
-        folders = [self.folder(b) for b in self.batches() if batches is None or b in batches]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.format])
-        return reader.load(folders, self.format, schema).selectExpr(*column_types(schema))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table whose rows are written, found and replaced by key, such as a run or a match.
-
-    After a batch's rows, its keys are written to `commits`. That makes the rows visible and tells
-    a reader which folders to open for a key. A later batch replaces all of a key's rows, with none
-    if it has none, unless the table is `append_only`.
-    """
-
-    rows: BatchTable
-    commits: BatchTable
-    key: Sequence[str]
-    append_only: bool = False
-
-    def put(self, batch: int, rows: DataFrame, keys: DataFrame) -> None:
-        """Store `rows` as the contents of `keys`, which has one row per key."""
-        self.rows.write(batch, rows)
-        self.commits.write(batch, keys)
+    def retire(self, batch: int, shard: int | None = None) -> None:
+        """Move a batch, or one shard of it, out of the table, if it is there."""
+        folder = self.folder(batch) if shard is None else f"{self.folder(batch)}/{SHARD}={shard}"
+        if folders.exists(self.spark, folder):
+            parent = self.path.rpartition("/")[0]
+            name = folder.removeprefix(f"{parent}/").replace("/", "-")
+            folders.move(self.spark, folder, f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}")
 
-    def current_commits(self) -> DataFrame:
-        """The commit records that are in force, with their `batch`."""
-        return self._history(self.commits.batches()).where("in_force").drop("in_force")
+    @property
+    def options(self) -> dict[str, str]:
+        """What readers and writers of the table's format are told."""
+        return _JSON_OPTIONS if self.format == "json" else {}
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        """All current rows, or those of them that lie in `batches`."""
-        committed = set(self.commits.batches())
-        rows = self.rows.read(committed if batches is None else committed.intersection(batches))
-        if self._can_replace(committed):
-            rows = self._join(rows, self._history(committed).where("NOT in_force"), "left_anti")
-        return rows.drop(BATCH, SHARD)
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of `keys`, from only the folders that hold them.
-
-        `keys` may give just the leading columns of the key. With `before`, only batches with a
-        lower number are considered. The range of the first column reaches both scans, so asking
-        for recent runs reads neither the rows nor the commit records of older ones.
-        """
-        given = [name for name in self.key if name in keys.columns]
-        in_range = F.col(given[0]).between(*keys.agg(F.min(given[0]), F.max(given[0])).first())
-        asked = keys.selectExpr(*given, "true AS asked").distinct()
-        records = self._history(self.commits.batches()).where(in_range).join(asked, given, "left")
-        in_time = "true" if before is None else f"{BATCH} < {before:d}"
-        wanted = F.expr(f"(asked AND in_force AND {in_time}) IS TRUE")
-
-        per_folder = records.groupBy([BATCH, SHARD] if self.rows.sharded else [BATCH]).agg(
-            F.some(wanted).alias("some_wanted"), F.every(wanted).alias("all_wanted")
-        )
-        folders = per_folder.where("some_wanted").collect()
-
-        rows = self.rows.read({folder[BATCH] for folder in folders}).where(in_range)
-        if folders and self.rows.sharded:
-            places = ", ".join(f"'{folder[BATCH]}/{folder[SHARD]}'" for folder in folders)
-            rows = rows.where(f"concat({BATCH}, '/', {SHARD}) IN ({places})")
-        if not all(folder.all_wanted for folder in folders):
-            rows = self._join(rows, records.where(wanted), "left_semi")
-        return rows.drop(BATCH, SHARD)
-
-    def expired_folders(self) -> list[str]:
-        """The batches whose rows have all been replaced, which a retention job may remove."""
-        committed = self.commits.batches()
-        in_force = self._history(committed).where("in_force").select(BATCH).distinct()
-        expired = set(committed) - {row[BATCH] for row in in_force.collect()}
-        return [self.rows.folder(batch) for batch in self.rows.batches() if batch in expired]
-
-    def _can_replace(self, batches: Collection[int]) -> bool:
-        return len(batches) > 1 and not self.append_only
-
-    def _history(self, batches: Collection[int]) -> DataFrame:
-        """The batches' commit records, with `in_force` false on those that were replaced."""
-        is_latest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
-        in_force = is_latest if self._can_replace(batches) else F.lit(True)
-        return self.commits.read(set(batches)).withColumn("in_force", in_force)
-
-    def _join(self, rows: DataFrame, records: DataFrame, how: str) -> DataFrame:
-        version = [*self.key, BATCH]
-        return join_lookup(rows, records.select(*version), version, how).select(*rows.columns)
+        """The rows of all finished batches, or of the finished `batches`, with a `batch` column."""
+        schema = f"{self.schema}, {BATCH} BIGINT"
+        paths = [self.folder(batch) for batch in (self.batches() if batches is None else batches)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.options(basePath=self.path, **self.options)
+        return reader.load(paths, self.format, schema).selectExpr(*column_types(schema))
+
+    def read_places(self, places: Collection[Place]) -> DataFrame:
+        """The rows in some folders of a sharded table."""
+        return self.read({batch for batch, _ in places}).where(lies_in(places))
+
+    def read_runs(self, records: DataFrame, runs: DataFrame) -> DataFrame:
+        """The rows of `runs`, from only the folders where `records` put them."""
+        places = places_of_runs(records, runs)
+        rows = self.read_places(places).drop(BATCH, SHARD)
+        return rows if all(places.values()) else of_runs(rows, runs)

@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "move_log": schemas.MOVES,
     "decision_lines": schemas.DECISION_LINES,
     "model_replies": schemas.REPLIES,
+    "archive_files": schemas.ARCHIVE_FILES,
 }
 
 

@@ -1,46 +1,123 @@
 """Reading an archive in which a tournament engine wrote one folder per run and match.
 
-    manifests/run_id=<id>/*.parquet
-    rounds/run_id=<id>/match_id=<n>/*.parquet       one file per match
-    llm_raw/run_id=<id>/match_id=<n>/*.jsonl        only for matches with a model player
+    bronze/manifests/run_id=<id>/manifest.parquet
+    bronze/rounds/run_id=<id>/match_id=<n>/<name>.parquet     one or more files per match
+    bronze/llm_raw/run_id=<id>/match_id=<n>/decisions.jsonl   only for matches with a model player
 
-The ids exist only in the folder names. Declared schemas keep an id such as 001 a string and let
-older manifests lack columns. Such files have no sequence numbers, so these are derived.
+The ids exist only in the folder names, and an id such as 001 stays a string. Such files have no
+sequence numbers, so rows are numbered as they would have arrived: by path, then by position.
 """
 
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dyadlake.schemas import CALLS, MANIFESTS, ROUNDS, conform
+from dyadlake import schemas
+from dyadlake.operators.calls import parse_decision_lines
+from dyadlake.operators.skew import join_lookup
+from dyadlake.schemas import conform
+from dyadlake.sources import folders
+from dyadlake.sources.scratch import materialize
+
+_READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "wholetext": True}
+_NAME = "[A-Za-z0-9-]+"
+_MATCH_FOLDER = f"run_id={_NAME}/match_id=[0-9]{{1,18}}"
+_PATHS = {
+    "manifests": rf"\Abronze/manifests/run_id={_NAME}/manifest\.parquet\z",
+    "rounds": rf"\Abronze/rounds/{_MATCH_FOLDER}/{_NAME}\.parquet\z",
+    "llm_raw": rf"\Abronze/llm_raw/{_MATCH_FOLDER}/decisions\.jsonl\z",
+}
 
 
 class Archive(NamedTuple):
-    """An archive's tables, in the order that `Bronze.ingest` takes them."""
+    """An archive's three tables, its unusable lines, and the files that are not to be imported.
+
+    A stray file has the `reason` 'unrecognised' or, if its run has no readable one, 'no_manifest'.
+    Calls have no `called_at`.
+    """
 
     manifests: DataFrame
     rounds: DataFrame
-    calls: DataFrame | None
+    calls: DataFrame
+    bad_lines: DataFrame
+    stray_files: DataFrame
+
+
+def archive_of_table(files: DataFrame) -> Archive:
+    """An archive that is given as one row per file; see `schemas.ARCHIVE_FILES`."""
+
+    def elements(column: str, name: str) -> DataFrame:
+        listed = files.select("path", F.posexplode(column).alias("position", name))
+        return listed.where(F.col(name).isNotNull())
+
+    return _identify(
+        files.select("path"),
+        manifests=files.where("manifest IS NOT NULL").select("path", "manifest.*"),
+        rounds=elements("rounds", "row").select("path", "position", "row.*"),
+        lines=elements("lines", "line"),
+    )
 
 
 def read_run_folders(spark: SparkSession, root: str) -> Archive:
-    """The archive under `root`. Its calls have no `called_at` and are numbered in playing order."""
-    manifests = conform(spark.read.schema(MANIFESTS).parquet(f"{root}/manifests"), MANIFESTS)
-    rounds = spark.read.schema(ROUNDS).parquet(f"{root}/rounds")
-    in_file_order = rounds.withColumn("row_seq", F.col("_metadata.row_index"))
-    return Archive(manifests, conform(in_file_order, ROUNDS), _calls(spark, root))
-
-
-def _calls(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        calls = spark.read.schema(CALLS).json(f"{root}/llm_raw", mode="FAILFAST")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    """The archive in the folder `root`, which is only read. An unreadable file holds nothing."""
+    location = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    to_root = rf"^[^/]*(//[^/]*)?/([^/]+/){{{folders.depth(spark, root)}}}"
+    path = F.regexp_replace(location, to_root, "").alias("path")
+
+    def read(name: str, kind: str, schema: str, *columns: Column) -> DataFrame:
+        folder = f"{root}/bronze/{name}"
+        present = [folder] if not name or folders.exists(spark, folder) else []
+        return spark.read.load(present, kind, schema, **_READ_OPTIONS).select(path, *columns)
+
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    fields, position = F.col("*"), F.col("_metadata.row_index").alias("position")
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(r"(?!\z)([^\n]*?)(?:\r?\n|\z)")))
+    return _identify(
+        read("", "binaryFile", listing),
+        manifests=read("manifests", "parquet", schemas.ARCHIVED_MANIFEST, fields),
+        rounds=read("rounds", "parquet", schemas.ARCHIVED_ROUND, position, fields),
+        lines=read("llm_raw", "text", "value STRING", lines.alias("position", "line")),
+    )
+
+
+def _recognised(rows: DataFrame, pattern: str) -> DataFrame:
+    """The rows whose `path` fits, with the ids that it names."""
+    ids = {
+        "run_id": F.regexp_extract("path", "run_id=([^/]+)", 1),
+        "match_id": F.regexp_extract("path", "match_id=([^/]+)", 1).try_cast("bigint"),
+    }
+    return rows.where(F.col("path").rlike(pattern)).withColumns(ids)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own within its run, rising with `path` and then `position`."""
+    files = rows.groupBy("run_id", "path").agg((F.max("position") + 1).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("run_id").orderBy("path")) - F.col("size")
     # Each run counts up from its own pseudo-random start, so that runs do not share numbers.
-    in_run = "shiftleft(match_id, 24) + 2L * round + int(slot = 'b')"
-    call_seq = F.expr(f"shiftrightunsigned(xxhash64(run_id), 2) + {in_run}")
-    return conform(calls.withColumn("call_seq", call_seq), CALLS)
+    start = F.shiftrightunsigned(F.xxhash64("run_id"), 2) + before
+    starts = materialize(files.select("path", start.alias("start")))
+    return join_lookup(rows, starts, ["path"]).withColumn(name, F.expr("start + position"))
+
+
+def _identify(
+    paths: DataFrame, manifests: DataFrame, rounds: DataFrame, lines: DataFrame
+) -> Archive:
+    manifests = conform(_recognised(manifests, _PATHS["manifests"]), schemas.MANIFESTS)
+    rounds = _numbered(_recognised(rounds, _PATHS["rounds"]), "row_seq")
+    lines = _numbered(_recognised(lines, _PATHS["llm_raw"]), "line_seq")
+    parsed = materialize(parse_decision_lines(conform(lines, schemas.DECISION_LINES)))
+    calls = parsed.where("status = 'ok'").selectExpr("*", "line_seq call_seq", "NULL called_at")
+
+    any_path = "|".join(_PATHS.values())
+    unrecognised = paths.where(~F.col("path").rlike(any_path))
+    orphans = _recognised(paths, any_path).join(manifests, "run_id", "left_anti")
+    return Archive(
+        manifests,
+        conform(rounds, schemas.ROUNDS),
+        conform(calls, schemas.CALLS),
+        bad_lines=parsed.where("status != 'ok'"),
+        stray_files=unrecognised.selectExpr("path", "'unrecognised' AS reason").union(
+            orphans.selectExpr("path", "'no_manifest'")
+        ),
+    )

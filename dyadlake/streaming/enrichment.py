@@ -25,7 +25,7 @@ def enrich_announced_runs(
     """
 
     def enrich(announced: DataFrame, _: int) -> None:
-        runs = silver.pending(announced)
+        runs = silver.pending(announced.select("run_id").distinct())
         silver.enrich(read_rounds(runs), runs)
 
     return start_batches(manifests, enrich, checkpoint, **trigger)

@@ -1,31 +1,38 @@
 """Stored tables that follow a feed exactly, however late or out of order its rows are.
 
 No row may be dropped for lateness, so no watermark could ever clear Spark's state store. The state
-is kept in Parquet instead. Each micro-batch is appended to a journal, and only the groups that it
-touches are worked out again, with ordinary batch operators, and replaced. Every write is numbered
-by its micro-batch, so a replay after a stop finishes what is missing and repeats nothing.
+is kept in Parquet instead. Each micro-batch is appended to a journal. Only the small groups that it
+touches, such as a hundred rounds of one match, are worked out again, with ordinary batch operators,
+and their summaries are rolled up. Every write is numbered by its micro-batch, so a replay after a
+stop finishes what is missing and repeats nothing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dyadlake.schemas import column_types
-from dyadlake.sources.batches import BATCH, BatchTable, KeyedTable
+from dyadlake.schemas import column_types, conform
+from dyadlake.sources.batches import BATCH, BatchTable
+
+REVISION = "revision"
 
 
 class Stage(NamedTuple):
-    """One derived table. `compute` is given all rows so far of some values of `key`.
+    """One derived table. `key` is the previous table's key or a leading part of it.
 
-    `key` is the previous table's key or a leading part of it.
+    `compute` is given all rows so far of some values of `key`. A stage that only adds up the
+    columns `sums` is given fewer rows with the same totals: its own, and what has changed since.
     """
 
     name: str
     key: Sequence[str]
     schema: str
     compute: Callable[[DataFrame], DataFrame]
+    sums: Sequence[str] = ()
 
 
 def start_batches(
@@ -36,14 +43,80 @@ def start_batches(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def covering(batch: int) -> set[int]:
+    """The folders that hold micro-batches 0 to `batch`: one per binary 1 in their count."""
+    count = batch + 1
+    return {batch} | covering((count & (count - 1)) - 1) if count > 0 else set()
+
+
+class _Revisions:
+    """A table whose rows are replaced by `key`, one micro-batch after another.
+
+    Each folder absorbs earlier ones as a binary counter carries, so few are ever in use.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str) -> None:
+        self.key = key
+        self.files = BatchTable(spark, path, f"{schema}, {REVISION} BIGINT")
+
+    def put(self, batch: int, rows: DataFrame) -> None:
+        # Folders stay for one more micro-batch after they are absorbed, for readers at work.
+        for old in covering(batch - 2) - covering(batch - 1):
+            self.files.retire(old)
+        rows = conform(rows.withColumn(REVISION, F.lit(batch)), self.files.schema)
+        if absorbed := covering(batch - 1) - covering(batch):
+            rows = self._latest(rows.union(self.files.read(absorbed).drop(BATCH)))
+        self.files.write(batch, rows.sortWithinPartitions(*self.key))
+
+    def written_in(self, batch: int) -> DataFrame:
+        return self.files.read([batch]).where(F.col(REVISION) == batch).drop(BATCH)
+
+    def as_of(self, batch: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self.files.read(covering(batch)).drop(BATCH))
+        return self._latest(rows) if len(covering(batch)) > 1 else rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(REVISION).over(Window.partitionBy(*self.key))
+        return rows.withColumn("newest", newest).where(f"{REVISION} = newest").drop("newest")
+
+
+class _Touched:
+    """The groups that one micro-batch has rows for."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys = keys
+
+    @cached_property
+    def _ranges(self) -> dict[str, Column]:
+        names = self.keys.columns
+        ends = self.keys.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        return {name: F.col(name).between(*both) for name, both in zip(names, ends)}
+
+    def by(self, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """Narrows a table to the touched values of `key`. Their ranges reach the Parquet scan."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            for name in key:
+                rows = rows.where(self._ranges[name])
+            return rows.join(self.keys.select(*key).distinct(), list(key), "left_semi")
+
+        return narrow
+
+
 class LiveTable:
     """The last of `stages`, kept current under `folder` from the stream `feed`."""
 
     def __init__(self, feed: DataFrame, folder: str, *stages: Stage) -> None:
-        self._feed = feed
-        self._folder = folder
-        self._journal = self._table("journal", stages[0].key, feed.schema.toDDL(), append_only=True)
-        self._stages = [(self._table(s.name, s.key, s.schema), s.compute) for s in stages]
+        spark, schema, key = feed.sparkSession, feed.schema.toDDL(), stages[0].key
+        self._feed, self._folder, self._key = feed, folder, key
+        self._journal = BatchTable(spark, f"{folder}/journal", schema)
+        # Which micro-batches of the journal have rows for each group.
+        key_schema = ", ".join(f"{name} {column_types(schema)[name]}" for name in key)
+        self._index = _Revisions(spark, f"{folder}/index", [*key, REVISION], key_schema)
+        self._stages = [
+            (stage, _Revisions(spark, f"{folder}/{stage.name}", stage.key, stage.schema))
+            for stage in stages
+        ]
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Follow the feed from where the last query stopped, e.g. `processingTime="1 minute"`."""
@@ -56,28 +129,47 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self._stages[-1][0].read()
+        _, table = self._stages[-1]
+        return table.as_of(max(table.files.batches(), default=-1), lambda rows: rows).drop(REVISION)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Carry one micro-batch through the journal and every stage that does not have it yet."""
-        source = self._journal
-        if batch not in source.commits.batches():
-            source.rows.write(batch, rows.sortWithinPartitions(*source.key))
-            source.commits.write(batch, source.rows.read([batch]).select(*source.key).distinct())
-        for table, compute in self._stages:
-            if batch not in table.commits.batches():
-                touched = source.commits.read([batch]).select(*table.key)
-                if len(table.key) < len(source.key):
-                    touched = touched.distinct()
-                inputs = source.rows.read([batch]).drop(BATCH)
-                if source.commits.batches()[0] < batch:
-                    inputs = inputs.unionByName(source.lookup(touched, before=batch))
-                table.put(batch, compute(inputs), touched)
+        if not self._journal.has(batch):
+            self._journal.write(batch, rows.sortWithinPartitions(*self._key))
+        arrived = self._journal.read([batch]).drop(BATCH)
+        if not self._index.files.has(batch):
+            self._index.put(batch, arrived.select(*self._key).distinct())
+        touched, source = _Touched(self._index.written_in(batch).drop(REVISION)), None
+        for stage, table in self._stages:
+            if not table.files.has(batch):
+                inputs = source.written_in(batch) if source else arrived
+                if batch > 0 and source is None:
+                    inputs = inputs.unionByName(self._earlier_rows(touched, batch))
+                elif batch > 0 and stage.sums:
+                    inputs = _with_earlier_sums(inputs, source, table, stage.sums, touched, batch)
+                elif batch > 0:
+                    inputs = source.as_of(batch, touched.by(stage.key))
+                table.put(batch, stage.compute(inputs))
             source = table
 
-    def _table(
-        self, name: str, key: Sequence[str], schema: str, append_only: bool = False
-    ) -> KeyedTable:
-        spark, path, types = self._feed.sparkSession, f"{self._folder}/{name}", column_types(schema)
-        commits = BatchTable(spark, f"{path}/commits", ", ".join(f"{k} {types[k]}" for k in key))
-        return KeyedTable(BatchTable(spark, f"{path}/rows", schema), commits, key, append_only)
+    def _earlier_rows(self, touched: _Touched, batch: int) -> DataFrame:
+        """The touched groups' journal rows, from only the folders that the index names."""
+        narrow = touched.by(self._key)
+        entries = narrow(self._index.files.read(covering(batch - 1)))
+        holding = [revision for (revision,) in entries.select(REVISION).distinct().collect()]
+        return narrow(self._journal.read(holding).drop(BATCH))
+
+
+def _with_earlier_sums(
+    changed: DataFrame,
+    source: _Revisions,
+    table: _Revisions,
+    sums: Sequence[str],
+    touched: _Touched,
+    batch: int,
+) -> DataFrame:
+    """Add the table's totals so far, less the rows of `source` that `changed` replaces."""
+    replaced = source.as_of(batch - 1, touched.by(source.key))
+    withdrawn = replaced.withColumns({name: -F.col(name) for name in sums})
+    totals = table.as_of(batch - 1, touched.by(table.key))
+    return changed.unionByName(withdrawn).unionByName(totals, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import is_model_player
-from dyadlake.functions.measures import finite, share
+from dyadlake.functions.measures import finite, pooled, sums
 from dyadlake.functions.periods import MINUTE, period_start
 from dyadlake.operators.cleaning import player_views
 from dyadlake.operators.sequences import Scan, Sequences
@@ -12,6 +12,9 @@ from dyadlake.operators.skew import route_by_size
 from dyadlake.schemas import MATCH
 from dyadlake.settings import require_positive
 from dyadlake.streaming.live_table import LiveTable, Stage
+from dyadlake.streaming.moves import BLOCK, block_of_round
+
+BLOCK_CALLS = 100
 
 _MOVE = (*MATCH, "slot", "round")
 
@@ -27,21 +30,30 @@ def live_fallback_monitor(
     Windows are keyed by `window_key`, their start in microseconds since the epoch.
     """
     require_positive(window_minutes=window_minutes)
+    window = ("window_key", "model")
     feed = calls.select(
         period_start("called_at", window_minutes).alias("window_key"),
         "model",
+        F.expr(f"call_seq div {BLOCK_CALLS} AS block"),
         "call_seq",
         "fallback",
         finite("latency_ms").alias("latency_ms"),
     )
 
-    def windows(journal: DataFrame) -> DataFrame:
-        distinct = journal.distinct().groupBy("window_key", "model")
-        counted = distinct.agg(
+    def block_calls(journal: DataFrame) -> DataFrame:
+        blocks = journal.distinct().groupBy(*window, "block")
+        return blocks.agg(
             F.count("*").alias("n_calls"),
             F.count_if("fallback").alias("n_fallbacks"),
-            share(F.col("fallback")).alias("fallback_rate"),
-            F.avg("latency_ms").alias("avg_latency_ms"),
+            F.count("latency_ms").alias("n_timed"),
+            F.sum("latency_ms").alias("total_ms"),
+        )
+
+    def windows(blocks: DataFrame) -> DataFrame:
+        counted = blocks.groupBy(*window).agg(
+            *sums("n_calls", "n_fallbacks"),
+            pooled("n_fallbacks", "n_calls").alias("fallback_rate"),
+            pooled("total_ms", "n_timed").alias("avg_latency_ms"),
         )
         alert = F.expr(f"n_calls >= {min_calls:d} AND 2 * n_fallbacks > n_calls")
         start = F.timestamp_micros("window_key")
@@ -49,7 +61,14 @@ def live_fallback_monitor(
 
     schema = """window_key BIGINT, model STRING, window_start TIMESTAMP, n_calls BIGINT,
         n_fallbacks BIGINT, fallback_rate DOUBLE, avg_latency_ms DOUBLE, alert BOOLEAN"""
-    return LiveTable(feed, folder, Stage("windows", ["window_key", "model"], schema, windows))
+    per_block = """window_key BIGINT, model STRING, block BIGINT, n_calls BIGINT,
+        n_fallbacks BIGINT, n_timed BIGINT, total_ms DOUBLE"""
+    return LiveTable(
+        feed,
+        folder,
+        Stage("block_calls", (*window, "block"), per_block, block_calls),
+        Stage("windows", window, schema, windows),
+    )
 
 
 def live_reply_matching(
@@ -66,9 +85,9 @@ def live_reply_matching(
         *_MOVE, "reply_seq AS seq", "unix_micros(replied_at) AS at", f"{_REPLY} AS kind"
     )
     schema = """move_seq BIGINT, slot STRING, run_id STRING, match_id BIGINT, round INT,
-        n_replies BIGINT, first_reply_seq BIGINT, first_replied_at TIMESTAMP"""
-    stage = Stage("paired_moves", MATCH, schema, lambda events: _pair(events, wait_minutes))
-    return LiveTable(asked.unionByName(answered), folder, stage)
+        n_replies BIGINT, first_reply_seq BIGINT, first_replied_at TIMESTAMP, block BIGINT"""
+    stage = Stage("paired_moves", BLOCK, schema, lambda events: _pair(events, wait_minutes))
+    return LiveTable(asked.unionByName(answered).select("*", block_of_round()), folder, stage)
 
 
 def _pair(events: DataFrame, wait_minutes: int) -> DataFrame:
@@ -94,7 +113,7 @@ def _pair(events: DataFrame, wait_minutes: int) -> DataFrame:
         return timeline.scan(timeline.keep_first(part, "at"), passed)
 
     swept = route_by_size(marks, _MOVE, sweep).where(~is_reply)
-    paired = swept.groupBy(*_MOVE, "seq").agg(
+    paired = swept.groupBy(*_MOVE, "block", "seq").agg(
         F.expr("max(n_passed) - min(n_passed) AS n_replies"),
         F.max_by("last_passed.seq", "kind").alias("next_seq"),
         F.max_by("last_passed.at", "kind").alias("next_at"),
@@ -102,6 +121,7 @@ def _pair(events: DataFrame, wait_minutes: int) -> DataFrame:
     return paired.selectExpr(
         "seq AS move_seq",
         *_MOVE,
+        "block",
         "n_replies",
         "IF(n_replies > 0, next_seq, NULL) AS first_reply_seq",
         "IF(n_replies > 0, timestamp_micros(next_at), NULL) AS first_replied_at",

@@ -1,114 +1,148 @@
 """Live tables over the feed of unscored moves.
 
-Figures for a whole run are rolled up from stored per-match figures. A new move thus costs a pass
-over its own match, however large its run is.
+A match is summed up in blocks of rounds, and figures for matches and runs are rolled up from the
+stored summaries. A new move thus costs a pass over its own block, however long its match is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import is_played
-from dyadlake.functions.measures import pooled, rank_by, sums
+from dyadlake.functions.measures import rank_by, sums
 from dyadlake.functions.periods import MINUTE, period_start
-from dyadlake.operators import round_masks
-from dyadlake.operators.cleaning import clean_moves, map_matches, player_views
-from dyadlake.operators.schedule import pairings_of_started_runs
+from dyadlake.operators.cleaning import player_views
+from dyadlake.operators.schedule import with_planned_rounds
 from dyadlake.operators.scoring import with_payoffs, with_points
-from dyadlake.operators.sequences import Scan
-from dyadlake.schemas import MATCH, RUN
+from dyadlake.operators.sequences import Scan, Sequences
+from dyadlake.schemas import MATCH, RUN, SIDE
 from dyadlake.settings import require_positive
-from dyadlake.sources.scratch import materialize
 from dyadlake.streaming.live_table import LiveTable, Stage
 
-_MATCH_PLAYER = "run_id STRING, match_id BIGINT, player STRING"
+BLOCK_ROUNDS = 100
+BLOCK = (*MATCH, "block")
+
+_MATCH_SCHEMA = "run_id STRING, match_id BIGINT"
+_BLOCK_SCHEMA = f"{_MATCH_SCHEMA}, block BIGINT"
+
+
+def block_of_round() -> Column:
+    """Rounds 1 to 100 are `block` 0, and so on in both directions."""
+    return F.expr(f"floor((round - 1L) / {BLOCK_ROUNDS}) AS block")
 
 
 def _played(moves: DataFrame, *columns: str) -> DataFrame:
     """The valid moves, with what cleaning needs and `columns`. Only these go into a journal."""
-    valid = moves.where(is_played())
-    return valid.select("move_seq", *MATCH, "round", "action_a", "action_b", *columns)
+    names = ("move_seq", *MATCH, "round", "action_a", "action_b", *columns)
+    return moves.where(is_played()).select(*names, block_of_round())
+
+
+def _first_arrivals(journal: DataFrame) -> DataFrame:
+    """One row per round. Copies are dropped on the map side, so every block ends up small."""
+    return Sequences(BLOCK, ["round"], split=True).keep_first(journal, "move_seq")
 
 
 def live_leaderboard(moves: DataFrame, manifests: DataFrame, folder: str) -> LiveTable:
     """Each run's standings by plain points. Runs without a manifest are left out."""
+    counts = ("n_moves", "points", "n_cooperated")
 
-    def match_points(journal: DataFrame) -> DataFrame:
-        scored = with_points(with_payoffs(clean_moves(journal), manifests, log=journal))
+    def block_points(journal: DataFrame) -> DataFrame:
+        scored = with_points(with_payoffs(_first_arrivals(journal), manifests, log=journal))
         views = player_views(scored)
-        return views.groupBy(*MATCH, "player").agg(
+        return views.groupBy(*BLOCK, "player").agg(
             F.count("*").alias("n_moves"),
             F.sum("payoff").alias("points"),
             F.expr("count_if(action = 'C') AS n_cooperated"),
         )
 
-    def standings(matches: DataFrame) -> DataFrame:
-        players = matches.groupBy("run_id", "player").agg(
-            *sums("n_moves", "points"), pooled("n_cooperated", "n_moves").alias("coop_rate")
-        )
-        return players.withColumn("rank", rank_by("points", "run_id"))
+    def standings(blocks: DataFrame) -> DataFrame:
+        players = blocks.groupBy("run_id", "player").agg(*sums(*counts)).where("n_moves > 0")
+        rate = F.col("n_cooperated") / F.col("n_moves")
+        return players.withColumns({"coop_rate": rate, "rank": rank_by("points", "run_id")})
 
-    per_match = f"{_MATCH_PLAYER}, n_moves BIGINT, points BIGINT, n_cooperated BIGINT"
-    per_run = """run_id STRING, player STRING, n_moves BIGINT, points BIGINT, coop_rate DOUBLE,
-        rank BIGINT"""
+    totals = "player STRING, n_moves BIGINT, points BIGINT, n_cooperated BIGINT"
+    per_run = f"run_id STRING, {totals}, coop_rate DOUBLE, rank BIGINT"
     return LiveTable(
         _played(moves, "player_a", "player_b"),
         folder,
-        Stage("match_points", MATCH, per_match, match_points),
-        Stage("standings", RUN, per_run, standings),
+        Stage("block_points", BLOCK, f"{_BLOCK_SCHEMA}, {totals}", block_points),
+        Stage("standings", RUN, per_run, standings, sums=counts),
     )
 
 
 def live_forgiveness(moves: DataFrame, folder: str) -> LiveTable:
     """How each player of a run answers defections. A late round corrects the one after it."""
-    opponent_before = Scan(lags={"answered_a": ("action_b", 1), "answered_b": ("action_a", 1)})
-
-    def match_responses(journal: DataFrame) -> DataFrame:
-        rounds = map_matches(journal, lambda kept, matches: matches.scan(kept, opponent_before))
-        players = player_views(rounds).groupBy(*MATCH, "player")
-        return players.agg(
-            F.expr("count_if(answered = 'D' AND action = 'C') AS forgiveness_events"),
-            F.expr("count_if(answered = 'D' AND action = 'D') AS retaliation_events"),
+    neighbours = Scan(lags={"answered": ("opponent_action", 1), "next_round": ("round", -1)})
+    responses = {"forgiveness_events": "C", "retaliation_events": "D"}
+    counts = ("n_moves", *responses)
+
+    def block_responses(journal: DataFrame) -> DataFrame:
+        """Responses within a block, its `opening` move, and the opponent's `closing` one."""
+        sides = Sequences((*BLOCK, "player_slot"), ["round"])
+        views = sides.scan(player_views(_first_arrivals(journal)), neighbours)
+        response = F.when(F.col("answered") == "D", F.col("action"))
+        return views.groupBy(*sides.keys, "player").agg(
+            F.count("*").alias("n_moves"),
+            *(F.count_if(response == action).alias(name) for name, action in responses.items()),
+            F.expr("max(IF(answered IS NULL, action, NULL)) AS opening"),
+            F.expr("max(IF(next_round IS NULL, opponent_action, NULL)) AS closing"),
         )
 
+    def match_responses(blocks: DataFrame) -> DataFrame:
+        side = Window.partitionBy(*SIDE).orderBy("block")
+        earlier = side.rangeBetween(Window.unboundedPreceding, -1)
+        bridge = F.when(F.last("closing", ignorenulls=True).over(earlier) == "D", F.col("opening"))
+        bridged = {n: F.col(n) + bridge.eqNullSafe(a).cast("int") for n, a in responses.items()}
+        return blocks.withColumns(bridged).groupBy(*MATCH, "player").agg(*sums(*counts))
+
     def run_responses(matches: DataFrame) -> DataFrame:
         rate = F.expr("try_divide(forgiveness_events, forgiveness_events + retaliation_events)")
-        players = matches.groupBy("run_id", "player")
-        counts = players.agg(*sums("forgiveness_events", "retaliation_events"))
-        return counts.withColumn("forgiveness_rate", rate)
+        players = matches.groupBy("run_id", "player").agg(*sums(*counts)).where("n_moves > 0")
+        return players.withColumn("forgiveness_rate", rate)
 
-    events = "forgiveness_events BIGINT, retaliation_events BIGINT"
-    per_run = f"run_id STRING, player STRING, {events}, forgiveness_rate DOUBLE"
+    events = "player STRING, n_moves BIGINT, forgiveness_events BIGINT, retaliation_events BIGINT"
+    per_block = f"{_BLOCK_SCHEMA}, player_slot STRING, {events}, opening STRING, closing STRING"
+    per_run = f"run_id STRING, {events}, forgiveness_rate DOUBLE"
     return LiveTable(
         _played(moves, "player_a", "player_b"),
         folder,
-        Stage("match_responses", MATCH, f"{_MATCH_PLAYER}, {events}", match_responses),
-        Stage("forgiveness", RUN, per_run, run_responses),
+        Stage("block_responses", BLOCK, per_block, block_responses),
+        Stage("match_responses", MATCH, f"{_MATCH_SCHEMA}, {events}", match_responses),
+        Stage("forgiveness", RUN, per_run, run_responses, sums=counts),
     )
 
 
 def live_match_progress(moves: DataFrame, manifests: DataFrame, folder: str) -> LiveTable:
     """How far each match has got without a gap, and whether that covers its planned rounds."""
-
-    def progress(journal: DataFrame) -> DataFrame:
-        words = materialize(
-            round_masks.with_word(clean_moves(journal))
-            .groupBy(*MATCH, "word")
-            .agg(round_masks.mask_of().alias("mask"), F.max("played_at").alias("played_at"))
+    before_block = f"block * {BLOCK_ROUNDS}"
+
+    def block_progress(journal: DataFrame) -> DataFrame:
+        in_place = f"(number, index) -> number >= 1 AND number = {before_block} + index + 1"
+        blocks = _first_arrivals(journal).groupBy(*BLOCK)
+        return blocks.agg(
+            F.expr("count_if(round >= 1) AS n_received"),
+            F.expr(f"size(filter(sort_array(collect_list(round)), {in_place})) AS n_unbroken"),
+            F.max("played_at").alias("last_played_at"),
         )
-        matches = words.groupBy(*MATCH).agg(F.max("played_at").alias("last_played_at"))
-        plan = pairings_of_started_runs(manifests, words)
-        return (
-            matches.join(round_masks.first_gaps(words, MATCH), list(MATCH))
-            .join(plan, list(MATCH), "left")
-            .withColumnRenamed("n_present", "n_received")
-            .withColumn("unbroken_to", F.col("first_gap") - 1)
-            .withColumn("complete", F.expr("(unbroken_to >= planned_rounds) IS TRUE"))
+
+    def progress(blocks: DataFrame) -> DataFrame:
+        so_far = F.sum("n_received").over(Window.partitionBy(*MATCH).orderBy("block"))
+        no_gap_before = so_far - F.col("n_received") == F.expr(before_block)
+        reaching = blocks.withColumn("unbroken_to", F.when(no_gap_before, F.col("n_unbroken")))
+        matches = reaching.groupBy(*MATCH).agg(
+            *sums("n_received", "unbroken_to"), F.max("last_played_at").alias("last_played_at")
         )
+        complete = F.expr("(unbroken_to >= planned_rounds) IS TRUE")
+        return with_planned_rounds(matches, manifests).withColumn("complete", complete)
 
-    schema = """run_id STRING, match_id BIGINT, planned_rounds BIGINT, n_received BIGINT,
-        unbroken_to BIGINT, complete BOOLEAN, last_played_at TIMESTAMP"""
-    stage = Stage("progress", MATCH, schema, progress)
-    return LiveTable(_played(moves, "played_at"), folder, stage)
+    per_block = f"{_BLOCK_SCHEMA}, n_received BIGINT, n_unbroken BIGINT, last_played_at TIMESTAMP"
+    per_match = f"""{_MATCH_SCHEMA}, planned_rounds BIGINT, n_received BIGINT, unbroken_to BIGINT,
+        complete BOOLEAN, last_played_at TIMESTAMP"""
+    return LiveTable(
+        _played(moves, "played_at"),
+        folder,
+        Stage("block_progress", BLOCK, per_block, block_progress),
+        Stage("progress", MATCH, per_match, progress),
+    )
 
 
 def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> LiveTable:
@@ -120,8 +154,7 @@ def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> Li
     require_positive(gap_minutes=gap_minutes)
 
     def activity(journal: DataFrame) -> DataFrame:
-        time_slice = period_start("played_at", gap_minutes).alias("slice")
-        slices = journal.distinct().groupBy(*MATCH, time_slice)
+        slices = journal.distinct().groupBy(*MATCH, "slice")
         return slices.agg(
             F.min("played_at").alias("first_at"),
             F.max("played_at").alias("last_at"),
@@ -149,9 +182,10 @@ def live_run_sessions(moves: DataFrame, folder: str, gap_minutes: int = 5) -> Li
         last_at TIMESTAMP, n_rows BIGINT"""
     per_session = """run_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, n_rows BIGINT,
         n_matches BIGINT"""
+    time_slice = period_start("played_at", gap_minutes).alias("slice")
     return LiveTable(
-        moves.select("move_seq", *MATCH, "played_at"),
+        moves.select("move_seq", *MATCH, "played_at", time_slice),
         folder,
-        Stage("activity", MATCH, per_slice, activity),
+        Stage("activity", (*MATCH, "slice"), per_slice, activity),
         Stage("sessions", RUN, per_session, sessions),
     )

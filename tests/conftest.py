@@ -13,6 +13,12 @@ QUICK_START = (
     "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 )
 
+# The event log is kept for its task metrics; these events would fill it with query plans.
+BULKY_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +29,11 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -93,9 +93,35 @@ def odd_tables():
         "llm_decisions": _calls(chance, asked),
         "model_replies": _replies(chance, asked),
         "silver_attempts": _attempts(),
+        "archive_files": _archive(manifests, rounds),
     }
 
 
+def _archive(manifests, rounds):
+    """Each match over two files in no order, with calls, lost files and stray ones."""
+    good = json.dumps({"slot": "a", "round": 1, "action": "C"})
+    lines = [good, None, good, "", good[:-1], good.replace("1", '"1"'), good.replace("C", "c")]
+    files = [
+        {"path": f"bronze/manifests/run_id={run['run_id']}/manifest.parquet", "manifest": run}
+        for run in manifests
+    ]
+    for run_id, match_id in sorted({(row["run_id"], row["match_id"]) for row in rounds}):
+        own = [row for row in rounds if (row["run_id"], row["match_id"]) == (run_id, match_id)]
+        folder = f"bronze/rounds/run_id={run_id}/match_id={match_id}"
+        files += [
+            {"path": f"{folder}/part-9.parquet", "rounds": own[:20]},
+            {"path": f"{folder}/part-10.parquet", "rounds": [None, *own[10:]]},
+            {"path": f"{folder}.bak/rounds.parquet", "rounds": own[:1]},
+        ]
+    return files + [
+        {"path": "bronze/manifests/run_id=orphan/manifest.parquet"},
+        {"path": "bronze/rounds/run_id=001/match_id=50/rounds.parquet"},
+        {"path": "bronze/llm_raw/run_id=001/match_id=007/decisions.jsonl", "lines": lines},
+        {"path": "bronze/llm_raw/run_id=001/match_id=1/decisions.jsonl\n", "lines": lines},
+        {"path": "bronze/llm_raw/run_id=orphan/match_id=0/decisions.jsonl", "lines": lines},
+    ]
+
+
 def _actions(chance, length):
     """Both slots' actions, in stretches of peace, war, feud and noise."""
     stretches = [("C", "C"), ("C", "C"), ("D", "D"), ("CD", "DC"), ("D", "CCD"), ("CDD", "DCCDC")]

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -207,6 +208,23 @@ def stopped_before(table, action, *arguments):
         action(*arguments)
 
 
+@contextmanager
+def records_read(spark):
+    """Yields a function that says how many records all the block's tasks read from files."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def flushed_size():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return log.stat().st_size
+
+    start, counts = flushed_size(), []
+    yield lambda: sum(map(int, counts))
+    flushed_size()
+    with log.open("rb") as events:
+        events.seek(start)
+        counts += re.findall(rb'"Input Metrics":{[^}]*"Records Read":(\d+)', events.read())
+
+
 def spoil(paths):
     for path in paths:
         path.write_text("Deliberately corrupted, so that opening this file fails the test.")

@@ -3,12 +3,17 @@
 import json
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.lake import Lake
+from dyadlake.lake.gold import Leaderboards
 from dyadlake.operators import aggregates
 from dyadlake.operators.enrichment import Sizes, enrich_rounds
+from dyadlake.plans import audits, gold
+from dyadlake.schemas import GOLD
+from dyadlake.sources import folders
 from dyadlake.sources.inputs import read_tables
 from tests.support import (
     assert_same_rows,
@@ -19,6 +24,7 @@ from tests.support import (
     match,
     plan_of,
     records,
+    session_settings,
     spoil,
     stopped_before,
 )
@@ -82,6 +88,42 @@ def test_calls_are_json_lines_in_slot_and_round_order_with_explicit_nulls(spark,
     assert [line["reasoning"] for line in lines] == [None] * 3
 
 
+def test_a_long_log_keeps_that_order_from_file_to_file(spark, lake, tmp_path, tight_limits):
+    moves = [(slot, at) for at in range(1, 200_000, 5000) for slot in "ba"]
+    calls = [call(n, slot=slot, round=at) for n, (slot, at) in enumerate(moves)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        lake.bronze.ingest(calls=frame(spark, "llm_decisions", calls), require_manifest=False)
+    logs = sorted(files(tmp_path / "bronze/llm_raw"))
+    lines = [json.loads(line) for log in logs for line in log.read_text().splitlines()]
+    assert len(logs) > 1
+    assert [(line["slot"], line["round"]) for line in lines] == sorted(moves)
+
+
+def test_a_runs_calls_manifest_and_rounds_may_come_one_by_one(spark, lake):
+    manifests, rounds = runs(spark, "a")
+    calls = frame(spark, "llm_decisions", [call(1, run_id="a")])
+    assert lake.bronze.ingest(calls=calls, require_manifest=False) == (1, 1, 0)
+    assert lake.bronze.ingest(calls=calls) == (1, 0, 0)
+    assert lake.bronze.ingest(manifests) == (2, 1, 0)
+    assert lake.refresh(skip_gold=True).n_enriched_runs == 0
+    assert lake.bronze.ingest(rounds=rounds, calls=calls) == (3, 1, 0)
+    assert lake.refresh(skip_gold=True).n_enriched_runs == 1
+    (report,) = records(lake.load_report())
+    assert list(report.values()) == ["a", 3, 1, 2, 1, 4, False]
+
+
+def test_one_matchs_calls_are_read_without_parsing_the_others(spark, lake, tmp_path):
+    run_id = 'odd,"call_seq":'
+    calls = [call(n, run_id=run_id, match_id=n % 2, prompt=f"match {n % 2}") for n in range(4)]
+    lake.bronze.ingest(calls=frame(spark, "llm_decisions", calls), require_manifest=False)
+    asked = lake.bronze.read_matches("llm_raw", [run_id], [1])
+    assert_same_rows(records(asked), calls[1::2])
+    before_parsing = plan_of(asked).partition("Condition :")[2].partition("\n")[0]
+    assert "match_id" in before_parsing
+    assert "prompt" not in before_parsing
+    assert lake.bronze.read_matches("llm_raw", ["unknown"]).isEmpty()
+
+
 def test_unscorable_moves_are_quarantined_and_no_run_is_scored_twice(spark, lake):
     first, second = match("CD", "CC", run_id="a")
     (orphan,) = match("C", "C", run_id="b")
@@ -152,17 +194,44 @@ def test_an_unfinished_enrichment_stays_pending_and_is_replaced(spark, lake):
     assert_same_rows(records(lake.silver.read()), records(enrich_rounds(rounds)))
 
 
-def test_one_run_is_replaced_alone(spark, lake, tmp_path):
-    lake.silver.enrich_pending(runs(spark, "a", "b")[1])
-    before = files(tmp_path)
-    lake.silver.enrich(runs(spark, "a", "b", moves="D")[1], runs(spark, "a")[0])
-    assert files(tmp_path).items() > before.items()
-    assert column(lake.silver.read(), "run_id", "run_id") == ["a"] * 2 + ["b"] * 4
-    assert lake.expired_folders() == []
+def plain_rows(folder):
+    """What a tool finds that knows nothing but the files."""
+    pattern = f"{folder}/**/*.parquet"
+    with duckdb.connect() as database:
+        return database.read_parquet(pattern, hive_partitioning=False).to_arrow_table().to_pylist()
+
 
-    lake.silver.enrich(runs(spark, "b", moves="X")[1], runs(spark, "b")[0])
-    assert column(lake.silver.read(), "run_id") == ["a"] * 2
-    assert lake.expired_folders() == [f"{tmp_path}/silver/rounds/batch=1"]
+def test_replacing_a_run_rewrites_only_its_own_folder(spark, lake, tmp_path):
+    lake.silver.enrich_pending(runs(spark, *"abcdefghi")[1], Sizes(rolling_window=1))
+    others, before = records(lake.silver.read().where("run_id != 'e'")), files(tmp_path / "silver")
+    own = {path for path in files(lake.silver.location()) if "'e'" in str(rows_in(path))}
+    lake.silver.enrich(runs(spark, "a", "e", moves="D")[1], runs(spark, "e")[0])
+    assert before.keys() - files(tmp_path).keys() == own
+    assert len(lake.expired_folders()) == len(own) == 1
+    assert_same_rows(records(lake.silver.read().where("run_id != 'e'")), others)
+    assert column(lake.silver.read().where("run_id = 'e'"), "action") == ["D", "D"]
+    assert column(lake.silver.runs(), "rolling_window", "run_id") == [1] * 4 + [50] + [1] * 4
+
+    lake.silver.enrich(runs(spark, "e", moves="X")[1], runs(spark, "e")[0])
+    assert_same_rows(records(Lake(spark, str(tmp_path)).silver.read()), others)
+    assert_same_rows(plain_rows(lake.silver.location()), others)
+
+
+def test_a_restart_retires_what_a_stopped_rebuild_left(spark, lake, tmp_path, monkeypatch):
+    manifests, rounds = runs(spark, "a")
+    lake.bronze.ingest(manifests, rounds)
+    lake.refresh(skip_gold=True)
+    stopped_before("commits", lake.rebuild, manifests, Sizes(bucket_size=1))
+    lake.refresh(skip_gold=True)
+    assert [row["round_bucket"] for row in plain_rows(lake.silver.location())] == [1] * 4
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "move", lambda *_: 1 / 0)
+        lake.rebuild(manifests, Sizes(bucket_size=1))
+    restarted = Lake(spark, str(tmp_path))
+    assert column(restarted.silver.read(), "round_bucket", "round") == [1, 1, 2, 2]
+    restarted.refresh(skip_gold=True)
+    assert [row["round_bucket"] for row in plain_rows(lake.silver.location())] == [1, 2, 1, 2]
 
 
 def test_one_run_is_read_from_its_own_folder_in_stored_order(spark, lake, tmp_path):
@@ -187,7 +256,7 @@ def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):
     question = "SELECT DISTINCT run_id FROM cross_run_summary JOIN silver_rounds USING (run_id)"
     lake.bronze.ingest(*runs(spark, "a"))
     stopped_before("cross_run_summary", lake.refresh)
-    with pytest.raises(LookupError, match="Gold is missing cross_run_summary;"):
+    with pytest.raises(LookupError, match="Gold is missing tournament_summary, .*run_summary;"):
         lake.sql(question)
 
     refresh = lake.refresh()
@@ -204,40 +273,65 @@ def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):
     assert pq.read_table(lake.gold.location("run_catalog")).num_rows == 2
 
 
-def test_gold_follows_rebuilt_runs_without_reading_older_rounds_again(spark, lake, tmp_path):
-    lake.silver.enrich_pending(runs(spark, "a", "b")[1])
-    lake.silver.sum_up()
-    spoil(files(tmp_path / "silver/rounds"))
-    lake.silver.enrich(runs(spark, "b", moves="CCC")[1], runs(spark, "b")[0])
+def test_gold_changes_as_one_and_never_reads_older_rounds_again(spark, lake, tmp_path, caplog):
+    lake.bronze.ingest(*runs(spark, "a"))
+    lake.refresh()
+    spoil(files(tmp_path / "silver/rounds") | files(tmp_path / "bronze/rounds"))
+    first_edition = files(tmp_path / "gold")
+
+    lake.bronze.ingest(*runs(spark, "b", moves="CCC"))
+    stopped_before("run_catalog", lake.refresh)
+    assert {run for name in GOLD for run in column(lake.table(name), "run_id")} == {"a"}
+    gold.tournament_summary(spark, str(tmp_path))
+    assert "is behind" in caplog.text
+
+    assert lake.refresh().n_published_runs == 1
+    assert lake.is_current()
+    assert files(tmp_path / "gold").items() > first_edition.items()
     assert column(lake.table("match_results"), "final_score", "run_id") == [5, 5, 9, 9]
-    lake.publish_gold()
     assert column(lake.table("tournament_summary"), "total_score", "run_id") == [5, 5, 9, 9]
 
+    lake.rebuild(runs(spark, "b")[0], Sizes(bucket_size=1))
+    lake.publish_gold()
+    assert lake.table("behavioral_drift").count() == 2 + 6
+    for name in GOLD:
+        assert_same_rows(plain_rows(tmp_path / "gold" / name), records(lake.table(name)))
+
+    everything = files(tmp_path)
+    assert lake.refresh()[:2] == (0, 0)
+    assert files(tmp_path) == everything
+
+
+def test_a_lake_accounts_for_its_own_backlog(spark, lake, tmp_path):
+    lake.bronze.ingest(*runs(spark, "a"))
+    lake.refresh(skip_gold=True)
+    lake.bronze.ingest(*runs(spark, "b"))
+    assert column(audits.load_summary(spark, str(tmp_path)), "pending", "run_id") == [False, True]
+
 
 def test_an_unknown_table_is_refused_with_the_valid_names(lake):
     with pytest.raises(LookupError, match="silver_rounds, tournament_summary"):
         lake.table("rounds")
 
 
-def test_an_upsert_changes_only_its_runs_and_survives_a_stop(spark, lake):
-    name, redone = "tournament_summary", runs(spark, "b")[0]
+def test_an_upsert_changes_only_its_runs_and_survives_a_stop(spark, tmp_path):
+    stored, redone = Leaderboards(spark, str(tmp_path)), runs(spark, "b")[0]
 
     def leaderboard(*rows):
         return aggregates.leaderboard(frame(spark, "match_rounds", list(rows)))
 
     earlier = leaderboard(*match("C", "C", run_id="a"), *match("C", "C", "x", "gone", run_id="b"))
-    lake.gold.publish({name: earlier})
+    stored.upsert(earlier, runs(spark, "a", "b")[0])
     fresh = leaderboard(*match("D", "C", "x", "new", run_id="b"))
-    stopped_before(name, lake.gold.upsert_runs, name, fresh, redone)
-    assert_same_rows(records(lake.table(name)), records(earlier))
+    stopped_before("commits", stored.upsert, fresh, redone)
+    assert_same_rows(records(stored.read()), records(earlier))
 
-    merged = lake.gold.upsert_runs(name, fresh, redone)
-    rows = records(merged, "run_id", "player")
-    assert [(row["player"], row["total_score"], row["change"]) for row in rows] == [
+    rows = records(stored.upsert(fresh, redone), "run_id", "player")
+    assert [(row["player"], row["total_score"], row.pop("change")) for row in rows] == [
         ("x", 3, "kept"),
         ("y", 3, "kept"),
         ("new", 0, "inserted"),
         ("x", 5, "updated"),
     ]
-    lake.gold.upsert_runs(name, fresh, redone)
-    assert_same_rows(records(lake.table(name)), records(merged.drop("change")))
+    stored.upsert(fresh, redone)
+    assert_same_rows(records(stored.read()), rows)

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from dyadlake.lake import Lake
 from dyadlake.operators.enrichment import enrich_rounds
 from dyadlake.operators.scoring import score_audit, score_moves
 from dyadlake.operators.skew import of_runs
 from dyadlake.plans.catalog import JOBS
 from dyadlake.settings import MAX_BROADCAST_ROWS
 from dyadlake.sources.inputs import read_table, read_tables
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, records, records_read, session_settings
 
 # One shuffle merges the stretches of the map side, and one brings each match's together.
 SPAN_SHUFFLES = 2
@@ -91,3 +92,26 @@ def test_each_reply_is_parsed_once_and_in_the_jvm(spark, small_dir, name):
 def test_grids_and_series_use_no_product_and_no_single_task(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+def test_silver_reads_the_raw_rounds_twice_and_from_bronze_once(spark, medium_dir, tmp_path):
+    rounds = read_table(spark, medium_dir, "match_rounds")
+    n_rows, lake = rounds.count(), Lake(spark, str(tmp_path))
+    with records_read(spark) as from_raw:
+        JOBS["silver_rounds"](spark, medium_dir)
+    lake.bronze.ingest(rounds=rounds, require_manifest=False)
+    with records_read(spark) as from_bronze:
+        lake.refresh(skip_gold=True)
+    assert from_raw() == pytest.approx(2 * n_rows, rel=0.01)
+    assert from_bronze() == pytest.approx(n_rows, rel=0.01)
+
+
+@pytest.mark.parametrize("name", ["compare_runs", "rank_pivot"])
+def test_a_list_of_runs_applies_before_any_pass_over_the_rounds(spark, medium_dir, name):
+    with records_read(spark) as count:
+        assert records(JOBS[name](spark, medium_dir, run_ids=["unknown"])) == []
+    assert count() < 1000
+
+
+def test_prompts_shuffle_the_moves_once(spark, small_dir):
+    assert operators(plan_of(JOBS["render_prompts"](spark, small_dir)), "Exchange") == 1

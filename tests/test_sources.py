@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.cli import main
+from dyadlake.lake import Lake
+from dyadlake.plans.storage import import_run_folders
+from dyadlake.schemas import MATCH
 from dyadlake.sources.run_folders import read_run_folders
 from dyadlake.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
-from tests.support import arrow_table, column, manifest, match, records
+from tests.support import arrow_table, column, manifest, match, records, spoil, stopped_before
 
 
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
@@ -25,31 +28,54 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def file_in(folder, name):
-    folder.mkdir(parents=True)
+    folder.mkdir(parents=True, exist_ok=True)
     return folder / name
 
 
+def write_rounds(rows, path):
+    pq.write_table(arrow_table("match_rounds", rows).drop_columns(["row_seq", *MATCH]), path)
+
+
 @pytest.fixture
 def archive(spark, tmp_path):
-    """One old run whose only match has its first round written twice."""
-    root = tmp_path / "archive"
+    """One old run whose only match has its first round written three times, in two files."""
+    root = tmp_path / "old archive+%" / "bronze"
     settings = arrow_table("run_manifests", [manifest(engine_version=1, seed=None)])
     settings = settings.drop_columns(["run_id", "llm_n_rounds", "ollama_model"])
     pq.write_table(settings, file_in(root / "manifests/run_id=001", "manifest.parquet"))
-    rounds = arrow_table("match_rounds", match("DD", "CC") + match("C", "C"))
-    rounds = rounds.drop_columns(["row_seq", "run_id", "match_id"])
-    pq.write_table(rounds, file_in(root / "rounds/run_id=001/match_id=7", "rounds.parquet"))
-    return root
-
-
-def test_an_archive_gets_its_ids_from_folder_names(spark, archive):
-    lines = [json.dumps({"slot": slot, "round": at}) for slot, at in [("a", 1), ("a", 2), ("b", 1)]]
-    file_in(archive / "llm_raw/run_id=001/match_id=7", "calls.jsonl").write_text("\n".join(lines))
-    manifests, rounds, calls = read_run_folders(spark, str(archive))
+    folder = root / "rounds/run_id=001/match_id=7"
+    write_rounds(match("DD", "CC") + match("C", "C"), file_in(folder, "part-10.parquet"))
+    write_rounds(match("C", "C"), file_in(folder, "part-9.parquet"))
+    return root.parent
+
+
+def test_an_archive_gets_its_ids_from_folder_names_and_its_order_from_files(spark, archive):
+    moves = [("b", 2**30), ("a", 1), ("a", 1)]
+    lines = [json.dumps({"slot": slot, "round": at, "action": "C"}) for slot, at in moves]
+    log = file_in(archive / "bronze/llm_raw/run_id=001/match_id=7", "decisions.jsonl")
+    log.write_text("\r\n".join([*lines, "", "{cut"]) + "\n")
+    manifests, rounds, calls, bad_lines, _ = read_run_folders(spark, str(archive))
     assert [(row["run_id"], row["ollama_model"]) for row in records(manifests)] == [("001", None)]
     assert {(row["run_id"], row["match_id"]) for row in records(rounds)} == {("001", 7)}
-    assert column(rounds, "action_a", "row_seq") == ["D", "D", "C"]
-    assert column(calls, "slot", "call_seq") == ["a", "b", "a"]
+    assert column(rounds, "action_a", "row_seq") == ["D", "D", "C", "C"]
+    assert column(calls.dropDuplicates(["call_seq"]), "slot", "call_seq") == ["b", "a", "a"]
+    assert column(bad_lines, "status", "line_seq") == ["blank", "bad_json"]
+
+
+def test_importing_twice_stores_each_row_and_each_stray_file_once(spark, archive, tmp_path):
+    rounds = archive / "bronze/rounds"
+    write_rounds(match("D", "D"), file_in(rounds / "run_id=001/match_id=7.bak", "rounds.parquet"))
+    write_rounds(match("D", "D"), file_in(rounds / "run_id=lost/match_id=0", "rounds.parquet"))
+    spoil([file_in(rounds / "run_id=001/match_id=8", "rounds.parquet")])
+    before, root = sorted(archive.rglob("*")), str(tmp_path / "lake")
+    stopped_before("quarantine/files", import_run_folders, spark, str(archive), root)
+    for _ in range(2):
+        report = import_run_folders(spark, str(archive), root)
+    (row,) = records(report.select("match_id", "n_rows", "n_clean", "points_a", "points_b"))
+    assert list(row.values()) == [7, 4, 4, 10, 0]
+    stray = Lake(spark, root).bronze.read("quarantine/files")
+    assert column(stray, "reason", "path") == ["unrecognised", "no_manifest"]
+    assert sorted(archive.rglob("*")) == before
 
 
 def test_the_command_line_takes_an_archive_to_an_answer(spark, archive, tmp_path, capsys):

@@ -14,6 +14,7 @@ from tests.support import (
     manifest,
     match,
     records,
+    records_read,
     session_settings,
     side_by_side,
     stopped_before,
@@ -58,7 +59,7 @@ def test_restarts_over_shuffled_deliveries_end_up_exact(after_three_deliveries,
     assert_same_rows(after_three_deliveries[name].result(), duckdb_rows(odd_dir, definition(name)))
 
 
-@pytest.mark.parametrize("table", ["journal/commits", "match_points/commits", "standings/commits"])
+@pytest.mark.parametrize("table", ["index", "block_points", "standings"])
 def test_a_stop_within_a_micro_batch_loses_and_repeats_nothing(spark, tmp_path, table):
     def standings():
         stored = JOBS["stream_live_leaderboard"](spark, str(tmp_path), str(tmp_path / "lake"))
@@ -96,4 +97,19 @@ def test_a_backlog_comes_in_bounded_batches_however_old_its_files_are(spark, tmp
         os.utime(tmp_path / f"move_log.parquet/part-{part}.parquet", (part, part))
     with session_settings(spark, {MAX_BATCH_BYTES: 1000}):
         assert column(sessions(), "n_rows") == [3]
-    assert len(list(tmp_path.glob("lake/live/sessions/journal/rows/batch=*"))) == 3
+    assert len(list(tmp_path.glob("lake/live/sessions/journal/batch=*"))) == 3
+
+
+def test_a_micro_batch_costs_the_same_however_many_came_before(spark, tmp_path):
+    moves, costs = match("CD" * 450, "DCC" * 300), []
+    write_tables(tmp_path, {"run_manifests": [manifest()]})
+    for part in range(9):
+        data_dir = write_tables(tmp_path, {"move_log": moves[100 * part :][:100]}, part)
+        with records_read(spark) as count:
+            table = JOBS["stream_live_leaderboard"](spark, data_dir, str(tmp_path / "lake"))
+        costs.append(count())
+    assert column(table, "n_moves") == [900, 900]
+    # Every other micro-batch also merges summaries, which are a hundredth of the rounds.
+    assert costs[8] <= costs[2] + 2
+    assert max(costs) < costs[2] + 100
+    assert len(list(tmp_path.glob("lake/live/leaderboard/standings/batch=*"))) == 2
