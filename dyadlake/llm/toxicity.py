@@ -5,7 +5,8 @@ tell the two apart become features worth their log-count ratio when present, and
 regression weighs them. The method follows Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ BUCKET_BITS = 22
 SMOOTHING = 1.0
 RIDGE = 1.0
 BLOCK_ROWS = 2048
+MAX_ITERATIONS = 300
+TOLERANCE = 1e-7
 
 
 def _buckets(data: bytes) -> Iterator[np.ndarray]:
@@ -102,38 +105,54 @@ def _evidence(n_clean: int, n_toxic: int) -> Column:
     return 2 * (apart - likelihood(clean + toxic, n_clean + n_toxic))
 
 
+def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
+    """Limited-memory BFGS from zero, for a convex `objective` that returns value and gradient."""
+    point, memory = np.zeros(size), deque(maxlen=20)
+    value, gradient = objective(point)
+    scale = 1 / (1 + np.linalg.norm(gradient))
+    for _ in range(MAX_ITERATIONS):
+        step, shares = gradient.copy(), []
+        for moved, turned in reversed(memory):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned
+        step *= scale
+        for moved, turned in memory:
+            step += moved * (shares.pop() - turned @ step / (moved @ turned))
+        if gradient @ step < TOLERANCE * value:
+            break
+        while (reached := objective(point - step))[0] > value - 1e-4 * (gradient @ step):
+            step /= 2
+        moved, turned = -step, reached[1] - gradient
+        memory.append((moved, turned))
+        scale = moved @ turned / (turned @ turned)
+        point, (value, gradient) = point - step, reached
+    return point
+
+
 def _fit_logistic(
     patterns: np.ndarray, ratios: np.ndarray, n_texts: np.ndarray, n_toxic: np.ndarray
 ) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps: the weights, then the bias.
+    """Ridge logistic regression: the weights, then the bias.
 
     Each row of `patterns` holds, as packed bits, the features that `n_texts` texts have in common.
     """
-
-    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
-        for start in range(0, len(patterns), BLOCK_ROWS):
-            rows = slice(start, start + BLOCK_ROWS)
-            scaled = np.unpackbits(patterns[rows], axis=1, count=len(ratios)) * ratios
-            yield rows, np.column_stack([scaled, np.ones(len(scaled))])
-
-    def loss(weights: np.ndarray) -> float:
-        logits = np.concatenate([inputs @ weights for _, inputs in blocks()])
-        return n_texts @ np.logaddexp(0, logits) - n_toxic @ logits + RIDGE * weights @ weights / 2
-
-    weights = np.zeros(len(ratios) + 1)
-    current = loss(weights)
-    while True:
-        gradient, curvature = RIDGE * weights, RIDGE * np.eye(len(weights))
-        for rows, inputs in blocks():
-            chance = _sigmoid(inputs @ weights)
-            gradient += inputs.T @ (n_texts[rows] * chance - n_toxic[rows])
-            curvature += (inputs.T * (n_texts[rows] * chance * (1 - chance))) @ inputs
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-6:
-            return weights
-        while (after := loss(weights - step)) > current:
-            step /= 2
-        weights, current = weights - step, after
+    scales, blocks = np.append(ratios, 1), []
+    for start in range(0, len(patterns), BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        present = np.unpackbits(patterns[rows], axis=1, count=len(scales))
+        present[:, -1] = 1
+        blocks.append((rows, present.sum(axis=1, dtype=int), present.nonzero()[1].astype(np.int32)))
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = RIDGE * weights @ weights / 2, RIDGE * weights
+        for rows, sizes, features in blocks:
+            logits = np.add.reduceat((scales * weights).take(features), np.cumsum(sizes) - sizes)
+            value += n_texts[rows] @ np.logaddexp(0, logits) - n_toxic[rows] @ logits
+            errors = n_texts[rows] * _sigmoid(logits) - n_toxic[rows]
+            gradient += scales * np.bincount(features, errors.repeat(sizes), len(scales))
+        return value, gradient
+
+    return _minimise(loss, len(scales))
 
 
 def train_toxicity_model(
