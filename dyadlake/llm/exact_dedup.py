@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadlake.llm.bit_filter import may_match, without
 from dyadlake.llm.rows import pack, sortable_id, unpack
 from dyadlake.llm.steps import session_settings, store
 from dyadlake.settings import max_batch_bytes
@@ -93,8 +94,9 @@ class ExactDeduplicator:
 
     def _verified_hits(self, content: DataFrame) -> DataFrame:
         """`locator`, `keeper` and `group_size` of the rows whose digest is not theirs alone."""
+        repeated = store(self._repeated_digests())
         hits = content.select("digest", "locator", "claim", "row.text")
-        hits = hits.join(store(self._repeated_digests()), "digest")
+        hits = hits.where(may_match(repeated, ["digest"])).join(repeated, "digest")
         hits = store(hits.withColumn("text", normalise(F.col("text"))))
         originals = hits.where("locator = keeper.locator").selectExpr("digest", "text AS original")
         # A text that merely collides with the original is kept, to be grouped by its own bytes.
@@ -107,25 +109,23 @@ class ExactDeduplicator:
             checked = store(members.join(store(_groups(checked, *keys)), keys))
         return checked.select("locator", "keeper", "group_size")
 
-    def _judged(self) -> DataFrame:
-        content = _located(self.spark.read.parquet(self.content))
-        judged = content.join(self._verified_hits(content), "locator", "left")
-        keeper = F.coalesce("keeper", "claim")
-        return judged.withColumns({"keeper": keeper, "kept": keeper["locator"] == F.col("locator")})
-
     def decisions(self) -> DataFrame:
         """Every row added so far, with the columns that `find_exact_duplicates` describes."""
+        content = _located(self.spark.read.parquet(self.content))
+        keeper = F.coalesce("keeper", "claim")
         added = {
-            "keep_id": F.col("keeper.doc_id"),
+            "keep_id": keeper["doc_id"],
             "group_size": F.coalesce("group_size", F.lit(1)),
-            "kept": F.col("kept"),
+            "kept": keeper["locator"] == F.col("locator"),
             "digest": F.col("digest"),
         }
-        return unpack(self._judged(), added)
+        return unpack(content.join(self._verified_hits(content), "locator", "left"), added)
 
     def kept(self) -> DataFrame:
         """The rows that stay, unchanged. A late row with a smaller id displaces an earlier one."""
-        return unpack(self._judged().where("kept"))
+        content = _located(self.spark.read.parquet(self.content))
+        copies = self._verified_hits(content).where("locator != keeper.locator").select("locator")
+        return unpack(without(content.select("locator", "row"), copies, ["locator"]))
 
 
 def _one_delivery(docs: DataFrame) -> ExactDeduplicator:
