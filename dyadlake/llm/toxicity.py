@@ -72,8 +72,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     """The distinct `data` and `toxic` of at most `max_rows` labelled documents."""
     verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    known = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    known = store(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Thinning first leaves the limit about twice its number of rows, however many are labelled.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", text_bytes().alias("data")).join(F.broadcast(chosen), "doc_id")
     # Copies vote on one label. Counted singly, they would make their every n-gram look telling.
     return texts.groupBy("data").agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("toxic"))

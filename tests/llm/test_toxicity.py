@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from dyadlake.llm import queries
+from dyadlake.llm import queries, toxicity
 from dyadlake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import (
     assert_passed_through,
@@ -64,6 +64,12 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert column(drop_toxic(mixed, model), "text", "doc_id") == ["you", None]
 
 
+def test_training_sees_no_more_rows_than_its_bound(spark):
+    docs = documents(spark, [(n, str(n)) for n in range(500)])
+    labels = spark.createDataFrame([(n, 0) for n in range(5000)], LABELS)
+    assert toxicity._labelled_sample(docs, labels, max_rows=40).count() == 40
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no_labels", "only_clean"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "zork")])
