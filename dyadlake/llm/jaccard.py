@@ -28,6 +28,9 @@ from dyadlake.settings import require_positive
 
 # The screening prefix is longer than it must be by one shingle in this many.
 SPARE_EVERY = 25
+# The most postings of one token that an outsider is compared with in one task.
+BLOCK_POSTINGS = 1000
+PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -105,15 +108,22 @@ def _screen(sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _full_sets(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per screened `node`: all its `shingles`, and its `prefixes` under the two hash orders."""
+    """Per screened `node`: its `shingles`, its `prefixes` under the two hash orders, and `parity`.
+
+    Each shingle flips one bit of the parity, so two sets differ in at least as many shingles as
+    their parities do in bits.
+    """
 
     def of_text(data: bytes) -> tuple:
         shingles = similarity.shingles(data)
         reordered = np.sort(mix(shingles.view(np.uint64))).view(np.int64)
         length = similarity.prefix_length(len(shingles))
-        return shingles, [shingles[:length], reordered[:length].copy()]
+        flips = np.bincount(shingles % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+        parity = np.packbits(flips % 2).view(np.int64)
+        return shingles, [shingles[:length], reordered[:length].copy()], parity
 
-    full = per_text(of_text, "shingles array<long>, prefixes array<array<long>>")(F.col("text"))
+    fields = "shingles array<long>, prefixes array<array<long>>, parity array<long>"
+    full = per_text(of_text, fields)(F.col("text"))
     texts = docs.select(*row_key(), "text").where(may_match(screened, KEY))
     texts = texts.join(screened, KEY).dropDuplicates(KEY)
     return texts.select("node", full.alias("full")).select("node", "full.*")
@@ -122,37 +132,72 @@ def _full_sets(docs: DataFrame, screened: DataFrame, similarity: Similarity) ->
 def _postings(full: DataFrame, similarity: Similarity) -> DataFrame:
     """The rarest-first prefixes: `token`, `node`, `size` and the `rest` of the set from there on.
 
-    Shingles of a single set would come first and match nothing, so they are left out.
+    Shingles of a single set would come first and match nothing, so they are left out. One more
+    posting stands for all the others together, to bring together the fillings of one template.
     """
     size = F.size("shingles").cast("long").alias("size")
     tokens = full.select("node", size, "shingles")
     tokens = tokens.select("node", "size", F.explode("shingles").alias("token"))
     shared = store(tokens.groupBy("token").count().where("count > 1"))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("token"))
-    ranked = tokens.join(shared, "token").withColumn("rest", F.row_number().over(from_the_end))
-    return ranked.where(F.col("rest") >= similarity.least_overlap("size")).drop("count")
+    onwards = from_the_end.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = tokens.join(shared, "token").withColumns(
+        {
+            "rest": F.row_number().over(from_the_end),
+            "is_first": F.lead("token").over(from_the_end).isNull(),
+            "all_shared": F.bit_xor("token").over(onwards),
+        }
+    )
+    posted = "explode(IF(is_first, array(token, ~all_shared), array(token))) AS token"
+    prefixes = ranked.where(F.col("rest") >= similarity.least_overlap("size"))
+    return prefixes.selectExpr(posted, "node", "size", "rest")
 
 
 def _hubs(postings: DataFrame) -> DataFrame:
-    """For each token with several postings, the one whose set has most to share."""
+    """For each token with several postings, the one whose set has most to share.
+
+    Beside it stand the `least_size` of any of them, and how many blocks they fill.
+    """
     merit = (F.col("rest") / F.col("size")).alias("merit")
     best = F.max(F.struct(merit, (-F.col("node")).alias("age"), "node", "size", "rest"))
-    hubs = postings.groupBy("token").agg(best.alias("hub"), F.count("*").alias("n"))
-    return hubs.where("n > 1").select("token", "hub.node", "hub.size", "hub.rest")
+    hubs = postings.groupBy("token").agg(
+        best.alias("hub"), F.count("*").alias("n"), F.min("size").alias("least_size")
+    )
+    n_blocks = F.ceil(F.col("n") / BLOCK_POSTINGS).alias("n_blocks")
+    return hubs.where("n > 1").select("token", "hub.*", "least_size", n_blocks).drop("merit", "age")
 
 
-def _candidates(
-    ours: DataFrame, theirs: DataFrame, apart: str, similarity: Similarity
-) -> DataFrame:
-    """Distinct pairs `a` < `b` of nodes that share a prefix token, where they are `apart`.
+def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs of nodes `a` < `b` among joined postings `a` and `b` that could link.
 
     From their first common token on, two sets can share no more than the shorter rest.
     """
     room = similarity.reached(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
-    pairs = ours.alias("a").join(theirs.alias("b"), "token").where(F.expr(apart) & room)
+    pairs = met.where(F.expr("a.node != b.node") & room)
     return pairs.selectExpr("least(a.node, b.node) a", "greatest(a.node, b.node) b").distinct()
 
 
+def _meet_outsiders(
+    postings: DataFrame, hubs: DataFrame, roots: DataFrame, full: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Join each posting outside its hub's component with those of other components than its own.
+
+    A crowded token is cut into blocks. Parities rule out most pairs that just miss the threshold.
+    """
+    tokens = _with_roots(hubs, roots).selectExpr("token", "root hub_root", "least_size", "n_blocks")
+    has_room = similarity.reached(F.col("rest"), F.col("size") + F.col("least_size"))
+    placed = _with_roots(postings.join(tokens, "token").where(has_room), roots)
+    placed = store(placed.join(full.select("node", "parity"), "node"))
+    outsiders = placed.where("root != hub_root")
+    everyone = placed.where(may_match(outsiders, ["token"]))
+    ours = outsiders.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    theirs = everyone.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
+    differ = sum(F.expr(f"bit_count(a.parity[{i}] ^ b.parity[{i}])") for i in range(PARITY_WORDS))
+    sizes = F.col("a.size") + F.col("b.size")
+    met = ours.alias("a").join(theirs.alias("b"), ["token", "block"]).where("a.root != b.root")
+    return met.where(similarity.reached((sizes - differ) / 2, sizes))
+
+
 def _verify(pairs: DataFrame, full: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link. Whole sets are fetched only if the prefixes meet under every order."""
 
@@ -182,12 +227,10 @@ def _link(full: DataFrame, similarity: Similarity) -> DataFrame:
     """
     postings = store(_postings(full, similarity))
     hubs = store(_hubs(postings))
-    spokes = store(_candidates(postings, hubs, "a.node != b.node", similarity))
+    spokes = store(_candidates(postings.alias("a").join(hubs.alias("b"), "token"), similarity))
     roots = connected_components(_verify(spokes, full, similarity))
 
-    hub_roots = _with_roots(hubs, roots).selectExpr("token", "root AS hub_root")
-    placed = store(_with_roots(postings, roots).join(hub_roots, "token"))
-    others = _candidates(placed.where("root != hub_root"), placed, "a.root != b.root", similarity)
+    others = _candidates(_meet_outsiders(postings, hubs, roots, full, similarity), similarity)
     unchecked = store(others.join(spokes, ["a", "b"], "left_anti"))
     if unchecked.isEmpty():
         return roots

@@ -57,16 +57,20 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert column(found, "component_id", "doc_id") == [0, 0, 2, 3]
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    base, checked, verify = words(300, "base"), [], jaccard._verify
+@pytest.mark.parametrize("length", [300, 50], ids=["all_linked", "just_not_linked"])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, length):
+    base, checked, verify = words(length, "base"), [], jaccard._verify
 
     def counting(pairs, *arguments):
         checked.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
-    rows = [(n, " ".join([*base[: n % 300], f"own{n}", *base[n % 300 :]])) for n in range(600)]
-    assert set(column(find_near_duplicates(documents(spark, rows)), "component_id")) == {0}
+    monkeypatch.setattr(jaccard, "BLOCK_POSTINGS", 50)
+    places = [5 + n % (length - 10) for n in range(400)]
+    rows = [(n, " ".join([*base[:at], f"own{n}", *base[at + 1 :]])) for n, at in enumerate(places)]
+    found = find_near_duplicates(documents(spark, rows)).select(RESULT)
+    assert_same_rows(records(found), jaccard_components(rows, 5, 80))
     assert sum(checked) < 10 * len(rows)
 
 
