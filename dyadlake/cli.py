@@ -13,6 +13,7 @@ from dyadlake.plans.catalog import JOBS
 from dyadlake.session import get_session
 from dyadlake.sources.inputs import read_tables
 from dyadlake.sources.run_folders import read_run_folders
+from dyadlake.sources.scratch import releasing_tables
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -22,7 +23,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return args.command(get_session(args.master), args) or 0
+    spark = get_session(args.master)
+    with releasing_tables(spark):
+        return args.command(spark, args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:

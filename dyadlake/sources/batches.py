@@ -2,8 +2,8 @@
 
 A batch is one ordinary Spark write, and counts only once Spark has marked it as successful. So a
 reader never sees half a batch, and a restart simply writes the same number again. Files are never
-changed or removed: a folder that no longer counts moves to `retired/` beside its table. Each table
-expects one writer at a time.
+changed or removed: a folder that no longer counts moves to `retired/` beside its table, where it
+can still be inspected. Each table expects one writer at a time.
 """
 
 import uuid

@@ -1,34 +1,36 @@
 """Looking at and renaming folders on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, sorted."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of the file system to `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).depth()
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a folder within its file system."""
-    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    (file_system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
     file_system.mkdirs(target.getParent())
     if not file_system.rename(source, target):
         raise OSError(f"Could not move {path} to {new_path}")

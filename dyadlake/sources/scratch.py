@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dyadlake.sources import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# For each open `releasing_tables` block: its session, and the tables written for that since.
+_ledgers: list[tuple[SparkSession, list[str]]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -37,4 +44,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    for session, written in _ledgers:
+        if session is spark:
+            written.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the tables that `materialize` wrote for `spark` inside the block.
+
+    Results must be stored or collected inside it, since they may read from those tables.
+    """
+    ledger = (spark, [])
+    _ledgers.append(ledger)
+    try:
+        yield
+    finally:
+        _ledgers[:] = [other for other in _ledgers if other is not ledger]
+        for folder in ledger[1]:
+            file_system, location = folders.resolve(spark, folder)
+            file_system.delete(location, True)

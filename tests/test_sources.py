@@ -10,8 +10,9 @@ from dyadlake.cli import main
 from dyadlake.lake import Lake
 from dyadlake.plans.storage import import_run_folders
 from dyadlake.schemas import MATCH
+from dyadlake.sources import folders
 from dyadlake.sources.run_folders import read_run_folders
-from dyadlake.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from dyadlake.sources.scratch import CHECKPOINT_DIR, materialize, releasing_tables, shared_folder
 from tests.support import arrow_table, column, manifest, match, records, spoil, stopped_before
 
 
@@ -20,6 +21,13 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_DIR) in path
 
 
+def test_a_block_releases_its_own_intermediate_tables_and_no_others(spark):
+    (earlier,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    with releasing_tables(spark):
+        (own,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert [folders.exists(spark, path) for path in (earlier, own)] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
