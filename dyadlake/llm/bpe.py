@@ -58,12 +58,19 @@ def _merge_first(ranks: Column, cells: Column, best: Column) -> Column:
     """Merge the leftmost `best` pair. Only the two pairs beside it need a new rank."""
     merged = F.shiftright(best, ID_BITS)
 
-    def at(place: Column) -> Column:
-        before, after = _token(cells[place - 2]), _token(cells[place + 1])
-        changed = F.array(_cell(ranks, before, merged), _cell(ranks, merged, after))
-        rest = F.slice(cells, place + 2, F.size(cells))
-        return F.concat(F.slice(cells, 1, place - 2), changed, rest)
+    def at(second: Column) -> Column:
+        after = _token(cells[second + 1])
 
+        def updated(cell: Column, index: Column) -> Column:
+            return (
+                F.when((index >= second) | (index < second - 2), cell)
+                .when(index < second - 1, _cell(ranks, _token(cell), merged))
+                .otherwise(let(after, lambda token: _cell(ranks, merged, token)))
+            )
+
+        return F.transform(F.filter(cells, lambda _, index: index != second), updated)
+
+    # Positions count from 1 and indexes from 0, so this is the index of the pair's second cell.
     return let(F.array_position(cells, best).cast("int"), at)
 
 
@@ -133,7 +140,7 @@ class BytePairEncoding:
         return folded.cast("array<array<int>>")
 
     def decode(self, token_ids: Column) -> Column:
-        """The bytes that an array of ids stands for. Null stays null; an unknown id adds nothing."""
+        """The bytes that an array of ids spells. Null stays null; an unknown id adds nothing."""
         encoded = [base64.b64encode(piece).decode() for piece in self.pieces]
         # Strings can be joined, and a cast between them and binary leaves the bytes as they are.
         pieces = constant(encoded, "array<binary>").cast("array<string>")
@@ -188,9 +195,9 @@ def _shared_words(docs: DataFrame, encoding: BytePairEncoding, max_words: int) -
 
 
 def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
-    """Per text: `runs` of ids of shared words, and the `rare` words that go between them.
+    """Per text: `runs` of ids of shared words, and the distinct `rare` words between them.
 
-    After each run but the last comes the rare word at that position of `gaps`.
+    Where a rare word stands, the run is empty and `gaps` has the word's index instead of null.
     """
     words, text_starts = split_words(texts)
     words = words.dictionary_encode()
@@ -203,15 +210,16 @@ def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
     known = shared["ids"].take(pa.array(entries[:-1], mask=is_rare)).combine_chunks().take(codes)
 
     gaps = np.flatnonzero(is_rare[codes])
-    run_starts = np.sort(np.concatenate([text_starts, gaps]))
-    runs = _lists(known.offsets.to_numpy()[run_starts], known.flatten())
-    first_gaps = np.searchsorted(gaps, text_starts)
     owners = np.searchsorted(text_starts, gaps, side="right") - 1
     rare, which = np.unique(owners * n_codes + codes[gaps], return_inverse=True)
     first_rare = np.searchsorted(rare, np.arange(len(text_starts)) * n_codes)
+    run_starts = np.unique(np.concatenate([text_starts, gaps, gaps + 1]))
+    first_runs = np.searchsorted(run_starts, text_starts)
+    fillers = np.full(len(run_starts) - 1, -1, np.int32)
+    fillers[np.searchsorted(run_starts, gaps)] = which - first_rare[owners]
     fields = {
-        "runs": _lists(first_gaps + np.arange(len(text_starts)), runs),
-        "gaps": _lists(first_gaps, (which - first_rare[owners]).astype(np.int32)),
+        "runs": _lists(first_runs, _lists(known.offsets.to_numpy()[run_starts], known.flatten())),
+        "gaps": _lists(first_runs, pa.array(fillers, mask=fillers < 0)),
         "rare": _lists(first_rare, _byte_values(words.dictionary.take(rare % max(n_codes, 1)))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -234,10 +242,7 @@ def encode(
         return pa.concat_arrays([_look_up(chunk, shared.value) for chunk in chunks(texts)])
 
     def with_gaps_filled(folded: Column) -> Column:
-        def filled(run: Column, gap: Column) -> Column:
-            return F.when(gap.isNull(), run).otherwise(F.concat(run, folded[gap]))
-
-        return F.zip_with("found.runs", "found.gaps", filled)
+        return F.zip_with("found.runs", "found.gaps", lambda run, gap: F.coalesce(folded[gap], run))
 
     token_ids = F.flatten(let(encoding.encode_words(F.col("found.rare")), with_gaps_filled))
     return unpack(pack(docs, look_up(_text()).alias("found")), {"token_ids": token_ids})

@@ -18,7 +18,8 @@ def constant(value: Any, data_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    no_steps = F.array().cast("array<int>")
+    return F.aggregate(no_steps, value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def join_bytes(pieces: Column) -> Column:
