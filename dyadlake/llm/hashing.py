@@ -39,8 +39,8 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     return grams
 
 
-def subword_buckets(data: bytes, sizes: range, bits: int) -> Iterator[np.ndarray]:
-    """Buckets below `2**bits` of the character n-grams inside each word, its two ends included.
+def subword_hashes(data: bytes, sizes: range) -> Iterator[np.ndarray]:
+    """64-bit hashes of the character n-grams inside each word, its two ends included.
 
     Words are lower-cased runs of ASCII letters and non-ASCII characters, and `sizes` start at 2
     or more. A long text comes in slices, which overlap just so far that no n-gram is lost.
@@ -58,7 +58,18 @@ def subword_buckets(data: bytes, sizes: range, bits: int) -> Iterator[np.ndarray
             if size in sizes:
                 found.append(grams.compress(inside))
             inside = inside & in_word[size - 1 : size - 1 + len(last)]
-        yield (np.concatenate(found) >> np.uint64(64 - bits)).view(np.int64)
+        yield np.concatenate(found).view(np.int64)
+
+
+def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The top `bits` of each hash, as an index."""
+    return (hashes.view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Each hash once, ascending."""
+    ordered = np.sort(hashes)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dyadlake.llm.bit_filter import may_match
 from dyadlake.llm.columns import per_text
 from dyadlake.llm.components import connected_components
-from dyadlake.llm.hashing import gram_hashes, mix, word_hashes
+from dyadlake.llm.hashing import distinct, gram_hashes, mix, word_hashes
 from dyadlake.llm.rows import KEY, attach, pack, row_key, unpack
 from dyadlake.llm.steps import store
 from dyadlake.settings import require_positive
@@ -54,8 +54,7 @@ class Similarity:
         hashes = word_hashes(data.lower().split())
         if len(hashes) == 0:
             return hashes.view(np.int64)
-        grams = np.sort(gram_hashes(hashes, min(self.words, len(hashes))).view(np.int64))
-        return grams[np.append(True, grams[1:] != grams[:-1])]
+        return distinct(gram_hashes(hashes, min(self.words, len(hashes))).view(np.int64))
 
     def prefix_length(self, size: int) -> int:
         """One more than the number of its shingles that a set can lack in a partner."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import constant, per_text
-from dyadlake.llm.hashing import subword_buckets
+from dyadlake.llm.hashing import buckets, subword_hashes
 from dyadlake.llm.rows import pack, unpack
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.settings import require_positive
@@ -32,7 +32,7 @@ CALIBRATION_SNIPPETS = 2000
 
 def subwords(data: bytes) -> Iterator[np.ndarray]:
     """The embedding rows of a text's subwords, slice by slice."""
-    return subword_buckets(data, SUBWORD_SIZES, BUCKET_BITS)
+    return (buckets(hashes, BUCKET_BITS) for hashes in subword_hashes(data, SUBWORD_SIZES))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -58,9 +58,9 @@ class LanguageModel:
     def logits(self, data: bytes) -> tuple[np.ndarray, int]:
         """The uncalibrated logits of a whole text, and its number of subwords."""
         total, count = np.zeros(DIMENSIONS), 0
-        for buckets in subwords(data):
-            total += np.einsum("ij->j", self.embeddings.take(buckets, axis=0))
-            count += len(buckets)
+        for found in subwords(data):
+            total += np.einsum("ij->j", self.embeddings.take(found, axis=0))
+            count += len(found)
         return total / max(count, 1) @ self.weights, count
 
     def predict(self, data: bytes) -> tuple[str, float]:
@@ -73,13 +73,13 @@ class LanguageModel:
 
     def descend(self, data: bytes, label: int, rate: float) -> None:
         """One gradient step on the cross-entropy of one example."""
-        buckets, counts = np.unique(np.concatenate(list(subwords(data))), return_counts=True)
+        found, counts = np.unique(np.concatenate(list(subwords(data))), return_counts=True)
         shares = (counts / max(counts.sum(), 1)).astype(np.float32)
-        rows = self.embeddings[buckets]
+        rows = self.embeddings[found]
         hidden = shares @ rows
         error = _softmax(hidden @ self.weights)
         error[label] -= 1
-        self.embeddings[buckets] = rows - np.outer(shares, rate * (self.weights @ error))
+        self.embeddings[found] = rows - np.outer(shares, rate * (self.weights @ error))
         self.weights -= rate * np.outer(hidden, error)
 
     def calibrate(self, examples: Sequence[tuple[bytes, int]], precision: float) -> None:

@@ -8,20 +8,22 @@ regression weighs them. The method follows Wang and Manning, "Baselines and Bigr
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import per_text
-from dyadlake.llm.hashing import subword_buckets
+from dyadlake.llm.hashing import buckets, chunks, distinct, subword_hashes
 from dyadlake.llm.rows import pack, text_bytes, unpack
 from dyadlake.llm.steps import store
 from dyadlake.settings import require_positive
 
 GRAM_SIZES = range(3, 9)
-BUCKET_BITS = 22
+BUCKET_BITS = 19
 SMOOTHING = 1.0
 RIDGE = 1.0
 BLOCK_ROWS = 2048
@@ -29,27 +31,28 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-7
 
 
-def _buckets(data: bytes) -> Iterator[np.ndarray]:
-    return subword_buckets(data, GRAM_SIZES, BUCKET_BITS)
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
 class Features:
-    """The chosen n-gram buckets, in ascending order."""
+    """The hashes of the chosen n-grams, in ascending order.
+
+    They are compared in full: a long text has so many n-grams that it would hit mere buckets.
+    """
 
-    def __init__(self, buckets: np.ndarray):
-        self.buckets = buckets
-        self.is_chosen = np.zeros(2**BUCKET_BITS, bool)
-        self.is_chosen[buckets] = True
+    def __init__(self, grams: np.ndarray):
+        self.grams = grams
+        self.has_gram = np.zeros(2**BUCKET_BITS, bool)
+        self.has_gram[buckets(grams, BUCKET_BITS)] = True
 
     def present(self, data: bytes) -> np.ndarray:
         """Whether each feature occurs anywhere in the text."""
-        found = np.zeros(len(self.buckets), bool)
-        for buckets in _buckets(data):
-            found[self.buckets.searchsorted(buckets[self.is_chosen.take(buckets)])] = True
+        found = np.zeros(len(self.grams), bool)
+        for hashes in subword_hashes(data, GRAM_SIZES):
+            likely = hashes[self.has_gram.take(buckets(hashes, BUCKET_BITS))]
+            places = self.grams.searchsorted(likely)
+            found[places[self.grams.take(places, mode="clip") == likely]] = True
         return found
 
 
@@ -81,22 +84,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return texts.groupBy("data").agg((F.avg(F.col("toxic").cast("int")) > 0.5).alias("toxic"))
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of one partition each bucket occurs."""
-    counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
+def _distinct_grams(text: pa.Scalar) -> np.ndarray:
+    return reduce(np.union1d, map(distinct, subword_hashes(text.as_py(), GRAM_SIZES)))
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many clean and toxic texts each n-gram occurs, for a few megabytes at a time."""
     for batch in batches:
-        for data, toxic in zip(batch["data"], batch["toxic"].to_pylist()):
-            seen = np.empty(0, np.int64)
-            for buckets in _buckets(data.as_py()):
-                seen = np.append(np.unique(seen) if len(seen) > 2**20 else seen, buckets)
-            # An index that is repeated still adds just one.
-            counts[int(toxic)][seen] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
+        for toxic in (False, True):
+            for texts in filter(len, chunks(batch["data"].filter(pc.equal(batch["toxic"], toxic)))):
+                found = pa.chunked_array(map(_distinct_grams, texts)).value_counts()
+                grams, counts = (column.to_numpy() for column in found.flatten())
+                columns = [grams, counts * (not toxic), counts * toxic]
+                yield pa.record_batch(columns, ["gram", "clean", "toxic"])
 
 
 def _evidence(n_clean: int, n_toxic: int) -> Column:
-    """The G statistic against the claim that a bucket is as common in toxic as in clean texts."""
+    """The G statistic against the claim that an n-gram is as common in toxic as clean texts."""
 
     def likelihood(hits: Column, total: int) -> Column:
         outcomes = (hits, total - hits)
@@ -162,25 +166,25 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = 50_000,
     max_features: int = 2048,
-    min_evidence: float = 10.8,
+    min_evidence: float = 20.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` covers.
 
     `labels` has `doc_id` and `toxic`. Null labels are skipped, and an id that is labelled both
     ways is toxic. Equal texts count once. Features are the `max_features` n-grams with the
-    largest G statistic, if it reaches `min_evidence`; the default is a p-value of 0.001. That bar
-    keeps the many chance associations in a long clean text from adding up. Without examples,
-    nothing is toxic.
+    largest G statistic, if it reaches `min_evidence`; chance gets about one in 100,000 over
+    the default. That bar keeps chance associations from adding up in a long clean text. Without
+    examples, nothing is toxic.
     """
     require_positive(max_rows=max_rows, max_features=max_features)
     sample = store(_labelled_sample(docs, labels, max_rows))
     n_clean, n_toxic = sample.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    counts = sample.mapInArrow(_count_buckets, "bucket long, clean int, toxic int")
-    counts = counts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    counts = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long")
+    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     evidence = _evidence(n_clean, n_toxic)
-    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "bucket")
-    buckets, clean, toxic = np.array(sorted(best.take(max_features)), np.int64).reshape(-1, 3).T
-    features = Features(buckets)
+    best = store(counts.where(evidence >= min_evidence)).orderBy(evidence.desc(), "gram")
+    grams, clean, toxic = np.array(sorted(best.take(max_features)), np.int64).reshape(-1, 3).T
+    features = Features(grams)
     if n_clean + n_toxic == 0:
         return ToxicityModel(features, np.empty(0), np.empty(0), bias=-np.inf)
 
