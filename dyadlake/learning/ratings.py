@@ -3,7 +3,7 @@
 Games are reduced to one row per pair of names, and the strengths stay in a DataFrame. Players are
 hashed into blocks of bounded size. In each pass, a task maximises the likelihood for one block,
 with the games against outsiders summed up beforehand. Conjugate gradients then combine the blocks'
-moves, by joins and aggregates. Only a few sums per pass reach the driver.
+moves, by joins and aggregates. Only a few sums per pass are collected.
 """
 
 from collections.abc import Callable
