@@ -16,7 +16,8 @@ import numpy as np
 # Each string ends in its own end mark. Marks sort by string and before all bytes, which are 1-256.
 END = 0
 SYMBOL_BITS = 9
-FIRST_SYMBOLS = 7
+# Two ranks and a position must fit in one sort key.
+MAX_SHARD_SYMBOLS = 2**21 - 1
 
 
 class Transform(NamedTuple):
@@ -38,44 +39,52 @@ class Interleave(NamedTuple):
     common: np.ndarray
 
 
-def _split_blocks(
-    block_of: np.ndarray, rows: np.ndarray, places: np.ndarray, opens: np.ndarray
-) -> np.ndarray:
-    """Start a block at each of `places` that `opens` one; return those not alone in theirs."""
-    block_of[rows] = np.maximum.accumulate(np.where(opens, places, 0))
-    return places[~(opens & np.append(opens[1:], True))]
+def _changes(keys: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=opens[1:])
+    return opens
 
 
-def _changes(keys: np.ndarray) -> np.ndarray:
-    return np.append(True, keys[1:] != keys[:-1])
+def _split_blocks(places: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start a block at each of `places` that `opens` one.
+
+    Returns each place's block, named by its first place, and the indexes of those not alone in it.
+    """
+    tied = ~opens
+    tied[:-1] |= tied[1:]
+    return np.maximum.accumulate(places * opens), tied.nonzero()[0]
 
 
 def transform(strings: Sequence[bytes]) -> Transform:
     """Sort the suffixes of one shard by prefix doubling. Positions count the end marks."""
     text = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
-    ends = np.cumsum([len(string) + 1 for string in strings]) - 1
-    text[ends] = END
-    size = len(text)
-    padded = np.append(text, np.zeros(FIRST_SYMBOLS, np.uint16))
+    text[np.cumsum([len(string) + 1 for string in strings]) - 1] = END
+    size, bits = len(text), len(text).bit_length()
+    if size > MAX_SHARD_SYMBOLS:
+        raise ValueError(f"A shard must not exceed {MAX_SHARD_SYMBOLS} symbols, got {size}")
+    depth = (63 - bits) // SYMBOL_BITS
+    padded = np.append(text, np.zeros(depth, np.uint16))
     keys, unended = np.zeros(size, np.int64), np.ones(size, bool)
-    for offset in range(FIRST_SYMBOLS):
+    for offset in range(depth):
         symbols = padded[offset : offset + size] * unended
         keys = keys << SYMBOL_BITS | symbols
         unended = symbols != END
 
-    order, rank = np.argsort(keys), np.empty(size, np.int64)
-    tied = _split_blocks(rank, order, np.arange(size), _changes(keys[order]))
-    depth = FIRST_SYMBOLS
-    while len(tied):
-        suffixes = order[tied]
-        # Suffixes that are equal up to their end marks stay in the order of their strings.
-        onward = np.where(unended[suffixes], rank.take(suffixes + depth, mode="clip"), suffixes)
-        keys = rank[suffixes] * size + onward
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = suffixes[by_key]
-        tied = _split_blocks(rank, suffixes, tied, _changes(keys[by_key]))
+    def sort(keys: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        packed = np.sort(keys << bits | suffixes)
+        return packed & ((1 << bits) - 1), _changes(packed >> bits)
+
+    places, order, rank = np.arange(size), np.empty(size, np.int64), np.empty(size, np.int64)
+    suffixes, opens = sort(keys, places)
+    # Suffixes that are equal up to their end marks are settled, in the order of their strings.
+    opens |= ~unended.take(suffixes)
+    while len(places):
+        blocks, tied = _split_blocks(places, opens)
+        order[places], rank[suffixes] = suffixes, blocks
+        places, suffixes = places.take(tied), suffixes.take(tied)
+        suffixes, opens = sort(blocks.take(tied) << bits | rank.take(suffixes + depth), suffixes)
         depth *= 2
-    return Transform(symbols=text[order - 1], positions=order)
+    return Transform(symbols=text.take(order - 1), positions=order)
 
 
 def _depths(target: int) -> list[int]:
@@ -92,33 +101,31 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     following = np.concatenate(
         [start + np.argsort(symbols, kind="stable") for start, symbols in zip(starts, shards)]
     )
-    first = np.concatenate(shards)[following]
-    size = len(first)
-    rows = np.argsort(first, kind="stable")
-    opens = _changes(first[rows]) | (first[rows] == END)
-    common, block_of = (~opens).astype(np.int32), np.empty(size, np.int64)
-    tied = _split_blocks(block_of, rows, np.arange(size), opens)
+    first = np.concatenate(shards).take(following)
+    rows, bits = np.argsort(first, kind="stable"), len(first).bit_length()
+    places, active, first = np.arange(len(rows)), rows, first.take(rows)
+    opens = _changes(first) | (first == END)
+    common, block_of = (~opens).astype(np.int32), np.empty(len(rows), np.int64)
 
+    # `beyond` leads from a row that is still tied to the row that starts `known` symbols later.
     known, beyond = 1, following.copy()
     for target in _depths(depth):
-        if len(tied) == 0:
-            break
-        active = rows[tied]
-        step = beyond if target == 2 * known else following
-        keys = block_of[active] * size + block_of[step[active]]
+        blocks, tied = _split_blocks(places, opens)
+        block_of[active] = blocks
+        places, active = places.take(tied), active.take(tied)
+        onward = (beyond if target == 2 * known else following).take(active)
+        keys = blocks.take(tied) << bits | block_of.take(onward)
+        beyond[active] = beyond.take(onward)
         # Within a block each shard's keys already ascend, so this merges runs and keeps each.
         by_key = np.argsort(keys, kind="stable")
-        rows[tied] = active = active[by_key]
-        opens = _changes(keys[by_key])
-        common[tied[~opens]] = known = target
-        tied = _split_blocks(block_of, active, tied, opens)
-        active = rows[tied]
-        beyond[active] = step[beyond[active]]
+        rows[places] = active = active.take(by_key)
+        opens = _changes(keys.take(by_key))
+        common[places.compress(~opens)] = known = target
     return Interleave(rows, common)
 
 
 def repeated_windows(
-    strings: Sequence[bytes], copies: Sequence[int], length: int, shard_bytes: int = 2**16
+    strings: Sequence[bytes], copies: Sequence[int], length: int, shard_bytes: int = 2**14
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of starts of `length` bytes that occur twice: index of the string, start and stop.
 

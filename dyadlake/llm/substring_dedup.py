@@ -11,7 +11,7 @@ grams, in the end by whole windows, so no task gets an unbounded group.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -28,9 +28,11 @@ from dyadlake.llm.steps import store
 from dyadlake.settings import require_positive
 
 MAX_PIECE_WINDOWS = 256
-MERGE_BYTES = 2**18
+SLICE_BYTES = 2**18
+MERGE_BYTES = 2**16
 
 _PIECE = ["anchor", "digest"]
+_CUT = [*_PIECE, "offset", "n_windows", "periodic"]
 _SPANS = "array<struct<start:long,stop:long>>"
 
 
@@ -51,50 +53,36 @@ def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
 
 
 def cut_pieces(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Anchor, digest, offset and number of windows of pieces that hold each window once."""
-    found = [np.empty((4, 0), np.int64)]
-    for begin in range(0, len(data) - length + 1, MERGE_BYTES):
-        part = data[begin : begin + MERGE_BYTES + length - 1]
+    """The `_CUT` columns of pieces that together hold each window of a text once.
+
+    All windows of a piece contain the bytes from the last start to the first end. Two of them can
+    be equal only if those bytes also occur earlier, which makes the piece `periodic`.
+    """
+    found = [np.empty((len(_CUT), 0), np.int64)]
+    for begin in range(0, len(data) - length + 1, SLICE_BYTES):
+        part = data[begin : begin + SLICE_BYTES + length - 1]
         anchors = window_anchors(part, length, gram)
-        turns = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
-        runs = zip([0, *turns], [*turns, len(anchors)])
-        starts = [at for start, stop in runs for at in range(start, stop, MAX_PIECE_WINDOWS)]
-        stops = [*starts[1:], len(anchors)]
-        pieces = (part[start : stop + length - 1] for start, stop in zip(starts, stops))
+        edges = [0, *((anchors[1:] != anchors[:-1]).nonzero()[0] + 1).tolist(), len(anchors)]
+        starts = [at for run in pairwise(edges) for at in range(*run, MAX_PIECE_WINDOWS)]
+        pieces = [part[a : b + length - 1] for a, b in pairwise([*starts, len(anchors)])]
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
-        starts = np.array(starts)
-        found.append(np.array([anchors[starts], digests, begin + starts, stops - starts]))
+        periodic = [piece.find(piece[-length:length]) < len(piece) - length for piece in pieces]
+        n_windows, starts = [len(piece) - length + 1 for piece in pieces], np.array(starts)
+        found.append(np.array([anchors[starts], digests, begin + starts, n_windows, periodic]))
     return tuple(np.concatenate(found, axis=1))
 
 
-def _may_repeat_itself(data: bytes, length: int, offset: int, n_windows: int) -> bool:
-    """False if no two windows of a piece can be equal.
-
-    All its windows contain the bytes from the last start to the first end. If two are equal, those
-    bytes occur a second time.
-    """
-    piece = data[offset : offset + n_windows + length - 1]
-    return piece.find(piece[n_windows - 1 : length]) < n_windows - 1
-
-
 def _places(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Per piece of each text: `KEY`, `copies`, `_PIECE`, `offset`, `n_windows` and `periodic`."""
-    names = (*_PIECE, "offset", "n_windows")
-
-    def of_text(data: bytes) -> tuple:
-        *_, offsets, counts = pieces = cut_pieces(data, length, gram)
-        extents = zip(offsets.tolist(), counts.tolist())
-        return *pieces, [_may_repeat_itself(data, length, *extent) for extent in extents]
-
-    fields = ", ".join([*(f"{name} array<long>" for name in names), "periodic array<boolean>"])
-    cut = texts.select(*KEY, "copies", per_text(of_text, fields)(F.col("data")).alias("cut"))
-    stored = store(cut.select(*KEY, "copies", "cut.*"))
-    return stored.select(*KEY, "copies", F.inline(F.arrays_zip(*names, "periodic")))
+    """Per piece of each text: the text's `KEY` and `copies`, and the `_CUT` columns."""
+    fields = ", ".join(f"{name} array<long>" for name in _CUT)
+    cut = per_text(lambda data: cut_pieces(data, length, gram), fields)(F.col("data"))
+    stored = store(texts.select(*KEY, "copies", cut.alias("cut")).select(*KEY, "copies", "cut.*"))
+    return stored.select(*KEY, "copies", F.inline(F.arrays_zip(*_CUT)))
 
 
 def _shared_places(places: DataFrame) -> DataFrame:
     """The places whose anchor can hold a repeated window."""
-    weight = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("weight")
+    weight = F.sum(F.col("copies") + F.col("periodic")).alias("weight")
     shared = store(places.groupBy("anchor").agg(weight).where("weight > 1").select("anchor"))
     return places.drop("periodic").join(shared, "anchor", "left_semi")
 
@@ -144,7 +132,7 @@ def _merge_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, length: int, grams: Sequence[int], max_pieces: int) -> DataFrame:
-    """`KEY`, `start` and `stop` of runs of repeated windows, for rows of `KEY`, `data`, `copies`."""
+    """`KEY`, `start` and `stop` of runs of repeated windows in the `copies` of each `data`."""
     places = store(_shared_places(_places(texts, length, grams[0])))
     pieces = store(_distinct_pieces(texts, places, length))
     is_crowded = (F.col("n_pieces") > max_pieces) & F.lit(len(grams) > 1)
