@@ -37,13 +37,10 @@ def _cell(ranks: Column, token: Column, following: Column) -> Column:
 
 
 def _cells(ranks: Column, tokens: Column) -> Column:
-    """The cells of `tokens`, between two that never merge."""
+    """The cells of `tokens`, between two that never merge. What follows the last token is null."""
     edge = F.array(F.lit(NO_TOKEN).cast("long"))
-    return F.zip_with(
-        F.concat(edge, tokens, edge),
-        F.concat(tokens, edge, edge),
-        lambda token, following: _cell(ranks, token, following),
-    )
+    framed = F.concat(edge, tokens, edge)
+    return F.zip_with(framed, tokens, lambda token, following: _cell(ranks, token, following))
 
 
 def _token(cell: Column) -> Column:
@@ -163,11 +160,8 @@ def _byte_values(words: pa.Array) -> pa.Array:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [split_words(chunk)[0].value_counts() for chunk in chunks(batch[0])]
-        table = pa.table(pa.concat_arrays(counts).flatten(), ["word", "n"])
-        summed = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
-        columns = {"word": summed["word"].cast(pa.binary()), "n": summed["n_sum"]}
-        yield from pa.table(columns).to_batches()
+        words = pa.chunked_array(split_words(chunk)[0] for chunk in chunks(batch[0]))
+        yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
 
 def _frequent_words(docs: DataFrame, max_words: int) -> DataFrame:
@@ -199,17 +193,23 @@ def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
 
     Where a rare word stands, the run is empty and `gaps` has the word's index instead of null.
     """
-    words, text_starts = split_words(texts)
-    words = words.dictionary_encode()
-    codes, n_codes = words.indices.to_numpy(), len(words.dictionary)
-    matches = pc.index_in(shared["word"], words.dictionary.cast(pa.binary()))
-    matches = matches.fill_null(n_codes).to_numpy()
-    entries = np.full(n_codes + 1, -1)
+    words, text_starts = zip(*map(split_words, chunks(texts)))
+    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    distinct, codes = coded.dictionary, coded.indices.to_numpy()
+    matches = pc.index_in(shared["word"], distinct).fill_null(len(distinct)).to_numpy()
+    entries = np.full(len(distinct) + 1, -1)
     entries[matches] = np.arange(len(matches))
-    is_rare = entries[:-1] < 0
-    known = shared["ids"].take(pa.array(entries[:-1], mask=is_rare)).combine_chunks().take(codes)
+    ids = shared["ids"].take(pa.array(entries[:-1], mask=entries[:-1] < 0)).combine_chunks()
+    by_chunk = zip(np.split(codes, np.cumsum([len(chunk) for chunk in words])), text_starts)
+    return pa.concat_arrays([_runs_and_gaps(*chunk, distinct, ids) for chunk in by_chunk])
 
-    gaps = np.flatnonzero(is_rare[codes])
+
+def _runs_and_gaps(
+    codes: np.ndarray, text_starts: np.ndarray, distinct: pa.Array, ids: pa.Array
+) -> pa.Array:
+    """`_look_up` for texts given as `codes` of `distinct` words, whose `ids` are null if rare."""
+    known, n_codes = ids.take(codes), len(distinct)
+    gaps = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
     owners = np.searchsorted(text_starts, gaps, side="right") - 1
     rare, which = np.unique(owners * n_codes + codes[gaps], return_inverse=True)
     first_rare = np.searchsorted(rare, np.arange(len(text_starts)) * n_codes)
@@ -220,7 +220,7 @@ def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
     fields = {
         "runs": _lists(first_runs, _lists(known.offsets.to_numpy()[run_starts], known.flatten())),
         "gaps": _lists(first_runs, pa.array(fillers, mask=fillers < 0)),
-        "rare": _lists(first_rare, _byte_values(words.dictionary.take(rare % max(n_codes, 1)))),
+        "rare": _lists(first_rare, _byte_values(distinct.take(rare % max(n_codes, 1)))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -239,7 +239,7 @@ def encode(
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, rare array<array<int>>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_look_up(chunk, shared.value) for chunk in chunks(texts)])
+        return _look_up(texts, shared.value)
 
     def with_gaps_filled(folded: Column) -> Column:
         return F.zip_with("found.runs", "found.gaps", lambda run, gap: F.coalesce(folded[gap], run))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
 # The words are the matches of this pattern. `split_words` finds them from character classes.
@@ -53,10 +52,14 @@ def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of non-null, valid UTF-8 texts as one array, and each text's offset in it."""
-    data = b"".join(texts.cast(pa.large_binary()).to_pylist())
-    text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
-    starts = _word_starts(data, text_starts)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    """The words of non-null, valid UTF-8 texts as one array, and each text's offset in it.
+
+    The words share the texts' memory.
+    """
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    data, text_starts = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    starts = _word_starts(data.to_pybytes(), text_starts).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), data])
     return words, np.searchsorted(starts, text_starts)
