@@ -29,6 +29,8 @@ RANK_BUCKETS = 32_749
 MANY_PAIRS = 32
 MAX_SHARED_WORD_BYTES = 32
 
+_SHARED = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+
 
 def _cell(ranks: Column, token: Column, following: Column) -> Column:
     pair = F.shiftleft(token, ID_BITS).bitwiseOR(following)
@@ -114,14 +116,13 @@ class BytePairEncoding:
 
     def _rank_map(self) -> Column:
         """The rank of the token that two tokens spell together, by bucket and pair of ids."""
-        buckets: list[list[dict]] = [[] for _ in range(RANK_BUCKETS)]
+        buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
         for piece, rank in self.ids.items():
             for cut in range(1, len(piece)):
                 if piece[:cut] in self.ids and piece[cut:] in self.ids:
                     pair = self.ids[piece[:cut]] << ID_BITS | self.ids[piece[cut:]]
-                    buckets[pair % RANK_BUCKETS].append((pair, rank))
-        maps = constant([dict(bucket) for bucket in buckets], "array<map<string,long>>")
-        return maps.cast("array<map<long,long>>")
+                    buckets[pair % RANK_BUCKETS][pair] = rank
+        return constant(buckets, "array<map<string,long>>").cast("array<map<long,long>>")
 
     def encode_words(self, words: Column) -> Column:
         """For an array of words, each a non-empty array of byte values, their arrays of ids."""
@@ -179,13 +180,28 @@ def _frequent_words(docs: DataFrame, max_words: int) -> DataFrame:
     return counts.where(tier > bar).select("word")
 
 
-def _shared_words(docs: DataFrame, encoding: BytePairEncoding, max_words: int) -> pa.Table:
-    """`word` and `ids` of the frequent words, folded by Spark."""
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write(batch)
+        yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
+def _decompress(packed: Sequence[bytes]) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    tables = (pa.ipc.open_stream(one, options=options).read_all().cast(_SHARED) for one in packed)
+    return pa.concat_tables([_SHARED.empty_table(), *tables]).combine_chunks()
+
+
+def _shared_words(docs: DataFrame, encoding: BytePairEncoding, max_words: int) -> list[bytes]:
+    """`word` and `ids` of the frequent words, folded by Spark. They travel compressed."""
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    words = _frequent_words(docs, max_words).repartition(n_tasks)
+    words = _frequent_words(docs, max_words).repartition(n_tasks).sortWithinPartitions("word")
     spelled = words.withColumn("bytes", F.arrow_udf(_byte_values, "array<int>")("word"))
-    ids = encoding.encode_words(F.array("bytes"))[0]
-    return spelled.select("word", ids.alias("ids")).toArrow().combine_chunks()
+    folded = store(spelled.select("word", encoding.encode_words(F.array("bytes"))[0].alias("ids")))
+    return [packed for (packed,) in folded.mapInArrow(_compress, "packed binary").collect()]
 
 
 def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
@@ -238,8 +254,9 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(shared)
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, rare array<array<int>>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return _look_up(texts, shared.value)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = _decompress(shared.value)
+        return (_look_up(texts, table) for texts in batches)
 
     def with_gaps_filled(folded: Column) -> Column:
         return F.zip_with("found.runs", "found.gaps", lambda run, gap: F.coalesce(folded[gap], run))
