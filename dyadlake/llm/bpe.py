@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dyadlake.llm.columns import constant, let
+from dyadlake.llm.columns import compact, constant, let
 from dyadlake.llm.hashing import chunks
 from dyadlake.llm.rows import pack, unpack
 from dyadlake.llm.steps import store
@@ -122,7 +122,7 @@ class BytePairEncoding:
                 if piece[:cut] in self.ids and piece[cut:] in self.ids:
                     pair = self.ids[piece[:cut]] << ID_BITS | self.ids[piece[cut:]]
                     buckets[pair % RANK_BUCKETS][pair] = rank
-        return constant(buckets, "array<map<string,long>>").cast("array<map<long,long>>")
+        return compact(constant(buckets, "array<map<string,long>>").cast("array<map<long,long>>"))
 
     def encode_words(self, words: Column) -> Column:
         """For an array of words, each a non-empty array of byte values, their arrays of ids."""
@@ -141,7 +141,7 @@ class BytePairEncoding:
         """The bytes that an array of ids spells. Null stays null; an unknown id adds nothing."""
         encoded = [base64.b64encode(piece).decode() for piece in self.pieces]
         # Strings can be joined, and a cast between them and binary leaves the bytes as they are.
-        pieces = constant(encoded, "array<binary>").cast("array<string>")
+        pieces = compact(constant(encoded, "array<binary>").cast("array<string>"))
         return F.array_join(F.transform(token_ids, lambda i: F.get(pieces, i)), "").cast("binary")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,20 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def compact(literal: Column) -> Column:
+    """A large constant array as one block of bytes in Spark's row format.
+
+    An ordinary literal is an object per element. Every task would deserialise those one by one, and
+    every description of the plan would spell them out.
+    """
+    spark = SparkSession.active()
+    plan = spark.sql("VALUES 1").select(literal.alias("value"))._jdf.queryExecution().executedPlan()
+    value, data_type = plan.executeCollect()[0].getArray(0), plan.schema().head().dataType()
+    sql = spark._jvm.org.apache.spark.sql
+    expression = sql.catalyst.expressions.Literal(value, data_type)
+    return Column(sql.classic.ExpressionUtils.column(expression))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it inside a loop."""
     no_steps = F.array().cast("array<int>")
