@@ -128,16 +128,31 @@ def _full_sets(docs: DataFrame, screened: DataFrame, similarity: Similarity) ->
     return texts.select("node", full.alias("full")).select("node", "full.*")
 
 
+def _tokens(full: DataFrame) -> DataFrame:
+    sized = full.selectExpr("node", "bigint(size(shingles)) AS size", "shingles")
+    return sized.selectExpr("node", "size", "explode(shingles) AS token")
+
+
+def _frequencies(full: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The `count` of each `token` of several sets, and each `node` with enough of those to link."""
+    counts = _tokens(full).groupBy("token").agg(F.expr("min(node) node"), F.expr("count(*) count"))
+    private = counts.where("count = 1").groupBy("node").count()
+    # Stored as one table, both parts come from the same shuffle.
+    both = store(counts.where("count > 1").unionByName(private, allowMissingColumns=True))
+    sizes = full.selectExpr("node", "bigint(size(shingles)) AS size")
+    sizes = sizes.join(both.where("token IS NULL"), "node", "left")
+    enough = F.col("size") - F.zeroifnull("count") >= similarity.least_overlap("size")
+    return both.where("token IS NOT NULL").drop("node"), store(sizes.where(enough).select("node"))
+
+
 def _postings(full: DataFrame, similarity: Similarity) -> DataFrame:
     """The rarest-first prefixes: `token`, `node`, `size` and the `rest` of the set from there on.
 
     Shingles of a single set would come first and match nothing, so they are left out. One more
     posting stands for all the others together, to bring together the fillings of one template.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    tokens = full.select("node", size, "shingles")
-    tokens = tokens.select("node", "size", F.explode("shingles").alias("token"))
-    shared = store(tokens.groupBy("token").count().where("count > 1"))
+    shared, able = _frequencies(full, similarity)
+    tokens = _tokens(full.where(may_match(able, ["node"])))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("token"))
     onwards = from_the_end.rowsBetween(Window.unboundedPreceding, 0)
     ranked = tokens.join(shared, "token").withColumns(
