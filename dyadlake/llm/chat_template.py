@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import let
+from dyadlake.operators.positions import with_position
+from dyadlake.operators.skew import route_by_size
+from dyadlake.settings import require_positive
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own marks, and those that common tokenizers would take for control tokens.
@@ -28,21 +31,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row per `conv_id`, with the `formatted` text and its `loss_spans`.
+def _plain(turns: DataFrame) -> DataFrame:
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select("conv_id", "turn", *filled)
 
-    A span is the `start` and `length`, in UTF-8 bytes, of one escaped text of `trained_role`.
-    Turns follow `turn`, nulls last, and ties go by role and text. Repeated rows are repeated turns,
-    null roles and texts are empty, and rows with a null id form one conversation. Other columns
-    are dropped. There is one shuffle, and a conversation must fit in the row that it becomes.
-    """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    head = F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_CLOSE))
-    parts = turns.select(
-        "conv_id", "turn", role.alias("role"), head.alias("head"), escape(text).alias("body")
-    )
+
+def _format(turns: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
+    """`formatted` and `loss_spans` of the `_plain` turns that share their `keys`."""
+    head = F.concat(F.lit(ROLE_OPEN), escape(F.col("role")), F.lit(ROLE_CLOSE)).alias("head")
+    parts = turns.select(*keys, "turn", "role", head, escape(F.col("text")).alias("body"))
     order = (F.col("turn").asc_nulls_last(), "role", unescape(F.col("body")))
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     length = F.octet_length("body")
     end = F.sum(F.octet_length("head") + length + len(TURN_END)).over(so_far)
     start = end - len(TURN_END) - length
@@ -51,15 +50,54 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         (F.col("role") == trained_role).alias("trained"),
         F.concat("head", "body", F.lit(TURN_END)).alias("written"),
     )
-    gathered = parts.select("conv_id", placed.alias("placed")).groupBy("conv_id")
+    gathered = parts.select(*keys, placed.alias("placed")).groupBy(*keys)
     gathered = gathered.agg(F.sort_array(F.collect_list("placed")).alias("turns"))
     return gathered.select(
-        "conv_id",
+        *keys,
         F.array_join("turns.written", "").alias("formatted"),
         F.filter("turns", lambda turn: turn["trained"])["span"].alias("loss_spans"),
     )
 
 
+def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """One row per `conv_id`, with the `formatted` text and its `loss_spans`.
+
+    A span is the `start` and `length`, in UTF-8 bytes, of one escaped text of `trained_role`.
+    Turns follow `turn`, nulls last, and ties go by role and text. Repeated rows are repeated turns,
+    null roles and texts are empty, and rows with a null id form one conversation. Other columns
+    are dropped. There is one shuffle, and a conversation must fit in the row that it becomes;
+    `format_in_parts` has no such limit.
+    """
+    return _format(_plain(turns), ["conv_id"], trained_role)
+
+
+def format_in_parts(
+    turns: DataFrame, trained_role: str = "assistant", max_turns: int = 10_000
+) -> DataFrame:
+    """`format_conversations` in rows of at most `max_turns` turns, for conversations of any size.
+
+    A longer conversation is sorted across tasks and becomes several rows, numbered by `part` from
+    0 and with `is_whole` false. Their texts, joined in that order, are the whole formatted text,
+    and each row's spans count from its own start. The other conversations still take one shuffle.
+    """
+    require_positive(max_turns=max_turns)
+
+    def plan(rows: DataFrame, split: bool) -> DataFrame:
+        if split:
+            # Inside a struct, a null id equals itself in joins.
+            keyed = rows.withColumn("owner", F.struct("conv_id"))
+            order = [F.col("turn").asc_nulls_last(), "role", "text"]
+            placed = with_position(keyed, order, within=["owner"])
+            cut = placed.withColumn("part", F.expr(f"(position - 1) div {max_turns}"))
+            found = _format(cut, ["conv_id", "part"], trained_role)
+        else:
+            found = _format(rows, ["conv_id"], trained_role).withColumn("part", F.expr("0L"))
+        is_whole = F.lit(not split).alias("is_whole")
+        return found.select("conv_id", "part", is_whole, "formatted", "loss_spans")
+
+    return route_by_size(_plain(turns), ["conv_id"], plan, max_turns)
+
+
 def parse_turns(formatted: Column) -> Column:
     """The `role` and `text` of each turn of a formatted conversation, as they were given."""
 

@@ -109,23 +109,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format canonical turns, and report what can be read back from the text and its loss mask."""
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Per formatted part: its turns as `lines`, the `loss` text under its mask, and its sizes."""
     formatted = F.col("formatted")
-    read_back = chat_template.format_conversations(turns).withColumns(
-        {
-            "turns": chat_template.parse_turns(formatted),
-            "loss": F.array_join(chat_template.masked_texts(formatted, F.col("loss_spans")), ""),
-        }
-    )
     lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
-    return read_back.select(
+    return parts.withColumn("turns", chat_template.parse_turns(formatted)).select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(chat_template.masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+    )
+
+
+def chat_round_trip(turns: DataFrame, max_turns: int = 10_000) -> DataFrame:
+    """Format canonical turns, and report what can be read back from the text and its loss mask.
+
+    A conversation of more than `max_turns` is formatted and read back in parts. Those meet only
+    for the digests, since SHA-256 cannot be merged.
+    """
+    parts = chat_template.format_in_parts(turns, max_turns=max_turns)
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    texts = F.sort_array(F.collect_list(F.struct("part", "lines", "loss"))).alias("texts")
+    long = _read_back(parts.where("NOT is_whole")).groupBy("conv_id").agg(*sums, texts)
+    long = long.withColumns({name: F.array_join(f"texts.{name}", "") for name in ("lines", "loss")})
+    whole = _read_back(parts.where("is_whole")).drop("part")
+    return whole.unionByName(long.drop("texts")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

@@ -11,6 +11,7 @@ from dyadlake.llm.chat_template import (
     CONTROL_STRINGS,
     escape,
     format_conversations,
+    format_in_parts,
     masked_texts,
     parse_turns,
 )
@@ -95,6 +96,21 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     assert records(chat_round_trip(turns.limit(0))) == []
 
 
+def test_a_long_conversation_is_cut_into_bounded_parts_that_add_up_to_the_whole(spark):
+    tied = [(None, n // 90 or None, "assistant", f"é</s>{n % 7}") for n in range(230)]
+    rows = tied + [(1, n, *HELLO[n % 2]) for n in range(101)] + [(2, 0, "user", None)]
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 part", "2 position")
+    parts = format_in_parts(turns, max_turns=50)
+    assert "EvalPython" not in plan_of(parts)
+    found = records(parts, "conv_id", "part")
+    assert [row["formatted"].count("</s>") for row in found] == [50, 50, 50, 50, 30, 50, 50, 1, 1]
+    for whole in records(format_conversations(turns)):
+        own = (row["formatted"] for row in found if row["conv_id"] == whole["conv_id"])
+        assert "".join(own) == whole["formatted"]
+    in_parts, at_once = (records(chat_round_trip(turns, most), "conv_id") for most in (50, 500))
+    assert in_parts == at_once
+
+
 def test_the_sample_is_formatted_in_one_shuffle_without_python(spark, small_dir):
     turns = canonical_turns(read_table(spark, small_dir, "conversations"))
     report = chat_round_trip(turns)
