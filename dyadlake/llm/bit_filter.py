@@ -8,32 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 2**27
+# The low bits of a hash choose a 64-bit cell. From each of these on, six more choose a bit in it.
+PROBE_SHIFTS = (24, 30, 36, 42)
 
 
 class BitFilter:
     """Says whether a 64-bit hash may be among those of a one-column table, in 16 MB at most.
 
-    It never rules out a true one. A table that crowds it only sends more rows to the exact join.
+    This is a blocked Bloom filter, so it never rules out a true hash. The fuller it is, the fewer
+    bits each hash sets. With more hashes than bits it `is_crowded`, is not built and passes all.
     """
 
     def __init__(self, hashes: DataFrame, bits_per_hash: int = 64):
-        wanted = (hashes.count() + 1) * bits_per_hash
-        self.mask = min(1 << wanted.bit_length(), MAX_BITS) - 1
-        bits = hashes.select(hashes[0].bitwiseAND(self.mask).alias("bit"))
-        cells = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit)))"))
-        places, values = (column.to_numpy() for column in cells.toArrow().columns)
-        self.cells = np.zeros(self.mask // 64 + 1, np.int64)
-        self.cells[places] = values
+        count = hashes.count() + 1
+        n_bits = min(64 << (count * bits_per_hash // 64).bit_length(), MAX_BITS)
+        self.shifts = PROBE_SHIFTS[: n_bits // (3 * count) + 1]
+        self.is_crowded = count > MAX_BITS
+        self.cells = np.full(1, -1) if self.is_crowded else self._fill(hashes, n_bits // 64)
+
+    def _fill(self, hashes: DataFrame, n_cells: int) -> np.ndarray:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in self.shifts)
+        by_cell = hashes.toDF("hash").groupBy(F.col("hash").bitwiseAND(n_cells - 1))
+        places, values = by_cell.agg(F.expr(f"bit_or({bits})")).toArrow().columns
+        cells = np.zeros(n_cells, np.int64)
+        cells[places.to_numpy()] = values.to_numpy()
+        return cells
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """False for each hash that is certainly not in the table."""
-        bits = hashes & self.mask
-        return (self.cells[bits >> 6] >> (bits & 63) & 1).astype(bool)
+        cells, found = self.cells[hashes & (len(self.cells) - 1)], 1
+        for shift in self.shifts:
+            found = found & (cells >> (hashes >> shift & 63))
+        return found.astype(bool)
 
 
 def may_match(others: DataFrame, keys: Sequence[str]) -> Column:
     """True for each row whose `keys` occur in the stored table `others`, and for a few more."""
     known = BitFilter(others.select(F.xxhash64(*keys)))
+    if known.is_crowded:
+        return F.lit(True)
 
     @F.arrow_udf("boolean")
     def passes(hashes: pa.Array) -> pa.Array:
