@@ -9,9 +9,11 @@ The method follows Rong et al., "Efficient and Scalable Processing of String Sim
 Three things keep the work linear. Equal sets are joined once. Sets whose prefix is mostly their
 own are ruled out before all their shingles are stored. And a pair is not even formed once its two
 sets are known to be connected, so a large group of near copies costs about one check per member.
+Only `join_similar`, which lists the links themselves, goes without that last saving.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -191,29 +193,42 @@ def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.selectExpr("least(a.node, b.node) a", "greatest(a.node, b.node) b").distinct()
 
 
-def _meet_outsiders(
-    postings: DataFrame, hubs: DataFrame, roots: DataFrame, full: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Join each posting outside its hub's component with those of other components than its own.
+def _with_room(postings: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of `tokens` whose rest could link them with the token's smallest set."""
+    has_room = similarity.reached(F.col("rest"), F.col("size") + F.col("least_size"))
+    return postings.join(tokens, "token").where(has_room)
+
+
+def _meet_in_blocks(ours: DataFrame, theirs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join two tables of postings by token, as `a` and `b`.
 
     A crowded token is cut into blocks. Parities rule out most pairs that just miss the threshold.
     """
+    ours = ours.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    theirs = theirs.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
+    differ = sum(F.expr(f"bit_count(a.parity[{i}] ^ b.parity[{i}])") for i in range(PARITY_WORDS))
+    sizes = F.col("a.size") + F.col("b.size")
+    met = ours.alias("a").join(theirs.alias("b"), ["token", "block"])
+    return met.where(similarity.reached((sizes - differ) / 2, sizes))
+
+
+def _meet_outsiders(
+    postings: DataFrame, hubs: DataFrame, roots: DataFrame, full: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Join each posting outside its hub's component with those of other components than its own."""
     tokens = _with_roots(hubs, roots).selectExpr("token", "root hub_root", "least_size", "n_blocks")
-    has_room = similarity.reached(F.col("rest"), F.col("size") + F.col("least_size"))
-    placed = _with_roots(postings.join(tokens, "token").where(has_room), roots)
+    placed = _with_roots(_with_room(postings, tokens, similarity), roots)
     placed = store(placed.join(full.select("node", "parity"), "node"))
     outsiders = placed.where("root != hub_root")
     everyone = placed.where(may_match(outsiders, ["token"]))
-    ours = outsiders.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-    theirs = everyone.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
-    differ = sum(F.expr(f"bit_count(a.parity[{i}] ^ b.parity[{i}])") for i in range(PARITY_WORDS))
-    sizes = F.col("a.size") + F.col("b.size")
-    met = ours.alias("a").join(theirs.alias("b"), ["token", "block"]).where("a.root != b.root")
-    return met.where(similarity.reached((sizes - differ) / 2, sizes))
+    return _meet_in_blocks(outsiders, everyone, similarity).where("a.root != b.root")
 
 
 def _verify(pairs: DataFrame, full: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link. Whole sets are fetched only if the prefixes meet under every order."""
+    """The pairs that link, with their `jaccard`.
+
+    Whole sets are fetched only if the prefixes meet under every order.
+    """
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         needed = full.where(may_match(rows.selectExpr("explode(array(a, b)) AS node"), ["node"]))
@@ -226,7 +241,7 @@ def _verify(pairs: DataFrame, full: DataFrame, similarity: Similarity) -> DataFr
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     sizes = F.size("of_a").cast("long") + F.size("of_b")
     linked = with_both(filtered, "shingles").where(similarity.reached(overlap, sizes))
-    return linked.select("a", "b")
+    return linked.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -242,21 +257,36 @@ def _link(full: DataFrame, similarity: Similarity) -> DataFrame:
     postings = store(_postings(full, similarity))
     hubs = store(_hubs(postings))
     spokes = store(_candidates(postings.alias("a").join(hubs.alias("b"), "token"), similarity))
-    roots = connected_components(_verify(spokes, full, similarity))
+    roots = connected_components(_verify(spokes, full, similarity).select("a", "b"))
 
     others = _candidates(_meet_outsiders(postings, hubs, roots, full, similarity), similarity)
     unchecked = store(others.join(spokes, ["a", "b"], "left_anti"))
     if unchecked.isEmpty():
         return roots
-    return connected_components(roots.union(_verify(unchecked, full, similarity)))
+    return connected_components(roots.union(_verify(unchecked, full, similarity).select("a", "b")))
 
 
-def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `KEY` of a text with words: its row `count`, `size` and component's `first` row."""
+def _all_links(full: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every pair of nodes `a` < `b` that link, with their `jaccard`."""
+    postings = store(_postings(full, similarity))
+    tokens = store(_hubs(postings).select("token", "least_size", "n_blocks"))
+    placed = _with_room(postings, tokens, similarity)
+    placed = store(placed.join(full.select("node", "parity"), "node"))
+    met = _meet_in_blocks(placed, placed, similarity).where("a.node < b.node")
+    return store(_verify(store(_candidates(met, similarity)), full, similarity))
+
+
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketches of all rows, their distinct sets, and in full those that may have a partner."""
     sketches = store(_sketch(docs, similarity))
     sets = store(_distinct_sets(sketches))
     screened = store(_screen(sketches, sets, similarity))
-    full = store(_full_sets(docs, screened, similarity))
+    return sketches, sets, store(_full_sets(docs, screened, similarity))
+
+
+def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `KEY` of a text with words: its row `count`, `size` and component's `first` row."""
+    sketches, sets, full = _prepare(docs, similarity)
     rooted = _with_roots(sets, _link(full, similarity))
     firsts = store(rooted.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     by_digest = rooted.select("digest", "root").join(firsts, "root")
@@ -264,6 +294,46 @@ def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return store(members.join(by_digest, "digest").select(*KEY, "count", "size", "first"))
 
 
+class SimilarTexts(NamedTuple):
+    """The links between classes of equal shingle sets, and each row's class."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
+    """The whole self-join. Rows with equal sets form a class, named by its smallest `doc_id`.
+
+    `pairs` has `class_a`, `class_b` and `jaccard` once for every two classes that link, the smaller
+    id first and a null id last. `members` is `docs` with `class_id` and `n_links`, the number of
+    other rows that a row links with, its copies included. A text that is null or has no words is a
+    class of its own without links. Where different texts share an id, their classes may too.
+
+    Copies are never expanded, but the cost grows with the links between different texts. To learn
+    only which rows belong together, `find_near_duplicates` is cheaper.
+    """
+    sketches, sets, full = _prepare(docs, similarity)
+    copies = sketches.groupBy("digest").agg(F.count("*").alias("copies"))
+    classes = store(sets.select("digest", "node", "doc_id").join(copies, "digest"))
+    links = _all_links(full, similarity)
+    for side in ("a", "b"):
+        ends = classes.selectExpr(f"node {side}", f"doc_id id_{side}", f"copies copies_{side}")
+        links = store(links.join(ends, side))
+    later = "IF(id_a IS NULL OR id_b IS NULL, NULL, greatest(id_a, id_b)) AS class_b"
+    pairs = links.selectExpr("least(id_a, id_b) AS class_a", later, "jaccard")
+
+    partners = links.selectExpr("stack(2, a, copies_b, b, copies_a) AS (node, partners)")
+    partners = partners.groupBy("node").agg(F.sum("partners").alias("partners"))
+    counted = store(classes.join(partners, "node", "left"))
+    by_row = sketches.select(*KEY, "digest").distinct().join(counted, "digest")
+    own_id = F.col("row.doc_id").cast("long")
+    added = {
+        "class_id": F.when(F.col("copies") > 0, F.col("doc_id")).otherwise(own_id),
+        "n_links": F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners"),
+    }
+    return SimilarTexts(pairs, attach(docs, store(by_row), added))
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles` and `component_id`, the smallest `doc_id` that links lead to.
 

@@ -28,16 +28,21 @@ def components(nodes, links):
     return group
 
 
-def jaccard_components(rows, n, percent):
-    """`doc_id`, `n_shingles` and `component_id` for pairs of id and text."""
-    sets = [shingle_set(text, n) for _, text in rows]
-    links = []
+def jaccard_links(sets, percent):
+    """The similarity of each pair of indexes whose sets link."""
+    links = {}
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and b and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
             shared = len(a & b)
             if 100 * shared >= percent * (len(a) + len(b) - shared):
-                links.append((i, j))
-    group = components(range(len(rows)), links)
+                links[i, j] = shared / (len(a) + len(b) - shared)
+    return links
+
+
+def jaccard_components(rows, n, percent):
+    """`doc_id`, `n_shingles` and `component_id` for pairs of id and text."""
+    sets = [shingle_set(text, n) for _, text in rows]
+    group = components(range(len(rows)), jaccard_links(sets, percent))
     ids = [doc_id for doc_id, _ in rows]
     return [
         {

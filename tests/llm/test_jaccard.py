@@ -1,13 +1,19 @@
 """The Jaccard join and its components against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from dyadlake.llm import jaccard, queries
+from dyadlake.llm import bit_filter, jaccard, queries
 from dyadlake.llm.components import connected_components
-from dyadlake.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates
-from tests.llm.brute_force import components, jaccard_components
+from dyadlake.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    join_similar,
+)
+from tests.llm.brute_force import components, jaccard_components, jaccard_links, shingle_set
 from tests.llm.corpus import (
     assert_passed_through,
     documents,
@@ -44,6 +50,37 @@ def test_edited_copies_are_grouped_as_by_all_pairs(spark, n_words, percent):
     assert_same_rows(records(found.select(RESULT)), jaccard_components(rows, n_words, percent))
 
 
+def test_the_join_lists_every_link_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_POSTINGS", 7)
+    rows = drifting_copies(3) + [(900, None), (901, " ")]
+    sets = [shingle_set(text, 5) for _, text in rows]
+    links = jaccard_links(sets, 80)
+    classes = [sets.index(own) if own else doc_id for own, (doc_id, _) in zip(sets, rows)]
+    degrees = Counter(end for link in links for end in link)
+
+    pairs, members = join_similar(documents(spark, rows))
+    between = [(a, b, value) for (a, b), value in links.items() if {a, b} <= set(classes)]
+    assert sorted(map(tuple, pairs.collect())) == between != []
+    found = members.select("doc_id", "class_id", "n_links").collect()
+    assert sorted(map(tuple, found)) == [(n, own, degrees[n]) for (n, _), own in zip(rows, classes)]
+
+
+def test_the_join_keeps_odd_rows_and_counts_their_copies(spark):
+    pairs, members = join_similar(odd_documents(spark))
+    rows = records(members)
+    assert_passed_through(rows, ["class_id", "n_links"])
+    assert [(row["class_id"], row["n_links"]) for row in rows if row["n_links"]] == [(5, 2)] * 3
+    assert records(pairs) == []
+
+
+def test_groups_are_the_same_when_the_bit_filters_overflow(spark, monkeypatch):
+    monkeypatch.setattr(bit_filter, "MAX_BITS", 64)
+    rows = drifting_copies(5)
+    expected = {row["component_id"] for row in jaccard_components(rows, 5, 80)}
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert column(kept, "doc_id", "doc_id") == sorted(expected)
+
+
 def test_on_the_sample_tables(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(small_dir)]
     found = records(queries.near_duplicate_components(spark, small_dir))
@@ -88,6 +125,7 @@ def test_one_row_of_a_group_stays_even_if_it_is_repeated(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert records(find_near_duplicates(documents(spark, []))) == []
+    assert [records(part) for part in join_similar(documents(spark, []))] == [[], []]
 
 
 def test_components_of_a_long_path_and_a_random_graph(spark):
