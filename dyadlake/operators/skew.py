@@ -1,16 +1,23 @@
 """Plans that stay balanced when one key holds a large share of the rows.
 
 Each function measures its input first, so calling it runs a small Spark job. The measurement
-reads key columns only and is combined on the map side. It picks a plan and never alters a result.
+reads only the keys of a large table and is combined on the map side. It picks a plan and never
+alters a result.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from dyadlake.schemas import MATCH, RUN
-from dyadlake.settings import MAX_BROADCAST_ROWS, max_broadcast_rows, max_group_rows
+from dyadlake.settings import (
+    MAX_BROADCAST_ROWS,
+    max_broadcast_bytes,
+    max_broadcast_rows,
+    max_group_rows,
+)
 from dyadlake.sources.scratch import materialize
 
 MAX_HOT_KEYS = 10_000
@@ -56,15 +63,38 @@ def route_by_size(
     return plan(rows.where(~is_hot), False).unionByName(plan(rows.where(is_hot), True))
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in memory: a word, and whatever text or elements it has."""
+    content = F.lit(0)
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content += sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        content = F.aggregate(value, F.expr("0L"), lambda n, one: n + _bytes_of(one, element))
+    elif isinstance(data_type, MapType):
+        content = _bytes_of(F.map_keys(value), ArrayType(data_type.keyType))
+        content += _bytes_of(F.map_values(value), ArrayType(data_type.valueType))
+    return F.coalesce(content, F.lit(0)).cast("long") + 8
+
+
+def _fits_broadcast(table: DataFrame) -> Column:
+    """An aggregate over `table`: whether both its rows and its bytes are within the limits."""
+    spark = table.sparkSession
+    n_bytes = F.coalesce(F.sum(_bytes_of(F.struct("*"), table.schema)), F.lit(0))
+    return (F.count("*") <= max_broadcast_rows(spark)) & (n_bytes <= max_broadcast_bytes(spark))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a large table to a narrow one that has one row per key, with an inner or left join.
 
-    A lookup within the broadcast limit is broadcast. Of a larger one, only the rows for hot keys
+    A lookup within the broadcast limits is broadcast. Of a larger one, only the rows for hot keys
     are; every other key is small enough for a shuffle join.
     """
-    if lookup.count() <= max_broadcast_rows(lookup.sparkSession):
+    if lookup.agg(_fits_broadcast(lookup)).first()[0]:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _join_around(hot_keys(rows, keys), rows, lookup, keys, how)
 
@@ -78,11 +108,12 @@ def join_runs(
     shuffles by match, as cleaning does, and the two share that shuffle. Where `rows` are costly
     to compute, pass the raw `log` that they come from to be measured in their place.
     """
-    n_runs, lowest, highest = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
+    measured = runs.agg(_fits_broadcast(runs), F.min("run_id"), F.max("run_id"))
+    fits, lowest, highest = measured.first()
     if how in ("inner", "left_semi"):
         # Unlike a join, a range reaches the scan. Ids sort by time, so it skips most older files.
         rows = rows.where(F.col("run_id").between(lowest, highest))
-    if n_runs <= max_broadcast_rows(runs.sparkSession):
+    if fits:
         return rows.join(F.broadcast(runs), "run_id", how)
     log, keys = rows if log is None else log, RUN
     if "match_id" in rows.columns:

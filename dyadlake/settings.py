@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.dyadlake.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.dyadlake.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.dyadlake.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.dyadlake.maxBatchBytes"
 
 
@@ -17,6 +18,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """Size of a table that may be broadcast, however few its rows are."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 2**20)))
+
+
 def max_batch_bytes(spark: SparkSession) -> int:
     """Size of the files in one micro-batch, and so the most work that a stop can undo."""
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 2**30)))
