@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadlake.llm import bpe, chat_template, language, toxicity
+from dyadlake.llm.collocations import find_collocations
+from dyadlake.llm.columns import constant
 from dyadlake.llm.decontamination import find_contamination
 from dyadlake.llm.exact_dedup import find_exact_duplicates
 from dyadlake.llm.jaccard import Similarity, find_near_duplicates
+from dyadlake.llm.minhash import find_near_copies
 from dyadlake.llm.rows import text_bytes
 from dyadlake.llm.sharding import shuffle_into_shards
 from dyadlake.llm.substring_dedup import remove_repeated_substrings
 from dyadlake.llm.token_counts import COUNTS, count_tokens, read_word_pieces
+from dyadlake.llm.whitening import fit_whitening, whiten
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 WORD_PIECES = "piece_bpe_32k.model"
@@ -172,3 +176,33 @@ def repeated_substrings(spark: SparkSession, data_dir: str, length: int = 200) -
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_copy_groups(
+    spark: SparkSession, data_dir: str, words: int = 5, percent: int = 85
+) -> DataFrame:
+    """Each document's group of near copies by MinHash, and whether it is the one that stays."""
+    found = find_near_copies(read_table(spark, data_dir), Similarity(words, percent))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each usable vector's leading whitened coordinates, one per row, and how good the fit is."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening, identity_error = fit_whitening(vectors, components)
+    coordinates = F.posexplode("whitened").alias("index", "coordinate")
+    rows = whiten(vectors, whitening).select("vec_id", "deviation", coordinates)
+    return rows.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.moments.n).cast("long").alias("n"),
+        "deviation",
+        F.col("coordinate").alias("whitened"),
+        F.get(constant(whitening.explained.tolist(), "array<double>"), "index").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """Each language's `top` phrases of two or three words that belong together."""
+    return find_collocations(read_table(spark, data_dir), top=top)

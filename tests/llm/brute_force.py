@@ -91,3 +91,35 @@ def library_encoder(encoding):
         "own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoding.ids, special_tokens={}
     )
     return own.encode_ordinary
+
+
+def phrase_counts(rows, max_words):
+    """The count of each language and tuple of words, for pairs of language and text."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for n in range(1, max_words + 1):
+                runs = (tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+                counts.update(("und" if lang is None else lang, run) for run in runs)
+    return counts
+
+
+def collocations(rows, max_words=3, min_count=10, top=2000):
+    """Each language's best phrases, for pairs of language and text."""
+    f, totals, nested, found = phrase_counts(rows, max_words), Counter(), set(), []
+    candidates = [(lang, run) for (lang, run), a in f.items() if len(run) > 1 and a >= min_count]
+    for (lang, run), a in f.items():
+        totals[lang] += a * (len(run) == 1)
+    for lang, run in candidates:
+        inner = {run[i:j] for i, j in combinations(range(len(run) + 1), 2)} - {run}
+        nested |= {(lang, part) for part in inner if 100 * f[lang, run] >= 50 * f[lang, part]}
+    for lang, run in set(candidates) - nested:
+        a = f[lang, run]
+        sides = [(k, f[lang, run[:k]], f[lang, run[k:]]) for k in range(1, len(run))]
+        score, _, left, right = min((10**6 * a * a // (x * y), k, x, y) for k, x, y in sides)
+        counts = {"a": a, "l": left, "r": right, "n": totals[lang], "score": score}
+        found.append({"lang": lang, "phrase": " ".join(run), **counts})
+    found.sort(key=lambda row: (row["lang"], -row["score"], -row["a"], row["phrase"].encode()))
+    lists = (list(own)[:top] for _, own in groupby(found, lambda row: row["lang"]))
+    return [{**row, "rank": rank} for own in lists for rank, row in enumerate(own, start=1)]
