@@ -1,19 +1,19 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-Spark counts in how many toxic and clean texts each hashed n-gram of a word occurs. The n-grams that
-tell the two apart become features worth their log-count ratio when present, and a logistic
-regression weighs them. The method follows Wang and Manning, "Baselines and Bigrams" (2012).
+Spark counts in how many toxic and clean texts each hashed n-gram of a word occurs. When present, an
+n-gram is worth its log-count ratio, shrunk by the chance that the ratio is mere luck. No n-gram is
+left out. A logistic regression weighs those values, after they have been normalised for the length
+of the text. The method follows Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadlake.llm.columns import per_text
@@ -23,52 +23,85 @@ from dyadlake.llm.steps import store
 from dyadlake.settings import require_positive
 
 GRAM_SIZES = range(3, 9)
-BUCKET_BITS = 19
+BUCKET_BITS = 20
 SMOOTHING = 1.0
-RIDGE = 1.0
-BLOCK_ROWS = 2048
-MAX_ITERATIONS = 300
-TOLERANCE = 1e-7
+# The log odds, before any counting, against an n-gram having a bearing on toxicity.
+DOUBT = 12.0
+# A text whose squared values sum to this share of a typical toxic text's is at half strength.
+FAINT = 0.01
+RIDGE = 0.01
+# The constant feature that carries the bias.
+INTERCEPT = 0.1
+MAX_EPOCHS = 20
+TOLERANCE = 1e-3
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-class Features:
-    """The hashes of the chosen n-grams, in ascending order.
-
-    They are compared in full: a long text has so many n-grams that it would hit mere buckets.
-    """
-
-    def __init__(self, grams: np.ndarray):
-        self.grams = grams
-        self.has_gram = np.zeros(2**BUCKET_BITS, bool)
-        self.has_gram[buckets(grams, BUCKET_BITS)] = True
-
-    def present(self, data: bytes) -> np.ndarray:
-        """Whether each feature occurs anywhere in the text."""
-        found = np.zeros(len(self.grams), bool)
-        for hashes in subword_hashes(data, GRAM_SIZES):
-            likely = hashes[self.has_gram.take(buckets(hashes, BUCKET_BITS))]
-            places = self.grams.searchsorted(likely)
-            found[places[self.grams.take(places, mode="clip") == likely]] = True
-        return found
+def _tags(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits of each hash that follow those of its bucket."""
+    return (hashes >> (32 - BUCKET_BITS)).astype(np.int32)
 
 
 @dataclass
 class ToxicityModel:
-    """Features with their log-count ratios and regression weights."""
+    """Log-count `ratios` and regression `weights` of two features for each bucket of n-grams.
+
+    The most telling n-gram of a bucket, whose tag is in `owners`, has one feature to itself, and
+    all others share the second. So the many n-grams of a long text do not pass for telling ones.
+    """
 
-    features: Features
+    owners: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = 0.0
+    faint: float = 1.0
+
+    def features(self, data: bytes) -> np.ndarray:
+        """The features that occur anywhere in a text."""
+
+        def of_slice(hashes: np.ndarray) -> np.ndarray:
+            places = buckets(hashes, BUCKET_BITS)
+            return distinct(2 * places.astype(np.int32) + (self.owners[places] == _tags(hashes)))
+
+        slices = map(of_slice, subword_hashes(data, GRAM_SIZES))
+        return reduce(lambda so_far, more: distinct(np.append(so_far, more)), slices)
+
+    def values(self, features: np.ndarray) -> np.ndarray:
+        """The ratios of a text's features, scaled to a length of less than 1."""
+        ratios = self.ratios.take(features)
+        return ratios / np.sqrt(self.faint + np.square(ratios).sum())
 
     def score(self, data: bytes) -> float:
         """The probability that a text would be labelled toxic."""
-        present = self.features.present(data)
-        return float(_sigmoid(self.ratios[present] @ self.weights[present] + self.bias))
+        features = self.features(data)
+        return self._chance(features, self.values(features))
+
+    def _chance(self, features: np.ndarray, values: np.ndarray) -> float:
+        return float(_sigmoid(float((self.weights.take(features) * values).sum()) + self.bias))
+
+    def fit(self, texts: Sequence[bytes], labels: Sequence[bool]) -> None:
+        """Ridge logistic regression by coordinate ascent on its dual, which has a value per text."""
+        examples = list(map(self.features, texts))
+        strengths = [np.square(self.ratios.take(features)).sum() for features in examples]
+        self.faint = float(FAINT * np.average(strengths, weights=labels)) or 1.0
+        duals, random = np.zeros(len(examples)), np.random.default_rng(0)
+        for _ in range(MAX_EPOCHS):
+            before = duals.copy()
+            for index in random.permutation(len(examples)):
+                features = examples[index].astype(np.intp)
+                values = self.values(features)
+                curvature = (np.square(values).sum() + INTERCEPT**2) / (4 * RIDGE)
+                error = labels[index] - self._chance(features, values)
+                step = float((error - duals[index]) / (1 + curvature))
+                if abs(step) > TOLERANCE:
+                    duals[index] += step
+                    self.weights[features] += step / RIDGE * values
+                    self.bias += step / RIDGE * INTERCEPT**2
+            if abs(duals - before).max() < 10 * TOLERANCE:
+                break
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -99,112 +132,80 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["gram", "clean", "toxic"])
 
 
-def _evidence(n_clean: int, n_toxic: int) -> Column:
-    """The G statistic against the claim that an n-gram is as common in toxic as clean texts."""
+def _shrunk_ratio(n_clean: int, n_toxic: int) -> Column:
+    """An n-gram's log-count ratio, times the chance that it is not as common in both classes."""
 
     def likelihood(hits: Column, total: int) -> Column:
         outcomes = (hits, total - hits)
         return sum(F.coalesce(n * F.log(F.try_divide(n, F.lit(total))), F.lit(0)) for n in outcomes)
 
+    def log_share(hits: Column, total: int) -> Column:
+        return F.log((hits + SMOOTHING) / (total + 2 * SMOOTHING))
+
     clean, toxic = F.col("clean"), F.col("toxic")
     apart = likelihood(clean, n_clean) + likelihood(toxic, n_toxic)
-    return 2 * (apart - likelihood(clean + toxic, n_clean + n_toxic))
-
-
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
-    """Limited-memory BFGS from zero, for a convex `objective` that returns value and gradient."""
-    point, memory = np.zeros(size), deque(maxlen=20)
-    value, gradient = objective(point)
-    scale = 1 / (1 + np.linalg.norm(gradient))
-    for _ in range(MAX_ITERATIONS):
-        step, shares = gradient.copy(), []
-        for moved, turned in reversed(memory):
-            shares.append(moved @ step / (moved @ turned))
-            step -= shares[-1] * turned
-        step *= scale
-        for moved, turned in memory:
-            step += moved * (shares.pop() - turned @ step / (moved @ turned))
-        if gradient @ step < TOLERANCE * value:
-            break
-        while (reached := objective(point - step))[0] > value - 1e-4 * (gradient @ step):
-            step /= 2
-        moved, turned = -step, reached[1] - gradient
-        memory.append((moved, turned))
-        scale = moved @ turned / (turned @ turned)
-        point, (value, gradient) = point - step, reached
-    return point
-
-
-def _fit_logistic(
-    patterns: np.ndarray, ratios: np.ndarray, n_texts: np.ndarray, n_toxic: np.ndarray
-) -> np.ndarray:
-    """Ridge logistic regression: the weights, then the bias.
-
-    Each row of `patterns` holds, as packed bits, the features that `n_texts` texts have in common.
-    """
-    scales, blocks = np.append(ratios, 1), []
-    for start in range(0, len(patterns), BLOCK_ROWS):
-        rows = slice(start, start + BLOCK_ROWS)
-        present = np.unpackbits(patterns[rows], axis=1, count=len(scales))
-        present[:, -1] = 1
-        blocks.append((rows, present.sum(axis=1, dtype=int), present.nonzero()[1].astype(np.int32)))
+    evidence = apart - likelihood(clean + toxic, n_clean + n_toxic)
+    return (log_share(toxic, n_toxic) - log_share(clean, n_clean)) / (1 + F.exp(DOUBT - evidence))
+
+
+def _naive_bayes(sample: DataFrame, n_clean: int, n_toxic: int) -> ToxicityModel:
+    """A model without weights. A shared feature has the mean ratio of its n-grams."""
+    counts = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long")
+    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    rated = counts.select("gram", _shrunk_ratio(n_clean, n_toxic).alias("ratio"))
+    bucket = F.shiftrightunsigned("gram", 64 - BUCKET_BITS).cast("int").alias("bucket")
+    owner = F.max(F.struct(F.abs("ratio"), "gram", "ratio")).alias("owner")
+    filled = rated.groupBy(bucket).agg(owner, F.sum("ratio").alias("sum"), F.count("*").alias("n"))
+    columns = ("owner.gram", "float((sum - owner.ratio) / greatest(n - 1, 1))", "float(owner.ratio)")
+    table = store(filled.selectExpr("bucket", *columns).toDF("bucket", "gram", "shared", "own"))
+    places, grams, shared, own = (column.to_numpy() for column in table.toArrow().columns)
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        value, gradient = RIDGE * weights @ weights / 2, RIDGE * weights
-        for rows, sizes, features in blocks:
-            logits = np.add.reduceat((scales * weights).take(features), np.cumsum(sizes) - sizes)
-            value += n_texts[rows] @ np.logaddexp(0, logits) - n_toxic[rows] @ logits
-            errors = n_texts[rows] * _sigmoid(logits) - n_toxic[rows]
-            gradient += scales * np.bincount(features, errors.repeat(sizes), len(scales))
-        return value, gradient
+    owners, ratios = np.zeros(2**BUCKET_BITS, np.int32), np.zeros(2 * 2**BUCKET_BITS, np.float32)
+    owners[places], ratios[2 * places], ratios[2 * places + 1] = _tags(grams), shared, own
+    return ToxicityModel(owners, ratios, weights=np.zeros_like(ratios))
 
-    return _minimise(loss, len(scales))
+
+def _fetch(texts: DataFrame, n_bytes: int, budget: int) -> list[bytes]:
+    """Random whole texts, out of `n_bytes` of them, up to the one that uses up the `budget`."""
+    draw, size = F.pmod(F.xxhash64("data"), F.lit(n_bytes + 1)), F.length("data")
+    spent = F.sum(size).over(Window.partitionBy("toxic").orderBy(draw)) - size
+    drawn = texts.where(draw < 2 * budget).withColumn("spent", spent).where(f"spent < {budget}")
+    return sorted(drawn.select("data").toArrow()[0].to_pylist())
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 50_000,
-    max_features: int = 2048,
-    min_evidence: float = 20.0,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_fit_bytes: int = 7 * 2**20
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents that `labels` covers.
 
     `labels` has `doc_id` and `toxic`. Null labels are skipped, and an id that is labelled both
-    ways is toxic. Equal texts count once. Features are the `max_features` n-grams with the
-    largest G statistic, if it reaches `min_evidence`; chance gets about one in 100,000 over
-    the default. That bar keeps chance associations from adding up in a long clean text. Without
-    examples, nothing is toxic.
+    ways is toxic. Equal texts count once. The ratios come from all these texts. The regression is
+    fitted on a random `max_fit_bytes` of them, up to half of which are toxic, and its bias is then
+    set right for that. Without toxic examples nothing is toxic, and without clean ones everything.
     """
-    require_positive(max_rows=max_rows, max_features=max_features)
+    require_positive(max_rows=max_rows, max_fit_bytes=max_fit_bytes)
     sample = store(_labelled_sample(docs, labels, max_rows))
-    n_clean, n_toxic = sample.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    counts = sample.mapInArrow(_count_grams, "gram long, clean long, toxic long")
-    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
-    evidence = _evidence(n_clean, n_toxic)
-    best = store(counts.where(evidence >= min_evidence)).orderBy(evidence.desc(), "gram")
-    grams, clean, toxic = np.array(sorted(best.take(max_features)), np.int64).reshape(-1, 3).T
-    features = Features(grams)
-    if n_clean + n_toxic == 0:
-        return ToxicityModel(features, np.empty(0), np.empty(0), bias=-np.inf)
-
-    def log_share(count: np.ndarray, total: int) -> np.ndarray:
-        return np.log((count + SMOOTHING) / (total + 2 * SMOOTHING))
-
-    ratios = log_share(toxic, n_toxic) - log_share(clean, n_clean)
-    pattern = per_text(lambda data: np.packbits(features.present(data)).tobytes(), "binary")
-    groups = sample.groupBy(pattern(F.col("data"))).agg(F.count("*"), F.count_if("toxic"))
-    packed, *sizes = zip(*sorted(groups.collect()))
-    patterns = np.stack([np.frombuffer(bits, np.uint8) for bits in packed])
-    fitted = _fit_logistic(patterns, ratios, *map(np.array, sizes))
-    return ToxicityModel(features, ratios, weights=fitted[:-1], bias=float(fitted[-1]))
+    clean, toxic = sample.where("NOT toxic"), sample.where("toxic")
+    (n_clean, clean_bytes), (n_toxic, toxic_bytes) = (
+        own.selectExpr("count(*)", "zeroifnull(sum(length(data)))").first() for own in (clean, toxic)
+    )
+    model = _naive_bayes(sample, n_clean, n_toxic)
+    half = max_fit_bytes // 2 + 1
+    bad = _fetch(toxic, toxic_bytes, half)
+    good = _fetch(clean, clean_bytes, max(half, max_fit_bytes - toxic_bytes))
+    if bad and good:
+        model.fit(good + bad, [False] * len(good) + [True] * len(bad))
+        model.bias += float(np.log(len(good) / n_clean) - np.log(len(bad) / n_toxic))
+    else:
+        model.bias = np.inf if n_toxic > n_clean else -np.inf
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on and else 0.
 
     Only `text` is read, all of it, in one pass without a shuffle. A null or empty text scores
-    like any other in which no feature occurs.
+    like any other without a word.
     """
     packed = pack(docs, per_text(model.score, "double")(F.col("text")).alias("score"))
     score = F.col("score")

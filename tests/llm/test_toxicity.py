@@ -39,6 +39,48 @@ def test_held_out_sample_documents_are_told_apart(spark, medium_dir):
     right = [row["predicted"] == labels[row["doc_id"]] for row in held_out]
     assert np.mean(right) > max(0.95, 1 - np.mean([labels[row["doc_id"]] for row in held_out]))
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in rows)
+    flagged = [labels[row["doc_id"]] for row in held_out if row["predicted"]]
+    assert all(flagged)
+    assert len(flagged) >= 0.6 * sum(labels[row["doc_id"]] for row in held_out)
+
+
+def test_a_few_dozen_labels_already_rank_toxic_texts_first(spark, small_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in sample_rows(small_dir, "labels")}
+    scores = {0: [], 1: []}
+    for row in records(queries.toxicity_scores(spark, small_dir).where("held_out")):
+        scores.get(labels.get(row["doc_id"]), []).append(row["score"])
+    assert min(scores[1]) >= 0.5 > max(scores[0])
+
+
+def test_scores_match_a_dense_calculation_on_every_n_gram(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOLERANCE", 1e-7)
+    monkeypatch.setattr(toxicity, "MAX_EPOCHS", 1000)
+    texts = [f"{prose(2, n)} {INSULTS[n % 3] * (n % 4 == 0)}" for n in range(90)]
+    y = np.array([n % 4 == 0 or n == 7 for n in range(60)])
+    grams = [
+        {f" {w} "[i : i + n] for w in text.split() for n in range(3, 9) for i in range(len(w) + 3 - n)}
+        for text in texts
+    ]
+    present = np.array([[gram in own for gram in sorted(set().union(*grams[:60]))] for own in grams])
+
+    def fit(rows):
+        shares = np.clip([rows.mean(axis=0), 1 - rows.mean(axis=0)], 1e-300, 1)
+        return len(rows) * (shares * np.log(shares)).sum(axis=0)
+
+    bad, good = present[:60][y], present[:60][~y]
+    ratios = np.log((bad.sum(0) + 1) / (len(bad) + 2) * (len(good) + 2) / (good.sum(0) + 1))
+    x = present * ratios / (1 + np.exp(toxicity.DOUBT - fit(bad) - fit(good) + fit(present[:60])))
+    squares = (x**2).sum(axis=1, keepdims=True)
+    x = np.c_[x / np.sqrt(squares + toxicity.FAINT * squares[:60][y].mean()), [0.1] * 90]
+    weights, ridge = np.zeros(x.shape[1]), toxicity.RIDGE
+    for _ in range(8000):
+        errors = 1 / (1 + np.exp(-x[:60] @ weights)) - y
+        weights -= 0.3 * (errors @ x[:60] + ridge * weights)
+
+    labels = spark.createDataFrame(list(enumerate(map(int, y))), LABELS)
+    trained = train_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    scores = [trained.score(text.encode()) for text in texts]
+    assert scores == pytest.approx(1 / (1 + np.exp(-x @ weights)), abs=1e-3)
 
 
 @pytest.mark.parametrize("length", [0, 20, 30_000])
@@ -49,7 +91,7 @@ def test_one_insult_decides_in_a_text_of_any_length(model, length):
 
 
 def test_features_are_scaled_by_their_log_count_ratios(model):
-    assert (model.ratios[model.features.present(b"snurflewump")] > 3).all()
+    assert (model.ratios[model.features(b"snurflewump")] > 3).all()
 
 
 def test_copies_of_one_text_teach_no_features(model):
