@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dyadlake.llm.columns import constant, per_text
 from dyadlake.llm.hashing import buckets, subword_hashes
 from dyadlake.llm.rows import pack, unpack
+from dyadlake.llm.steps import store
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.settings import require_positive
 
@@ -28,6 +29,7 @@ DIMENSIONS = 16
 LEARNING_RATE = 2.0
 SNIPPET_BYTES = (12, 1200)
 CALIBRATION_SNIPPETS = 2000
+LOTS = 2**62
 
 
 def subwords(data: bytes) -> Iterator[np.ndarray]:
@@ -102,14 +104,28 @@ class LanguageModel:
         self.threshold = max(0.5, float(fitted.max(axis=1)[surest_first][precise].min(initial=1)))
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], budget: int, seed: int) -> DataFrame:
-    """Random whole texts with at most `budget` bytes for each language of `sizes`."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**40)) / 2**40
-    total = constant(sizes, "map<string,long>")[F.col("lang")]
-    # Thinning first leaves the window about twice the budget, however large the corpus is.
-    thinned = labelled.where((draw * total < 2 * budget) & (F.octet_length("text") <= budget))
-    spent = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy(draw))
-    return thinned.distinct().withColumn("spent", spent).where(F.col("spent") <= budget)
+def _sample(labelled: DataFrame, max_bytes: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
+    """Random distinct texts within each language's share of `max_bytes`, or else its shortest.
+
+    Also returns how many bytes of distinct texts each language has.
+    """
+    drawn = labelled.select(
+        "*",
+        F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(LOTS)).alias("lot"),
+        F.octet_length("text").cast("long").alias("size"),
+    )
+    lots = store(drawn.drop("text").distinct())
+    budget = max_bytes // max(lots.select("lang").distinct().count(), 1)
+    # Thinning by lot leaves the window about twice the budget, however large the corpus is.
+    rate = f"least({2 * budget} / sum(IF(size <= {budget}, size, NULL)), 1)"
+    facts = ("sum(size)", f"bigint({rate} * {LOTS})", "min((size, lot)).lot")
+    listed = collect_bounded(lots.groupBy("lang").agg(*map(F.expr, facts)), "The list of languages")
+    own = constant({lang: bars for lang, _, *bars in listed}, "map<string,array<long>>")[drawn.lang]
+    is_shortest = F.col("lot") == own[1]
+    thinned = drawn.where(is_shortest | (F.col("lot") < own[0]) & (F.col("size") <= budget))
+    spent = F.sum("size").over(Window.partitionBy("lang").orderBy("lot"))
+    sample = thinned.distinct().withColumn("spent", spent).where(f"spent <= greatest({budget}, size)")
+    return sample, {lang: n_bytes for lang, n_bytes, *_ in listed}
 
 
 def _snippets(
@@ -133,7 +149,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`, skipping rows without a language or without a letter.
 
-    At most `max_sample_bytes` of distinct texts are fetched, split evenly among the languages.
+    At most `max_sample_bytes` of distinct texts are fetched, split evenly among the languages. A
+    language whose texts all exceed its share still gets its shortest, and copies count once.
     Gradient descent sees `steps` passages of them, so allow a few thousand per language. A fifth
     of the texts is held back to calibrate the scores, and to set the threshold at which accepted
     predictions are right with `precision`. Without examples, the model predicts `und`.
@@ -141,10 +158,8 @@ def train_language_model(
     require_positive(max_sample_bytes=max_sample_bytes, steps=steps)
     usable = F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     labelled = docs.where(usable).select(F.col("lang").cast("string"), "text")
-    totals = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")))
-    sizes = dict(collect_bounded(totals, "The list of languages"))
+    sample, sizes = _sample(labelled, max_sample_bytes, seed)
     texts: dict[str, list[bytes]] = {}
-    sample = _sample(labelled, sizes, max_sample_bytes // max(len(sizes), 1), seed)
     for lang, _, text in sorted(sample.select("lang", "spent", "text").collect()):
         texts.setdefault(lang, []).append(text.encode())
 

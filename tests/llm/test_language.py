@@ -1,9 +1,11 @@
 """Language identification: held-out accuracy, calibration and odd rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from dyadlake.llm import hashing, queries
+from dyadlake.llm import hashing, language, queries
 from dyadlake.llm.language import identify_language, subwords, train_language_model
 from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose, sample_rows
 from tests.support import column, records
@@ -28,6 +30,34 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert np.mean(right) >= 0.98
 
 
+def test_languages_of_much_repeated_or_only_long_texts_are_learned(spark):
+    repeated = [(prose(20, n % 3, "abcd"), "ab") for n in range(30_000)]
+    long = [(prose(3000, n, "wxyz"), "yz") for n in range(3)]
+    docs = spark.createDataFrame(repeated + long, LABELLED)
+    model = train_language_model(docs, max_sample_bytes=4000, steps=500)
+    assert [model.predict(text)[0] for text in (b"abba dcba", b"xyzzy wyx")] == ["ab", "yz"]
+
+
+def test_a_prediction_is_the_softmax_of_the_mean_subword_embedding(model):
+    def row_of(subword):
+        state = 0
+        for char in subword:
+            state = (state + ord(char)) * int(hashing.GOLDEN) % 2**64
+        return state >> (64 - language.BUCKET_BITS)
+
+    padded = [" ab ", " éjk ", " h "]
+    rows = [row_of(w[i : i + n]) for w in padded for n in (2, 3, 4) for i in range(len(w) - n + 1)]
+    trust = model.sharpness * len(rows) / (len(rows) + model.half_trust)
+    odds = np.exp(trust * model.embeddings[rows].mean(axis=0) @ model.weights)
+    expected = model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-5)
+    assert model.predict("AB, éjk 42 h".encode()) == expected
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert undecided.predict("éjk".encode()) == ("aa", 0.5)
+
+
 def test_scores_are_calibrated_and_rejection_raises_precision(model):
     guesses = [
         (*model.predict(prose(1, -n, letters)[:3].encode()), lang)
