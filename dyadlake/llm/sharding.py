@@ -3,6 +3,8 @@
 Under a uniformly random permutation, the numbers of rows that each partition sends to each shard
 follow a multivariate hypergeometric law. So that matrix is drawn first. Each partition permutes
 its rows and deals them out by its line of the matrix, and each shard permutes what it receives.
+Where shards are many, a column of the matrix stands for a stretch of consecutive ones, which is
+permuted as a whole and then cut. So the matrix stays small and the input keeps all its partitions.
 The method follows Gustedt, "Efficient sampling of random permutations" (2008).
 """
 
@@ -17,8 +19,9 @@ from dyadlake.llm.rows import pack, unpack
 from dyadlake.settings import require_positive
 from dyadlake.sources.scratch import shared_folder
 
-# Bounds both the matrix, which is a literal, and the broadcast table of lane offsets.
+# Bounds the broadcast table of lane offsets, and the matrix, a literal, down to a single column.
 MAX_CELLS = 2**20
+MAX_RECEIVERS = 64
 NUMPY_POPULATION_LIMIT = 10**9
 ROW_NUMBER_BITS = 33
 
@@ -70,11 +73,14 @@ def _lot(seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), place), 1)
 
 
-def _deal(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Permute each partition in place and cut it into stretches, one per `shard`."""
+def _partition_sizes(rows: DataFrame) -> list[int]:
     sizes = dict(rows.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect())
-    listed = [sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)]
-    stretch_ends = communication_matrix(listed, n_shards, seed).cumsum(axis=1)
+    return [sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)]
+
+
+def _deal(rows: DataFrame, sizes: Sequence[int], n_receivers: int, seed: int) -> DataFrame:
+    """Permute each partition in place and cut it into stretches, one per `receiver`."""
+    stretch_ends = communication_matrix(sizes, n_receivers, seed).cumsum(axis=1)
     own_ends = constant(stretch_ends.tolist(), "array<array<long>>")[F.col("partition")]
     permuted = rows.withColumn("lot", _lot(seed, "send")).sortWithinPartitions("lot")
     numbered = permuted.select(
@@ -84,7 +90,16 @@ def _deal(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
         _lot(seed, "receive").alias("lot"),
     )
     passed = F.filter(own_ends, lambda end: end <= F.col("position"))
-    return numbered.select("row", "lot", F.size(passed).alias("shard"))
+    return numbered.select("row", "lot", F.size(passed).alias("receiver"))
+
+
+def _shard_and_slot(n_rows: int, n_shards: int) -> dict[str, Column]:
+    """Where the row at `position` of the whole permutation goes. The first shards are longer."""
+    even, odd = divmod(n_rows, n_shards)
+    later = f"(position - {odd}) div {max(even, 1)}"
+    shard = f"IF(position < {odd * (even + 1)}, position div {even + 1}, {later})"
+    slot = f"position - {shard} * {even} - least({shard}, {odd})"
+    return {"shard": F.expr(shard).cast("int"), "slot": F.expr(slot)}
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -98,20 +113,22 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     and the sizes of those lanes give their first slots.
     """
     require_positive(n_shards=n_shards)
-    if n_shards > MAX_CELLS:
-        raise ValueError(f"n_shards must not exceed {MAX_CELLS}, got {n_shards}")
-    most = MAX_CELLS // n_shards
+    pinned = _pin_partitions(pack(rows))
+    sizes = _partition_sizes(pinned)
+    n_receivers = min(n_shards, MAX_RECEIVERS, MAX_CELLS // len(sizes) or 1)
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_lanes = min(most, 16 * n_tasks // n_shards + 1)
-    dealt = _deal(_pin_partitions(pack(rows).coalesce(most)), n_shards, seed)
-    dealt = dealt.withColumn("lane", F.expr(f"lot div {(2**63 - 1) // n_lanes}"))
-
-    size = F.col("count")
-    first_slot = F.sum(size).over(Window.partitionBy("shard").orderBy("lane")) - size
-    lanes = dealt.groupBy("shard", "lane").count().withColumn("first_slot", first_slot)
-    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("lot")) - 1
-    placed = dealt.withColumn("in_lane", in_lane).join(F.broadcast(lanes), ["shard", "lane"])
-    return unpack(placed, {"shard": F.col("shard"), "slot": F.expr("first_slot + in_lane")})
+    n_lanes = min(MAX_CELLS, 16 * n_tasks) // n_receivers + 1
+    dealt = _deal(pinned, sizes, n_receivers, seed)
+    dealt, lane = dealt.selectExpr("*", f"lot div {(2**63 - 1) // n_lanes} lane"), ["receiver", "lane"]
+
+    even, odd = divmod(sum(sizes), n_receivers)
+    start, size = F.expr(f"bigint(receiver) * {even} + least(receiver, {odd})"), F.col("count")
+    first = start + F.sum(size).over(Window.partitionBy("receiver").orderBy("lane")) - size
+    lanes = dealt.groupBy(lane).count().withColumn("first", first)
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("lot")) - 1
+    placed = dealt.withColumn("in_lane", in_lane).join(F.broadcast(lanes), lane)
+    placed = placed.withColumn("position", F.expr("first + in_lane"))
+    return unpack(placed, _shard_and_slot(sum(sizes), n_shards))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

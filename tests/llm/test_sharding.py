@@ -20,6 +20,29 @@ def test_the_matrix_has_exact_margins_and_hypergeometric_cells():
     assert draws[:, 3, 3].var() == pytest.approx(62 * share * (1 - share) * 41 / 102, rel=0.1)
 
 
+@pytest.mark.parametrize(("n_rows", "n_shards"), [(2345, 16), (2345, 1000), (50, 2**21)])
+def test_shards_are_filled_as_by_dealing_one_row_at_a_time(spark, n_rows, n_shards):
+    placed = records(shuffle_into_shards(spark.range(n_rows, numPartitions=7), n_shards))
+    dealt = sorted((number % n_shards, number // n_shards) for number in range(n_rows))
+    assert sorted((row["shard"], row["slot"]) for row in placed) == dealt
+    assert sorted(row["id"] for row in placed) == list(range(n_rows))
+
+
+def test_a_bounded_matrix_does_not_reduce_the_number_of_tasks(spark, monkeypatch):
+    shapes = []
+
+    def recorded(*arguments):
+        matrix = communication_matrix(*arguments)
+        shapes.append(matrix.shape)
+        return matrix
+
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    monkeypatch.setattr(sharding, "MAX_CELLS", 60)
+    sharded = shuffle_into_shards(spark.range(20_000, numPartitions=20), 10_000)
+    assert set(column(sharded.groupBy("shard").count(), "count")) == {2}
+    assert shapes == [(20, 3)]
+
+
 def test_populations_of_billions_are_drawn_by_the_same_law():
     random, billion = np.random.default_rng(0), 10**9
     good, bad, taken = 10 * billion, 30 * billion, 8 * billion
