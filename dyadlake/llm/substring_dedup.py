@@ -96,12 +96,16 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFr
     orders = pieces.join(crowds, "anchor").groupBy(*(F.col("source")[k].alias(k) for k in KEY))
     orders = orders.agg(F.collect_list(order).alias("orders"))
 
-    def filled(order: Column) -> Column:
-        size = (order["n_windows"] + length - 1).cast("int")
-        return order.withField("data", F.substring("data", order["offset"].cast("int") + 1, size))
+    def fill_from(data: Column) -> Column:
+        def filled(order: Column) -> Column:
+            start, size = order["offset"] + 1, order["n_windows"] + length - 1
+            return order.withField("data", F.substring(data, start.cast("int"), size.cast("int")))
 
+        return F.transform("orders", filled)
+
+    # Each reading of a binary column copies it, so it is bound once for all pieces of the text.
     sources = texts.select(*KEY, "data").join(orders, KEY).dropDuplicates(KEY)
-    return sources.select(F.inline(F.transform("orders", filled))).drop("offset", "n_windows")
+    return sources.select(F.inline(let(F.col("data"), fill_from))).drop("offset", "n_windows")
 
 
 def _merge_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
@@ -173,7 +177,8 @@ def remove_repeated_substrings(
     one text into the next. Adds `removed_spans` (maximal runs of UTF-8 bytes, from `start` up to
     `stop`), `kept_bytes`, and `kept_text`, where a character that was cut is U+FFFD. A null text
     counts as empty, and a repeated row as another occurrence. `max_anchor_pieces` is the most
-    pieces that are merged for one anchor before it is split; it never changes the result.
+    pieces that are merged for one anchor before it is split; it never changes the result. The
+    cost is linear in a text's length, also where a very long text is repeated whole.
     """
     require_positive(length=length, max_anchor_pieces=max_anchor_pieces)
     grams = sorted({length // 6 or 1, length - length // 3, length - length // 25, length})

@@ -106,3 +106,10 @@ def test_odd_rows_each_count_as_an_occurrence(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeated_substrings(documents(spark, []))) == []
+
+
+def test_two_copies_of_a_very_long_text_are_removed_whole(spark):
+    text = prose(300_000, "long")
+    removed = remove_repeated_substrings(documents(spark, [(1, text), (2, text)]))
+    spans = [row["removed_spans"] for row in records(removed.select("removed_spans"))]
+    assert spans == [[{"start": 0, "stop": len(text)}]] * 2
