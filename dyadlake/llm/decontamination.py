@@ -2,8 +2,11 @@
 
 Of the k-grams in each window of words, the one with the least hash is a fingerprint. A window that
 a document shares with a benchmark item has the same least k-gram in both, so joining fingerprints
-cannot miss it. Each hit is then extended word by word, which makes the result exact. The method
-follows Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+cannot miss it. Each hit is then extended to the few whole windows that chose it, and those are held
+against the benchmark's distinct windows. That makes the result exact, and a stock phrase that many
+items share pairs no document with any of them.
+The method follows Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
+(2003).
 """
 
 from collections.abc import Sequence
@@ -26,9 +29,9 @@ FILTER_BITS_PER_FINGERPRINT = 1024
 # Lower-cases A-Z and turns every other ASCII byte that is not a letter or digit into a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
-# `before` runs backwards from the k-gram and `after` forwards from its first word, each as far
-# as a window that contains the k-gram can reach.
-_PROBES = "array<struct<window int, fingerprint long, position int, before string, after string>>"
+# A `passage` holds all windows that have the fingerprint as their least, from the word at `start`.
+_PROBES = "array<struct<window int, fingerprint long, start int, passage string>>"
+_WINDOW = ["fingerprint", "words"]
 
 
 def _words(data: bytes) -> list[bytes]:
@@ -36,86 +39,73 @@ def _words(data: bytes) -> list[bytes]:
 
 
 def winnow(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the least k-gram in every `window` words; the first wins a tie."""
+    """The least k-gram hash of every `window` words, once for each run of windows that share it.
+
+    Returns the position of each run's first window, and the hashes.
+    """
     if len(hashes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     k = min(GRAM_WORDS, window)
     grams = gram_hashes(hashes, k).view(np.int64)
-    least = sliding_window_view(grams, window - k + 1).argmin(axis=1)
-    least += np.arange(len(least))
-    positions = least[np.append(True, least[1:] != least[:-1])]
-    return positions, grams[positions]
+    least = sliding_window_view(grams, len(hashes) - window + 1).min(axis=0)
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    return starts, least[starts]
 
 
 def _probes(
-    words: Sequence[bytes], window: int, positions: np.ndarray, fingerprints: np.ndarray
+    words: Sequence[bytes], hashes: np.ndarray, window: int, known: BitFilter | None = None
 ) -> list[tuple]:
-    reach = window - min(GRAM_WORDS, window)
-    return [
-        (
-            window,
-            fingerprint,
-            at,
-            b" ".join(reversed(words[max(at - reach, 0) : at])).decode(errors="replace"),
-            b" ".join(words[at : at + window]).decode(errors="replace"),
-        )
-        for at, fingerprint in zip(positions.tolist(), fingerprints.tolist())
-    ]
-
-
-def _item_probes(benchmark: DataFrame, window: int) -> DataFrame:
+    starts, fingerprints = winnow(hashes, window)
+    chosen = np.flatnonzero(known.may_hold(fingerprints)) if known else range(len(starts))
+    stops = np.append(starts[1:] + window - 1, len(words))
+    passages = (b" ".join(words[starts[i] : stops[i]]).decode(errors="replace") for i in chosen)
+    return [(window, fingerprints[i], starts[i], text) for i, text in zip(chosen, passages)]
+
+
+def _extend(probes: DataFrame) -> DataFrame:
+    """One row per window of each probe, with its `words` and its own `start`."""
+    split = probes.withColumn("passage", F.split("passage", " "))
+    shifted = split.selectExpr("*", "explode(sequence(0, size(passage) - window)) AS shift")
+    words = F.expr("array_join(slice(passage, shift + 1, window), ' ')")
+    return shifted.withColumns({"words": words, "start": F.expr("start + shift")})
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct `_WINDOW` of the benchmark, with the `item_ids` that have it."""
+
     def of_item(data: bytes) -> list[tuple]:
         words = _words(data)
-        length = min(window, len(words))
-        return _probes(words, length, *winnow(word_hashes(words), length)) if words else []
+        return _probes(words, word_hashes(words), min(window, len(words))) if words else []
 
-    probes = F.inline(per_text(of_item, _PROBES)(F.col("text")))
-    return benchmark.select("item_id", probes).drop("position").distinct()
+    probes = benchmark.select("item_id", F.inline(per_text(of_item, _PROBES)(F.col("text"))))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return _extend(probes).groupBy(_WINDOW).agg(F.max("window").alias("window"), item_ids)
 
 
 def _scan(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: `KEY`, `n_words`, and those of its `probes` that may match an item's."""
     (windows,) = items.agg(F.collect_set("window")).first()
-    known = BitFilter(items.select("fingerprint"), FILTER_BITS_PER_FINGERPRINT)
+    known = BitFilter(items.select("fingerprint").distinct(), FILTER_BITS_PER_FINGERPRINT)
 
     def of_document(data: bytes) -> tuple[int, list[tuple]]:
-        words, probes = _words(data), []
+        words = _words(data)
         hashes = word_hashes(words)
-        for window in windows:
-            positions, fingerprints = winnow(hashes, window)
-            likely = known.may_hold(fingerprints)
-            probes += _probes(words, window, positions[likely], fingerprints[likely])
-        return len(words), probes
+        return len(words), [one for size in windows for one in _probes(words, hashes, size, known)]
 
     found = per_text(of_document, f"n_words long, probes {_PROBES}")(F.col("text"))
     return docs.select(*row_key(), found.alias("found")).select(*KEY, "found.*")
 
 
-def _common_words(ours: Column, theirs: Column) -> Column:
-    """How many leading words two space-separated lists have in common."""
-    same = F.zip_with(
-        F.split(ours, " "), F.split(theirs, " "), lambda a, b: a.eqNullSafe(b) & (a != "")
-    )
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
-
 def _extend_hits(scanned: DataFrame, items: DataFrame) -> DataFrame:
-    """Shared runs of at least a window: `KEY`, `item_id` and the positions `hit_words`."""
-    probes = scanned.select(*KEY, F.inline("probes")).alias("doc")
-    hits = probes.join(items.alias("item"), ["window", "fingerprint"]).withColumns(
-        {
-            "back": _common_words(F.col("doc.before"), F.col("item.before")),
-            "forth": _common_words(F.col("doc.after"), F.col("item.after")),
-        }
-    )
-    return hits.where("back + forth >= window").selectExpr(
-        *KEY, "item_id", "sequence(position - back, position + forth - 1) AS hit_words"
-    )
+    """One row per shared window of a document: `KEY`, `item_ids` and the positions `hit_words`."""
+    hits = scanned.select(*KEY, F.inline("probes")).join(items, "fingerprint", "left_semi")
+    shared = _extend(hits).join(items.drop("window"), _WINDOW)
+    return shared.selectExpr(*KEY, "item_ids", "sequence(start, start + window - 1) AS hit_words")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     require_positive(window=window)
-    items = store(_item_probes(benchmark, window))
+    items = store(_item_windows(benchmark, window))
     scanned = store(_scan(docs, items))
     return scanned, _extend_hits(scanned, items)
 
@@ -130,10 +120,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     An item without an id hits words but is not listed.
     """
     scanned, hits = _search(docs, benchmark, window)
-    found = hits.groupBy(*KEY).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("hit_words")))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    lists = ("hit_words", "item_ids")
+    merged = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(n)))).alias(n) for n in lists)
+    found = hits.groupBy(*KEY).agg(*merged)
     results = scanned.select(*KEY, "n_words").distinct().join(store(found), KEY, "left")
     added = {
         "n_words": F.col("n_words"),

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dyadlake.llm import bit_filter, queries
+from dyadlake.llm import bit_filter, decontamination, queries
 from dyadlake.llm.decontamination import drop_contaminated, find_contamination, winnow
 from tests.llm.corpus import (
     assert_passed_through,
@@ -32,9 +32,17 @@ def assert_equals_its_sql(spark, data_dir):
 @settings(max_examples=300, deadline=None)
 @given(SYMBOLS, st.lists(st.integers(1, 3), min_size=1, max_size=12), SYMBOLS)
 def test_a_shared_window_always_shares_its_fingerprint(before, window, after):
-    (at,), (fingerprint,) = winnow(np.array(window, np.uint64), len(window))
-    found = winnow(np.array(before + window + after, np.uint64), len(window))
-    assert (len(before) + at, fingerprint) in zip(*found)
+    _, (fingerprint,) = winnow(np.array(window, np.uint64), len(window))
+    starts, found = winnow(np.array(before + window + after, np.uint64), len(window))
+    assert found[starts.searchsorted(len(before), "right") - 1] == fingerprint
+
+
+def test_a_stock_phrase_of_many_items_joins_each_document_once(spark):
+    stem = prose(10, "stem")
+    items = documents(spark, [(n, f"{stem} item{n}") for n in range(300)], "item_id")
+    docs = documents(spark, [(n, f"doc{n} {stem} doc{n}") for n in range(300)])
+    _, hits = decontamination._search(docs, items, window=10)
+    assert [row["item_ids"] for row in records(hits)] == [list(range(300))] * 300
 
 
 def test_on_the_sample_tables(spark, medium_dir):
