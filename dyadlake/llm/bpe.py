@@ -3,10 +3,14 @@
 Merges never cross words, so only distinct words are folded. The most frequent ones are folded once
 for the corpus and broadcast. Any other word is folded once per text, where that text is. The texts
 themselves are never shuffled.
+
+The fold takes time in the square of a word's length. A long word is therefore cut beforehand at
+places that no merge crosses, and its parts are folded like words; see `word_split.safe_cuts`.
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +22,13 @@ from dyadlake.llm.columns import compact, constant, let
 from dyadlake.llm.hashing import chunks
 from dyadlake.llm.rows import pack, unpack
 from dyadlake.llm.steps import store
-from dyadlake.llm.word_split import split_words
+from dyadlake.llm.word_split import Ranks, split_words
 
 # A word is folded as one cell per token: the rank of its merge with the next, then its own id.
 ID_BITS = 24
 NO_TOKEN = 2**ID_BITS - 1
 # Spark searches a map from its first entry on, so the rank map is hashed into many small ones.
 RANK_BUCKETS = 32_749
-# A pair that occurs more often than this in one word is merged everywhere in a single step.
-MANY_PAIRS = 32
 MAX_SHARED_WORD_BYTES = 32
 
 _SHARED = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
@@ -73,27 +75,12 @@ def _merge_first(ranks: Column, cells: Column, best: Column) -> Column:
     return let(F.array_position(cells, best).cast("int"), at)
 
 
-def _merge_all(ranks: Column, cells: Column, best: Column) -> Column:
-    """Merge every `best` pair from left to right, as a replacement in the ids written out."""
-    following = cells[F.array_position(cells, best).cast("int")]
-    pair = F.format_string("<%d><%d>", _token(best), _token(following))
-    merged = F.format_string("<%d>", F.shiftright(best, ID_BITS))
-    written = F.format_string("<%s>", F.array_join(_tokens(cells).cast("array<string>"), "><"))
-    tokens = F.split(F.btrim(F.replace(written, pair, merged), F.lit("<>")), "><")
-    return let(tokens.cast("array<long>"), lambda bound: _cells(ranks, bound))
-
-
 def _step(ranks: Column, cells: Column) -> Column:
     """Apply the lowest-ranked merge. When none is left, the cells give way to plain ids."""
 
     def apply(best: Column) -> Column:
-        n_pairs = F.size(cells) - F.size(F.array_remove(cells, best))
-        many = (F.size(cells) > 2 * MANY_PAIRS) & (n_pairs > MANY_PAIRS)
-        return (
-            F.when(best >= NO_TOKEN << ID_BITS, _tokens(cells))
-            .when(many, _merge_all(ranks, cells, best))
-            .otherwise(_merge_first(ranks, cells, best))
-        )
+        is_finished = best >= NO_TOKEN << ID_BITS
+        return F.when(is_finished, _tokens(cells)).otherwise(_merge_first(ranks, cells, best))
 
     return F.when(cells[0] < NO_TOKEN, cells).otherwise(let(F.array_min(cells), apply))
 
@@ -204,12 +191,12 @@ def _shared_words(docs: DataFrame, encoding: BytePairEncoding, max_words: int) -
     return [packed for (packed,) in folded.mapInArrow(_compress, "packed binary").collect()]
 
 
-def _look_up(texts: pa.Array, shared: pa.Table) -> pa.Array:
+def _look_up(texts: pa.Array, shared: pa.Table, ranks: Callable[[], Ranks]) -> pa.Array:
     """Per text: `runs` of ids of shared words, and the distinct `rare` words between them.
 
     Where a rare word stands, the run is empty and `gaps` has the word's index instead of null.
     """
-    words, text_starts = zip(*map(split_words, chunks(texts)))
+    words, text_starts = zip(*(split_words(chunk, ranks) for chunk in chunks(texts)))
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
     distinct, codes = coded.dictionary, coded.indices.to_numpy()
     matches = pc.index_in(shared["word"], distinct).fill_null(len(distinct)).to_numpy()
@@ -248,15 +235,17 @@ def encode(
 
     The lowest-ranked merge goes first, and the leftmost on a tie. There are no special tokens.
     A null or empty text has no ids. At most `max_shared_words` words of up to 32 bytes are
-    broadcast; that number changes the cost, never the result.
+    broadcast; that number changes the cost, never the result. A word of any length is encoded
+    exactly, in time that grows little faster than its bytes.
     """
     shared = _shared_words(docs, encoding, max_shared_words)
-    shared = docs.sparkSession.sparkContext.broadcast(shared)
+    shared, pieces = map(docs.sparkSession.sparkContext.broadcast, (shared, encoding.pieces))
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, rare array<array<int>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _decompress(shared.value)
-        return (_look_up(texts, table) for texts in batches)
+        ranks = cache(lambda: {piece: rank for rank, piece in enumerate(pieces.value)})
+        return (_look_up(texts, table, ranks) for texts in batches)
 
     def with_gaps_filled(folded: Column) -> Column:
         return F.zip_with("found.runs", "found.gaps", lambda run, gap: F.coalesce(folded[gap], run))

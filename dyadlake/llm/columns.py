@@ -2,9 +2,11 @@
 
 import json
 from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,8 +22,15 @@ def compact(literal: Column) -> Column:
     """A large constant array as one block of bytes in Spark's row format.
 
     An ordinary literal is an object per element. Every task would deserialise those one by one, and
-    every description of the plan would spell them out.
+    every description of the plan would spell them out. This needs Spark's internal classes. Where
+    those are out of reach, the literal is returned as it is, which is slower and gives the same.
     """
+    with suppress(AttributeError, Py4JError):
+        return _as_one_block(literal)
+    return literal
+
+
+def _as_one_block(literal: Column) -> Column:
     spark = SparkSession.active()
     plan = spark.sql("VALUES 1").select(literal.alias("value"))._jdf.queryExecution().executedPlan()
     value, data_type = plan.executeCollect()[0].getArray(0), plan.schema().head().dataType()

@@ -1,5 +1,9 @@
 """Cutting texts into the words of a byte-level BPE tokenizer, a whole Arrow array at a time."""
 
+import heapq
+from array import array
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -8,6 +12,11 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+LONG_WORD_BYTES = 96
+PART_BYTES = 16
+
+Ranks = Mapping[bytes, int]
+
 _CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 _WHITE = 1
 _ASCII_CLASSES = bytes(_CLASSES.match(chr(code)).lastindex for code in range(256))
@@ -51,15 +60,51 @@ def _word_starts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def safe_cuts(word: bytes, ranks: Ranks) -> np.ndarray:
+    """Offsets, about `PART_BYTES` apart, at which a word can be cut without changing its tokens.
+
+    A heap of the possible merges shows which borders between bytes outlast them all.
+    """
+    size = len(word)
+    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+    def merge_at(start: int) -> int | None:
+        """The rank of joining the token at `start` with the next, and `start`, as one number."""
+        if start < 0 or not 0 < following[start] < size:
+            return None
+        rank = ranks.get(word[start : following[following[start]]])
+        return None if rank is None else rank * size + start
+
+    merges = sorted(merge for merge in map(merge_at, range(size)) if merge is not None)
+    while merges:
+        merge = heapq.heappop(merges)
+        if merge == merge_at(start := merge % size):
+            gone = following[start]
+            following[start], preceding[following[gone]] = following[gone], start
+            following[gone] = 0
+            for new in (merge_at(preceding[start]), merge_at(start)):
+                if new is not None:
+                    heapq.heappush(merges, new)
+    borders = np.flatnonzero(np.frombuffer(following, np.int32)[:size])
+    return borders[1:][np.diff(borders // PART_BYTES) > 0]
+
+
+def split_words(
+    texts: pa.Array, ranks: Callable[[], Ranks] | None = None
+) -> tuple[pa.Array, np.ndarray]:
     """The words of non-null, valid UTF-8 texts as one array, and each text's offset in it.
 
-    The words share the texts' memory.
+    The words share the texts' memory. Given a way to get the `ranks` of a vocabulary, words longer
+    than `LONG_WORD_BYTES` come in parts.
     """
     texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
     data, text_starts = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     starts = _word_starts(data.to_pybytes(), text_starts).astype(np.int32)
+    if ranks and len(long := np.flatnonzero(np.diff(starts) > LONG_WORD_BYTES)):
+        spans = zip(starts[long].tolist(), starts[long + 1].tolist())
+        cuts = (a + safe_cuts(data[a:b].to_pybytes(), ranks()) for a, b in spans)
+        starts = np.sort(np.concatenate([starts, *cuts], dtype=np.int32))
     words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), data])
     return words, np.searchsorted(starts, text_starts)

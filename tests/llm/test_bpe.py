@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dyadlake.llm import queries
+from dyadlake.llm import columns, queries
 from dyadlake.llm.bpe import BytePairEncoding, encode
 from dyadlake.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.brute_force import library_encoder
@@ -75,5 +76,17 @@ def test_odd_rows_are_encoded_whole(spark, encoding):
     assert_encodes_as_the_library(encoded, encoding)
 
 
+def test_very_long_words_of_any_kind_are_encoded_exactly(spark, encoding):
+    chance, kinds = random.Random(4), [string.ascii_letters, string.digits, "acgt", "é世", "-=."]
+    texts = [f"a {''.join(chance.choices(kind, k=100_000))} b" for kind in kinds]
+    assert_encodes_as_the_library(encode(documents(spark, list(enumerate(texts))), encoding), encoding)
+
+
+def test_plain_literals_stand_in_where_compact_ones_cannot_be_made(spark, encoding, monkeypatch):
+    monkeypatch.setattr(columns, "_as_one_block", lambda literal: None.missing)
+    small = BytePairEncoding(encoding.pieces[:600])
+    assert_encodes_as_the_library(encode(documents(spark, [(1, "in the end, the é")]), small), small)
+
+
 def test_an_empty_table_stays_empty(spark, encoding):
     assert records(encode(documents(spark, []), encoding)) == []
