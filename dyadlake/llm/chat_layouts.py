@@ -1,21 +1,22 @@
 """Turning chat records of many layouts into canonical turns, by schema fingerprints.
 
-A layout is declared by the field paths that it reads, such as `messages[].content`. A fingerprint
-is the hash of those paths of a record that some layout knows, so ids and other extra fields do not
-disturb it, and it selects the mapping. A typed table is fingerprinted once from its schema, and
-JSON records row by row in Spark SQL.
+A layout is declared by the field paths that it reads, such as `messages[].content`. A record's
+fingerprint is the hash of all its paths that any layout knows, and it selects the mapping. A record
+that has fields of several layouts has a fingerprint of its own, which is resolved once. A typed
+table is fingerprinted from its schema, and JSON records row by row in Spark SQL.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from dyadlake.llm.columns import constant
+from dyadlake.operators.skew import collect_bounded
 
 # Other datasets' names for the canonical roles.
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -27,6 +28,12 @@ def _read(record: Column, path: str) -> Column:
     return record
 
 
+def _optional(record: Column, path: str, paths: set[str]) -> Column:
+    """The text at a path; null where it is absent, null or empty."""
+    value = _read(record, path) if path in paths else F.lit(None)
+    return F.nullif(value.cast("string"), F.lit(""))
+
+
 def _turn(position: Column, role: Column, text: Column) -> Column:
     return F.struct(
         position.try_cast("long").alias("turn"),
@@ -52,23 +59,32 @@ class TurnRow:
 
 @dataclass(frozen=True)
 class MessageList:
-    """A record has an array of messages, each with a role, or an alias of one, and a text."""
+    """A record has an array of messages, each with a role, or an alias of one, and a text.
+
+    A `system` text beside the array becomes the first turn, unless the array starts with just that.
+    """
 
     messages: str
     role: str
     text: str
+    system: str = "system"
 
     def path_sets(self) -> Iterator[set[str]]:
-        yield {f"{self.messages}[].{self.role}", f"{self.messages}[].{self.text}"}
+        needed = {f"{self.messages}[].{self.role}", f"{self.messages}[].{self.text}"}
+        yield from (needed, needed | {self.system})
 
     def turns(self, record: Column, paths: set[str]) -> Column:
-        aliases = constant(ROLE_ALIASES, "map<string,string>")
+        aliases, messages = constant(ROLE_ALIASES, "map<string,string>"), _read(record, self.messages)
 
         def turn(message: Column, position: Column) -> Column:
             role = _read(message, self.role).cast("string")
             return _turn(position, F.coalesce(aliases[role], role), _read(message, self.text))
 
-        return F.transform(_read(record, self.messages), turn)
+        system = _optional(record, self.system, paths)
+        opening = _turn(F.lit(0), F.lit("system"), system)
+        is_new = system.isNotNull() & (opening != turn(F.get(messages, 0), F.lit(0)))
+        shifted = F.transform(messages, lambda message, position: turn(message, position + 1))
+        return F.when(is_new, F.array_prepend(shifted, opening)).otherwise(F.transform(messages, turn))
 
 
 @dataclass(frozen=True)
@@ -90,14 +106,10 @@ class Exchange:
                 yield {self.request, self.answer, *optional}
 
     def turns(self, record: Column, paths: set[str]) -> Column:
-        def optional(path: str) -> Column:
-            value = _read(record, path) if path in paths else F.lit(None)
-            return F.nullif(value.cast("string"), F.lit(""))
-
-        system = optional(self.system)
+        system, context = (_optional(record, path, paths) for path in (self.system, self.context))
         said = {
             "system": system,
-            "user": F.concat_ws("\n\n", _read(record, self.request), optional(self.context)),
+            "user": F.concat_ws("\n\n", _read(record, self.request), context),
             "assistant": _read(record, self.answer),
         }
         skipped = system.isNull().cast("int")
@@ -160,10 +172,18 @@ def _has_path(value: Column, path: str) -> Column:
     return F.exists(elements, lambda element: _has_path(element, rest))
 
 
-def _mappings(layouts: Sequence[Layout]) -> tuple[dict[str, tuple[Layout, set[str]]], set[str]]:
-    """Each layout and its paths by fingerprint, and all known paths."""
-    found = {fingerprint(paths): (one, paths) for one in layouts for paths in one.path_sets()}
-    return found, set().union(*(paths for _, paths in found.values()))
+class _Mappings:
+    """Which layout, reading which of its paths, each fingerprint stands for."""
+
+    def __init__(self, layouts: Sequence[Layout]):
+        self.declared = [(layout, paths) for layout in layouts for paths in layout.path_sets()]
+        self.known = set().union(*(paths for _, paths in self.declared))
+        self.selected = {fingerprint(mapping[1]): mapping for mapping in reversed(self.declared)}
+
+    def resolve(self, present: set[str]) -> None:
+        """Give an undeclared fingerprint the largest mapping that fits, the first on a tie."""
+        if complete := [mapping for mapping in self.declared if mapping[1] <= present]:
+            self.selected.setdefault(fingerprint(present), max(complete, key=lambda m: len(m[1])))
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -173,12 +193,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     first listed on a tie. A table that has none raises. Null roles and texts become empty,
     a null list has no turns, and repeated rows stay.
     """
-    mappings, known = _mappings(layouts)
-    present = known.intersection(field_paths(records.schema))
-    complete = [paths for _, paths in mappings.values() if paths <= present]
-    if not complete:
+    mappings = _Mappings(layouts)
+    present = mappings.known.intersection(field_paths(records.schema))
+    mappings.resolve(present)
+    if fingerprint(present) not in mappings.selected:
         raise ValueError(f"No chat layout fits the fields {sorted(field_paths(records.schema))}")
-    layout, paths = mappings[fingerprint(max(complete, key=len))]
+    layout, paths = mappings.selected[fingerprint(present)]
     packed = records.select("conv_id", F.struct("*").alias("record"))
     return packed.select("conv_id", F.inline(layout.turns(F.col("record"), paths)))
 
@@ -186,19 +206,25 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def parse_json_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """`conv_id`, `fingerprint` and the array `turns` for JSON texts of mixed layouts in `record`.
 
-    `turns` is null for a record that is null, is not JSON or fits no single layout; grouping those
-    by fingerprint shows which mappings are missing. `inline(turns)` gives canonical turns.
+    A first pass lists the distinct fingerprints, which are resolved as in `canonical_turns`.
+    `turns` is null for a record that is null, is not JSON or fits no layout; grouping those by
+    fingerprint shows which mappings are missing. `inline(turns)` gives canonical turns.
     """
-    mappings, known = _mappings(layouts)
+    mappings = _Mappings(layouts)
     parsed = records.select(
         "conv_id",
         F.try_parse_json("record").alias("variant"),
-        F.from_json("record", _schema(known)).alias("typed"),
-    )
-    present = (F.when(_has_path(F.col("variant"), path), path) for path in sorted(known))
-    marked = parsed.withColumn("fingerprint", F.sha2(F.concat_ws("\n", *present), 256))
-    choices = (
-        F.when(F.col("fingerprint") == key, layout.turns(F.col("typed"), paths))
-        for key, (layout, paths) in mappings.items()
+        F.from_json("record", _schema(mappings.known)).alias("typed"),
     )
-    return marked.select("conv_id", "fingerprint", F.coalesce(*choices).alias("turns"))
+    present = (F.when(_has_path(F.col("variant"), path), path) for path in sorted(mappings.known))
+    marked = parsed.withColumn("paths", F.concat_ws("\n", *present))
+    for (paths,) in collect_bounded(marked.select("paths").distinct(), "The list of fingerprints"):
+        mappings.resolve(set(paths.split("\n")))
+
+    def turns_if_selected(layout: Layout, paths: set[str]) -> Column:
+        keys = [key for key, mapping in mappings.selected.items() if mapping == (layout, paths)]
+        return F.when(F.col("fingerprint").isin(keys), layout.turns(F.col("typed"), paths))
+
+    turns = F.coalesce(*starmap(turns_if_selected, mappings.declared)).alias("turns")
+    marked = marked.withColumn("fingerprint", F.sha2("paths", 256))
+    return marked.select("conv_id", "fingerprint", turns)

@@ -1,7 +1,9 @@
 """Chat layouts and the template's round trip. All turns are made up for the tests."""
 
+import hashlib
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +18,13 @@ from dyadlake.llm.chat_template import (
     parse_turns,
 )
 from dyadlake.llm.queries import chat_round_trip, read_table
+from tests.llm.corpus import sample_rows
 from tests.support import column, plan_of, records
 
 TURNS = "conv_id long, turn long, role string, text string"
 HELLO = [("user", "hi"), ("assistant", "yo")]
+BRIEFED = [("system", "be"), *HELLO]
+MESSAGES = [{"role": role, "content": text} for role, text in BRIEFED]
 RECORDS = [
     ({"prompt": "hi", "completion": "yo", "id": 7, "meta": {"text": "x"}}, HELLO),
     ({"response": "yo", "prompt": "hi", "system": ""}, HELLO),
@@ -31,6 +36,10 @@ RECORDS = [
     ({"messages": [{"role": role, "content": text, "name": "n"} for role, text in HELLO]}, HELLO),
     ({"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]}, HELLO),
     ({"dialog": {"turns": [{"author": {"role": r}, "text": t} for r, t in HELLO]}}, HELLO),
+    ({"messages": MESSAGES[1:], "system": "be"}, BRIEFED),
+    ({"messages": MESSAGES, "system": "be"}, BRIEFED),
+    ({"messages": MESSAGES[1:], "prompt": "hi"}, HELLO),
+    ({"instruction": "hi", "input": "", "output": "yo", "text": "hi yo"}, HELLO),
 ]
 MISFITS = [None, "", "{cut", "[1]", '{"messages": "hi"}', '{"prompt": "hi"}']
 
@@ -56,6 +65,20 @@ def test_a_typed_table_is_mapped_by_its_schema(spark, record, turns):
     assert spoken(records(canonical_turns(table), "turn")) == turns
 
 
+def test_the_report_matches_digests_of_the_input_turns(spark, small_dir):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    chats = defaultdict(list)
+    for row in sorted(sample_rows(small_dir, "conversations"), key=lambda row: row["turn"]):
+        chats[row["conv_id"]].append((row["role"], row["text"] or ""))
+    report = chat_round_trip(canonical_turns(read_table(spark, small_dir, "conversations")))
+    for row, (conv_id, turns) in zip(records(report, "conv_id"), sorted(chats.items()), strict=True):
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert list(row.values())[:5] == [conv_id, len(turns), digest(lines), len(loss), digest(loss)]
+
+
 def test_an_unknown_layout_is_refused_until_it_is_declared(spark):
     table = spark.sql("SELECT 1 conv_id, array(struct('bot' AS who, 'yo' AS says)) AS log")
     with pytest.raises(ValueError, match=r"log\[\].says"):
