@@ -74,17 +74,18 @@ class MessageList:
         yield from (needed, needed | {self.system})
 
     def turns(self, record: Column, paths: set[str]) -> Column:
-        aliases, messages = constant(ROLE_ALIASES, "map<string,string>"), _read(record, self.messages)
+        aliases = constant(ROLE_ALIASES, "map<string,string>")
 
         def turn(message: Column, position: Column) -> Column:
             role = _read(message, self.role).cast("string")
             return _turn(position, F.coalesce(aliases[role], role), _read(message, self.text))
 
-        system = _optional(record, self.system, paths)
+        messages, system = _read(record, self.messages), _optional(record, self.system, paths)
         opening = _turn(F.lit(0), F.lit("system"), system)
         is_new = system.isNotNull() & (opening != turn(F.get(messages, 0), F.lit(0)))
         shifted = F.transform(messages, lambda message, position: turn(message, position + 1))
-        return F.when(is_new, F.array_prepend(shifted, opening)).otherwise(F.transform(messages, turn))
+        briefed = F.array_prepend(shifted, opening)
+        return F.when(is_new, briefed).otherwise(F.transform(messages, turn))
 
 
 @dataclass(frozen=True)

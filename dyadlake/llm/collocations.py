@@ -1,8 +1,8 @@
 """Mining the phrases whose words belong together, from exact counts per language.
 
 Words are counted first, and then phrases of one length after another. Each task counts its phrases
-of word ids in a HAT-trie (see `hat_trie`) and spills whole subtrees as sorted runs. The runs are cut
-by prefix partition and shuffled, and each partition's runs are merged, which gives exact totals.
+of word ids in a HAT-trie (see `hat_trie`) and spills whole subtrees as sorted runs. The runs are
+cut by prefix partition and shuffled, and merging each partition's runs gives exact totals.
 
 A phrase can be frequent only if both phrases of one word less inside it are. A bounded filter of
 those spares the trie most rare phrases, and never turns a frequent one away.
@@ -223,7 +223,7 @@ def _count_phrases(
 
 
 def _spelled(phrases: DataFrame, shorter: DataFrame, words: DataFrame) -> DataFrame:
-    """Add `lang` and the text `phrase`, from the phrase without its last word and from that word."""
+    """Add `lang` and the text `phrase`, from its last word and the phrase before that."""
     parted = phrases.selectExpr("*", "slice(ids, 1, size(ids) - 1) head", "slice(ids, -1, 1) tail")
     joined = parted.join(shorter.selectExpr("ids AS head", "lang", "phrase AS start"), "head")
     joined = joined.join(words.selectExpr("ids AS tail", "phrase AS finish"), "tail")
@@ -265,7 +265,7 @@ def count_phrases(
 
 
 def _weakest_cuts(phrases: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per candidate: its count `a`, and `score`, `l` and `r` at its lowest-scoring, earliest cut."""
+    """Per candidate: its count `a`, and `score`, `l` and `r` at its earliest weakest cut."""
     cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k").selectExpr(
         "lang",
         "phrase",
@@ -298,7 +298,7 @@ def _standing_alone(phrases: DataFrame, nested_percent: int) -> DataFrame:
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's first `top` rows with their `rank`, found in lanes that are merged in steps."""
+    """Each language's first `top` rows with their `rank`, from lanes merged step by step."""
 
     def within(rows: DataFrame, n_lanes: int) -> DataFrame:
         lanes = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n_lanes)))

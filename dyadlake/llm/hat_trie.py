@@ -123,7 +123,7 @@ class Node:
                 self._burst(index)
 
     def _burst(self, index: int) -> None:
-        """Replace a container by half-full ones, and by a node for each word that would fill one."""
+        """Replace a container by half-full ones, and a node for each word that would fill one."""
         run, half = self.children[index].run(), self._burst_entries // 2 + 1
         words, firsts, sizes = np.unique(run.ids[0], return_index=True, return_counts=True)
         busy = words[sizes > half].tolist()

@@ -124,7 +124,8 @@ def _sample(labelled: DataFrame, max_bytes: int, seed: int) -> tuple[DataFrame,
     is_shortest = F.col("lot") == own[1]
     thinned = drawn.where(is_shortest | (F.col("lot") < own[0]) & (F.col("size") <= budget))
     spent = F.sum("size").over(Window.partitionBy("lang").orderBy("lot"))
-    sample = thinned.distinct().withColumn("spent", spent).where(f"spent <= greatest({budget}, size)")
+    counted = thinned.distinct().withColumn("spent", spent)
+    sample = counted.where(f"spent <= greatest({budget}, size)")
     return sample, {lang: n_bytes for lang, n_bytes, *_ in listed}
 
 

@@ -119,8 +119,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_lanes = min(MAX_CELLS, 16 * n_tasks) // n_receivers + 1
     dealt = _deal(pinned, sizes, n_receivers, seed)
-    dealt, lane = dealt.selectExpr("*", f"lot div {(2**63 - 1) // n_lanes} lane"), ["receiver", "lane"]
+    dealt = dealt.withColumn("lane", F.expr(f"lot div {(2**63 - 1) // n_lanes}"))
 
+    lane = ["receiver", "lane"]
     even, odd = divmod(sum(sizes), n_receivers)
     start, size = F.expr(f"bigint(receiver) * {even} + least(receiver, {odd})"), F.col("count")
     first = start + F.sum(size).over(Window.partitionBy("receiver").orderBy("lane")) - size

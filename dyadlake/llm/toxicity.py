@@ -83,7 +83,7 @@ class ToxicityModel:
         return float(_sigmoid(float((self.weights.take(features) * values).sum()) + self.bias))
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[bool]) -> None:
-        """Ridge logistic regression by coordinate ascent on its dual, which has a value per text."""
+        """Ridge logistic regression by coordinate ascent on its dual, one text at a time."""
         examples = list(map(self.features, texts))
         strengths = [np.square(self.ratios.take(features)).sum() for features in examples]
         self.faint = float(FAINT * np.average(strengths, weights=labels)) or 1.0
@@ -156,8 +156,8 @@ def _naive_bayes(sample: DataFrame, n_clean: int, n_toxic: int) -> ToxicityModel
     bucket = F.shiftrightunsigned("gram", 64 - BUCKET_BITS).cast("int").alias("bucket")
     owner = F.max(F.struct(F.abs("ratio"), "gram", "ratio")).alias("owner")
     filled = rated.groupBy(bucket).agg(owner, F.sum("ratio").alias("sum"), F.count("*").alias("n"))
-    columns = ("owner.gram", "float((sum - owner.ratio) / greatest(n - 1, 1))", "float(owner.ratio)")
-    table = store(filled.selectExpr("bucket", *columns).toDF("bucket", "gram", "shared", "own"))
+    others = "float((sum - owner.ratio) / greatest(n - 1, 1)) AS shared"
+    table = store(filled.selectExpr("bucket", "owner.gram", others, "float(owner.ratio) AS own"))
     places, grams, shared, own = (column.to_numpy() for column in table.toArrow().columns)
 
     owners, ratios = np.zeros(2**BUCKET_BITS, np.int32), np.zeros(2 * 2**BUCKET_BITS, np.float32)
@@ -186,9 +186,9 @@ def train_toxicity_model(
     require_positive(max_rows=max_rows, max_fit_bytes=max_fit_bytes)
     sample = store(_labelled_sample(docs, labels, max_rows))
     clean, toxic = sample.where("NOT toxic"), sample.where("toxic")
-    (n_clean, clean_bytes), (n_toxic, toxic_bytes) = (
-        own.selectExpr("count(*)", "zeroifnull(sum(length(data)))").first() for own in (clean, toxic)
-    )
+    sizes = ("count(*)", "zeroifnull(sum(length(data)))")
+    n_clean, clean_bytes = clean.selectExpr(*sizes).first()
+    n_toxic, toxic_bytes = toxic.selectExpr(*sizes).first()
     model = _naive_bayes(sample, n_clean, n_toxic)
     half = max_fit_bytes // 2 + 1
     bad = _fetch(toxic, toxic_bytes, half)

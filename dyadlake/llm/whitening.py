@@ -160,7 +160,7 @@ class Whitening:
 
 
 def _decompose(moments: Moments, components: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The leading axes that have any variance, each turned so that its largest entry is positive."""
+    """The leading axes with any variance, each turned so that its largest entry is positive."""
     variances, axes = np.linalg.eigh(moments.covariance)
     rounding = variances.max(initial=0) * len(variances) * np.finfo(float).eps
     chosen = np.flatnonzero(variances > rounding)[::-1][:components]

@@ -79,13 +79,15 @@ def test_odd_rows_are_encoded_whole(spark, encoding):
 def test_very_long_words_of_any_kind_are_encoded_exactly(spark, encoding):
     chance, kinds = random.Random(4), [string.ascii_letters, string.digits, "acgt", "é世", "-=."]
     texts = [f"a {''.join(chance.choices(kind, k=100_000))} b" for kind in kinds]
-    assert_encodes_as_the_library(encode(documents(spark, list(enumerate(texts))), encoding), encoding)
+    encoded = encode(documents(spark, list(enumerate(texts))), encoding)
+    assert_encodes_as_the_library(encoded, encoding)
 
 
 def test_plain_literals_stand_in_where_compact_ones_cannot_be_made(spark, encoding, monkeypatch):
     monkeypatch.setattr(columns, "_as_one_block", lambda literal: None.missing)
     small = BytePairEncoding(encoding.pieces[:600])
-    assert_encodes_as_the_library(encode(documents(spark, [(1, "in the end, the é")]), small), small)
+    encoded = encode(documents(spark, [(1, "in the end, the é")]), small)
+    assert_encodes_as_the_library(encoded, small)
 
 
 def test_an_empty_table_stays_empty(spark, encoding):

@@ -73,10 +73,11 @@ def test_the_report_matches_digests_of_the_input_turns(spark, small_dir):
     for row in sorted(sample_rows(small_dir, "conversations"), key=lambda row: row["turn"]):
         chats[row["conv_id"]].append((row["role"], row["text"] or ""))
     report = chat_round_trip(canonical_turns(read_table(spark, small_dir, "conversations")))
-    for row, (conv_id, turns) in zip(records(report, "conv_id"), sorted(chats.items()), strict=True):
+    rows = [list(row.values())[:5] for row in records(report, "conv_id")]
+    for row, (conv_id, turns) in zip(rows, sorted(chats.items()), strict=True):
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        assert list(row.values())[:5] == [conv_id, len(turns), digest(lines), len(loss), digest(loss)]
+        assert row == [conv_id, len(turns), digest(lines), len(loss), digest(loss)]
 
 
 def test_an_unknown_layout_is_refused_until_it_is_declared(spark):

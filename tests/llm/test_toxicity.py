@@ -57,11 +57,11 @@ def test_scores_match_a_dense_calculation_on_every_n_gram(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MAX_EPOCHS", 1000)
     texts = [f"{prose(2, n)} {INSULTS[n % 3] * (n % 4 == 0)}" for n in range(90)]
     y = np.array([n % 4 == 0 or n == 7 for n in range(60)])
-    grams = [
-        {f" {w} "[i : i + n] for w in text.split() for n in range(3, 9) for i in range(len(w) + 3 - n)}
-        for text in texts
-    ]
-    present = np.array([[gram in own for gram in sorted(set().union(*grams[:60]))] for own in grams])
+    spans = [slice(start, start + size) for size in range(3, 9) for start in range(12)]
+    padded = [[f" {word} " for word in text.split()] for text in texts]
+    grams = [{w[span] for w in words for span in spans if span.stop <= len(w)} for words in padded]
+    vocabulary = sorted(set().union(*grams[:60]))
+    present = np.array([[gram in own for gram in vocabulary] for own in grams])
 
     def fit(rows):
         shares = np.clip([rows.mean(axis=0), 1 - rows.mean(axis=0)], 1e-300, 1)

@@ -55,7 +55,8 @@ def test_the_covariance_is_exact_for_any_size_and_partitioning(spark, offset, sp
     vectors = (offset + cloud(2500, 5) * [spread, 1, spread, 1, 1]).tolist()
     _, fit = exact_centred(vectors)
     for n_partitions in (1, 7):
-        whitening, _ = fit_whitening(spark.createDataFrame(table(vectors)).repartition(n_partitions))
+        rows = spark.createDataFrame(table(vectors)).repartition(n_partitions)
+        whitening, _ = fit_whitening(rows)
         assert (whitening.moments.scatter * len(fit)).tolist() == (fit.T @ fit).tolist()
 
 
