@@ -1,55 +1,130 @@
-"""Stored decisions of trial models that were asked about logged moves."""
+"""Every attempt to get a model's decision on a logged move, kept so that none is paid for twice."""
 
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadlake.functions.measures import share
-from dyadlake.operators.prompts import batch_decisions
-from dyadlake.operators.skew import join_lookup
-from dyadlake.schemas import DECISION_FIELDS
+from dyadlake.operators.prompts import CALLS_PER_CHUNK, MOVE, SENT, in_chunks, send_requests
+from dyadlake.operators.replies import with_decision, with_verdict
+from dyadlake.schemas import column_types, conform
+from dyadlake.settings import require_positive
 from dyadlake.sources.batches import BATCH, BatchTable
 from dyadlake.sources.model_server import ModelClient
 from dyadlake.sources.scratch import materialize
 
-_KEY = ("run_id", "model")
-_ROWS = f"run_id STRING, match_id BIGINT, {DECISION_FIELDS}, request_seed BIGINT"
+_REQUESTS = """
+    run_id STRING, match_id BIGINT, slot STRING, round INT, model STRING, persona STRING,
+    system_text STRING, prompt STRING, request_seed BIGINT, prev_opponent_action STRING"""
+_ATTEMPTS = f"""{_REQUESTS},
+    pass INT, attempt INT, response_raw STRING, latency_ms DOUBLE, error STRING"""
+
+
+@dataclass(frozen=True)
+class CallPolicy:
+    """How hard one pass presses a model.
+
+    Attributes:
+        tries: Attempts per request, at most.
+        first_wait: Seconds before the first retry.
+        backoff: How many times longer each wait is than the one before.
+        requests_per_second: The limit for all tasks together; None for no limit.
+        calls_per_task: Requests that a task keeps in flight.
+        calls_per_chunk: About how many calls are stored together, and so can be lost in a stop.
+    """
+
+    tries: int = 3
+    first_wait: float = 1.0
+    backoff: float = 2.0
+    requests_per_second: float | None = None
+    calls_per_task: int = 1
+    calls_per_chunk: int = CALLS_PER_CHUNK
+
+    def __post_init__(self) -> None:
+        require_positive(
+            tries=self.tries,
+            backoff=self.backoff,
+            calls_per_task=self.calls_per_task,
+            calls_per_chunk=self.calls_per_chunk,
+        )
+        if self.first_wait < 0:
+            raise ValueError(f"first_wait must not be negative, got {self.first_wait}")
+        if self.requests_per_second is not None and self.requests_per_second <= 0:
+            raise ValueError(f"requests_per_second must be positive: {self.requests_per_second}")
 
 
 class Replays:
-    """One set of decisions per run and model, under `root`."""
+    """The attempts under `root`. A request is a move together with everything sent for it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root
-        self._table = BatchTable(spark, f"{root}/decisions", _ROWS)
+        self._table = BatchTable(spark, f"{root}/attempts", _ATTEMPTS)
 
     def ask(
         self,
         prompts: DataFrame,
-        model: str,
+        model: str | None,
         client_factory: Callable[[], ModelClient],
-        calls_per_task: int = 1,
+        policy: CallPolicy = CallPolicy(),
     ) -> None:
-        """Put the rendered `prompts` to `model` and store its decisions.
+        """Make one pass over the rendered `prompts` that have no stored usable reply from `model`.
 
-        Calls are costly, so runs that the model has answered are skipped. A run for which no reply
-        came at all, as when the server was down, is asked again. After a stop, only the calls of
-        the unfinished chunk are repeated.
+        Without a `model`, each run's own is asked. All due requests get a first try, then those
+        that failed a second, and so on; no executor is held during the waits between. A call that
+        raises or replies badly never fails the job. After a stop or an outage, call this again.
         """
-        stored, batch = self._table.read(), self._table.next_batch()
-        answered = materialize(stored.where("response_raw IS NOT NULL").select(*_KEY).distinct())
-        due = join_lookup(prompts.withColumn("model", F.lit(model)), answered, _KEY, "left_anti")
-        folder = f"{self._root}/attempts/{batch}"
-        decisions = batch_decisions(due, client_factory, calls_per_task, folder)
-        if not decisions.isEmpty():
-            self._table.write(batch, decisions)
+        if model is not None:
+            prompts = prompts.withColumn("model", F.lit(model))
+        number = (self.attempts().agg(F.max("pass")).first()[0] or 0) + 1
+        due = materialize(self.unanswered(prompts))
+        for n_retries in range(policy.tries):
+            if due.isEmpty():
+                return
+            if n_retries:
+                time.sleep(policy.first_wait * policy.backoff ** (n_retries - 1))
+            stamps = (f"{number} AS pass", "attempt + 1 AS attempt")
+            requests = due.selectExpr(*column_types(_REQUESTS), *stamps)
+            due = self._try_once(requests, client_factory, policy).where("error IS NOT NULL")
+
+    def _try_once(
+        self, requests: DataFrame, client_factory: Callable[[], ModelClient], policy: CallPolicy
+    ) -> DataFrame:
+        pace, written = (policy.calls_per_task, policy.requests_per_second), []
+        chunks = in_chunks(requests, policy.calls_per_chunk)
+        for batch, chunk in enumerate(chunks, start=self._table.next_batch()):
+            self._table.write(batch, with_verdict(send_requests(chunk, client_factory, *pace)))
+            written.append(batch)
+        return self._table.read(written)
+
+    def attempts(self) -> DataFrame:
+        """Each call: its request, `pass`, `attempt` number, raw reply, latency and any `error`."""
+        return self._table.read().drop(BATCH)
+
+    def unanswered(self, prompts: DataFrame) -> DataFrame:
+        """The `prompts` without a stored usable reply, with the number of their last `attempt`."""
+        request = F.struct(*MOVE, *SENT).alias("request")
+        progress = (F.max("attempt").alias("attempt"), F.expr("bool_or(error IS NULL) AS answered"))
+        tried = self.attempts().groupBy(request).agg(*progress)
+        asked = conform(prompts, _REQUESTS).select("*", request).join(tried, "request", "left")
+        still_open = asked.where("answered IS NOT TRUE")
+        return still_open.drop("request", "answered").fillna({"attempt": 0})
 
     def read(self) -> DataFrame:
-        """The calls of each run's last attempt, with prompt, raw reply, latency and decision."""
-        stored = self._table.read()
-        last = materialize(stored.groupBy(*_KEY).agg(F.max(BATCH).alias(BATCH)))
-        return join_lookup(stored, last, [*_KEY, BATCH], "left_semi").drop(BATCH)
+        """Per request: `n_attempts`, the pass that it was `answered_in`, and its decision.
+
+        Without a usable reply, `response_raw` is null and the decision is a fallback. `latency_ms`
+        is that of the last attempt.
+        """
+        requests = self.attempts().groupBy(*column_types(_REQUESTS))
+        outcomes = requests.agg(
+            F.count("*").alias("n_attempts"),
+            F.expr("min(pass) FILTER (WHERE error IS NULL) AS answered_in"),
+            F.expr("min_by(response_raw, attempt) FILTER (WHERE error IS NULL) AS response_raw"),
+            F.max_by("latency_ms", "attempt").alias("latency_ms"),
+        )
+        return with_decision(with_verdict(outcomes)).drop("reply", "error", "prev_opponent_action")
 
     def compare(self) -> DataFrame:
         """Per model and persona: calls, fallbacks, latency, and cooperation without fallbacks."""

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +20,11 @@ from dyadlake.operators.skew import collect_bounded, join_lookup, join_runs
 from dyadlake.schemas import MATCH
 from dyadlake.settings import require_positive
 from dyadlake.sources.batches import BatchTable
-from dyadlake.sources.model_server import ModelClient, ModelRequest
+from dyadlake.sources.model_server import ModelClient, ModelRequest, Pacer, TrackedRequest
 from dyadlake.sources.scratch import materialize, new_folder
 
 MOVE = (*MATCH, "slot", "round")
+SENT = ("model", "system_text", "prompt", "request_seed")
 
 # Neither text reveals the length of the match, which would invite defection near its end.
 SYSTEM_TEXT = (
@@ -49,7 +51,7 @@ REPLY_SCHEMA = {
 }
 
 
-def _percent(rate: Column) -> Column:
+def percent(rate: Column) -> Column:
     """A whole percentage, with halves rounded to the even neighbour."""
     return F.rint(rate * 100).cast("int")
 
@@ -65,8 +67,8 @@ def _persona_moves(
     def features(past: Past) -> dict[str, Column]:
         known = known_before_move(past, recent_moves)
         return known | {
-            "own_percent": _percent(known["own_coop_rate"]),
-            "opponent_percent": _percent(known["opponent_coop_rate"]),
+            "own_percent": percent(known["own_coop_rate"]),
+            "opponent_percent": percent(known["opponent_coop_rate"]),
             "opponent_defections": past.their_defections(),
             "prev_opponent_action": past.theirs(),
         }
@@ -136,27 +138,12 @@ def batch_decisions(
     same folder repeats only the unfinished chunk. By default the folder is a new one.
     """
     require_positive(calls_per_task=calls_per_task, calls_per_chunk=calls_per_chunk)
-
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect = cache(client_factory)
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            each = pool.map if calls_per_task > 1 else map
-            for batch in batches:
-                rows = batch.select(["model", "system_text", "prompt", "request_seed"]).to_pylist()
-                calls = list(each(lambda row: _ask(connect, **row), rows))
-                replies = pa.array([reply for reply, _ in calls], pa.string())
-                latencies = pa.array([latency for _, latency in calls], pa.float64())
-                yield batch.append_column("response_raw", replies).append_column(
-                    "latency_ms", latencies
-                )
-
-    schema = f"{prompts.schema.toNullable().toDDL()}, response_raw STRING, latency_ms DOUBLE"
-    spark = prompts.sparkSession
+    spark, schema = prompts.sparkSession, _with_replies(prompts)
     stored = BatchTable(spark, f"{folder or new_folder(spark, 'decisions')}/calls", schema)
     asked, earlier = materialize(prompts), stored.batches()
     due = _same_requests(asked, stored.read(), "left_anti") if earlier else asked
-    for chunk in _chunks(due, calls_per_chunk):
-        stored.write(stored.next_batch(), _spread(chunk).mapInArrow(ask_all, schema))
+    for chunk in in_chunks(due, calls_per_chunk):
+        stored.write(stored.next_batch(), send_requests(chunk, client_factory, calls_per_task))
     calls = _same_requests(stored.read(), asked, "left_semi") if earlier else stored.read()
     return with_decision(with_verdict(calls)).select(
         *MOVE,
@@ -174,11 +161,11 @@ def batch_decisions(
 
 def _same_requests(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on the move and everything that is sent for it."""
-    request = F.struct(*MOVE, "model", "system_text", "prompt", "request_seed").alias("request")
+    request = F.struct(*MOVE, *SENT).alias("request")
     return rows.select("*", request).join(others.select(request), "request", how).drop("request")
 
 
-def _chunks(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
+def in_chunks(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
     """Parts of about `size` rows. They are stored in order, so each reads only its own rows."""
     n_chunks = -(-prompts.count() // size)
     numbered = prompts.withColumn("chunk", F.pmod(F.xxhash64(*MOVE), F.lit(max(n_chunks, 1))))
@@ -188,22 +175,57 @@ def _chunks(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
         yield numbered.where(F.col("chunk") == chunk).drop("chunk")
 
 
-def _spread(prompts: DataFrame) -> DataFrame:
-    """Calls cost far more than their bytes suggest, so Spark must not merge their small tasks."""
+def _with_replies(prompts: DataFrame) -> str:
+    return f"{prompts.schema.toNullable().toDDL()}, response_raw STRING, latency_ms DOUBLE"
+
+
+def send_requests(
+    prompts: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    calls_per_task: int = 1,
+    requests_per_second: float | None = None,
+) -> DataFrame:
+    """Add `response_raw` and `latency_ms`. Each evaluation makes the calls, so store the result.
+
+    Rows with an `attempt` number are sent as `TrackedRequest`. Under a rate limit, each task gets
+    an equal share of it and starts at its own moment.
+    """
     spark = prompts.sparkSession
-    n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return prompts.repartition(max(n_shuffled, spark.sparkContext.defaultParallelism), *MOVE)
+    n_tasks = spark.sparkContext.defaultParallelism
+    if not requests_per_second:
+        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    gap = 1 / requests_per_second if requests_per_second else 0.0
+    fields = [*SENT, *MOVE, "attempt"] if "attempt" in prompts.columns else list(SENT)
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(client_factory)
+        pacer = Pacer(gap * n_tasks, delay=gap * (TaskContext.get().partitionId() + 1))
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            each = pool.map if calls_per_task > 1 else map
+            for batch in batches:
+                requests = (_request(**row) for row in batch.select(fields).to_pylist())
+                calls = list(each(lambda request: _ask(connect, pacer, request), requests))
+                replies = pa.array([reply for reply, _ in calls], pa.string())
+                latencies = pa.array([latency for _, latency in calls], pa.float64())
+                answered = batch.append_column("response_raw", replies)
+                yield answered.append_column("latency_ms", latencies)
+
+    # Calls cost far more than their bytes suggest, so Spark must not merge their small tasks.
+    return prompts.repartition(n_tasks, *MOVE).mapInArrow(ask_all, _with_replies(prompts))
+
+
+def _request(
+    model: str | None, system_text: str, prompt: str, request_seed: int, **tracking: str | int
+) -> ModelRequest:
+    sent = (model, system_text, prompt, REPLY_SCHEMA, TEMPERATURE, request_seed)
+    return TrackedRequest(*sent, **tracking) if tracking else ModelRequest(*sent)
 
 
 def _ask(
-    connect: Callable[[], ModelClient],
-    model: str | None,
-    system_text: str,
-    prompt: str,
-    request_seed: int,
+    connect: Callable[[], ModelClient], pacer: Pacer, request: ModelRequest
 ) -> tuple[str | None, float]:
     """The raw reply, or None if the call failed in any way, and the milliseconds it took."""
-    request = ModelRequest(model, system_text, prompt, REPLY_SCHEMA, TEMPERATURE, request_seed)
+    pacer.wait()
     started = time.perf_counter()
     try:
         reply = connect()(request).encode(errors="replace").decode()

@@ -1,8 +1,10 @@
 """What is sent to a language model, and a client for servers with an Ollama-style chat API."""
 
 import json
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 from urllib.request import Request, urlopen
 
@@ -19,10 +21,37 @@ class ModelRequest:
     seed: int
 
 
+@dataclass(frozen=True)
+class TrackedRequest(ModelRequest):
+    """A request whose attempts are stored. A client may use these fields to trace its calls."""
+
+    run_id: str
+    match_id: int
+    slot: str
+    round: int
+    attempt: int
+
+
 # A client returns the model's raw reply. It may raise; the move then falls back.
 ModelClient = Callable[[ModelRequest], str]
 
 
+class Pacer:
+    """Lets calls start `interval` seconds apart, from any number of threads, after a `delay`."""
+
+    def __init__(self, interval: float, delay: float = 0.0) -> None:
+        self._interval, self._next_start, self._lock = interval, time.monotonic() + delay, Lock()
+
+    def wait(self) -> None:
+        """Return when it is the caller's turn. Time spent idle earns no burst later."""
+        with self._lock:
+            now = time.monotonic()
+            start = max(now, self._next_start)
+            self._next_start = start + self._interval
+        if start > now:
+            time.sleep(start - now)
+
+
 @dataclass(frozen=True)
 class ChatClient:
     """A `ModelClient` for the server at `url`, which every executor must be able to reach."""
