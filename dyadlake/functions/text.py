@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fill(template: str) -> Column:
-    """The template with each `{name}` replaced by that column; null if one of them is.
+def fill(template: str, **values: Column) -> Column:
+    """The template with each `{name}` replaced by that value or column; null if one of them is.
 
     Unlike `format_string`, this does not parse the template again for every row.
     """
@@ -15,7 +15,7 @@ def fill(template: str) -> Column:
     for text, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(text))
         if name:
-            pieces.append(F.col(name).cast("string"))
+            pieces.append(values.get(name, F.col(name)).cast("string"))
     return F.concat(*pieces)
 
 

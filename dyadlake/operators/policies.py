@@ -191,7 +191,7 @@ def _chances_by_rule(rule: Rule, rounds: DataFrame) -> DataFrame:
     return with_past(rounds, lambda past: {"p_cooperate": rule(past).cast("double")})
 
 
-class _History(Sequence[str]):
+class History(Sequence[str]):
     """A read-only view of the actions that were in a growing log when the view was made."""
 
     def __init__(self, log: bytearray) -> None:
@@ -222,7 +222,7 @@ def _chances_by_function(decide: HistoryFunction, rounds: DataFrame) -> DataFram
             for action, opponent_action, *side in zip(*columns):
                 if side != current:
                     current, own, theirs = side, bytearray(), bytearray()
-                chances.append(float(decide(_History(own), _History(theirs))))
+                chances.append(float(decide(History(own), History(theirs))))
                 own.append(ord(action))
                 theirs.append(ord(opponent_action))
             yield batch.append_column("p_cooperate", pa.array(chances, pa.float64()))

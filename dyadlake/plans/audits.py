@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dyadlake.operators import policies, reconciliation, scoring
+from dyadlake.operators import backtests, call_audits, policies, reconciliation, scoring
+from dyadlake.operators.spans import clean_spans, span_moves
 from dyadlake.plans.tables import enriched_runs, open_table, open_tables
 
+BACKTEST_SUMMARY = """
+    SELECT rule, run_id, match_id, player_slot, min_by(player, round) AS player,
+           count(*) AS n_moves, count_if(proposal = 'C') AS n_cooperate,
+           count_if(proposal != action) AS n_differing,
+           min(round) FILTER (WHERE proposal != action) AS first_differing_round
+    FROM propose(TABLE({moves})) GROUP BY rule, run_id, match_id, player_slot"""
+
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rows as they arrived, were kept and were dropped, and whether it awaits Silver."""
@@ -57,3 +65,24 @@ def rule_parameter_estimates(spark: SparkSession, data_dir: str, **chances: floa
     """Whether each run's moves fit the stated `generosity`, `sneak_rate` and `p_cooperate`."""
     rounds = open_table(spark, data_dir, "match_rounds")
     return policies.rule_parameter_estimates(rounds, policies.RuleChances(**chances))
+
+
+def prompt_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged prompt tells the truth about the moves logged before it."""
+    calls, rounds = open_tables(spark, data_dir, "llm_decisions", "match_rounds")
+    return call_audits.prompt_history_audit(calls, rounds)
+
+
+def backtest_rules(
+    spark: SparkSession,
+    data_dir: str,
+    rules: backtests.Rules = backtests.CANDIDATES,
+    text: str = BACKTEST_SUMMARY,
+) -> DataFrame:
+    """What candidate strategies would have played on every logged side, and where they differ.
+
+    `text` is SQL that applies the `rules` to `{moves}`, the clean moves; see `operators.backtests`.
+    """
+    backtests.register_rules(spark, rules)
+    moves = span_moves(clean_spans(open_table(spark, data_dir, "match_rounds")))
+    return spark.sql(text, moves=moves)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.functions.game import is_model_player
 from dyadlake.lake import Lake
-from dyadlake.operators import calls, prompts, replies
+from dyadlake.lake.replays import CallPolicy
+from dyadlake.operators import call_audits, calls, prompts, replies
 from dyadlake.operators.cleaning import matches_with
 from dyadlake.operators.enrichment import enrich_rounds
 from dyadlake.operators.history import RECENT_MOVES
@@ -40,11 +41,15 @@ def live_model_replay(
     url: str,
     model: str,
     recent_moves: int = RECENT_MOVES,
+    **policy: float,
 ) -> DataFrame:
-    """Ask the server at `url` what `model` would have played, and compare all models so far."""
+    """Ask the server at `url` what `model` would have played, and compare all models so far.
+
+    Further options, such as `tries` and `requests_per_second`, are those of `CallPolicy`.
+    """
     rendered = prompts.render_prompts(*_prompt_inputs(spark, data_dir), recent_moves)
     replays = Lake(spark, root).replays
-    replays.ask(rendered, model, lambda: ChatClient(url))
+    replays.ask(rendered, model, lambda: ChatClient(url), CallPolicy(**policy))
     return replays.compare()
 
 
@@ -58,6 +63,12 @@ def replay_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.replay_agreement(*open_tables(spark, data_dir, "model_replies", "move_log"))
 
 
+def model_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often identical, seeded requests got the same move and the same reply."""
+    tables = open_tables(spark, data_dir, "llm_decisions", "run_manifests")
+    return call_audits.model_repeatability(*tables)
+
+
 def fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's model calls and the share that fell back."""
     return calls.fallback_stats(open_table(spark, data_dir, "llm_decisions"))
