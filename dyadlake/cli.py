@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dyadlake.lake import Lake
+from dyadlake.lake.repair import repair_lake, verify_lake
+from dyadlake.operators.backtests import CANDIDATES
+from dyadlake.operators.differences import DIFFERENCES
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.plans.catalog import JOBS
 from dyadlake.session import get_session
@@ -49,10 +52,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--bucket-size", type=int, default=DEFAULT_SIZES.bucket_size)
     refresh.add_argument("--skip-gold", action="store_true", help="stop after Silver")
     refresh.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
+    refresh.add_argument("--database", help="also name the tables in this database of the catalog")
+
+    repair = add(_repair, "root")
+    repair.add_argument("--dry-run", action="store_true", help="only show what differs")
 
     run = add(_run, "job", "data_dir")
     run.add_argument("--options", type=json.loads, default={}, help="job parameters, as JSON")
-    for sub in (run, add(_sql, "root", "text"), add(_report, "root")):
+    for sub in (run, repair, add(_sql, "root", "text"), add(_report, "root")):
         sub.add_argument("--output", help="new Parquet folder for the result; else show 20 rows")
     add(_expired, "root")
     return parser
@@ -64,7 +71,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.source == "moves":
         delivery = bronze.ingest_moves(*read_tables(spark, folder, "run_manifests", "move_log"))
     elif args.source == "run-folders":
-        delivery = bronze.import_archive(read_run_folders(spark, folder))
+        archive = read_run_folders(spark, folder)
+        delivery = bronze.import_archive(archive)
+        for reason, count in archive.files.groupBy("reason").count().dropna().collect():
+            print(f"Quarantined {count} files as {reason}.")
     else:
         names = ("run_manifests", "match_rounds", "llm_decisions")
         delivery = bronze.ingest(*read_tables(spark, folder, *names))
@@ -73,14 +83,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Enrich the pending runs, update Gold and run the data checks."""
-    sizes = Sizes(args.rolling_window, args.bucket_size)
-    refresh = Lake(spark, args.root).refresh(sizes, skip_gold=args.skip_gold)
+    lake, sizes = Lake(spark, args.root), Sizes(args.rolling_window, args.bucket_size)
+    if args.database:
+        lake.names.register(args.database)
+    refresh = lake.refresh(sizes, skip_gold=args.skip_gold)
     print(f"Enriched {refresh.n_enriched_runs} runs and ran {len(refresh.checks)} checks.")
     for check in refresh.failed_checks:
         print("FAILED {table_name}.{column_name} {check_name}: {n_failures}".format_map(check))
     return int(args.strict and bool(refresh.failed_checks))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the Silver and Gold rows that do not follow from Bronze, and rebuild their runs."""
+    findings = (verify_lake if args.dry_run else repair_lake)(spark, args.root)
+    _deliver(findings.where(" + ".join(DIFFERENCES) + " > 0"), args.output)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder or a lake."""
     _deliver(JOBS[args.job](spark, args.data_dir, **args.options), args.output)
@@ -88,7 +106,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over a lake's tables."""
-    _deliver(Lake(spark, args.root).sql(args.text), args.output)
+    _deliver(Lake(spark, args.root).sql(args.text, CANDIDATES), args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,34 +3,39 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadlake import schemas
 from dyadlake.concurrency import run_together
+from dyadlake.functions.literals import is_one_of
 from dyadlake.operators.calls import parse_decision_lines
 from dyadlake.operators.schedule import review_requests
 from dyadlake.operators.scoring import score_moves
 from dyadlake.operators.skew import run_sizes, where_run
 from dyadlake.schemas import MATCH
 from dyadlake.settings import max_group_rows
-from dyadlake.sources.batches import BATCH, SHARD, BatchTable, shard_count, shard_of_run
+from dyadlake.sources.batches import BATCH, BatchTable, locate_runs
+from dyadlake.sources.drafts import COMMITS, DRAFTED, Draft, SharedTables
 from dyadlake.sources.run_folders import Archive
 from dyadlake.sources.scratch import materialize
 
 MATCHES_PER_PIECE = 64
 
 # A JSON line starts with its match, so that a reader can pass over it without parsing the rest.
-_LINE_HEAD = "run_id STRING, match_id BIGINT"
+_LINE_HEAD = "match_id BIGINT"
 _CALL_LINE = f"{_LINE_HEAD}, call_seq BIGINT, {schemas.DECISION_FIELDS}, called_at TIMESTAMP"
 
+# The two large tables, in which each run has a folder of its own.
+_LOGS = ("rounds", "llm_raw")
 _TABLES = {
     "manifests": schemas.MANIFESTS,
-    "rounds": f"{schemas.ROUNDS}, {SHARD} INT",
-    "llm_raw": f"{_CALL_LINE}, {SHARD} INT",
+    "rounds": schemas.ROUNDS,
+    "llm_raw": f"run_id STRING, {_CALL_LINE}",
+    "files": "path STRING, run_id STRING, n_rows BIGINT",
     "requests": schemas.REVIEWED_REQUESTS,
     "decisions": schemas.DECISIONS,
     "quarantine/rounds": schemas.ROUNDS,
@@ -38,18 +43,24 @@ _TABLES = {
     "quarantine/moves": f"{schemas.MOVES}, reason STRING",
     "quarantine/decision_lines": f"{schemas.DECISION_LINES}, status STRING",
     "quarantine/files": "path STRING, reason STRING",
+    COMMITS: """
+        run_id STRING, table_name STRING, delivery INT, n_rows BIGINT, n_matches BIGINT,
+        largest_match BIGINT""",
 }
-_COMMITS = f"""
-    run_id STRING, table_name STRING, delivery INT, {SHARD} INT, n_rows BIGINT,
-    largest_match BIGINT"""
+_WRITTEN = "run_id STRING, n_written BIGINT, table_name STRING"
 
 
 class Delivery(NamedTuple):
-    """What one delivery added, and the last finished `batch` afterwards (0 if there is none)."""
+    """What one delivery added, and its `batch`, or else the last one before it (0 if none).
+
+    `receipts` has a row per offered run: its `status`, which is 'stored', 'quarantined' or
+    'skipped', and the `rounds_written` and `calls_written` that the writing tasks counted.
+    """
 
     batch: int
     n_stored_runs: int
     n_quarantined_runs: int
+    receipts: DataFrame
 
 
 class _Offer(NamedTuple):
@@ -67,30 +78,33 @@ class Bronze:
     All tables of a delivery share a batch number and appear together, when that batch is written
     to `commits`. There is one commit record per run and table that got rows, so a run's manifest,
     rounds and calls may come in different deliveries.
+
+    Any number of producers may load at once; see `sources.drafts`. One that is overtaken with some
+    of its own runs starts again and stores the rest. If the runs differ, it rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._commits = BatchTable(spark, f"{root}/commits", _COMMITS)
-        self._tables = {
+        self.tables = {
             name: BatchTable(
                 spark,
                 f"{root}/{name}",
                 schema,
                 format="json" if name == "llm_raw" else "parquet",
-                sharded=name in ("rounds", "llm_raw"),
+                partition="run_id" if name in _LOGS else None,
             )
             for name, schema in _TABLES.items()
         }
+        self._commits, self._shared = self.tables[COMMITS], SharedTables(root, self.tables)
 
     def read(self, name: str) -> DataFrame:
         """A table by its folder name, such as 'manifests' or 'quarantine/moves'."""
-        table, last = self._tables[name], self.last_batch()
-        return table.read([batch for batch in table.batches() if batch <= last]).drop(BATCH, SHARD)
+        table = self.tables[name]
+        return table.read(table.batches(up_to=self.last_batch())).drop(BATCH)
 
     def read_runs(self, name: str, runs: DataFrame) -> DataFrame:
-        """The 'rounds' or 'llm_raw' rows of some runs, from only the folders that hold them."""
-        return self._tables[name].read_runs(self.runs(name), runs)
+        """The 'rounds' or 'llm_raw' rows of some runs, from only their own folders."""
+        return locate_runs(self.runs(name), runs)(self.tables[name]).drop(BATCH)
 
     def read_matches(
         self,
@@ -104,27 +118,28 @@ class Bronze:
         """
         if run_ids is None and match_ids is None:
             return self.read(name)
-        of_runs, of_matches = (
-            F.lit(True) if ids is None else F.col(key).isin(list(ids))
-            for key, ids in zip(MATCH, (run_ids, match_ids))
-        )
-        table, wanted = self._tables[name], of_runs & of_matches
-        places = self.runs(name).where(of_runs).select(BATCH, SHARD).distinct().collect()
+        table, records = self.tables[name], self.runs(name)
+        runs = records if run_ids is None else records.where(is_one_of("run_id", run_ids))
+        read = locate_runs(records, runs)
+        wanted = F.lit(True) if match_ids is None else F.col("match_id").isin(list(match_ids))
         if table.format != "json":
-            return table.read_places(places).where(wanted).drop(BATCH, SHARD)
-        as_text = replace(table, schema=f"value STRING, {SHARD} INT", format="text")
-        opening = F.substring_index("value", ',"call_seq":', 1)
-        head = F.from_json(F.concat(opening, F.lit("}")), _LINE_HEAD)
-        lines = as_text.read_places(places).select("value", *(head[k].alias(k) for k in MATCH))
+            return read(table).where(wanted).drop(BATCH)
+        lines = read(replace(table, schema="run_id STRING, value STRING", format="text"))
+        head = F.from_json(F.concat(F.substring_index("value", ",", 1), F.lit("}")), _LINE_HEAD)
         call = F.from_json("value", _CALL_LINE, table.options).alias("call")
-        return lines.where(wanted).select(call).select("call.*")
+        own = lines.withColumn("match_id", head["match_id"]).where(wanted)
+        return own.select("run_id", call).select("run_id", "call.*")
 
-    def runs(self, name: str = "manifests") -> DataFrame:
-        """The runs with rows in a table, each with the `delivery` and `batch` that brought them.
+    def records(self) -> DataFrame:
+        """Per run and `table_name`: the `delivery` and `batch` that brought it, and its sizes.
 
-        `n_rows` and `largest_match` count the rows as they were delivered.
+        `n_rows` were written, in `n_matches`. No match has more rows than `largest_match`.
         """
-        return self._commits.read().where(F.col("table_name") == name).drop("table_name")
+        return self._commits.read().withColumn("delivery", F.expr("int(nvl(delivery, batch))"))
+
+    def runs(self, name: str = "manifests") -> DataFrame:
+        """The `records` of the runs that have rows in one table."""
+        return self.records().where(F.col("table_name") == name).drop("table_name")
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, 0 if there is none."""
@@ -144,15 +159,7 @@ class Bronze:
         Rows of runs without a manifest, here or in the lake, go to the quarantine unless
         `require_manifest` is false. `delivery` is a number to record; by default the batch's.
         """
-        given = {"rounds": rounds, "llm_raw": calls}
-        offers = [
-            _Offer(log, name, f"quarantine/{name}")
-            for name, log in given.items()
-            if log is not None
-        ]
-        if manifests is not None:
-            offers.append(_offer_manifests(manifests))
-        return self._deliver(offers, require_manifest, delivery)
+        return self._deliver(_offers(manifests, rounds, calls), require_manifest, delivery)
 
     def ingest_moves(
         self,
@@ -166,13 +173,17 @@ class Bronze:
 
         Moves without a round number or without a manifest go to the quarantine with that reason.
         """
-        unseen = self._unseen(schemas.conform(manifests, schemas.MANIFESTS), "run_id", "manifests")
-        settings = self.read("manifests").unionByName(unseen)
+
+        def scored(rows: DataFrame) -> DataFrame:
+            stored = self.read("manifests")
+            new = schemas.conform(manifests, schemas.MANIFESTS).join(stored, "run_id", "left_anti")
+            return score_moves(rows, stored.unionByName(new))
+
         labelled, quarantine = moves.withColumn("reason", F.lit("no_manifest")), "quarantine/moves"
         numbered, unnumbered = labelled.where("round IS NOT NULL"), labelled.where("round IS NULL")
         no_round = {"reason": F.lit("no_round")}
         offers = [
-            _Offer(numbered, "rounds", quarantine, lambda rows: score_moves(rows, settings)),
+            _Offer(numbered, "rounds", quarantine, scored),
             _Offer(unnumbered, quarantine, quarantine, lambda rows: rows.withColumns(no_round)),
         ]
         logged = moves.select("run_id")
@@ -183,80 +194,107 @@ class Bronze:
         return self._deliver(offers, True, delivery)
 
     def import_archive(self, archive: Archive) -> Delivery:
-        """`ingest` an archive's tables, and quarantine its bad lines and the files left out."""
-        delivery = self.ingest(archive.manifests, archive.rounds, archive.calls)
-        rejects = {
-            "quarantine/decision_lines": (archive.bad_lines, ["run_id", "line_seq"]),
-            "quarantine/files": (archive.stray_files, "path"),
-        }
-        unseen = {name: self._unseen(rows, key, name) for name, (rows, key) in rejects.items()}
-        if not all(rows.isEmpty() for rows in unseen.values()):
-            self._store(unseen)
-        return delivery
+        """`ingest` an archive's whole runs, and note in 'files' which file gave how many rows.
+
+        The other files are quarantined by path, once per reason, and so are the bad lines. A run
+        that was held back is stored by the first import that finds all its files whole.
+        """
+
+        def notes(stored: DataFrame) -> dict[str, DataFrame]:
+            rejected = archive.files.where("reason IS NOT NULL")
+            lines, line_key = "quarantine/decision_lines", ["run_id", "line_seq"]
+            return {
+                "files": archive.files.join(stored, ["run_id", "table_name"], "left_semi"),
+                "quarantine/files": self._unseen(rejected, ["path", "reason"], "quarantine/files"),
+                lines: self._unseen(archive.bad_lines, line_key, lines),
+            }
+
+        return self._deliver(_offers(*archive[:3]), True, None, notes)
+
+    def account_for(self, archive: Archive, delivery: Delivery) -> DataFrame:
+        """What became of each file of an archive in its `delivery`, and its `n_rows` in the lake.
+
+        `status` is 'unrecognised', 'unreadable', 'held' if its run is not whole, 'stored', or
+        'kept' if the lake had the run already.
+        """
+        status = F.expr("""
+            CASE WHEN reason IN ('unrecognised', 'unreadable') THEN reason
+                 WHEN reason IS NOT NULL THEN 'held'
+                 WHEN status = 'stored' THEN status ELSE 'kept' END AS status""")
+        n_rows = F.expr("IF(reason IS NULL, zeroifnull(n_rows), 0) AS n_rows")
+        files = archive.files.drop("n_rows").join(self.read("files").drop("run_id"), "path", "left")
+        with_receipts = files.join(delivery.receipts, "run_id", "left")
+        return with_receipts.select("path", "run_id", status, n_rows)
 
     def register_manifests(self, manifests: DataFrame) -> None:
         """Store manifests ahead of their rounds, each with only its engine version's columns."""
-        new = self._unseen(schemas.conform(manifests, schemas.MANIFESTS), "run_id", "manifests")
-        if new.isEmpty():
-            return
-        table, batch = self._tables["manifests"], self._commits.next_batch()
-        self._write(batch, {"manifests": new.where("engine_version != 1")})
-        table.extend(batch, new.where("engine_version = 1").drop(*schemas.ADDED_IN_VERSION_2))
-        self._commit_manifests(batch)
+        for draft in self._shared.attempts():
+            new = self._unseen(schemas.conform(manifests, schemas.MANIFESTS), "run_id", "manifests")
+            if new.isEmpty():
+                return
+            old_layout = new.where("engine_version = 1").drop(*schemas.ADDED_IN_VERSION_2)
+            draft["manifests"].write(DRAFTED, new.where("engine_version != 1"))
+            draft["manifests"].extend(DRAFTED, old_layout)
+            if self._store(draft, {}):
+                return
 
     def register_requests(self, requests: DataFrame, registry: DataFrame) -> None:
         """Review the requests not seen before. Keep each verdict, and a manifest if accepted."""
-        new = self._unseen(requests, "request_id", "requests")
-        reviewed = materialize(review_requests(new, registry))
-        if reviewed.isEmpty():
-            return
-        accepted = self._unseen(reviewed.where("status = 'accepted'"), "run_id", "manifests")
-        earliest = F.min_by(F.struct(*accepted.columns), "request_id").alias("manifest")
-        manifests = accepted.groupBy("run_id").agg(earliest).select("manifest.*")
-        self._store({"requests": reviewed, "manifests": manifests})
+        for draft in self._shared.attempts():
+            new = self._unseen(requests, "request_id", "requests")
+            reviewed = materialize(review_requests(new, registry))
+            if reviewed.isEmpty():
+                return
+            accepted = self._unseen(reviewed.where("status = 'accepted'"), "run_id", "manifests")
+            earliest = F.min_by(F.struct(*accepted.columns), "request_id").alias("manifest")
+            manifests = accepted.groupBy("run_id").agg(earliest).select("manifest.*")
+            if self._store(draft, {"requests": reviewed, "manifests": manifests}):
+                return
 
     def load_decision_lines(self, lines: DataFrame) -> None:
         """Parse the JSON lines not seen before into 'decisions', and quarantine the bad ones."""
-        new = self._unseen(lines, "line_seq", "decisions", "quarantine/decision_lines")
-        parsed = materialize(parse_decision_lines(new))
-        if not parsed.isEmpty():
+        quarantine = "quarantine/decision_lines"
+        for draft in self._shared.attempts():
+            new = self._unseen(lines, "line_seq", "decisions", quarantine)
+            parsed = materialize(parse_decision_lines(new))
             good, bad = parsed.where("status = 'ok'"), parsed.where("status != 'ok'")
-            self._store({"decisions": good, "quarantine/decision_lines": bad})
+            if parsed.isEmpty() or self._store(draft, {"decisions": good, quarantine: bad}):
+                return
 
     def _unseen(self, rows: DataFrame, key: str | list[str], *names: str) -> DataFrame:
         seen = reduce(DataFrame.union, (self.read(name).select(key) for name in names))
         return rows.join(seen, key, "left_anti")
 
     def _deliver(
-        self, offers: list[_Offer], require_manifest: bool, number: int | None
+        self,
+        offers: list[_Offer],
+        require_manifest: bool,
+        number: int | None,
+        notes: Callable[[DataFrame], Mapping[str, DataFrame]] = lambda stored: {},
     ) -> Delivery:
-        fates = materialize(self._fates(offers, require_manifest))
-        tally = fates.groupingSets([["fate"], ["fate", "offer"]], "fate", "offer")
-        tally = tally.agg(F.count_distinct("run_id")).collect()
-        n_runs = defaultdict(int, {(fate, offer): count for fate, offer, count in tally})
-        n_stored, n_set_aside = n_runs["stored", None], n_runs["set_aside", None]
-        if n_stored + n_set_aside == 0:
-            return Delivery(self.last_batch(), 0, 0)
-
-        def rows_with(fate: str, index: int) -> DataFrame:
-            if sum(offer == index for _, offer, _ in tally) == 1:
-                return offers[index].rows
-            runs = fates.where(F.col("offer") == index)
-            return where_run(offers[index].rows, runs, f"fate = '{fate}'")
-
-        parts = defaultdict(list)
-        for index, offer in enumerate(offers):
-            if n_runs["stored", index]:
-                parts[offer.table].append(offer.prepare(rows_with("stored", index)))
-            if n_runs["set_aside", index]:
-                parts[offer.quarantine].append(rows_with("set_aside", index))
-
-        batch, shard = self._commits.next_batch(), shard_of_run(shard_count(n_stored))
-        contents = {name: reduce(DataFrame.unionByName, rows) for name, rows in parts.items()}
-        self._write(batch, {name: _arranged(name, rows, shard) for name, rows in contents.items()})
-        stamps = {SHARD: shard, "delivery": F.lit(batch if number is None else number)}
-        self._commits.write(batch, fates.where("fate != 'known'").withColumns(stamps))
-        return Delivery(batch, n_stored, n_set_aside)
+        """Store what is new among `offers`, together with any `notes` on the stored parts."""
+        for draft in self._shared.attempts():
+            fates = materialize(self._fates(offers, require_manifest))
+            contents, n_stored, n_set_aside = _sorted_out(offers, fates)
+            noted = notes(fates.where("fate = 'stored'"))
+            noted = {name: rows for name, rows in noted.items() if not rows.isEmpty()}
+            if not contents and not noted:
+                return Delivery(draft.base, 0, 0, _receipts(fates, self._commits.read([])))
+
+            records = fates.where("fate != 'known'").withColumn("delivery", F.lit(number))
+            written = self._write(draft, contents | noted, n_stored)
+            counted = records.join(written, ["run_id", "table_name"], "left")
+            n_rows = F.coalesce("n_written", "n_rows")
+            draft[COMMITS].write(DRAFTED, counted.withColumn("n_rows", n_rows))
+            # Notes have no commit records, so nothing shows whether a rival wrote the same.
+            batch = draft.commit() if noted else draft.commit(partial(self._lacks, records))
+            if batch:
+                receipts = _receipts(fates, self._commits.read([batch]))
+                return Delivery(batch, n_stored, n_set_aside, receipts)
+
+    def _lacks(self, runs: DataFrame, batch: int) -> bool:
+        """Whether a batch has nothing of `runs`."""
+        return self._commits.read([batch]).join(runs, "run_id", "left_semi").isEmpty()
 
     def _fates(self, offers: list[_Offer], require_manifest: bool) -> DataFrame:
         """Per `offer` and run: its sizes, its `table_name`, and its `fate` there.
@@ -276,25 +314,33 @@ class Bronze:
         fate = fate.when(admitted, "stored").otherwise("set_aside")
         return rows.withColumns({"fate": fate, "table_name": target}).where("offer IS NOT NULL")
 
-    def _store(self, contents: Mapping[str, DataFrame]) -> None:
-        batch = self._commits.next_batch()
-        self._write(batch, contents)
-        self._commit_manifests(batch)
+    def _write(self, draft: Draft, contents: Mapping[str, DataFrame], n_runs: int = 0) -> DataFrame:
+        """Fill a draft. Returns `n_written` per `run_id` and `table_name` of the large tables."""
+        uncounted = schemas.no_rows(self._spark, _WRITTEN)
+
+        def write(name: str) -> DataFrame:
+            if name not in _LOGS:
+                draft[name].write(DRAFTED, contents[name])
+                return uncounted
+            counts = draft[name].write_counted(DRAFTED, _arranged(name, contents[name]), n_runs)
+            return counts.withColumn("table_name", F.lit(name))
+
+        return reduce(DataFrame.union, run_together(self._spark, write, contents), uncounted)
 
-    def _write(self, batch: int, contents: Mapping[str, DataFrame]) -> None:
-        """Write a batch's tables, and retire any other that an unfinished attempt at it wrote."""
-        for name in self._tables.keys() - contents.keys():
-            self._tables[name].retire(batch)
-        tables = self._tables
-        run_together(self._spark, lambda name: tables[name].write(batch, contents[name]), contents)
+    def _store(self, draft: Draft, contents: Mapping[str, DataFrame]) -> int | None:
+        """Try to commit a draft without rounds or calls, with a record for each manifest in it."""
+        self._write(draft, contents)
+        manifests = draft["manifests"].read()
+        records = manifests.selectExpr("run_id", "'manifests' AS table_name", "1 AS n_rows")
+        blank = schemas.no_rows(self._spark, _TABLES[COMMITS])
+        draft[COMMITS].write(DRAFTED, blank.unionByName(records, allowMissingColumns=True))
+        return draft.commit()
 
-    def _commit_manifests(self, batch: int) -> None:
-        """Commit a batch that has no rounds or calls, with a record for each manifest in it."""
-        table = self._tables["manifests"]
-        manifests = table.read([batch] if table.has(batch) else [])
-        records = manifests.selectExpr("run_id", "'manifests' AS table_name", "batch AS delivery")
-        blank = schemas.no_rows(self._spark, _COMMITS)
-        self._commits.write(batch, blank.unionByName(records, allowMissingColumns=True))
+
+def _offers(manifests: DataFrame | None, *logs: DataFrame | None) -> list[_Offer]:
+    given = ((name, log) for name, log in zip(_LOGS, logs) if log is not None)
+    offers = [_Offer(log, name, f"quarantine/{name}") for name, log in given]
+    return offers if manifests is None else [*offers, _offer_manifests(manifests)]
 
 
 def _offer_manifests(manifests: DataFrame) -> _Offer:
@@ -302,21 +348,51 @@ def _offer_manifests(manifests: DataFrame) -> _Offer:
     return _Offer(manifests.withColumn("match_id", F.lit(None)), "manifests", "manifests")
 
 
-def _arranged(name: str, rows: DataFrame, shard: Column) -> DataFrame:
-    """Gather each `shard` into few sorted files.
+def _sorted_out(offers: list[_Offer], fates: DataFrame) -> tuple[dict[str, DataFrame], int, int]:
+    """The rows to write to each table, and how many runs are stored and set aside."""
+    tally = fates.groupingSets([["fate"], ["fate", "offer"]], "fate", "offer")
+    tally = tally.agg(F.count_distinct("run_id")).collect()
+    n_runs = defaultdict(int, {(fate, offer): count for fate, offer, count in tally})
+
+    def rows_with(fate: str, index: int) -> DataFrame:
+        if sum(offer == index for _, offer, _ in tally) == 1:
+            return offers[index].rows
+        runs = fates.where(F.col("offer") == index)
+        return where_run(offers[index].rows, runs, f"fate = '{fate}'")
+
+    parts = defaultdict(list)
+    for index, offer in enumerate(offers):
+        if n_runs["stored", index]:
+            parts[offer.table].append(offer.prepare(rows_with("stored", index)))
+        if n_runs["set_aside", index]:
+            parts[offer.quarantine].append(rows_with("set_aside", index))
+    contents = {name: reduce(DataFrame.unionByName, rows) for name, rows in parts.items()}
+    return contents, n_runs["stored", None], n_runs["set_aside", None]
+
+
+def _receipts(fates: DataFrame, records: DataFrame) -> DataFrame:
+    lines = fates.select("run_id", "fate").unionByName(records, allowMissingColumns=True)
+    return lines.groupBy("run_id").agg(
+        F.expr("""
+            CASE WHEN bool_or(fate = 'stored') THEN 'stored'
+                 WHEN bool_or(fate = 'set_aside') THEN 'quarantined' ELSE 'skipped' END status"""),
+        F.expr("sum(IF(table_name = 'rounds', n_rows, 0)) AS rounds_written"),
+        F.expr("sum(IF(table_name = 'llm_raw', n_rows, 0)) AS calls_written"),
+    )
+
+
+def _arranged(name: str, rows: DataFrame) -> DataFrame:
+    """Gather each run's 'rounds' or 'llm_raw' into few sorted files.
 
     An ordinary run's rounds stay in one piece. A league or a very long match is spread over tasks,
     and rebalancing splits whatever is still too large. Calls are sorted across tasks, so a match's
     log reads in slot and round order even where it runs on into the next file.
     """
-    rows = rows.withColumn(SHARD, shard)
     if name == "llm_raw":
         # The last key only parts the copies of one call, in case they are very many.
         copies = rows.withColumn("source", F.spark_partition_id())
-        return copies.orderBy(SHARD, *MATCH, "slot", "round", "call_seq", "source")
-    if name == "rounds":
-        block = f"zeroifnull(round) div {max_group_rows(rows.sparkSession)}"
-        piece = F.expr(f"hash(match_id div {MATCHES_PER_PIECE}, {block})")
-        spread = rows.withColumn("piece", piece).hint("rebalance", SHARD, "piece")
-        return spread.sortWithinPartitions(SHARD, *MATCH, "round", "row_seq")
-    return rows
+        return copies.orderBy(*MATCH, "slot", "round", "call_seq", "source")
+    block = f"zeroifnull(round) div {max_group_rows(rows.sparkSession)}"
+    piece = F.expr(f"hash(match_id div {MATCHES_PER_PIECE}, {block})")
+    spread = rows.withColumn("piece", piece).hint("rebalance", "run_id", "piece")
+    return spread.sortWithinPartitions(*MATCH, "round", "row_seq")

@@ -5,40 +5,49 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadlake.concurrency import run_together
 from dyadlake.operators.aggregates import leaderboard
 from dyadlake.operators.reconciliation import pending_runs
 from dyadlake.operators.skew import join_lookup, of_runs
 from dyadlake.operators.totals import GRAIN
-from dyadlake.schemas import GOLD, GOLD_KEYS, RUN, SIDE_TOTALS
-from dyadlake.sources.batches import SHARD, shard_of_run
+from dyadlake.schemas import GOLD, GOLD_KEYS, RUN, SIDE_TOTALS, conform
+from dyadlake.sources.batches import BATCH, locate_runs
 from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
 TOTALS = "side_totals"
 LEADERBOARD = "tournament_summary"
-RUNS_PER_SHARD = 100_000
+SHARD = "shard"
+RUNS_PER_SHARD = 1000
 
-_SCHEMAS = {**GOLD, TOTALS: SIDE_TOTALS}
-_KEYS = {**GOLD_KEYS, TOTALS: GRAIN}
+SCHEMAS = {**GOLD, TOTALS: SIDE_TOTALS}
+KEYS = {**GOLD_KEYS, TOTALS: GRAIN}
+
+_FACTS = f"{SHARD} INT, version BIGINT, edition BIGINT"
 
 
 class Gold:
     """The aggregate layer under `root`, with each table as plain Parquet below its name.
 
-    Every row belongs to one run, so only changed runs are written. One commit covers all tables:
-    readers see them change together, and a stop loses nothing.
+    Every row belongs to one run, so only changed runs are computed. A run has just a few rows here,
+    so about `RUNS_PER_SHARD` share a folder, and replacing one copies the rest of its own folder.
+    One commit covers all tables: readers see them change together, and a stop loses nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, names: Sequence[str] = tuple(_SCHEMAS)
+        self,
+        spark: SparkSession,
+        root: str,
+        names: Sequence[str] = tuple(SCHEMAS),
+        damaged: bool = False,
     ) -> None:
-        self._names = [name for name in names if name in GOLD]
-        schemas = {name: _SCHEMAS[name] for name in names}
-        self._store = RunTables(spark, root, schemas, _KEYS, "version BIGINT")
+        self._spark, self._names = spark, [name for name in names if name in GOLD]
+        schemas = {name: f"{SCHEMAS[name]}, {SHARD} INT" for name in names}
+        self.store = RunTables(spark, root, schemas, SHARD, _FACTS, damaged)
 
     def missing(self) -> list[str]:
         """The names of the tables that have not been published."""
-        return [] if self._store.last_batch() else self._names
+        return [] if self.store.last_batch() else self._names
 
     def require_published(self) -> None:
         """Fail with the names of the missing tables, if there are any."""
@@ -47,35 +56,50 @@ class Gold:
 
     def location(self, name: str) -> str:
         """The folder below which other tools find exactly the table's current rows."""
-        return self._store.path(name)
+        return self.store.tables[name].path
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         self.require_published()
-        return self._store.read(name)
+        return self.store.read(name).drop(BATCH, SHARD)
 
     def read_all(self) -> dict[str, DataFrame]:
         """All six tables by name."""
         return {name: self.read(name) for name in self._names}
 
+    def read_runs(self, runs: DataFrame) -> dict[str, DataFrame]:
+        """The rows of `runs` in every stored table, from only the folders that hold them."""
+        read = locate_runs(self.store.runs(), runs, SHARD)
+        return {name: read(table).drop(BATCH, SHARD) for name, table in self.store.tables.items()}
+
     def runs(self) -> DataFrame:
-        """The published runs, each with the `version` of its inputs."""
-        return self._store.runs().select("run_id", "version")
+        """The published runs: the `version` of each one's inputs, and the `edition` of its rows."""
+        return self.store.runs().drop(BATCH, SHARD)
 
     def publish(self, tables: Mapping[str, DataFrame], runs: DataFrame) -> None:
         """Replace all rows of `runs`, which have a `version`, in every table, and expose those."""
-        shard = shard_of_run(runs.count() // RUNS_PER_SHARD + 1)
-
-        def arranged(name: str) -> DataFrame:
-            rows = tables[name].withColumn(SHARD, shard).hint("rebalance", SHARD)
-            return rows.sortWithinPartitions(SHARD, *_KEYS[name])
-
-        self._store.put({name: arranged(name) for name in tables}, runs.withColumn(SHARD, shard))
+        store, batch = self.store, self.store.begin()
+        records = runs.select("run_id", "version", F.lit(batch).alias("edition"))
+        rows = {name: conform(table, SCHEMAS[name]) for name, table in tables.items()}
+        mates = store.runs().join(store.places_of(runs), store.place, "left_semi")
+        mates = mates.join(runs, "run_id", "left_anti").select(records.columns)
+        if batch > 1 and not mates.isEmpty():
+            mates = materialize(mates)
+            records, copies = records.union(mates), self.read_runs(mates)
+            rows = {name: own.union(copies[name]) for name, own in rows.items()}
+        shard = F.expr(f"int(pmod(xxhash64(run_id), {records.count() // RUNS_PER_SHARD + 1}))")
+
+        def write(name: str) -> None:
+            dealt = rows[name].withColumn(SHARD, shard).hint("rebalance", SHARD)
+            store.tables[name].write(batch, dealt.sortWithinPartitions(SHARD, *KEYS[name]))
+
+        run_together(self._spark, write, rows)
+        store.commit(batch, records.withColumn(SHARD, shard))
         self.expose()
 
     def expose(self) -> None:
         """Clear away what a stopped writer left, and point a view at each table."""
-        self._store.tidy()
+        self.store.begin()
         for name, table in self.read_all().items():
             table.createOrReplaceTempView(name)
 

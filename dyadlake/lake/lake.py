@@ -7,14 +7,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from dyadlake.functions.measures import sums
 from dyadlake.lake.bronze import Bronze
+from dyadlake.lake.checks import StoredChecks
 from dyadlake.lake.gold import TOTALS, Gold
+from dyadlake.lake.names import Layer, Names
 from dyadlake.lake.replays import Replays
 from dyadlake.lake.silver import Silver
 from dyadlake.operators.aggregates import gold_tables, match_results
+from dyadlake.operators.backtests import Rules, register_rules
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.quality import Check, failing_rows, run_checks
-from dyadlake.operators.reconciliation import with_run_facts
 from dyadlake.operators.totals import silver_totals
 from dyadlake.schemas import GOLD
 from dyadlake.sources import folders
@@ -28,7 +31,7 @@ TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", *GOLD, "match_results")
 
 
 class Refresh(NamedTuple):
-    """What a refresh did: how many runs it enriched and published, and its checks."""
+    """What a refresh did: how many runs it enriched and published, and the lake's checks."""
 
     n_enriched_runs: int
     n_published_runs: int
@@ -41,17 +44,38 @@ class Refresh(NamedTuple):
 
 
 class Lake:
-    """Bronze, Silver and Gold under `root`, on any file system that Spark can write to."""
+    """Bronze, Silver and Gold under `root`, on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Producers may load Bronze at any time. Everything else expects one writer at a time. `damaged`
+    is for `repair`: it lets Silver and Gold pass over unreadable files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, damaged: bool = False) -> None:
         self._spark, self._root = spark, root
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = Silver(spark, f"{root}/silver")
-        self.gold = Gold(spark, f"{root}/gold")
+        self.silver = Silver(spark, f"{root}/silver", damaged)
+        self.gold = Gold(spark, f"{root}/gold", damaged=damaged)
+        self.checks = StoredChecks(spark, f"{root}/checks", self.gold)
+        self.names = Names(spark, f"{root}/databases", self._layers())
         self.replays = Replays(spark, f"{root}/replays")
 
+    def _layers(self) -> list[Layer]:
+        bronze, silver, gold = self.bronze, self.silver.store, self.gold.store
+        raw = {"bronze_rounds": bronze.tables["rounds"]}
+        aggregates = {name: gold.tables[name] for name in GOLD}
+        return [
+            Layer(raw, bronze.last_batch, lambda: bronze.runs("rounds")),
+            Layer(
+                {"silver_rounds": silver.tables["rounds"]},
+                silver.last_batch,
+                lambda: silver.runs().where("n_rows > 0"),
+                silver.replaced_since,
+            ),
+            Layer(aggregates, gold.last_batch, gold.runs, gold.replaced_since),
+        ]
+
     def refresh(self, sizes: Sizes = DEFAULT_SIZES, *, skip_gold: bool = False) -> Refresh:
-        """Enrich the runs missing from Silver, bring Gold up to date and check it.
+        """Enrich the runs missing from Silver, bring Gold up to date and check what changed.
 
         The sizes apply to newly enriched runs only. A failed check is logged and returned, and
         stops nothing. After an interruption at any point, call this again.
@@ -59,22 +83,39 @@ class Lake:
         n_runs = self._enrich(self.silver.pending(self.bronze.runs("rounds")), sizes)
         if skip_gold:
             return Refresh(n_runs, 0, [])
-        refresh = Refresh(n_runs, self.publish_gold(), self.check_gold().collect())
+        n_published = self.publish_gold()
+        refresh = Refresh(n_runs, n_published, self.checks.report(self.checks.update()).collect())
         for check in refresh.failed_checks:
             log.warning("Data check failed: %s", check.asDict())
         return refresh
 
-    def rebuild(self, runs: DataFrame, sizes: Sizes) -> int:
-        """Enrich from Bronze those of `runs` that Silver does not yet have with these `sizes`."""
-        same_sizes = (F.col("rolling_window") == sizes.rolling_window) & (
-            F.col("bucket_size") == sizes.bucket_size
-        )
-        chosen = self.bronze.runs("rounds").join(runs, "run_id", "left_semi")
-        due = chosen.join(self.silver.runs().where(same_sizes), "run_id", "left_anti")
+    def rebuild(self, runs: DataFrame, sizes: Sizes, *, force: bool = False) -> int:
+        """Enrich `runs` from Bronze again, and return how many of them had rounds.
+
+        Unless `force` is set, a run is left alone if it was last built with these `sizes`, or from
+        rounds that Bronze does not hold. The next refresh publishes and checks all the others anew,
+        with or without rounds.
+        """
+        due = runs.select("run_id").distinct().join(self.bronze.runs("rounds"), "run_id", "left")
+        if not force:
+            sized = f"rolling_window = {sizes.rolling_window} AND bucket_size = {sizes.bucket_size}"
+            due = due.withColumn("finished", F.isnotnull("n_rows"))
+            as_wanted = self.silver.builds().where(sized).select("run_id", "finished")
+            alone = as_wanted.union(self.silver.runs().select("run_id", F.lit(False)))
+            due = due.join(alone, ["run_id", "finished"], "left_anti")
         return self._enrich(materialize(due), sizes)
 
+    def copy_runs(self, source: "Lake", runs: DataFrame) -> Refresh:
+        """Take `runs` over from another lake's Bronze, row for row, and refresh."""
+        manifests = source.bronze.read("manifests").join(runs, "run_id", "left_semi")
+        logs = (source.bronze.read_runs(name, runs) for name in ("rounds", "llm_raw"))
+        self.bronze.ingest(manifests, *logs)
+        return self.refresh()
+
     def _enrich(self, runs: DataFrame, sizes: Sizes) -> int:
-        return self.silver.put(self.bronze.read_runs("rounds", runs), runs, sizes)
+        n_runs = self.silver.put(self.bronze.read_runs("rounds", runs), runs, sizes)
+        self.names.follow()
+        return n_runs
 
     def publish_gold(self, *, in_full: bool = False) -> int:
         """Build Gold from Silver and the manifests for the runs that changed, or for all.
@@ -83,12 +124,13 @@ class Lake:
         """
         runs = materialize(self._versions() if in_full else self._unpublished())
         n_runs = runs.count()
-        if n_runs == 0 and not self.gold.missing():
+        if n_runs or self.gold.missing():
+            totals = materialize(silver_totals(self.silver.read(runs)))
+            manifests = self.bronze.read("manifests").join(runs, "run_id", "left_semi")
+            self.gold.publish({**gold_tables(totals, manifests), TOTALS: totals}, runs)
+        else:
             self.gold.expose()
-            return 0
-        totals = materialize(silver_totals(self.silver.read(runs)))
-        manifests = self.bronze.read("manifests").join(runs, "run_id", "left_semi")
-        self.gold.publish({**gold_tables(totals, manifests), TOTALS: totals}, runs)
+        self.names.follow()
         return n_runs
 
     def is_current(self) -> bool:
@@ -98,32 +140,38 @@ class Lake:
 
     def _versions(self) -> DataFrame:
         """A `version` per run that rises when its manifest comes or its Silver rows are written."""
-        records = (layer.runs().select("run_id", "batch") for layer in (self.bronze, self.silver))
+        layers = self.bronze.runs(), self.silver.builds()
+        records = (layer.select("run_id", "batch") for layer in layers)
         return DataFrame.union(*records).groupBy("run_id").agg(F.sum("batch").alias("version"))
 
     def _unpublished(self) -> DataFrame:
         return self._versions().join(self.gold.runs(), ["run_id", "version"], "left_anti")
 
     def load_report(self) -> DataFrame:
-        """Per manifest: the load that brought its rounds, what is stored, and if Silver is due."""
-        rounds = self.bronze.read("rounds").groupBy("run_id")
-        calls = self.bronze.read("llm_raw").groupBy("run_id")
-        facts = [
-            self.bronze.runs("rounds").selectExpr("run_id", "delivery AS rounds_load"),
-            rounds.agg(
-                F.count_distinct("match_id").alias("n_matches"), F.count("*").alias("bronze_rows")
-            ),
-            calls.agg(F.count("*").alias("n_llm_decisions")),
-            self.silver.read().groupBy("run_id").agg(F.count("*").alias("silver_rows")),
-            self.silver.runs().selectExpr("run_id", "true AS enriched"),
-        ]
-        report = with_run_facts(self.bronze.runs().select("run_id"), *facts)
-        report = report.fillna(0, ["n_matches", "bronze_rows", "n_llm_decisions", "silver_rows"])
-        pending = F.expr("bronze_rows > 0 AND enriched IS NULL")
-        return report.withColumn("pending", pending).drop("enriched")
+        """Per manifest: the load that brought its rounds, what is stored, and if Silver is due.
+
+        The counts were taken when the rows were written, so only commit records are read.
+        """
+        raw = self.bronze.records().selectExpr(
+            "run_id",
+            "table_name = 'manifests' AS is_manifest",
+            "IF(table_name = 'rounds', delivery, NULL) AS rounds_load",
+            "IF(table_name = 'rounds', n_matches, NULL) AS n_matches",
+            "IF(table_name = 'rounds', n_rows, NULL) AS bronze_rows",
+            "IF(table_name = 'llm_raw', n_rows, NULL) AS n_llm_decisions",
+        )
+        enriched = self.silver.runs().selectExpr("run_id", "n_rows AS silver_rows")
+        runs = raw.unionByName(enriched, allowMissingColumns=True).groupBy("run_id")
+        report = runs.agg(
+            F.bool_or("is_manifest").alias("has_manifest"),
+            F.max("rounds_load").alias("rounds_load"),
+            *sums("n_matches", "bronze_rows", "n_llm_decisions", "silver_rows"),
+            F.expr("count(bronze_rows) > count(silver_rows) AS pending"),
+        )
+        return report.where("has_manifest").drop("has_manifest")
 
     def check_gold(self) -> DataFrame:
-        """Run the declared data checks on the stored Gold tables."""
+        """Run the declared data checks on all of Gold now. `checks` has the stored results."""
         return run_checks(self.gold.read_all())
 
     def failing_rows(self, check: Check | Row) -> DataFrame:
@@ -151,9 +199,15 @@ class Lake:
             else:
                 self.table(name).createOrReplaceTempView(name)
 
-    def sql(self, text: str) -> DataFrame:
-        """Run Spark SQL over the tables of all three layers, as they are now."""
+    def sql(self, text: str, rules: Rules | None = None) -> DataFrame:
+        """Run Spark SQL over the tables of all three layers, as they are now.
+
+        A condition on `run_id` opens only that run's rounds and calls. With `rules`, the text can
+        apply them through the table function of `operators.backtests`.
+        """
         self.expose()
+        if rules:
+            register_rules(self._spark, rules)
         try:
             return self._spark.sql(text)
         except AnalysisException as error:

@@ -1,50 +1,53 @@
 """Silver: clean, enriched, player-centric rounds, kept up to date run by run."""
 
 from dataclasses import asdict
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadlake.operators.cleaning import Placement
+from dyadlake.operators.cleaning import PLACED_MATCH, Placement
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes, enrich_rounds
 from dyadlake.operators.skew import of_runs, run_sizes, where_run
-from dyadlake.schemas import SIDE, SILVER_ROUNDS
-from dyadlake.sources.batches import SHARD, shard_count, shard_of_run
+from dyadlake.schemas import SILVER_ROUNDS
+from dyadlake.sources.batches import BATCH, locate_runs
 from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
 FEWEST_ROWS_PER_TASK = 10_000
+# A run is written by one task, as one file, unless it has more than this part of a task's rows.
+PIECES_PER_TASK = 4
 
-_ORDER = (*SIDE, "round")
+_FACTS = "rolling_window INT, bucket_size INT, n_rows BIGINT, finished BOOLEAN"
 
 
 class Silver:
-    """The enriched layer under `root`, with its rows as plain Parquet below `rounds/`.
+    """The enriched layer under `root`: plain Parquet below `rounds/`, with a folder for each run.
 
     A run is finished once `commits` has a record of it, which is written after its rows. A run
-    without any raw round is never finished, so it is enriched when its rounds come.
+    without any raw round is never finished, so it is enriched when its rounds come. Building a run
+    again writes its own rows and no others.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        facts = "rolling_window INT, bucket_size INT"
-        self._store = RunTables(spark, root, {"rounds": SILVER_ROUNDS}, {"rounds": _ORDER}, facts)
+    def __init__(self, spark: SparkSession, root: str, damaged: bool = False) -> None:
+        self.store = RunTables(spark, root, {"rounds": SILVER_ROUNDS}, "run_id", _FACTS, damaged)
 
     def location(self) -> str:
         """The folder below which other tools find exactly the current rows."""
-        return self._store.path("rounds")
+        return self.store.tables["rounds"].path
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
-        """The rows of all runs, or of `runs` from only the folders that hold them."""
-        return self._store.read("rounds", runs)
+        """The rows of all runs, or of `runs` from only their own folders."""
+        if runs is None:
+            return self.store.read("rounds").drop(BATCH)
+        return locate_runs(self.builds(), runs)(self.store.tables["rounds"]).drop(BATCH)
 
-    def runs(self) -> DataFrame:
-        """The finished runs, each with the sizes it was built with and its `batch`."""
-        return self._store.runs().drop(SHARD)
+    def builds(self) -> DataFrame:
+        """Each run's latest build: its sizes, `n_rows` and `batch`, and whether it `finished`."""
+        return self.store.runs()
 
-    def last_batch(self) -> int:
-        """The number of the newest finished batch, 0 if there is none."""
-        return self._store.last_batch()
+    def runs(self) -> DataFrame:
+        """The `builds` of the finished runs."""
+        return self.builds().where("finished").drop("finished")
 
     def pending(self, available: DataFrame) -> DataFrame:
         """The rows of `available`, which has one per run, whose run is not finished as of now."""
@@ -65,35 +68,35 @@ class Silver:
     def put(self, rounds: DataFrame, runs: DataFrame, sizes: Sizes = DEFAULT_SIZES) -> int:
         """`enrich`, in one scan, for raw `rounds` whose `skew.run_sizes` are known as `runs`.
 
-        A run without a clean row is recorded as finished all the same.
+        A run without a clean row is finished all the same. One whose sizes are null has no raw
+        rounds; it loses any rows that it had, and its build is noted.
         """
-        n_runs = runs.count()
+        batch = self.store.begin()
+        measures = ("count(*)", "count(n_rows)", "sum(n_rows)", "max(largest_match)")
+        n_runs, n_logged, n_rows, largest_match = runs.selectExpr(*measures).first()
         if n_runs == 0:
-            self._store.tidy()
             return 0
-        shard = shard_of_run(shard_count(n_runs))
-        built_with = {name: F.lit(size) for name, size in asdict(sizes).items()}
-        records = runs.withColumns({SHARD: shard, **built_with})
-        placement = _in_storage_order(records)
-        rows = enrich_rounds(rounds.withColumn(SHARD, shard), sizes, placement)
-        self._store.put({"rounds": rows.sortWithinPartitions(*placement.columns, *_ORDER)}, records)
-        return n_runs
-
-
-def _in_storage_order(records: DataFrame) -> Placement:
-    """Equal tasks that each write few shards, worked out from the runs' sizes without a sample.
-
-    Lay the shards end to end, each as long as its rows, and cut the line into tasks. A match falls
-    on a random point of its shard, so a shard with a huge run is shared by many tasks.
-    """
-    shards = records.groupBy(SHARD).agg(F.sum("n_rows"), F.max("largest_match")).collect()
-    lengths = [0] * (max(shard for shard, _, _ in shards) + 1)
-    for shard, n_rows, _ in shards:
-        lengths[shard] = n_rows
-    *starts, total = accumulate(lengths, initial=0)
-    most_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(most_tasks, total // FEWEST_ROWS_PER_TASK + 1)
-    start, length = (f"array({', '.join(map(str, own))})[{SHARD}]" for own in (starts, lengths))
-    point = f"{start} + pmod(xxhash64(run_id, match_id), {length})"
-    task = F.expr(f"int(({point}) div {total // n_tasks + 1})")
-    return Placement(SHARD, task, n_tasks, largest_match=max(most for _, _, most in shards))
+        rounds, placement = _dealt_by_run(rounds, runs, n_rows or 0, largest_match or 0)
+        rows = enrich_rounds(rounds, sizes, placement)
+        rows = rows.sortWithinPartitions(*PLACED_MATCH, "player_slot", "round")
+        counts = self.store.tables["rounds"].write_counted(batch, rows, n_runs)
+
+        built_with = (F.lit(size).alias(name) for name, size in asdict(sizes).items())
+        records = runs.select("run_id", *built_with, F.expr("n_rows IS NOT NULL AS finished"))
+        self.store.commit(batch, records.join(counts, "run_id", "left").fillna({"n_rows": 0}))
+        return n_logged
+
+
+def _dealt_by_run(
+    rounds: DataFrame, runs: DataFrame, n_rows: int, largest_match: int
+) -> tuple[DataFrame, Placement]:
+    """Deal runs to tasks by their known sizes. A large run is dealt to several, match by match."""
+    most_tasks = int(rounds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, n_rows // FEWEST_ROWS_PER_TASK + 1)
+    piece_rows = n_rows // (PIECES_PER_TASK * n_tasks) + 1
+    # Fewer than `PIECES_PER_TASK * n_tasks` runs can be this large, however many there are.
+    large = runs.where(F.col("n_rows") > piece_rows)
+    large = F.broadcast(large.selectExpr("run_id", f"n_rows div {piece_rows} + 1 AS n_pieces"))
+    piece = "pmod(xxhash64(match_id), coalesce(n_pieces, 1))"
+    task = F.expr(f"int(pmod(hash(run_id) + {piece}, {n_tasks}))")
+    return rounds.join(large, "run_id", "left"), Placement(task, n_tasks, largest_match)

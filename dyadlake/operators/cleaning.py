@@ -12,29 +12,26 @@ from pyspark.sql import Column, DataFrame
 from dyadlake.functions.game import SLOTS, is_played
 from dyadlake.operators.sequences import Sequences
 from dyadlake.operators.skew import join_lookup, route_by_size
-from dyadlake.schemas import CLEAN_ROUNDS, MATCH, SIDE, column_types
+from dyadlake.schemas import CLEAN_ROUNDS, MATCH, column_types
 from dyadlake.sources.scratch import materialize
 
 Step = Callable[[DataFrame, Sequences], DataFrame]
 
+# What placed rows are sorted by, ahead of their slot and round.
+PLACED_MATCH = ("run_id", "task", "match_id")
+
 
 class Placement(NamedTuple):
     """How to deal matches to tasks so that the one shuffle also puts them in storage order.
 
-    `folder` is a column that is constant within a run. `task` is constant within a match and
-    below `n_tasks`. `largest_match` is the most raw rows that any match has.
+    `task` is constant within a match and below `n_tasks`. `largest_match` is the most raw rows
+    that any match has.
     """
 
-    folder: str
     task: Column
     n_tasks: int
     largest_match: int
 
-    @property
-    def columns(self) -> tuple[str, str]:
-        """What placed rows are sorted by, ahead of their side."""
-        return self.folder, "task"
-
 
 def player_views(rounds: DataFrame, theirs: str = "action") -> DataFrame:
     """See each round from both slots: every `x_a`, `x_b` pair of columns becomes the slot's `x`.
@@ -64,10 +61,10 @@ def clean_rounds(rounds: DataFrame) -> DataFrame:
 
 def map_sides(rounds: DataFrame, step: Step, placement: Placement | None = None) -> DataFrame:
     """Clean `rounds` and apply `step(clean_rows, sides)`, which may scan along the sides."""
-    stored_by = placement.columns if placement else ()
+    match = PLACED_MATCH if placement else MATCH
 
     def plan(part: DataFrame, split: bool) -> DataFrame:
-        sides = Sequences((*stored_by, *SIDE), ["round"], split)
+        sides = Sequences((*match, "player_slot"), ["round"], split)
         played = part.where(is_played())
         if placement:
             played = played.withColumn("task", placement.task)
@@ -76,7 +73,7 @@ def map_sides(rounds: DataFrame, step: Step, placement: Placement | None = None)
             return step(sides.keep_first(scored, "row_seq").drop("row_seq"), sides)
         if placement:
             played = played.repartitionById(placement.n_tasks, "task")
-        return step(_first_scored_views(played, (*stored_by, *MATCH)), sides)
+        return step(_first_scored_views(played, match), sides)
 
     return route_by_size(rounds, MATCH, plan, largest=placement and placement.largest_match)
 

@@ -29,7 +29,7 @@ DEFAULT_SIZES = Sizes()
 def enrich_rounds(
     rounds: DataFrame, sizes: Sizes = DEFAULT_SIZES, placement: Placement | None = None
 ) -> DataFrame:
-    """The Silver rows of raw rounds, with the columns of the `placement` if there is one."""
+    """The Silver rows of raw rounds, with their `task` if there is a `placement`."""
     history = Scan(
         sums={"n_moves": F.lit(1), "defections_so_far": F.expr("int(action = 'D')")},
         lags={
@@ -39,7 +39,7 @@ def enrich_rounds(
         },
     )
     scanned = map_sides(rounds, lambda clean, sides: sides.scan(clean, history), placement)
-    stored_by = placement.columns if placement else ()
+    stored_by = ["task"] if placement else []
     derived = {
         **_outcome_flags(),
         **_reaction_flags(),

@@ -93,3 +93,37 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = GOLD_C
             row_checks[check.table_name][check] = _row_fails(check)
     reports += [_report(tables[name], F.count("*"), fails) for name, fails in row_checks.items()]
     return reduce(DataFrame.unionByName, reports)
+
+
+def check_each_run(
+    tables: Mapping[str, DataFrame], runs: DataFrame, checks: Sequence[Check] = GOLD_CHECKS
+) -> DataFrame:
+    """`runs` with the arrays `n_rows` and `n_failures`, which have one count per check.
+
+    The counts of all runs add up to those of `run_checks`. For 'unique' that holds only on `run_id`
+    itself, so no other column is allowed. All tables share one shuffle of partial counts.
+    """
+    flags: dict[str, list[Column]] = defaultdict(list)
+    n_rows, n_failures = [], []
+    for index, check in enumerate(checks):
+        if check.check_name == UNIQUE and check.column_name != "run_id":
+            raise ValueError(f"Whether {check.column_name} is unique cannot be told run by run.")
+        flag = F.isnotnull("run_id") if check.check_name == UNIQUE else _row_fails(check)
+        flags[check.table_name].append(flag.eqNullSafe(True).alias(f"flag_{index}"))
+        flagged = f"count_if(flag_{index})"
+        n_rows.append(f"count(flag_{index})")
+        n_failures.append(f"bigint({flagged} > 1)" if check.check_name == UNIQUE else flagged)
+    rows = runs
+    for name, own in flags.items():
+        rows = rows.unionByName(tables[name].select("run_id", *own), allowMissingColumns=True)
+    return rows.groupBy("run_id").agg(
+        *(F.max(name).alias(name) for name in runs.columns if name != "run_id"),
+        F.expr(f"array({', '.join(n_rows)}) AS n_rows"),
+        F.expr(f"array({', '.join(n_failures)}) AS n_failures"),
+    )
+
+
+def listed_results(checks: Sequence[Check]) -> Column:
+    """A generator of one row per check from the arrays of `check_each_run`."""
+    lines = F.arrays_zip(*map(string_array, zip(*checks)), "n_rows", "n_failures")
+    return F.inline(lines).alias(*Check._fields, "n_rows", "n_failures")

@@ -31,9 +31,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None)
 
 
 def run_sizes(log: DataFrame) -> DataFrame:
-    """Per run, its `n_rows` and those of its `largest_match`: enough to plan any work on it."""
+    """Per run: `n_rows`, `n_matches` and the rows of its `largest_match`, to plan work on it."""
     runs = log.groupBy(*MATCH).count().groupBy("run_id")
-    return runs.agg(F.sum("count").alias("n_rows"), F.max("count").alias("largest_match"))
+    sizes = ("sum(count) AS n_rows", "count(*) AS n_matches", "max(count) AS largest_match")
+    return runs.agg(*map(F.expr, sizes))
 
 
 def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:

@@ -6,7 +6,7 @@ enriching anything, straight from raw rounds; both give the same rows.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.functions.game import round_bucket
@@ -59,9 +59,9 @@ _EXTRAS_OF_SPANS = {
 }
 
 
-def silver_totals(silver: DataFrame) -> DataFrame:
-    """The totals of Silver rows."""
-    return silver.groupBy(*GRAIN).agg(*map(F.expr, _OF_ROWS))
+def silver_totals(silver: DataFrame, *more: Column) -> DataFrame:
+    """The totals of Silver rows, and any `more` aggregates of them."""
+    return silver.groupBy(*GRAIN).agg(*map(F.expr, _OF_ROWS), *more)
 
 
 def raw_totals(rounds: DataFrame, extras: Collection[str] = EXTRAS) -> DataFrame:

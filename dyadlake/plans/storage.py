@@ -1,5 +1,6 @@
 """Jobs that write a lake and report on what they read back from it."""
 
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import starmap
@@ -7,10 +8,13 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadlake.concurrency import run_together
 from dyadlake.functions.measures import share, sums
-from dyadlake.lake import Lake
+from dyadlake.lake import Lake, repair
+from dyadlake.lake.gold import TOTALS
 from dyadlake.operators import reconciliation
 from dyadlake.operators.calls import with_line_numbers
+from dyadlake.operators.curation import MAX_FALLBACK_RATE, judge_runs
 from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes
 from dyadlake.operators.positions import with_position
 from dyadlake.operators.reconciliation import finished_runs, pending_runs, with_run_facts
@@ -18,13 +22,16 @@ from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import DECISION_FIELDS, GOLD, MATCH, SILVER_ROUNDS, column_types
 from dyadlake.sources import folders
 from dyadlake.sources.inputs import read_table, read_tables
-from dyadlake.sources.run_folders import archive_of_table, read_run_folders
+from dyadlake.sources.run_folders import Archive, archive_of_table, read_run_folders
 from dyadlake.sources.scratch import materialize, new_folder
 
 # A backfill lands in instalments, so that a stop costs at most one. Each brings the runs created
 # before its cutoff, and a last one brings the rest.
 DEFAULT_CUTOFFS = ("2025-03-17T00:00:00Z",)
 
+# Two producers whose spans of creation time overlap. None leaves an end open.
+DEFAULT_PERIODS = ((None, "2025-03-21T00:00:00Z"), ("2025-03-10T00:00:00Z", None))
+
 # The column of each Gold table whose sum serves as its control total.
 CONTROL_COLUMNS = {
     "tournament_summary": "total_score",
@@ -54,6 +61,24 @@ WINNERS_ACROSS_LAYERS = """
     LEFT JOIN bronze_manifests USING (run_id)
     WHERE rank = 1"""
 
+RUN_OVERVIEW = """
+    SELECT run_id, zeroifnull(n_raw) AS bronze_rows, zeroifnull(n_enriched) AS silver_rows,
+           top_scorer, most_wins, most_forgiving
+    FROM run_catalog
+    LEFT JOIN (SELECT run_id, count(*) AS n_raw FROM bronze_rounds GROUP BY ALL) USING (run_id)
+    LEFT JOIN (SELECT run_id, count(*) AS n_enriched FROM silver_rounds GROUP BY ALL) USING (run_id)
+    LEFT JOIN (SELECT run_id, min((rank, player)).player AS top_scorer
+               FROM cross_run_summary GROUP BY run_id) USING (run_id)
+    LEFT JOIN (SELECT run_id, min((-wins, player)).player AS most_wins
+               FROM tournament_summary GROUP BY run_id) USING (run_id)
+    LEFT JOIN (SELECT run_id, min((-forgiveness_rate, player)).player AS most_forgiving
+               FROM forgiveness_index WHERE forgiveness_rate IS NOT NULL
+               GROUP BY run_id) USING (run_id)
+    WHERE :run_id IS NULL OR run_id = :run_id"""
+
+_RUN_TABLES = ("run_manifests", "match_rounds", "llm_decisions")
+_PAYOFF_TOTAL = "sum(bigint(zeroifnull(payoff_a)) + zeroifnull(payoff_b)) AS payoff_total"
+
 
 def _lake(spark: SparkSession, root: str | None) -> Lake:
     return Lake(spark, root or new_folder(spark, "lake"))
@@ -76,6 +101,16 @@ def _runs_in(log: DataFrame) -> DataFrame:
     return log.select("run_id").distinct()
 
 
+def _short_runs(lake: Lake, max_rounds: int) -> DataFrame:
+    return lake.bronze.read("manifests").where(F.col("n_rounds") <= max_rounds)
+
+
+def _archive(spark: SparkSession, data_dir: str, null_is_empty: bool = False) -> Archive:
+    if folders.exists(spark, f"{data_dir}/archive_files.parquet"):
+        return archive_of_table(read_table(spark, data_dir, "archive_files"), null_is_empty)
+    return read_run_folders(spark, data_dir)
+
+
 def register_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Review the submitted configurations and store a manifest for each accepted one."""
     bronze = _lake(spark, root).bronze
@@ -97,12 +132,12 @@ def bronze_ingest(
     cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Deliver the runs to Bronze in instalments, and account for what each run stored."""
-    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds", "llm_decisions")
+    tables = read_tables(spark, data_dir, *_RUN_TABLES)
     bronze = _lake(spark, root).bronze
     for number, instalment in enumerate(_instalments(cutoffs, *tables), start=1):
         bronze.ingest(*instalment, delivery=number)
 
-    points = F.expr("sum(bigint(zeroifnull(payoff_a)) + zeroifnull(payoff_b)) AS payoff_total")
+    points = F.expr(_PAYOFF_TOTAL)
     stored_rounds = bronze.read("rounds").groupBy("run_id")
     accounts = with_run_facts(
         bronze.runs().select("run_id", "delivery"),
@@ -278,12 +313,10 @@ def lake_load_report(spark: SparkSession, data_dir: str, root: str | None = None
 def import_run_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take over an archive with one folder per run and match, and account for each match.
 
-    `data_dir` is the archive itself, or holds it as the table `archive_files`.
+    `data_dir` is the archive itself, where a run with an unreadable file is held back. Or it holds
+    the table `archive_files`, where a null list of rounds or lines is taken for an empty file.
     """
-    if folders.exists(spark, f"{data_dir}/archive_files.parquet"):
-        archive = archive_of_table(read_table(spark, data_dir, "archive_files"))
-    else:
-        archive = read_run_folders(spark, data_dir)
+    archive = _archive(spark, data_dir, null_is_empty=True)
     bronze = _lake(spark, root).bronze
     bronze.import_archive(archive)
     imported = materialize(bronze.read("manifests").join(archive.manifests, "run_id", "left_semi"))
@@ -330,8 +363,7 @@ def serve_plain_tables(
 
     lake.bronze.ingest(*everything, delivery=2)
     lake.refresh(skip_gold=True)
-    short_runs = lake.bronze.read("manifests").where(F.col("n_rounds") <= max_rounds)
-    lake.rebuild(short_runs, Sizes(bucket_size=bucket_size))
+    lake.rebuild(_short_runs(lake, max_rounds), Sizes(bucket_size=bucket_size))
     lake.publish_gold()
     return before.union(_found_in_files(spark, lake, stage=2))
 
@@ -345,9 +377,144 @@ def _found_in_files(spark: SparkSession, lake: Lake, stage: int) -> DataFrame:
         path = lake.gold.location(name) if name in GOLD else lake.silver.location()
         reader = spark.read.schema(GOLD.get(name, SILVER_ROUNDS))
         paths = [path] if folders.exists(spark, path) else []
-        rows = reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        rows = reader.parquet(*paths, pathGlobFilter="*.parquet")
         return rows.selectExpr(f"'{name}' table_name", "run_id", f"{controls[name]} control_total")
 
     rows = reduce(DataFrame.union, map(found, controls)).withColumn("stage", F.lit(stage))
     runs = rows.groupBy("stage", "table_name", "run_id")
     return runs.agg(F.count("*").alias("n_rows"), *sums("control_total"))
+
+
+def concurrent_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    periods: Sequence[tuple[str | None, str | None]] = DEFAULT_PERIODS,
+) -> DataFrame:
+    """Load one lake from several producers at once, and hold their receipts against what it has.
+
+    Each producer offers the runs created in one of `periods`, from its start up to its end.
+    """
+    root = root or new_folder(spark, "lake")
+
+    def produce(period: tuple[str | None, str | None]) -> DataFrame:
+        manifests, *logs = read_tables(spark, data_dir, *_RUN_TABLES)
+        start, end = (F.lit(moment).cast("timestamp") for moment in period)
+        outside = (F.col("created_at") < start) | (F.col("created_at") >= end)
+        own = manifests.where(~outside.eqNullSafe(True))
+        return Lake(spark, root).bronze.ingest(own, *(of_runs(log, own) for log in logs)).receipts
+
+    receipts = reduce(DataFrame.union, run_together(spark, produce, periods)).groupBy("run_id")
+    bronze = Lake(spark, root).bronze
+    stored_rounds = bronze.read("rounds").groupBy("run_id")
+    accounts = with_run_facts(
+        receipts.agg(
+            F.count("*").alias("n_offers"),
+            F.expr("count_if(status = 'stored') AS n_stored"),
+            *sums("rounds_written", "calls_written"),
+        ),
+        _rows_per_run(bronze.read("manifests"), "lake_manifests"),
+        stored_rounds.agg(F.count("*").alias("lake_rounds"), F.expr(_PAYOFF_TOTAL)),
+        _rows_per_run(bronze.read("llm_raw"), "lake_calls"),
+    )
+    return accounts.fillna(0).selectExpr("* EXCEPT (payoff_total)", "payoff_total")
+
+
+def archive_recovery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Import the whole runs of a damaged archive, and say what became of every file.
+
+    Mend the 'unreadable' files and call this again with the same `root` to store the held runs.
+    `data_dir` is the archive itself, or holds it as the table `archive_files`.
+    """
+    archive, bronze = _archive(spark, data_dir), _lake(spark, root).bronze
+    return bronze.account_for(archive, bronze.import_archive(archive))
+
+
+def repair_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the runs whose Silver or Gold rows in the lake `data_dir` do not follow from Bronze.
+
+    Returns what was wrong in each run's Silver rows and six Gold tables, and their rows afterwards.
+    """
+    return repair.repair_lake(spark, data_dir).where(F.col("table_name") != TOTALS)
+
+
+def curate_lake(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    max_fallback_rate: float = MAX_FALLBACK_RATE,
+) -> DataFrame:
+    """Copy the runs worth comparing from the lake `data_dir` into the lake `root`.
+
+    Returns each run's status (see `judge_runs`) and its rows in the new lake. Raw tables are first
+    stored in a lake of their own.
+    """
+    source, target = Lake(spark, data_dir), _lake(spark, root)
+    if not source.bronze.last_batch():
+        source = _lake(spark, None)
+        source.bronze.ingest(*read_tables(spark, data_dir, *_RUN_TABLES))
+    tables = map(source.bronze.read, ("manifests", "rounds", "llm_raw"))
+    verdicts = materialize(judge_runs(*tables, max_fallback_rate))
+    target.copy_runs(source, verdicts.where("status = 'copied'"))
+
+    counted = {
+        "bronze_rounds": "bronze_rows",
+        "bronze_llm_raw": "n_calls",
+        "silver_rounds": "silver_rows",
+        "tournament_summary": "n_players",
+    }
+    counts = (_rows_per_run(target.table(name), column) for name, column in counted.items())
+    return with_run_facts(verdicts, *counts).fillna(0)
+
+
+def reopen_lake(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    database: str | None = None,
+    run_id: str | None = None,
+    cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
+) -> DataFrame:
+    """What another session, which knows only the tables' names, sees after each instalment.
+
+    The tables are named `<database>.<table>`; by default the database is named after the root. The
+    reader asks for an overview of every run, or of `run_id` alone.
+    """
+    root = root or new_folder(spark, "lake")
+    database = database or f"lake_{zlib.crc32(root.encode()):08x}"
+    lake, reader, answers = Lake(spark, root), None, new_folder(spark, "table")
+    lake.names.register(database)
+    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds")
+    for stage, instalment in enumerate(_instalments(cutoffs, *tables), start=1):
+        lake.bronze.ingest(*instalment, delivery=stage)
+        lake.refresh()
+        reader = reader or spark.newSession()
+        reader.catalog.setCurrentDatabase(database)
+        overview = reader.sql(RUN_OVERVIEW, {"run_id": run_id})
+        overview.selectExpr(f"{stage} AS stage", "*").write.parquet(answers, mode="append")
+    return spark.read.parquet(answers)
+
+
+def check_changed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    max_rounds: int = 100,
+    bucket_size: int = 10,
+    cutoffs: Sequence[str] = DEFAULT_CUTOFFS,
+) -> DataFrame:
+    """The lake's health after each refresh, and how many rows that refresh had to check.
+
+    A refresh follows each instalment, one follows giving short runs finer buckets, and a last one
+    finds nothing new.
+    """
+    lake, reports = _lake(spark, root), []
+    tables = read_tables(spark, data_dir, "run_manifests", "match_rounds")
+    for number, instalment in enumerate(_instalments(cutoffs, *tables), start=1):
+        lake.bronze.ingest(*instalment, delivery=number)
+        reports.append(lake.refresh().checks)
+    lake.rebuild(_short_runs(lake, max_rounds), Sizes(bucket_size=bucket_size))
+    reports += [lake.refresh().checks, lake.refresh().checks]
+
+    lines = [(number, *check) for number, checks in enumerate(reports, start=1) for check in checks]
+    return spark.createDataFrame(lines, f"refresh INT, {lake.checks.report().schema.toDDL()}")

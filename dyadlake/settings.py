@@ -6,6 +6,7 @@ MAX_GROUP_ROWS = "spark.dyadlake.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.dyadlake.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.dyadlake.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.dyadlake.maxBatchBytes"
+MAX_LISTED_RUNS = "spark.dyadlake.maxListedRuns"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -28,6 +29,11 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 2**30)))
 
 
+def max_listed_runs(spark: SparkSession) -> int:
+    """Runs whose folder names or row counts the driver may hold for one read or write."""
+    return int(spark.conf.get(MAX_LISTED_RUNS, "100000"))
+
+
 def require_positive(**sizes: int) -> None:
     """Reject sizes below 1 before any work starts."""
     for name, size in sizes.items():

@@ -1,84 +1,67 @@
-"""Tables stored as numbered batches: `<table>/batch=<n>/[shard=<k>/]part-*`.
+"""Tables stored as numbered batches: `<table>/batch=<n>/[<partition>=<value>/]part-*`.
 
 A batch is one ordinary Spark write, and counts only once Spark has marked it as successful. So a
 reader never sees half a batch, and a restart simply writes the same number again. Files are never
 changed or removed: a folder that no longer counts moves to `retired/` beside its table, where it
-can still be inspected. Each table expects one writer at a time.
+can still be inspected. Writers that share a table go through `drafts`.
 """
 
+import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import column_types, conform, no_rows
+from dyadlake.settings import max_listed_runs
 from dyadlake.sources import folders
 
 BATCH = "batch"
-SHARD = "shard"
 RETIRED = "retired"
 
-# A folder of a sharded table: its batch and its shard.
-Place = tuple[int, int]
-
+# The most items that Spark's frequent-items sketch can track. Up to that many, it counts exactly.
+_MAX_TRACKED = 1_000_000
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def shard_count(n_runs: int) -> int:
-    """Folders for the rounds of `n_runs` runs: about their square root.
-
-    One folder per run would mean millions of tiny files, and one for all would make every lookup
-    a full scan. The square root keeps both the number of folders and their size small.
-    """
-    return isqrt(n_runs) + 1
-
-
-def shard_of_run(n_shards: int) -> Column:
-    """The folder of a row's run."""
-    return F.expr(f"int(pmod(xxhash64(run_id), {n_shards:d}))")
-
-
-def lies_in(places: Collection[Place]) -> Column:
-    """Whether a row's batch and shard are among `places`. On a table, it prunes whole folders."""
-    listed = ", ".join(f"'{batch}/{shard}'" for batch, shard in places)
-    return F.expr(f"concat({BATCH}, '/', {SHARD}) IN ({listed})" if places else "false")
-
-
-def places_of_runs(records: DataFrame, runs: DataFrame) -> dict[Place, bool]:
-    """Where `records` of run, batch and shard put `runs`, and whether those are alone there."""
-    marked = records.join(runs.selectExpr("run_id", "true AS asked"), "run_id", "left")
-    counts = marked.groupBy(BATCH, SHARD).agg(F.count("asked").alias("n_asked"), F.count("*"))
-    found = counts.where("n_asked > 0").collect()
-    return {(batch, shard): n_asked == n_runs for batch, shard, n_asked, n_runs in found}
+# The characters that Spark writes as %XX in the name of a partition's folder, and its name for ''.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_BLANK = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The batches of one table. If `sharded`, its `shard` column becomes a level of folders."""
+    """The batches of one table. The column `partition` becomes a level of folders in each.
+
+    With `skip_damaged`, reads pass over unreadable files instead of failing.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     format: str = "parquet"
-    sharded: bool = False
+    partition: str | None = None
+    skip_damaged: bool = False
 
-    def folder(self, batch: int) -> str:
-        """Where a batch's files are."""
-        return f"{self.path}/{BATCH}={batch}"
+    def folder(self, batch: int, value: object = None) -> str:
+        """Where the files of a batch are, or those of one `value` of its partition column."""
+        if value is None:
+            return f"{self.path}/{BATCH}={batch}"
+        name = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) or _BLANK
+        return f"{self.folder(batch)}/{self.partition}={name}"
 
     def has(self, batch: int) -> bool:
         """Whether the batch is finished. Unlike `batches`, this lists nothing."""
         return folders.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
-    def batches(self) -> list[int]:
+    def batches(self, up_to: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; none if the table does not exist."""
         markers = folders.matching(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers)
+        numbers = (int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers)
+        return sorted(number for number in numbers if up_to is None or number <= up_to)
 
     def next_batch(self) -> int:
         """The number after the last finished batch, from 1."""
@@ -89,16 +72,31 @@ class BatchTable:
         self.retire(batch)
         self.extend(batch, conform(rows, self.schema))
 
+    def write_counted(self, batch: int, rows: DataFrame, n_runs: int) -> DataFrame:
+        """`write` the rows of at most `n_runs` runs, and return each one's `run_id` and `n_rows`.
+
+        The writing tasks count as they go. For more runs than the driver should hear about, the
+        counts are taken from the written files instead, which for Parquet means their footers.
+        """
+        if n_runs > min(max_listed_runs(self.spark), _MAX_TRACKED):
+            self.write(batch, rows)
+            return self.read([batch]).groupBy("run_id").agg(F.count("*").alias("n_rows"))
+        observation, room = Observation(), max(n_runs, 1)
+        counts = F.expr(f"to_json(approx_top_k(run_id, {room}, {room})) AS counts")
+        self.write(batch, rows.observe(observation, counts))
+        observed = pa.table({"counts": [observation.get.get("counts") or "[]"]})
+        parsed = F.from_json("counts", "ARRAY<STRUCT<item: STRING, count: BIGINT>>")
+        per_run = self.spark.createDataFrame(observed).select(F.inline(parsed))
+        return per_run.toDF("run_id", "n_rows")
+
     def extend(self, batch: int, rows: DataFrame) -> None:
         """Add rows to an uncommitted batch as they are. Columns they lack read back as null."""
         writer = rows.write.options(**_WRITE_OPTIONS, **self.options)
-        if self.sharded:
-            writer = writer.partitionBy(SHARD)
-        writer.save(self.folder(batch), self.format, "append")
+        writer.save(self.folder(batch), self.format, "append", partitionBy=self.partition)
 
-    def retire(self, batch: int, shard: int | None = None) -> None:
-        """Move a batch, or one shard of it, out of the table, if it is there."""
-        folder = self.folder(batch) if shard is None else f"{self.folder(batch)}/{SHARD}={shard}"
+    def retire(self, batch: int, value: object = None) -> None:
+        """Move a batch, or one partition of it, out of the table, if it is there."""
+        folder = self.folder(batch, value)
         if folders.exists(self.spark, folder):
             parent = self.path.rpartition("/")[0]
             name = folder.removeprefix(f"{parent}/").replace("/", "-")
@@ -111,19 +109,46 @@ class BatchTable:
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of all finished batches, or of the finished `batches`, with a `batch` column."""
+        chosen = self.batches() if batches is None else batches
+        return self.read_folders([self.folder(batch) for batch in chosen])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with a `batch` column."""
         schema = f"{self.schema}, {BATCH} BIGINT"
-        paths = [self.folder(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(paths, self.format, schema).selectExpr(*column_types(schema))
-
-    def read_places(self, places: Collection[Place]) -> DataFrame:
-        """The rows in some folders of a sharded table."""
-        return self.read({batch for batch, _ in places}).where(lies_in(places))
-
-    def read_runs(self, records: DataFrame, runs: DataFrame) -> DataFrame:
-        """The rows of `runs`, from only the folders where `records` put them."""
-        places = places_of_runs(records, runs)
-        rows = self.read_places(places).drop(BATCH, SHARD)
-        return rows if all(places.values()) else of_runs(rows, runs)
+        reader = self.spark.read.options(basePath=self.path, ignoreCorruptFiles=self.skip_damaged)
+        rows = reader.load(paths, self.format, schema, **self.options)
+        columns = {name: name for name in column_types(schema)}
+        if self.partition == "run_id":
+            # A folder's name cannot tell an empty id from a missing one.
+            columns["run_id"] = "coalesce(run_id, '') AS run_id"
+        return rows.selectExpr(*columns.values())
+
+
+def locate_runs(
+    records: DataFrame, runs: DataFrame, partition: str = "run_id"
+) -> Callable[[BatchTable], DataFrame]:
+    """A reader of the rows of `runs`, for any table whose folders the `records` describe.
+
+    Other folders are not even listed, unless very many are wanted out of larger batches.
+    """
+    marked = records.join(runs.selectExpr("run_id", "true AS asked"), "run_id", "left")
+    tally = marked.groupBy(BATCH).agg(F.count("asked").alias("n_asked"), F.count("*"))
+    batches = {batch: asked == held for batch, asked, held in tally.where("n_asked > 0").collect()}
+    whole = [batch for batch, is_whole in batches.items() if is_whole]
+    if len(whole) == len(batches):
+        return lambda table: table.read(whole)
+    limit = max_listed_runs(records.sparkSession)
+    scattered = marked.where(F.col("asked") & ~F.col(BATCH).isin(whole))
+    places = scattered.select(BATCH, partition).distinct().take(limit + 1)
+    if len(places) > limit:
+        return lambda table: of_runs(table.read(batches), runs)
+
+    def read(table: BatchTable) -> DataFrame:
+        paths = (table.folder(*place) for place in places)
+        present = (path for path in paths if folders.exists(table.spark, path))
+        rows = table.read_folders([*map(table.folder, whole), *present])
+        return rows if partition == "run_id" else of_runs(rows, runs)
+
+    return read

@@ -1,12 +1,15 @@
 """Looking at and renaming folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,15 +25,48 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The relative path and size of every file below `path`, the empty and hidden ones too."""
+    file_system, top = resolve(spark, path)
+
+    def below(folder: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
+        for entry in file_system.listStatus(folder):
+            location = entry.getPath()
+            name = prefix + location.getName()
+            if entry.isDirectory():
+                yield from below(location, f"{name}/")
+            else:
+                yield name, entry.getLen()
+
+    return below(top, "")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, from the root of its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the root of the file system to `path`."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).depth()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a folder within its file system."""
     (file_system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    failure = OSError(f"Could not move {path} to {new_path}")
     file_system.mkdirs(target.getParent())
-    if not file_system.rename(source, target):
-        raise OSError(f"Could not move {path} to {new_path}")
+    try:
+        moved = file_system.rename(source, target)
+    except Py4JJavaError as error:
+        raise failure from error
+    if not moved:
+        raise failure

@@ -6,20 +6,32 @@
 
 The ids exist only in the folder names, and an id such as 001 stays a string. Such files have no
 sequence numbers, so rows are numbered as they would have arrived: by path, then by position.
+
+Bronze never adds to a run's stored rounds, so importing a run without one of its files would lose
+that file for good. Every listed file is therefore reconciled with what was read from it, and a run
+is offered only if all its files are whole.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadlake import schemas
+from dyadlake.concurrency import run_together
 from dyadlake.operators.calls import parse_decision_lines
 from dyadlake.operators.skew import join_lookup
 from dyadlake.schemas import conform
 from dyadlake.sources import folders
 from dyadlake.sources.scratch import materialize
 
+LISTING_CHUNK = 100_000
+
 _READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "wholetext": True}
 _NAME = "[A-Za-z0-9-]+"
 _MATCH_FOLDER = f"run_id={_NAME}/match_id=[0-9]{{1,18}}"
@@ -28,96 +40,154 @@ _PATHS = {
     "rounds": rf"\Abronze/rounds/{_MATCH_FOLDER}/{_NAME}\.parquet\z",
     "llm_raw": rf"\Abronze/llm_raw/{_MATCH_FOLDER}/decisions\.jsonl\z",
 }
+_CONTENT_COLUMNS = {"manifests": "manifest", "rounds": "rounds", "llm_raw": "lines"}
 
 
 class Archive(NamedTuple):
-    """An archive's three tables, its unusable lines, and the files that are not to be imported.
+    """The three tables and the unusable lines of an archive's whole runs, and all its `files`.
 
-    A stray file has the `reason` 'unrecognised' or, if its run has no readable one, 'no_manifest'.
-    Calls have no `called_at`.
+    A file has its `path`, its `run_id` and `table_name` if it is recognised, the `n_rows` that it
+    gives to that table. If it is left out, it has a `reason`: 'unrecognised', 'unreadable',
+    'no_manifest' if its run has no such file, or 'incomplete_run' if another file of its run is
+    unreadable. Calls have no `called_at`.
     """
 
     manifests: DataFrame
     rounds: DataFrame
     calls: DataFrame
     bad_lines: DataFrame
-    stray_files: DataFrame
+    files: DataFrame
 
 
-def archive_of_table(files: DataFrame) -> Archive:
-    """An archive that is given as one row per file; see `schemas.ARCHIVE_FILES`."""
+def archive_of_table(files: DataFrame, null_is_empty: bool = False) -> Archive:
+    """An archive that is given as one row per file; see `schemas.ARCHIVE_FILES`.
+
+    A file with null content is unreadable, unless `null_is_empty` and it is no manifest.
+    """
 
     def elements(column: str, name: str) -> DataFrame:
         listed = files.select("path", F.posexplode(column).alias("position", name))
         return listed.where(F.col(name).isNotNull())
 
+    has_content = _by_kind({kind: F.isnotnull(name) for kind, name in _CONTENT_COLUMNS.items()})
     return _identify(
-        files.select("path"),
-        manifests=files.where("manifest IS NOT NULL").select("path", "manifest.*"),
+        files.select("path", (has_content | F.lit(null_is_empty)).alias("readable")),
+        manifests=files.dropna(subset="manifest").selectExpr("path", "0 AS position", "manifest.*"),
         rounds=elements("rounds", "row").select("path", "position", "row.*"),
         lines=elements("lines", "line"),
     )
 
 
 def read_run_folders(spark: SparkSession, root: str) -> Archive:
-    """The archive in the folder `root`, which is only read. An unreadable file holds nothing."""
+    """The archive in the folder `root`, which is only read.
+
+    A Parquet file is unreadable unless it yields exactly the rows that its footer states. A log is
+    unreadable if it cannot be opened or breaks off within a line.
+    """
     location = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
     to_root = rf"^[^/]*(//[^/]*)?/([^/]+/){{{folders.depth(spark, root)}}}"
     path = F.regexp_replace(location, to_root, "").alias("path")
 
     def read(name: str, kind: str, schema: str, *columns: Column) -> DataFrame:
         folder = f"{root}/bronze/{name}"
-        present = [folder] if not name or folders.exists(spark, folder) else []
+        present = [folder] if folders.exists(spark, folder) else []
         return spark.read.load(present, kind, schema, **_READ_OPTIONS).select(path, *columns)
 
-    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     fields, position = F.col("*"), F.col("_metadata.row_index").alias("position")
-    lines = F.posexplode(F.regexp_extract_all("value", F.lit(r"(?!\z)([^\n]*?)(?:\r?\n|\z)")))
-    return _identify(
-        read("", "binaryFile", listing),
-        manifests=read("manifests", "parquet", schemas.ARCHIVED_MANIFEST, fields),
-        rounds=read("rounds", "parquet", schemas.ARCHIVED_ROUND, position, fields),
-        lines=read("llm_raw", "text", "value STRING", lines.alias("position", "line")),
+    last_line = F.substring_index("value", "\n", -1)
+    ends_well = (last_line == "") | F.try_parse_json(last_line).isNotNull()
+    lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\n]*?)(?:\r?\n|\z)"))
+    lines = F.posexplode(F.when(ends_well, lines)).alias("position", "line")
+    scans = [
+        read("manifests", "parquet", schemas.ARCHIVED_MANIFEST, position, fields),
+        read("rounds", "parquet", schemas.ARCHIVED_ROUND, position, fields),
+        read("llm_raw", "text", "value STRING", lines),
+    ]
+    # These scans pass over damage, so each runs once: what is reconciled is what gets stored.
+    contents = run_together(spark, materialize, scans)
+    n_read = reduce(DataFrame.union, (rows.select("path") for rows in contents)).groupBy("path")
+
+    binary = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    n_stated = F.arrow_udf(_stated_rows, "long")("content").alias("n_stated")
+    footers = (read(name, "binaryFile", binary, n_stated) for name in ("manifests", "rounds"))
+    files = _listing(spark, root).join(DataFrame.union(*footers), "path", "left")
+    readable = "IF(path LIKE '%.jsonl', size = 0 OR count > 0, n_stated = zeroifnull(count))"
+    files = files.join(n_read.count(), "path", "left").selectExpr("path", f"{readable} AS readable")
+    return _identify(files, *contents)
+
+
+def _stated_rows(contents: pa.Array) -> pa.Array:
+    """The number of rows in each Parquet file's footer; null where there is no sound footer."""
+
+    def of_file(content: pa.Scalar) -> int | None:
+        try:
+            return pq.read_metadata(pa.BufferReader(content.as_buffer())).num_rows
+        except (pa.ArrowException, OSError):
+            return None
+
+    return pa.array(list(map(of_file, contents)), pa.int64())
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    """`path` and `size` of all files. Spark's own scans would leave out empty and hidden ones."""
+    parts, entries = [schemas.no_rows(spark, "path STRING, size BIGINT")], folders.walk(spark, root)
+    while chunk := list(islice(entries, LISTING_CHUNK)):
+        listed = pa.table([list(column) for column in zip(*chunk)], ["path", "size"])
+        parts.append(materialize(spark.createDataFrame(listed)))
+    return reduce(DataFrame.union, parts)
+
+
+def _by_kind(values: Mapping[str, Column]) -> Column:
+    """The value for the table that a file's `path` belongs to; null if it is unrecognised."""
+    return F.coalesce(*(F.when(F.col("path").rlike(_PATHS[kind]), values[kind]) for kind in _PATHS))
+
+
+def _judged(files: DataFrame, *contents: DataFrame) -> DataFrame:
+    """Add each file's ids, `table_name`, `reason` and `n_rows`, and the `start` of its numbers."""
+    rows = reduce(DataFrame.union, (rows.select("path", "position") for rows in contents))
+    sizes = rows.groupBy("path").agg(F.expr("count(*) AS n_rows"), F.expr("max(position) + 1 span"))
+    kind = _by_kind({kind: F.lit(kind) for kind in _PATHS})
+    named = files.join(sizes, "path", "left").withColumns(
+        {
+            "table_name": kind,
+            "run_id": F.when(kind.isNotNull(), F.regexp_extract("path", "run_id=([^/]+)", 1)),
+            "match_id": F.regexp_extract("path", "match_id=([^/]+)", 1).try_cast("bigint"),
+            "span": F.zeroifnull("span"),
+        }
+    )
+    run = Window.partitionBy(F.coalesce("run_id", F.concat(F.lit("/"), "path")))
+    readable = F.expr("(readable AND (table_name != 'manifests' OR n_rows = 1)) IS TRUE")
+    reason = (
+        F.when(F.isnull("table_name"), "unrecognised")
+        .when(~readable, "unreadable")
+        .when(~F.max(F.col("table_name") == "manifests").over(run), "no_manifest")
+        .when(~F.min(readable).over(run), "incomplete_run")
     )
-
-
-def _recognised(rows: DataFrame, pattern: str) -> DataFrame:
-    """The rows whose `path` fits, with the ids that it names."""
-    ids = {
-        "run_id": F.regexp_extract("path", "run_id=([^/]+)", 1),
-        "match_id": F.regexp_extract("path", "match_id=([^/]+)", 1).try_cast("bigint"),
-    }
-    return rows.where(F.col("path").rlike(pattern)).withColumns(ids)
-
-
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Give each row a number of its own within its run, rising with `path` and then `position`."""
-    files = rows.groupBy("run_id", "path").agg((F.max("position") + 1).alias("size"))
-    before = F.sum("size").over(Window.partitionBy("run_id").orderBy("path")) - F.col("size")
     # Each run counts up from its own pseudo-random start, so that runs do not share numbers.
+    before = F.sum("span").over(run.orderBy("path")) - F.col("span")
     start = F.shiftrightunsigned(F.xxhash64("run_id"), 2) + before
-    starts = materialize(files.select("path", start.alias("start")))
-    return join_lookup(rows, starts, ["path"]).withColumn(name, F.expr("start + position"))
+    return named.withColumns({"reason": reason, "start": start}).drop("readable", "span")
 
 
 def _identify(
-    paths: DataFrame, manifests: DataFrame, rounds: DataFrame, lines: DataFrame
+    files: DataFrame, manifests: DataFrame, rounds: DataFrame, lines: DataFrame
 ) -> Archive:
-    manifests = conform(_recognised(manifests, _PATHS["manifests"]), schemas.MANIFESTS)
-    rounds = _numbered(_recognised(rounds, _PATHS["rounds"]), "row_seq")
-    lines = _numbered(_recognised(lines, _PATHS["llm_raw"]), "line_seq")
-    parsed = materialize(parse_decision_lines(conform(lines, schemas.DECISION_LINES)))
-    calls = parsed.where("status = 'ok'").selectExpr("*", "line_seq call_seq", "NULL called_at")
+    files = materialize(_judged(files, manifests, rounds, lines))
+
+    def numbered(rows: DataFrame, kind: str, number: str) -> DataFrame:
+        whole = files.where(F.isnull("reason") & (F.col("table_name") == kind))
+        placed = join_lookup(rows, whole.select("path", *schemas.MATCH, "start"), ["path"])
+        return placed.withColumn(number, F.expr("start + position"))
 
-    any_path = "|".join(_PATHS.values())
-    unrecognised = paths.where(~F.col("path").rlike(any_path))
-    orphans = _recognised(paths, any_path).join(manifests, "run_id", "left_anti")
+    lines = numbered(lines, "llm_raw", "line_seq").drop("start", "position")
+    parsed = materialize(parse_decision_lines(lines))
+    calls = parsed.where("status = 'ok'").selectExpr("*", "line_seq call_seq", "NULL called_at")
+    n_rows = "IF(reason IS NULL, zeroifnull(IF(table_name = 'llm_raw', count, n_rows)), 0) n_rows"
+    counted = files.join(calls.groupBy("path").count(), "path", "left")
     return Archive(
-        manifests,
-        conform(rounds, schemas.ROUNDS),
+        conform(numbered(manifests, "manifests", "row_seq"), schemas.MANIFESTS),
+        conform(numbered(rounds, "rounds", "row_seq"), schemas.ROUNDS),
         conform(calls, schemas.CALLS),
         bad_lines=parsed.where("status != 'ok'"),
-        stray_files=unrecognised.selectExpr("path", "'unrecognised' AS reason").union(
-            orphans.selectExpr("path", "'no_manifest'")
-        ),
+        files=counted.selectExpr("path", "run_id", "table_name", "reason", n_rows),
     )

@@ -1,22 +1,31 @@
-"""Tables of plain Parquet whose rows are added and replaced run by run, all tables together."""
+"""Tables of plain Parquet whose folders are added and replaced together, with a record per run."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dyadlake.concurrency import run_together
-from dyadlake.operators.skew import of_runs
 from dyadlake.schemas import conform
-from dyadlake.sources.batches import BATCH, SHARD, BatchTable, Place, lies_in, places_of_runs
+from dyadlake.sources import folders
+from dyadlake.sources.batches import BATCH, BatchTable
+
+_SETTLED = "_SETTLED"
+
+
+def newest_per_run(records: DataFrame) -> DataFrame:
+    """Of each run's records, the one from the highest `batch`."""
+    age = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc(BATCH)))
+    return records.withColumn("age", age).where("age = 1").drop("age")
 
 
 class RunTables:
-    """Sharded tables under `root`, and `commits` with a record of each run and its `facts`.
+    """`tables` under `root` with a folder per batch and `partition`, and `commits` that list runs.
 
-    A folder is always wholly current or wholly replaced. To replace a run, the other runs of its
-    folder are copied into the new batch, and after the commit the old folder is retired. Whoever
-    reads all files below a table's path, while no writer is at work, gets each current row once.
+    A folder is wholly current or wholly replaced, and a replaced one is retired after the commit.
+    Whoever reads all files below a table's path, while its one writer is at rest, gets each current
+    row once. If the files may be `damaged`, unreadable ones are skipped, and a run's rows are
+    looked for wherever they are and not only where its record says.
     """
 
     def __init__(
@@ -24,85 +33,72 @@ class RunTables:
         spark: SparkSession,
         root: str,
         schemas: Mapping[str, str],
-        orders: Mapping[str, Sequence[str]],
+        partition: str,
         facts: str,
+        damaged: bool = False,
     ) -> None:
-        self._spark, self._orders = spark, orders
-        self._record = f"run_id STRING, {SHARD} INT, {facts}"
-        replaces = f"replaces STRUCT<{BATCH}: BIGINT, {SHARD}: INT>"
+        self._spark, self._damaged, self._record = spark, damaged, f"run_id STRING, {facts}"
+        self.place = [BATCH, partition]
+        replaces = f"replaces STRUCT<{BATCH}: BIGINT, {partition}: STRING>"
         self._commits = BatchTable(spark, f"{root}/commits", f"{self._record}, {replaces}")
-        self._tables = {
-            name: BatchTable(spark, f"{root}/{name}", f"{schema}, {SHARD} INT", sharded=True)
+        self.tables = {
+            name: BatchTable(spark, f"{root}/{name}", schema, "parquet", partition, damaged)
             for name, schema in schemas.items()
         }
-        # Commits never change, so what they replace is looked up once. The first replaces nothing.
-        self._replaced_up_to: tuple[int, frozenset[Place]] = (1, frozenset())
-
-    def path(self, name: str) -> str:
-        """The folder of a table, which never changes."""
-        return self._tables[name].path
 
     def last_batch(self) -> int:
         """The number of the newest committed batch, 0 if there is none."""
         return self._commits.next_batch() - 1
 
     def runs(self) -> DataFrame:
-        """The current record of each run, with its `batch` and `shard`."""
-        return self._current(self._commits).drop("replaces")
-
-    def read(self, name: str, runs: DataFrame | None = None) -> DataFrame:
-        """A table's current rows: all, or those of `runs` from only the folders that hold them."""
-        if runs is None:
-            return self._current(self._tables[name]).drop(BATCH, SHARD)
-        return self._tables[name].read_runs(self.runs(), runs)
-
-    def put(self, contents: Mapping[str, DataFrame], runs: DataFrame) -> None:
-        """Make `contents`, which has every table, the rows of `runs`. All carry their `shard`."""
-        self.tidy()
-        batch, earlier, records = self.last_batch() + 1, self.runs(), conform(runs, self._record)
-        places = places_of_runs(earlier, runs) if batch > 1 else {}
-        shared = [place for place, alone in places.items() if not alone]
-        neighbours = earlier.where(lies_in(shared)).join(runs, "run_id", "left_anti")
-
-        def write(name: str) -> None:
-            table = self._tables[name]
-            table.write(batch, contents[name])
-            if shared:
-                copies = of_runs(table.read_places(shared), neighbours).drop(BATCH)
-                table.extend(batch, copies.sortWithinPartitions(SHARD, *self._orders[name]))
-
-        run_together(self._spark, write, self._tables)
-        moved = earlier.where(lies_in(places))
-        moved = moved.select("run_id", F.struct(BATCH, SHARD).alias("replaces"))
-        records = records.unionByName(conform(neighbours, self._record))
-        self._commits.write(batch, records.join(moved, "run_id", "left"))
-        self._replaced_up_to = (batch, self._replaced(batch - 1).union(places))
-        self._retire(places)
-
-    def tidy(self) -> None:
-        """Retire what a stopped writer left: an uncommitted batch, or folders that it replaced."""
+        """The current record of each run, with its `facts` and its `batch`."""
+        batches = self._commits.batches()
+        records = self._commits.read(batches).where("replaces IS NULL").drop("replaces")
+        return newest_per_run(records) if len(batches) > 1 else records
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows, with the columns of their `place`."""
+        table, last = self.tables[name], self.last_batch()
+        rows = table.read(table.batches(up_to=last))
+        if self._is_settled(last):
+            return rows
+        outdated = self.replaced_since(last - 1)
+        return rows.join(outdated, self.place, "left_anti").select(rows.columns)
+
+    def places_of(self, runs: DataFrame) -> DataFrame:
+        """The folders that hold rows of `runs`."""
+        located = [self.runs(), *(map(self.read, self.tables) if self._damaged else ())]
+        found = (rows.join(runs, "run_id", "left_semi").select(self.place) for rows in located)
+        return reduce(DataFrame.union, found).distinct()
+
+    def replaced_since(self, batch: int) -> DataFrame:
+        """The folders that the commits after `batch` have replaced."""
+        commits = self._commits.read(range(batch + 1, self.last_batch() + 1))
+        return commits.where("replaces IS NOT NULL").select("replaces.*")
+
+    def begin(self) -> int:
+        """Retire what a stopped writer left, and return the number of the batch to write."""
         last = self.last_batch()
-        for table in self._tables.values():
+        self._settle(last)
+        for table in self.tables.values():
             table.retire(last + 1)
-        if self._replaced(last):
-            self._retire(self._replaced_by([last]))
-
-    def _retire(self, places: Sequence[Place]) -> None:
-        for table in self._tables.values():
-            for place in places:
-                table.retire(*place)
-
-    def _current(self, table: BatchTable) -> DataFrame:
-        last = self.last_batch()
-        return table.read(range(1, last + 1)).where(~lies_in(self._replaced(last)))
-
-    def _replaced(self, last: int) -> frozenset[Place]:
-        known, places = self._replaced_up_to
-        if known < last:
-            places = places.union(self._replaced_by(range(known + 1, last + 1)))
-            self._replaced_up_to = (last, places)
-        return places
-
-    def _replaced_by(self, batches: Sequence[int]) -> list[Place]:
-        replaced = self._commits.read(batches).where("replaces IS NOT NULL").select("replaces.*")
-        return [tuple(place) for place in replaced.distinct().collect()]
+        return last + 1
+
+    def commit(self, batch: int, records: DataFrame) -> None:
+        """Make a written batch current in place of all folders that held the runs of `records`."""
+        entries = conform(records, self._record).withColumn("replaces", F.lit(None))
+        if batch > 1:
+            replaced = self.places_of(records).select(F.struct(*self.place).alias("replaces"))
+            entries = entries.unionByName(replaced, allowMissingColumns=True)
+        self._commits.write(batch, entries)
+        self._settle(batch)
+
+    def _is_settled(self, batch: int) -> bool:
+        return batch < 2 or folders.exists(self._spark, f"{self._commits.folder(batch)}/{_SETTLED}")
+
+    def _settle(self, batch: int) -> None:
+        if not self._is_settled(batch):
+            for place in self.replaced_since(batch - 1).toLocalIterator():
+                for table in self.tables.values():
+                    table.retire(*place)
+            folders.touch(self._spark, f"{self._commits.folder(batch)}/{_SETTLED}")

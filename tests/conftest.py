@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from dyadlake.lake import Lake
 from dyadlake.session import get_session
 from tests.odd_logs import odd_tables
 from tests.support import TIGHT_LIMITS, session_settings, write_tables
@@ -65,6 +66,11 @@ def odd_dir(spark, odd, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd)
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path))
+
+
 @pytest.fixture
 def tight_limits(spark):
     with session_settings(spark, TIGHT_LIMITS):

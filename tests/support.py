@@ -20,14 +20,14 @@ from pyspark.sql.types import StructType
 
 from dyadlake.functions.game import CLASSIC_PAYOFFS
 from dyadlake.plans.catalog import definition
-from dyadlake.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from dyadlake.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_LISTED_RUNS
 from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.inputs import INPUT_SCHEMAS
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
 # Limits so low that small tables take the plans meant for hot keys and large lookups.
-TIGHT_LIMITS = {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 8}
+TIGHT_LIMITS = {MAX_GROUP_ROWS: 60, MAX_BROADCAST_ROWS: 8, MAX_LISTED_RUNS: 2}
 
 _arrivals = count(1)
 

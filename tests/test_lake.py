@@ -1,9 +1,7 @@
 """Stored layers: round trips, repeated calls, interruptions and pruning."""
 
 import json
-from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +13,7 @@ from dyadlake.plans import audits, gold
 from dyadlake.schemas import GOLD
 from dyadlake.sources import folders
 from dyadlake.sources.inputs import read_tables
+from tests.lakes import files, plain_rows, runs
 from tests.support import (
     assert_same_rows,
     call,
@@ -30,25 +29,9 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path))
-
-
-def files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
-
-
-def runs(spark, *run_ids, moves="CD"):
-    """Manifests and rounds of runs with one short match each."""
-    rounds = [row for run_id in run_ids for row in match(moves, moves[::-1], run_id=run_id)]
-    manifests = [manifest(run_id) for run_id in run_ids]
-    return frame(spark, "run_manifests", manifests), frame(spark, "match_rounds", rounds)
-
-
 def test_bronze_returns_exactly_what_arrived_and_sets_orphans_aside(spark, lake, odd_dir):
     manifests, *logs = read_tables(spark, odd_dir, "run_manifests", "match_rounds", "llm_decisions")
-    assert lake.bronze.ingest(manifests, *logs) == (1, manifests.count(), 1)
+    assert lake.bronze.ingest(manifests, *logs)[:3] == (1, manifests.count(), 1)
     assert_same_rows(records(lake.bronze.read("manifests")), records(manifests))
     for name, log in zip(["rounds", "llm_raw"], logs):
         stored, set_aside = lake.bronze.read(name), lake.bronze.read(f"quarantine/{name}")
@@ -59,10 +42,10 @@ def test_bronze_returns_exactly_what_arrived_and_sets_orphans_aside(spark, lake,
 def test_a_redelivery_touches_no_stored_run(spark, lake, tmp_path):
     lake.bronze.ingest(runs(spark, "a")[0], runs(spark, "a", "late")[1])
     before = files(tmp_path)
-    assert lake.bronze.ingest(runs(spark, "a")[0], runs(spark, "a", "late")[1]) == (1, 0, 0)
+    assert lake.bronze.ingest(runs(spark, "a")[0], runs(spark, "a", "late")[1])[:3] == (1, 0, 0)
     assert files(tmp_path) == before
 
-    assert lake.bronze.ingest(*runs(spark, "a", "late", moves="DDD")) == (2, 1, 0)
+    assert lake.bronze.ingest(*runs(spark, "a", "late", moves="DDD"))[:3] == (2, 1, 0)
     assert files(tmp_path).items() > before.items()
     assert column(lake.bronze.read("rounds"), "run_id", "run_id") == ["a"] * 2 + ["late"] * 3
 
@@ -102,11 +85,11 @@ def test_a_long_log_keeps_that_order_from_file_to_file(spark, lake, tmp_path, ti
 def test_a_runs_calls_manifest_and_rounds_may_come_one_by_one(spark, lake):
     manifests, rounds = runs(spark, "a")
     calls = frame(spark, "llm_decisions", [call(1, run_id="a")])
-    assert lake.bronze.ingest(calls=calls, require_manifest=False) == (1, 1, 0)
-    assert lake.bronze.ingest(calls=calls) == (1, 0, 0)
-    assert lake.bronze.ingest(manifests) == (2, 1, 0)
+    assert lake.bronze.ingest(calls=calls, require_manifest=False)[:3] == (1, 1, 0)
+    assert lake.bronze.ingest(calls=calls)[:3] == (1, 0, 0)
+    assert lake.bronze.ingest(manifests)[:3] == (2, 1, 0)
     assert lake.refresh(skip_gold=True).n_enriched_runs == 0
-    assert lake.bronze.ingest(rounds=rounds, calls=calls) == (3, 1, 0)
+    assert lake.bronze.ingest(rounds=rounds, calls=calls)[:3] == (3, 1, 0)
     assert lake.refresh(skip_gold=True).n_enriched_runs == 1
     (report,) = records(lake.load_report())
     assert list(report.values()) == ["a", 3, 1, 2, 1, 4, False]
@@ -194,20 +177,14 @@ def test_an_unfinished_enrichment_stays_pending_and_is_replaced(spark, lake):
     assert_same_rows(records(lake.silver.read()), records(enrich_rounds(rounds)))
 
 
-def plain_rows(folder):
-    """What a tool finds that knows nothing but the files."""
-    pattern = f"{folder}/**/*.parquet"
-    with duckdb.connect() as database:
-        return database.read_parquet(pattern, hive_partitioning=False).to_arrow_table().to_pylist()
-
-
 def test_replacing_a_run_rewrites_only_its_own_folder(spark, lake, tmp_path):
     lake.silver.enrich_pending(runs(spark, *"abcdefghi")[1], Sizes(rolling_window=1))
     others, before = records(lake.silver.read().where("run_id != 'e'")), files(tmp_path / "silver")
-    own = {path for path in files(lake.silver.location()) if "'e'" in str(rows_in(path))}
+    own = {path for path in files(lake.silver.location()) if path.parent.name == "run_id=e"}
     lake.silver.enrich(runs(spark, "a", "e", moves="D")[1], runs(spark, "e")[0])
     assert before.keys() - files(tmp_path).keys() == own
     assert len(lake.expired_folders()) == len(own) == 1
+    assert [row["run_id"] for row in plain_rows(f"{lake.silver.location()}/batch=2")] == ["e", "e"]
     assert_same_rows(records(lake.silver.read().where("run_id != 'e'")), others)
     assert column(lake.silver.read().where("run_id = 'e'"), "action") == ["D", "D"]
     assert column(lake.silver.runs(), "rolling_window", "run_id") == [1] * 4 + [50] + [1] * 4
@@ -238,18 +215,34 @@ def test_one_run_is_read_from_its_own_folder_in_stored_order(spark, lake, tmp_pa
     lake.bronze.ingest(*runs(spark, *"abcdefghi", moves="CDDCDCCD"))
     lake.refresh(skip_gold=True)
     for path in files(tmp_path / "silver/rounds"):
-        keys = [(r["run_id"], r["match_id"], r["player_slot"], r["round"]) for r in rows_in(path)]
+        keys = [(row["match_id"], row["player_slot"], row["round"]) for row in rows_in(path)]
         assert keys == sorted(keys)
 
     for layer in ("bronze", "silver"):
         stored = files(tmp_path / layer / "rounds")
-        others = [path for path in stored if all(row["run_id"] != "e" for row in rows_in(path))]
+        others = [path for path in stored if path.parent.name != "run_id=e"]
         assert others
         spoil(others)
     wanted, _ = runs(spark, "e")
     for table in (lake.silver.read(wanted), lake.bronze.read_runs("rounds", wanted)):
         assert set(column(table, "run_id")) == {"e"}
-        assert "GreaterThanOrEqual(run_id,e), LessThanOrEqual(run_id,e)" in plan_of(table)
+        assert ["/run_id=e/" in path for path in table.inputFiles()] == [True]
+
+
+def test_a_rebuild_keeps_rows_whose_rounds_bronze_never_had(spark, lake):
+    manifests, rounds = runs(spark, "a")
+    lake.silver.enrich_pending(rounds)
+    assert lake.rebuild(manifests, Sizes(bucket_size=1)) == 0
+    assert lake.silver.read().count() == 4
+
+
+def test_any_run_id_can_be_a_folder_name(spark, lake):
+    run_ids = ["", "001", "1", "a/b=c", "50% *?[x]", "null", "{a,b}", "_x", "a b"]
+    lake.bronze.ingest(*runs(spark, *run_ids, "other"))
+    lake.refresh(skip_gold=True)
+    assert lake.rebuild(runs(spark, *run_ids)[0], Sizes(bucket_size=1)) == len(run_ids)
+    buckets = lake.silver.read().groupBy("run_id").sum("round_bucket")
+    assert dict(buckets.collect()) == dict.fromkeys(run_ids, 6) | {"other": 4}
 
 
 def test_a_refresh_resumes_after_a_stop_and_sql_sees_each_rebuild(spark, lake):
@@ -302,6 +295,16 @@ def test_gold_changes_as_one_and_never_reads_older_rounds_again(spark, lake, tmp
     assert files(tmp_path) == everything
 
 
+def test_replacing_a_run_in_gold_copies_only_its_own_shard(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("dyadlake.lake.gold.RUNS_PER_SHARD", 2)
+    lake.bronze.ingest(*runs(spark, *"abcdefghijkl"))
+    lake.refresh()
+    lake.rebuild(runs(spark, "e")[0], Sizes(bucket_size=1))
+    assert lake.publish_gold() == 1
+    assert len(plain_rows(tmp_path / "gold/run_catalog/batch=2")) <= 4
+    assert len(plain_rows(tmp_path / "gold/behavioral_drift")) == 11 * 2 + 4
+
+
 def test_a_lake_accounts_for_its_own_backlog(spark, lake, tmp_path):
     lake.bronze.ingest(*runs(spark, "a"))
     lake.refresh(skip_gold=True)

@@ -18,3 +18,5 @@ def test_the_python_example_runs(spark, small_dir, tmp_path):
     exec(example, names)
     assert "rank_spread" in names["seeds"].columns
     assert not names["audit"].where("NOT conforms").isEmpty()
+    assert dict(names["agreement"].collect())["grim_trigger"] > 0.9
+    assert not names["winners"].isEmpty()
