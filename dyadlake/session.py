@@ -23,6 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A lake has a file for each run, and on one machine Hadoop's defaults make every file costly.
+LOCAL_SETTINGS = {
+    # No hidden checksum file beside each file; Parquet has checksums of its own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Listing a local folder takes less time than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,4 +39,6 @@ def get_session(
     builder = SparkSession.builder.appName("dyadlake")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
