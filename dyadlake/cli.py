@@ -115,7 +115,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List a lake's folders that newer batches have replaced."""
+    """List a lake's folders that were replaced, or abandoned a week ago or more."""
     for folder in Lake(spark, args.root).expired_folders():
         print(folder)
 

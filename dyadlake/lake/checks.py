@@ -10,6 +10,7 @@ from dyadlake.functions.measures import sums
 from dyadlake.lake.gold import Gold
 from dyadlake.operators.quality import GOLD_CHECKS, Check, check_each_run, listed_results
 from dyadlake.sources.batches import BATCH, BatchTable
+from dyadlake.sources.drafts import append
 from dyadlake.sources.run_tables import newest_per_run
 from dyadlake.sources.scratch import materialize
 
@@ -39,14 +40,11 @@ class StoredChecks:
         if due.isEmpty():
             return None
         results = check_each_run(self._gold.read_runs(due), due, self._checks)
-        batch = self._table.next_batch()
-        self._table.write(batch, results.withColumn("suite", F.lit(self._suite)))
-        return batch
+        return append(self._table, results.withColumn("suite", F.lit(self._suite)))
 
     def by_run(self) -> DataFrame:
         """Per run and check: `n_rows`, `n_failures` and the `batch` in which it was checked."""
-        current = newest_per_run(self._stored())
-        return current.select("run_id", BATCH, listed_results(self._checks))
+        return self._stored().select("run_id", BATCH, listed_results(self._checks))
 
     def report(self, batch: int | None = None) -> DataFrame:
         """Each check over all of Gold, from the stored results alone.
@@ -69,4 +67,4 @@ class StoredChecks:
         )
 
     def _stored(self) -> DataFrame:
-        return self._table.read().where(F.col("suite") == self._suite)
+        return newest_per_run(self._table.read().where(F.col("suite") == self._suite))

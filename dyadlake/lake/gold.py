@@ -12,6 +12,7 @@ from dyadlake.operators.skew import join_lookup, of_runs
 from dyadlake.operators.totals import GRAIN
 from dyadlake.schemas import GOLD, GOLD_KEYS, RUN, SIDE_TOTALS, conform
 from dyadlake.sources.batches import BATCH, locate_runs
+from dyadlake.sources.drafts import DRAFTED
 from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
@@ -78,12 +79,12 @@ class Gold:
 
     def publish(self, tables: Mapping[str, DataFrame], runs: DataFrame) -> None:
         """Replace all rows of `runs`, which have a `version`, in every table, and expose those."""
-        store, batch = self.store, self.store.begin()
-        records = runs.select("run_id", "version", F.lit(batch).alias("edition"))
+        store, draft = self.store, self.store.begin()
+        records = runs.select("run_id", "version", F.lit(draft.base + 1).alias("edition"))
         rows = {name: conform(table, SCHEMAS[name]) for name, table in tables.items()}
         mates = store.runs().join(store.places_of(runs), store.place, "left_semi")
         mates = mates.join(runs, "run_id", "left_anti").select(records.columns)
-        if batch > 1 and not mates.isEmpty():
+        if draft.base and not mates.isEmpty():
             mates = materialize(mates)
             records, copies = records.union(mates), self.read_runs(mates)
             rows = {name: own.union(copies[name]) for name, own in rows.items()}
@@ -91,14 +92,14 @@ class Gold:
 
         def write(name: str) -> None:
             dealt = rows[name].withColumn(SHARD, shard).hint("rebalance", SHARD)
-            store.tables[name].write(batch, dealt.sortWithinPartitions(SHARD, *KEYS[name]))
+            draft[name].write(DRAFTED, dealt.sortWithinPartitions(SHARD, *KEYS[name]))
 
         run_together(self._spark, write, rows)
-        store.commit(batch, records.withColumn(SHARD, shard))
+        store.commit(draft, records.withColumn(SHARD, shard))
         self.expose()
 
     def expose(self) -> None:
-        """Clear away what a stopped writer left, and point a view at each table."""
+        """Complete any commit that a stopped writer began, and point a view at each table."""
         self.store.begin()
         for name, table in self.read_all().items():
             table.createOrReplaceTempView(name)

@@ -1,6 +1,7 @@
 """The whole lake under one root: bringing it up to date and querying it by name."""
 
 import logging
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from dyadlake.operators.totals import silver_totals
 from dyadlake.schemas import GOLD
 from dyadlake.sources import folders
 from dyadlake.sources.batches import RETIRED
+from dyadlake.sources.drafts import abandoned_drafts
 from dyadlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,8 +48,9 @@ class Refresh(NamedTuple):
 class Lake:
     """Bronze, Silver and Gold under `root`, on any file system that Spark can write to.
 
-    Producers may load Bronze at any time. Everything else expects one writer at a time. `damaged`
-    is for `repair`: it lets Silver and Gold pass over unreadable files.
+    Producers may load Bronze at any time. Of two refreshes or rebuilds that overlap, the later may
+    fail with `OvertakenError` and can simply be called again. `damaged` is for `repair`: it lets
+    Silver and Gold pass over unreadable files.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, damaged: bool = False) -> None:
@@ -215,7 +218,12 @@ class Lake:
                 self.gold.require_published()
             raise
 
-    def expired_folders(self) -> list[str]:
-        """Folders that no new reader needs. The library leaves removing them to a retention job."""
-        parents = (f"{self._root}/*", f"{self._root}/*/*")
-        return [old for at in parents for old in folders.matching(self._spark, f"{at}/{RETIRED}/*")]
+    def expired_folders(self, draft_days: float = 7) -> list[str]:
+        """Retired folders, and drafts that failed writers began at least `draft_days` ago.
+
+        No new reader needs them. The library leaves removing them to a retention job.
+        """
+        layers, spark = f"{self._root}/*", self._spark
+        patterns = (f"{layers}/{RETIRED}/*", f"{layers}/*/{RETIRED}/*")
+        retired = [folder for pattern in patterns for folder in folders.matching(spark, pattern)]
+        return retired + abandoned_drafts(spark, layers, timedelta(draft_days).total_seconds())

@@ -13,6 +13,7 @@ from dyadlake.operators.replies import with_decision, with_verdict
 from dyadlake.schemas import column_types, conform
 from dyadlake.settings import require_positive
 from dyadlake.sources.batches import BATCH, BatchTable
+from dyadlake.sources.drafts import append
 from dyadlake.sources.model_server import ModelClient
 from dyadlake.sources.scratch import materialize
 
@@ -57,7 +58,10 @@ class CallPolicy:
 
 
 class Replays:
-    """The attempts under `root`. A request is a move together with everything sent for it."""
+    """The attempts under `root`. A request is a move together with everything sent for it.
+
+    Passes over different requests, such as those for two models, may run at the same time.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = BatchTable(spark, f"{root}/attempts", _ATTEMPTS)
@@ -91,12 +95,10 @@ class Replays:
     def _try_once(
         self, requests: DataFrame, client_factory: Callable[[], ModelClient], policy: CallPolicy
     ) -> DataFrame:
-        pace, written = (policy.calls_per_task, policy.requests_per_second), []
+        pace = policy.calls_per_task, policy.requests_per_second
         chunks = in_chunks(requests, policy.calls_per_chunk)
-        for batch, chunk in enumerate(chunks, start=self._table.next_batch()):
-            self._table.write(batch, with_verdict(send_requests(chunk, client_factory, *pace)))
-            written.append(batch)
-        return self._table.read(written)
+        calls = (with_verdict(send_requests(chunk, client_factory, *pace)) for chunk in chunks)
+        return self._table.read([append(self._table, made) for made in calls])
 
     def attempts(self) -> DataFrame:
         """Each call: its request, `pass`, `attempt` number, raw reply, latency and any `error`."""

@@ -10,6 +10,7 @@ from dyadlake.operators.enrichment import DEFAULT_SIZES, Sizes, enrich_rounds
 from dyadlake.operators.skew import of_runs, run_sizes, where_run
 from dyadlake.schemas import SILVER_ROUNDS
 from dyadlake.sources.batches import BATCH, locate_runs
+from dyadlake.sources.drafts import DRAFTED
 from dyadlake.sources.run_tables import RunTables
 from dyadlake.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ class Silver:
         A run without a clean row is finished all the same. One whose sizes are null has no raw
         rounds; it loses any rows that it had, and its build is noted.
         """
-        batch = self.store.begin()
+        draft = self.store.begin()
         measures = ("count(*)", "count(n_rows)", "sum(n_rows)", "max(largest_match)")
         n_runs, n_logged, n_rows, largest_match = runs.selectExpr(*measures).first()
         if n_runs == 0:
@@ -79,11 +80,11 @@ class Silver:
         rounds, placement = _dealt_by_run(rounds, runs, n_rows or 0, largest_match or 0)
         rows = enrich_rounds(rounds, sizes, placement)
         rows = rows.sortWithinPartitions(*PLACED_MATCH, "player_slot", "round")
-        counts = self.store.tables["rounds"].write_counted(batch, rows, n_runs)
+        counts = draft["rounds"].write_counted(DRAFTED, rows, n_runs)
 
         built_with = (F.lit(size).alias(name) for name, size in asdict(sizes).items())
         records = runs.select("run_id", *built_with, F.expr("n_rows IS NOT NULL AS finished"))
-        self.store.commit(batch, records.join(counts, "run_id", "left").fillna({"n_rows": 0}))
+        self.store.commit(draft, records.join(counts, "run_id", "left").fillna({"n_rows": 0}))
         return n_logged
 
 

@@ -1,9 +1,10 @@
 -- Each check over the runs that have landed, and over those that a refresh had to look at.
 WITH drift AS (
-    SELECT run_id, size, avg((action = 'C')::INT) AS coop_rate,
+    SELECT run_id, size, floor((round - 1) / size) * size + 1 AS round_bucket,
+           avg((action = 'C')::INT) AS coop_rate,
            avg((action || opponent_action = 'CC')::INT) AS mutual_coop_rate
     FROM (SELECT *, unnest([10, 100]) AS size FROM clean_rounds)
-    GROUP BY run_id, size, player, floor((round - 1) / size)
+    GROUP BY run_id, size, player, round_bucket
 ), verdicts(table_name, run_id, size, checks) AS (
     SELECT 'tournament_summary', run_id, NULL, [
         ('run_id', 'not_null', run_id IS NULL), ('player', 'not_null', player IS NULL),

@@ -442,16 +442,17 @@ def curate_lake(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
+    source_root: str | None = None,
     max_fallback_rate: float = MAX_FALLBACK_RATE,
 ) -> DataFrame:
     """Copy the runs worth comparing from the lake `data_dir` into the lake `root`.
 
     Returns each run's status (see `judge_runs`) and its rows in the new lake. Raw tables are first
-    stored in a lake of their own.
+    stored in the lake `source_root`.
     """
     source, target = Lake(spark, data_dir), _lake(spark, root)
     if not source.bronze.last_batch():
-        source = _lake(spark, None)
+        source = _lake(spark, source_root)
         source.bronze.ingest(*read_tables(spark, data_dir, *_RUN_TABLES))
     tables = map(source.bronze.read, ("manifests", "rounds", "llm_raw"))
     verdicts = materialize(judge_runs(*tables, max_fallback_rate))

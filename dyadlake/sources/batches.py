@@ -96,11 +96,9 @@ class BatchTable:
 
     def retire(self, batch: int, value: object = None) -> None:
         """Move a batch, or one partition of it, out of the table, if it is there."""
-        folder = self.folder(batch, value)
-        if folders.exists(self.spark, folder):
-            parent = self.path.rpartition("/")[0]
-            name = folder.removeprefix(f"{parent}/").replace("/", "-")
-            folders.move(self.spark, folder, f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}")
+        folder, parent = self.folder(batch, value), self.path.rpartition("/")[0]
+        name = folder.removeprefix(f"{parent}/").replace("/", "-")
+        folders.move_if_present(self.spark, folder, f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}")
 
     @property
     def options(self) -> dict[str, str]:

@@ -8,12 +8,15 @@ A claim is the rename of a folder to a name that must be free. That is atomic on
 systems. On an object store that imitates renames by copying, allow one writer at a time.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from itertools import count
 
+from pyspark.sql import DataFrame, SparkSession
+
 from dyadlake.sources import folders
 from dyadlake.sources.batches import BatchTable
 
@@ -25,19 +28,24 @@ _OWNER = ".owner"
 
 
 class SharedTables:
-    """The `tables` under `root`. A batch counts once the one named `COMMITS` has it."""
+    """The `tables` under `root`. A batch counts once the last of them has it."""
 
     def __init__(self, root: str, tables: Mapping[str, BatchTable]) -> None:
-        self.spark, self.root, self.tables = tables[COMMITS].spark, root, tables
+        *_, self._decisive = tables.values()
+        self.spark, self.root, self.tables = self._decisive.spark, root, tables
+
+    def begin(self) -> "Draft":
+        """An empty draft on top of all that is claimed by now. It need not be used."""
+        batch = self._decisive.next_batch()
+        while owner := self.owner(batch):
+            self.finish(batch, owner)
+            batch += 1
+        return Draft(self, batch - 1)
 
     def attempts(self) -> Iterator["Draft"]:
-        """Fresh drafts, each on top of all that is claimed by then, until the caller stops."""
+        """One draft after another, for a writer that starts again until it gets through."""
         while True:
-            batch = self.tables[COMMITS].next_batch()
-            while owner := self.owner(batch):
-                self.finish(batch, owner)
-                batch += 1
-            yield Draft(self, batch - 1)
+            yield self.begin()
 
     def drafted(self, draft_id: str, name: str) -> BatchTable:
         """A draft's private version of a table."""
@@ -61,22 +69,18 @@ class SharedTables:
         raise OSError(f"Could not claim batch {batch} under {self.root}")
 
     def finish(self, batch: int, draft_id: str) -> None:
-        """Move a claimed draft's tables into place, its commit last. Several may do so at once."""
-        for name in sorted(self.tables, key=COMMITS.__eq__):
-            source = self.drafted(draft_id, name).folder(DRAFTED)
-            try:
-                if folders.exists(self.spark, source):
-                    folders.move(self.spark, source, self.tables[name].folder(batch))
-            except OSError:
-                if not self.tables[name].has(batch):
-                    raise
+        """Move a claimed draft's tables into place, in order. Several may do so at once."""
+        for name, table in self.tables.items():
+            drafted = self.drafted(draft_id, name).folder(DRAFTED)
+            folders.move_if_present(self.spark, drafted, table.folder(batch))
 
 
 class Draft:
     """One attempt at a batch, begun when `base` was the newest."""
 
     def __init__(self, shared: SharedTables, base: int) -> None:
-        self._shared, self._id, self.base = shared, uuid.uuid4().hex, base
+        self._shared, self.base = shared, base
+        self._id = f"{int(time.time())}-{uuid.uuid4().hex}"
 
     def __getitem__(self, name: str) -> BatchTable:
         return self._shared.drafted(self._id, name)
@@ -94,3 +98,22 @@ class Draft:
                 file_system, own = folders.resolve(shared.spark, f"{shared.root}/drafts/{self._id}")
                 file_system.delete(own, True)
                 return batch if owner == self._id else None
+
+
+def append(table: BatchTable, rows: DataFrame) -> int:
+    """Add `rows` as the next batch of a table that is alone in its parent folder, and return it."""
+    root, _, name = table.path.rpartition("/")
+    draft = SharedTables(root, {name: table}).begin()
+    draft[name].write(DRAFTED, rows)
+    return draft.commit(lambda batch: True)
+
+
+def abandoned_drafts(spark: SparkSession, roots: str, min_seconds: float) -> list[str]:
+    """The unclaimed drafts under the folders that match `roots`, begun at least that long ago."""
+
+    def is_abandoned(folder: str) -> bool:
+        root, _, draft_id = folder.rpartition("/drafts/")
+        is_old = time.time() - int(draft_id.partition("-")[0]) >= min_seconds
+        return is_old and not folders.matching(spark, f"{root}/claims/*/{draft_id}{_OWNER}")
+
+    return list(filter(is_abandoned, folders.matching(spark, f"{roots}/drafts/*")))

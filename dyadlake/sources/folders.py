@@ -54,9 +54,13 @@ def depth(spark: SparkSession, path: str) -> int:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file, and the folders above it, unless it is there."""
+    """Make an empty file, and the folders above it, unless it is there or another makes it."""
     file_system, location = resolve(spark, path)
-    file_system.createNewFile(location)
+    try:
+        file_system.createNewFile(location)
+    except Py4JJavaError:
+        if not file_system.exists(location):
+            raise
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
@@ -70,3 +74,13 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise failure from error
     if not moved:
         raise failure
+
+
+def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
+    """`move` a folder unless it is missing or another process moves it first."""
+    try:
+        if exists(spark, path):
+            move(spark, path, new_path)
+    except OSError:
+        if exists(spark, path):
+            raise

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from dyadlake.schemas import conform
 from dyadlake.sources import folders
 from dyadlake.sources.batches import BATCH, BatchTable
+from dyadlake.sources.drafts import COMMITS, DRAFTED, Draft, SharedTables
 
 _SETTLED = "_SETTLED"
 
 
+class OvertakenError(RuntimeError):
+    """Another writer committed first. Nothing of this one's work is visible; it can start again."""
+
+
 def newest_per_run(records: DataFrame) -> DataFrame:
     """Of each run's records, the one from the highest `batch`."""
     age = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc(BATCH)))
@@ -23,9 +28,9 @@ class RunTables:
     """`tables` under `root` with a folder per batch and `partition`, and `commits` that list runs.
 
     A folder is wholly current or wholly replaced, and a replaced one is retired after the commit.
-    Whoever reads all files below a table's path, while its one writer is at rest, gets each current
-    row once. If the files may be `damaged`, unreadable ones are skipped, and a run's rows are
-    looked for wherever they are and not only where its record says.
+    Whoever reads all files below a table's path, except during a commit, gets each current row
+    once. If the files may be `damaged`, unreadable ones are skipped, and a run's rows are looked
+    for wherever they are and not only where its record says.
     """
 
     def __init__(
@@ -45,6 +50,7 @@ class RunTables:
             name: BatchTable(spark, f"{root}/{name}", schema, "parquet", partition, damaged)
             for name, schema in schemas.items()
         }
+        self._shared = SharedTables(root, self.tables | {COMMITS: self._commits})
 
     def last_batch(self) -> int:
         """The number of the newest committed batch, 0 if there is none."""
@@ -76,21 +82,21 @@ class RunTables:
         commits = self._commits.read(range(batch + 1, self.last_batch() + 1))
         return commits.where("replaces IS NOT NULL").select("replaces.*")
 
-    def begin(self) -> int:
-        """Retire what a stopped writer left, and return the number of the batch to write."""
-        last = self.last_batch()
-        self._settle(last)
-        for table in self.tables.values():
-            table.retire(last + 1)
-        return last + 1
+    def begin(self) -> Draft:
+        """Complete any commit that a stopped writer began, and start a draft of the next batch."""
+        draft = self._shared.begin()
+        self._settle(draft.base)
+        return draft
 
-    def commit(self, batch: int, records: DataFrame) -> None:
-        """Make a written batch current in place of all folders that held the runs of `records`."""
+    def commit(self, draft: Draft, records: DataFrame) -> None:
+        """Make a filled draft current in place of all folders that held the runs of `records`."""
         entries = conform(records, self._record).withColumn("replaces", F.lit(None))
-        if batch > 1:
+        if draft.base:
             replaced = self.places_of(records).select(F.struct(*self.place).alias("replaces"))
             entries = entries.unionByName(replaced, allowMissingColumns=True)
-        self._commits.write(batch, entries)
+        draft[COMMITS].write(DRAFTED, entries)
+        if not (batch := draft.commit()):
+            raise OvertakenError(f"{self._shared.root} was changed meanwhile; try again.")
         self._settle(batch)
 
     def _is_settled(self, batch: int) -> bool:

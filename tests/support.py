@@ -199,7 +199,7 @@ def stopped_before(table, action, *arguments):
     write = BatchTable.write
 
     def write_or_stop(self, batch, rows):
-        if self.path.endswith(table):
+        if re.sub("/drafts/[^/]+", "", self.path).endswith(table):
             raise InterruptedError("stopped on purpose")
         write(self, batch, rows)
 

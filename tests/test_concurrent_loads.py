@@ -10,6 +10,7 @@ from dyadlake.settings import MAX_LISTED_RUNS
 from dyadlake.sources import folders
 from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.drafts import COMMITS, Draft, SharedTables
+from dyadlake.sources.run_tables import OvertakenError
 from tests.lakes import files, plain_rows, runs
 from tests.support import call, column, frame, match, records, session_settings, spoil
 
@@ -81,6 +82,15 @@ def test_overlapping_registrations_store_each_manifest_once(spark, lake, monkeyp
     assert column(lake.bronze.read("manifests"), "run_id", "run_id") == ["a", "b", "c"]
 
 
+def test_an_overtaken_enrichment_fails_without_harm_and_can_be_repeated(spark, lake, monkeypatch):
+    lake.bronze.ingest(*runs(spark, "a"))
+    overtaken(monkeypatch, lambda: lake.refresh(skip_gold=True))
+    with pytest.raises(OvertakenError):
+        lake.refresh(skip_gold=True)
+    assert lake.refresh(skip_gold=True).n_enriched_runs == 0
+    assert len(plain_rows(lake.silver.location())) == 4
+
+
 def test_the_next_producer_finishes_a_load_that_stopped_after_its_claim(spark, lake, monkeypatch):
     move = folders.move
 

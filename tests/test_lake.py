@@ -59,6 +59,7 @@ def test_a_half_written_delivery_is_invisible_and_then_replaced(spark, lake):
     lake.bronze.ingest(*runs(spark, "a"))
     assert column(lake.bronze.read("rounds"), "action_a", "round") == ["C", "D"]
     assert lake.bronze.read("llm_raw").isEmpty()
+    assert (len(lake.expired_folders()), len(lake.expired_folders(draft_days=0))) == (0, 1)
 
 
 def test_calls_are_json_lines_in_slot_and_round_order_with_explicit_nulls(spark, lake, tmp_path):
@@ -202,8 +203,9 @@ def test_a_restart_retires_what_a_stopped_rebuild_left(spark, lake, tmp_path, mo
     lake.refresh(skip_gold=True)
     assert [row["round_bucket"] for row in plain_rows(lake.silver.location())] == [1] * 4
 
+    move = folders.move
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(folders, "move", lambda *_: 1 / 0)
+        patch.setattr(folders, "move", lambda *at: 1 / 0 if "/retired/" in at[2] else move(*at))
         lake.rebuild(manifests, Sizes(bucket_size=1))
     restarted = Lake(spark, str(tmp_path))
     assert column(restarted.silver.read(), "round_bucket", "round") == [1, 1, 2, 2]
@@ -292,7 +294,8 @@ def test_gold_changes_as_one_and_never_reads_older_rounds_again(spark, lake, tmp
 
     everything = files(tmp_path)
     assert lake.refresh()[:2] == (0, 0)
-    assert files(tmp_path) == everything
+    checks_of_the_rebuild = files(tmp_path / "checks/results/batch=3")
+    assert files(tmp_path) == everything | checks_of_the_rebuild
 
 
 def test_replacing_a_run_in_gold_copies_only_its_own_shard(spark, lake, tmp_path, monkeypatch):

@@ -74,7 +74,7 @@ def test_importing_twice_stores_each_row_and_each_stray_file_once(spark, archive
     rounds = archive / "bronze/rounds"
     write_rounds(match("D", "D"), file_in(rounds / "run_id=001/match_id=7.bak", "rounds.parquet"))
     write_rounds(match("D", "D"), file_in(rounds / "run_id=lost/match_id=0", "rounds.parquet"))
-    spoil([file_in(rounds / "run_id=001/match_id=8", "rounds.parquet")])
+    spoil([file_in(rounds / "run_id=lost/match_id=8", "rounds.parquet")])
     before, root = sorted(archive.rglob("*")), str(tmp_path / "lake")
     stopped_before("quarantine/files", import_run_folders, spark, str(archive), root)
     for _ in range(2):
@@ -82,7 +82,7 @@ def test_importing_twice_stores_each_row_and_each_stray_file_once(spark, archive
     (row,) = records(report.select("match_id", "n_rows", "n_clean", "points_a", "points_b"))
     assert list(row.values()) == [7, 4, 4, 10, 0]
     stray = Lake(spark, root).bronze.read("quarantine/files")
-    assert column(stray, "reason", "path") == ["unrecognised", "no_manifest"]
+    assert column(stray, "reason", "path") == ["unrecognised", "no_manifest", "unreadable"]
     assert sorted(archive.rglob("*")) == before
 
 
@@ -94,6 +94,8 @@ def test_the_command_line_takes_an_archive_to_an_answer(spark, archive, tmp_path
     question = "SELECT player, total_score FROM tournament_summary WHERE rank = 1"
     assert main(["sql", lake, question, "--output", str(answer)]) == 0
     assert pq.read_table(answer).to_pylist() == [{"player": "x", "total_score": 10}]
+    assert main(["repair", lake, "--dry-run", "--output", str(tmp_path / "findings")]) == 0
+    assert pq.read_table(tmp_path / "findings").num_rows == 0
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
