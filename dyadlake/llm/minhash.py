@@ -6,14 +6,15 @@ of the set once the second permutation has been turned by `k` places. The method
 "C-MinHash: Improving Minwise Hashing with Circulant Permutation" (2022).
 
 Sets that agree on a whole band of coordinates share a bucket, and only those are compared, on
-their full sets of shingles. No bucket is expanded into its pairs unless it is small:
+their full sets of shingles. A bucket is never expanded into all its pairs:
 
 1. Equal sets enter once.
 2. Each member of a bucket is compared with its most typical member, which settles a group of near
    copies at one comparison each.
-3. Where a small bucket still holds several components, members of different ones are compared.
-4. A crowded bucket is first broken up by its members' rarest shingles, which loses no link. Texts
-   that merely quote the same passage have none of those in common.
+3. A crowded bucket that is not settled is broken up by its members' rarest shingles, which loses
+   no link. Texts that merely quote the same passage have none of those in common.
+4. Members of different components then meet in small random groups, and in ever larger ones only
+   while their components stay apart. A bitmap of each set turns away those that narrowly miss.
 """
 
 from dataclasses import dataclass
@@ -37,6 +38,9 @@ from dyadlake.settings import require_positive
 SLICE_SHINGLES = 256
 # The most members of one bucket that another is compared with in one task.
 BLOCK_MEMBERS = 1000
+# The size of the first groups within a bucket, and the factor by which they grow.
+WIDENING = 32
+BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -111,11 +115,20 @@ def _in_company(members: DataFrame) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `shingles` of the `wanted` sets. The other texts are not shuffled."""
+    """`node`, `shingles` and `bitmap` of the `wanted` sets. The other texts are not shuffled.
+
+    Each shingle toggles one bit, so two bitmaps never differ in more places than their sets do.
+    """
+
+    def of_text(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        shingles, bitmap = similarity.shingles(data), np.zeros(BITMAP_WORDS, np.int64)
+        np.bitwise_xor.at(bitmap, (shingles >> 6) % BITMAP_WORDS, 1 << (shingles & 63))
+        return shingles, bitmap
+
     texts = docs.select(*row_key(), "text").where(may_match(wanted, KEY))
     texts = texts.join(wanted, KEY).dropDuplicates(KEY)
-    shingles = per_text(similarity.shingles, "array<long>")(F.col("text"))
-    return texts.select("node", shingles.alias("shingles"))
+    found = per_text(of_text, "shingles array<long>, bitmap array<long>")(F.col("text"))
+    return texts.select("node", found.alias("found")).select("node", "found.*")
 
 
 class _Linker:
@@ -136,30 +149,44 @@ class _Linker:
         return nodes.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     def compare_with_hubs(self, members: DataFrame) -> DataFrame:
-        """Compare members with their bucket's hub: the one that is in most company overall.
-
-        Returns the members of the buckets that still hold several components, each with its `root`
-        and the `hub_root`.
-        """
+        """Compare members with their bucket's hub, the one in most company; see `_unsettled`."""
         company = store(members.groupBy("node").agg(F.sum("crowd").alias("company")))
         best = F.max(F.struct("company", "node", "size", "share")).alias("hub")
         hubs = members.join(company, "node").groupBy("bucket").agg(best).select("bucket", "hub.*")
-        hubs = store(hubs)
-        self.compare(self._pairs(members.alias("a").join(hubs.alias("b"), "bucket")))
+        self.compare(self._pairs(members.alias("a").join(store(hubs).alias("b"), "bucket")))
+        return self._unsettled(members.where("crowd > 2"))
 
-        hub_roots = self.rooted(hubs).selectExpr("bucket", "root AS hub_root")
-        placed = store(self.rooted(members.where("crowd > 2")).join(hub_roots, "bucket"))
-        mixed = store(placed.where("root != hub_root").select("bucket").distinct())
-        return store(placed.join(mixed, "bucket", "left_semi"))
+    def compare_in_groups(self, unsettled: DataFrame, group_size: int) -> None:
+        """Compare across components, in groups that grow until each is a whole bucket.
 
-    def across_components(self, members: DataFrame) -> DataFrame:
-        """Pairs of each member outside its hub's component with those of other components."""
-        n_blocks = f"(crowd div {BLOCK_MEMBERS} + 1)"
+        Where links are plentiful, small groups already join the components, and few are left.
+        """
+        self.compare(self._across_components(unsettled, group_size))
+        larger = unsettled.where(F.col("crowd") > group_size).drop("root", "main_root")
+        if not larger.isEmpty():
+            self.compare_in_groups(self._unsettled(larger), group_size * WIDENING)
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """Members of buckets with several components, with their `root` and the `main_root`."""
+        placed = store(self.rooted(members))
+        components = placed.groupBy("bucket", "root").count().groupBy("bucket")
+        tally = components.agg(F.expr("max_by(root, count) main_root"), F.expr("count(*) n_roots"))
+        return store(placed.join(store(tally.where("n_roots > 1").drop("n_roots")), "bucket"))
+
+    def _across_components(self, members: DataFrame, group_size: int) -> DataFrame:
+        """Likely pairs of each member outside the main component with the others of its group."""
+        n_blocks = f"(least(crowd, {group_size}) div {BLOCK_MEMBERS} + 1)"
+        group = F.pmod(F.xxhash64("node", F.lit(group_size)), F.ceil(F.col("crowd") / group_size))
+        members = members.join(self.shingles.drop("shingles"), "node").withColumn("group", group)
         everyone = members.selectExpr("*", f"pmod(xxhash64(node), {n_blocks}) AS block")
-        outsiders = members.where("root != hub_root")
+        outsiders = members.where("root != main_root")
         outsiders = outsiders.selectExpr("*", f"explode(sequence(0, {n_blocks} - 1)) AS block")
-        met = everyone.alias("a").join(outsiders.alias("b"), ["bucket", "block"])
-        return self._pairs(met.where("a.root = a.hub_root OR a.root < b.root"))
+        met = everyone.alias("a").join(outsiders.alias("b"), ["bucket", "group", "block"])
+
+        toggled = (f"bit_count(a.bitmap[{at}] ^ b.bitmap[{at}])" for at in range(BITMAP_WORDS))
+        sizes = F.col("a.size") + F.col("b.size")
+        is_near = self.similarity.reached((sizes - F.expr(" + ".join(toggled))) / 2, sizes)
+        return self._pairs(met.where("a.root = a.main_root OR a.root < b.root").where(is_near))
 
     def _pairs(self, met: DataFrame) -> DataFrame:
         """The nodes of those joined members `a` and `b` whose sizes allow a link."""
@@ -216,12 +243,12 @@ def _rooted_sets(
     linker = _Linker(store(_shingles_of(docs, wanted, similarity)), similarity)
 
     unsettled = linker.compare_with_hubs(members)
-    pairs = linker.across_components(unsettled.where(F.col("crowd") <= max_bucket))
-    crowded = unsettled.where(F.col("crowd") > max_bucket).select("node")
+    is_crowded = F.col("crowd") > max_bucket
+    crowded, unsettled = unsettled.where(is_crowded).select("node"), unsettled.where(~is_crowded)
     if not crowded.isEmpty():
         narrower = linker.by_rare_shingles(store(crowded.distinct()))
-        pairs = pairs.union(linker.across_components(linker.compare_with_hubs(narrower)))
-    linker.compare(pairs)
+        unsettled = unsettled.unionByName(linker.compare_with_hubs(narrower))
+    linker.compare_in_groups(unsettled, WIDENING)
     return linker.rooted(sets.drop("buckets"))
 
 

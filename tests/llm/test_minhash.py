@@ -89,18 +89,32 @@ def test_chains_and_near_misses_are_told_apart_in_buckets_of_any_size(
     assert_same_rows(found_groups(spark, rows, max_bucket=max_bucket), expected)
 
 
-def test_large_groups_and_a_much_quoted_passage_cost_few_comparisons(spark, monkeypatch):
-    chance, original, passage = random.Random(5), corpus.words(200, "hot"), corpus.prose(90, "q")
-    copies = [" ".join(edited(original, 1, chance)) for _ in range(600)]
-    quoting = [f"{passage} {corpus.prose(25, number)}" for number in range(600)]
-    texts = [*copies, *quoting, *copies[:1] * 600, f"{quoting[7]} again"]
-    counts, compare = [], minhash._Linker.compare
+@pytest.fixture
+def counts(monkeypatch):
+    """How many pairs each step hands over to be verified."""
+    sizes, compare = [], minhash._Linker.compare
 
     def counting(linker, pairs):
-        counts.append(pairs.distinct().count())
+        sizes.append(pairs.distinct().count())
         compare(linker, pairs)
 
     monkeypatch.setattr(minhash._Linker, "compare", counting)
+    return sizes
+
+
+def test_variants_of_a_missing_original_are_not_expanded_into_pairs(spark, counts):
+    chance, originals = random.Random(8), {n: corpus.words(200, n) for n in (2, 3)}
+    variants = [edited(words, n, chance) for n, words in originals.items() for _ in range(400)]
+    rows = list(enumerate(map(" ".join, variants)))
+    assert_same_rows(found_groups(spark, rows), expected_groups(rows))
+    assert sum(counts) < 25 * len(rows)
+
+
+def test_large_groups_and_a_much_quoted_passage_cost_few_comparisons(spark, counts):
+    chance, original, passage = random.Random(5), corpus.words(200, "hot"), corpus.prose(90, "q")
+    copies = [" ".join(edited(original, 1, chance)) for _ in range(600)]
+    quoting = [f"{passage} {corpus.prose(25, number)}" for number in range(600)]
+    texts = [*copies, *quoting, *copies[:1] * 600, f"{quoting[7]} again"]
     found = sorted(found_groups(spark, list(enumerate(texts))), key=lambda row: row["doc_id"])
     components = [*[0] * 600, *range(600, 1200), *[0] * 600, 607]
     assert [row["component_id"] for row in found] == components
