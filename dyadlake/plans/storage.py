@@ -226,7 +226,7 @@ def silver_rebuild_short_runs(
 
     buckets = silver.read().groupBy("run_id", "round_bucket")
     rates = buckets.agg(F.count("*").alias("n_rows"), share(F.col("cooperated")).alias("coop_rate"))
-    sized = rates.join(silver.runs(), "run_id")
+    sized = rates.join(silver.runs().select("run_id", "bucket_size"), "run_id")
     return sized.select("run_id", "round_bucket", "bucket_size", "n_rows", "coop_rate")
 
 
