@@ -8,7 +8,7 @@ import pytest
 
 from dyadlake.lake import replays
 from dyadlake.lake.replays import CallPolicy, Replays
-from dyadlake.sources.batches import BatchTable
+from dyadlake.sources.drafts import append
 from tests.support import column, records
 
 GOOD = '{"action": "D", "reason": "at last"}'
@@ -50,13 +50,16 @@ def test_only_failed_requests_are_sent_again_after_ever_longer_waits(spark, tmp_
 
 
 def test_a_restart_sends_no_request_whose_reply_is_stored(spark, tmp_path, monkeypatch):
-    log, write = Replays(spark, str(tmp_path)), BatchTable.write
+    log = Replays(spark, str(tmp_path))
+
+    def only_one_chunk(table, rows):
+        return 1 / 0 if table.batches() else append(table, rows)
 
     def ask():
         log.ask(requests(spark, 12), "m", lambda: lambda _: GOOD, CallPolicy(calls_per_chunk=6))
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(BatchTable, "write", lambda *call: write(*call) if call[1] < 2 else 1 / 0)
+        patch.setattr(replays, "append", only_one_chunk)
         ask()
     ask()
     assert column(log.read(), "n_attempts") == [1] * 12
