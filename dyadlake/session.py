@@ -23,13 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# A lake has a file for each run, and on one machine Hadoop's defaults make every file costly.
-LOCAL_SETTINGS = {
-    # No hidden checksum file beside each file; Parquet has checksums of its own.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    # Listing a local folder takes less time than starting a task for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-}
+# A lake has a folder for each run. On one machine, listing it is quicker than starting a task to.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
 
 
 def get_session(
