@@ -19,21 +19,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyadlake.llm.bit_filter import BitFilter
 from dyadlake.llm.hashing import chunks, mix, word_hashes
 from dyadlake.llm.hat_trie import Counts, count_in_runs, merge_runs, phrase_hashes
 from dyadlake.llm.steps import store
+from dyadlake.operators.positions import with_position
 from dyadlake.operators.skew import collect_bounded
 from dyadlake.settings import require_positive
 
 UNDETERMINED = "und"
 SCORE_SCALE = 1_000_000
 FILTER_BITS_PER_PHRASE = 16
-# How many lists of the best phrases one task merges.
-RANKING_FAN_IN = 64
 
 # A phrase does not run across these characters. Spaces and tabs only separate its words.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -297,18 +296,6 @@ def _standing_alone(phrases: DataFrame, nested_percent: int) -> DataFrame:
     return joined.where(f"most IS NULL OR 100 * most < {nested_percent:d} * f").drop("most")
 
 
-def _best(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's first `top` rows with their `rank`, from lanes merged step by step."""
-
-    def within(rows: DataFrame, n_lanes: int) -> DataFrame:
-        lanes = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n_lanes)))
-        rank = F.row_number().over(lanes.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        best = rows.withColumn("rank", rank).where(F.col("rank") <= top)
-        return best if n_lanes == 1 else within(best, -(-n_lanes // RANKING_FAN_IN))
-
-    return within(scored, scored.count() // (RANKING_FAN_IN * top) + 1)
-
-
 def find_collocations(
     docs: DataFrame,
     max_words: int = 3,
@@ -330,5 +317,6 @@ def find_collocations(
     require_positive(top=top)
     phrases, totals = count_phrases(docs, max_words, min_count, limits)
     scored = store(_weakest_cuts(phrases, _standing_alone(phrases, nested_percent)))
-    best = _best(scored, top).join(totals, "lang")
-    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = with_position(scored, [F.desc("score"), F.desc("a"), "phrase"], "rank", ["lang"])
+    best = ranked.where(F.col("rank") <= top).join(totals, "lang")
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -98,8 +98,7 @@ def test_counts_are_exact_under_spills_and_clashing_ids(spark):
     assert_same_rows(records(count_phrases(documents(spark, rows), 4, 2, TINY).phrases), expected)
 
 
-def test_ranks_cuts_and_nesting_match_a_plain_loop(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "RANKING_FAN_IN", 2)
+def test_ranks_cuts_and_nesting_match_a_plain_loop(spark):
     rows = chatter("ranks") + [("tie", f"{first} z{first}") for first in "é～\U0001f98az"] * 3
     found = find_collocations(documents(spark, rows), max_words=4, min_count=3, top=120)
     assert_same_rows(records(found), brute_force.collocations(rows, 4, 3, 120))
