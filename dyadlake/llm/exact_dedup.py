@@ -1,11 +1,13 @@
 """Exact deduplication as a stateful stream.
 
 Documents land in a content store of Parquet files. A stream over that store keeps, in RocksDB and
-without a watermark, one entry per digest: the id of the row that stays, the file and row where its
-text lies, and a count. A digest that is met again is only a hit; the texts are then fetched by
-their locators and compared in full.
+without a watermark, one entry per digest: the id of its first row, the file and row where that text
+lies, and a count. A digest that is met again is only a hit. Once the stream has taken in a
+delivery, the first texts of its hits are fetched by their locators and compared in full. The
+verdicts are stored, so no hit is compared twice.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 
 from dyadlake.llm.bit_filter import may_match, without
 from dyadlake.llm.rows import pack, sortable_id, unpack
-from dyadlake.llm.steps import session_settings, store
+from dyadlake.llm.steps import STEP_SETTINGS, session_settings, store
 from dyadlake.settings import max_batch_bytes
+from dyadlake.sources import folders
+from dyadlake.sources.batches import BatchTable
 from dyadlake.sources.scratch import new_folder
 
 STATE_SETTINGS = {
@@ -25,10 +29,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
-_STATE = (
-    "digest string, group_size long, "
-    "keeper struct<rank long, doc_id long, locator struct<file string, row long>>"
-)
+_LOCATOR = "locator: STRUCT<delivery: INT, file: STRING, row: BIGINT>"
+_STATE = f"digest STRING, n_rows BIGINT, last_seen INT, first STRUCT<{_LOCATOR}, doc_id: BIGINT>"
+_CLAIM = f"STRUCT<rank: BIGINT, doc_id: BIGINT, {_LOCATOR}>"
+# A variant is empty if the text equals its digest's first, and otherwise holds the text.
+_VERDICTS = f"digest STRING, variant ARRAY<STRING>, claim {_CLAIM}"
 
 
 def normalise(text: Column) -> Column:
@@ -44,13 +49,16 @@ def sha256(text: Column) -> Column:
 
 def _located(content: DataFrame) -> DataFrame:
     """Add each row's `locator`, and its `claim` to stay: the least claim of a group wins."""
-    locator = F.expr("struct(_metadata.file_name AS file, _metadata.row_index AS row)")
+    locator = F.expr("struct(delivery, _metadata.file_name AS file, _metadata.row_index AS row)")
     claim = F.struct(sortable_id().alias("rank"), "doc_id", locator.alias("locator"))
     return content.withColumns({"locator": locator, "claim": claim})
 
 
-def _groups(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min("claim").alias("keeper"))
+def _compare(hits: DataFrame) -> DataFrame:
+    """Add the `variant`. A text that merely collides is kept, to be grouped by its own bytes."""
+    originals = hits.where("is_first").selectExpr("digest", "text AS original")
+    variant = F.expr("IF(text = original, array(), array(text))")
+    return hits.join(originals, "digest").withColumn("variant", variant)
 
 
 class ExactDeduplicator:
@@ -62,52 +70,94 @@ class ExactDeduplicator:
 
     def __init__(self, spark: SparkSession, root: str, digest: Callable[[Column], Column] = sha256):
         self.spark, self.digest = spark, digest
-        self.content, self.changes, self.checkpoint = (
-            f"{root}/{name}" for name in ("content", "changes", "checkpoint")
+        self.incoming, self.content, self.changes, self.checkpoint = (
+            f"{root}/{name}" for name in ("incoming", "content", "changes", "checkpoint")
         )
+        # Each batch bears the number of the last delivery that it covers.
+        self.verdicts = BatchTable(spark, f"{root}/verdicts", _VERDICTS)
 
     def add(self, docs: DataFrame) -> None:
-        """Store a delivery, with the columns of earlier ones, and bring the state up to date."""
+        """Store a delivery, with the columns of earlier ones, and bring the state up to date.
+
+        A delivery that is stopped while it is being written adds no row.
+        """
         digest = self.digest(normalise(F.col("text"))).alias("digest")
-        landed = pack(docs, F.col("doc_id").cast("long"), digest)
-        landed.write.parquet(self.content, mode="append", compression="zstd")
+        draft = f"{self.incoming}/{uuid.uuid4().hex}"
+        pack(docs, F.col("doc_id").cast("long"), digest).write.parquet(draft, compression="zstd")
+        folders.move(self.spark, draft, self._folder(self._last_delivery() + 1))
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Run the stream over the files it has not seen. After a stop, call it again.
+        """Take in and verify the deliveries that have no verdicts. After a stop, call it again."""
+        verified, last = self.verdicts.next_batch() - 1, self._last_delivery()
+        if verified < last:
+            self._stream()
+            with session_settings(self.spark, STEP_SETTINGS):
+                self.verdicts.write(last, _compare(self._new_hits(verified, last)))
 
-        It reads no text, and a task sends one row per digest, however many copies it holds.
-        """
+    def _folder(self, delivery: int | str) -> str:
+        return f"{self.content}/delivery={delivery}"
+
+    def _last_delivery(self) -> int:
+        return len(folders.matching(self.spark, self._folder("*")))
+
+    def _stream(self) -> None:
+        """Update the state from unseen files. No text is read, and a task sends a digest once."""
         options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes(self.spark)}
-        reader = self.spark.readStream.schema("doc_id long, digest string").options(**options)
-        state = _groups(_located(reader.parquet(self.content)), "digest")
+        reader = self.spark.readStream.schema("doc_id long, digest string, delivery int")
+        by_digest = _located(reader.options(**options).parquet(self.content)).groupBy("digest")
+        state = by_digest.agg(
+            F.count("*").alias("n_rows"),
+            F.max("delivery").alias("last_seen"),
+            F.min(F.struct("locator", "doc_id")).alias("first"),
+        )
         writer = state.writeStream.outputMode("update").trigger(availableNow=True)
         writer = writer.foreachBatch(lambda rows, _: rows.write.parquet(self.changes, "append"))
         with session_settings(self.spark, STATE_SETTINGS):
             writer.start(checkpointLocation=self.checkpoint).awaitTermination()
 
-    def _repeated_digests(self) -> DataFrame:
-        """The latest state of each digest with a hit. Counts only grow, so replays are harmless."""
-        changes = self.spark.read.schema(_STATE).parquet(self.changes).where("group_size > 1")
-        latest = F.max(F.struct("group_size", "keeper")).alias("latest")
-        return changes.groupBy("digest").agg(latest).select("digest", "latest.*")
+    def _hit_since(self, delivery: int) -> DataFrame:
+        """Each `digest` with a hit after `delivery`, and the locator of its `first` row.
 
-    def _verified_hits(self, content: DataFrame) -> DataFrame:
-        """`locator`, `keeper` and `group_size` of the rows whose digest is not theirs alone."""
-        repeated = store(self._repeated_digests())
-        hits = content.select("digest", "locator", "claim", "row.text")
+        A count only grows and a first locator only falls, so replayed changes are harmless.
+        """
+        changes = self.spark.read.schema(_STATE).parquet(self.changes)
+        hit = changes.where((F.col("n_rows") > 1) & (F.col("last_seen") > delivery))
+        return hit.groupBy("digest").agg(F.min("first.locator").alias("first"))
+
+    def _new_hits(self, verified: int, last: int) -> DataFrame:
+        """The hits after the `verified` deliveries and their digests' first rows, with texts.
+
+        Of the earlier files, only those that hold such a first row are opened. The driver gathers
+        their names, which are among those that it lists for any scan of the store.
+        """
+        repeated = store(self._hit_since(verified))
+        paths = [self._folder(delivery) for delivery in range(verified + 1, last + 1)]
+        if verified:
+            files = repeated.select("first.delivery", "first.file").distinct()
+            earlier = files.where(F.col("delivery") <= verified).collect()
+            paths += [f"{self._folder(delivery)}/{name}" for delivery, name in earlier]
+        rows = _located(self.spark.read.option("basePath", self.content).parquet(*paths))
+        hits = rows.select("digest", "locator", "claim", "row.text")
         hits = hits.where(may_match(repeated, ["digest"])).join(repeated, "digest")
-        hits = store(hits.withColumn("text", normalise(F.col("text"))))
-        originals = hits.where("locator = keeper.locator").selectExpr("digest", "text AS original")
-        # A text that merely collides with the original is kept, to be grouped by its own bytes.
-        variant = F.expr("IF(text = original, array(), array(text))")
-        checked = hits.join(originals, "digest").withColumn("variant", variant)
-        checked = store(checked.drop("text", "original"))
-        if not checked.where("size(variant) > 0").isEmpty():
-            keys = ["digest", "variant"]
-            members = checked.select("locator", *keys)
-            checked = store(members.join(store(_groups(checked, *keys)), keys))
-        return checked.select("locator", "keeper", "group_size")
+        is_first = F.expr("locator = first")
+        due = hits.where(is_first | (F.col("locator.delivery") > verified))
+        text = normalise(F.col("text")).alias("text")
+        return store(due.select("digest", "claim", is_first.alias("is_first"), text))
+
+    def _verified_hits(self) -> DataFrame:
+        """`locator`, `keeper` and `group_size` of the rows whose digest is not theirs alone."""
+        self.catch_up()
+        keys, batches = ["digest", "variant"], self.verdicts.batches()
+        members = self.verdicts.read(batches).select(*keys, "claim")
+        if len(batches) > 1:
+            # A first row has a verdict from every delivery that hit it.
+            members = store(members.distinct())
+        groups = members.groupBy(*keys).agg(
+            F.count("*").alias("group_size"), F.min("claim").alias("keeper")
+        )
+        grouped = members.join(store(groups), keys)
+        return store(grouped.select("claim.locator", "keeper", "group_size"))
 
     def decisions(self) -> DataFrame:
         """Every row added so far, with the columns that `find_exact_duplicates` describes."""
@@ -119,12 +169,12 @@ class ExactDeduplicator:
             "kept": keeper["locator"] == F.col("locator"),
             "digest": F.col("digest"),
         }
-        return unpack(content.join(self._verified_hits(content), "locator", "left"), added)
+        return unpack(content.join(self._verified_hits(), "locator", "left"), added)
 
     def kept(self) -> DataFrame:
         """The rows that stay, unchanged. A late row with a smaller id displaces an earlier one."""
         content = _located(self.spark.read.parquet(self.content))
-        copies = self._verified_hits(content).where("locator != keeper.locator").select("locator")
+        copies = self._verified_hits().where("locator != keeper.locator").select("locator")
         return unpack(without(content.select("locator", "row"), copies, ["locator"]))
 
 

@@ -1,8 +1,12 @@
 """Streaming exact deduplication: results, restarts and colliding digests."""
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from dyadlake.llm import queries
+from dyadlake.llm import exact_dedup, queries
 from dyadlake.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, find_exact_duplicates
 from tests.llm.corpus import (
     assert_passed_through,
@@ -13,7 +17,7 @@ from tests.llm.corpus import (
     table,
     write_folder,
 )
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column, records, spoil
 
 SQL = queries.definition("exact_duplicate_groups")
 
@@ -54,5 +58,43 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(spark, tmp_pa
     assert column(corpus.kept(), "text", "doc_id") == ["aa", "bb", "cc", "d"]
 
 
+def test_many_deliveries_with_colliding_digests_equal_a_plain_grouping(spark, tmp_path):
+    chance = random.Random(1)
+    texts = ("".join(chance.choices("ab", k=chance.randrange(6))) for _ in range(90))
+    rows = list(zip(chance.sample(range(90), 90), texts))
+    corpus = ExactDeduplicator(spark, str(tmp_path), lambda text: F.substring(text, 1, 3))
+    for delivery in (rows[:10], [], rows[10:50], rows[50:]):
+        corpus.add(documents(spark, delivery))
+    sizes = Counter(text for _, text in rows)
+    keepers = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    expected = [(n, keepers[text], sizes[text], n == keepers[text]) for n, text in sorted(rows)]
+    found = corpus.decisions().select("doc_id", "keep_id", "group_size", "kept")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_hit_is_compared_once_and_only_its_first_rows_file_is_opened(spark, tmp_path):
+    corpus = ExactDeduplicator(spark, str(tmp_path))
+    corpus.add(documents(spark, [(5, "old")]))
+    corpus.add(documents(spark, [(6, "old"), (7, "twice"), (8, "twice")]))
+    verified = {path: path.read_bytes() for path in tmp_path.glob("content/delivery=2/part-*")}
+    spoil(verified)
+    corpus.add(documents(spark, [(1, "old")]))
+    for path, content in verified.items():
+        path.write_bytes(content)
+    assert column(corpus.decisions(), "keep_id", "doc_id") == [1, 1, 1, 7, 7]
+
+
+def test_a_stop_before_the_verdicts_are_stored_loses_no_hit(spark, tmp_path, monkeypatch):
+    def stop(hits):
+        raise InterruptedError
+
+    corpus = ExactDeduplicator(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(exact_dedup, "_compare", stop)
+        corpus.add(documents(spark, [(2, "a"), (3, "a"), (4, "b")]))
+    corpus.add(documents(spark, [(1, "b")]))
+    assert column(corpus.decisions(), "keep_id", "doc_id") == [1, 2, 2, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(drop_exact_duplicates(documents(spark, []))) == []
