@@ -1,6 +1,7 @@
 """The whole lake under one root: bringing it up to date and querying it by name."""
 
 import logging
+from collections.abc import Collection
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 BRONZE_VIEWS = ("bronze_manifests", "bronze_rounds", "bronze_llm_raw", "bronze_decisions")
 TABLE_NAMES = (*BRONZE_VIEWS, "silver_rounds", *GOLD, "match_results")
+# The tables with a folder for each run, which are costly even to list.
+_PER_RUN = ("bronze_rounds", "bronze_llm_raw", "silver_rounds")
 
 
 class Refresh(NamedTuple):
@@ -193,11 +196,11 @@ class Lake:
             return self.gold.read(name)
         raise LookupError(f"Unknown table {name!r}. Valid names: {', '.join(TABLE_NAMES)}")
 
-    def expose(self) -> None:
-        """Point a view at the current contents of each stored table."""
+    def expose(self, skipping: Collection[str] = ()) -> None:
+        """Point a view at the current contents of each stored table; a skipped one has none."""
         missing = self.gold.missing()
         for name in TABLE_NAMES:
-            if missing and name in (*missing, "match_results"):
+            if name in skipping or (missing and name in (*missing, "match_results")):
                 self._spark.catalog.dropTempView(name)
             else:
                 self.table(name).createOrReplaceTempView(name)
@@ -205,16 +208,23 @@ class Lake:
     def sql(self, text: str, rules: Rules | None = None) -> DataFrame:
         """Run Spark SQL over the tables of all three layers, as they are now.
 
-        A condition on `run_id` opens only that run's rounds and calls. With `rules`, the text can
-        apply them through the table function of `operators.backtests`.
+        Rounds and calls are listed only if the text needs them, and a condition on `run_id` opens
+        only that run's. With `rules`, the text can apply them through the table function of
+        `operators.backtests`.
         """
-        self.expose()
         if rules:
             register_rules(self._spark, rules)
+        return self._answer(text, [name for name in _PER_RUN if name not in text.lower()])
+
+    def _answer(self, text: str, skipping: Collection[str] = ()) -> DataFrame:
+        self.expose(skipping)
         try:
             return self._spark.sql(text)
         except AnalysisException as error:
             if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                if skipping:
+                    # A view of the caller's may lead to a table that the text does not name.
+                    return self._answer(text)
                 self.gold.require_published()
             raise
 
