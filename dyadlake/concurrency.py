@@ -1,12 +1,16 @@
-"""Running independent Spark actions at the same time, so that small ones share the cluster."""
+"""Running independent Spark actions or file system calls at the same time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PARALLEL_CALLS = 16
+QUEUED_CALLS = 1000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,3 +22,10 @@ def run_together(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def call_each(call: Callable[[Item], object], items: Iterator[Item]) -> None:
+    """`call` for each of any number of items, overlapping the waits for a remote file system."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        while some := list(islice(items, QUEUED_CALLS)):
+            list(pool.map(call, some))

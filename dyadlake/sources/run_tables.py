@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dyadlake.concurrency import call_each
 from dyadlake.schemas import conform
 from dyadlake.sources import folders
 from dyadlake.sources.batches import BATCH, BatchTable
@@ -102,9 +103,11 @@ class RunTables:
     def _is_settled(self, batch: int) -> bool:
         return batch < 2 or folders.exists(self._spark, f"{self._commits.folder(batch)}/{_SETTLED}")
 
+    def _retire(self, place: Row) -> None:
+        for table in self.tables.values():
+            table.retire(*place)
+
     def _settle(self, batch: int) -> None:
         if not self._is_settled(batch):
-            for place in self.replaced_since(batch - 1).toLocalIterator():
-                for table in self.tables.values():
-                    table.retire(*place)
+            call_each(self._retire, self.replaced_since(batch - 1).toLocalIterator())
             folders.touch(self._spark, f"{self._commits.folder(batch)}/{_SETTLED}")
