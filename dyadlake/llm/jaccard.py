@@ -9,7 +9,8 @@ The method follows Rong et al., "Efficient and Scalable Processing of String Sim
 Three things keep the work linear. Equal sets are joined once. Sets whose prefix is mostly their
 own are ruled out before all their shingles are stored. And a pair is not even formed once its two
 sets are known to be connected, so a large group of near copies costs about one check per member.
-Only `join_similar`, which lists the links themselves, goes without that last saving.
+Between two groups that just miss each other, the fillings of a template are compared only once.
+`join_similar`, which lists the links themselves, goes without these savings on groups.
 """
 
 from dataclasses import dataclass
@@ -152,6 +153,7 @@ def _postings(full: DataFrame, similarity: Similarity) -> DataFrame:
 
     Shingles of a single set would come first and match nothing, so they are left out. One more
     posting stands for all the others together, to bring together the fillings of one template.
+    `rest` is a number of shingles, and `tail` is a hash of those shingles.
     """
     shared, able = _frequencies(full, similarity)
     tokens = _tokens(full.where(may_match(able, ["node"])))
@@ -161,12 +163,12 @@ def _postings(full: DataFrame, similarity: Similarity) -> DataFrame:
         {
             "rest": F.row_number().over(from_the_end),
             "is_first": F.lead("token").over(from_the_end).isNull(),
-            "all_shared": F.bit_xor("token").over(onwards),
+            "tail": F.bit_xor("token").over(onwards),
         }
     )
-    posted = "explode(IF(is_first, array(token, ~all_shared), array(token))) AS token"
+    posted = "explode(IF(is_first, array(token, ~tail), array(token))) AS token"
     prefixes = ranked.where(F.col("rest") >= similarity.least_overlap("size"))
-    return prefixes.selectExpr(posted, "node", "size", "rest")
+    return prefixes.selectExpr(posted, "node", "size", "rest", "tail")
 
 
 def _hubs(postings: DataFrame) -> DataFrame:
@@ -199,25 +201,45 @@ def _with_room(postings: DataFrame, tokens: DataFrame, similarity: Similarity) -
     return postings.join(tokens, "token").where(has_room)
 
 
-def _meet_in_blocks(ours: DataFrame, theirs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join two tables of postings by token, as `a` and `b`.
+def _join_in_blocks(ours: DataFrame, theirs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join two tables of postings by token, as `a` and `b`. A crowded token is cut into blocks.
 
-    A crowded token is cut into blocks. Parities rule out most pairs that just miss the threshold.
+    The smaller set of a link has rest enough for a partner of its own size. So two postings that
+    both lack that never meet.
     """
+    ample = similarity.reached(F.col("rest"), 2 * F.col("size"))
+    partners = F.when(ample, F.lit([True, False])).otherwise(F.lit([True]))
+    ours = ours.withColumn("ample", F.explode(partners))
     ours = ours.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-    theirs = theirs.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
+    theirs = theirs.withColumns({"ample": ample, "block": F.expr("pmod(xxhash64(node), n_blocks)")})
+    return ours.alias("a").join(theirs.alias("b"), ["token", "block", "ample"])
+
+
+def _meet_in_blocks(ours: DataFrame, theirs: DataFrame, similarity: Similarity) -> DataFrame:
+    """`_join_in_blocks`, where parities rule out most pairs that just miss the threshold."""
     differ = sum(F.expr(f"bit_count(a.parity[{i}] ^ b.parity[{i}])") for i in range(PARITY_WORDS))
     sizes = F.col("a.size") + F.col("b.size")
-    met = ours.alias("a").join(theirs.alias("b"), ["token", "block"])
+    met = _join_in_blocks(ours, theirs, similarity)
     return met.where(similarity.reached((sizes - differ) / 2, sizes))
 
 
+def _delegates(placed: DataFrame) -> DataFrame:
+    """Of a component's postings that agree in their token and all that follows, the smallest set's.
+
+    If a pair's first common shingle is that token, then the delegate shares as much with the
+    partner, in a union that is no larger. So it links wherever one of the others would.
+    """
+    alike = [name for name in placed.columns if name not in ("size", "node")]
+    smallest = placed.groupBy(alike).agg(F.min(F.struct("size", "node")).alias("smallest"))
+    return smallest.select(*alike, "smallest.*").drop("tail")
+
+
 def _meet_outsiders(
     postings: DataFrame, hubs: DataFrame, roots: DataFrame, full: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Join each posting outside its hub's component with those of other components than its own."""
     tokens = _with_roots(hubs, roots).selectExpr("token", "root hub_root", "least_size", "n_blocks")
-    placed = _with_roots(_with_room(postings, tokens, similarity), roots)
+    placed = _delegates(_with_roots(_with_room(postings, tokens, similarity), roots))
     placed = store(placed.join(full.select("node", "parity"), "node"))
     outsiders = placed.where("root != hub_root")
     everyone = placed.where(may_match(outsiders, ["token"]))

@@ -111,6 +111,29 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(checked) < 10 * len(rows)
 
 
+def fillings(n_texts, length):
+    """One template with a word of each text's own at one of twenty places, and an excerpt of it."""
+    base = words(length, "base")
+    places = (5 + n % 20 for n in range(n_texts))
+    texts = [[*base[:at], f"own{n}", *base[at + 1 :]] for n, at in enumerate(places)]
+    return list(enumerate(map(" ".join, [*texts, base[:-8]])))
+
+
+@pytest.mark.parametrize("length", [50, 46], ids=["linked_by_place", "not_linked"])
+def test_comparisons_of_near_misses_grow_no_faster_than_the_texts(spark, monkeypatch, length):
+    joined, join = [], jaccard._join_in_blocks
+
+    def counting(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(jaccard, "_join_in_blocks", counting)
+    for rows in (fillings(400, length), fillings(800, length)):
+        found = find_near_duplicates(documents(spark, rows)).select(RESULT)
+        assert_same_rows(records(found), jaccard_components(rows, 5, 80))
+    assert joined[1] <= 2.2 * joined[0]
+
+
 def test_odd_rows_link_by_their_texts_alone(spark):
     found = find_near_duplicates(odd_documents(spark))
     assert_passed_through(records(found), RESULT[1:])
