@@ -225,6 +225,20 @@ def records_read(spark):
         counts += re.findall(rb'"Input Metrics":{[^}]*"Records Read":(\d+)', events.read())
 
 
+@contextmanager
+def tasks_started(spark):
+    """Yields a function that gives the number of tasks in each of the block's stages."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty(60_000)
+    start, counts = log.stat().st_size, []
+    yield lambda: list(map(int, counts))
+    bus.waitUntilEmpty(60_000)
+    with log.open("rb") as events:
+        events.seek(start)
+        counts += re.findall(rb'StageCompleted".*?"Number of Tasks":(\d+)', events.read())
+
+
 def spoil(paths):
     for path in paths:
         path.write_text("Deliberately corrupted, so that opening this file fails the test.")
