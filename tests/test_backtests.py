@@ -6,7 +6,7 @@ from dyadlake.operators.backtests import CANDIDATES
 from dyadlake.plans.audits import backtest_rules
 from dyadlake.schemas import SIDE
 from tests.lakes import runs
-from tests.support import assert_same_rows, clean_sides, column, records
+from tests.support import assert_same_rows, clean_sides, column, match, records, write_tables
 
 
 def soft_majority(theirs):
@@ -60,3 +60,17 @@ def test_a_callers_rule_runs_from_lake_sql_with_fresh_state_on_each_side(spark,
         lake.sql(text.format("unknown"))
     with pytest.raises(Exception, match="mumbling proposed 'maybe'"):
         lake.sql(text.format("mumbling")).collect()
+
+
+def test_spans_carry_the_same_proposals_as_moves_in_fewer_rows(spark, tmp_path):
+    rounds = [row for row in match("CDDCC" * 12, "DCC" * 20) if row["round"] != 30]
+    data_dir = write_tables(tmp_path, {"match_rounds": rounds})
+    spans = records(backtest_rules(spark, data_dir, text="FROM propose_spans(TABLE({spans}))"))
+    moves = records(backtest_rules(spark, data_dir, text="FROM propose(TABLE({moves}))"))
+    assert (len(spans), len(moves)) == (2 * 4, 2 * 2 * 59)
+    assert {
+        (rule, span["player_slot"], span["first_round"] + place): "CD"[mask >> place & 1]
+        for span in spans
+        for rule, mask in dict(span["proposed"]).items()
+        for place in range(span["n_rounds"])
+    } == {(move["rule"], move["player_slot"], move["round"]): move["proposal"] for move in moves}
