@@ -7,13 +7,14 @@ stored summaries. A new move thus costs a pass over its own block, however long
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dyadlake.functions.game import is_played
+from dyadlake.functions.game import SLOTS, is_played
 from dyadlake.functions.measures import rank_by, sums
 from dyadlake.functions.periods import MINUTE, period_start
 from dyadlake.operators.cleaning import player_views
 from dyadlake.operators.schedule import with_planned_rounds
 from dyadlake.operators.scoring import with_payoffs, with_points
 from dyadlake.operators.sequences import Scan, Sequences
+from dyadlake.operators.skew import in_bounded_tasks
 from dyadlake.schemas import MATCH, RUN, SIDE
 from dyadlake.settings import require_positive
 from dyadlake.streaming.live_table import LiveTable, Stage
@@ -78,7 +79,8 @@ def live_forgiveness(moves: DataFrame, folder: str) -> LiveTable:
     def block_responses(journal: DataFrame) -> DataFrame:
         """Responses within a block, its `opening` move, and the opponent's `closing` one."""
         sides = Sequences((*BLOCK, "player_slot"), ["round"])
-        views = sides.scan(player_views(_first_arrivals(journal)), neighbours)
+        kept = in_bounded_tasks(_first_arrivals(journal), BLOCK, len(SLOTS) * journal.count())
+        views = sides.scan(player_views(kept), neighbours)
         response = F.when(F.col("answered") == "D", F.col("action"))
         return views.groupBy(*sides.keys, "player").agg(
             F.count("*").alias("n_moves"),
