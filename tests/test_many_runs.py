@@ -5,10 +5,11 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from dyadlake.plans import storage
 from dyadlake.sources import folders, local_parquet
 from dyadlake.sources.batches import BatchTable
-from tests.lakes import files
-from tests.support import tasks_started
+from tests.lakes import files, runs
+from tests.support import manifest, match, tasks_started, write_tables
 
 N_RUNS = 150
 
@@ -69,3 +70,11 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(table, tmp_path):
     table.write(1, rows.toDF("run_id", "n"))
     assert table.read().count() == 20_000
     assert not list(tmp_path.rglob("_unfinished*"))
+
+
+def test_a_reader_of_plain_files_starts_no_task_per_run(spark, lake, table):
+    n_runs = 40 + folders.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    lake.silver.enrich_pending(runs(spark, *map(str, range(n_runs)))[1])
+    with tasks_started(spark) as per_stage:
+        assert storage._found_in_files(table.spark, lake, stage=1).count() == n_runs
+    assert max(per_stage()) < n_runs
