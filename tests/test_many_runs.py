@@ -78,3 +78,16 @@ def test_a_reader_of_plain_files_starts_no_task_per_run(spark, lake, table):
     with tasks_started(spark) as per_stage:
         assert storage._found_in_files(table.spark, lake, stage=1).count() == n_runs
     assert max(per_stage()) < n_runs
+
+
+def test_a_reader_of_names_starts_no_task_per_run(spark, table, tmp_path, monkeypatch):
+    n_runs = 40 + folders.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tables = {
+        "run_manifests": [manifest(str(n)) for n in range(n_runs)],
+        "match_rounds": [row for n in range(n_runs) for row in match("C", "D", run_id=str(n))],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    monkeypatch.setattr(spark, "newSession", lambda: table.spark)
+    with tasks_started(spark) as per_stage:
+        assert storage.reopen_lake(spark, data_dir, cutoffs=()).count() == n_runs
+    assert max(per_stage()) < n_runs
