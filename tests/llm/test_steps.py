@@ -1,8 +1,12 @@
-"""Session settings around stored steps."""
+"""Session settings and memory around stored steps."""
 
+import re
 from contextlib import ExitStack
+from pathlib import Path
 
-from dyadlake.llm.steps import STEP_SETTINGS, session_settings
+import numpy as np
+
+from dyadlake.llm.steps import STEP_SETTINGS, session_settings, store
 
 
 def test_jobs_that_overlap_keep_their_settings_until_the_last_has_ended(spark):
@@ -13,3 +17,15 @@ def test_jobs_that_overlap_keep_their_settings_until_the_last_has_ended(spark):
             second_job.enter_context(session_settings(spark, STEP_SETTINGS))
         assert spark.conf.get(codec) == STEP_SETTINGS[codec] != before
     assert spark.conf.get(codec) == before
+
+
+def test_a_step_first_hands_back_the_memory_that_python_has_freed(spark):
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+    blocks = [np.ones(2**12) for _ in range(4000)]
+    # The few blocks that stay keep the allocator from shrinking its heap by itself.
+    blocks = blocks[99::100]
+    before = resident_mb()
+    assert store(spark.range(len(blocks))).count() == 40
+    assert resident_mb() < before - 60
