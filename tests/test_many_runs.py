@@ -7,9 +7,9 @@ import pytest
 
 from dyadlake.plans import storage
 from dyadlake.sources import folders, local_parquet
-from dyadlake.sources.batches import BatchTable
+from dyadlake.sources.batches import BatchTable, locate_runs
 from tests.lakes import files, runs
-from tests.support import manifest, match, tasks_started, write_tables
+from tests.support import manifest, match, spoil, tasks_started, write_tables
 
 N_RUNS = 150
 
@@ -91,3 +91,18 @@ def test_a_reader_of_names_starts_no_task_per_run(spark, table, tmp_path, monkey
     with tasks_started(spark) as per_stage:
         assert storage.reopen_lake(spark, data_dir, cutoffs=()).count() == n_runs
     assert max(per_stage()) < n_runs
+
+
+def test_most_of_a_batch_is_read_without_a_lookup_per_run(table, tmp_path, monkeypatch):
+    ids = table.spark.range(N_RUNS).selectExpr("string(id) AS run_id", "id")
+    table.write(1, ids.selectExpr("run_id", "1 AS n"))
+    table.write(2, ids.where("id = 3").selectExpr("run_id", "2 AS n"))
+    spoil(files(tmp_path / "log/batch=1/run_id=5"))
+    looked_up, exists = [], folders.exists
+    monkeypatch.setattr(folders, "exists", lambda *at: looked_up.append(at) or exists(*at))
+
+    records = ids.selectExpr("run_id", "IF(id = 3, 2L, 1L) AS batch")
+    found = locate_runs(records, ids.where("id != 5"))(table).select("run_id", "n").collect()
+    expected = [(str(run), 2 if run == 3 else 1) for run in range(N_RUNS) if run != 5]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert looked_up == []
