@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dyadlake.plans import storage
+from dyadlake.settings import MAX_LISTED_RUNS
 from dyadlake.sources import folders, local_parquet
 from dyadlake.sources.batches import BatchTable, locate_runs
 from tests.lakes import files, runs
@@ -106,3 +107,11 @@ def test_most_of_a_batch_is_read_without_a_lookup_per_run(table, tmp_path, monke
     expected = [(str(run), 2 if run == 3 else 1) for run in range(N_RUNS) if run != 5]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert looked_up == []
+
+
+def test_any_number_of_runs_is_counted_without_reading_the_files_back(table, tmp_path):
+    table.spark.conf.set(MAX_LISTED_RUNS, 1)
+    rows = table.spark.range(5, numPartitions=3).selectExpr("string(id div 3) run_id", "id n")
+    counts = table.write_counted(1, rows, n_runs=2)
+    spoil(files(tmp_path))
+    assert sorted(map(tuple, counts.collect())) == [("0", 3), ("1", 2)]
