@@ -115,3 +115,16 @@ def test_any_number_of_runs_is_counted_without_reading_the_files_back(table, tmp
     counts = table.write_counted(1, rows, n_runs=2)
     spoil(files(tmp_path))
     assert sorted(map(tuple, counts.collect())) == [("0", 3), ("1", 2)]
+
+
+def test_small_runs_are_scanned_many_to_a_task_in_the_callers_session(spark, table):
+    table.spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    table.spark.conf.set("spark.sql.files.openCostInBytes", "4m")
+    table.spark.conf.set("spark.sql.files.minPartitionNum", 2)
+    table.write(1, table.spark.range(N_RUNS).selectExpr("string(id) run_id", "id n"))
+    rows = table.read()
+    with tasks_started(spark) as per_stage:
+        assert sorted(row.n for row in rows.collect()) == list(range(N_RUNS))
+    assert max(per_stage()) <= 3
+    assert rows.sparkSession is table.spark
+    assert table.spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
