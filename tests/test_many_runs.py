@@ -128,3 +128,15 @@ def test_small_runs_are_scanned_many_to_a_task_in_the_callers_session(spark, tab
     assert max(per_stage()) <= 3
     assert rows.sparkSession is table.spark
     assert table.spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_local_run_is_retired_without_asking_the_jvm(table, tmp_path, scheme, monkeypatch):
+    table, odd_id = replace(table, path=scheme + table.path), "it's 100%/é"
+    table.write(1, table.spark.createDataFrame([(odd_id, 1), ("kept", 2)], table.schema))
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "resolve", lambda *at: pytest.fail(f"Resolved {at}"))
+        for run_id in (odd_id, odd_id, "unknown"):
+            table.retire(1, run_id)
+    assert [row.run_id for row in table.read().collect()] == ["kept"]
+    assert len(files(tmp_path / "retired")) == 1
