@@ -123,3 +123,31 @@ def test_receipts_and_reports_give_written_rows_without_opening_them(
     assert receipts(delivery) == [*stored, ("r", "quarantined", 0, 0)]
     report = [list(row.values()) for row in records(lake.load_report(), "run_id")]
     assert report == [["a", 1, 1, 3, 2, 4, False], ["b", 1, 1, 1, 0, 2, False]]
+
+
+def test_an_overtaken_producer_keeps_the_files_of_its_other_runs(
+    spark, lake, tmp_path, monkeypatch
+):
+    def load(*run_ids):
+        calls = frame(spark, "llm_decisions", [call(1, run_id=run_id) for run_id in run_ids])
+        return lake.bronze.ingest(*runs(spark, *run_ids), calls)
+
+    def files_of_a():
+        return sorted(path.name for path in files(tmp_path) if path.parent.name == "run_id=a")
+
+    drafted = []
+    overtaken(monkeypatch, lambda: (drafted.extend(files_of_a()), load("b")))
+    assert receipts(load("a", "b")) == [("a", "stored", 2, 1), ("b", "skipped", 0, 0)]
+    assert files_of_a() == drafted
+    assert column(lake.bronze.read("rounds"), "run_id", "run_id") == list("aabb")
+    assert column(lake.bronze.read("llm_raw"), "run_id", "run_id") == list("ab")
+    assert not list((tmp_path / "bronze/drafts").iterdir())
+
+
+def test_an_overtaken_producer_stores_rounds_whose_manifest_came_meanwhile(
+    spark, lake, monkeypatch
+):
+    overtaken(monkeypatch, lambda: lake.bronze.ingest(runs(spark, "b")[0]))
+    delivery = lake.bronze.ingest(runs(spark, "a")[0], runs(spark, "a", "b")[1])
+    assert receipts(delivery) == [("a", "stored", 2, 0), ("b", "stored", 2, 0)]
+    assert column(lake.bronze.read("rounds"), "run_id", "run_id") == list("aabb")
