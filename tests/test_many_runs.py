@@ -10,7 +10,7 @@ from dyadlake.settings import MAX_LISTED_RUNS
 from dyadlake.sources import folders, local_parquet
 from dyadlake.sources.batches import BatchTable, locate_runs
 from tests.lakes import files, runs
-from tests.support import manifest, match, spoil, tasks_started, write_tables
+from tests.support import call, frame, manifest, match, spoil, tasks_started, write_tables
 
 N_RUNS = 150
 
@@ -140,3 +140,12 @@ def test_a_local_run_is_retired_without_asking_the_jvm(table, tmp_path, scheme,
             table.retire(1, run_id)
     assert [row.run_id for row in table.read().collect()] == ["kept"]
     assert len(files(tmp_path / "retired")) == 1
+
+
+def test_transcripts_open_no_rounds_of_a_run_without_calls(spark, lake, tmp_path):
+    calls = frame(spark, "llm_decisions", [call(1, run_id="a"), call(2, run_id="c")])
+    lake.bronze.ingest(*runs(spark, "a", "b", "c"), calls)
+    spoil(files(tmp_path / "bronze/rounds/batch=1/run_id=b"))
+    found = storage.match_transcripts(spark, str(tmp_path)).select("run_id", "round", "action_a")
+    expected = [("a", 1, "C"), ("a", 2, "D"), ("c", 1, "C"), ("c", 2, "D")]
+    assert sorted(map(tuple, found.collect())) == expected
