@@ -9,7 +9,7 @@ from dyadlake.plans import storage
 from dyadlake.settings import MAX_LISTED_RUNS
 from dyadlake.sources import folders, local_parquet
 from dyadlake.sources.batches import BatchTable, locate_runs
-from tests.lakes import files, runs
+from tests.lakes import files, plain_rows, runs
 from tests.support import call, frame, manifest, match, spoil, tasks_started, write_tables
 
 N_RUNS = 150
@@ -149,3 +149,20 @@ def test_transcripts_open_no_rounds_of_a_run_without_calls(spark, lake, tmp_path
     found = storage.match_transcripts(spark, str(tmp_path)).select("run_id", "round", "action_a")
     expected = [("a", 1, "C"), ("a", 2, "D"), ("c", 1, "C"), ("c", 2, "D")]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_names_get_a_dictionary_and_integers_do_not(table, tmp_path):
+    table = replace(table, schema="run_id STRING, n BIGINT, name STRING")
+    table.write(1, table.spark.sql("SELECT 'a' AS run_id, 1 AS n, 'x' AS name"))
+    (path,) = files(tmp_path)
+    group = pq.ParquetFile(path).metadata.row_group(0)
+    assert [group.column(index).has_dictionary_page for index in range(2)] == [False, True]
+
+
+def test_extreme_and_missing_numbers_are_read_back_unchanged(table, tmp_path):
+    table = replace(table, schema="run_id STRING, n BIGINT, small INT, absent INT")
+    pairs = [(-(2**63), 2**31 - 1), (2**63 - 1, -(2**31)), (None, 0), (0, None), (-1, 1)] * 120
+    given = [{"run_id": "a", "n": n, "small": small, "absent": None} for n, small in pairs]
+    table.write(1, table.spark.createDataFrame(given, table.schema).coalesce(1))
+    assert [row.asDict() for row in table.read().drop("batch").collect()] == given
+    assert plain_rows(tmp_path) == given
