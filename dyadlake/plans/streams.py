@@ -4,9 +4,9 @@ Called again with the same `root`, a job carries on where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dyadlake.lake import Lake
+from dyadlake.operators.players import player_totals
 from dyadlake.sources.inputs import read_table, stream_table
 from dyadlake.sources.scratch import new_folder
 from dyadlake.streaming import enrichment, model_calls, moves
@@ -26,12 +26,7 @@ def stream_silver(spark: SparkSession, data_dir: str, root: str | None = None) -
         silver,
         checkpoint=_folder(spark, root, "silver/checkpoint"),
     ).awaitTermination()
-    players = silver.read().groupBy("run_id", "player")
-    return players.agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(flag).alias(f"n_{flag}") for flag in ("cooperated", "forgave", "retaliated")),
-        F.avg("rolling_coop_rate").alias("mean_rolling_coop_rate"),
-    )
+    return player_totals(silver.scan())
 
 
 def stream_live_leaderboard(

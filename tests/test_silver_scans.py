@@ -5,6 +5,7 @@ import pytest
 
 from dyadlake.lake import Lake, silver
 from dyadlake.operators.enrichment import Sizes
+from dyadlake.operators.players import player_totals
 from dyadlake.operators.totals import silver_totals
 from dyadlake.plans.catalog import JOBS
 from dyadlake.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS
@@ -106,3 +107,22 @@ def test_a_scan_notices_a_changed_bit_unless_told_to_pass_over_damage(spark, lak
     spoil([path])
     totals = silver_totals(Lake(spark, str(tmp_path), damaged=True).silver.scan())
     assert [total.run_id for total in totals.collect()] == ["r", "r"]
+
+
+def test_streamed_silver_is_summed_up_without_the_driver_listing_runs(
+    spark, two_runs, no_listing_on_the_driver
+):
+    players = JOBS["stream_silver"](spark, two_runs)
+    assert [tuple(row.values()) for row in records(players, "run_id", "player")] == [
+        ("a", "x", 3, 2, 1, 1, pytest.approx(13 / 18)),
+        ("a", "y", 3, 1, 1, 0, pytest.approx(1 / 9)),
+        ("b", "x", 2, 0, 0, 0, 0),
+        ("b", "y", 2, 2, 1, 0, 1),
+    ]
+
+
+def test_player_totals_equal_those_of_the_rows(awkward, lake):
+    found, due = player_totals(awkward.scan()), player_totals(awkward.read())
+    assert found.dtypes == due.dtypes
+    assert_same_rows(records(found), records(due))
+    assert player_totals(lake.silver.scan()).collect() == []
