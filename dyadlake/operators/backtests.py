backtest_rules: play the rules where the spans were cleaned

Symptom: backtest_rules shuffled about twice the size of the log that it read.
Evidence: On 11.0 million rounds (0.07 GB) it wrote and read 151 MB of shuffle. 42 MB dealt out by side spans that already lay together by match, and 16 MB regrouped finished totals only to pick each side's first name.
Fix: propose_spans can take spans in the order that cleaning leaves them (in_order => true) and reports each side's first_player, so one grouping gives the result. Only oversized matches are still shuffled by side. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2674 -> 2323 s, shuffle 1.78 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 176 -> 18 s, peak JVM execution memory of a task 445 -> 319 MB; at 6 GB of input CPU 13372 -> 12198 s, shuffle 10.90 -> 7.40 GB, spill 0.04 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 315 -> 23 s, peak JVM execution memory of a task 822 -> 503 MB; with hot keys, at 1 GB of input CPU 3776 -> 3278 s, shuffle 2.77 -> 1.84 GB, spill 0.68 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 265 -> 18 s, peak JVM execution memory of a task 914 -> 352 MB.

@@ -7,12 +7,14 @@ The function itself asks Spark to partition the table by side and to order it by
 cannot get that wrong. All rules that it is given share one pass.
 
 Passing a row to Python and back costs far more than a rule's decision. For long logs there is thus
-`propose_spans`, which asks the rules about the same moves but passes them a span at a time.
+`propose_spans`, which asks the rules about the same moves but passes them a span at a time. Spans
+that were cleaned `in_order` need not be shuffled again; say so with `in_order => true`.
 """
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Protocol
+from operator import attrgetter, itemgetter
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +29,16 @@ from pyspark.sql.udtf import (
 
 from dyadlake.functions.game import ACTIONS
 from dyadlake.operators.policies import History
+from dyadlake.operators.round_masks import WORD_SIZE
 from dyadlake.schemas import SIDE
 
 _READ = (*SIDE, "round", "player", "action", "opponent_action")
 _PROPOSALS = """
     rule STRING, run_id STRING, match_id BIGINT, player_slot STRING, round INT, player STRING,
     action STRING, proposal STRING"""
-_READ_SPANS = (*SIDE, "first_round", "player", "n_rounds", "defected", "opponent_defected")
 _PROPOSED_SPANS = """
     run_id STRING, match_id BIGINT, player_slot STRING, first_round INT, player STRING,
-    n_rounds INT, defected BIGINT, proposed MAP<STRING, BIGINT>"""
+    n_rounds INT, defected BIGINT, proposed MAP<STRING, BIGINT>, first_player STRING"""
 
 
 class Strategy(Protocol):
@@ -99,6 +101,32 @@ class _Replay:
         return defecting
 
 
+class _Span(NamedTuple):
+    run_id: str
+    match_id: int
+    player_slot: str
+    first_round: int
+    player: str
+    n_rounds: int
+    defected: int
+    opponent_defected: int
+
+
+class _SpanReplay(_Replay):
+    """A replay that is given its side a span at a time."""
+
+    def play(self, span: _Span) -> tuple:
+        """The row of `propose_spans` for the side's next span."""
+        if not self._own:
+            self._first_player = span.player
+        *place, own, theirs = span
+        proposed = dict.fromkeys(self.players, 0)
+        for offset in range(span.n_rounds):
+            for name in self.step("CD"[own >> offset & 1], "CD"[theirs >> offset & 1]):
+                proposed[name] |= 1 << offset
+        return *place, own, proposed, self._first_player
+
+
 def register_rules(spark: SparkSession, rules: Rules = CANDIDATES) -> None:
     """Give the session the table function `propose(TABLE(moves), <name of a rule>, ...)`.
 
@@ -108,8 +136,9 @@ def register_rules(spark: SparkSession, rules: Rules = CANDIDATES) -> None:
 
     `propose_spans` takes the rows of `spans.clean_spans` instead. Each comes back once, with the
     map `proposed` from each rule to a mask, whose bit i is set for a D in the span's i-th round.
+    `first_player` is the name in the side's first round.
     """
-    makers = dict(rules)
+    makers, read_span = dict(rules), itemgetter(*_Span._fields)
     per_move, per_span = map(StructType.fromDDL, (_PROPOSALS, _PROPOSED_SPANS))
 
     def along_sides(
@@ -141,19 +170,36 @@ def register_rules(spark: SparkSession, rules: Rules = CANDIDATES) -> None:
             for name in replay.players:
                 yield name, *place, action, "CD"[name in defecting]
 
-    class ProposeSpans(Propose):
-        @staticmethod
-        def analyze(spans: AnalyzeArgument, *names: AnalyzeArgument) -> AnalyzeResult:
-            return along_sides(per_span, _READ_SPANS, "first_round", names)
+    class ProposeSpans:
+        """Collects the few spans of a word, since cleaning leaves those in order of arrival."""
 
-        def eval(self, span: Row, *names: str) -> Iterator[tuple]:
-            replay = self._replay = self._replay or _Replay(makers, names)
-            *place, n_rounds, own, theirs = span
-            proposed = dict.fromkeys(replay.players, 0)
-            for offset in range(n_rounds):
-                for name in replay.step("CD"[own >> offset & 1], "CD"[theirs >> offset & 1]):
-                    proposed[name] |= 1 << offset
-            yield *place, n_rounds, own, proposed
+        def __init__(self) -> None:
+            self._match = self._word = None
+            self._sides, self._spans = {}, []
+
+        @staticmethod
+        def analyze(
+            spans: AnalyzeArgument, *names: AnalyzeArgument, in_order: AnalyzeArgument | None = None
+        ) -> AnalyzeResult:
+            by_side = along_sides(per_span, _Span._fields, "first_round", names)
+            return AnalyzeResult(per_span) if in_order and in_order.value else by_side
+
+        def eval(self, row: Row, *names: str, in_order: bool = False) -> Iterator[tuple]:
+            span = _Span(*read_span(row))
+            match, word = (span.run_id, span.match_id), (span.first_round - 1) // WORD_SIZE
+            if (match, word) != (self._match, self._word):
+                yield from self._play_word()
+            if match != self._match:
+                self._sides = defaultdict(lambda: _SpanReplay(makers, names))
+            self._match, self._word = match, word
+            self._spans.append(span)
+
+        def terminate(self) -> Iterator[tuple]:
+            yield from self._play_word()
+
+        def _play_word(self) -> list[tuple]:
+            spans, self._spans = sorted(self._spans, key=attrgetter("first_round")), []
+            return [self._sides[span.player_slot].play(span) for span in spans]
 
     spark.udtf.register("propose", F.udtf(Propose, useArrow=False))
     spark.udtf.register("propose_spans", F.udtf(ProposeSpans, useArrow=False))

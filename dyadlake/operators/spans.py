@@ -60,9 +60,12 @@ def map_spans(rounds: DataFrame, step: Step, numbers: Sequence[str] = ()) -> Dat
     return route_by_size(rounds, MATCH, plan, largest=largest or 0)
 
 
-def clean_spans(rounds: DataFrame) -> DataFrame:
-    """The spans of `map_spans`, for a job that does not scan along the sides."""
-    return map_spans(rounds, lambda spans, _: spans)
+def clean_spans(rounds: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """The spans of `map_spans`, for a job that runs no windows along the sides.
+
+    With `in_order`, a task has whole sides, match after match, and each side's words ascend.
+    """
+    return map_spans(rounds, _in_word_order if in_order else lambda spans, _: spans)
 
 
 def span_moves(spans: DataFrame) -> DataFrame:
@@ -90,6 +93,13 @@ def side_words(rounds: DataFrame) -> DataFrame:
     )
 
 
+def _in_word_order(spans: DataFrame, sides: Sequences) -> DataFrame:
+    """`_with_first_arrivals` has sorted each task by match and word. Only split matches move."""
+    if not sides.split:
+        return spans
+    return spans.repartition(*sides.keys).sortWithinPartitions(*sides.keys, *sides.order)
+
+
 def _stretches(played: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Merge the rows of a word that agree in delay, names and the high bits of the numbers."""
     keys = [*MATCH, "player_a", "player_b", "word", "row_seq - round AS delay"]

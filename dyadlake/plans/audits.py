@@ -6,26 +6,20 @@ from dyadlake.operators import backtests, call_audits, policies, reconciliation,
 from dyadlake.operators.spans import clean_spans, span_moves
 from dyadlake.plans.tables import enriched_runs, open_table, open_tables
 
-# Picking a name would make Spark sort the proposals, so they are first totalled per name.
 BACKTEST_SUMMARY = """
     WITH proposals AS (
-        SELECT rule, run_id, match_id, player_slot, player, first_round + place AS round,
+        SELECT rule, run_id, match_id, player_slot, first_player, first_round + place AS round,
                IF(getbit(defected, place) = 1, 'D', 'C') AS action,
                IF(getbit(mask, place) = 1, 'D', 'C') AS proposal
-        FROM propose_spans(TABLE({spans}))
+        FROM propose_spans(TABLE({spans}), in_order => true)
         LATERAL VIEW explode(proposed) AS rule, mask
         LATERAL VIEW explode(sequence(0, n_rounds - 1)) AS place
-    ), per_name AS (
-        SELECT rule, run_id, match_id, player_slot, player, min(round) AS first_round,
-               count(*) AS n_moves, count_if(proposal = 'C') AS n_cooperate,
-               count_if(proposal != action) AS n_differing,
-               min(round) FILTER (WHERE proposal != action) AS first_differing_round
-        FROM proposals GROUP BY rule, run_id, match_id, player_slot, player
     )
-    SELECT rule, run_id, match_id, player_slot, min_by(player, first_round) AS player,
-           sum(n_moves) AS n_moves, sum(n_cooperate) AS n_cooperate,
-           sum(n_differing) AS n_differing, min(first_differing_round) AS first_differing_round
-    FROM per_name GROUP BY rule, run_id, match_id, player_slot"""
+    SELECT rule, run_id, match_id, player_slot, first_player AS player,
+           count(*) AS n_moves, count_if(proposal = 'C') AS n_cooperate,
+           count_if(proposal != action) AS n_differing,
+           min(round) FILTER (WHERE proposal != action) AS first_differing_round
+    FROM proposals GROUP BY rule, run_id, match_id, player_slot, first_player"""
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +90,8 @@ def backtest_rules(
     """What candidate strategies would have played on every logged side, and where they differ.
 
     `text` is SQL that applies the `rules` to `{moves}`, the clean moves, or to the same packed as
-    `{spans}`; see `operators.backtests`.
+    `{spans}`, which come in order; see `operators.backtests`.
     """
     backtests.register_rules(spark, rules)
-    spans = clean_spans(open_table(spark, data_dir, "match_rounds"))
+    spans = clean_spans(open_table(spark, data_dir, "match_rounds"), in_order=True)
     return spark.sql(text, moves=span_moves(spans), spans=spans)

@@ -1,12 +1,24 @@
 """Callers' strategies applied from SQL, against plain loops over each side."""
 
+import re
+
 import pytest
 
 from dyadlake.operators.backtests import CANDIDATES
-from dyadlake.plans.audits import backtest_rules
+from dyadlake.plans.audits import BACKTEST_SUMMARY, backtest_rules
 from dyadlake.schemas import SIDE
+from dyadlake.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS
 from tests.lakes import runs
-from tests.support import assert_same_rows, clean_sides, column, match, records, write_tables
+from tests.support import (
+    assert_same_rows,
+    clean_sides,
+    column,
+    match,
+    plan_of,
+    records,
+    session_settings,
+    write_tables,
+)
 
 
 def soft_majority(theirs):
@@ -74,3 +86,36 @@ def test_spans_carry_the_same_proposals_as_moves_in_fewer_rows(spark, tmp_path):
         for rule, mask in dict(span["proposed"]).items()
         for place in range(span["n_rounds"])
     } == {(move["rule"], move["player_slot"], move["round"]): move["proposal"] for move in moves}
+
+
+@pytest.mark.parametrize("task_rows", [100, 1_000_000])
+def test_rules_play_where_the_spans_were_cleaned_and_are_totalled_once(spark, small_dir, task_rows):
+    with session_settings(spark, {MAX_TASK_ROWS: task_rows}):
+        plan = plan_of(backtest_rules(spark, small_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort|Window|BatchEvalPythonUDTF)\b", plan, re.MULTILINE)
+    assert steps[steps.index("Window") :] == ["Window", "BatchEvalPythonUDTF", "Exchange"]
+
+
+@pytest.mark.parametrize("limits", [{}, {MAX_GROUP_ROWS: 100}, {MAX_TASK_ROWS: 10}])
+def test_null_keys_copies_and_changed_names_keep_their_sides(spark, tmp_path, limits):
+    long = match("C" * 120, "D" * 120, run_id="long")
+    long[0] |= {"player_a": None, "player_b": "z"}
+    keys = [(None, None), (None, 0), ("", 0), ("r", None)]
+    short = [row for run, n in keys for row in match("CCC", "DDD", run_id=run, match_id=n)]
+    write_tables(tmp_path, {"match_rounds": long[::-1] + short})
+    data_dir = write_tables(tmp_path, {"match_rounds": short + long[50:60]}, part=1)
+    with session_settings(spark, limits):
+        found = records(backtest_rules(spark, data_dir))
+        shuffling = BACKTEST_SUMMARY.replace(", in_order => true", "")
+        assert_same_rows(found, records(backtest_rules(spark, data_dir, text=shuffling)))
+    assert {tuple(row.values())[1:] for row in found if row["rule"] == "soft_majority"} == {
+        ("long", 0, "a", None, 120, 1, 119, 2),
+        ("long", 0, "b", "z", 120, 120, 120, 1),
+        *((*key, "a", "x", 3, 1, 2, 2) for key in keys),
+        *((*key, "b", "y", 3, 3, 3, 1) for key in keys),
+    }
+
+
+def test_a_log_without_a_clean_round_gives_no_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"match_rounds": match("X", "C")})
+    assert records(backtest_rules(spark, data_dir)) == []
