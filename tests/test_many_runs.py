@@ -94,6 +94,20 @@ def test_a_reader_of_names_starts_no_task_per_run(spark, table, tmp_path, monkey
     assert max(per_stage()) < n_runs
 
 
+def test_a_reader_of_names_counts_many_small_runs_in_one_task(spark, table, tmp_path, monkeypatch):
+    n_runs = 40 + folders.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    rounds = [row for n in range(n_runs) for row in match("CX", "DD", run_id=str(n))]
+    manifests = [manifest(str(n)) for n in range(n_runs + 1)]
+    data_dir = write_tables(tmp_path, {"run_manifests": manifests, "match_rounds": rounds * 2})
+    table.spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    monkeypatch.setattr(spark, "newSession", lambda: table.spark)
+    with tasks_started(spark) as per_stage:
+        overview = storage.reopen_lake(spark, data_dir, cutoffs=()).collect()
+    assert max(per_stage()) < n_runs
+    counts = sorted((run.bronze_rows, run.silver_rows) for run in overview)
+    assert counts == [(0, 0)] + [(4, 2)] * n_runs
+
+
 def test_most_of_a_batch_is_read_without_a_lookup_per_run(table, tmp_path, monkeypatch):
     ids = table.spark.range(N_RUNS).selectExpr("string(id) AS run_id", "id")
     table.write(1, ids.selectExpr("run_id", "1 AS n"))
